@@ -1,0 +1,24 @@
+"""Aggregates that many reports share."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from playmart.functions.predicates import listener_id
+
+FREE = "free"
+PAID = "paid"
+
+
+def fact_count(name: str = "plays") -> Column:
+    """The number of facts that weighted rows stand for."""
+    return F.coalesce(F.sum("facts"), F.lit(0)).alias(name)
+
+
+def listeners() -> Column:
+    """The exact number of distinct known accounts."""
+    return F.count_distinct(listener_id()).alias("listeners")
+
+
+def distinct(column: str, name: str) -> Column:
+    """The exact number of distinct non-null values."""
+    return F.count_distinct(column).alias(name)

@@ -1,0 +1,184 @@
+"""Communities of taste, found in who plays whom, and the songs they suggest.
+
+The catalog has no genres. Listeners and artists are instead grouped so that as much listening as
+possible stays within a group, beyond what popularity alone would explain: the bipartite modularity
+of Barber (2007). Each side in turn joins the group that raises it most.
+"""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.functions.predicates import is_listener, none_null
+from playmart.functions.timeparts import DAY_MS
+from playmart.models.holdout import start_of_last_days
+from playmart.operators.facts import listener_plays, weighted_facts
+from playmart.operators.joins import lookup_join
+from playmart.operators.sequences import top_per_group, with_rank_in_group, with_row_index
+from playmart.session import materialize
+
+logger = logging.getLogger(__name__)
+
+# A community's favourites are blended with everybody's, as if it had this many more members.
+PRIOR_LISTENERS = 5
+# Ranked lists of songs are handed to listeners in pages of this length.
+PAGE_SONGS = 32
+
+
+@dataclass(frozen=True)
+class Communities:
+    """``community``, ``weight`` and ``loyalty`` per ``user_id`` and per ``artist_id``.
+
+    A community is named after the artist id that it grew from. ``weight`` counts pairs of listener
+    and song, and ``loyalty`` is the share of them that stays within the community.
+    """
+
+    listeners: DataFrame
+    artists: DataFrame
+    modularity: float
+
+
+def _follow_neighbours(edges: DataFrame, neighbours: DataFrame, side: str, other_side: str, total: int) -> DataFrame:
+    """For each node of ``side``, the community of ``neighbours`` where its weight most exceeds chance."""
+    sizes = neighbours.groupBy("community").agg((F.sum("weight") / total).alias("share"))
+    offers = lookup_join(neighbours.select(other_side, "community"), sizes, ["community"])
+    weight = F.col(f"{side}_weight")
+    ties = lookup_join(edges, offers, [other_side]).groupBy(side, weight, "community", "share").agg(F.sum("songs").alias("songs"))
+    shortfall = (weight * F.col("share") - F.col("songs")).alias("shortfall")
+    best = ties.groupBy(side, weight).agg(F.min(F.struct(shortfall, "community", "songs")).alias("best"))
+    return best.select(
+        side,
+        "best.community",
+        weight.alias("weight"),
+        (F.col("best.songs") / weight).alias("loyalty"),
+        (-F.col("best.shortfall") / total).alias("modularity"),
+    )
+
+
+def find_communities(heard: DataFrame, max_iterations: int = 12, min_gain: float = 0.01) -> Communities:
+    """Group the listeners and artists of ``heard``, which has a row per ``user_id``, song and ``artist_id``.
+
+    Every artist starts alone, so the number of communities comes from the data. The search ends
+    when an iteration raises the modularity, which never falls, by less than ``min_gain``.
+    """
+    edges = heard.where(none_null("artist_id")).groupBy("user_id", "artist_id").agg(F.count("*").alias("songs"))
+    weighted = edges
+    for side in ("user_id", "artist_id"):
+        weighted = lookup_join(weighted, edges.groupBy(side).agg(F.sum("songs").alias(f"{side}_weight")), [side])
+    edges = materialize(weighted)
+    total = edges.agg(F.sum("songs")).first()[0] or 1
+    artists = edges.select("artist_id", F.col("artist_id").alias("community"), F.col("artist_id_weight").alias("weight")).distinct()
+    modularity = 0.0
+    for _ in range(max_iterations):
+        listeners = materialize(_follow_neighbours(edges, artists, "user_id", "artist_id", total))
+        artists = materialize(_follow_neighbours(edges, listeners, "artist_id", "user_id", total))
+        previous, modularity = modularity, artists.agg(F.sum("modularity")).first()[0] or 0.0
+        if modularity - previous < min_gain:
+            break
+    logger.info("taste communities: modularity %.3f", modularity)
+    return Communities(listeners.drop("modularity"), artists.drop("modularity"), modularity)
+
+
+def artist_communities(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per artist with a listener: their ``community``, numbered from 1 by its amount of listening.
+
+    ``leading_artist_id`` is the community's most played artist. A low ``loyalty`` marks an artist
+    whom everybody plays.
+    """
+    facts = weighted_facts(plays.where(is_listener()), catalog, "artist_id", "song_id")
+    artists = find_communities(facts.select("user_id", "artist_id", "song_id").distinct()).artists
+    leader = F.min(F.struct((-F.col("weight")).alias("obscurity"), "artist_id"))["artist_id"]
+    groups = artists.groupBy("community").agg(
+        F.sum("weight").alias("listening"), F.count("*").alias("community_size"), leader.alias("leading_artist_id")
+    )
+    numbered = with_row_index(groups, [F.desc("listening"), "leading_artist_id"], "index")
+    return lookup_join(artists, numbered, ["community"]).select(
+        "artist_id", (F.col("index") + 1).alias("community"), "community_size", "leading_artist_id", "loyalty"
+    )
+
+
+def _unheard_from_lists(readers: DataFrame, lists: DataFrame, heard: DataFrame) -> DataFrame:
+    """For each reader of a ``list``, the songs among its first ``depth`` that they have not heard."""
+    pages = F.explode(F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / PAGE_SONGS)))
+    paged = lists.withColumn("page", F.floor(F.col("rank") / PAGE_SONGS))
+    offered = lookup_join(readers.withColumn("page", pages), paged, ["list", "page"]).where(F.col("rank") < F.col("depth"))
+    return offered.join(heard.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti")
+
+
+@dataclass(frozen=True)
+class Suggestions:
+    """``user_id``, ``position``, ``song_id`` and ``score``: from each listener's community, and by popularity alone."""
+
+    personal: DataFrame
+    popular: DataFrame
+
+
+def suggest_songs(heard: DataFrame, size: int = 10) -> Suggestions:
+    """For each listener in ``heard``, the ``size`` unheard songs that most of their community play.
+
+    ``score`` estimates the share of the community that plays the song. No listener is scored
+    against every song: the best unheard songs of a ranked list lie within its first ``size`` plus
+    as many as the listener has heard.
+    """
+    communities = find_communities(heard).listeners.select("user_id", "community")
+    known = heard.select("user_id", "song_id").distinct()
+    depths = known.groupBy("user_id").agg((F.count("*") + size).alias("depth"))
+    members = materialize(depths.join(communities, "user_id", "left"))
+    everybody = members.count()
+
+    # Lists are named by a struct, in which a null community, meaning everybody, still joins.
+    own_list, common_list = F.struct("community"), F.struct(F.lit(None).cast("string").alias("community"))
+    popularity = known.groupBy("song_id").agg((F.count("*") / F.lit(everybody)).alias("popularity"))
+    grouped = members.where(none_null("community"))
+    audiences = lookup_join(known, grouped, ["user_id"]).groupBy("community", "song_id").agg(F.count("*").alias("listeners"))
+    prior = PRIOR_LISTENERS * F.col("popularity")
+    votes = lookup_join(audiences, popularity, ["song_id"]).select(
+        own_list.alias("list"), "song_id", (F.col("listeners") + prior).alias("votes")
+    )
+    votes = votes.unionByName(popularity.select(common_list.alias("list"), "song_id", prior.alias("votes")))
+    lists = with_rank_in_group(votes, ["list"], [F.desc("votes"), "song_id"]).drop("size")
+
+    sizes = grouped.groupBy("community").agg(F.count("*").alias("members"))
+    readers = lookup_join(members, sizes, ["community"], "left").fillna(0, ["members"])
+    readers = readers.withColumn("list", F.explode(F.array_distinct(F.array(own_list, common_list))))
+    offered = _unheard_from_lists(readers, lists, known)
+    score = F.col("votes") / (F.col("members") + PRIOR_LISTENERS)
+    scored = materialize(
+        offered.groupBy("user_id", "song_id").agg(
+            F.max(score).alias("personal"),
+            F.max(F.when(F.isnull("list.community"), F.col("votes") / PRIOR_LISTENERS)).alias("popular"),
+        )
+    )
+
+    def best(column: str) -> DataFrame:
+        top = top_per_group(scored.where(none_null(column)), ["user_id"], [F.desc(column), "song_id"], size)
+        return top.select("user_id", "position", "song_id", F.col(column).alias("score"))
+
+    return Suggestions(best("personal"), best("popular"))
+
+
+@dataclass(frozen=True)
+class Recommendations:
+    """Recommended songs, and how many of them and of the merely popular ones were played in the held-out days."""
+
+    songs: DataFrame
+    hits: int
+    popularity_hits: int
+
+
+def recommend(plays: DataFrame, catalog: DataFrame, size: int = 10, held_out_days: int = 14) -> Recommendations:
+    """Suggest songs from all facts but those of the last days, and measure the suggestions on these."""
+    facts = weighted_facts(listener_plays(plays), catalog.where(none_null("song_id")), "song_id", "artist_id")
+    spans = materialize(
+        facts.groupBy("user_id", "song_id", "artist_id").agg(F.min("ts").alias("first"), F.max("ts").alias("ts"))
+    )
+    cutoff = start_of_last_days(spans, held_out_days) * DAY_MS
+    suggestions = suggest_songs(spans.where(F.col("first") < cutoff), size)
+    held_out = spans.where(F.col("ts") >= cutoff)
+    hits, popularity_hits = (
+        songs.join(held_out, ["user_id", "song_id"], "left_semi").count() for songs in (suggestions.personal, suggestions.popular)
+    )
+    logger.info("recommendations: %d hits in the held-out days, against %d by popularity", hits, popularity_hits)
+    return Recommendations(suggestions.personal, hits, popularity_hits)

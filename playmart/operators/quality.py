@@ -1,0 +1,154 @@
+"""Checks on the inputs and on the star: what is broken, repeated, late or lost."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from playmart.functions.predicates import is_filled, is_listener, is_play, none_null
+from playmart.functions.timeparts import SECOND_MS, period_start, utc_date
+from playmart.operators import dimensions
+from playmart.operators.facts import SONG_TEXT, keyed_by_text, weighted_facts
+from playmart.operators.joins import lookup_join, union_all
+from playmart.schemas import EVENT_SCHEMA, STRING
+from playmart.sources.json_records import BLANK, MALFORMED, parse_catalog, parse_events
+
+MISSING_KEY = "missing_key"
+
+
+def _with_reason(records: DataFrame, lacks_key: Column) -> DataFrame:
+    reason = F.coalesce("fault", F.when(lacks_key, MISSING_KEY))
+    return records.where(~F.col("fault").eqNullSafe(BLANK)).withColumn("reason", reason).drop("fault")
+
+
+def validate_catalog(texts: DataFrame) -> DataFrame:
+    """The parsed records with the ``reason`` to reject each, or null. A record needs both its ids."""
+    return _with_reason(parse_catalog(texts), ~(is_filled("song_id") & is_filled("artist_id")))
+
+
+def validate_events(texts: DataFrame) -> DataFrame:
+    """The parsed events with the ``reason`` to reject each, or null. A play needs a time and a user."""
+    return _with_reason(parse_events(texts), is_play() & ~(none_null("ts") & is_listener()))
+
+
+def reconcile(log_lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each log file, what became of its lines and how many facts they gave."""
+    outcome = (
+        F.when(F.col("fault").isin(BLANK, MALFORMED), F.col("fault")).when(is_play(), "play").otherwise("other")
+    )
+    song_text = [F.when(is_play(), F.col(name)).alias(name) for name in SONG_TEXT]
+    counts = parse_events(log_lines).groupBy("file_path", outcome.alias("outcome"), *song_text).count()
+    records = keyed_by_text(catalog).groupBy(*SONG_TEXT).agg(F.count("*").alias("records"))
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0))
+
+    def lines(condition: Column) -> Column:
+        return total(F.when(condition, F.col("count")))
+
+    return (
+        lookup_join(counts, records, SONG_TEXT, "left")
+        .groupBy("file_path")
+        .agg(
+            F.sum("count").alias("lines"),
+            lines(F.col("outcome") == BLANK).alias("blank_lines"),
+            lines(F.col("outcome") == MALFORMED).alias("malformed_lines"),
+            lines(F.col("outcome") == "other").alias("other_events"),
+            lines(none_null("records")).alias("matched_plays"),
+            lines((F.col("outcome") == "play") & F.isnull("records")).alias("unmatched_plays"),
+            total(F.col("count") * F.col("records")).alias("songplay_rows"),
+        )
+    )
+
+
+def dedupe_events(log: DataFrame) -> DataFrame:
+    """Each event once, with the date of the first file that held it and its number of ``copies``."""
+    return log.groupBy(*EVENT_SCHEMA.names).agg(F.min("file_date").alias("first_file_date"), F.count("*").alias("copies"))
+
+
+def profile_fields(events: DataFrame) -> DataFrame:
+    """Nulls, empty texts, exact distinct values and longest text of each field, for plays and for the rest."""
+    text_fields = [field.name for field in EVENT_SCHEMA if field.dataType == STRING]
+    # Adding zero turns -0.0 into 0.0, which would otherwise differ as text.
+    as_text = [
+        F.col(name) if name in text_fields else (F.col(name) + 0).cast("string").alias(name)
+        for name in EVENT_SCHEMA.names
+    ]
+    cells = events.select(is_play().eqNullSafe(True).alias("is_play"), *as_text).unpivot("is_play", None, "field", "value")
+    values = cells.groupBy("is_play", "field", "value").count()
+
+    def rows(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return values.groupBy("is_play", "field").agg(
+        F.sum("count").alias("row_count"),
+        rows(F.isnull("value")).alias("nulls"),
+        rows(F.col("value") == "").alias("empties"),
+        F.count("value").alias("distinct_values"),
+        F.max(F.when(F.col("field").isin(text_fields), F.length("value"))).alias("max_length"),
+    )
+
+
+def days_late() -> Column:
+    """The days from an event's date in UTC to the date of the file that delivered it."""
+    return F.datediff("file_date", utc_date("ts"))
+
+
+def lateness(log: DataFrame) -> DataFrame:
+    """For each daily file, how its events spread over ``days_late``."""
+    counts = log.groupBy("file_date", days_late().alias("days_late")).agg(
+        F.count("*").alias("events"), F.count_if(is_play()).alias("plays")
+    )
+    return counts.withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("file_date")))
+
+
+def audit_star(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each dimension of the standard star, the state of its key and of the facts that refer to it.
+
+    Rows and facts are counted per key and never joined, so the audit does not suffer from the
+    multiplication that it reports.
+    """
+    seconds = plays.select(period_start("ts", SECOND_MS).alias("ts")).distinct()
+    keyed_tables = {
+        "songs": (catalog, "song_id"),
+        "artists": (catalog, "artist_id"),
+        "users": (dimensions.users(plays), "user_id"),
+        "time": (seconds, "ts"),
+    }
+    held = [
+        table.select(F.lit(name).alias("dimension"), F.col(key).cast("string").alias("key"), F.lit(1).alias("rows"))
+        for name, (table, key) in keyed_tables.items()
+    ]
+    keys = [F.col(key).cast("string").alias(name) for name, (_, key) in keyed_tables.items()]
+    facts = weighted_facts(plays, catalog, "song_id", "artist_id").select("facts", *keys)
+    # A dimension is reported even if it is empty.
+    every_dimension = plays.sparkSession.range(1).select(F.explode(F.lit(list(keyed_tables))).alias("dimension"))
+    per_key = (
+        union_all([*held, facts.unpivot("facts", None, "dimension", "key"), every_dimension])
+        .groupBy("dimension", "key")
+        .agg(F.sum("rows").alias("rows"), F.sum("facts").alias("facts"))
+        .fillna(0)
+    )
+    reachable_rows = F.when(F.isnull("key"), 0).otherwise(F.col("rows"))
+
+    def total(amount: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(amount)).otherwise(0))
+
+    return per_key.groupBy("dimension").agg(
+        F.sum("rows").alias("row_count"),
+        total("rows", F.isnull("key")).alias("null_keys"),
+        F.count_if(reachable_rows > 1).alias("repeated_keys"),
+        total("facts", reachable_rows == 0).alias("facts_without_row"),
+        total("facts", reachable_rows > 1).alias("facts_with_many_rows"),
+    )
+
+
+def diff_facts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per ``year`` and ``month``, the facts ``kept``, ``removed`` and ``added``, whatever their ids."""
+    content = [name for name in old.columns if name != "songplay_id"]
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    copies = both.groupBy(*content).agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    kept = F.least("old", "new")
+    return copies.groupBy("year", "month").agg(
+        F.sum(kept).alias("kept"),
+        F.sum(F.col("old") - kept).alias("removed"),
+        F.sum(F.col("new") - kept).alias("added"),
+    )

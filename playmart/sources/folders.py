@@ -1,0 +1,71 @@
+"""Paths on any Hadoop-compatible file system."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path, with the few operations on folders and marker files that Spark's API lacks."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, join_path(self.path, name))
+
+    def uri(self) -> str:
+        """The full address, with the scheme and host that a plain path leaves to the session."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._system.exists(self._location)
+
+    def names(self) -> list[str]:
+        """The names of the direct children, sorted; none if the folder does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._location))
+
+    def create(self) -> None:
+        self._system.mkdirs(self._location)
+
+    def create_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+        self._system.deleteOnExit(self._location)
+
+    def rename(self, target: "Folder") -> None:
+        """Move this path to ``target``, which must not exist."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._system.rename(self._location, target._location):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def publish(self, name: str, text: str = "") -> None:
+        """Add a small file to the folder. Readers see all of it or nothing."""
+        draft = self / f".{uuid.uuid4().hex}.draft"
+        stream = self._system.create(draft._location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.rename(self / name)
+
+    def read(self, name: str) -> str:
+        """The text of a small file in the folder."""
+        stream = self._system.open((self / name)._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+
+def join_path(root: str, name: str) -> str:
+    """``name`` under ``root``, whether or not ``root`` ends with a slash."""
+    return f"{root}{name}" if root.endswith("/") else f"{root}/{name}"

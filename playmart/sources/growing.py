@@ -1,0 +1,137 @@
+"""Parquet tables that change after they are first stored.
+
+Every change is an ordinary Spark write into a folder of its own, followed by a marker file.
+Readers follow the markers, so they never see half a change, and a change that is offered a second
+time is recognized and skipped. Each table expects one writer at a time.
+"""
+
+import json
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from playmart.schemas import BIGINT, Layout, schema_of
+from playmart.session import no_rows
+from playmart.sources.folders import Folder, join_path
+from playmart.sources.parquet import first_unused_id, read_table, write_table
+
+
+class AppendTable:
+    """A table that grows by named loads, each stored exactly once.
+
+    Rows lie in ``load=<name>/`` and below it in the layout's partitions. The marker of a load is
+    named ``<name>@<next id>``, so one listing gives the finished loads and the first unused id.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        self.spark = spark
+        self.path = path
+        self.layout = layout
+        self._markers = Folder(spark, join_path(path, "_loads"))
+
+    def _next_ids(self) -> dict[str, int]:
+        markers = (name.split("@") for name in self._markers.names() if "@" in name)
+        return {load: int(next_id) for load, next_id in markers}
+
+    def _folder(self, load: str) -> str:
+        return join_path(self.path, f"load={load}")
+
+    def loads(self) -> list[str]:
+        """The names of the finished loads."""
+        return list(self._next_ids())
+
+    def has(self, load: str) -> bool:
+        return load in self._next_ids()
+
+    def append(self, load: str, rows: DataFrame) -> bool:
+        """Store ``rows`` as ``load``, replacing any interrupted attempt. False if it was stored before."""
+        if not re.fullmatch(r"[\w.-]+", load):
+            raise ValueError(f"a load name holds only letters, digits, '.', '_' and '-', not {load!r}")
+        next_ids = self._next_ids()
+        if load in next_ids:
+            return False
+        next_id = max(next_ids.values(), default=0)
+        write_table(rows, self.layout, self._folder(load), first_id=next_id)
+        if self.layout.id_column:
+            next_id = max(next_id, first_unused_id(read_table(self.spark, self.layout, self._folder(load)), self.layout))
+        self._markers.publish(f"{load}@{next_id}")
+        return True
+
+    def read(self, loads: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all finished loads, or of the named ones among them."""
+        finished = self.loads() if loads is None else sorted(set(loads).intersection(self.loads()))
+        if not finished:
+            return no_rows(self.spark, self.layout.schema)
+        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, finished)).select(*self.layout.schema.names)
+
+
+class VersionedTable:
+    """A table whose rows are replaced, one numbered version after another.
+
+    ``slice_by`` gives each row a whole number, such as its day. A version rewrites only the slices
+    that change; its marker says for every slice which version holds it. Older versions stay in
+    place for readers that are still using them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, slice_by: Column | None = None):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.slice_by = F.lit(0) if slice_by is None else slice_by
+        self._markers = Folder(spark, join_path(path, "_versions"))
+
+    def version(self) -> int:
+        """The number of the latest finished version, or -1."""
+        return max((int(name) for name in self._markers.names() if name.isdigit()), default=-1)
+
+    def _holders(self) -> dict[int, int]:
+        version = self.version()
+        return dict(json.loads(self._markers.read(str(version)))) if version >= 0 else {}
+
+    def _folder(self, version: int) -> str:
+        return join_path(self.path, f"version={version}")
+
+    def slices(self) -> set[int]:
+        """The slices that hold rows."""
+        return set(self._holders())
+
+    def slices_of(self, rows: DataFrame) -> set[int]:
+        """The slices that ``rows`` fall into."""
+        return {row[0] for row in rows.select(self.slice_by).distinct().collect()}
+
+    def read(self, slices: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of all slices, or of the given ones."""
+        holders = self._holders()
+        wanted = holders.keys() if slices is None else holders.keys() & set(slices)
+        if not wanted:
+            return no_rows(self.spark, self.schema)
+        folders = [f"{self._folder(holders[number])}/slice={number}" for number in sorted(wanted)]
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def replace(self, version: int, rows: DataFrame, slices: Iterable[int] | None = None) -> bool:
+        """Make ``rows`` the whole table, or the whole content of ``slices``.
+
+        Returns false, and changes nothing, if the table has already reached ``version``.
+        """
+        if version <= self.version():
+            return False
+        replaced = None if slices is None else set(slices)
+        holders = {} if replaced is None else {n: held for n, held in self._holders().items() if n not in replaced}
+        layout = Layout("slices", schema_of(self.schema, slice=BIGINT), partition_by=("slice",))
+        write_table(rows.withColumn("slice", self.slice_by), layout, self._folder(version))
+        names = Folder(self.spark, self._folder(version)).names()
+        written = {int(name.removeprefix("slice=")) for name in names if name.startswith("slice=")}
+        if strays := written & holders.keys():
+            raise ValueError(f"rows fall into slices that are not being replaced: {sorted(strays)}")
+        self._markers.publish(str(version), json.dumps(sorted((holders | dict.fromkeys(written, version)).items())))
+        return True
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of versions that no longer hold a current slice and may be expired."""
+        in_use = set(self._holders().values())
+        finished = sorted(int(name) for name in self._markers.names() if name.isdigit())
+        return [self._folder(version) for version in finished if version not in in_use]

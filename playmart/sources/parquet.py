@@ -1,0 +1,52 @@
+"""Writing a table in its layout, and reading it back with its own column order and types."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playmart.operators.sequences import sort_across_tasks
+from playmart.schemas import Layout
+
+
+def _arrange(rows: DataFrame, layout: Layout, first_id: int) -> DataFrame:
+    """Spread and sort ``rows`` so that writing them gives few, ordered files and no overloaded task."""
+    rows = rows.select(*[name for name in layout.schema.names if name != layout.id_column])
+    order = [*layout.partition_by, *layout.sort_key()]
+    if layout.many_folders:
+        # A fixed number of tasks: merged by size, a single one would open every file in turn.
+        spark = rows.sparkSession
+        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        rows = sort_across_tasks(rows, order, tasks)
+    elif layout.partition_by:
+        # Unlike a repartition, a rebalance splits a month that is too large for one task.
+        rows = rows.hint("rebalance", *layout.partition_by).sortWithinPartitions(*order)
+    elif order:
+        rows = sort_across_tasks(rows, order)
+    if layout.id_column:
+        # Ids are given after the last shuffle, in the task that writes the rows, so a task that
+        # is run again cannot hand out an id that another has stored.
+        rows = rows.withColumn(layout.id_column, F.monotonically_increasing_id() + first_id)
+    return rows.select(*layout.schema.names)
+
+
+def write_table(rows: DataFrame, layout: Layout, path: str, first_id: int = 0, keep_other_partitions: bool = False) -> None:
+    """Replace the table at ``path``, or only those of its partitions that ``rows`` fall into.
+
+    The ``_SUCCESS`` file of a new table appears only when all of it is stored.
+    """
+    options = {
+        "partitionOverwriteMode": "dynamic" if keep_other_partitions else "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    }
+    writer = _arrange(rows, layout, first_id).write.options(**options)
+    writer.parquet(path, mode="overwrite", partitionBy=list(layout.partition_by))
+
+
+def read_table(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
+    """The table at ``path``. An empty text in a partition column comes back as null."""
+    return spark.read.schema(layout.schema).parquet(path).select(*layout.schema.names)
+
+
+def first_unused_id(stored: DataFrame, layout: Layout) -> int:
+    """The ``first_id`` from which further rows can be written without repeating an id of ``stored``."""
+    last_id = stored.agg(F.max(layout.id_column)).first()[0]
+    return 0 if last_id is None else last_id + 1

@@ -1,0 +1,68 @@
+"""Stored runs: the five star tables side by side under a root, named by a run id."""
+
+import re
+from dataclasses import dataclass
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playmart.operators.star import Star
+from playmart.schemas import STAR_LAYOUTS, Layout
+from playmart.sources.folders import Folder, join_path
+from playmart.sources.parquet import read_table, write_table
+
+# The names that consumers of the stored tables rely on.
+RUN_ID_FORMAT = "%Y-%m-%d-%H-%M-%S-%f"
+TABLE_FOLDER = "{table}_table.parquet_{run_id}"
+
+_RUN_ID = r"[\w.-]+"
+
+
+def new_run_id() -> str:
+    """The present moment in UTC, so that run ids sort by start time on every host."""
+    return datetime.now(timezone.utc).strftime(RUN_ID_FORMAT)
+
+
+@dataclass(frozen=True)
+class Run:
+    """The tables of one run. Writing a table again replaces that table of this run only."""
+
+    spark: SparkSession
+    root: str
+    run_id: str
+
+    def __post_init__(self):
+        if not re.fullmatch(_RUN_ID, self.run_id):
+            raise ValueError(f"a run id holds only letters, digits, '.', '_' and '-', not {self.run_id!r}")
+
+    def path(self, table: Layout) -> str:
+        return join_path(self.root, TABLE_FOLDER.format(table=table.name, run_id=self.run_id))
+
+    def write(self, table: Layout, rows: DataFrame) -> None:
+        write_table(rows, table, self.path(table))
+
+    def has(self, table: Layout) -> bool:
+        """True if the table was written to its end."""
+        return Folder(self.spark, join_path(self.path(table), "_SUCCESS")).exists()
+
+    def read(self, table: Layout) -> DataFrame:
+        """A finished table. What a stopped write left behind is refused, never read as data."""
+        if not self.has(table):
+            raise FileNotFoundError(f"no finished table at {self.path(table)}")
+        return read_table(self.spark, table, self.path(table))
+
+    def read_month(self, table: Layout, year: int, month: int) -> DataFrame:
+        """One month of ``time`` or ``songplays``. The files of other months are not opened."""
+        return self.read(table).where((F.col("year") == year) & (F.col("month") == month))
+
+    def star(self) -> Star:
+        return Star(**{table.name: self.read(table) for table in STAR_LAYOUTS})
+
+
+def finished_runs(spark: SparkSession, root: str) -> list[Run]:
+    """The runs under ``root`` that have all five tables, in the order of their ids."""
+    pattern = re.compile(rf"[a-z]+_table\.parquet_({_RUN_ID})")
+    run_ids = {found[1] for name in Folder(spark, root).names() if (found := pattern.fullmatch(name))}
+    runs = [Run(spark, root, run_id) for run_id in sorted(run_ids)]
+    return [run for run in runs if all(run.has(table) for table in STAR_LAYOUTS)]

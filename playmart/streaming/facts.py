@@ -1,0 +1,130 @@
+"""Streams that append rows: the star's activity tables, distinct plays, and late catalog matches."""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playmart.functions.predicates import none_null
+from playmart.functions.timeparts import DAY_MS, instant, period
+from playmart.operators import dimensions, facts
+from playmart.operators.facts import SONG_TEXT
+from playmart.operators.joins import lookup_join, union_all, unseen_rows
+from playmart.schemas import BIGINT, EVENT_SCHEMA, SONGPLAYS, STRING, TIME, TIMESTAMP, USERS, Layout, schema_of, subset_of
+from playmart.session import run_together
+from playmart.sources.growing import AppendTable
+from playmart.streaming.job import StreamJob
+
+
+def _values(rows: DataFrame, column: str) -> set:
+    """The distinct values of a partition column."""
+    return {row[0] for row in rows.select(column).distinct().collect()}
+
+
+def _among(column: Column, values: set) -> Column:
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
+
+
+class ActivityLoad(StreamJob):
+    """The activity job on a stream: appends ``songplays``, and the unseen rows of ``users`` and ``time``."""
+
+    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
+        super().__init__(spark, folder)
+        self.catalog = catalog
+        self.songplays, self.users, self.time = (
+            AppendTable(spark, self.path(table.name), table) for table in (SONGPLAYS, USERS, TIME)
+        )
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return facts.plays(events).select(*facts.PLAY_COLUMNS, "first_name", "last_name", "gender")
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        seconds = dimensions.time(batch)
+        month_number = F.col("year") * 12 + F.col("month")
+        months = _values(seconds.select(month_number.alias("number")), "number")
+        additions = [
+            (self.songplays, facts.songplays(batch, self.catalog)),
+            (self.users, unseen_rows(dimensions.users(batch), self.users.read())),
+            (self.time, unseen_rows(seconds, self.time.read().where(_among(month_number, months)))),
+        ]
+        run_together(self.spark, [partial(table.append, str(number), rows) for table, rows in additions])
+
+    def read(self) -> DataFrame:
+        return self.songplays.read()
+
+
+class DistinctPlays(StreamJob):
+    """Each play once, however far apart its copies arrive.
+
+    Copies share their ``ts``, so a batch is compared with the stored plays of its own days only.
+    """
+
+    IDENTITY = ("user_id", "session_id", "item_in_session", "ts", *SONG_TEXT)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = schema_of(subset_of(EVENT_SCHEMA, *self.IDENTITY), day=BIGINT)
+        self.plays = AppendTable(spark, self.path("plays"), Layout("plays", schema, partition_by=("day",)))
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return facts.plays(events).select(*self.IDENTITY, period("ts", DAY_MS).alias("day"))
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        same_days = self.plays.read().where(_among(F.col("day"), _values(batch, "day")))
+        self.plays.append(str(number), unseen_rows(batch.distinct(), same_days))
+
+    def read(self) -> DataFrame:
+        return self.plays.read().drop("day")
+
+
+class LateCatalogMatch(StreamJob):
+    """Pairs of a play that the catalog does not know and a delivery of its song within the next days.
+
+    Both sides are kept in stored tables. A batch adds the pairs in which at least one side is new,
+    so it does not matter which side arrives first.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, days: int = 7):
+        super().__init__(spark, folder)
+        self.catalog = catalog
+        self.days = days
+        play = subset_of(EVENT_SCHEMA, *SONG_TEXT, "ts", "user_id", "session_id")
+        delivery = schema_of(song_id=STRING, artist_id=STRING, delivered_at=TIMESTAMP)
+        match = schema_of(schema_of(start_time=TIMESTAMP), subset_of(play, "user_id", "session_id"), delivery)
+        self.waiting = self._table("waiting_plays", schema_of(play, week=BIGINT), "week")
+        self.deliveries = self._table("deliveries", schema_of(subset_of(play, *SONG_TEXT), delivery, week=BIGINT), "week")
+        self.matches = self._table("matches", match)
+
+    def _table(self, name: str, schema, *partition_by: str) -> AppendTable:
+        return AppendTable(self.spark, self.path(name), Layout(name, schema, partition_by=partition_by))
+
+    def arrivals(self, events: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """The two streams as the one that ``start`` takes."""
+        plays = facts.plays(events).where(none_null("ts")).select(*SONG_TEXT, "ts", "user_id", "session_id")
+        return union_all([plays, facts.keyed_by_text(deliveries, "song_id", "artist_id", "delivered_at")])
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        # A week here is as long as the wait, so a delivery lies in the week of its play or in the next.
+        week = period(F.coalesce("ts", F.unix_millis("delivered_at")), self.days * DAY_MS)
+        return events.where(none_null(*SONG_TEXT)).withColumn("week", week).where(none_null("week"))
+
+    def _pairs(self, plays: DataFrame, deliveries: DataFrame) -> DataFrame:
+        reaching_back = deliveries.withColumn("week", F.explode(F.array(F.col("week") - 1, "week")))
+        in_time = F.col("delivered_at").between(instant("ts"), instant(F.col("ts") + self.days * DAY_MS))
+        pairs = lookup_join(plays, reaching_back, [*SONG_TEXT, "week"]).where(in_time)
+        return pairs.withColumn("start_time", instant("ts"))
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        new_plays = facts.unmatched(batch.where(none_null("ts")).select(*self.waiting.layout.schema.names), self.catalog)
+        new_deliveries = batch.where(F.isnull("ts")).select(*self.deliveries.layout.schema.names)
+        nearby = F.col("week").isin([week + step for week in _values(batch, "week") for step in (-1, 0, 1)])
+        old_plays, old_deliveries = (table.read().where(nearby) for table in (self.waiting, self.deliveries))
+        pairs = self._pairs(new_plays, old_deliveries.unionByName(new_deliveries))
+        # The matches are stored first, so that they are always worked out from tables without this batch.
+        self.matches.append(str(number), pairs.unionByName(self._pairs(old_plays, new_deliveries)))
+        sides = [(self.waiting, new_plays), (self.deliveries, new_deliveries)]
+        run_together(self.spark, [partial(table.append, str(number), rows) for table, rows in sides])
+
+    def read(self) -> DataFrame:
+        return self.matches.read()

@@ -1,0 +1,171 @@
+"""Streams that keep summaries current: users, hourly counts, trending songs and sittings."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from playmart.analytics.charts import most_played_songs
+from playmart.analytics.measures import fact_count
+from playmart.functions.ordering import fields
+from playmart.functions.predicates import none_null
+from playmart.functions.timeparts import DAY_MS, HOUR_MS, MINUTE_MS, instant, period, period_start
+from playmart.operators import facts
+from playmart.operators.dimensions import USER_DETAILS, latest_play
+from playmart.operators.quality import days_late
+from playmart.schemas import BIGINT, INT, LOG_SCHEMA, STRING, TIMESTAMP, USERS, Layout, schema_of
+from playmart.session import cached
+from playmart.sources.growing import AppendTable, VersionedTable
+from playmart.streaming.job import StreamJob
+
+WEEK_MS = 7 * DAY_MS
+
+
+def _week_of(timestamp: str) -> Column:
+    return period(F.unix_millis(timestamp), WEEK_MS)
+
+
+class LatestUsers(StreamJob):
+    """One row per user, from their latest play, and their number of plays.
+
+    The state store holds the winning play of each user and passes on only the users that changed.
+    The table is cut into ``buckets`` by user, and only those with a change are written again.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+        super().__init__(spark, folder)
+        schema = schema_of(USERS.schema, last_play=TIMESTAMP, plays=BIGINT)
+        self.users = VersionedTable(spark, self.path("users"), schema, F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        users = facts.plays(events).where(none_null("user_id")).groupBy("user_id")
+        latest = users.agg(latest_play().alias("play"), F.count("*").alias("plays"))
+        return latest.select("user_id", *fields("play", *USER_DETAILS), instant("play.ts").alias("last_play"), "plays")
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        buckets = self.users.slices_of(batch)
+        unchanged = self.users.read(buckets).join(batch, "user_id", "left_anti")
+        self.users.replace(number, unchanged.unionByName(batch), buckets)
+
+    def read(self) -> DataFrame:
+        return self.users.read()
+
+
+class HourlyPlays(StreamJob):
+    """Plays per hour and level. Those that come over ``grace_days`` late are counted apart and set aside."""
+
+    def __init__(self, spark: SparkSession, folder: str, grace_days: int = 3):
+        super().__init__(spark, folder)
+        self.is_late = days_late() > grace_days
+        schema = schema_of(hour_start=TIMESTAMP, level=STRING, plays=BIGINT, late_plays=BIGINT)
+        self.counts = VersionedTable(spark, self.path("hourly_plays"), schema, _week_of("hour_start"))
+        self.late_plays = AppendTable(spark, self.path("late_plays"), Layout("late_plays", LOG_SCHEMA))
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return facts.plays(events).where(none_null("ts"))
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        self.late_plays.append(str(number), batch.where(self.is_late))
+        added = batch.groupBy(instant(period_start("ts", HOUR_MS)).alias("hour_start"), "level").agg(
+            F.count_if(~self.is_late).alias("plays"), F.count_if(self.is_late).alias("late_plays")
+        )
+        weeks = self.counts.slices_of(added)
+        hours = self.counts.read(weeks).unionByName(added).groupBy("hour_start", "level")
+        self.counts.replace(number, hours.agg(*[F.sum(name).alias(name) for name in ("plays", "late_plays")]), weeks)
+
+    def read(self) -> DataFrame:
+        return self.counts.read()
+
+
+class TrendingSongs(StreamJob):
+    """The most played songs of a sliding window, corrected whenever late plays arrive.
+
+    Plays are counted once per step of the slide, and not once per window. A batch adds to these
+    counts and ranks again only the windows that it reaches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, size: int = 10, step_hours: int = 6, steps: int = 4):
+        super().__init__(spark, folder)
+        self.catalog = catalog.where(none_null("song_id"))
+        self.size, self.step_ms, self.steps = size, step_hours * HOUR_MS, steps
+        counts = schema_of(step_start=TIMESTAMP, song_id=STRING, plays=BIGINT)
+        chart = schema_of(window_start=TIMESTAMP, window_end=TIMESTAMP, position=INT, song_id=STRING, plays=BIGINT)
+        self.counts = VersionedTable(spark, self.path("song_counts"), counts, _week_of("step_start"))
+        self.chart = VersionedTable(spark, self.path("chart"), chart, _week_of("window_start"))
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        timed = facts.plays(events).where(none_null("ts", *facts.SONG_TEXT))
+        return timed.select(*facts.SONG_TEXT, period_start("ts", self.step_ms).alias("step"))
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        steps = [row.step for row in batch.select("step").distinct().collect()]
+        weeks = {step // WEEK_MS for step in steps}
+        added = facts.counted_facts(batch, self.catalog, ["step"], "song_id").withColumn("step_start", instant("step"))
+        counts = self.counts.read(weeks).withColumnRenamed("plays", "facts").unionByName(added.select("step_start", "song_id", "facts"))
+        self.counts.replace(number, counts.groupBy("step_start", "song_id").agg(fact_count()), weeks)
+        self._rank({step - back * self.step_ms for step in steps for back in range(self.steps)}, number)
+
+    def _rank(self, window_starts: set[int], number: int) -> None:
+        offsets = [step * self.step_ms for step in range(self.steps)]
+        counts = self.counts.read({(start + offset) // WEEK_MS for start in window_starts for offset in offsets})
+        reached = F.unix_millis("window_start").isin(list(window_starts))
+        windows = (
+            counts.withColumn("offset", F.explode(F.lit(offsets)))
+            .withColumn("window_start", instant(F.unix_millis("step_start") - F.col("offset")))
+            .where(reached)
+            .groupBy("window_start", "song_id")
+            .agg(F.sum("plays").alias("plays"))
+        )
+        window_end = instant(F.unix_millis("window_start") + self.steps * self.step_ms)
+        ranked = most_played_songs(windows, ["window_start"], self.size).withColumn("window_end", window_end)
+        weeks = {start // WEEK_MS for start in window_starts}
+        self.chart.replace(number, self.chart.read(weeks).where(~reached).unionByName(ranked), weeks)
+
+    def read(self) -> DataFrame:
+        return self.chart.read()
+
+
+def merge_sittings(pieces: DataFrame, gap_ms: int) -> DataFrame:
+    """Join each listener's stretches of plays, from ``first`` to ``last``, that lie at most ``gap_ms`` apart."""
+    in_order = Window.partitionBy("user_id").orderBy("first", "last")
+    heard_until = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("opens", (F.col("first") - heard_until > gap_ms).eqNullSafe(True).cast("long"))
+    numbered = marked.withColumn("sitting", F.sum("opens").over(in_order))
+    return _stretches(numbered, "sitting")
+
+
+def _stretches(pieces: DataFrame, by: Column | str) -> DataFrame:
+    totals = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("plays").alias("plays")]
+    return pieces.groupBy("user_id", by).agg(*totals).select("user_id", "first", "last", "plays")
+
+
+class ListeningSittings(StreamJob):
+    """Each listener's plays, cut into sittings wherever more than ``gap_minutes`` pass in silence.
+
+    All plays within one slot as long as the gap share a sitting, so a batch is first reduced to a
+    row per listener and slot. The calendar then bounds the rows of even the busiest account.
+    Sittings are stored by the week in which they end: those that ended before a batch's earliest
+    play cannot change, and are not read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
+        super().__init__(spark, folder)
+        self.gap_ms = gap_minutes * MINUTE_MS
+        schema = schema_of(user_id=STRING, first=BIGINT, last=BIGINT, plays=BIGINT)
+        self.sittings = VersionedTable(spark, self.path("sittings"), schema, period("last", WEEK_MS))
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        plays = facts.listener_plays(facts.plays(events))
+        return plays.select("user_id", F.col("ts").alias("first"), F.col("ts").alias("last"), F.lit(1).alias("plays"))
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        with cached(_stretches(batch, period("first", self.gap_ms))) as pieces:
+            earliest = pieces.agg(F.min("first")).first()[0]
+            if earliest is None:
+                return
+            weeks = {week for week in self.sittings.slices() if week >= (earliest - self.gap_ms) // WEEK_MS}
+            self.sittings.replace(number, merge_sittings(self.sittings.read(weeks).unionByName(pieces), self.gap_ms), weeks)
+
+    def read(self) -> DataFrame:
+        bounds = [instant(name).alias(f"{name}_play") for name in ("first", "last")]
+        return self.sittings.read().select("user_id", *bounds, "plays")
