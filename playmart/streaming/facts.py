@@ -99,7 +99,8 @@ class LateCatalogMatch(StreamJob):
     def _table(self, name: str, schema, *partition_by: str) -> AppendTable:
         return AppendTable(self.spark, self.path(name), Layout(name, schema, partition_by=partition_by))
 
-    def arrivals(self, events: DataFrame, deliveries: DataFrame) -> DataFrame:
+    @staticmethod
+    def arrivals(events: DataFrame, deliveries: DataFrame) -> DataFrame:
         """The two streams as the one that ``start`` takes."""
         plays = facts.plays(events).where(none_null("ts")).select(*SONG_TEXT, "ts", "user_id", "session_id")
         return union_all([plays, facts.keyed_by_text(deliveries, "song_id", "artist_id", "delivered_at")])

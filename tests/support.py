@@ -1,8 +1,11 @@
 """Building small tables, and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playmart.schemas import CATALOG_SCHEMA, LOG_SCHEMA
+from playmart.sources.folders import Folder
 from tests.odd_tables import SCHEMAS
 
 
@@ -81,3 +85,41 @@ def assert_unique_ids(facts: DataFrame) -> None:
 def data_files(folder: str | Path) -> dict[str, int]:
     """The Parquet files under ``folder`` with their times of change."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
+def write_files(folder: Path, texts: dict[str, str]) -> None:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text, encoding="utf-8")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Other session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as it stands after adaptive execution has run it."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def stop_at(place: str):
+    """Within a ``with`` block, a job dies just before it marks a change as finished under ``place``."""
+    publish = Folder.publish
+
+    def failing(folder: Folder, *marker: str) -> None:
+        if place in folder.path:
+            raise InterruptedError("stopped for the test")
+        publish(folder, *marker)
+
+    return patch.object(Folder, "publish", failing)
