@@ -10,7 +10,8 @@ def is_blank(name: str) -> Column:
 
 def folded(name: str) -> Column:
     """Lower case, without spaces at either end, and with runs of spaces reduced to one."""
-    return F.regexp_replace(F.trim(F.lower(name)), " {2,}", " ")
+    text = F.trim(F.lower(name))
+    return F.when(F.col(name).contains("  "), F.regexp_replace(text, " +", " ")).otherwise(text)
 
 
 def client_name(user_agent: str) -> Column:

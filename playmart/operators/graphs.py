@@ -1,11 +1,14 @@
-"""Iterative graph algorithms on edge tables. Each iteration ends in a reliable checkpoint."""
+"""Iterative graph algorithms on edge tables. Each iteration ends on shared storage, so a lost executor costs little."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, union_all
 from playmart.session import cached, checkpointed, materialize
 
+# The edges of a node with more than this many are shared between tasks.
+HUB_EDGES = 10_000
+
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
@@ -47,29 +50,42 @@ def component_roots(links: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("other", "root")
 
 
+def _moves(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each node passes to each ``other``, with the edges of a hub dealt into ``tiles``."""
+    linked = edges.where(F.col("other").isNotNull())
+    shares = lookup_join(linked, nodes, ["node"]).select(
+        "node",
+        "other",
+        F.pmod(F.xxhash64("other"), "tiles").alias("tile"),
+        (F.col("weight") / F.col("total")).alias("share"),
+    )
+    # An edge of no weight to itself keeps each node, with its number of tiles, in the scores.
+    loops = nodes.select("node", F.col("node").alias("other"), F.lit(0).alias("tile"), F.lit(0.0).alias("share"), "tiles")
+    return union_all([shares, loops])
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node`` and ``score`` after a fixed number of iterations from equal scores.
 
     ``edges`` has ``node``, ``other`` and ``weight``. Every node must occur as ``node``; one without
-    edges takes a null ``other`` and spreads its score evenly over all nodes.
+    edges takes a null ``other`` and spreads its score evenly over all nodes. The edges are
+    partitioned once, and each iteration brings the scores to them.
     """
     edges = materialize(edges)
-    linked = edges.where(F.col("other").isNotNull())
-    totals = linked.groupBy("node").agg(F.sum("weight").alias("total"))
-    shares = lookup_join(linked, totals, ["node"]).select("node", "other", (F.col("weight") / F.col("total")).alias("share"))
-    # An edge of no weight to itself keeps a node that nothing points to in the scores.
-    nodes = edges.select("node").distinct()
-    moves = materialize(shares.unionByName(nodes.select("node", F.col("node").alias("other"), F.lit(0.0).alias("share"))))
+    nodes = edges.groupBy("node").agg(
+        F.sum(F.when(F.col("other").isNotNull(), F.col("weight"))).alias("total"),
+        F.ceil(F.count("*") / HUB_EDGES).alias("tiles"),
+    )
+    nodes = materialize(nodes)
     size = nodes.count()
-    if not size:
-        return nodes.withColumn("score", F.lit(0.0))
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    with cached(moves):
-        for _ in range(iterations):
+    scores = nodes.select("node", "tiles", F.lit(1 / max(size, 1)).alias("score"))
+    with cached(_moves(edges, nodes).repartition("node", "tile")) as moves:
+        for _ in range(iterations if size else 0):
+            sent = scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
+            flows = moves.join(sent.hint("shuffle_hash"), ["node", "tile"]).groupBy(F.col("other").alias("node"))
             flow = damping * F.sum(F.col("score") * F.col("share"))
-            received = lookup_join(moves, scores, ["node"]).groupBy(F.col("other").alias("node")).agg(flow.alias("score"))
-            received = checkpointed(received)
+            received = checkpointed(flows.agg(F.max("tiles").alias("tiles"), flow.alias("score")))
             # Whatever did not travel along an edge is shared evenly.
             left_over = 1 - received.agg(F.sum("score")).first()[0]
             scores = received.withColumn("score", F.col("score") + left_over / size)
-    return scores
+    return scores.drop("tiles")

@@ -14,11 +14,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Spark splits a skewed join only if both sides come straight out of a shuffle. A side that was
     just grouped by ``keys`` keeps its partitioning instead, and the hot key stays in one task.
-    Joining on the hash of the keys as well gives both sides a shuffle of their own. A ``lookup``
-    that Spark finds small enough is still broadcast.
+    Joining on the hash of the keys as well gives both sides a shuffle of their own, and lets them
+    be sorted by a number instead of by text. A ``lookup`` that Spark finds small enough is still
+    broadcast.
     """
     key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_key", key_hash).join(lookup.withColumn("_key", key_hash), [*keys, "_key"], how)
+    joined = rows.withColumn("_key", key_hash).join(lookup.withColumn("_key", key_hash), ["_key", *keys], how)
     return joined.drop("_key")
 
 

@@ -167,7 +167,7 @@ def near_matches(plays: DataFrame, catalog: DataFrame, max_edits: int = 2) -> Da
     listed = _both_ways(records, "listed").groupBy("way", "equal", "listed").agg(F.min("song_id").alias("song_id"))
     typed = _both_ways(unmatched(_plays_per_song(plays), catalog), "typed")
     candidates = lookup_join(
-        _with_pieces(typed, "typed", displaced, pieces).distinct(),
+        _with_pieces(typed, "typed", displaced, pieces),
         _with_pieces(listed, "listed", in_place, pieces),
         ["piece_key", "way", "equal"],
     )

@@ -9,6 +9,7 @@ from playmart.functions.predicates import none_null
 from playmart.functions.timeparts import SECOND_MS, clock_text, instant, wall_clock
 from playmart.operators import dimensions, facts
 from playmart.operators.joins import lookup_join, union_all
+from playmart.operators.sequences import top_per_group
 from playmart.session import materialize
 
 REPORT_ROWS = 20
@@ -147,7 +148,8 @@ def report(star: Star, size: int = REPORT_ROWS, exact_time: bool = True) -> Data
     """The ``size`` earliest rows of ``star_join``, without joining the whole star.
 
     Every joinable fact gives at least one row, so the report lies within the first ``size`` of
-    them and their ties. Those few keys are fetched and become filters on the scans.
+    them and their ties. Those few keys are fetched and become filters on the scans. Likewise only
+    the first ``size`` rows with one key can reach the report, however many a table has.
     """
     joinable = _joinable(star.songplays, exact_time)
     ts = F.unix_millis("start_time").alias("ts")
@@ -159,12 +161,14 @@ def report(star: Star, size: int = REPORT_ROWS, exact_time: bool = True) -> Data
     of_users = F.col("user_id").isin([row.user_id for row in first])
     of_songs = F.col("song_id").isin([row.song_id for row in first])
     early = F.col("start_time") <= instant(F.lit(max((row.ts for row in first), default=0)))
-    narrowed = replace(
-        star,
-        songplays=joinable.where(early & of_users & of_songs),
-        users=star.users.where(of_users),
-        songs=star.songs.where(of_songs),
+    candidates = _identified(joinable.where(early & of_users & of_songs))
+    their_artists = star.artists.join(candidates, "artist_id", "left_semi")
+    narrowed = Star(
+        songs=top_per_group(star.songs.where(of_songs), ["song_id"], ["title"], size),
+        artists=top_per_group(their_artists, ["artist_id"], ["name"], size),
+        users=top_per_group(star.users.where(of_users), ["user_id"], ["last_name"], size),
         time=star.time.where(F.col("start_time").isin([row.second for row in first])),
+        songplays=top_per_group(candidates, _JOIN_KEYS, ["songplay_id"], size),
     )
     return star_join(narrowed, exact_time).orderBy(*_FACT_ORDER, "last_name", "name", "title").limit(size)
 

@@ -35,14 +35,15 @@ def refresh_months(run: Run, arrived: DataFrame, all_plays: DataFrame, catalog:
     """Rewrite the months of the run's facts to which the ``arrived`` plays add, and return them.
 
     The months are built anew from ``all_plays``, which includes the arrivals, so repeating a refresh
-    doubles nothing. Their new ids lie above all stored ones. Other months keep their files.
+    doubles nothing. Their new ids lie above all stored ones. Other months keep their files. Spark
+    swaps the months in one by one, so a refresh that is stopped must be repeated.
     """
     gains = facts.counted_facts(arrived, catalog, utc_year_month("ts")).select("year", "month").distinct()
     months = {(row.year, row.month) for row in gains.collect()}
     if months:
         first_id = first_unused_id(run.read(SONGPLAYS), SONGPLAYS)
         rows = facts.songplays(all_plays.where(in_months("ts", months)), catalog)
-        write_table(rows, SONGPLAYS, run.path(SONGPLAYS), first_id, keep_other_partitions=True)
+        write_table(rows, SONGPLAYS, run.path(SONGPLAYS), existing="replace_partitions", first_id=first_id)
     return months
 
 

@@ -35,6 +35,7 @@ def validate_inputs(song_files: DataFrame, log_lines: DataFrame, output_root: st
     """Split the raw texts into the tables ``catalog``, ``log`` and ``quarantine`` under ``output_root``.
 
     Rejected records keep their text and place, so that they can be repaired and offered again.
+    Folders with those names must not exist yet.
     """
     spark = song_files.sparkSession
     accepted = F.isnull("reason")

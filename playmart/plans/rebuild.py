@@ -40,8 +40,8 @@ def store_star(run: Run, plays: DataFrame, catalog: DataFrame, resume: bool = Fa
 
 
 def _parsed_catalog(spark: SparkSession, path: str, on_corrupt: OnCorrupt):
-    """The catalog files, read and parsed once for all the tables that need them."""
-    return cached(read_catalog(spark, path, on_corrupt).select(*_CATALOG_COLUMNS))
+    """The catalog, parsed once for all tables and gathered from the many tiny tasks that read its files."""
+    return cached(read_catalog(spark, path, on_corrupt).select(*_CATALOG_COLUMNS).hint("rebalance"))
 
 
 def _parsed_plays(spark: SparkSession, path: str, on_corrupt: OnCorrupt):

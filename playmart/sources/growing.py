@@ -54,7 +54,7 @@ class AppendTable:
         if load in next_ids:
             return False
         next_id = max(next_ids.values(), default=0)
-        write_table(rows, self.layout, self._folder(load), first_id=next_id)
+        write_table(rows, self.layout, self._folder(load), existing="replace", first_id=next_id)
         if self.layout.id_column:
             next_id = max(next_id, first_unused_id(read_table(self.spark, self.layout, self._folder(load)), self.layout))
         self._markers.publish(f"{load}@{next_id}")
@@ -122,7 +122,7 @@ class VersionedTable:
         replaced = None if slices is None else set(slices)
         holders = {} if replaced is None else {n: held for n, held in self._holders().items() if n not in replaced}
         layout = Layout("slices", schema_of(self.schema, slice=BIGINT), partition_by=("slice",))
-        write_table(rows.withColumn("slice", self.slice_by), layout, self._folder(version))
+        write_table(rows.withColumn("slice", self.slice_by), layout, self._folder(version), existing="replace")
         names = Folder(self.spark, self._folder(version)).names()
         written = {int(name.removeprefix("slice=")) for name in names if name.startswith("slice=")}
         if strays := written & holders.keys():

@@ -30,15 +30,20 @@ def _listing(path: str) -> tuple[str, dict[str, str]]:
     return path, {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 
 
-def _texts(files: DataFrame) -> DataFrame:
+def _texts(files: DataFrame, content: str = "value") -> DataFrame:
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return files.select(file_path.alias("file_path"), F.col("value").alias("raw_json")).where(~is_blank("raw_json"))
+    texts = files.select(file_path.alias("file_path"), F.col(content).cast("string").alias("raw_json"))
+    return texts.where(~is_blank("raw_json"))
 
 
 def read_texts(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
     """``file_path`` and ``raw_json`` of each line, or each whole file, that is not blank."""
     listed, options = _listing(path)
-    return _texts(spark.read.options(**options).text(listed, wholetext=whole_files))
+    reader = spark.read.options(**options)
+    if whole_files:
+        # The binary source opens a small file in a third of the time that the text source takes.
+        return _texts(reader.format("binaryFile").load(listed), "content")
+    return _texts(reader.text(listed))
 
 
 def _settle(records: DataFrame, on_corrupt: OnCorrupt) -> DataFrame:

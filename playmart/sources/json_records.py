@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, VariantType
+from pyspark.sql.types import DataType, MapType, StructType, VariantType
 
 from playmart.functions.text import is_blank
 from playmart.schemas import BOOLEAN, CATALOG_SCHEMA, EVENT_JSON_NAMES, EVENT_SCHEMA, STRING, schema_of
@@ -17,6 +17,7 @@ BLANK = "blank"
 MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
 
+_PRINTED_DOUBLE = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -51,11 +52,19 @@ def _with_record(texts: DataFrame, record_type: DataType) -> DataFrame:
     return judged.withColumn("record", F.when(is_object, F.col("record")))
 
 
-def _parse(texts: DataFrame, columns: Mapping[str, DataType], json_names: Mapping[str, str]) -> DataFrame:
-    source = {name: json_names.get(name, name) for name in columns}
-    record_type = schema_of(**{source[name]: kind for name, kind in columns.items()})
-    values = [F.col("record")[source[name]].alias(name) for name in columns]
-    return _with_record(texts, record_type).select(*texts.columns, *values, "fault")
+def _value(json_name: str, kind: DataType) -> Column:
+    """A field of ``record``. A bare fraction in a text field keeps its spelling, which the parser would change."""
+    value = F.col(f"record.{json_name}")
+    if kind != STRING:
+        return value
+    as_written = F.regexp_extract("raw_json", rf'"{json_name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(value.rlike(_PRINTED_DOUBLE) & (as_written != ""), as_written).otherwise(value)
+
+
+def _parse(texts: DataFrame, schema: StructType, json_names: Mapping[str, str]) -> DataFrame:
+    kinds = {json_names.get(field.name, field.name): field.dataType for field in schema}
+    values = [_value(*field).alias(name) for name, field in zip(schema.names, kinds.items())]
+    return _with_record(texts, schema_of(**kinds)).select(*texts.columns, *values, "fault")
 
 
 def parse_catalog(texts: DataFrame) -> DataFrame:
@@ -63,12 +72,12 @@ def parse_catalog(texts: DataFrame) -> DataFrame:
 
     A value of the wrong type is null and leaves the others intact. Unknown fields are ignored.
     """
-    return _parse(texts, {field.name: field.dataType for field in CATALOG_SCHEMA}, {})
+    return _parse(texts, CATALOG_SCHEMA, {})
 
 
 def parse_events(texts: DataFrame) -> DataFrame:
     """Add the event columns, named in snake case, and ``fault``, as for the catalog."""
-    return _parse(texts, {field.name: field.dataType for field in EVENT_SCHEMA}, EVENT_JSON_NAMES)
+    return _parse(texts, EVENT_SCHEMA, EVENT_JSON_NAMES)
 
 
 def _json_type(value: Column) -> Column:

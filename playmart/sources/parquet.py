@@ -1,11 +1,15 @@
 """Writing a table in its layout, and reading it back with its own column order and types."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.sequences import sort_across_tasks
 from playmart.schemas import Layout
 
+Existing = Literal["refuse", "replace", "replace_partitions"]
+
 
 def _arrange(rows: DataFrame, layout: Layout, first_id: int) -> DataFrame:
     """Spread and sort ``rows`` so that writing them gives few, ordered files and no overloaded task."""
@@ -28,17 +32,18 @@ def _arrange(rows: DataFrame, layout: Layout, first_id: int) -> DataFrame:
     return rows.select(*layout.schema.names)
 
 
-def write_table(rows: DataFrame, layout: Layout, path: str, first_id: int = 0, keep_other_partitions: bool = False) -> None:
-    """Replace the table at ``path``, or only those of its partitions that ``rows`` fall into.
+def write_table(rows: DataFrame, layout: Layout, path: str, existing: Existing = "refuse", first_id: int = 0) -> None:
+    """Store ``rows`` at ``path``. The ``_SUCCESS`` file of the table appears only when all of it is there.
 
-    The ``_SUCCESS`` file of a new table appears only when all of it is stored.
+    A table that is already at ``path`` is refused, replaced, or has only those partitions replaced
+    that ``rows`` fall into.
     """
     options = {
-        "partitionOverwriteMode": "dynamic" if keep_other_partitions else "static",
+        "partitionOverwriteMode": "dynamic" if existing == "replace_partitions" else "static",
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     }
-    writer = _arrange(rows, layout, first_id).write.options(**options)
-    writer.parquet(path, mode="overwrite", partitionBy=list(layout.partition_by))
+    mode = "overwrite" if existing in ("replace", "replace_partitions") else "errorifexists"
+    _arrange(rows, layout, first_id).write.options(**options).parquet(path, mode, list(layout.partition_by))
 
 
 def read_table(spark: SparkSession, layout: Layout, path: str) -> DataFrame:

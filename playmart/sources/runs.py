@@ -40,7 +40,7 @@ class Run:
         return join_path(self.root, TABLE_FOLDER.format(table=table.name, run_id=self.run_id))
 
     def write(self, table: Layout, rows: DataFrame) -> None:
-        write_table(rows, table, self.path(table))
+        write_table(rows, table, self.path(table), existing="replace")
 
     def has(self, table: Layout) -> bool:
         """True if the table was written to its end."""

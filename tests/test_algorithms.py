@@ -208,7 +208,8 @@ def test_components_of_long_chains_and_hubs(spark, pick):
     assert Counter(rows_of(found)) == Counter((name, root) for name, root in roots.items() if name != root)
 
 
-def test_artist_flow_rank_follows_the_sessions(spark, any_dir):
+def test_artist_flow_rank_follows_the_sessions(spark, any_dir, monkeypatch):
+    monkeypatch.setattr(graphs, "HUB_EDGES", 8)
     needed = ("user_id", "session_id", "ts", "artist", "song")
     plays = {
         (event["user_id"], event["session_id"], event["ts"], -1 if event["item_in_session"] is None else event["item_in_session"])

@@ -53,6 +53,12 @@ def test_sound_records_may_vary_in_spelling(spark):
     ] * 2
 
 
+@pytest.mark.parametrize("spelling", ["1.541078e+12", "1540919166796.0", "1540919166796", "-0.50", "true"])
+def test_a_bare_value_in_a_text_field_keeps_its_spelling(spark, spelling):
+    raw = [f'{{"registration": {spelling},"song":"1.5"}}', f'{{"song":1.5,"registration":"{spelling}"}}']
+    assert rows_of(parse_events(texts(spark, *raw)).select("registration", "song")) == [(spelling, "1.5")] * 2
+
+
 def test_blank_text_is_told_apart(spark):
     assert [row.fault for row in parse_events(texts(spark, "", " \t", "{}")).collect()] == ["blank", "blank", None]
 
