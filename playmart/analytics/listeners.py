@@ -12,7 +12,7 @@ from playmart.functions.predicates import none_null
 from playmart.functions.timeparts import DAY_MS, HOUR_MS, instant, monday_of, period, utc_date
 from playmart.operators.dimensions import PLAY_POSITION
 from playmart.operators.facts import listener_plays, weighted_facts
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import salted_join
 from playmart.operators.sequences import with_run_number
 
 
@@ -111,13 +111,13 @@ def upgrade_conversion(plays: DataFrame) -> DataFrame:
     free, paid = (listener_plays(plays).where(F.col("level") == level).select("user_id", "ts") for level in (FREE, PAID))
     starts = free.groupBy("user_id").agg(F.min("ts").alias("first_free"))
     upgrades = (
-        lookup_join(paid, starts, ["user_id"])
+        salted_join(paid, starts, ["user_id"])
         .where(F.col("ts") > F.col("first_free"))
         .groupBy("user_id")
         .agg(F.min("ts").alias("first_paid"))
     )
     journeys = (
-        lookup_join(free, upgrades, ["user_id"], "left")
+        salted_join(free, upgrades, ["user_id"], "left")
         .groupBy("user_id", "first_paid")
         .agg(
             F.min("ts").alias("first_free"),

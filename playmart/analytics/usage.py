@@ -9,6 +9,7 @@ from playmart.functions.text import client_major_version, client_name
 from playmart.functions.timeparts import HOUR_MS, SECOND_MS, instant, period, utc_date, utc_hour
 from playmart.operators.facts import weighted_facts
 from playmart.operators.sequences import with_running_total
+from playmart.session import one_row
 
 # A play that lasts this many seconds outlasts any timestamp, so longer ones need not be told apart.
 _ENDLESS_SECONDS = 1e14
@@ -39,7 +40,7 @@ def rollup(plays: DataFrame, catalog: DataFrame) -> DataFrame:
         *[F.when(counted_here, measure).alias(name) for name, measure in measures.items()]
     )
     # An empty row makes the grand total appear even when there are no facts.
-    seeded = daily.unionByName(plays.sparkSession.range(1).drop("id"), allowMissingColumns=True)
+    seeded = daily.unionByName(one_row(plays.sparkSession), allowMissingColumns=True)
     dated = seeded.withColumns({"year": F.year("date"), "month": F.month("date"), "day": F.dayofmonth("date")})
     grain = F.when(F.grouping("day") == 0, "day").when(F.grouping("month") == 0, "month")
     totals = dated.rollup("year", "month", "day").agg(

@@ -5,12 +5,12 @@ It gives the same segments on every run and can only improve on that rule of thu
 DataFrame API takes no starting point, so the iteration is written out: one aggregate per step.
 """
 
-import json
 import logging
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from playmart.functions.literals import struct_array
 from playmart.functions.timeparts import utc_hour
 from playmart.operators.facts import listener_plays
 from playmart.session import cached, materialize
@@ -47,8 +47,7 @@ def hourly_profiles(plays: DataFrame) -> DataFrame:
 
 
 def _literal(centres: Centres) -> Column:
-    rows = [{"segment": segment, "centre": centre} for segment, centre in centres.items()]
-    return F.from_json(F.lit(json.dumps(rows)), "array<struct<segment: int, centre: array<double>>>")
+    return struct_array(centres.items(), segment="int", centre="array<double>")
 
 
 def _distance(centre: Column) -> Column:

@@ -1,6 +1,6 @@
 """The four dimensions of the star, as delivered and with one row per key."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.ordering import fields, nulls_last
@@ -54,15 +54,37 @@ def unique_users(plays: DataFrame) -> DataFrame:
     return latest.select("user_id", *fields("play", *USER_DETAILS), instant("play.ts").alias("last_play"))
 
 
+def _preferred_song() -> Column:
+    return F.min(F.struct(*nulls_last(*SONG_DETAILS)))
+
+
 def unique_songs(catalog: DataFrame) -> DataFrame:
     """One row per song id: the smallest of its records, taken whole, and the number of ``records``."""
-    chosen = F.min(F.struct(*nulls_last(*SONG_DETAILS)))
     groups = catalog.where(none_null("song_id")).groupBy("song_id")
-    return groups.agg(chosen.alias("song"), F.count("*").alias("records")).select(
+    return groups.agg(_preferred_song().alias("song"), F.count("*").alias("records")).select(
         "song_id", *fields("song", *SONG_DETAILS), "records"
     )
 
 
+def song_history(catalog: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each song's successive states, numbered by ``version``, so that a fact can be read as of its time.
+
+    The catalog's own state has no ``valid_from`` and the current one no ``valid_to``. A resend that
+    changes nothing starts no version. The window sees one row per song and time of delivery.
+    """
+    records = catalog.unionByName(deliveries, allowMissingColumns=True).where(none_null("song_id"))
+    states = records.groupBy("song_id", F.col("delivered_at").alias("valid_from")).agg(_preferred_song().alias("song"))
+    in_order = Window.partitionBy("song_id").orderBy("valid_from")
+    changes = states.withColumn("before", F.lag("song").over(in_order)).where(~F.col("song").eqNullSafe(F.col("before")))
+    return changes.select(
+        "song_id",
+        F.row_number().over(in_order).alias("version"),
+        *fields("song", *SONG_DETAILS),
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+    )
+
+
 def unique_artists(catalog: DataFrame) -> DataFrame:
     """One row per artist id, from a record with coordinates if there is one, and then with a location."""
     unplaced = (~none_null("latitude", "longitude")).alias("unplaced")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.predicates import is_listener, is_play, none_null
 from playmart.functions.timeparts import calendar_parts, clock_text, instant, utc_year_month, wall_clock
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, salted_join
 from playmart.operators.sequences import with_row_index
 
 SONG_TEXT = ("artist", "song")
@@ -41,14 +41,14 @@ def keyed_by_text(catalog: DataFrame, *columns: Column | str) -> DataFrame:
     return catalog.select(F.col("artist_name").alias("artist"), F.col("title").alias("song"), *columns)
 
 
-def match(plays: DataFrame, catalog: DataFrame, how: str = "inner") -> DataFrame:
+def match(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``song_id`` and ``artist_id``, once for every catalog record that a play matches."""
-    return lookup_join(plays, keyed_by_text(catalog, "song_id", "artist_id"), SONG_TEXT, how)
+    return salted_join(plays, keyed_by_text(catalog, "song_id", "artist_id"), SONG_TEXT)
 
 
 def unmatched(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """The plays that match no catalog record."""
-    return lookup_join(plays, keyed_by_text(catalog).distinct(), SONG_TEXT, "left_anti")
+    return salted_join(plays, keyed_by_text(catalog).distinct(), SONG_TEXT, "left_anti")
 
 
 def as_facts(matches: DataFrame, *extra: str) -> DataFrame:
@@ -73,14 +73,18 @@ def songplays_in_order(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return numbered.withColumn("start_time", instant("ts")).select("songplay_id", *FACT_COLUMNS)
 
 
+def _counted_records(catalog: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    keyed = keyed_by_text(catalog, *columns)
+    return keyed.groupBy(*keyed.columns).agg(F.count("*").alias("facts"))
+
+
 def weighted_facts(plays: DataFrame, catalog: DataFrame, *catalog_columns: Column | str) -> DataFrame:
     """Plays with ``catalog_columns``, where each row stands for as many facts as its ``facts`` says.
 
     Records that agree in those columns are counted instead of joined one by one, so copies in the
     catalog cannot multiply the rows of a report.
     """
-    keyed = keyed_by_text(catalog, *catalog_columns)
-    return lookup_join(plays, keyed.groupBy(*keyed.columns).agg(F.count("*").alias("facts")), SONG_TEXT)
+    return salted_join(plays, _counted_records(catalog, catalog_columns), SONG_TEXT)
 
 
 def counted_facts(
@@ -88,5 +92,5 @@ def counted_facts(
 ) -> DataFrame:
     """Like ``weighted_facts``, but the plays are first counted per song and ``by``, so only counts are joined."""
     counts = plays.groupBy(*SONG_TEXT, *by).agg(F.count("*").alias("_plays"))
-    weighted = weighted_facts(counts, catalog, *catalog_columns)
+    weighted = lookup_join(counts, _counted_records(catalog, catalog_columns), SONG_TEXT)
     return weighted.withColumn("facts", F.col("facts") * F.col("_plays")).drop("_plays")

@@ -1,12 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.literals import struct_array
+from playmart.session import one_row
+
 TILE_ROWS = 256
+# The part of the rows that is counted to find hot keys. It sets the balance of a join, never its result.
+HOT_KEY_SAMPLE = 0.01
+# A hot key is cut into pieces of about an eighth of an average task, so that they even out.
+PIECES_PER_TASK = 8
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +31,43 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_key")
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """True if Spark's estimate of the table's size is within the session's limit for a broadcast."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
+    """The hash and number of pieces of each key with more rows than an average task; fewer than there are tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
+    per_task = largest.pop(None, 0) / tasks
+    return [(key, math.ceil(PIECES_PER_TASK * count / per_task)) for key, count in largest.items() if count > per_task]
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``lookup_join`` that splits hot keys itself, for ``rows`` that are cheap to scan once more.
+
+    Adaptive execution goes by compressed bytes, in which a mass of near-identical rows looks small.
+    So unless ``lookup`` will be broadcast, keys are counted in a sample at once. The rows of a hot
+    key are then dealt into pieces, and its rows in ``lookup`` go to every piece.
+    """
+    key_hash = F.xxhash64(*keys)
+    hot_keys = [] if _fits_broadcast(lookup) else _hot_keys(rows, key_hash)
+    if not hot_keys:
+        return lookup_join(rows, lookup, keys, how)
+    hot = F.broadcast(one_row(rows.sparkSession).select(F.inline(struct_array(hot_keys, _hash="long", _pieces="int"))))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn("_hash", key_hash).join(hot, "_hash", "left").select(*side.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.spark_partition_id() % pieces)
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return lookup_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], group_size: str, member: str) -> DataFrame:
     """A many-to-many join, aliased ``a`` and ``b``, in which a large group is shared between tasks.
 
@@ -45,3 +90,8 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """All rows of all ``tables``, by column name; a column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def labelled_union(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``union_all`` with a first column, ``label``, that holds the name of each row's table."""
+    return union_all([table.select(F.lit(name).alias(label), "*") for name, table in tables.items()])

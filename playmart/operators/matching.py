@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.literals import struct_array
 from playmart.functions.ordering import fields, nulls_last
 from playmart.functions.predicates import is_finite, none_null
 from playmart.functions.text import folded
 from playmart.functions.timeparts import instant
 from playmart.operators.facts import SONG_TEXT, keyed_by_text, unmatched
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, salted_join
 
 _NAN = float("nan")
 
@@ -107,7 +108,7 @@ def resolved_songplays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     wanted = plays.select(*SONG_TEXT, "length").where(none_null(*SONG_TEXT)).distinct()
     choices = _nearest_records(_folded_key(wanted, "length"), _folded_key(records, "duration"))
     ids = choices.select(*SONG_TEXT, "seconds", *fields("choice", "song_id", "artist_id"))
-    return lookup_join(keyed, ids, [*SONG_TEXT, "seconds"], "left").select(
+    return salted_join(keyed, ids, [*SONG_TEXT, "seconds"], "left").select(
         instant("ts").alias("start_time"),
         "user_id",
         "level",
@@ -135,7 +136,7 @@ def _with_pieces(rows: DataFrame, text: str, cuts: list[tuple[int, int, int]], p
 
     The cut is made as in a text that is ``growth`` characters longer, and then moved by ``shift``.
     """
-    table = F.array(*[F.struct(*[F.lit(n).alias(name) for name, n in zip(("growth", "piece", "shift"), cut)]) for cut in cuts])
+    table = struct_array(cuts, growth="int", piece="int", shift="int")
     size = F.length(text) + F.col("growth")
     start, end = (F.floor(size * (F.col("piece") + step) / pieces).cast("int") for step in (0, 1))
     fits = (size >= 0) & (start + F.col("shift") >= 0) & (end + F.col("shift") <= F.length(text))
@@ -165,7 +166,8 @@ def near_matches(plays: DataFrame, catalog: DataFrame, max_edits: int = 2) -> Da
     ]
     records = keyed_by_text(catalog, "song_id").where(none_null("song_id", *SONG_TEXT))
     listed = _both_ways(records, "listed").groupBy("way", "equal", "listed").agg(F.min("song_id").alias("song_id"))
-    typed = _both_ways(unmatched(_plays_per_song(plays), catalog), "typed")
+    unknown = _plays_per_song(plays).join(keyed_by_text(catalog).distinct(), list(SONG_TEXT), "left_anti")
+    typed = _both_ways(unknown, "typed")
     candidates = lookup_join(
         _with_pieces(typed, "typed", displaced, pieces),
         _with_pieces(listed, "listed", in_place, pieces),

@@ -1,7 +1,10 @@
 """Checks on the inputs and on the star: what is broken, repeated, late or lost."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from playmart.functions.predicates import is_filled, is_listener, is_play, none_null
 from playmart.functions.timeparts import SECOND_MS, period_start, utc_date
@@ -9,7 +12,8 @@ from playmart.operators import dimensions
 from playmart.operators.facts import SONG_TEXT, keyed_by_text, weighted_facts
 from playmart.operators.joins import lookup_join, union_all
 from playmart.schemas import EVENT_SCHEMA, STRING
-from playmart.sources.json_records import BLANK, MALFORMED, parse_catalog, parse_events
+from playmart.session import one_row
+from playmart.sources.json_records import BLANK, MALFORMED, OVERSIZED, WRONG_TYPE, parse_catalog, parse_events, typed_values
 
 MISSING_KEY = "missing_key"
 
@@ -100,6 +104,68 @@ def lateness(log: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("file_date")))
 
 
+def daily_volume(log: DataFrame, weeks: int = 4, tolerance: float = 2.0) -> DataFrame:
+    """Each day's events against ``usual``, the median of the same weekday in the ``weeks`` before.
+
+    ``verdict`` is ``missing`` for a day without a file, ``low`` or ``high`` if the volume is off by
+    more than the factor ``tolerance``, and otherwise ``ok``. The windows see one row per day.
+    """
+    counts = log.groupBy("file_date").agg(F.count("*").alias("events"))
+    following = F.lead("file_date").over(Window.orderBy("file_date"))
+    spans = counts.withColumn("until", F.coalesce(F.date_sub(following, 1), "file_date"))
+    days = spans.withColumn("day", F.explode(F.sequence("file_date", "until"))).select(
+        F.col("day").alias("file_date"),
+        F.when(F.col("day") == F.col("file_date"), F.col("events")).alias("events"),
+    )
+    same_weekday = Window.partitionBy(F.weekday("file_date")).orderBy("file_date").rowsBetween(-weeks, -1)
+    verdict = (
+        F.when(F.isnull("events"), "missing")
+        .when(F.col("events") * tolerance < F.col("usual"), "low")
+        .when(F.col("events") > F.col("usual") * tolerance, "high")
+        .otherwise("ok")
+    )
+    judged = days.withColumn("usual", F.percentile("events", 0.5).over(same_weekday)).withColumn("verdict", verdict)
+    return judged.fillna(0, ["events"])
+
+
+def lost_events(events: DataFrame) -> DataFrame:
+    """For the sessions that start on each day, how many events never arrived.
+
+    The apps number a session's events from 0, so each number that is skipped is a lost event.
+    """
+    numbered = events.where(none_null("session_id") & (F.col("item_in_session") >= 0))
+    sessions = numbered.groupBy("session_id").agg(
+        utc_date(F.min("ts")).alias("day"),
+        F.count_distinct("item_in_session").alias("received"),
+        (F.max("item_in_session") + 1).alias("sent"),
+    )
+    lost = F.col("sent") - F.col("received")
+    return sessions.groupBy("day").agg(
+        F.count("*").alias("sessions"),
+        F.count_if(lost > 0).alias("incomplete_sessions"),
+        F.sum("received").alias("received_events"),
+        F.sum(lost).alias("lost_events"),
+    )
+
+
+def schema_drift(texts: DataFrame, declared: Mapping[str, DataType]) -> DataFrame:
+    """The values in raw JSON that the ``declared`` fields do not provide for, per ``field`` and ``found_type``.
+
+    ``problem`` is ``undeclared`` or ``wrong_type``. ``first_file`` shows where it began.
+    """
+    declared_types = F.create_map(*[F.lit(part) for name, kind in declared.items() for part in (name, kind.simpleString())])
+    expected, found = F.col("declared_type"), F.col("found_type")
+    fits = (expected == "string") | (expected == found) | ((expected == "double") & found.isin("bigint", OVERSIZED))
+    counts = typed_values(texts).where(none_null("type")).groupBy("field", F.col("type").alias("found_type"))
+    return (
+        counts.agg(F.count("*").alias("records"), F.min("file_path").alias("first_file"))
+        .withColumn("declared_type", declared_types[F.col("field")])
+        .withColumn("problem", F.when(expected.isNull(), "undeclared").when(~fits, WRONG_TYPE))
+        .where(none_null("problem"))
+        .select("field", "declared_type", "found_type", "problem", "records", "first_file")
+    )
+
+
 def audit_star(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each dimension of the standard star, the state of its key and of the facts that refer to it.
 
@@ -120,7 +186,7 @@ def audit_star(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     keys = [F.col(key).cast("string").alias(name) for name, (_, key) in keyed_tables.items()]
     facts = weighted_facts(plays, catalog, "song_id", "artist_id").select("facts", *keys)
     # A dimension is reported even if it is empty.
-    every_dimension = plays.sparkSession.range(1).select(F.explode(F.lit(list(keyed_tables))).alias("dimension"))
+    every_dimension = one_row(plays.sparkSession).select(F.explode(F.lit(list(keyed_tables))).alias("dimension"))
     per_key = (
         union_all([*held, facts.unpivot("facts", None, "dimension", "key"), every_dimension])
         .groupBy("dimension", "key")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.predicates import none_null
 from playmart.functions.timeparts import SECOND_MS, clock_text, instant, wall_clock
 from playmart.operators import dimensions, facts
-from playmart.operators.joins import lookup_join, union_all
+from playmart.operators.joins import labelled_union, lookup_join, union_all
 from playmart.operators.sequences import top_per_group
 from playmart.session import materialize
 
@@ -77,10 +77,9 @@ def row_counts(star: Star) -> DataFrame:
 
 def partition_counts(star: Star) -> DataFrame:
     """``row_count`` per table, ``year`` and ``month``; both are null for a table that lacks them."""
-    labelled = [table.select(F.lit(name).alias("table_name"), "*") for name, table in star.tables().items()]
-    keys = ["table_name", "year", "month"]
-    rows = union_all([table.select(*[key for key in keys if key in table.columns]) for table in labelled])
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    parts = ["year", "month"]
+    tables = {name: table.select([part for part in parts if part in table.columns]) for name, table in star.tables().items()}
+    return labelled_union("table_name", tables).groupBy("table_name", *parts).agg(F.count("*").alias("row_count"))
 
 
 def _on_whole_second() -> Column:

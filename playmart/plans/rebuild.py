@@ -1,7 +1,8 @@
 """Full rebuilds: from the catalog and the log to the stored tables of a run."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,16 +20,21 @@ _CATALOG_COLUMNS = (*SONGS.schema.names, *(f"artist_{name}" for name in dimensio
 _PLAY_COLUMNS = (*facts.PLAY_COLUMNS, "first_name", "last_name", "gender")
 
 
-def _store(run: Run, tables: Mapping[str, DataFrame], resume: bool) -> list[str]:
-    """Write the named star tables side by side, and return the names of those written."""
+def _store(run: Run, tables: Sequence[Layout], plays: DataFrame | None, catalog: DataFrame) -> None:
+    """Build and write ``tables`` side by side."""
+    builders = {
+        SONGS.name: lambda: dimensions.songs(catalog),
+        ARTISTS.name: lambda: dimensions.artists(catalog),
+        USERS.name: lambda: dimensions.users(plays),
+        TIME.name: lambda: dimensions.time(plays),
+        SONGPLAYS.name: lambda: facts.songplays(plays, catalog),
+    }
 
     def write(table: Layout) -> None:
-        run.write(table, tables[table.name])
+        run.write(table, builders[table.name]())
         logger.info("stored %s", run.path(table))
 
-    pending = [table for table in STAR_LAYOUTS if table.name in tables and not (resume and run.has(table))]
-    run_together(run.spark, [partial(write, table) for table in pending])
-    return [table.name for table in pending]
+    run_together(run.spark, [partial(write, table) for table in tables])
 
 
 def store_star(run: Run, plays: DataFrame, catalog: DataFrame, resume: bool = False) -> list[str]:
@@ -36,33 +42,30 @@ def store_star(run: Run, plays: DataFrame, catalog: DataFrame, resume: bool = Fa
 
     With ``resume``, the tables that an earlier attempt finished are left as they are.
     """
-    return _store(run, star.build_star(plays, catalog).tables(), resume)
+    pending = [table for table in STAR_LAYOUTS if not (resume and run.has(table))]
+    _store(run, pending, plays, catalog)
+    return [table.name for table in pending]
 
 
-def _parsed_catalog(spark: SparkSession, path: str, on_corrupt: OnCorrupt):
+def _parsed_catalog(spark: SparkSession, path: str, on_corrupt: OnCorrupt) -> AbstractContextManager[DataFrame]:
     """The catalog, parsed once for all tables and gathered from the many tiny tasks that read its files."""
     return cached(read_catalog(spark, path, on_corrupt).select(*_CATALOG_COLUMNS).hint("rebalance"))
 
 
-def _parsed_plays(spark: SparkSession, path: str, on_corrupt: OnCorrupt):
+def _parsed_plays(spark: SparkSession, path: str, on_corrupt: OnCorrupt) -> AbstractContextManager[DataFrame]:
     return cached(facts.plays(read_log(spark, path, on_corrupt)).select(*_PLAY_COLUMNS))
 
 
 def load_catalog_files(run: Run, catalog_path: str, on_corrupt: OnCorrupt = "keep") -> None:
     """The catalog job: store ``songs`` and ``artists`` from the JSON catalog."""
     with _parsed_catalog(run.spark, catalog_path, on_corrupt) as catalog:
-        _store(run, {SONGS.name: dimensions.songs(catalog), ARTISTS.name: dimensions.artists(catalog)}, resume=False)
+        _store(run, [SONGS, ARTISTS], None, catalog)
 
 
 def load_log_files(run: Run, log_path: str, catalog_path: str, on_corrupt: OnCorrupt = "keep") -> None:
     """The activity job: store ``users``, ``time`` and ``songplays`` from the JSON log and catalog."""
     with _parsed_plays(run.spark, log_path, on_corrupt) as plays:
-        tables = {
-            USERS.name: dimensions.users(plays),
-            TIME.name: dimensions.time(plays),
-            SONGPLAYS.name: facts.songplays(plays, read_catalog(run.spark, catalog_path, on_corrupt)),
-        }
-        _store(run, tables, resume=False)
+        _store(run, [USERS, TIME, SONGPLAYS], plays, read_catalog(run.spark, catalog_path, on_corrupt))
 
 
 @dataclass(frozen=True)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators import matching, quality
+from playmart.operators.joins import labelled_union
 from playmart.plans.intake import validate_inputs
 from playmart.session import scratch_folder
-from playmart.sources.json_records import parse_catalog
+from playmart.sources.json_records import CATALOG_FIELDS, EVENT_FIELDS, parse_catalog
 from playmart.sources.tables import load_catalog, load_log, load_log_lines, load_plays, load_song_files
 
 
@@ -35,6 +36,23 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lateness(load_log(spark, data_dir))
 
 
+def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's events against the usual number for its weekday, to catch missing or doubled files."""
+    return quality.daily_volume(load_log(spark, data_dir))
+
+
+def lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events never reached the log, from the holes in each session's numbering."""
+    return quality.lost_events(load_log(spark, data_dir))
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types in the raw JSON that the declared schemas do not provide for."""
+    catalog = quality.schema_drift(load_song_files(spark, data_dir), CATALOG_FIELDS)
+    log = quality.schema_drift(load_log_lines(spark, data_dir), EVENT_FIELDS)
+    return labelled_union("dataset", {"catalog": catalog, "log": log})
+
+
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a join to each dimension would drop or multiply facts."""
     return quality.audit_star(load_plays(spark, data_dir), load_catalog(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators import dimensions, facts
-from playmart.operators.joins import union_all
+from playmart.operators.joins import labelled_union
 from playmart.operators.quality import diff_facts
 from playmart.operators.star import row_counts
 from playmart.plans.compaction import compact_songs
@@ -78,7 +78,7 @@ def versioned_runs(spark: SparkSession, data_dir: str, early: str = "2024-12-01"
     store_star(early_run, delivered_before(plays, early), catalog)
     store_star(late_run, plays, catalog)
     store_star(early_run, delivered_before(plays, early), catalog)
-    return union_all([row_counts(run.star()).select(F.lit(run.run_id).alias("run_id"), "*") for run in finished_runs(spark, root)])
+    return labelled_union("run_id", {run.run_id: row_counts(run.star()) for run in finished_runs(spark, root)})
 
 
 def run_diff(spark: SparkSession, data_dir: str, old_as_of: str = "2025-01-01") -> DataFrame:

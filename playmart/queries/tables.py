@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.operators import dimensions, facts
 from playmart.operators.sequences import sort_across_tasks
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Layout
-from playmart.sources.tables import load_catalog, load_log, load_plays
+from playmart.sources.tables import load_catalog, load_deliveries, load_log, load_plays
 
 _PLAY_KEY = ("user_id", "session_id", "item_in_session", "ts")
 
@@ -55,6 +55,11 @@ def songs_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.unique_songs(load_catalog(spark, data_dir))
 
 
+def song_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each song has had through the deliveries, and when it held."""
+    return dimensions.song_history(load_catalog(spark, data_dir), load_deliveries(spark, data_dir))
+
+
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.songplays(load_plays(spark, data_dir), load_catalog(spark, data_dir))
 

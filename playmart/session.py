@@ -90,7 +90,12 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
         action.result()
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A row without columns, from which literals can be selected in a single task."""
+    return spark.range(0, 1, numPartitions=1).drop("id")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    return one_row(spark).select(*columns).limit(0)

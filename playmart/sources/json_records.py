@@ -4,11 +4,11 @@ Files, streams and archived text all go through these functions, so they agree o
 They take a table with a ``raw_json`` column and keep its other columns.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StructType, VariantType
+from pyspark.sql.types import DataType, MapType, VariantType
 
 from playmart.functions.text import is_blank
 from playmart.schemas import BOOLEAN, CATALOG_SCHEMA, EVENT_JSON_NAMES, EVENT_SCHEMA, STRING, schema_of
@@ -17,6 +17,14 @@ BLANK = "blank"
 MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
 
+# Types of JSON values that no column type is named for.
+EMPTY_STRING = "empty string"
+OVERSIZED = "oversized integer"
+
+# The declared fields under their JSON names.
+CATALOG_FIELDS = {field.name: field.dataType for field in CATALOG_SCHEMA}
+EVENT_FIELDS = {EVENT_JSON_NAMES.get(field.name, field.name): field.dataType for field in EVENT_SCHEMA}
+
 _PRINTED_DOUBLE = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -61,10 +69,9 @@ def _value(json_name: str, kind: DataType) -> Column:
     return F.when(value.rlike(_PRINTED_DOUBLE) & (as_written != ""), as_written).otherwise(value)
 
 
-def _parse(texts: DataFrame, schema: StructType, json_names: Mapping[str, str]) -> DataFrame:
-    kinds = {json_names.get(field.name, field.name): field.dataType for field in schema}
-    values = [_value(*field).alias(name) for name, field in zip(schema.names, kinds.items())]
-    return _with_record(texts, schema_of(**kinds)).select(*texts.columns, *values, "fault")
+def _parse(texts: DataFrame, names: Sequence[str], json_fields: Mapping[str, DataType]) -> DataFrame:
+    values = [_value(*field).alias(name) for name, field in zip(names, json_fields.items())]
+    return _with_record(texts, schema_of(**json_fields)).select(*texts.columns, *values, "fault")
 
 
 def parse_catalog(texts: DataFrame) -> DataFrame:
@@ -72,42 +79,47 @@ def parse_catalog(texts: DataFrame) -> DataFrame:
 
     A value of the wrong type is null and leaves the others intact. Unknown fields are ignored.
     """
-    return _parse(texts, CATALOG_SCHEMA, {})
+    return _parse(texts, CATALOG_SCHEMA.names, CATALOG_FIELDS)
 
 
 def parse_events(texts: DataFrame) -> DataFrame:
     """Add the event columns, named in snake case, and ``fault``, as for the catalog."""
-    return _parse(texts, EVENT_SCHEMA, EVENT_JSON_NAMES)
+    return _parse(texts, EVENT_SCHEMA.names, EVENT_FIELDS)
 
 
 def _json_type(value: Column) -> Column:
-    """The type that a JSON value calls for; null for nulls and empty strings, which fit any."""
     kind = F.schema_of_variant(value)
     return (
-        F.when(kind == "STRING", F.when(value.cast("string") != "", "string"))
+        F.when(kind == "STRING", F.when(value.cast("string") == "", EMPTY_STRING).otherwise("string"))
         .when(kind == "BIGINT", "bigint")
-        .when(kind.rlike(r"^DECIMAL\((19|[23].),0\)"), "oversized")
-        .when(kind.rlike("^(DECIMAL|DOUBLE)"), "double")
+        .when(kind.startswith("DECIMAL") & kind.rlike(r"\((19|[23].),0\)"), OVERSIZED)
+        .when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), "double")
         .when(kind == "BOOLEAN", "boolean")
         .when(kind.startswith("OBJECT"), "struct")
         .when(kind.startswith("ARRAY"), "array")
     )
 
 
-def infer_fields(texts: DataFrame) -> DataFrame:
-    """The top-level fields of all texts, as ``field`` and the ``data_type`` that holds all its values.
+def typed_values(texts: DataFrame) -> DataFrame:
+    """One row per top-level ``field`` of each text, with the ``type`` of its value; null for a null.
 
-    Texts that are not one JSON object show up as the single field ``_corrupt_record``.
+    A text that is not one JSON object shows up as a null in the field ``_corrupt_record``.
     """
-    records = _with_record(texts.select("raw_json").where(~is_blank("raw_json")), MapType(STRING, VariantType()))
+    records = _with_record(texts.where(~is_blank("raw_json")), MapType(STRING, VariantType()))
     corrupt = F.create_map(F.lit("_corrupt_record"), F.lit(None).cast("variant"))
-    values = records.select(F.explode(F.coalesce("record", corrupt)).alias("field", "value"))
-    seen = values.select("field", _json_type(F.col("value")).alias("type")).distinct()
+    values = records.select(*texts.columns, F.explode(F.coalesce("record", corrupt)).alias("field", "value"))
+    return values.select(*texts.columns, "field", _json_type(F.col("value")).alias("type"))
+
+
+def infer_fields(texts: DataFrame) -> DataFrame:
+    """Each ``field`` with the ``data_type`` that holds all its values. Nulls and empty strings fit any."""
+    seen = typed_values(texts).select("field", F.nullif("type", F.lit(EMPTY_STRING)).alias("type")).distinct()
     types = F.col("types")
-    all_numbers = F.forall(types, lambda kind: kind.isin("bigint", "oversized", "double"))
+    all_numbers = F.forall(types, lambda kind: kind.isin("bigint", OVERSIZED, "double"))
     data_type = (
         F.when(F.array_contains(types, "double") & all_numbers, "double")
-        .when((F.size(types) == 1) & ~F.array_contains(types, "oversized"), types[0])
+        .when((F.size(types) == 1) & ~F.array_contains(types, OVERSIZED), types[0])
         .otherwise("string")
     )
-    return seen.groupBy("field").agg(F.collect_set("type").alias("types")).select("field", data_type.alias("data_type"))
+    fields = seen.groupBy("field").agg(F.collect_set("type").alias("types"))
+    return fields.select("field", data_type.alias("data_type"))

@@ -69,7 +69,7 @@ def _event(pick: random.Random) -> dict:
         # One user holds a third of the rows.
         "user_id": pick.choice(["7"] * 4 + [None, "", "10", "2", "é", "Z", "20", "21"]),
         "session_id": pick.choice([None, 1, 1, 2, 3]),
-        "item_in_session": pick.choice([None, 0, 1, 2]),
+        "item_in_session": pick.choice([None, 0, 1, 2, 5]),
         "ts": None if pick.random() < 0.04 else ts,
         "page": pick.choice(["NextSong"] * 14 + ["nextsong", "NextSong ", "Home", "Upgrade", None]),
         "artist": pick.choice(ARTISTS),

@@ -16,6 +16,7 @@ DEFINED = {
     tables.users_latest: "users_latest",
     tables.artists_unique: "artists_unique",
     tables.songs_unique: "songs_unique",
+    tables.song_history: "song_history",
     tables.songplay_id_ordered: "facts_in_order",
     tables.sort_songs: "songs",
     tables.sort_artists_desc: "artists",
@@ -46,6 +47,9 @@ DEFINED = {
     quality.dedupe_log_events: "distinct_events",
     quality.log_field_profile: "log_field_profile",
     quality.late_arrival_report: "late_arrival_report",
+    quality.daily_volume_check: "daily_volume_check",
+    quality.lost_events: "lost_events",
+    quality.schema_drift: "schema_drift",
     quality.star_integrity_audit: "star_integrity_audit",
     quality.unmatched_plays: "unmatched_plays",
     quality.ambiguous_catalog_keys: "ambiguous_catalog_keys",

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from playmart import session
 from playmart.cli import named_queries
 from playmart.operators import facts, sequences
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, salted_join
 from playmart.queries import audience, music, tables
 from playmart.schemas import SONGPLAYS
 from playmart.sources import json_files
 from playmart.sources.parquet import write_table
-from tests.support import data_files, executed_plan, settings, write_files
+from tests.support import assert_same, data_files, executed_plan, settings, write_files
 
 # Shrinks adaptive execution's idea of "large", so that a few thousand rows behave like terabytes.
 AS_IF_LARGE = {
@@ -33,6 +33,10 @@ def skewed(spark):
     return spark.range(ROWS, numPartitions=16).select("id", key.cast("string").alias("key"), F.md5(F.col("id").cast("string")).alias("text"))
 
 
+def planned(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def largest_task(rows) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -44,6 +48,22 @@ def test_a_hot_key_is_split_even_against_a_grouped_lookup(spark, skewed, how):
         assert "skew=true" in executed_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("hot_key", ["0", "unknown", None])
+def test_salting_splits_copies_without_adaptive_execution(spark, skewed, how, hot_key):
+    rows = skewed.select(F.when(F.col("key") != "0", F.col("key")).otherwise(hot_key).alias("key"))
+    lookup = skewed.where("id < 7 OR id % 3 = 1").select("key", "id")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, lookup, ["key"], how)
+        assert_same(joined, rows.join(lookup, "key", how))
+        assert largest_task(joined) < joined.count() / 3
+
+
+def test_a_small_lookup_is_broadcast_without_a_look_at_the_rows(spark, skewed):
+    unreadable = skewed.withColumn("key", F.raise_error("read too early").cast("string"))
+    assert "BroadcastHashJoin" in planned(salted_join(unreadable, spark.range(5).toDF("key"), ["key"], "left"))
+
+
 def test_a_sort_shares_copies_between_tasks(spark, skewed):
     # Copies compress so well that Spark would merge their ranges again, up to its target size in bytes.
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -79,7 +99,7 @@ def test_json_is_parsed_once_however_it_is_filtered(spark, tmp_path):
 def test_no_cross_joins_and_no_python_in_tasks(spark, odd_dir, module):
     for name, query in named_queries().items():
         if query.__module__ == module.__name__:
-            plan = query(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+            plan = planned(query(spark, odd_dir))
             assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan), name
 
 
