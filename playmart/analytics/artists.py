@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.analytics.measures import distinct, fact_count, listeners
+from playmart.functions.aggregates import fact_count, listener_count
 from playmart.functions.predicates import is_filled, none_null
 from playmart.functions.timeparts import instant
 from playmart.operators.facts import weighted_facts
@@ -12,47 +12,73 @@ from playmart.operators.joins import lookup_join
 
 
 def catalog_reach(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each artist, played or not, how many of their songs are played, how often and by how many."""
+    """For each artist, played or not: how many of their songs are played, how often, by whom."""
     records = catalog.where(none_null("artist_id"))
-    listed = records.groupBy("artist_id").agg(distinct("song_id", "songs"))
     played = (
         weighted_facts(plays, records, "artist_id", "song_id")
         .groupBy("artist_id")
         .agg(
-            distinct("song_id", "played_songs"),
+            F.count_distinct("song_id").alias("played_songs"),
             fact_count(),
-            listeners(),
+            listener_count(),
             instant(F.min("ts")).alias("first_play"),
             instant(F.max("ts")).alias("last_play"),
         )
     )
-    unplayed = (F.col("songs") - F.col("played_songs")).alias("unplayed_songs")
-    artists = listed.join(played, "artist_id", "left").fillna(0)
-    return artists.select("artist_id", "songs", "played_songs", unplayed, "plays", "listeners", "first_play", "last_play")
+    return (
+        records.groupBy("artist_id")
+        .agg(F.count_distinct("song_id").alias("songs"))
+        .join(played, "artist_id", "left")
+        .fillna(0)
+        .select(
+            "artist_id",
+            "songs",
+            "played_songs",
+            (F.col("songs") - F.col("played_songs")).alias("unplayed_songs"),
+            "plays",
+            "listeners",
+            "first_play",
+            "last_play",
+        )
+    )
 
 
 def plays_by_origin(plays: DataFrame, catalog: DataFrame, degrees: int = 5) -> DataFrame:
-    """Facts per grid cell of the artist's coordinates. Missing or impossible ones share a cell of nulls."""
-    on_earth = F.col("artist_latitude").between(-90, 90) & F.col("artist_longitude").between(-180, 180)
+    """Facts per grid cell of the artist's coordinates; missing or impossible ones give nulls."""
+    on_earth = (F.abs("artist_latitude") <= 90) & (F.abs("artist_longitude") <= 180)
 
     def cell(axis: str) -> Column:
-        whole_degrees = F.floor(f"artist_{axis}")
-        return F.when(on_earth, whole_degrees - F.pmod(whole_degrees, F.lit(degrees))).cast("int").alias(f"cell_{axis}")
+        whole = F.floor(f"artist_{axis}")
+        corner = whole - F.pmod(whole, F.lit(degrees))
+        return F.when(on_earth, corner).cast("int").alias(f"cell_{axis}")
 
-    facts = weighted_facts(plays, catalog, cell("latitude"), cell("longitude"), "artist_id")
-    return facts.groupBy("cell_latitude", "cell_longitude").agg(fact_count(), distinct("artist_id", "artists"), listeners())
+    return (
+        weighted_facts(plays, catalog, cell("latitude"), cell("longitude"), "artist_id")
+        .groupBy("cell_latitude", "cell_longitude")
+        .agg(fact_count(), F.count_distinct("artist_id").alias("artists"), listener_count())
+    )
 
 
 def identity_groups(catalog: DataFrame) -> DataFrame:
-    """Groups of artist ids that share a name, in any case, directly or through a chain of others.
+    """Groups of artist ids that share a name, in any case, directly or through other ids.
 
     The ids of one name are each linked to the smallest of them, and not to one another.
     """
-    ids = catalog.select(F.col("artist_id").alias("node"), F.trim(F.lower("artist_name")).alias("name")).where(none_null("node"))
-    names = ids.where(is_filled("name")).distinct()
-    links = lookup_join(names, names.groupBy("name").agg(F.min("node").alias("other")), ["name"])
-    roots = component_roots(links.select("node", "other"))
-    members = ids.select("node").distinct().join(roots, "node", "left")
-    grouped = members.select(F.col("node").alias("artist_id"), F.coalesce("root", "node").alias("group_id"))
-    sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
-    return lookup_join(grouped, sizes, ["group_id"], "left").fillna(1).select("artist_id", "group_id", "group_size")
+    credits = catalog.where(none_null("artist_id")).select(
+        F.col("artist_id").alias("node"), F.trim(F.lower("artist_name")).alias("name")
+    )
+    names = credits.where(is_filled("name")).distinct()
+    smallest = names.groupBy("name").agg(F.min("node").alias("other"))
+    roots = component_roots(lookup_join(names, smallest, ["name"]))
+
+    members = (
+        credits.select("node")
+        .distinct()
+        .join(roots, "node", "left")
+        .select(F.col("node").alias("artist_id"), F.coalesce("root", "node").alias("group_id"))
+    )
+    followers = roots.groupBy(F.col("root").alias("group_id")).count()
+    size = F.coalesce("count", F.lit(0)) + 1
+    return lookup_join(members, followers, ["group_id"], "left").select(
+        "artist_id", "group_id", size.alias("group_size")
+    )

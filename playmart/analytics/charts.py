@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.analytics.measures import fact_count, listeners
+from playmart.functions.aggregates import fact_count, listener_count
 from playmart.functions.ordering import fields
 from playmart.functions.predicates import is_filled, none_null
 from playmart.functions.timeparts import monday_of, utc_date, utc_year_month
-from playmart.operators.facts import SONG_TEXT, counted_facts, weighted_facts
-from playmart.operators.joins import lookup_join
+from playmart.operators.facts import SONG_TEXT, counted_facts, keyed_by_text, weighted_facts
+from playmart.operators.joins import salted_join
 from playmart.operators.sequences import top_per_group, top_rows
 from playmart.session import materialize
 
@@ -21,38 +21,55 @@ def most_played_songs(counts: DataFrame, group: list[str], size: int) -> DataFra
 def top_songs(plays: DataFrame, catalog: DataFrame, size: int = 100) -> DataFrame:
     """The most played songs with their audiences.
 
-    The chart is made from counts alone. Listeners are then counted for its songs only, which spares
-    a shuffle of every pair of song and listener.
+    The chart is made from counts alone. Listeners are then counted for its songs only, which
+    spares a shuffle of every pair of song and listener.
     """
-    facts = counted_facts(plays, catalog.where(none_null("song_id")), [], "song_id")
-    label = F.min(F.struct(F.col("song").alias("title"), F.col("artist").alias("artist_name")))
-    totals = facts.groupBy("song_id").agg(fact_count(), label.alias("label"))
-    chart = top_rows(totals, [F.desc("plays"), "song_id"], size)
-    texts = catalog.select("song_id", F.col("artist_name").alias("artist"), F.col("title").alias("song"))
-    charted = materialize(texts.join(F.broadcast(chart), "song_id").distinct())
-    columns = ["position", "song_id", *fields("label", "title", "artist_name"), "plays"]
-    return lookup_join(plays, charted, SONG_TEXT).groupBy(*columns).agg(listeners()).orderBy("position")
+    records = catalog.where(none_null("song_id"))
+    label = F.struct(F.col("song").alias("title"), F.col("artist").alias("artist_name"))
+    totals = (
+        counted_facts(plays, records, [], "song_id")
+        .groupBy("song_id")
+        .agg(fact_count(), F.min(label).alias("label"))
+    )
+    chart = F.broadcast(top_rows(totals, [F.desc("plays"), "song_id"], size))
+    charted_texts = materialize(keyed_by_text(records, "song_id").join(chart, "song_id").distinct())
+    return (
+        salted_join(plays, charted_texts, SONG_TEXT)
+        .groupBy("position", "song_id", *fields("label", "title", "artist_name"), "plays")
+        .agg(listener_count())
+    )
 
 
 def top_artists_by_month(plays: DataFrame, catalog: DataFrame, size: int = 10) -> DataFrame:
-    """Each month's artists with the most listeners, and their share of all that month's facts."""
+    """Each month's artists with the most listeners, and their share of all its facts."""
     month = ["year", "month"]
-    facts = weighted_facts(plays.where(none_null("ts")), catalog.where(none_null("artist_id")), "artist_id")
-    artists = materialize(facts.groupBy(*utc_year_month("ts"), "artist_id").agg(listeners(), fact_count()))
+    records = catalog.where(none_null("artist_id"))
+    artists = materialize(
+        weighted_facts(plays.where(none_null("ts")), records, "artist_id")
+        .groupBy(*utc_year_month("ts"), "artist_id")
+        .agg(listener_count(), fact_count())
+    )
     totals = artists.groupBy(*month).agg(F.sum("plays").alias("month_plays"))
-    chart = top_per_group(artists, month, [F.desc("listeners"), F.desc("plays"), "artist_id"], size)
-    share = F.col("plays") / F.col("month_plays")
-    return chart.join(totals, month).select(*month, "position", "artist_id", "listeners", "plays", share.alias("play_share"))
+    return (
+        top_per_group(artists, month, [F.desc("listeners"), F.desc("plays"), "artist_id"], size)
+        .join(totals, month)
+        .withColumn("play_share", F.col("plays") / F.col("month_plays"))
+        .select(*month, "position", "artist_id", "listeners", "plays", "play_share")
+    )
 
 
 def weekly_chart(plays: DataFrame, catalog: DataFrame, size: int = 40) -> DataFrame:
-    """Each week's most played songs, with their position a week earlier and their weeks on the chart."""
+    """Each week's most played songs, with last week's position and their weeks on the chart."""
     week = monday_of(utc_date("ts")).alias("week_start")
-    facts = counted_facts(plays.where(none_null("ts")), catalog.where(none_null("song_id")), [week], "song_id")
-    chart = most_played_songs(facts.groupBy("week_start", "song_id").agg(fact_count()), ["week_start"], size)
+    records = catalog.where(none_null("song_id"))
+    counts = (
+        counted_facts(plays.where(none_null("ts")), records, [week], "song_id")
+        .groupBy("week_start", "song_id")
+        .agg(fact_count())
+    )
     history = Window.partitionBy("song_id").orderBy("week_start")
     charted_last_week = F.lag("week_start").over(history) == F.date_sub("week_start", 7)
-    return chart.select(
+    return most_played_songs(counts, ["week_start"], size).select(
         "week_start",
         "position",
         "song_id",
@@ -63,9 +80,13 @@ def weekly_chart(plays: DataFrame, catalog: DataFrame, size: int = 40) -> DataFr
 
 
 def top_songs_by_location(plays: DataFrame, catalog: DataFrame, size: int = 5) -> DataFrame:
-    """The most played songs in each place that people listen from, and all facts of that place."""
-    facts = counted_facts(plays.where(is_filled("location")), catalog.where(none_null("song_id")), ["location"], "song_id")
+    """The most played songs in each place that people listen from, and all its facts."""
+    records = catalog.where(none_null("song_id"))
+    facts = counted_facts(plays.where(is_filled("location")), records, ["location"], "song_id")
     counts = facts.groupBy("location", "song_id").agg(fact_count())
     totals = facts.groupBy("location").agg(fact_count("location_plays"))
-    chart = most_played_songs(counts, ["location"], size)
-    return chart.join(totals, "location").select("location", "position", "song_id", "plays", "location_plays")
+    return (
+        most_played_songs(counts, ["location"], size)
+        .join(totals, "location")
+        .select("location", "position", "song_id", "plays", "location_plays")
+    )

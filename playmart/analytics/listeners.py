@@ -7,48 +7,61 @@ shared account with a large part of all plays is no larger in them than any othe
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.analytics.measures import FREE, PAID
-from playmart.functions.predicates import none_null
+from playmart.functions.aggregates import total_where
+from playmart.functions.predicates import FREE, PAID, at_level, none_null
 from playmart.functions.timeparts import DAY_MS, HOUR_MS, instant, monday_of, period, utc_date
 from playmart.operators.dimensions import PLAY_POSITION
 from playmart.operators.facts import listener_plays, weighted_facts
-from playmart.operators.joins import salted_join
+from playmart.operators.joins import each_below, salted_join
 from playmart.operators.sequences import with_run_number
 
 
 def active(plays: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
-    """For each day with a play, its new listeners and the exact number active in the last ``spans`` days.
+    """For each day with a play: its new listeners, and those active in the last ``spans`` days.
 
-    A day on which a listener plays speaks for them until their next one, so no listener is counted
-    twice and no distinct count per span is needed.
+    A day on which a listener plays speaks for them until their next one. So nobody is counted
+    twice, and the exact numbers need no distinct count per span.
     """
-    days = listener_plays(plays).select("user_id", utc_date("ts").alias("day")).distinct()
     history = Window.partitionBy("user_id").orderBy("day")
-    stands_for = F.least(F.datediff(F.lead("day").over(history), "day"), F.lit(max(spans)))
-    visits = days.select("day", stands_for.alias("stands_for"), F.isnull(F.lag("day").over(history)).alias("is_first"))
-    counts = visits.groupBy("day", "stands_for", "is_first").count()
-    spread = counts.select("*", F.explode(F.sequence(F.lit(0), F.col("stands_for") - 1)).alias("age"))
-
-    def listeners(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    totals = spread.groupBy(F.date_add("day", F.col("age")).alias("day")).agg(
-        *[listeners(F.col("age") < span).alias(f"listeners_{span}d") for span in spans],
-        listeners((F.col("age") == 0) & F.col("is_first")).alias("new_listeners"),
-        F.min("age").alias("freshest"),
+    days_to_next = F.datediff(F.lead("day").over(history), "day")
+    visits = (
+        listener_plays(plays)
+        .select("user_id", utc_date("ts").alias("day"))
+        .distinct()
+        .withColumn("speaks_for", F.least(days_to_next, F.lit(max(spans))))
+        .withColumn("is_first", F.isnull(F.lag("day").over(history)))
+        .groupBy("day", "speaks_for", "is_first")
+        .count()
+    )
+    age = F.col("age")
+    return (
+        visits.withColumn("age", each_below(F.col("speaks_for")))
+        .groupBy(F.date_add("day", age).alias("day"))
+        .agg(
+            *[total_where("count", age < span).alias(f"listeners_{span}d") for span in spans],
+            total_where("count", (age == 0) & F.col("is_first")).alias("new_listeners"),
+            F.bool_or(age == 0).alias("has_plays"),
+        )
+        .where("has_plays")
+        .drop("has_plays")
     )
-    return totals.where(F.col("freshest") == 0).drop("freshest")
 
 
 def cohort_retention(plays: DataFrame) -> DataFrame:
     """For the listeners who first played in each week, how many play in each week from then on."""
-    weeks = listener_plays(plays).select("user_id", monday_of(utc_date("ts")).alias("week")).distinct()
-    members = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
-    weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
-    counts = members.groupBy("cohort_week", weeks_since).agg(F.count("*").alias("listeners"))
+    weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
     # Every member plays in the cohort's first week, so that week is its largest.
-    sized = counts.withColumn("cohort_size", F.max("listeners").over(Window.partitionBy("cohort_week")))
-    return sized.withColumn("retention", F.col("listeners") / F.col("cohort_size"))
+    cohort_size = F.max("listeners").over(Window.partitionBy("cohort_week"))
+    return (
+        listener_plays(plays)
+        .select("user_id", monday_of(utc_date("ts")).alias("week"))
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_week", weeks_since.alias("weeks_since"))
+        .agg(F.count("*").alias("listeners"))
+        .withColumn("cohort_size", cohort_size)
+        .withColumn("retention", F.col("listeners") / F.col("cohort_size"))
+    )
 
 
 def _longest_streak(days: Column) -> Column:
@@ -61,23 +74,26 @@ def _longest_streak(days: Column) -> Column:
         streak = F.when(day == so_far["last"] + 1, so_far["streak"] + 1).otherwise(1)
         return state(day, streak, F.greatest(so_far["longest"], streak))
 
-    return F.aggregate(F.sort_array(days), state(F.lit(None).cast("long"), F.lit(0), F.lit(0)), step)["longest"]
+    start = state(F.lit(None).cast("long"), F.lit(0), F.lit(0))
+    return F.aggregate(F.sort_array(days), start, step)["longest"]
 
 
 def profiles(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each listener's volume, breadth, favourite artist and longest run of days with a fact."""
-    facts = weighted_facts(listener_plays(plays), catalog, "song_id", "artist_id").withColumn("day", period("ts", DAY_MS))
     aspects = ["song_id", "artist_id", "day"]
     # One pass gives each listener a row per song, a row per artist and a row per day.
-    parts = facts.groupingSets([["user_id", aspect] for aspect in aspects], "user_id", *aspects).agg(
-        F.sum("facts").alias("facts"), F.min("ts").alias("first"), F.max("ts").alias("last")
+    parts = (
+        weighted_facts(listener_plays(plays), catalog, "song_id", "artist_id")
+        .withColumn("day", period("ts", DAY_MS))
+        .groupingSets([["user_id", aspect] for aspect in aspects], "user_id", *aspects)
+        .agg(F.sum("facts").alias("facts"), F.min("ts").alias("first"), F.max("ts").alias("last"))
     )
-    favourite = F.min(F.when(none_null("artist_id"), F.struct((-F.col("facts")).alias("rarity"), "artist_id")))
+    artist_rank = F.when(none_null("artist_id"), F.struct(-F.col("facts"), "artist_id"))
     return parts.groupBy("user_id").agg(
-        F.sum(F.when(none_null("day"), F.col("facts"))).alias("plays"),
+        total_where("facts", none_null("day")).alias("plays"),
         F.count("song_id").alias("songs"),
         F.count("artist_id").alias("artists"),
-        favourite["artist_id"].alias("top_artist_id"),
+        F.min(artist_rank)["artist_id"].alias("top_artist_id"),
         F.count("day").cast("int").alias("active_days"),
         _longest_streak(F.collect_list("day")).alias("longest_streak"),
         instant(F.min("first")).alias("first_play"),
@@ -86,50 +102,59 @@ def profiles(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def level_history(plays: DataFrame) -> DataFrame:
-    """Each listener's unbroken periods at one level, numbered by ``version``; the last has no ``valid_to``."""
+    """Each listener's unbroken periods at one level; the last has no ``valid_to``."""
     order = [*PLAY_POSITION, "level"]
-    steps = listener_plays(plays).where(none_null("level")).groupBy("user_id", *order).agg(F.count("*").alias("plays"))
-    runs = with_run_number(steps, ["user_id"], order, period("ts", HOUR_MS), "level")
-    # A play belongs to its own run, and also lies beyond the run before, which the earliest such play ends.
-    roles = runs.withColumn("beyond", F.explode(F.lit([False, True])))
-    version = (F.col("run") - F.col("beyond").cast("int")).cast("int").alias("version")
-
-    def own(name: str) -> Column:
-        return F.when(~F.col("beyond"), F.col(name))
-
-    periods = roles.groupBy("user_id", version).agg(
-        F.min(own("level")).alias("level"),
-        instant(F.min(own("ts"))).alias("valid_from"),
-        instant(F.min(F.when(F.col("beyond"), F.col("ts")))).alias("valid_to"),
-        F.sum(own("plays")).alias("plays"),
+    steps = (
+        listener_plays(plays)
+        .where(none_null("level"))
+        .groupBy("user_id", *order)
+        .agg(F.count("*").alias("plays"))
+    )
+    # A play lies inside its own run and beyond the one before, which the first such play ends.
+    beyond = F.col("beyond")
+    version = (F.col("run") - beyond.cast("int")).cast("int")
+    return (
+        with_run_number(steps, ["user_id"], order, period("ts", HOUR_MS), "level")
+        .withColumn("beyond", F.explode(F.lit([False, True])))
+        .groupBy("user_id", version.alias("version"))
+        .agg(
+            F.min(F.when(~beyond, F.col("level"))).alias("level"),
+            instant(F.min(F.when(~beyond, F.col("ts")))).alias("valid_from"),
+            instant(F.min(F.when(beyond, F.col("ts")))).alias("valid_to"),
+            total_where("plays", ~beyond).alias("plays"),
+        )
+        .where(F.col("version") > 0)
     )
-    return periods.where(F.col("version") > 0)
 
 
 def upgrade_conversion(plays: DataFrame) -> DataFrame:
-    """For each listener who played for free: whether and when they next played as a payer, and went back."""
-    free, paid = (listener_plays(plays).where(F.col("level") == level).select("user_id", "ts") for level in (FREE, PAID))
-    starts = free.groupBy("user_id").agg(F.min("ts").alias("first_free"))
+    """For each listener who played for free: when they next played as a payer, if ever."""
+    free, paid = (
+        listener_plays(plays).where(at_level(level)).select("user_id", "ts")
+        for level in (FREE, PAID)
+    )
+    ts, first_free, first_paid = F.col("ts"), F.col("first_free"), F.col("first_paid")
+    starts = free.groupBy("user_id").agg(F.min(ts).alias("first_free"))
     upgrades = (
         salted_join(paid, starts, ["user_id"])
-        .where(F.col("ts") > F.col("first_free"))
+        .where(ts > first_free)
         .groupBy("user_id")
-        .agg(F.min("ts").alias("first_paid"))
+        .agg(F.min(ts).alias("first_paid"))
     )
-    journeys = (
+    return (
         salted_join(free, upgrades, ["user_id"], "left")
         .groupBy("user_id", "first_paid")
         .agg(
-            F.min("ts").alias("first_free"),
-            F.max("ts").alias("last_free"),
-            F.count_if(F.isnull("first_paid") | (F.col("ts") < F.col("first_paid"))).alias("free_plays_before"),
+            F.min(ts).alias("first_free"),
+            F.count_if(first_paid.isNull() | (ts < first_paid)).alias("free_plays_before"),
+            F.count_if(ts > first_paid).alias("free_plays_after"),
+        )
+        .select(
+            "user_id",
+            instant(first_free).alias("first_free"),
+            instant(first_paid).alias("first_paid"),
+            "free_plays_before",
+            ((first_paid - first_free) / DAY_MS).alias("days_to_upgrade"),
+            (F.col("free_plays_after") > 0).alias("reverted"),
         )
-    )
-    return journeys.select(
-        "user_id",
-        instant("first_free").alias("first_free"),
-        instant("first_paid").alias("first_paid"),
-        "free_plays_before",
-        ((F.col("first_paid") - F.col("first_free")) / DAY_MS).alias("days_to_upgrade"),
-        (F.col("last_free") > F.col("first_paid")).eqNullSafe(True).alias("reverted"),
     )

@@ -1,9 +1,9 @@
-"""What happens within sessions. A session is a user id with a session id, since ids are sometimes reused."""
+"""What happens within sessions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.ordering import fields
+from playmart.functions.aggregates import total
 from playmart.functions.predicates import is_listener, is_play, none_null, positive_finite
 from playmart.functions.timeparts import HOUR_MS, SECOND_MS, instant, period
 from playmart.operators.facts import SONG_TEXT
@@ -11,55 +11,76 @@ from playmart.operators.graphs import page_rank
 from playmart.operators.sequences import top_per_group, with_next
 from playmart.session import materialize
 
+# Session ids are sometimes handed out twice, so a session is named by its user as well.
 SESSION = ("user_id", "session_id")
 
 
 def summaries(events: DataFrame) -> DataFrame:
-    """One row per listener's session: when it ran, how much was played and on which page it ended."""
-    usable = events.where(is_listener() & none_null("session_id", "ts"))
+    """One row per listener's session: when it ran, how much was played and where it ended."""
     song = F.when(is_play() & none_null(*SONG_TEXT), F.struct(*SONG_TEXT))
-    return usable.groupBy(*SESSION).agg(
-        instant(F.min("ts")).alias("started_at"),
-        instant(F.max("ts")).alias("ended_at"),
-        F.count("*").alias("events"),
-        F.count_if(is_play()).alias("plays"),
-        F.count_distinct(song).alias("songs"),
-        F.coalesce(F.sum(F.when(is_play(), positive_finite("length"))), F.lit(0.0)).alias("music_seconds"),
-        F.max(F.struct("ts", "item_in_session", "page"))["page"].alias("last_page"),
+    return (
+        events.where(is_listener() & none_null("session_id", "ts"))
+        .groupBy(*SESSION)
+        .agg(
+            instant(F.min("ts")).alias("started_at"),
+            instant(F.max("ts")).alias("ended_at"),
+            F.count("*").alias("events"),
+            F.count_if(is_play()).alias("plays"),
+            F.count_distinct(song).alias("songs"),
+            total(F.when(is_play(), positive_finite("length"))).alias("music_seconds"),
+            F.max(F.struct("ts", "item_in_session", "page"))["page"].alias("last_page"),
+        )
     )
 
 
 def _with_next_play(plays: DataFrame, *columns: str) -> DataFrame:
-    """Each distinct play with its usable ``length``, and ``columns`` of the session's following play as ``next``."""
+    """Each distinct play with its usable ``length``, and ``columns`` of the ``next`` play."""
     order = ["ts", "item_in_session", *SONG_TEXT]
-    usable = plays.where(is_listener() & none_null("session_id", "ts", *SONG_TEXT))
-    steps = usable.groupBy(*SESSION, *order).agg(F.max(positive_finite("length")).alias("length"))
+    steps = (
+        plays.where(is_listener() & none_null("session_id", "ts", *SONG_TEXT))
+        .groupBy(*SESSION, *order)
+        .agg(F.max(positive_finite("length")).alias("length"))
+    )
     return with_next(steps, SESSION, order, period("ts", HOUR_MS), columns)
 
 
 def transitions(plays: DataFrame, size: int = 3) -> DataFrame:
     """For each song, the songs that most often follow it, and the chance of each."""
-    successor = [F.col("next")[name].alias(f"next_{name}") for name in SONG_TEXT]
-    followed = _with_next_play(plays, *SONG_TEXT).where(none_null("next"))
-    counts = materialize(followed.groupBy(*SONG_TEXT, *successor).agg(F.count("*").alias("transitions")))
+    successor = {f"next_{name}": F.col("next")[name] for name in SONG_TEXT}
+    counts = materialize(
+        _with_next_play(plays, *SONG_TEXT)
+        .where(none_null("next"))
+        .withColumns(successor)
+        .groupBy(*SONG_TEXT, *successor)
+        .agg(F.count("*").alias("transitions"))
+    )
     totals = counts.groupBy(*SONG_TEXT).agg(F.sum("transitions").alias("total"))
-    likeliest = top_per_group(counts, SONG_TEXT, [F.desc("transitions"), "next_artist", "next_song"], size)
-    probability = (F.col("transitions") / F.col("total")).alias("probability")
-    return likeliest.join(totals, list(SONG_TEXT)).select(
-        *SONG_TEXT, "position", "next_artist", "next_song", "transitions", probability
+    return (
+        top_per_group(counts, SONG_TEXT, [F.desc("transitions"), *successor], size)
+        .join(totals, list(SONG_TEXT))
+        .withColumn("probability", F.col("transitions") / F.col("total"))
+        .select(*SONG_TEXT, "position", *successor, "transitions", "probability")
     )
 
 
 def skip_rates(plays: DataFrame) -> DataFrame:
     """For each song, how often the next play starts before half of it has run."""
-    measured = _with_next_play(plays, "ts").where(none_null("next", "length"))
     skipped = F.col("next.ts") - F.col("ts") < F.col("length") * (SECOND_MS / 2)
-    counts = measured.groupBy(*SONG_TEXT).agg(F.count("*").alias("measured"), F.count_if(skipped).alias("skipped"))
-    return counts.withColumn("skip_rate", F.col("skipped") / F.col("measured"))
+    return (
+        _with_next_play(plays, "ts")
+        .where(none_null("next", "length"))
+        .groupBy(*SONG_TEXT)
+        .agg(F.count("*").alias("measured"), F.count_if(skipped).alias("skipped"))
+        .withColumn("skip_rate", F.col("skipped") / F.col("measured"))
+    )
 
 
 def artist_flow_rank(plays: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank of the artists, where each move from one artist to another within a session is a link."""
-    moves = _with_next_play(plays, "artist").select(F.col("artist").alias("node"), *fields("next", "artist"))
-    edges = moves.groupBy("node", F.nullif(F.col("artist"), F.col("node")).alias("other")).agg(F.count("*").alias("weight"))
+    """PageRank of the artists, with a link for each move from one to another within a session."""
+    another_artist = F.nullif(F.col("next.artist"), F.col("artist"))
+    edges = (
+        _with_next_play(plays, "artist")
+        .groupBy(F.col("artist").alias("node"), another_artist.alias("other"))
+        .agg(F.count("*").alias("weight"))
+    )
     return page_rank(edges, iterations, damping).withColumnRenamed("node", "artist")

@@ -1,8 +1,8 @@
 """Songs that are played together, and listeners who play alike.
 
-Both results are exact. Both use prefix filtering (Chaudhuri et al., 2006): if two sets must overlap
-by a given amount, they overlap within their first few elements under any fixed order. Putting the
-largest groups last keeps those from producing pairs at all.
+Both results are exact. Both use prefix filtering (Chaudhuri et al., 2006): if two sets must
+overlap by a given amount, they overlap within their first few elements under any fixed order.
+Putting the largest groups last keeps those from producing pairs at all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.analytics.sessions import SESSION
 from playmart.functions.predicates import is_listener, none_null
 from playmart.operators.facts import weighted_facts
-from playmart.operators.joins import lookup_join, tiled_join
+from playmart.operators.joins import each_below, lookup_join, tiled_join
 from playmart.operators.sequences import top_per_group, with_rank_in_group
 from playmart.session import materialize
 
@@ -19,118 +19,157 @@ from playmart.session import materialize
 LIST_LENGTH = 4096
 # Filters on sizes are loosened by this much, so that rounding cannot lose a pair.
 _SLACK = 1e-9
+_SIDES = ("a", "b")
 
 
 def _as_side(rows: DataFrame, side: str, *names: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in names})
+    """``rows`` with the named columns, or else all, suffixed for one side of a pair."""
+    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in names or rows.columns})
 
 
-def _count_postponed(pairs: DataFrame, large: DataFrame) -> DataFrame:
+def _meetings(items: DataFrame) -> DataFrame:
+    """Each pair of songs with the number of ``sessions`` in which both are among ``items``."""
+    return (
+        tiled_join(items, items, SESSION, "size", "song_id")
+        .where(F.col("a.song_id") < F.col("b.song_id"))
+        .groupBy(*[F.col(f"{side}.song_id").alias(f"song_id_{side}") for side in _SIDES])
+        .agg(F.count("*").alias("sessions"))
+    )
+
+
+def _with_postponed_meetings(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Add to ``sessions`` those postponed sessions of either song that hold both."""
-    postponed = F.array_union(*[F.coalesce(f"postponed_{side}", F.array()) for side in "ab"])
     kept = ["song_id_a", "song_id_b", "sessions", "sessions_a", "sessions_b"]
+    postponed = F.array_union(*[F.coalesce(f"postponed_{side}", F.array()) for side in _SIDES])
+    holds = items.select(*SESSION, "song_id", F.lit(True).alias("held"))
     checks = pairs.select(*kept, F.inline_outer(postponed))
-    for side in "ab":
-        holds = _as_side(large.select(*SESSION, "song_id", F.lit(True).alias("holds")), side, "song_id", "holds")
-        checks = lookup_join(checks, holds, [*SESSION, f"song_id_{side}"], "left")
-    counted = checks.groupBy(*kept).agg(F.count_if(F.col("holds_a") & F.col("holds_b")).alias("more"))
-    return counted.withColumn("sessions", F.col("sessions") + F.col("more")).drop("more")
+    for side in _SIDES:
+        lookup = _as_side(holds, side, "song_id", "held")
+        checks = lookup_join(checks, lookup, [*SESSION, f"song_id_{side}"], "left")
+    return (
+        checks.groupBy(*kept)
+        .agg(F.count_if(F.col("held_a") & F.col("held_b")).alias("more"))
+        .withColumn("sessions", F.col("sessions") + F.col("more"))
+    )
 
 
-def songs_played_together(plays: DataFrame, catalog: DataFrame, min_sessions: int = 5, large_session: int = 200) -> DataFrame:
-    """Pairs of songs that at least ``min_sessions`` sessions hold together, with their ``lift`` over chance.
+def _frequent_pairs(
+    items: DataFrame, songs: DataFrame, min_sessions: int, large_session: int
+) -> DataFrame:
+    """The pairs that ``min_sessions`` sessions hold, with the ``sessions`` of either song."""
+    is_large = F.col("size") > large_session
+    large = items.where(is_large)
+    postponed = top_per_group(large, ["song_id"], [F.desc("size"), *SESSION], min_sessions - 1)
+    not_postponed = large.join(postponed, [*SESSION, "song_id"], "left_anti")
+    lists = postponed.groupBy("song_id").agg(F.collect_list(F.struct(*SESSION)).alias("postponed"))
+    songs = materialize(songs.join(lists, "song_id", "left"))
+    longest_list = songs.agg(F.max(F.array_size("postponed"))).first()[0] or 0
+
+    pairs = _meetings(items.where(~is_large).unionByName(not_postponed))
+    pairs = pairs.where(F.col("sessions") + 2 * longest_list >= min_sessions)
+    for side in _SIDES:
+        pairs = lookup_join(pairs, _as_side(songs, side), [f"song_id_{side}"])
+    if longest_list:
+        pairs = _with_postponed_meetings(pairs, large)
+    return pairs.where(F.col("sessions") >= min_sessions)
+
+
+def songs_played_together(
+    plays: DataFrame, catalog: DataFrame, min_sessions: int = 5, large_session: int = 200
+) -> DataFrame:
+    """Pairs of songs that ``min_sessions`` sessions or more hold, with their ``lift`` over chance.
 
     Each song postpones its ``min_sessions - 1`` largest sessions of more than ``large_session``
-    songs. A qualifying pair still meets in some other session, and only the pairs found there are
-    looked up in the postponed ones. ``large_session`` changes the cost, never the result.
+    songs. A qualifying pair still meets in some other session, and only the pairs found there
+    are looked up in the postponed ones. ``large_session`` changes the cost, never the result.
     """
-    facts = weighted_facts(plays.where(is_listener() & none_null("session_id")), catalog.where(none_null("song_id")), "song_id")
+    in_session = plays.where(is_listener() & none_null("session_id"))
+    facts = weighted_facts(in_session, catalog.where(none_null("song_id")), "song_id")
     holdings = materialize(facts.select(*SESSION, "song_id").distinct())
-    sizes = holdings.groupBy(*SESSION).agg(F.count("*").alias("size"))
-    all_sessions = sizes.count()
-    songs = holdings.groupBy("song_id").agg(F.count("*").alias("sessions")).where(F.col("sessions") >= min_sessions)
-    frequent = lookup_join(holdings, songs.select("song_id"), ["song_id"])
-    items = materialize(lookup_join(frequent, sizes.where(F.col("size") > 1), SESSION))
-
-    large = items.where(F.col("size") > large_session)
-    postponed = top_per_group(large, ["song_id"], [F.desc("size"), *SESSION], min_sessions - 1)
-    pairing = items.where(F.col("size") <= large_session).unionByName(
-        large.join(postponed, [*SESSION, "song_id"], "left_anti")
-    )
-    pairs = (
-        tiled_join(pairing, pairing, SESSION, "size", "song_id")
-        .where(F.col("a.song_id") < F.col("b.song_id"))
-        .groupBy(F.col("a.song_id").alias("song_id_a"), F.col("b.song_id").alias("song_id_b"))
+    sessions = holdings.groupBy(*SESSION).agg(F.count("*").alias("size"))
+    songs = (
+        holdings.groupBy("song_id")
         .agg(F.count("*").alias("sessions"))
+        .where(F.col("sessions") >= min_sessions)
     )
+    frequent = lookup_join(holdings, songs.select("song_id"), ["song_id"])
+    items = materialize(lookup_join(frequent, sessions.where(F.col("size") > 1), SESSION))
 
-    lists = postponed.groupBy("song_id").agg(F.collect_list(F.struct(*SESSION)).alias("postponed"))
-    details = materialize(songs.join(lists, "song_id", "left"))
-    most_postponed = details.agg(F.max(F.array_size("postponed"))).first()[0] or 0
-    pairs = pairs.where(F.col("sessions") + 2 * most_postponed >= min_sessions)
-    for side in "ab":
-        pairs = lookup_join(pairs, _as_side(details, side, *details.columns), [f"song_id_{side}"])
-    if most_postponed:
-        pairs = _count_postponed(pairs, large)
-    lift = F.col("sessions").cast("double") * all_sessions / (F.col("sessions_a").cast("double") * F.col("sessions_b"))
-    return pairs.where(F.col("sessions") >= min_sessions).select(
+    by_chance = F.col("sessions_a").cast("double") * F.col("sessions_b")
+    lift = F.col("sessions").cast("double") * sessions.count() / by_chance
+    return _frequent_pairs(items, songs, min_sessions, large_session).select(
         "song_id_a", "song_id_b", "sessions", "sessions_a", "sessions_b", lift.alias("lift")
     )
 
 
 def _candidate_listeners(ranked: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a smaller set ``a`` and a larger set ``b`` that may be similar (Xiao et al., PPJoin, 2008)."""
+    """Pairs of a smaller set ``a`` and a larger set ``b`` that may be similar.
+
+    The bounds on prefixes and positions are those of Xiao et al., "PPJoin", 2008.
+    """
 
     def in_prefix(overlap_share: float) -> Column:
         return F.col("size") - F.col("rank") >= overlap_share * F.col("size") - _SLACK
 
     overlap_per_artist = threshold / (1 + threshold)
-    prefixes = ranked.where(in_prefix(threshold) & (F.col("audience") > 1))
     as_smaller = in_prefix(2 * overlap_per_artist)
+    prefixes = ranked.where(in_prefix(threshold) & (F.col("audience") > 1))
     groups = prefixes.where(as_smaller).groupBy("artist").agg(F.count("*").alias("group_size"))
     sized = lookup_join(prefixes, groups, ["artist"])
 
-    a_size, b_size = F.col("a.size"), F.col("b.size")
-    remaining = F.least(a_size - F.col("a.rank"), b_size - F.col("b.rank"))
+    a, b = (F.struct(f"{side}.size", f"{side}.user_id") for side in _SIDES)
+    remaining = F.least(*[F.col(f"{side}.size") - F.col(f"{side}.rank") for side in _SIDES])
+    needed = overlap_per_artist * (a["size"] + b["size"])
     return (
         tiled_join(sized.where(as_smaller), sized, ["artist"], "group_size", "user_id")
-        .where((a_size < b_size) | ((a_size == b_size) & (F.col("a.user_id") < F.col("b.user_id"))))
-        .where(remaining >= overlap_per_artist * (a_size + b_size) - _SLACK)
-        .select(*[F.col(f"{side}.{name}").alias(f"{name}_{side}") for side in "ab" for name in ("user_id", "size")])
+        .where((a < b) & (remaining >= needed - _SLACK))
+        .select(
+            a["user_id"].alias("user_id_a"),
+            a["size"].alias("size_a"),
+            b["user_id"].alias("user_id_b"),
+            b["size"].alias("size_b"),
+        )
         .distinct()
     )
 
 
 def _list_count(size: str) -> Column:
-    """A power of two, so that each list of a larger set falls within one list of a smaller set."""
-    return F.pow(2, F.greatest(F.ceil(F.log2(F.col(size) / LIST_LENGTH)), F.lit(0))).cast("long")
+    """A power of two, so that each list of a larger set falls within one of a smaller set."""
+    doublings = F.greatest(F.ceil(F.log2(F.col(size) / LIST_LENGTH)), F.lit(0))
+    return F.pow(2, doublings).cast("long")
+
+
+def _with_overlap(candidates: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Add the exact number of ``shared_artists``. No row holds all artists of a huge set."""
+    part = F.pmod(F.xxhash64("artist"), _list_count("size")).alias("part")
+    lists = ranked.groupBy("user_id", part).agg(F.collect_list("artist").alias("artists"))
+    compared = candidates.withColumn("part_b", each_below(_list_count("size_b")))
+    compared = compared.withColumn("part_a", F.col("part_b") % _list_count("size_a"))
+    for side in _SIDES:
+        compared = lookup_join(compared, _as_side(lists, side), [f"user_id_{side}", f"part_{side}"])
+    shared = F.sum(F.size(F.array_intersect("artists_a", "artists_b")))
+    return compared.groupBy(*candidates.columns).agg(shared.alias("shared_artists"))
 
 
 def similar_listeners(plays: DataFrame, threshold: float = 0.5, min_artists: int = 10) -> DataFrame:
-    """Pairs of listeners whose shared artists are at least ``threshold`` of the artists that either plays.
+    """Pairs of listeners who share at least ``threshold`` of the artists that either plays.
 
-    Listeners meet only through their rarest artists, so the hits that everybody plays pair nobody.
+    Listeners meet only through their rarest artists, so the hits that all of them play pair nobody.
     """
     played = plays.where(is_listener() & none_null("artist")).select("user_id", "artist").distinct()
     audiences = played.groupBy("artist").agg(F.count("*").alias("audience"))
-    ranked = with_rank_in_group(lookup_join(played, audiences, ["artist"]), ["user_id"], ["audience", "artist"])
-    ranked = materialize(ranked.where(F.col("size") >= min_artists))
-
-    part = F.pmod(F.xxhash64("artist"), _list_count("size")).alias("part")
-    lists = ranked.groupBy("user_id", part).agg(F.collect_list("artist").alias("artists"))
-    compared = (
-        _candidate_listeners(ranked, threshold)
-        .withColumn("part_b", F.explode(F.sequence(F.lit(0), _list_count("size_b") - 1)))
-        .withColumn("part_a", F.col("part_b") % _list_count("size_a"))
+    rarest_first = with_rank_in_group(
+        lookup_join(played, audiences, ["artist"]), ["user_id"], ["audience", "artist"]
     )
-    for side in "ab":
-        compared = lookup_join(compared, _as_side(lists, side, *lists.columns), [f"user_id_{side}", f"part_{side}"])
-    overlaps = compared.groupBy("user_id_a", "user_id_b", (F.col("size_a") + F.col("size_b")).alias("sizes")).agg(
-        F.sum(F.size(F.array_intersect("artists_a", "artists_b"))).alias("shared_artists")
+    ranked = materialize(rarest_first.where(F.col("size") >= min_artists))
+    either_plays = F.col("size_a") + F.col("size_b") - F.col("shared_artists")
+    return (
+        _with_overlap(_candidate_listeners(ranked, threshold), ranked)
+        .select(
+            F.least("user_id_a", "user_id_b").alias("user_id_a"),
+            F.greatest("user_id_a", "user_id_b").alias("user_id_b"),
+            "shared_artists",
+            (F.col("shared_artists") / either_plays).alias("similarity"),
+        )
+        .where(F.col("similarity") >= threshold)
     )
-    return overlaps.select(
-        F.least("user_id_a", "user_id_b").alias("user_id_a"),
-        F.greatest("user_id_a", "user_id_b").alias("user_id_b"),
-        "shared_artists",
-        (F.col("shared_artists") / (F.col("sizes") - F.col("shared_artists"))).alias("similarity"),
-    ).where(F.col("similarity") >= threshold)

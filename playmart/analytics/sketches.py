@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.analytics.measures import fact_count
+from playmart.functions.aggregates import fact_count
 from playmart.functions.predicates import none_null, positive_finite
 from playmart.functions.timeparts import monday_of, utc_date, utc_year_month
 from playmart.operators.facts import SONG_TEXT, listener_plays, weighted_facts
@@ -24,16 +24,19 @@ MERGE_TASKS = 256
 
 
 def artist_audience(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per artist and month, the exact number of listeners' facts and an estimate of the listeners."""
-    facts = weighted_facts(listener_plays(plays), catalog.where(none_null("artist_id")), "artist_id")
-    audience = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", SKETCH_BITS))
-    return facts.groupBy("artist_id", *utc_year_month("ts")).agg(fact_count(), audience.alias("listeners"))
+    """Per artist and month, the exact number of listeners' facts and the estimated listeners."""
+    listeners = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", SKETCH_BITS))
+    return (
+        weighted_facts(listener_plays(plays), catalog.where(none_null("artist_id")), "artist_id")
+        .groupBy("artist_id", *utc_year_month("ts"))
+        .agg(fact_count(), listeners.alias("listeners"))
+    )
 
 
 def daily_reach(plays: DataFrame) -> DataFrame:
-    """One row per ``day``: the listeners' plays, and sketches of the distinct listeners and songs.
+    """One row per ``day``: the listeners' plays, and sketches of its listeners and songs.
 
-    Rows for the same day, as late files bring them, can simply be stored next to each other.
+    More rows for the same day, as late files bring them, can simply be stored next to these.
     """
     song = F.when(none_null(*SONG_TEXT), F.xxhash64(*SONG_TEXT))
     return (
@@ -48,51 +51,74 @@ def daily_reach(plays: DataFrame) -> DataFrame:
 
 
 def reach_by_period(daily: DataFrame) -> DataFrame:
-    """Plays, listeners and songs per day, week, month and overall, from the rows of ``daily_reach`` alone."""
+    """Plays, listeners and songs per day, week, month and overall, from ``daily_reach`` alone."""
     starts = {
         "day": F.col("day"),
         "week": monday_of("day"),
         "month": F.trunc("day", "month"),
         "all": F.lit(None).cast("date"),
     }
-    periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
+        for grain, start in starts.items()
+    ]
 
     def estimate(name: str) -> Column:
         return F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name)
 
-    spread = daily.select("*", F.inline(F.array(*periods)))
-    return spread.groupBy("grain", "period_start").agg(F.sum("plays").alias("plays"), estimate("listeners"), estimate("songs"))
+    return (
+        daily.select("*", F.inline(F.array(*periods)))
+        .groupBy("grain", "period_start")
+        .agg(F.sum("plays").alias("plays"), estimate("listeners"), estimate("songs"))
+    )
 
 
-def length_percentiles(plays: DataFrame, percentiles: tuple[int, ...] = (10, 50, 90, 99)) -> DataFrame:
+def length_percentiles(
+    plays: DataFrame, percentiles: tuple[int, ...] = (10, 50, 90, 99)
+) -> DataFrame:
     """Approximate percentiles of the length of played songs, per month and level."""
-    usable = plays.where(none_null("ts") & positive_finite("length").isNotNull())
-    lengths = F.percentile_approx("length", [percentile / 100 for percentile in percentiles], RANK_ACCURACY)
-    groups = usable.groupBy(*utc_year_month("ts"), "level").agg(F.count("*").alias("plays"), lengths.alias("lengths"))
-    rows = groups.select("*", F.posexplode("lengths").alias("index", "length"))
-    percentile = F.get(F.lit(list(percentiles)), F.col("index")).alias("percentile")
-    return rows.select("year", "month", "level", percentile, "plays", "length")
+    shares = [percentile / 100 for percentile in percentiles]
+    return (
+        plays.where(none_null("ts") & positive_finite("length").isNotNull())
+        .groupBy(*utc_year_month("ts"), "level")
+        .agg(
+            F.count("*").alias("plays"),
+            F.percentile_approx("length", shares, RANK_ACCURACY).alias("lengths"),
+        )
+        .select("*", F.posexplode("lengths").alias("index", "length"))
+        .withColumn("percentile", F.get(F.lit(list(percentiles)), F.col("index")))
+        .select("year", "month", "level", "percentile", "plays", "length")
+    )
 
 
 def heavy_songs(plays: DataFrame, share: float = 0.001) -> DataFrame:
-    """The songs that take at least ``share`` of all plays, found in one pass with bounded memory.
+    """The songs that take at least ``share`` of all plays, in one pass with bounded memory.
 
-    A frequent-items sketch never counts too few, and at this size never more than half of ``share``
-    too many. So no such song is missed, and none below half of ``share`` is reported.
+    A frequent-items sketch never counts too few, and at this size never more than half of
+    ``share`` too many. So no such song is missed, and none below half of ``share`` is reported.
     """
-    tracked = F.lit(math.ceil(10 / share))
-    songs = plays.where(none_null(*SONG_TEXT)).select(
-        F.to_json(F.struct(*SONG_TEXT)).alias("item"), (F.spark_partition_id() % MERGE_TASKS).alias("merger")
-    )
-    partial = songs.groupBy("merger").agg(
-        F.call_function("approx_top_k_accumulate", F.col("item"), tracked).alias("sketch"), F.count("*").alias("plays")
+    tracked, reported = F.lit(math.ceil(10 / share)), F.lit(math.ceil(2 / share))
+    song = F.to_json(F.struct(*SONG_TEXT))
+    sketch = F.col("sketch")
+    merged = (
+        plays.where(none_null(*SONG_TEXT))
+        .withColumn("merger", F.spark_partition_id() % MERGE_TASKS)
+        .groupBy("merger")
+        .agg(
+            F.call_function("approx_top_k_accumulate", song, tracked).alias("sketch"),
+            F.count("*").alias("plays"),
+        )
+        # Grouped by a constant, so that no plays give no row instead of a sketch of nothing.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.call_function("approx_top_k_combine", sketch, tracked).alias("sketch"),
+            F.sum("plays").alias("total_plays"),
+        )
     )
-    # Grouped by a constant, so that no plays give no row instead of a sketch of nothing.
-    merged = partial.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("plays").alias("total_plays"),
+    most_frequent = F.call_function("approx_top_k_estimate", sketch, reported)
+    return (
+        merged.select("total_plays", F.inline(most_frequent))
+        .where(F.col("count") >= share * F.col("total_plays"))
+        .withColumn("item", F.from_json("item", subset_of(EVENT_SCHEMA, *SONG_TEXT)))
+        .select("item.*", F.col("count").alias("estimated_plays"), "total_plays")
     )
-    candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
-    heavy = merged.select("total_plays", F.inline(candidates)).where(F.col("count") >= share * F.col("total_plays"))
-    song = F.from_json("item", subset_of(EVENT_SCHEMA, *SONG_TEXT))
-    return heavy.select(F.inline(F.array(song)), F.col("count").alias("estimated_plays"), "total_plays")

@@ -3,66 +3,100 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.analytics.measures import PAID, distinct, fact_count, listeners
-from playmart.functions.predicates import is_finite, listener_id, none_null, positive_finite
+from playmart.functions.aggregates import fact_count, listener_count, total, total_where
+from playmart.functions.predicates import (
+    PAID,
+    at_level,
+    is_finite,
+    listener_id,
+    none_null,
+    positive_finite,
+)
 from playmart.functions.text import client_major_version, client_name
 from playmart.functions.timeparts import HOUR_MS, SECOND_MS, instant, period, utc_date, utc_hour
 from playmart.operators.facts import weighted_facts
+from playmart.operators.joins import union_all
 from playmart.operators.sequences import with_running_total
 from playmart.session import one_row
 
-# A play that lasts this many seconds outlasts any timestamp, so longer ones need not be told apart.
+# A play of this many seconds outlasts any timestamp, so longer ones need not be told apart.
 _ENDLESS_SECONDS = 1e14
 
 
 def by_hour(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Facts, listeners and songs per weekday (1 is Sunday), hour of the day in UTC and level."""
-    facts = weighted_facts(plays.where(none_null("ts")), catalog, "song_id")
-    slot = [F.dayofweek(utc_date("ts")).alias("weekday"), utc_hour("ts").alias("hour"), "level"]
-    return facts.groupBy(*slot).agg(fact_count(), listeners(), distinct("song_id", "songs"))
-
+    weekday = F.dayofweek(utc_date("ts"))
+    return (
+        weighted_facts(plays.where(none_null("ts")), catalog, "song_id")
+        .groupBy(weekday.alias("weekday"), utc_hour("ts").alias("hour"), "level")
+        .agg(fact_count(), listener_count(), F.count_distinct("song_id").alias("songs"))
+    )
 
-def rollup(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Facts, audience and hours of music at the ``grain`` of day, month, year and all time.
 
-    The facts are first reduced to a row per day and listener and a row per day and artist. Only
-    these are copied for the four grains.
-    """
-    facts = weighted_facts(plays.where(none_null("ts")), catalog, "artist_id", positive_finite("duration").alias("seconds"))
-    narrow = facts.withColumns({"date": utc_date("ts"), "listener": listener_id()})
-    measures = {
+def _daily_listeners_and_artists(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A row per ``date`` and ``listener``, with the sums, and a bare row per date and artist."""
+    seconds = positive_finite("duration").alias("seconds")
+    sums = {
         "facts": F.sum("facts"),
-        "paid_facts": F.sum(F.when(F.col("level") == PAID, F.col("facts"))),
+        "paid_facts": total_where("facts", at_level(PAID)),
         "seconds": F.sum(F.col("seconds") * F.col("facts")),
     }
-    counted_here = F.grouping("listener") == 0
-    daily = narrow.groupingSets([["date", "listener"], ["date", "artist_id"]], "date", "listener", "artist_id").agg(
-        *[F.when(counted_here, measure).alias(name) for name, measure in measures.items()]
+    per_listener = F.grouping("listener") == 0
+    sets = [["date", "listener"], ["date", "artist_id"]]
+    return (
+        weighted_facts(plays.where(none_null("ts")), catalog, "artist_id", seconds)
+        .withColumns({"date": utc_date("ts"), "listener": listener_id()})
+        .groupingSets(sets, "date", "listener", "artist_id")
+        .agg(*[F.when(per_listener, amount).alias(name) for name, amount in sums.items()])
     )
+
+
+def rollup(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Facts, audience and hours of music at the ``grain`` of day, month, year and all time.
+
+    The facts are reduced per day first, and only that is copied for the four grains.
+    """
     # An empty row makes the grand total appear even when there are no facts.
-    seeded = daily.unionByName(one_row(plays.sparkSession), allowMissingColumns=True)
-    dated = seeded.withColumns({"year": F.year("date"), "month": F.month("date"), "day": F.dayofmonth("date")})
-    grain = F.when(F.grouping("day") == 0, "day").when(F.grouping("month") == 0, "month")
-    totals = dated.rollup("year", "month", "day").agg(
-        grain.when(F.grouping("year") == 0, "year").otherwise("all").alias("grain"),
-        fact_count(),
-        F.coalesce(F.sum("paid_facts"), F.lit(0)).alias("paid_plays"),
-        distinct("listener", "listeners"),
-        distinct("artist_id", "artists"),
-        F.coalesce(F.sum("seconds") / 3600, F.lit(0.0)).alias("hours"),
+    daily = union_all([_daily_listeners_and_artists(plays, catalog), one_row(plays.sparkSession)])
+    parts = {"year": F.year("date"), "month": F.month("date"), "day": F.dayofmonth("date")}
+    grain = (
+        F.when(F.grouping("day") == 0, "day")
+        .when(F.grouping("month") == 0, "month")
+        .when(F.grouping("year") == 0, "year")
+        .otherwise("all")
+    )
+    return (
+        daily.withColumns(parts)
+        .rollup(*parts)
+        .agg(
+            grain.alias("grain"),
+            fact_count(),
+            total("paid_facts").alias("paid_plays"),
+            F.count_distinct("listener").alias("listeners"),
+            F.count_distinct("artist_id").alias("artists"),
+            (total("seconds") / 3600).alias("hours"),
+        )
+        .where(none_null("year") | (F.col("grain") == "all"))
+        .select("grain", *parts, "plays", "paid_plays", "listeners", "artists", "hours")
     )
-    real = none_null("year") | (F.col("grain") == "all")
-    return totals.where(real).select("grain", "year", "month", "day", "plays", "paid_plays", "listeners", "artists", "hours")
 
 
 def by_client(plays: DataFrame) -> DataFrame:
     """Plays and listeners per app and major version."""
-    app = [client_name("user_agent").alias("client"), client_major_version("user_agent").alias("major_version")]
-    # A listener repeats the same agent on every play, so it is read once per listener and not per play.
-    agents = plays.groupBy("user_agent", "user_id").agg(
-        F.count("*").alias("plays"), F.count_if(F.col("level") == PAID).alias("paid_plays")
+    # A listener repeats one agent on play after play, so it is taken apart once per listener.
+    return (
+        plays.groupBy("user_agent", "user_id")
+        .agg(F.count("*").alias("plays"), F.count_if(at_level(PAID)).alias("paid_plays"))
+        .groupBy(
+            client_name("user_agent").alias("client"),
+            client_major_version("user_agent").alias("major_version"),
+        )
+        .agg(
+            F.sum("plays").alias("plays"),
+            F.sum("paid_plays").alias("paid_plays"),
+            listener_count(),
+        )
     )
-    return agents.groupBy(*app).agg(F.sum("plays").alias("plays"), F.sum("paid_plays").alias("paid_plays"), listeners())
 
 
 def peak_concurrency(plays: DataFrame) -> DataFrame:
@@ -74,15 +108,21 @@ def peak_concurrency(plays: DataFrame) -> DataFrame:
     def change(ts: Column, amount: int) -> Column:
         return F.struct(ts.alias("ts"), F.lit(amount).alias("change"))
 
-    timed = plays.where(none_null("ts") & is_finite("length") & (F.col("length") >= 1))
     end = F.col("ts") + F.floor(F.least("length", F.lit(_ENDLESS_SECONDS))) * SECOND_MS
-    changes = timed.select(F.inline(F.array(change(F.col("ts"), 1), change(end, -1))))
-    instants = changes.groupBy("ts").agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
-    running = with_running_total(instants, ["ts"], period("ts", HOUR_MS), "change", "playing")
+    instants = (
+        plays.where(none_null("ts") & is_finite("length") & (F.col("length") >= 1))
+        .select(F.inline(F.array(change(F.col("ts"), 1), change(end, -1))))
+        .groupBy("ts")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
+    )
     highest = F.max(F.struct("playing", (-F.col("ts")).alias("earliness")))
-    days = running.where(F.col("starts") > 0).groupBy(utc_date("ts").alias("day"))
-    return days.agg(
-        F.sum("starts").alias("plays"),
-        highest["playing"].alias("peak"),
-        instant(-highest["earliness"]).alias("peak_at"),
+    return (
+        with_running_total(instants, ["ts"], period("ts", HOUR_MS), "change", "playing")
+        .where(F.col("starts") > 0)
+        .groupBy(utc_date("ts").alias("day"))
+        .agg(
+            F.sum("starts").alias("plays"),
+            highest["playing"].alias("peak"),
+            instant(-highest["earliness"]).alias("peak_at"),
+        )
     )

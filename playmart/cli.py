@@ -4,17 +4,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+import playmart
 from playmart.operators.star import REPORT_COLUMNS, REPORT_ROWS, row_counts
 from playmart.plans.compaction import compact_songs
-from playmart.plans.rebuild import rebuild
+from playmart.plans.rebuild import parsed_catalog, rebuild
 from playmart.queries import audience, estimates, music, quality, reports, storage, tables, updates
 from playmart.session import materialize, session_builder
-from playmart.sources.json_files import read_catalog, stream_log
-from playmart.sources.runs import Run, finished_runs
-from playmart.streaming.facts import ActivityLoad
+from playmart.sources.json_files import OnCorrupt, stream_log
+from playmart.store.runs import Run, finished_runs
+from playmart.streaming.activity import ActivityLoad
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -29,10 +31,14 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _stored_run(spark: SparkSession, options: argparse.Namespace) -> Run:
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or session_builder().getOrCreate()
+
+
+def _stored_run(options: argparse.Namespace) -> Run:
     if options.run_id:
-        return Run(spark, options.root, options.run_id)
-    runs = finished_runs(spark, options.root)
+        return Run(_session(), options.root, options.run_id)
+    runs = finished_runs(_session(), options.root)
     if not runs:
         raise SystemExit(f"no finished run under {options.root}")
     return runs[-1]
@@ -45,11 +51,19 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=60)
 
 
-def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Build all five tables from the JSON files, then count them and show who played what first."""
+def _rebuild(options: argparse.Namespace) -> None:
+    """Build all five tables from the JSON files, count them and show who played what first."""
     if options.resume and not options.run_id:
         raise SystemExit("--resume needs the --run-id of the rebuild that stopped")
-    done = rebuild(spark, options.catalog, options.log, options.root, options.run_id, options.resume, options.on_corrupt)
+    done = rebuild(
+        _session(),
+        options.catalog,
+        options.log,
+        options.root,
+        run_id=options.run_id,
+        resume=options.resume,
+        on_corrupt=options.on_corrupt,
+    )
     print(f"run {done.run.run_id}")
     for name, count in done.row_counts.items():
         print(f"{name}: {count} rows")
@@ -57,62 +71,91 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
         print(*row, sep="\t")
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+def _stream(options: argparse.Namespace) -> None:
     """Keep songplays, users and time current from log files as they land."""
-    catalog = materialize(read_catalog(spark, options.catalog, options.on_corrupt).hint("rebalance"))
+    spark = _session()
+    catalog = materialize(parsed_catalog(spark, options.catalog, options.on_corrupt))
     events = stream_log(spark, options.log, options.on_corrupt)
     ActivityLoad(spark, options.root, catalog).start(events, options.every).awaitTermination()
 
 
-def _runs(spark: SparkSession, options: argparse.Namespace) -> None:
+def _runs(options: argparse.Namespace) -> None:
     """List the finished runs with their row counts."""
-    for run in finished_runs(spark, options.root):
+    for run in finished_runs(_session(), options.root):
         print(run.run_id, *(f"{name}={count}" for name, count in row_counts(run.star()).collect()))
 
 
-def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the many small files of a run's songs table."""
+    print(f"the old files are now at {compact_songs(_stored_run(options))}")
+
+
+def _sql(options: argparse.Namespace) -> None:
     """Run SQL over songs, artists, users, time and songplays of a stored run."""
-    _deliver(_stored_run(spark, options).star().sql(options.statement), options)
+    _deliver(_stored_run(options).star().sql(options.statement), options)
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the many small files of a run's songs table."""
-    print(f"the old files are now at {compact_songs(_stored_run(spark, options))}")
+def _queries(_: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in named_queries().items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    _deliver(named_queries()[options.name](spark, options.data), options)
+    _deliver(named_queries()[options.name](_session(), options.data), options)
+
+
+def _add_root(command: argparse.ArgumentParser, with_run: bool = True) -> None:
+    command.add_argument("--root", required=True, help="folder of the stored tables")
+    if with_run:
+        command.add_argument("--run-id", help="default: a new run for rebuild, else the last one")
+
+
+def _add_inputs(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--catalog", required=True, help="folder or pattern of the catalog's JSON")
+    command.add_argument("--log", required=True, help="folder or pattern of the log's JSON")
+    command.add_argument("--on-corrupt", choices=get_args(OnCorrupt), default="keep")
+
+
+def _add_result(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="new folder for the result, instead of showing it")
+    command.add_argument("--rows", type=int, default=REPORT_ROWS, help="rows to show")
 
 
 def _parser() -> argparse.ArgumentParser:
-    root, run, inputs, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    root.add_argument("--root", required=True, help="folder of the stored tables")
-    run.add_argument("--run-id", help="default: the start time for a rebuild, else the last finished run")
-    inputs.add_argument("--catalog", required=True, help="folder or pattern of the catalog's JSON files")
-    inputs.add_argument("--log", required=True, help="folder or pattern of the log's JSON files")
-    inputs.add_argument("--on-corrupt", choices=["keep", "drop", "fail"], default="keep")
-    result.add_argument("--output", help="new folder for the whole result as Parquet, instead of showing it")
-    result.add_argument("--rows", type=int, default=REPORT_ROWS, help="rows to show")
-
-    parser = argparse.ArgumentParser(prog="playmart", description="A star schema of song plays on Spark.")
+    parser = argparse.ArgumentParser(prog="playmart", description=playmart.__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action: Callable, *parents: argparse.ArgumentParser, **settings) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__, **settings)
+    def add(name: str, action: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         return added
 
-    command("rebuild", _rebuild, inputs, root, run).add_argument("--resume", action="store_true", help="keep finished tables")
-    command("stream", _stream, inputs, root).add_argument("--every", help='such as "5 minutes"; default: catch up and stop')
-    command("runs", _runs, root)
-    command("sql", _sql, root, run, result).add_argument("statement")
-    command("compact", _compact, root, run)
-    queries = named_queries()
-    listing = "\n".join(f"  {name}: {inspect.getdoc(function)}" for name, function in queries.items())
-    query = command("query", _query, result, epilog=f"queries:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
-    query.add_argument("name", choices=queries, metavar="name")
-    query.add_argument("--data", required=True, help="folder of the input tables")
+    command = add("rebuild", _rebuild)
+    _add_inputs(command)
+    _add_root(command)
+    command.add_argument("--resume", action="store_true", help="keep the run's finished tables")
+
+    command = add("stream", _stream)
+    _add_inputs(command)
+    _add_root(command, with_run=False)
+    command.add_argument("--every", help='such as "1 hour"; default: catch up and stop')
+
+    _add_root(add("runs", _runs), with_run=False)
+    _add_root(add("compact", _compact))
+
+    command = add("sql", _sql)
+    command.add_argument("statement")
+    _add_root(command)
+    _add_result(command)
+
+    add("queries", _queries)
+
+    command = add("query", _query)
+    command.add_argument("name", choices=named_queries(), metavar="name")
+    command.add_argument("--data", required=True, help="folder of the input tables")
+    _add_result(command)
     return parser
 
 
@@ -120,4 +163,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
-    options.action(SparkSession.getActiveSession() or session_builder().getOrCreate(), options)
+    options.action(options)

@@ -5,6 +5,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def join_path(root: str, name: str) -> str:
+    """``name`` under ``root``, whether or not ``root`` ends with a slash."""
+    return f"{root}{name}" if root.endswith("/") else f"{root}/{name}"
+
+
 class Folder:
     """A path, with the few operations on folders and marker files that Spark's API lacks."""
 
@@ -12,7 +17,8 @@ class Folder:
         self.spark = spark
         self.path = path
         self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._location.getFileSystem(hadoop_settings)
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, join_path(self.path, name))
@@ -28,7 +34,8 @@ class Folder:
         """The names of the direct children, sorted; none if the folder does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._location))
+        children = self._system.listStatus(self._location)
+        return sorted(child.getPath().getName() for child in children)
 
     def create(self) -> None:
         self._system.mkdirs(self._location)
@@ -64,8 +71,3 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-
-
-def join_path(root: str, name: str) -> str:
-    """``name`` under ``root``, whether or not ``root`` ends with a slash."""
-    return f"{root}{name}" if root.endswith("/") else f"{root}/{name}"

@@ -13,4 +13,5 @@ def struct_array(rows: Iterable[Sequence], **types: str) -> Column:
     The values reach Spark as one text, where ``lit`` would hand them over one call at a time.
     """
     fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
-    return F.from_json(F.lit(json.dumps([dict(zip(types, row)) for row in rows])), f"array<struct<{fields}>>")
+    text = json.dumps([dict(zip(types, row)) for row in rows])
+    return F.from_json(F.lit(text), f"array<struct<{fields}>>")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def nulls_last(*names: str) -> list[Column]:
     """Struct fields that compare like the named columns, but with null above every value."""
-    return [field for name in names for field in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
+    pairs = ((F.isnull(name).alias(f"no_{name}"), F.col(name)) for name in names)
+    return [field for pair in pairs for field in pair]
 
 
 def fields(struct: str, *names: str) -> list[Column]:

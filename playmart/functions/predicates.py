@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # The page that the apps log when a song starts.
 PLAY_PAGE = "NextSong"
+# The levels of an account.
+FREE = "free"
+PAID = "paid"
 
 
 def is_play() -> Column:
@@ -14,6 +17,10 @@ def is_play() -> Column:
     return F.col("page") == PLAY_PAGE
 
 
+def at_level(level: str) -> Column:
+    return F.col("level") == level
+
+
 def is_filled(name: str) -> Column:
     """True if the text column is neither null nor empty."""
     return F.col(name).isNotNull() & (F.col(name) != "")

@@ -12,6 +12,7 @@ SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+WEEK_MS = 7 * DAY_MS
 
 # A year and a month; two Nones stand for the rows without a time.
 Month = tuple[int, int] | tuple[None, None]
@@ -50,16 +51,20 @@ def utc_year_month(ts: Column | str) -> list[Column]:
     return [F.year(date).alias("year"), F.month(date).alias("month")]
 
 
+def _midnight(date: Column) -> Column:
+    return F.unix_date(date).cast("long") * DAY_MS
+
+
 def in_months(ts: str, months: Iterable[Month]) -> Column:
-    """True if ``ts`` lies in one of the UTC ``months``. It is stated as ranges, which a scan can skip by."""
+    """True if ``ts`` lies in one of the UTC ``months``; stated as ranges, which scans skip by."""
     condition = F.lit(False)
     for year, month in months:
         if year is None:
             condition |= F.isnull(ts)
         else:
-            start = F.unix_date(F.make_date(F.lit(year), F.lit(month), F.lit(1)))
-            end = F.unix_date(F.add_months(F.date_from_unix_date(start), 1))
-            condition |= (F.col(ts) >= start.cast("long") * DAY_MS) & (F.col(ts) < end.cast("long") * DAY_MS)
+            first_day = F.make_date(F.lit(year), F.lit(month), F.lit(1))
+            start, end = _midnight(first_day), _midnight(F.add_months(first_day, 1))
+            condition |= (F.col(ts) >= start) & (F.col(ts) < end)
     return condition
 
 
@@ -69,7 +74,7 @@ def monday_of(date: Column | str) -> Column:
 
 
 def wall_clock(ts: Column | str, zone: str = "UTC") -> Column:
-    """What a clock in ``zone`` shows at ``ts``, cut to the second, as a timestamp without zone."""
+    """What a clock in ``zone`` shows at ``ts``, cut to the second; a timestamp without zone."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     clock = epoch + period(ts, SECOND_MS) * F.expr("INTERVAL 1 SECOND")
     return clock if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), clock)

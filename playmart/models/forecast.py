@@ -3,38 +3,56 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.predicates import none_null
 from playmart.functions.timeparts import DAY_MS, HOUR_MS, instant, period
 
-WEEK_HOURS = 7 * 24
+DAY_HOURS = 24
+WEEK_HOURS = 7 * DAY_HOURS
 # The rhythm is learned from a long past, and the present volume from a short one.
 RHYTHM_HOURS = 8 * WEEK_HOURS
 VOLUME_HOURS = 2 * WEEK_HOURS
 
 
-def hourly_plays(plays: DataFrame) -> DataFrame:
-    """``actual`` and ``forecast`` plays for each hour of the last seven days, fitted on the time before them.
-
-    The forecast is the recent hourly mean, times a factor for the hour of the day and one for the
-    day of the week. After the plays are counted, all steps work on nine weeks of hourly rows.
-    """
+def _hours_used(plays: DataFrame) -> range:
+    """The last week and the past to learn from, in hours since the epoch; none without plays."""
     earliest, latest = plays.agg(F.min("ts"), F.max("ts")).first()
-    end = 0 if latest is None else (latest // DAY_MS + 1) * 24
-    test_start = end - WEEK_HOURS
-    start = end if latest is None else min(test_start, max(test_start - RHYTHM_HOURS, earliest // DAY_MS * 24))
-    recent = plays.where(none_null("ts") & (F.col("ts") >= start * HOUR_MS))
-    counts = recent.groupBy(period("ts", HOUR_MS).alias("hour")).agg(F.count("*").alias("actual"))
-    hours = plays.sparkSession.range(start, end, numPartitions=1).toDF("hour").join(counts, "hour", "left").fillna(0)
+    if latest is None:
+        return range(0)
+    end = (latest // DAY_MS + 1) * DAY_HOURS
+    past = max(end - WEEK_HOURS - RHYTHM_HOURS, earliest // DAY_MS * DAY_HOURS)
+    return range(min(past, end - WEEK_HOURS), end)
 
-    hour = F.col("hour")
 
-    def mean(within: Column, since: int = start) -> Column:
-        return F.avg(F.when(hour.between(since, test_start - 1), F.col("actual"))).over(Window.partitionBy(within))
+def hourly_plays(plays: DataFrame) -> DataFrame:
+    """``actual`` and ``forecast`` plays per hour of the last seven days, fitted on the time before.
 
-    def factor(slot: Column) -> Column:
-        return F.coalesce(F.try_divide(mean(slot), mean(F.lit(0))), F.lit(1.0))
+    The forecast is the recent hourly mean, times a factor for the hour of the day and one for
+    the day of the week. Once the plays are counted, all steps work on nine weeks of hourly rows.
+    """
+    hours = _hours_used(plays)
+    test_start = hours.stop - WEEK_HOURS
+    counts = (
+        plays.where(F.col("ts") >= hours.start * HOUR_MS)
+        .groupBy(period("ts", HOUR_MS).alias("hour"))
+        .agg(F.count("*").alias("actual"))
+    )
+    hour, all_hours = F.col("hour"), F.lit(0)
+
+    def past_mean(within: Column, since: int = hours.start) -> Column:
+        past = F.when(hour.between(since, test_start - 1), F.col("actual"))
+        return F.avg(past).over(Window.partitionBy(within))
 
-    volume = F.coalesce(mean(F.lit(0), since=test_start - VOLUME_HOURS), F.lit(0.0))
-    forecast = volume * factor(F.pmod(hour, F.lit(24))) * factor(F.pmod(F.floor(hour / 24), F.lit(7)))
-    fitted = hours.select(hour, "actual", forecast.alias("forecast"))
-    return fitted.where(hour >= test_start).select(instant(hour * HOUR_MS).alias("hour_start"), "actual", "forecast")
+    def factor(slot: Column) -> Column:
+        return F.coalesce(F.try_divide(past_mean(slot), past_mean(all_hours)), F.lit(1.0))
+
+    volume = F.coalesce(past_mean(all_hours, since=test_start - VOLUME_HOURS), F.lit(0.0))
+    hour_of_day = F.pmod(hour, F.lit(DAY_HOURS))
+    day_of_week = F.pmod(F.floor(hour / DAY_HOURS), F.lit(7))
+    return (
+        plays.sparkSession.range(hours.start, hours.stop, numPartitions=1)
+        .toDF("hour")
+        .join(counts, "hour", "left")
+        .fillna(0)
+        .withColumn("forecast", volume * factor(hour_of_day) * factor(day_of_week))
+        .where(hour >= test_start)
+        .select(instant(hour * HOUR_MS).alias("hour_start"), "actual", "forecast")
+    )

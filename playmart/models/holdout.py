@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from playmart.functions.timeparts import DAY_MS
 
 
-def start_of_last_days(rows: DataFrame, days: int) -> int:
-    """The first of the ``days`` UTC days that end with the latest ``ts``, in days since the epoch.
+def start_of_last_days(rows: DataFrame, ts: str, days: int) -> int:
+    """The first of the ``days`` UTC days that end with the latest ``ts``, counted from the epoch.
 
     Without any ``ts`` there is nothing to split, and the answer is 0.
     """
-    latest = rows.agg(F.max("ts")).first()[0]
+    latest = rows.agg(F.max(ts)).first()[0]
     return 0 if latest is None else latest // DAY_MS - days + 1

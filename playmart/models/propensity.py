@@ -13,8 +13,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.analytics.measures import FREE, PAID
-from playmart.functions.predicates import is_listener, is_play, none_null
+from playmart.functions.aggregates import total_where
+from playmart.functions.predicates import FREE, PAID, at_level, is_listener, is_play, none_null
 from playmart.functions.timeparts import DAY_MS, period
 from playmart.models.holdout import start_of_last_days
 from playmart.session import materialize
@@ -25,6 +25,7 @@ HORIZON_DAYS = 28
 # Each listener is a training example at this many cutoffs, a week apart.
 TRAINING_CUTOFFS = 3
 REGULARIZATION = 0.02
+# The page that shows the offer to pay.
 UPGRADE_PAGE = "Upgrade"
 
 
@@ -32,8 +33,8 @@ UPGRADE_PAGE = "Upgrade"
 class Prediction:
     """``user_id``, the true outcome and its ``score``, with the held-out area under the ROC curve.
 
-    ``baseline_auc`` is that of the simple rule that the model has to justify itself against. Both
-    are None unless both outcomes occur.
+    ``baseline_auc`` is that of the simple rule that the model has to justify itself against.
+    Both are None unless both outcomes occur.
     """
 
     scores: DataFrame
@@ -43,85 +44,91 @@ class Prediction:
 
 def _listener_days(events: DataFrame) -> DataFrame:
     """One row per listener and day: all that the models need, in one pass over the log."""
-    ended_unfree = (~F.col("level").eqNullSafe(FREE)).alias("unfree")
+    # Of plays at the same instant, one that is not free counts as the last.
+    play = F.struct("ts", (~F.col("level").eqNullSafe(FREE)).alias("not_free"))
     return (
         events.where(is_listener() & none_null("ts"))
         .groupBy("user_id", period("ts", DAY_MS).alias("day"))
         .agg(
             F.count_if(is_play()).alias("plays"),
-            F.count_if(is_play() & (F.col("level") == PAID)).alias("paid_plays"),
+            F.count_if(is_play() & at_level(PAID)).alias("paid_plays"),
             F.count_if(F.col("page") == UPGRADE_PAGE).alias("upgrade_visits"),
-            F.max(F.when(is_play(), F.struct("ts", ended_unfree))).alias("last_play"),
+            F.max(F.when(is_play(), play)).alias("last_play"),
         )
     )
 
 
 def _snapshots(events: DataFrame) -> DataFrame:
-    """Each listener's past and next four weeks, seen from the real cutoff (``held_out``) and from earlier ones."""
+    """Each listener's past and next four weeks, at the ``held_out`` cutoff and earlier ones."""
     days = materialize(_listener_days(events))
-    cutoff = start_of_last_days(days.select("last_play.ts"), HORIZON_DAYS)
+    cutoff = start_of_last_days(days, "last_play.ts", HORIZON_DAYS)
     cutoffs = [cutoff] + [cutoff - HORIZON_DAYS - 7 * week for week in range(TRAINING_CUTOFFS)]
     age = F.col("cutoff") - F.col("day")
-    played = F.col("plays") > 0
     past, recent, ahead = age > 0, age.between(1, HORIZON_DAYS), age.between(1 - HORIZON_DAYS, 0)
-
-    def total(name: str, condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(name)).otherwise(0))
-
+    played = F.col("plays") > 0
     last_play = F.max(F.when(past, F.col("last_play")))
-    snapshots = (
+    return (
         days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .groupBy("user_id", "cutoff")
         .agg(
             (F.col("cutoff") - last_play["ts"] / DAY_MS).alias("days_silent"),
-            (~last_play["unfree"]).alias("is_free"),
+            (~last_play["not_free"]).alias("is_free"),
             F.max(F.when(past & played, age)).alias("days_known"),
             F.count_if(past & played).alias("active_days"),
             F.count_if(recent & played).alias("recent_active_days"),
-            total("plays", past).alias("plays"),
-            total("plays", recent).alias("recent_plays"),
-            total("upgrade_visits", past).alias("upgrade_visits"),
-            total("upgrade_visits", recent).alias("recent_upgrade_visits"),
-            (total("plays", ahead) == 0).alias("churned"),
-            (total("paid_plays", ahead) > 0).alias("upgraded"),
+            total_where("plays", past).alias("plays"),
+            total_where("plays", recent).alias("recent_plays"),
+            total_where("upgrade_visits", past).alias("upgrade_visits"),
+            total_where("upgrade_visits", recent).alias("recent_upgrade_visits"),
+            (total_where("plays", ahead) == 0).alias("churned"),
+            (total_where("paid_plays", ahead) > 0).alias("upgraded"),
         )
+        .where(played)
+        .withColumn("held_out", F.col("cutoff") == cutoff)
     )
-    return snapshots.where(F.col("plays") > 0).withColumn("held_out", F.col("cutoff") == cutoff)
 
 
-def _auc(scored: DataFrame, score: str) -> float:
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="ranking", labelCol="label", numBins=0)
-    return evaluator.evaluate(scored.select(F.col(score).cast("double").alias("ranking"), "label"))
+def _label_counts(examples: DataFrame) -> tuple[int, int]:
+    """The numbers of positive and of negative examples."""
+    return examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
 
 
 def _fit(examples: DataFrame, features: list[str]) -> Column:
     """The learned probability of ``label``, as a plain expression on the feature columns."""
+    positives, negatives = _label_counts(examples)
+    if not (positives and negatives):
+        # Too little history to tell listeners apart: all get the smoothed rate of the outcome.
+        return F.lit((positives + 1) / (positives + negatives + 2))
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
     model = LogisticRegression(regParam=REGULARIZATION).fit(vectors)
-    log_odds = sum((float(weight) * F.col(name) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def _predict(snapshots: DataFrame, outcome: str, features: dict[str, Column], baseline: str) -> Prediction:
-    columns = [feature.alias(name) for name, feature in features.items()]
-    label = F.col(outcome).cast("double").alias("label")
-    examples = materialize(snapshots.select("user_id", "held_out", outcome, label, F.col(baseline).alias("baseline"), *columns))
-    counts = {(row.held_out, row[outcome]): row["count"] for row in examples.groupBy("held_out", outcome).count().collect()}
-    positives, negatives = counts.get((False, True), 0), counts.get((False, False), 0)
-    if positives and negatives:
-        score = _fit(examples.where(~F.col("held_out")), list(features))
-    else:
-        # Too little history to tell listeners apart: all get the smoothed rate of the outcome.
-        score = F.lit((positives + 1) / (positives + negatives + 2))
+    terms = [float(weight) * F.col(name) for name, weight in zip(features, model.coefficients)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def _auc(scored: DataFrame, score: str) -> float:
+    ranked = scored.select(F.col(score).cast("double").alias("rawPrediction"), "label")
+    return BinaryClassificationEvaluator(numBins=0).evaluate(ranked)
+
+
+def _predict(
+    snapshots: DataFrame, outcome: str, features: dict[str, Column], baseline: str
+) -> Prediction:
+    examples = materialize(
+        snapshots.withColumns({**features, "label": F.col(outcome).cast("double")}).select(
+            "user_id", "held_out", outcome, "label", baseline, *features
+        )
+    )
+    score = _fit(examples.where(~F.col("held_out")), list(features))
     scored = examples.where("held_out").withColumn("score", score)
-    measurable = (True, True) in counts and (True, False) in counts
-    auc, baseline_auc = (_auc(scored, name) if measurable else None for name in ("score", "baseline"))
-    logger.info("%s: held-out area under the ROC curve %s, against %s by %s", outcome, auc, baseline_auc, baseline)
+    auc = baseline_auc = None
+    if all(_label_counts(scored)):
+        auc, baseline_auc = _auc(scored, "score"), _auc(scored, baseline)
+    logger.info("%s: held-out ROC area %s, %s by %s", outcome, auc, baseline_auc, baseline)
     return Prediction(scored.select("user_id", outcome, "score"), auc, baseline_auc)
 
 
 def churn(events: DataFrame) -> Prediction:
-    """The chance that each listener plays nothing in the last four weeks, from their plays before."""
+    """The chance that each listener plays nothing in the last four weeks."""
     usual_gap = (F.col("days_known") - F.col("days_silent") + 7) / F.col("active_days")
     features = {
         "silence": F.log1p("days_silent"),
@@ -133,7 +140,7 @@ def churn(events: DataFrame) -> Prediction:
 
 
 def upgrade(events: DataFrame) -> Prediction:
-    """The chance that each listener who last played for free plays as a payer in the last four weeks."""
+    """The chance that each listener who last played for free pays in the last four weeks."""
     features = {
         "interest": F.log1p("upgrade_visits"),
         "recent_interest": F.log1p("recent_upgrade_visits"),
@@ -142,4 +149,5 @@ def upgrade(events: DataFrame) -> Prediction:
         "volume": F.log1p("plays"),
         "recent_habit": F.log1p("recent_active_days"),
     }
-    return _predict(_snapshots(events).where("is_free"), "upgraded", features, baseline="recent_plays")
+    free = _snapshots(events).where("is_free")
+    return _predict(free, "upgraded", features, baseline="recent_plays")

@@ -1,19 +1,20 @@
 """Segments of listeners who listen at similar hours of the day.
 
-This is k-means, started from each listener's busiest block of hours instead of from random points.
-It gives the same segments on every run and can only improve on that rule of thumb. MLlib's
-DataFrame API takes no starting point, so the iteration is written out: one aggregate per step.
+This is k-means, started from each listener's busiest block of hours instead of from random
+points. It gives the same segments on every run and can only improve on that rule of thumb.
+MLlib's DataFrame API takes no starting point, so the iteration is written out: one aggregate each.
 """
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.literals import struct_array
 from playmart.functions.timeparts import utc_hour
 from playmart.operators.facts import listener_plays
-from playmart.session import cached, materialize
+from playmart.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -26,72 +27,100 @@ SETTLED_SHARE = 0.005
 Centres = dict[int, list[float]]
 
 
+@dataclass(frozen=True)
+class _Grouping:
+    """A rule that gives each profile a segment, the means it leads to, and the share it moved."""
+
+    segment: Column
+    means: Centres
+    moved_share: float
+
+
+def _sum_of(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def hourly_profiles(plays: DataFrame) -> DataFrame:
-    """Each listener's ``plays``, their 24 shares by UTC hour as ``profile``, and their ``busiest`` block of hours."""
-    hourly = listener_plays(plays).groupBy("user_id", utc_hour("ts").alias("hour")).count()
-    counted = hourly.groupBy("user_id").agg(
-        F.sum("count").alias("plays"), F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour")
-    )
-    counts = F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)))
+    """Each listener's ``plays``, their shares by UTC hour as ``profile``, and ``busiest`` block."""
     width = HOURS // SEGMENTS
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.lit(SEGMENTS - 1)),
-        lambda block: F.aggregate(F.slice("counts", block * width + 1, width), F.lit(0).cast("long"), Column.__add__),
+    counts = F.transform(
+        F.sequence(F.lit(0), F.lit(HOURS - 1)),
+        lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)),
     )
-    return counted.withColumn("counts", counts).select(
-        "user_id",
-        "plays",
-        F.transform("counts", lambda count: count / F.col("plays")).alias("profile"),
-        (F.array_position(blocks, F.array_max(blocks)) - 1).cast("int").alias("busiest"),
+    blocks = F.array(*[_sum_of(F.slice("counts", at + 1, width)) for at in range(0, HOURS, width)])
+    return (
+        listener_plays(plays)
+        .groupBy("user_id", utc_hour("ts").alias("hour"))
+        .count()
+        .groupBy("user_id")
+        .agg(
+            F.sum("count").alias("plays"),
+            F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"),
+        )
+        .withColumn("counts", counts)
+        .select(
+            "user_id",
+            "plays",
+            F.transform("counts", lambda count: count / F.col("plays")).alias("profile"),
+            (F.array_position(blocks, F.array_max(blocks)) - 1).cast("int").alias("busiest"),
+        )
     )
 
 
-def _literal(centres: Centres) -> Column:
-    return struct_array(centres.items(), segment="int", centre="array<double>")
+def _distances(centres: Centres) -> Column:
+    """An array with the squared ``distance`` from ``profile`` to the centre of each ``segment``."""
 
+    def measured(entry: Column) -> Column:
+        squares = F.zip_with("profile", entry["centre"], lambda a, b: (a - b) * (a - b))
+        return F.struct(_sum_of(squares).alias("distance"), entry["segment"].alias("segment"))
 
-def _distance(centre: Column) -> Column:
-    return F.aggregate(F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
+    entries = struct_array(centres.items(), segment="int", centre="array<double>")
+    return F.transform(entries, measured)
 
 
-def _nearest(centres: Centres) -> Column:
-    """A struct of the ``distance`` to the nearest centre and that centre's ``segment``."""
-    options = F.transform(_literal(centres), lambda it: F.struct(_distance(it["centre"]).alias("distance"), it["segment"].alias("segment")))
-    return F.array_min(options)
-
-
-def _regroup(profiles: DataFrame, previous: Column, segment: Column) -> list[Row]:
-    """For each ``segment``: its ``centre``, its ``size``, and how many of its members were not in it before."""
-    assigned = profiles.select("profile", previous.alias("previous"), segment.alias("segment"))
-    centre = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))})")
+def _group(profiles: DataFrame, segment: Column, previous: Column) -> _Grouping:
+    mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))})")
     moved = F.count_if(F.col("segment") != F.col("previous"))
-    return assigned.groupBy("segment").agg(centre.alias("centre"), F.count("*").alias("size"), moved.alias("moved")).collect()
+    groups = (
+        profiles.select("profile", segment.alias("segment"), previous.alias("previous"))
+        .groupBy("segment")
+        .agg(mean.alias("mean"), F.count("*").alias("size"), moved.alias("moved"))
+        .collect()
+    )
+    listeners = max(sum(group.size for group in groups), 1)
+    means = {group.segment: group.mean for group in groups}
+    return _Grouping(segment, means, sum(group.moved for group in groups) / listeners)
 
 
-def _seed_empty_segment(profiles: DataFrame, centres: Centres) -> Centres:
-    """``centres`` and, if a segment has nobody, the profile that is served worst as its new centre."""
+def _with_empty_segment_seeded(profiles: DataFrame, centres: Centres) -> Centres:
+    """``centres`` and, if a segment has nobody, the worst-served profile as its new centre."""
     empty = [segment for segment in range(SEGMENTS) if segment not in centres]
     if not empty:
         return centres
-    worst = profiles.agg(F.max(F.struct(_nearest(centres)["distance"].alias("distance"), "profile"))).first()[0]
+    distance = F.array_min(_distances(centres))["distance"]
+    worst = profiles.agg(F.max(F.struct(distance.alias("distance"), "profile"))).first()[0]
     return centres | {empty[0]: worst.profile} if worst.distance > 1e-12 else centres
 
 
+def _settle(profiles: DataFrame) -> _Grouping:
+    current = _group(profiles, F.col("busiest"), F.col("busiest"))
+    if not current.means:
+        return current
+    for _ in range(MAX_ITERATIONS):
+        centres = _with_empty_segment_seeded(profiles, current.means)
+        following = _group(profiles, F.array_min(_distances(centres))["segment"], current.segment)
+        if following.moved_share <= SETTLED_SHARE and len(following.means) <= len(current.means):
+            return current
+        current = following
+    logger.warning("segments still move after %d iterations", MAX_ITERATIONS)
+    return current
+
+
 def listener_segments(plays: DataFrame) -> DataFrame:
-    """Each listener's ``plays``, ``segment``, and squared ``distance`` from the mean profile of that segment."""
-    with cached(materialize(hourly_profiles(plays))) as profiles:
-        segment = F.col("busiest")
-        groups = _regroup(profiles, segment, segment)
-        for _ in range(MAX_ITERATIONS if groups else 0):
-            nearest = _nearest(_seed_empty_segment(profiles, {group.segment: group.centre for group in groups}))["segment"]
-            regrouped = _regroup(profiles, segment, nearest)
-            few_move = sum(group.moved for group in regrouped) <= SETTLED_SHARE * sum(group.size for group in regrouped)
-            if few_move and len(regrouped) <= len(groups):
-                break
-            segment, groups = nearest, regrouped
-        else:
-            if groups:
-                logger.warning("segments still move after %d iterations", MAX_ITERATIONS)
-    means = _literal({group.segment: group.centre for group in groups})
-    own = F.get(F.filter(means, lambda it: it["segment"] == F.col("segment")), 0)["centre"]
-    return profiles.withColumn("segment", segment).select("user_id", "plays", "segment", _distance(own).alias("distance"))
+    """Each listener's ``plays``, ``segment``, and squared ``distance`` from the segment's mean."""
+    profiles = materialize(hourly_profiles(plays))
+    grouping = _settle(profiles)
+    own = F.filter(_distances(grouping.means), lambda entry: entry["segment"] == F.col("segment"))
+    return profiles.withColumn("segment", grouping.segment).select(
+        "user_id", "plays", "segment", own[0]["distance"].alias("distance")
+    )

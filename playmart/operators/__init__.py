@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps: the star's tables, and building blocks that withstand hot keys."""
+"""DataFrame-to-DataFrame steps: the star, its checks, and building blocks for hot keys."""

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from playmart.functions.ordering import fields, nulls_last
 from playmart.functions.predicates import is_filled, none_null
-from playmart.functions.timeparts import SECOND_MS, calendar_parts, clock_text, instant, period_start, wall_clock
+from playmart.functions.timeparts import (
+    SECOND_MS,
+    calendar_parts,
+    clock_text,
+    instant,
+    period_start,
+    wall_clock,
+)
 from playmart.schemas import SONGS, USERS
 
 SONG_DETAILS = ("title", "artist_id", "year", "duration")
@@ -21,7 +28,8 @@ def songs(catalog: DataFrame) -> DataFrame:
 
 def artists(catalog: DataFrame) -> DataFrame:
     """One row per catalog record, so an artist appears once for each of their songs."""
-    return catalog.select("artist_id", *[F.col(f"artist_{name}").alias(name) for name in ARTIST_DETAILS])
+    details = [F.col(f"artist_{name}").alias(name) for name in ARTIST_DETAILS]
+    return catalog.select("artist_id", *details)
 
 
 def users(plays: DataFrame) -> DataFrame:
@@ -29,29 +37,36 @@ def users(plays: DataFrame) -> DataFrame:
     return plays.select(*USERS.schema.names).distinct()
 
 
+def seconds(plays: DataFrame) -> DataFrame:
+    """Each whole second in which a song started, as ``ts``; a null for the plays without one."""
+    return plays.select(period_start("ts", SECOND_MS).alias("ts")).distinct()
+
+
 def time(plays: DataFrame, zone: str = "UTC") -> DataFrame:
     """Each second on the clocks of ``zone`` in which a song started, with its calendar parts.
 
     Plays without a time share one row of nulls.
     """
-    if zone == "UTC":
-        seconds = plays.select(period_start("ts", SECOND_MS).alias("ts")).distinct()
-        clocks = seconds.select(wall_clock("ts").alias("clock"))
-    else:
+    clocks = seconds(plays).select(wall_clock("ts", zone).alias("clock"))
+    if zone != "UTC":
         # When clocks go back, two seconds look the same.
-        clocks = plays.select(wall_clock("ts", zone).alias("clock")).distinct()
+        clocks = clocks.distinct()
     return clocks.select(clock_text("clock").alias("start_time"), *calendar_parts("clock"))
 
 
 def latest_play() -> Column:
-    """Aggregate: a struct of the position and user details of the last play; the details settle ties."""
+    """Aggregate: the position and user details of the last play. The details settle ties."""
     return F.max(F.struct(*PLAY_POSITION, *USER_DETAILS))
 
 
 def unique_users(plays: DataFrame) -> DataFrame:
     """One row per user, with the details and time of their latest play."""
-    latest = plays.where(none_null("user_id")).groupBy("user_id").agg(latest_play().alias("play"))
-    return latest.select("user_id", *fields("play", *USER_DETAILS), instant("play.ts").alias("last_play"))
+    return (
+        plays.where(none_null("user_id"))
+        .groupBy("user_id")
+        .agg(latest_play().alias("play"))
+        .select("user_id", *fields("play", *USER_DETAILS), instant("play.ts").alias("last_play"))
+    )
 
 
 def _preferred_song() -> Column:
@@ -59,38 +74,50 @@ def _preferred_song() -> Column:
 
 
 def unique_songs(catalog: DataFrame) -> DataFrame:
-    """One row per song id: the smallest of its records, taken whole, and the number of ``records``."""
-    groups = catalog.where(none_null("song_id")).groupBy("song_id")
-    return groups.agg(_preferred_song().alias("song"), F.count("*").alias("records")).select(
-        "song_id", *fields("song", *SONG_DETAILS), "records"
+    """One row per song id: the smallest of its ``records``, taken whole."""
+    return (
+        catalog.where(none_null("song_id"))
+        .groupBy("song_id")
+        .agg(_preferred_song().alias("song"), F.count("*").alias("records"))
+        .select("song_id", *fields("song", *SONG_DETAILS), "records")
+    )
+
+
+def unique_artists(catalog: DataFrame) -> DataFrame:
+    """One row per artist id, from one of its ``records``: with coordinates, else a location."""
+    rank = F.struct(
+        (~none_null("latitude", "longitude")).alias("lacks_coordinates"),
+        (~is_filled("location")).alias("lacks_location"),
+        *nulls_last(*ARTIST_DETAILS),
+    )
+    return (
+        artists(catalog)
+        .where(none_null("artist_id"))
+        .groupBy("artist_id")
+        .agg(F.min(rank).alias("artist"), F.count("*").alias("records"))
+        .select("artist_id", *fields("artist", *ARTIST_DETAILS), "records")
     )
 
 
 def song_history(catalog: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each song's successive states, numbered by ``version``, so that a fact can be read as of its time.
+    """Each song's successive states, so that a fact can be read as of its own time.
 
-    The catalog's own state has no ``valid_from`` and the current one no ``valid_to``. A resend that
-    changes nothing starts no version. The window sees one row per song and time of delivery.
+    The catalog's state has no ``valid_from`` and the current one no ``valid_to``. A resend that
+    changes nothing starts no ``version``. The window sees one row per song and delivery.
     """
-    records = catalog.unionByName(deliveries, allowMissingColumns=True).where(none_null("song_id"))
-    states = records.groupBy("song_id", F.col("delivered_at").alias("valid_from")).agg(_preferred_song().alias("song"))
     in_order = Window.partitionBy("song_id").orderBy("valid_from")
-    changes = states.withColumn("before", F.lag("song").over(in_order)).where(~F.col("song").eqNullSafe(F.col("before")))
-    return changes.select(
-        "song_id",
-        F.row_number().over(in_order).alias("version"),
-        *fields("song", *SONG_DETAILS),
-        "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
-    )
-
-
-def unique_artists(catalog: DataFrame) -> DataFrame:
-    """One row per artist id, from a record with coordinates if there is one, and then with a location."""
-    unplaced = (~none_null("latitude", "longitude")).alias("unplaced")
-    unnamed_place = (~is_filled("location")).alias("unnamed_place")
-    chosen = F.min(F.struct(unplaced, unnamed_place, *nulls_last(*ARTIST_DETAILS)))
-    groups = artists(catalog).where(none_null("artist_id")).groupBy("artist_id")
-    return groups.agg(chosen.alias("artist"), F.count("*").alias("records")).select(
-        "artist_id", *fields("artist", *ARTIST_DETAILS), "records"
+    return (
+        catalog.unionByName(deliveries, allowMissingColumns=True)
+        .where(none_null("song_id"))
+        .groupBy("song_id", F.col("delivered_at").alias("valid_from"))
+        .agg(_preferred_song().alias("song"))
+        .withColumn("before", F.lag("song").over(in_order))
+        .where(~F.col("song").eqNullSafe(F.col("before")))
+        .select(
+            "song_id",
+            F.row_number().over(in_order).alias("version"),
+            *fields("song", *SONG_DETAILS),
+            "valid_from",
+            F.lead("valid_from").over(in_order).alias("valid_to"),
+        )
     )

@@ -1,7 +1,8 @@
 """From events to facts.
 
-The log names a song only by artist and title. A fact is a pair of a play and a catalog record with
-exactly that text, so a play gives no fact if the catalog lacks it and several if it is ambiguous.
+The log names a song only by artist and title. A fact is a pair of a play and a catalog record
+with exactly that text, so a play gives no fact if the catalog lacks its song, and several if the
+text is ambiguous.
 """
 
 from collections.abc import Sequence
@@ -10,14 +11,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.predicates import is_listener, is_play, none_null
-from playmart.functions.timeparts import calendar_parts, clock_text, instant, utc_year_month, wall_clock
+from playmart.functions.timeparts import (
+    calendar_parts,
+    clock_text,
+    instant,
+    utc_year_month,
+    wall_clock,
+)
 from playmart.operators.joins import lookup_join, salted_join
 from playmart.operators.sequences import with_row_index
 
 SONG_TEXT = ("artist", "song")
-FACT_COLUMNS = ("start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent")
-# What a play must bring along to become a fact.
+PLAY_KEY = ("user_id", "session_id", "item_in_session", "ts")
+# What a play must bring along to become a fact, and to enter the dimensions too.
 PLAY_COLUMNS = (*SONG_TEXT, "ts", "user_id", "level", "session_id", "location", "user_agent")
+STAR_PLAY_COLUMNS = (*PLAY_COLUMNS, "first_name", "last_name", "gender")
+FACT_COLUMNS = (
+    "start_time",
+    "user_id",
+    "level",
+    "song_id",
+    "artist_id",
+    "session_id",
+    "location",
+    "user_agent",
+)
+_ID_ORDER = (
+    "ts",
+    "user_id",
+    "session_id",
+    "item_in_session",
+    "song_id",
+    "artist_id",
+    "level",
+    "location",
+    "user_agent",
+)
 
 
 def plays(events: DataFrame) -> DataFrame:
@@ -32,13 +61,18 @@ def listener_plays(plays: DataFrame) -> DataFrame:
 
 def with_time(plays: DataFrame) -> DataFrame:
     """Add ``start_time``, the same as ``start_time_text`` in UTC, and its calendar parts."""
-    timed = plays.withColumns({"start_time": instant("ts"), "_clock": wall_clock("ts")})
-    return timed.select("*", clock_text("_clock").alias("start_time_text"), *calendar_parts("_clock")).drop("_clock")
+    return plays.withColumn("_clock", wall_clock("ts")).select(
+        *plays.columns,
+        instant("ts").alias("start_time"),
+        clock_text("_clock").alias("start_time_text"),
+        *calendar_parts("_clock"),
+    )
 
 
 def keyed_by_text(catalog: DataFrame, *columns: Column | str) -> DataFrame:
     """The given catalog columns under the key that plays use: ``artist`` and ``song``."""
-    return catalog.select(F.col("artist_name").alias("artist"), F.col("title").alias("song"), *columns)
+    key = [F.col("artist_name").alias("artist"), F.col("title").alias("song")]
+    return catalog.select(*key, *columns)
 
 
 def match(plays: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -52,8 +86,9 @@ def unmatched(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def as_facts(matches: DataFrame, *extra: str) -> DataFrame:
-    """The fact columns of matched plays, then ``year`` and ``month`` of the play in UTC, then ``extra``."""
-    return matches.withColumn("start_time", instant("ts")).select(*FACT_COLUMNS, *utc_year_month("ts"), *extra)
+    """The fact columns of matched plays, the play's UTC ``year`` and ``month``, and ``extra``."""
+    timed = matches.withColumn("start_time", instant("ts"))
+    return timed.select(*FACT_COLUMNS, *utc_year_month("ts"), *extra)
 
 
 def songplays(plays: DataFrame, catalog: DataFrame, *extra: str) -> DataFrame:
@@ -62,35 +97,40 @@ def songplays(plays: DataFrame, catalog: DataFrame, *extra: str) -> DataFrame:
 
 
 def with_songplay_id(facts: DataFrame) -> DataFrame:
-    """Put a unique ``songplay_id`` first. Its values have gaps and may change when computed again."""
+    """Put a unique ``songplay_id`` first. Its values have gaps and may change on a rerun."""
     return facts.select(F.monotonically_increasing_id().alias("songplay_id"), "*")
 
 
 def songplays_in_order(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The facts with ids from 0 in time order, the same however the input is ordered or split."""
-    order = ("ts", "user_id", "session_id", "item_in_session", "song_id", "artist_id", "level", "location", "user_agent")
-    numbered = with_row_index(match(plays, catalog).select(*order), order, "songplay_id")
+    """The facts with ids from 0 in time order, however the input is ordered or split."""
+    numbered = with_row_index(match(plays, catalog).select(*_ID_ORDER), _ID_ORDER, "songplay_id")
     return numbered.withColumn("start_time", instant("ts")).select("songplay_id", *FACT_COLUMNS)
 
 
-def _counted_records(catalog: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+def counted_records(catalog: DataFrame, *columns: Column | str) -> DataFrame:
+    """For each song text and value of ``columns``, the ``facts`` that one play of it gives."""
     keyed = keyed_by_text(catalog, *columns)
     return keyed.groupBy(*keyed.columns).agg(F.count("*").alias("facts"))
 
 
-def weighted_facts(plays: DataFrame, catalog: DataFrame, *catalog_columns: Column | str) -> DataFrame:
-    """Plays with ``catalog_columns``, where each row stands for as many facts as its ``facts`` says.
+def weighted_facts(
+    plays: DataFrame, catalog: DataFrame, *catalog_columns: Column | str
+) -> DataFrame:
+    """Plays with ``catalog_columns``, each row standing for as many facts as its ``facts`` says.
 
-    Records that agree in those columns are counted instead of joined one by one, so copies in the
-    catalog cannot multiply the rows of a report.
+    Records that agree in those columns are counted instead of joined one by one, so copies in
+    the catalog cannot multiply the rows of a report.
     """
-    return salted_join(plays, _counted_records(catalog, catalog_columns), SONG_TEXT)
+    return salted_join(plays, counted_records(catalog, *catalog_columns), SONG_TEXT)
 
 
 def counted_facts(
     plays: DataFrame, catalog: DataFrame, by: Sequence[Column | str], *catalog_columns: Column | str
 ) -> DataFrame:
-    """Like ``weighted_facts``, but the plays are first counted per song and ``by``, so only counts are joined."""
+    """Like ``weighted_facts``, but only counts of the plays per song and ``by`` are joined."""
     counts = plays.groupBy(*SONG_TEXT, *by).agg(F.count("*").alias("_plays"))
-    weighted = lookup_join(counts, _counted_records(catalog, catalog_columns), SONG_TEXT)
-    return weighted.withColumn("facts", F.col("facts") * F.col("_plays")).drop("_plays")
+    return (
+        lookup_join(counts, counted_records(catalog, *catalog_columns), SONG_TEXT)
+        .withColumn("facts", F.col("facts") * F.col("_plays"))
+        .drop("_plays")
+    )

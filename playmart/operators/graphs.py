@@ -1,9 +1,13 @@
-"""Iterative graph algorithms on edge tables. Each iteration ends on shared storage, so a lost executor costs little."""
+"""Iterative algorithms on tables of edges from ``node`` to ``other``.
+
+Each iteration ends on shared storage, so a lost executor costs one iteration at most.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join, union_all
+from playmart.functions.predicates import none_null
+from playmart.operators.joins import each_below, lookup_join, union_all
 from playmart.session import cached, checkpointed, materialize
 
 # The edges of a node with more than this many are shared between tasks.
@@ -17,29 +21,40 @@ def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node links its larger neighbours to the smallest node it knows, itself included."""
-    both_ways = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    upward = _with_lowest_neighbour(both_ways).where(F.col("other") > F.col("node"))
-    return upward.select(F.col("other").alias("node"), F.least("node", "lowest").alias("other"))
+    reversed_edges = edges.select(F.col("other").alias("node"), F.col("node").alias("other"))
+    return (
+        _with_lowest_neighbour(edges.unionByName(reversed_edges))
+        .where(F.col("other") > F.col("node"))
+        .select(F.col("other").alias("node"), F.least("node", "lowest").alias("other"))
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node links itself and its smaller neighbours to the smallest of them."""
-    moved = _with_lowest_neighbour(edges).select(F.explode(F.array("node", "other")).alias("node"), "lowest")
-    return moved.where(F.col("node") != F.col("lowest")).withColumnRenamed("lowest", "other").distinct()
+    return (
+        _with_lowest_neighbour(edges)
+        .select(F.explode(F.array("node", "other")).alias("node"), F.col("lowest").alias("other"))
+        .where(F.col("node") != F.col("other"))
+        .distinct()
+    )
 
 
 def _only_stars(edges: DataFrame) -> bool:
-    """True if each node either has one edge, to a root, or is a root."""
-    ends = edges.select(F.posexplode(F.array("other", "node")).alias("leaves", "node"))
-    degrees = ends.groupBy("node").agg(F.sum("leaves").alias("leaving"), F.count("*").alias("edges"))
-    return degrees.where((F.col("leaving") > 0) & (F.col("edges") > 1)).isEmpty()
+    """True if each node either is a root, which no edge leaves, or has that one edge only."""
+    return (
+        edges.select(F.posexplode(F.array("other", "node")).alias("leaves", "node"))
+        .groupBy("node")
+        .agg(F.sum("leaves").alias("leaving"), F.count("*").alias("edges"))
+        .where((F.col("leaving") > 0) & (F.col("edges") > 1))
+        .isEmpty()
+    )
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node of its component, for all linked nodes but the roots.
+    """Each linked ``node`` with ``root``, the smallest node of its component; roots are left out.
 
-    ``links`` has the columns ``node`` and ``other``. The iterations grow with the logarithm of a
-    chain's length (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+    The iterations grow with the logarithm of a chain's length (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014).
     """
     downward = links.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
@@ -51,40 +66,48 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``share`` of its score that each node passes to each ``other``, with the edges of a hub dealt into ``tiles``."""
-    linked = edges.where(F.col("other").isNotNull())
-    shares = lookup_join(linked, nodes, ["node"]).select(
+    """The ``share`` of its score that each node passes to each ``other``, dealt into tiles."""
+    shares = lookup_join(edges.where(none_null("other")), nodes, ["node"]).select(
         "node",
         "other",
         F.pmod(F.xxhash64("other"), "tiles").alias("tile"),
         (F.col("weight") / F.col("total")).alias("share"),
     )
     # An edge of no weight to itself keeps each node, with its number of tiles, in the scores.
-    loops = nodes.select("node", F.col("node").alias("other"), F.lit(0).alias("tile"), F.lit(0.0).alias("share"), "tiles")
+    loops = nodes.select("node", "tiles").withColumns(
+        {"other": F.col("node"), "tile": F.lit(0), "share": F.lit(0.0)}
+    )
     return union_all([shares, loops])
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node`` and ``score`` after a fixed number of iterations from equal scores.
 
-    ``edges`` has ``node``, ``other`` and ``weight``. Every node must occur as ``node``; one without
-    edges takes a null ``other`` and spreads its score evenly over all nodes. The edges are
-    partitioned once, and each iteration brings the scores to them.
+    Edges have a ``weight``. Every node must occur as ``node``; one without edges takes a null
+    ``other`` and spreads its score evenly over all nodes. The edges are partitioned once, and
+    each iteration brings the scores to them.
     """
     edges = materialize(edges)
-    nodes = edges.groupBy("node").agg(
-        F.sum(F.when(F.col("other").isNotNull(), F.col("weight"))).alias("total"),
-        F.ceil(F.count("*") / HUB_EDGES).alias("tiles"),
+    nodes = materialize(
+        edges.groupBy("node").agg(
+            F.sum(F.when(none_null("other"), F.col("weight"))).alias("total"),
+            F.ceil(F.count("*") / HUB_EDGES).alias("tiles"),
+        )
     )
-    nodes = materialize(nodes)
     size = nodes.count()
-    scores = nodes.select("node", "tiles", F.lit(1 / max(size, 1)).alias("score"))
+    if not size:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
+    scores = nodes.select("node", "tiles", F.lit(1 / size).alias("score"))
+    flow = damping * F.sum(F.col("score") * F.col("share"))
     with cached(_moves(edges, nodes).repartition("node", "tile")) as moves:
-        for _ in range(iterations if size else 0):
-            sent = scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
-            flows = moves.join(sent.hint("shuffle_hash"), ["node", "tile"]).groupBy(F.col("other").alias("node"))
-            flow = damping * F.sum(F.col("score") * F.col("share"))
-            received = checkpointed(flows.agg(F.max("tiles").alias("tiles"), flow.alias("score")))
+        for _ in range(iterations):
+            sent = scores.select("node", "score", each_below(F.col("tiles")).alias("tile"))
+            received = checkpointed(
+                moves.join(sent.hint("shuffle_hash"), ["node", "tile"])
+                .groupBy(F.col("other").alias("node"))
+                .agg(F.max("tiles").alias("tiles"), flow.alias("score"))
+            )
             # Whatever did not travel along an edge is shared evenly.
             left_over = 1 - received.agg(F.sum("score")).first()[0]
             scores = received.withColumn("score", F.col("score") + left_over / size)

@@ -8,82 +8,105 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.literals import struct_array
-from playmart.session import one_row
+from playmart.session import one_row, shuffle_tasks
 
-TILE_ROWS = 256
-# The part of the rows that is counted to find hot keys. It sets the balance of a join, never its result.
+# The part of the rows that is counted to find hot keys. It sets a join's balance, not its result.
 HOT_KEY_SAMPLE = 0.01
 # A hot key is cut into pieces of about an eighth of an average task, so that they even out.
 PIECES_PER_TASK = 8
+# How many left rows of a many-to-many group meet its right rows in one task.
+TILE_ROWS = 256
+
 
+def each_below(count: Column) -> Column:
+    """Generator: one row for each number from 0 to ``count - 1``, where ``count`` is positive."""
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join whose hot keys adaptive execution can split over many tasks.
 
     Spark splits a skewed join only if both sides come straight out of a shuffle. A side that was
     just grouped by ``keys`` keeps its partitioning instead, and the hot key stays in one task.
-    Joining on the hash of the keys as well gives both sides a shuffle of their own, and lets them
-    be sorted by a number instead of by text. A ``lookup`` that Spark finds small enough is still
-    broadcast.
+    Joining on the hash of the keys as well gives both sides a shuffle of their own, and lets
+    them be sorted by a number instead of by text. A ``lookup`` that Spark finds small enough is
+    still broadcast.
     """
     key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_key", key_hash).join(lookup.withColumn("_key", key_hash), ["_key", *keys], how)
-    return joined.drop("_key")
+    left, right = rows.withColumn("_key", key_hash), lookup.withColumn("_key", key_hash)
+    return left.join(right, ["_key", *keys], how).drop("_key")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """True if Spark's estimate of the table's size is within the session's limit for a broadcast."""
+    """True if Spark's estimate of the table's size is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= limit
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
-    """The hash and number of pieces of each key with more rows than an average task; fewer than there are tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
+    """The hash and number of pieces of each key that has more rows than an average task.
+
+    There are fewer such keys than tasks, which bounds what is collected and broadcast.
+    """
+    tasks = shuffle_tasks(rows.sparkSession)
+    sample = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    # The rollup adds the total, under a null key.
+    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(tasks + 1).collect())
     per_task = largest.pop(None, 0) / tasks
-    return [(key, math.ceil(PIECES_PER_TASK * count / per_task)) for key, count in largest.items() if count > per_task]
+    return [
+        (key, math.ceil(PIECES_PER_TASK * count / per_task))
+        for key, count in largest.items()
+        if count > per_task
+    ]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A ``lookup_join`` that splits hot keys itself, for ``rows`` that are cheap to scan once more.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup_join`` that splits hot keys itself, for ``rows`` that are cheap to scan twice.
 
-    Adaptive execution goes by compressed bytes, in which a mass of near-identical rows looks small.
-    So unless ``lookup`` will be broadcast, keys are counted in a sample at once. The rows of a hot
-    key are then dealt into pieces, and its rows in ``lookup`` go to every piece.
+    Adaptive execution goes by compressed bytes, in which a mass of near-identical rows looks
+    small. So unless ``lookup`` will be broadcast, the keys of a sample are counted at once. The
+    rows of a hot key are then dealt into pieces, and its rows in ``lookup`` go to every piece.
     """
     key_hash = F.xxhash64(*keys)
     hot_keys = [] if _fits_broadcast(lookup) else _hot_keys(rows, key_hash)
     if not hot_keys:
         return lookup_join(rows, lookup, keys, how)
-    hot = F.broadcast(one_row(rows.sparkSession).select(F.inline(struct_array(hot_keys, _hash="long", _pieces="int"))))
+    constants = struct_array(hot_keys, _hash="long", _pieces="int")
+    hot = F.broadcast(one_row(rows.sparkSession).select(F.inline(constants)))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.withColumn("_hash", key_hash).join(hot, "_hash", "left").select(*side.columns, salt.alias("_salt"))
+        marked = side.withColumn("_hash", key_hash).join(hot, "_hash", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
 
     dealt = salted(rows, F.spark_partition_id() % pieces)
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    copied = salted(lookup, each_below(pieces))
     return lookup_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], group_size: str, member: str) -> DataFrame:
-    """A many-to-many join, aliased ``a`` and ``b``, in which a large group is shared between tasks.
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], group_size: str, member: str
+) -> DataFrame:
+    """A many-to-many join, aliased ``a`` and ``b``, that shares a large group between tasks.
 
     Such a group is small in bytes and large in output, so adaptive execution does not notice it.
-    Its left rows are dealt by ``member`` into tiles of about ``TILE_ROWS``, and its right rows go to
-    every tile. Both sides hold the same ``group_size``.
+    Its left rows are dealt by ``member`` into tiles, and its right rows go to every tile. Both
+    sides hold the same ``group_size``.
     """
     tiles = F.ceil(F.col(group_size) / TILE_ROWS)
     dealt = left.withColumn("_tile", F.pmod(F.xxhash64(member), tiles))
-    copied = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    copied = right.withColumn("_tile", each_below(tiles))
     return dealt.alias("a").join(copied.alias("b").hint("merge"), [*keys, "_tile"])
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The ``rows`` that equal no row of ``seen``, where nulls equal each other."""
-    same = reduce(Column.__and__, (F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in rows.columns))
+    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in rows.columns]
     return rows.alias("new").join(seen.alias("old"), same, "left_anti")
 
 
@@ -94,4 +117,4 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
 
 def labelled_union(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """``union_all`` with a first column, ``label``, that holds the name of each row's table."""
-    return union_all([table.select(F.lit(name).alias(label), "*") for name, table in tables.items()])
+    return union_all([rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()])

@@ -1,6 +1,8 @@
-"""Where matching plays to the catalog by exact text goes wrong, and more forgiving ways to match."""
+"""Where matching plays to the catalog by exact text goes wrong, and more forgiving ways."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmart.functions.literals import struct_array
@@ -11,18 +13,19 @@ from playmart.functions.timeparts import instant
 from playmart.operators.facts import SONG_TEXT, keyed_by_text, unmatched
 from playmart.operators.joins import lookup_join, salted_join
 
-_NAN = float("nan")
+# How a text is cut: by how much the other text is longer, which piece, and how far it has moved.
+Cut = tuple[int, int, int]
 
 
 def unmatched_with_reason(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The plays that give no fact, with ``reason``: ``missing_text``, ``unknown_artist`` or ``unknown_title``."""
-    known_artists = keyed_by_text(catalog).select("artist", F.lit(True).alias("_known")).distinct()
+    """The plays that give no fact, with the ``reason``."""
+    artists = keyed_by_text(catalog).select("artist", F.lit(True).alias("_known")).distinct()
     reason = (
         F.when(~none_null(*SONG_TEXT), "missing_text")
         .when(F.isnull("_known"), "unknown_artist")
         .otherwise("unknown_title")
     )
-    lost = lookup_join(unmatched(plays, catalog), known_artists, ["artist"], "left")
+    lost = lookup_join(unmatched(plays, catalog), artists, ["artist"], "left")
     return lost.select(*plays.columns, reason.alias("reason"))
 
 
@@ -31,8 +34,8 @@ def _plays_per_song(plays: DataFrame) -> DataFrame:
 
 
 def ambiguous_keys(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The artist and title pairs that several records share, and the surplus facts that each causes."""
-    shared = (
+    """The song texts that several records share, and the surplus facts that each causes."""
+    return (
         keyed_by_text(catalog, "song_id", "artist_id")
         .where(none_null(*SONG_TEXT))
         .groupBy(*SONG_TEXT)
@@ -42,73 +45,93 @@ def ambiguous_keys(plays: DataFrame, catalog: DataFrame) -> DataFrame:
             F.count_distinct("artist_id").alias("artist_ids"),
         )
         .where(F.col("records") > 1)
-    )
-    played = shared.join(_plays_per_song(plays), list(SONG_TEXT), "left").fillna(0, ["plays"])
-    return played.withColumnsRenamed({"artist": "artist_name", "song": "title"}).withColumn(
-        "surplus_facts", F.col("plays") * (F.col("records") - 1)
+        .join(_plays_per_song(plays), list(SONG_TEXT), "left")
+        .fillna(0, ["plays"])
+        .withColumn("surplus_facts", F.col("plays") * (F.col("records") - 1))
+        .withColumnsRenamed({"artist": "artist_name", "song": "title"})
     )
 
 
 def _folded_key(rows: DataFrame, seconds: str) -> DataFrame:
-    """Fold the song text, and add ``seconds``, which is NaN where it is unusable so that it still joins."""
-    usable = F.when(is_finite(seconds), F.col(seconds)).otherwise(_NAN)
+    """Fold the song text and add ``seconds``: NaN where it is unusable, so that it still joins."""
+    usable = F.when(is_finite(seconds), F.col(seconds)).otherwise(float("nan"))
     return rows.withColumns({"artist": folded("artist"), "song": folded("song"), "seconds": usable})
 
 
+def _rows_before(partition: Sequence[str], order: Column) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_neighbours(marks: DataFrame) -> DataFrame:
+    """Add the nearest ``record`` of the same text ``below`` and ``above``, and ``first_choice``.
+
+    The line of each text is cut into cells of a whole second, so a hot text is shared between
+    tasks and only one row per cell is carried along it.
+    """
+    cell = [*SONG_TEXT, "cell"]
+    marks = marks.withColumn("cell", F.floor("seconds"))
+    cells = marks.groupBy(*cell).agg(
+        F.max("record").alias("highest"),
+        F.min("record").alias("lowest"),
+        F.min("choice").alias("choice"),
+    )
+    beyond = cells.select(
+        *cell,
+        F.max("highest").over(_rows_before(SONG_TEXT, F.asc("cell"))).alias("cells_below"),
+        F.min("lowest").over(_rows_before(SONG_TEXT, F.desc("cell"))).alias("cells_above"),
+        F.min("choice").over(Window.partitionBy(*SONG_TEXT)).alias("first_choice"),
+    )
+    below = F.max("record").over(_rows_before(cell, F.asc("seconds")))
+    above = F.min("record").over(_rows_before(cell, F.desc("seconds")))
+    return marks.join(beyond, cell).withColumns(
+        {
+            "below": F.coalesce("record", below, "cells_below"),
+            "above": F.coalesce("record", above, "cells_above"),
+        }
+    )
+
+
 def _nearest_records(wanted: DataFrame, records: DataFrame) -> DataFrame:
-    """For each song text and ``seconds`` in ``wanted``, the ``choice`` among the records with that text.
+    """For each song text and ``seconds`` in ``wanted``, the ids of the nearest of ``records``.
 
-    Lengths and durations are laid on one line per text, where the winner is the neighbour below or
-    above. That avoids pairing every length with every record. The line is cut into whole seconds,
-    so a hot text is shared between tasks.
+    Lengths and durations are laid on one line per text, where the winner is the neighbour below
+    or above. That avoids pairing every length with every record.
     """
     choice = F.struct("song_id", *nulls_last("artist_id"))
+    is_timed_record = none_null("choice") & ~F.isnan("seconds")
     marks = (
         records.select(*SONG_TEXT, "seconds", choice.alias("choice"))
         .unionByName(wanted.select(*SONG_TEXT, "seconds"), allowMissingColumns=True)
         .groupBy(*SONG_TEXT, "seconds")
         .agg(F.min("choice").alias("choice"))
-        .withColumn("cell", F.floor("seconds"))
-        .withColumn("record", F.when(none_null("choice") & ~F.isnan("seconds"), F.struct("seconds", "choice")))
-    )
-
-    def before(partition: list[str], order: Column):
-        return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-
-    text, cell = list(SONG_TEXT), [*SONG_TEXT, "cell"]
-    cells = marks.groupBy(*cell).agg(
-        F.max("record").alias("highest"), F.min("record").alias("lowest"), F.min("choice").alias("choice")
-    )
-    beyond = cells.select(
-        *cell,
-        F.max("highest").over(before(text, F.asc("cell"))).alias("cells_below"),
-        F.min("lowest").over(before(text, F.desc("cell"))).alias("cells_above"),
-        F.min("choice").over(Window.partitionBy(*text)).alias("first_choice"),
+        .withColumn("record", F.when(is_timed_record, F.struct("seconds", "choice")))
     )
-    below = F.coalesce("record", F.max("record").over(before(cell, F.asc("seconds"))), "cells_below")
-    above = F.coalesce("record", F.min("record").over(before(cell, F.desc("seconds"))), "cells_above")
 
     def ranked(side: str) -> Column:
         gap = F.abs(F.col(f"{side}.seconds") - F.col("seconds"))
         return F.when(gap < float("inf"), F.struct(gap.alias("gap"), F.col(f"{side}.choice")))
 
-    winner = F.coalesce(F.least(ranked("below"), ranked("above"))["choice"], "first_choice")
-    neighbours = marks.join(beyond, cell).withColumns({"below": below, "above": above})
-    return neighbours.select(*SONG_TEXT, "seconds", winner.alias("choice"))
+    nearest = F.least(ranked("below"), ranked("above"))["choice"]
+    return (
+        _with_neighbours(marks)
+        .withColumn("winner", F.coalesce(nearest, "first_choice"))
+        .select(*SONG_TEXT, "seconds", *fields("winner", "song_id", "artist_id"))
+    )
 
 
 def resolved_songplays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Exactly one fact per play.
 
     Texts match whatever their case and spacing. Among several records the one whose duration is
-    nearest to the play's length wins, and then the smallest id. Without a record the ids are null.
+    nearest to the play's length wins, and then the smallest id. Without any, the ids are null.
     """
-    keyed = _folded_key(plays, "length")
-    records = keyed_by_text(catalog, "song_id", "artist_id", "duration").where(none_null("song_id", *SONG_TEXT))
-    wanted = plays.select(*SONG_TEXT, "length").where(none_null(*SONG_TEXT)).distinct()
-    choices = _nearest_records(_folded_key(wanted, "length"), _folded_key(records, "duration"))
-    ids = choices.select(*SONG_TEXT, "seconds", *fields("choice", "song_id", "artist_id"))
-    return salted_join(keyed, ids, [*SONG_TEXT, "seconds"], "left").select(
+    records = keyed_by_text(catalog, "song_id", "artist_id", "duration")
+    wanted = plays.select(*SONG_TEXT, "length")
+    ids = _nearest_records(
+        _folded_key(wanted.where(none_null(*SONG_TEXT)), "length"),
+        _folded_key(records.where(none_null("song_id", *SONG_TEXT)), "duration"),
+    )
+    return salted_join(_folded_key(plays, "length"), ids, [*SONG_TEXT, "seconds"], "left").select(
         instant("ts").alias("start_time"),
         "user_id",
         "level",
@@ -122,7 +145,7 @@ def resolved_songplays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _both_ways(rows: DataFrame, loose: str) -> DataFrame:
-    """Two rows for each: one lower-cased text must be ``equal``, and the other, named ``loose``, may differ."""
+    """Two rows for each: one lower-cased text must be ``equal``, and the other may be ``loose``."""
     artist, song = (F.lower(name) for name in SONG_TEXT)
     ways = [
         F.struct(F.lit(way).alias("way"), equal.alias("equal"), other.alias(loose))
@@ -131,48 +154,62 @@ def _both_ways(rows: DataFrame, loose: str) -> DataFrame:
     return rows.select("*", F.inline(F.array(*ways)))
 
 
-def _with_pieces(rows: DataFrame, text: str, cuts: list[tuple[int, int, int]], pieces: int) -> DataFrame:
-    """One row per cut ``(growth, piece, shift)``, keyed by a hash of that piece of ``text``.
+def _possible_cuts(max_edits: int) -> list[Cut]:
+    """Where each piece can lie if it is the one that ``max_edits`` edits have left intact.
 
-    The cut is made as in a text that is ``growth`` characters longer, and then moved by ``shift``.
+    For some intact piece, at most as many edits precede it as pieces do, and the others follow.
     """
-    table = struct_array(cuts, growth="int", piece="int", shift="int")
+    reach = range(-max_edits, max_edits + 1)
+    return [
+        (growth, piece, shift)
+        for growth in reach
+        for piece in range(max_edits + 1)
+        for shift in reach
+        if abs(shift) <= piece and abs(growth + shift) <= max_edits - piece
+    ]
+
+
+def _with_pieces(rows: DataFrame, text: str, cuts: list[Cut], pieces: int) -> DataFrame:
+    """One row per cut, with a hash of that piece of ``text`` and of its place as ``piece_key``."""
     size = F.length(text) + F.col("growth")
-    start, end = (F.floor(size * (F.col("piece") + step) / pieces).cast("int") for step in (0, 1))
-    fits = (size >= 0) & (start + F.col("shift") >= 0) & (end + F.col("shift") <= F.length(text))
-    content = F.substring(F.col(text), start + F.col("shift") + 1, end - start)
-    key = F.xxhash64("way", "equal", size, "piece", content)
-    return rows.select("*", F.inline(table)).where(fits).select(*rows.columns, key.alias("piece_key"))
+    start, end = (
+        F.floor(size * (F.col("piece") + step) / pieces).cast("int") + F.col("shift")
+        for step in (0, 1)
+    )
+    content = F.substring(F.col(text), start + 1, end - start)
+    return (
+        rows.select("*", F.inline(struct_array(cuts, growth="int", piece="int", shift="int")))
+        .where((size >= 0) & (start >= 0) & (end <= F.length(text)))
+        .select(*rows.columns, F.xxhash64(size, "piece", content).alias("piece_key"))
+    )
 
 
 def near_matches(plays: DataFrame, catalog: DataFrame, max_edits: int = 2) -> DataFrame:
-    """For each unmatched song text, the closest record that differs in only one of artist and title.
+    """For each unmatched song text, the closest record that differs in artist or title alone.
 
     Case is ignored, and ``edits`` is the Levenshtein distance of the differing text. Cut into
-    ``max_edits + 1`` pieces, a text within reach keeps one piece intact and nearly in place (Li et
-    al., "Pass-Join", 2011). Joining on pieces finds every such record without comparing a
+    ``max_edits + 1`` pieces, a text within reach keeps one piece intact and nearly in place (Li
+    et al., "Pass-Join", 2011). Joining on pieces finds every such record without comparing a
     misspelled title with all other titles of its artist.
     """
     pieces = max_edits + 1
-    reach = range(-max_edits, max_edits + 1)
-    in_place = [(0, piece, 0) for piece in range(pieces)]
-    # If ``piece`` is the one to survive, at most that many edits precede it and the others follow.
-    displaced = [
-        (growth, piece, shift)
-        for growth in reach
-        for piece in range(pieces)
-        for shift in reach
-        if abs(shift) <= piece and abs(growth + shift) <= max_edits - piece
-    ]
+    known = keyed_by_text(catalog).distinct()
+    typed = _both_ways(_plays_per_song(plays).join(known, list(SONG_TEXT), "left_anti"), "typed")
     records = keyed_by_text(catalog, "song_id").where(none_null("song_id", *SONG_TEXT))
-    listed = _both_ways(records, "listed").groupBy("way", "equal", "listed").agg(F.min("song_id").alias("song_id"))
-    unknown = _plays_per_song(plays).join(keyed_by_text(catalog).distinct(), list(SONG_TEXT), "left_anti")
-    typed = _both_ways(unknown, "typed")
+    listed = (
+        _both_ways(records, "listed")
+        .groupBy("way", "equal", "listed")
+        .agg(F.min("song_id").alias("song_id"))
+    )
     candidates = lookup_join(
-        _with_pieces(typed, "typed", displaced, pieces),
-        _with_pieces(listed, "listed", in_place, pieces),
+        _with_pieces(typed, "typed", _possible_cuts(max_edits), pieces),
+        _with_pieces(listed, "listed", [(0, piece, 0) for piece in range(pieces)], pieces),
         ["piece_key", "way", "equal"],
     )
-    close = candidates.withColumn("edits", F.levenshtein("typed", "listed", max_edits)).where(F.col("edits") >= 0)
-    best = close.groupBy(*SONG_TEXT, "plays").agg(F.min(F.struct("edits", "song_id")).alias("best"))
-    return best.select(*SONG_TEXT, "plays", *fields("best", "song_id", "edits"))
+    return (
+        candidates.withColumn("edits", F.levenshtein("typed", "listed", max_edits))
+        .where(F.col("edits") >= 0)
+        .groupBy(*SONG_TEXT, "plays")
+        .agg(F.min(F.struct("edits", "song_id")).alias("best"))
+        .select(*SONG_TEXT, "plays", *fields("best", "song_id", "edits"))
+    )

@@ -1,8 +1,9 @@
 """Order-dependent steps that never put a whole group, or the whole table, into one task.
 
-A plain window over a user would send all rows of a hot user to one task. These operators take a
-``bucket`` expression that never falls along the order, such as the hour of ``ts``. They work within
-each bucket, and then carry one or two rows per bucket across the group.
+A plain window over a user would send all rows of a hot user to one task. These operators cut the
+order into buckets, either by a range sort or by a ``bucket`` expression that never falls along
+the order, such as the hour of ``ts``. They work within each bucket, and then carry one or two
+rows per bucket across the group.
 """
 
 from collections.abc import Sequence
@@ -15,81 +16,110 @@ from playmart.session import materialize
 
 Order = Sequence[Column | str]
 
+_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+
 
 def sort_across_tasks(rows: DataFrame, order: Order, tasks: int | None = None) -> DataFrame:
     """A total sort in which even a huge run of equal rows is shared between tasks."""
     marked = rows.withColumn("_origin", F.spark_partition_id())
-    ranged = marked.repartitionByRange(*([tasks] if tasks else []), *order, "_origin")
+    keys = [*order, "_origin"]
+    ranged = marked.repartitionByRange(tasks, *keys) if tasks else marked.repartitionByRange(*keys)
     return ranged.drop("_origin").sortWithinPartitions(*order)
 
 
 def _bucket_offsets(rows: DataFrame, amount: Column) -> DataFrame:
-    """For each ``_bucket``, the total ``amount`` of the buckets before it. The window sees one row per bucket."""
+    """For each ``_bucket``, the total ``amount`` of all earlier buckets, as ``_offset``."""
     totals = rows.groupBy("_bucket").agg(F.sum(amount).alias("_total"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select("_bucket", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    # This window has no partitions, but sees only one row per bucket.
+    so_far = F.sum("_total").over(Window.orderBy("_bucket"))
+    return totals.select("_bucket", (so_far - F.col("_total")).alias("_offset"))
 
 
 def with_row_index(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 0, without gaps, along ``order``."""
     task = F.spark_partition_id().cast("long")
     position = F.monotonically_increasing_id() - F.shiftleft(task, 33)
+    ranged = sort_across_tasks(rows, order).withColumns({"_bucket": task, "_position": position})
     # The ranges come from a sample, so they are stored once before being counted and read.
-    ranged = materialize(sort_across_tasks(rows, order).withColumns({"_bucket": task, "_position": position}))
+    stored = materialize(ranged)
     # One offset per sort task, which bounds the broadcast.
-    offsets = F.broadcast(_bucket_offsets(ranged, F.lit(1)))
-    return ranged.join(offsets, "_bucket").select((F.col("_offset") + F.col("_position")).alias(name), *rows.columns)
+    offsets = F.broadcast(_bucket_offsets(stored, F.lit(1)))
+    index = F.col("_offset") + F.col("_position")
+    return stored.join(offsets, "_bucket").select(index.alias(name), *rows.columns)
 
 
 def with_rank_in_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add ``rank``, from 0 along ``order`` within each group, and the group's ``size``."""
     indexed = with_row_index(rows, [*group, *order], "_index")
-    groups = indexed.groupBy(*group).agg(F.min("_index").alias("_first"), F.count("*").alias("size"))
-    return lookup_join(indexed, groups, group).select(*rows.columns, (F.col("_index") - F.col("_first")).alias("rank"), "size")
+    groups = indexed.groupBy(*group).agg(
+        F.min("_index").alias("_first"), F.count("*").alias("size")
+    )
+    rank = F.col("_index") - F.col("_first")
+    return lookup_join(indexed, groups, group).select(*rows.columns, rank.alias("rank"), "size")
 
 
-def with_running_total(rows: DataFrame, order: Order, bucket: Column, amount: str, name: str) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, order: Order, bucket: Column, amount: str, name: str
+) -> DataFrame:
     """Add the sum of ``amount`` over all rows up to and including each one."""
-    bucketed = rows.withColumn("_bucket", bucket)
-    so_far = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = bucketed.withColumn("_local", F.sum(amount).over(so_far))
-    joined = local.join(_bucket_offsets(local, F.col(amount)), "_bucket")
-    return joined.select(*rows.columns, (F.col("_offset") + F.col("_local")).alias(name))
+    within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(*_UP_TO_HERE)
+    local = rows.withColumn("_bucket", bucket).withColumn("_local", F.sum(amount).over(within))
+    total = F.col("_offset") + F.col("_local")
+    offsets = _bucket_offsets(local, F.col(amount))
+    return local.join(offsets, "_bucket").select(*rows.columns, total.alias(name))
 
 
-def with_next(rows: DataFrame, group: Sequence[str], order: Order, bucket: Column, columns: Sequence[str]) -> DataFrame:
-    """Add ``next``, a struct of ``columns`` from the following row of the group; null on its last row."""
+def with_next(
+    rows: DataFrame, group: Sequence[str], order: Order, bucket: Column, columns: Sequence[str]
+) -> DataFrame:
+    """Add ``next``, a struct of ``columns`` from the group's following row; null on its last."""
     following = F.lead(F.struct(*columns))
     within = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    across = Window.partitionBy(*group).orderBy(*order)
     local = rows.withColumn("_bucket", bucket).withColumns(
-        {"next": following.over(within), "_opens": F.row_number().over(within) == 1}
+        {"next": following.over(within), "_opens_bucket": F.row_number().over(within) == 1}
     )
-    closes = F.isnull("next")
-    across = Window.partitionBy(*group).orderBy(*order)
-    borders = local.where(F.col("_opens") | closes).withColumn("_beyond", following.over(across))
-    stitched = borders.where(closes).select(*rows.columns, F.col("_beyond").alias("next"))
-    return local.where(~closes).select(*rows.columns, "next").unionByName(stitched)
+    closes_bucket = F.isnull("next")
+    stitched = (
+        local.where(F.col("_opens_bucket") | closes_bucket)
+        .withColumn("_beyond", following.over(across))
+        .where(closes_bucket)
+        .select(*rows.columns, F.col("_beyond").alias("next"))
+    )
+    return local.where(~closes_bucket).select(*rows.columns, "next").unionByName(stitched)
 
 
-def with_run_number(rows: DataFrame, group: Sequence[str], order: Order, bucket: Column, value: str) -> DataFrame:
-    """Add ``run``, which starts at 1 in each group and rises whenever the non-null ``value`` changes."""
+def with_run_number(
+    rows: DataFrame, group: Sequence[str], order: Order, bucket: Column, value: str
+) -> DataFrame:
+    """Add ``run``: 1 at the start of each group, and one more whenever ``value`` changes.
+
+    ``value`` must not be null.
+    """
     within = Window.partitionBy(*group, "_bucket").orderBy(*order)
     changes = ~F.col(value).eqNullSafe(F.lag(value).over(within))
     local = (
         rows.withColumn("_bucket", bucket)
         .withColumn("_change", changes.cast("long"))
-        .withColumn("_run", F.sum("_change").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    buckets = local.groupBy(*group, "_bucket").agg(
-        F.min_by(value, "_run").alias("_first"), F.max_by(value, "_run").alias("_last"), F.max("_run").alias("_runs")
+        .withColumn("_run", F.sum("_change").over(within.rowsBetween(*_UP_TO_HERE)))
     )
+
+    # A bucket's first run is not new if it has the value on which the bucket before ended.
     across = Window.partitionBy(*group).orderBy("_bucket")
     continued = F.col("_first").eqNullSafe(F.lag("_last").over(across)).cast("long")
-    offsets = buckets.withColumn("_new_runs", F.col("_runs") - continued).select(
-        *group, "_bucket", (F.sum("_new_runs").over(across) - F.col("_runs")).alias("_offset")
+    offset = F.sum("_new_runs").over(across) - F.col("_runs")
+    offsets = (
+        local.groupBy(*group, "_bucket")
+        .agg(
+            F.min_by(value, "_run").alias("_first"),
+            F.max_by(value, "_run").alias("_last"),
+            F.max("_run").alias("_runs"),
+        )
+        .withColumn("_new_runs", F.col("_runs") - continued)
+        .select(*group, "_bucket", offset.alias("_offset"))
     )
-    joined = local.join(offsets, [*group, "_bucket"])
-    return joined.select(*rows.columns, (F.col("_offset") + F.col("_run")).alias("run"))
+    run = F.col("_offset") + F.col("_run")
+    return local.join(offsets, [*group, "_bucket"]).select(*rows.columns, run.alias("run"))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, size: int) -> DataFrame:
@@ -98,10 +128,11 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, size: int
     Spark applies a rank limit of up to 1,000 before the shuffle too, so each task passes on at
     most ``size`` rows of a hot group.
     """
-    ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(F.col("position") <= size)
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= size)
 
 
 def top_rows(rows: DataFrame, order: Order, size: int) -> DataFrame:
     """The first ``size`` rows of the table, numbered from 1 as ``position``."""
-    return rows.orderBy(*order).limit(size).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    position = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(size).withColumn("position", position)

@@ -1,6 +1,6 @@
 """The star as a whole: building it, joining it, counting it and querying it in SQL."""
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from playmart.session import materialize
 
 REPORT_ROWS = 20
 REPORT_COLUMNS = ("songplay_id", "user_id", "song_id", "last_name", "start_time", "name", "title")
-_JOIN_KEYS = ("start_time", "user_id", "song_id", "artist_id")
 _FACT_ORDER = ("start_time", "user_id", "song_id")
+_JOIN_KEYS = (*_FACT_ORDER, "artist_id")
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class Star:
         return {field.name: getattr(self, field.name) for field in fields(self)}
 
     def sql(self, statement: str) -> DataFrame:
-        """Run ``statement`` with the five tables available as temporary views under their names."""
+        """Run ``statement`` with the five tables as temporary views under their names."""
         tables = self.tables()
         if "songplay_id" not in self.songplays.columns:
             tables["songplays"] = facts.with_songplay_id(self.songplays)
@@ -57,35 +57,45 @@ def build_star(plays: DataFrame, catalog: DataFrame) -> Star:
 
 def build_unique_star(plays: DataFrame, catalog: DataFrame) -> Star:
     """A star whose dimensions hold each key once, so that joins never multiply a fact."""
-    return replace(
-        build_star(plays, catalog),
+    return Star(
         songs=dimensions.unique_songs(catalog),
         artists=dimensions.unique_artists(catalog),
         users=dimensions.unique_users(plays),
+        time=dimensions.time(plays),
+        songplays=facts.songplays(plays, catalog),
     )
 
 
 def row_count(name: str, table: DataFrame) -> DataFrame:
     """One row: ``table_name`` and ``row_count``."""
-    return table.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+    return table.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
 
 
 def row_counts(star: Star) -> DataFrame:
-    """``row_count`` for each of the five tables, in one job."""
+    """``row_count`` for each of the five tables, in one query."""
     return union_all([row_count(name, table) for name, table in star.tables().items()])
 
 
 def partition_counts(star: Star) -> DataFrame:
-    """``row_count`` per table, ``year`` and ``month``; both are null for a table that lacks them."""
+    """``row_count`` per table, ``year`` and ``month``, which are null where a table lacks them."""
     parts = ["year", "month"]
-    tables = {name: table.select([part for part in parts if part in table.columns]) for name, table in star.tables().items()}
-    return labelled_union("table_name", tables).groupBy("table_name", *parts).agg(F.count("*").alias("row_count"))
+    tables = {
+        name: table.select([part for part in parts if part in table.columns])
+        for name, table in star.tables().items()
+    }
+    rows = labelled_union("table_name", tables)
+    return rows.groupBy("table_name", *parts).agg(F.count("*").alias("row_count"))
 
 
 def _on_whole_second() -> Column:
     return F.unix_millis("start_time") % SECOND_MS == 0
 
 
+def _second_text() -> Column:
+    """The key under which the time dimension holds the second of a fact's start."""
+    return clock_text(wall_clock(F.unix_millis("start_time")))
+
+
 def join_users(songplays: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns`` from every row of ``users`` with the fact's user id."""
     return lookup_join(songplays, users.select("user_id", *columns), ["user_id"])
@@ -101,7 +111,9 @@ def join_artists(songplays: DataFrame, artists: DataFrame, *columns: str) -> Dat
     return lookup_join(songplays, artists.select("artist_id", *columns), ["artist_id"])
 
 
-def join_time(songplays: DataFrame, time: DataFrame, *columns: str, exact_time: bool = True) -> DataFrame:
+def join_time(
+    songplays: DataFrame, time: DataFrame, *columns: str, exact_time: bool = True
+) -> DataFrame:
     """Add ``columns`` from the row of ``time`` for the fact's start.
 
     That table holds whole seconds. With ``exact_time`` a fact that starts between two has no row
@@ -109,8 +121,8 @@ def join_time(songplays: DataFrame, time: DataFrame, *columns: str, exact_time:
     """
     if exact_time:
         songplays = songplays.where(_on_whole_second())
-    keyed = songplays.withColumn("_second", clock_text(wall_clock(F.unix_millis("start_time"))))
     seconds = time.select(F.col("start_time").alias("_second"), *columns)
+    keyed = songplays.withColumn("_second", _second_text())
     return lookup_join(keyed, seconds, ["_second"]).drop("_second")
 
 
@@ -121,7 +133,7 @@ def _joinable(songplays: DataFrame, exact_time: bool) -> DataFrame:
 
 
 def _identified(songplays: DataFrame) -> DataFrame:
-    """Ids and join keys of the facts. New ids are stored first, so that no retried task can change them."""
+    """Ids and join keys. New ids are stored first, so that no retried task can change them."""
     if "songplay_id" in songplays.columns:
         return songplays.select("songplay_id", *_JOIN_KEYS)
     return materialize(facts.with_songplay_id(songplays.select(*_JOIN_KEYS)))
@@ -130,12 +142,14 @@ def _identified(songplays: DataFrame) -> DataFrame:
 def star_join(star: Star, exact_time: bool = True) -> DataFrame:
     """Who played what: the facts joined to all four dimensions.
 
-    The joins that drop or keep rows come first and artists, which multiply them most, last.
+    Time, which drops rows, comes first, and artists, which multiply them most, come last.
     """
-    rows = join_time(_identified(_joinable(star.songplays, exact_time)), star.time, exact_time=exact_time)
+    rows = _identified(_joinable(star.songplays, exact_time))
+    rows = join_time(rows, star.time, exact_time=exact_time)
     rows = join_songs(rows, star.songs, "title")
     rows = join_users(rows, star.users, "last_name")
-    return join_artists(rows, star.artists, "name").select(*REPORT_COLUMNS)
+    rows = join_artists(rows, star.artists, "name")
+    return rows.select(*REPORT_COLUMNS)
 
 
 def earliest_facts(songplays: DataFrame, size: int = REPORT_ROWS) -> DataFrame:
@@ -143,18 +157,18 @@ def earliest_facts(songplays: DataFrame, size: int = REPORT_ROWS) -> DataFrame:
     return songplays.orderBy(*_FACT_ORDER).limit(size)
 
 
-def report(star: Star, size: int = REPORT_ROWS, exact_time: bool = True) -> DataFrame:
-    """The ``size`` earliest rows of ``star_join``, without joining the whole star.
+def _earliest_part(star: Star, size: int, exact_time: bool) -> Star:
+    """The small part of ``star`` that can reach the first ``size`` rows of its join.
 
-    Every joinable fact gives at least one row, so the report lies within the first ``size`` of
-    them and their ties. Those few keys are fetched and become filters on the scans. Likewise only
-    the first ``size`` rows with one key can reach the report, however many a table has.
+    Every joinable fact gives at least one row, so those rows come from the first ``size`` facts
+    and their ties. Their keys are fetched and become filters on the scans. Likewise only the
+    first ``size`` rows with one key matter, however many a table has.
     """
     joinable = _joinable(star.songplays, exact_time)
-    ts = F.unix_millis("start_time").alias("ts")
     first = (
         earliest_facts(joinable.select(*_FACT_ORDER), size)
-        .select("user_id", "song_id", ts, clock_text(wall_clock(ts)).alias("second"))
+        .withColumns({"ts": F.unix_millis("start_time"), "second": _second_text()})
+        .drop("start_time")
         .collect()
     )
     of_users = F.col("user_id").isin([row.user_id for row in first])
@@ -162,14 +176,19 @@ def report(star: Star, size: int = REPORT_ROWS, exact_time: bool = True) -> Data
     early = F.col("start_time") <= instant(F.lit(max((row.ts for row in first), default=0)))
     candidates = _identified(joinable.where(early & of_users & of_songs))
     their_artists = star.artists.join(candidates, "artist_id", "left_semi")
-    narrowed = Star(
+    return Star(
         songs=top_per_group(star.songs.where(of_songs), ["song_id"], ["title"], size),
         artists=top_per_group(their_artists, ["artist_id"], ["name"], size),
         users=top_per_group(star.users.where(of_users), ["user_id"], ["last_name"], size),
         time=star.time.where(F.col("start_time").isin([row.second for row in first])),
         songplays=top_per_group(candidates, _JOIN_KEYS, ["songplay_id"], size),
     )
-    return star_join(narrowed, exact_time).orderBy(*_FACT_ORDER, "last_name", "name", "title").limit(size)
+
+
+def report(star: Star, size: int = REPORT_ROWS, exact_time: bool = True) -> DataFrame:
+    """The ``size`` earliest rows of ``star_join``, without joining the whole star."""
+    rows = star_join(_earliest_part(star, size, exact_time), exact_time)
+    return rows.orderBy(*_FACT_ORDER, "last_name", "name", "title").limit(size)
 
 
 def summary(star: Star) -> DataFrame:

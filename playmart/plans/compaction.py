@@ -1,31 +1,34 @@
 """Compaction of the songs table, which a rebuild scatters over a folder per year and artist."""
 
 import uuid
-from dataclasses import replace
 
-from playmart.schemas import SONGS
-from playmart.sources.folders import Folder
-from playmart.sources.parquet import read_table, write_table
-from playmart.sources.runs import Run
+from playmart.folders import Folder
+from playmart.schemas import SONGS, Layout
+from playmart.store.parquet import read_table, write_table
+from playmart.store.runs import Run
 
-COMPACT_SONGS = replace(SONGS, partition_by=("year",), order_by=("artist_id", "song_id"), many_folders=False)
+COMPACT_SONGS = Layout(
+    SONGS.name, SONGS.schema, order_by=("artist_id", "song_id"), partition_by=("year",)
+)
 
 
 def compact_songs(run: Run) -> str:
-    """Rewrite the run's songs with a folder per year, and put them in the place of the old table.
+    """Rewrite the run's songs with a folder per year, and put them in the old table's place.
 
-    That happens only once the new table is seen to hold as many rows. The old one is not deleted:
-    it is moved next to the table, and that path is returned. ``Run.read`` reads either layout.
+    That happens only once the new table is seen to hold as many rows. The old one is not
+    deleted: it is moved aside, and its new path is returned. ``Run.read`` reads either layout.
     """
-    spark, path = run.spark, run.path(SONGS)
-    attempt = uuid.uuid4().hex
-    draft, retired = (Folder(spark, f"{path}~{stage}-{attempt}") for stage in ("compacted", "retired"))
+    spark, path, attempt = run.spark, run.path(SONGS), uuid.uuid4().hex
+    table = Folder(spark, path)
+    draft = Folder(spark, f"{path}~compacted-{attempt}")
+    retired = Folder(spark, f"{path}~retired-{attempt}")
+
     scattered = run.read(SONGS)
     write_table(scattered, COMPACT_SONGS, draft.path)
     expected, found = scattered.count(), read_table(spark, COMPACT_SONGS, draft.path).count()
     if found != expected:
-        raise RuntimeError(f"{draft.path} holds {found} rows instead of {expected}; {path} is unchanged")
-    table = Folder(spark, path)
+        raise RuntimeError(f"{draft.path} holds {found} rows, not {expected}; {path} is unchanged")
+
     table.rename(retired)
     draft.rename(table)
     spark.catalog.refreshByPath(path)

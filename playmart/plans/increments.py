@@ -5,14 +5,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.folders import join_path
 from playmart.functions.timeparts import Month, in_months, utc_year_month
 from playmart.operators import facts
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import salted_join, union_all
 from playmart.schemas import BOOLEAN, DATE, EVENT_SCHEMA, SONGPLAYS, STRING, schema_of, subset_of
-from playmart.sources.folders import join_path
-from playmart.sources.growing import AppendTable, VersionedTable
-from playmart.sources.parquet import first_unused_id, write_table
-from playmart.sources.runs import Run
+from playmart.session import no_rows
+from playmart.store.appended import AppendTable
+from playmart.store.parquet import first_unused_id, write_table
+from playmart.store.runs import Run
+from playmart.store.versioned import VersionedTable
 
 DATED_SONGPLAYS = replace(SONGPLAYS, schema=schema_of(SONGPLAYS.schema, file_date=DATE))
 
@@ -24,26 +26,32 @@ class LoadedFacts:
         self.table = AppendTable(spark, path, DATED_SONGPLAYS)
 
     def add(self, load: str, plays: DataFrame, catalog: DataFrame) -> bool:
-        """Store the facts of ``plays`` under the name ``load``. False if that load was finished before."""
+        """Store the facts of ``plays`` under the name ``load``, unless that load is finished."""
         return self.table.append(load, facts.songplays(plays, catalog, "file_date"))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-def refresh_months(run: Run, arrived: DataFrame, all_plays: DataFrame, catalog: DataFrame) -> set[Month]:
+def refresh_months(
+    run: Run, arrived: DataFrame, all_plays: DataFrame, catalog: DataFrame
+) -> set[Month]:
     """Rewrite the months of the run's facts to which the ``arrived`` plays add, and return them.
 
-    The months are built anew from ``all_plays``, which includes the arrivals, so repeating a refresh
-    doubles nothing. Their new ids lie above all stored ones. Other months keep their files. Spark
-    swaps the months in one by one, so a refresh that is stopped must be repeated.
+    The months are built anew from ``all_plays``, which includes the arrivals, so repeating a
+    refresh doubles nothing. Their new ids lie above all stored ones. Other months keep their
+    files. Spark swaps the months in one by one, so a refresh that is stopped must be repeated.
     """
-    gains = facts.counted_facts(arrived, catalog, utc_year_month("ts")).select("year", "month").distinct()
-    months = {(row.year, row.month) for row in gains.collect()}
+    gains = facts.counted_facts(arrived, catalog, utc_year_month("ts"))
+    months = {tuple(row) for row in gains.select("year", "month").distinct().collect()}
     if months:
-        first_id = first_unused_id(run.read(SONGPLAYS), SONGPLAYS)
-        rows = facts.songplays(all_plays.where(in_months("ts", months)), catalog)
-        write_table(rows, SONGPLAYS, run.path(SONGPLAYS), existing="replace_partitions", first_id=first_id)
+        write_table(
+            facts.songplays(all_plays.where(in_months("ts", months)), catalog),
+            SONGPLAYS,
+            run.path(SONGPLAYS),
+            existing="replace_partitions",
+            first_id=first_unused_id(run.read(SONGPLAYS), SONGPLAYS),
+        )
     return months
 
 
@@ -56,23 +64,29 @@ class BackfilledFacts:
     """
 
     _WAITING, _RECOVERED = 0, 1
+    _SCHEMA = schema_of(
+        subset_of(EVENT_SCHEMA, *facts.PLAY_COLUMNS),
+        song_id=STRING,
+        artist_id=STRING,
+        recovered=BOOLEAN,
+    )
 
     def __init__(self, spark: SparkSession, root: str):
-        self.facts = AppendTable(spark, join_path(root, "songplays"), SONGPLAYS)
-        schema = schema_of(subset_of(EVENT_SCHEMA, *facts.PLAY_COLUMNS), song_id=STRING, artist_id=STRING, recovered=BOOLEAN)
         slice_by = F.when(F.col("recovered"), self._RECOVERED).otherwise(self._WAITING)
-        self._plays = VersionedTable(spark, join_path(root, "waiting_plays"), schema, slice_by)
+        self.facts = AppendTable(spark, join_path(root, "songplays"), SONGPLAYS)
+        self._plays = VersionedTable(spark, join_path(root, "unmatched"), self._SCHEMA, slice_by)
 
     def start(self, plays: DataFrame, catalog: DataFrame) -> None:
         """Store the facts of ``plays``, and keep the plays that ``catalog`` does not know."""
         self.facts.append("start", facts.songplays(plays, catalog))
-        no_match = {"song_id": F.lit(None).cast("string"), "artist_id": F.lit(None).cast("string"), "recovered": F.lit(False)}
-        self._plays.replace(0, facts.unmatched(plays.select(*facts.PLAY_COLUMNS), catalog).withColumns(no_match))
+        waiting = facts.unmatched(plays.select(*facts.PLAY_COLUMNS), catalog)
+        self._plays.replace(0, union_all([no_rows(plays.sparkSession, self._SCHEMA), waiting]))
 
     def waiting(self) -> DataFrame:
         return self._plays.read([self._WAITING]).select(*facts.PLAY_COLUMNS)
 
     def _append_recovered(self) -> str:
+        """Append the latest version's recovered plays, if not done yet, and name their load."""
         version = self._plays.version()
         load = f"backfill-{version}"
         if version > 0:
@@ -80,8 +94,12 @@ class BackfilledFacts:
         return load
 
     def backfill(self, deliveries: DataFrame) -> DataFrame:
-        """Turn the waiting plays that ``deliveries`` know into facts, and return the facts added."""
+        """Turn the waiting plays that ``deliveries`` know into facts, and return those facts."""
+        if self._plays.version() < 0:
+            raise RuntimeError("there is nothing to backfill before start() has finished")
         self._append_recovered()
-        records = facts.keyed_by_text(deliveries, "song_id", "artist_id", F.lit(True).alias("recovered"))
-        self._plays.replace(self._plays.version() + 1, lookup_join(self.waiting(), records.distinct(), facts.SONG_TEXT, "left"))
+        records = facts.keyed_by_text(deliveries, "song_id", "artist_id").distinct()
+        offered = records.withColumn("recovered", F.lit(True))
+        plays = salted_join(self.waiting(), offered, facts.SONG_TEXT, "left")
+        self._plays.replace(self._plays.version() + 1, plays)
         return self.facts.read([self._append_recovered()])

@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.quality import validate_catalog, validate_events
+from playmart.folders import join_path
+from playmart.operators.joins import labelled_union
+from playmart.operators.raw_checks import validate_catalog, validate_events
 from playmart.schemas import BIGINT, CATALOG_SCHEMA, EVENT_SCHEMA, STRING, Layout, schema_of
 from playmart.session import cached, run_together
-from playmart.sources.folders import join_path
-from playmart.sources.parquet import read_table, write_table
+from playmart.store.parquet import read_table, write_table
 
 ACCEPTED_CATALOG = Layout("catalog", CATALOG_SCHEMA)
 ACCEPTED_LOG = Layout("log", EVENT_SCHEMA)
@@ -32,27 +33,22 @@ class Intake:
 
 
 def validate_inputs(song_files: DataFrame, log_lines: DataFrame, output_root: str) -> Intake:
-    """Split the raw texts into the tables ``catalog``, ``log`` and ``quarantine`` under ``output_root``.
+    """Split the raw texts into the new tables ``catalog``, ``log`` and ``quarantine``.
 
     Rejected records keep their text and place, so that they can be repaired and offered again.
-    Folders with those names must not exist yet.
     """
     spark = song_files.sparkSession
+    layouts = (ACCEPTED_CATALOG, ACCEPTED_LOG, QUARANTINE)
+    paths = [join_path(output_root, layout.name) for layout in layouts]
     accepted = F.isnull("reason")
-
-    def judged(records: DataFrame, dataset: Layout):
-        # Only rejected records need their text, so the cache holds it for no others.
-        return cached(records.withColumns({"dataset": F.lit(dataset.name), "raw_json": F.when(~accepted, F.col("raw_json"))}))
-
+    # Only rejected records need their text, so the cache holds it for no others.
+    text_if_rejected = F.when(~accepted, F.col("raw_json"))
+    records = validate_catalog(song_files.withColumn("line_no", F.lit(1).cast("long")))
     with (
-        judged(validate_catalog(song_files.withColumn("line_no", F.lit(1).cast("long"))), ACCEPTED_CATALOG) as catalog,
-        judged(validate_events(log_lines), ACCEPTED_LOG) as log,
+        cached(records.withColumn("raw_json", text_if_rejected)) as catalog,
+        cached(validate_events(log_lines).withColumn("raw_json", text_if_rejected)) as log,
     ):
-        rejected_songs, rejected_events = (rows.where(~accepted).select(*QUARANTINE.schema.names) for rows in (catalog, log))
-        tables = [
-            (ACCEPTED_CATALOG, catalog.where(accepted)),
-            (ACCEPTED_LOG, log.where(accepted)),
-            (QUARANTINE, rejected_songs.unionByName(rejected_events)),
-        ]
-        run_together(spark, [partial(write_table, rows, table, join_path(output_root, table.name)) for table, rows in tables])
-    return Intake(*(read_table(spark, table, join_path(output_root, table.name)) for table, _ in tables))
+        rejected = labelled_union("dataset", {"catalog": catalog, "log": log}).where(~accepted)
+        contents = (catalog.where(accepted), log.where(accepted), rejected)
+        run_together(spark, [partial(write_table, *job) for job in zip(contents, layouts, paths)])
+    return Intake(*(read_table(spark, layout, path) for layout, path in zip(layouts, paths)))

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,12 +11,20 @@ from playmart.operators import dimensions, facts, star
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_LAYOUTS, TIME, USERS, Layout
 from playmart.session import cached, run_together
 from playmart.sources.json_files import OnCorrupt, read_catalog, read_log
-from playmart.sources.runs import Run, new_run_id
+from playmart.store.runs import Run, new_run_id
 
 logger = logging.getLogger(__name__)
 
-_CATALOG_COLUMNS = (*SONGS.schema.names, *(f"artist_{name}" for name in dimensions.ARTIST_DETAILS))
-_PLAY_COLUMNS = (*facts.PLAY_COLUMNS, "first_name", "last_name", "gender")
+
+@dataclass(frozen=True)
+class Rebuild:
+    """The stored star, the tables just written, all five row counts and who played what first."""
+
+    run: Run
+    stored: star.Star
+    written: list[str]
+    row_counts: dict[str, int]
+    report: list[Row]
 
 
 def _store(run: Run, tables: Sequence[Layout], plays: DataFrame | None, catalog: DataFrame) -> None:
@@ -47,36 +54,30 @@ def store_star(run: Run, plays: DataFrame, catalog: DataFrame, resume: bool = Fa
     return [table.name for table in pending]
 
 
-def _parsed_catalog(spark: SparkSession, path: str, on_corrupt: OnCorrupt) -> AbstractContextManager[DataFrame]:
-    """The catalog, parsed once for all tables and gathered from the many tiny tasks that read its files."""
-    return cached(read_catalog(spark, path, on_corrupt).select(*_CATALOG_COLUMNS).hint("rebalance"))
+def parsed_catalog(spark: SparkSession, path: str, on_corrupt: OnCorrupt = "keep") -> DataFrame:
+    """What the star needs of the catalog, gathered from the many tiny tasks that read its files."""
+    records = read_catalog(spark, path, on_corrupt)
+    return records.drop("file_path", "corrupt_record", "num_songs").hint("rebalance")
 
 
-def _parsed_plays(spark: SparkSession, path: str, on_corrupt: OnCorrupt) -> AbstractContextManager[DataFrame]:
-    return cached(facts.plays(read_log(spark, path, on_corrupt)).select(*_PLAY_COLUMNS))
+def parsed_plays(spark: SparkSession, path: str, on_corrupt: OnCorrupt = "keep") -> DataFrame:
+    """What the star needs of the log."""
+    return facts.plays(read_log(spark, path, on_corrupt)).select(*facts.STAR_PLAY_COLUMNS)
 
 
 def load_catalog_files(run: Run, catalog_path: str, on_corrupt: OnCorrupt = "keep") -> None:
     """The catalog job: store ``songs`` and ``artists`` from the JSON catalog."""
-    with _parsed_catalog(run.spark, catalog_path, on_corrupt) as catalog:
+    with cached(parsed_catalog(run.spark, catalog_path, on_corrupt)) as catalog:
         _store(run, [SONGS, ARTISTS], None, catalog)
 
 
-def load_log_files(run: Run, log_path: str, catalog_path: str, on_corrupt: OnCorrupt = "keep") -> None:
-    """The activity job: store ``users``, ``time`` and ``songplays`` from the JSON log and catalog."""
-    with _parsed_plays(run.spark, log_path, on_corrupt) as plays:
-        _store(run, [USERS, TIME, SONGPLAYS], plays, read_catalog(run.spark, catalog_path, on_corrupt))
-
-
-@dataclass(frozen=True)
-class Rebuild:
-    """The stored star, the names of the tables just written, all five row counts, and who played what first."""
-
-    run: Run
-    stored: star.Star
-    written: list[str]
-    row_counts: dict[str, int]
-    report: list[Row]
+def load_log_files(
+    run: Run, log_path: str, catalog_path: str, on_corrupt: OnCorrupt = "keep"
+) -> None:
+    """The activity job: store ``users``, ``time`` and ``songplays`` from the JSON files."""
+    catalog = read_catalog(run.spark, catalog_path, on_corrupt)
+    with cached(parsed_plays(run.spark, log_path, on_corrupt)) as plays:
+        _store(run, [USERS, TIME, SONGPLAYS], plays, catalog)
 
 
 def rebuild(
@@ -90,13 +91,18 @@ def rebuild(
 ) -> Rebuild:
     """Build the whole star from the JSON files under one run id, by default the start time.
 
-    The counts and the report come from the stored files, so they also prove the writes. To go on
-    with a rebuild that stopped, pass its ``run_id`` and ``resume``.
+    Each input is parsed once. The counts and the report come from the stored files, so they also
+    prove the writes. To go on with a rebuild that stopped, pass its ``run_id`` and ``resume``.
     """
     run = Run(spark, output_root, run_id or new_run_id())
-    with _parsed_catalog(spark, catalog_path, on_corrupt) as catalog, _parsed_plays(spark, log_path, on_corrupt) as plays:
+    with (
+        cached(parsed_catalog(spark, catalog_path, on_corrupt)) as catalog,
+        cached(parsed_plays(spark, log_path, on_corrupt)) as plays,
+    ):
         written = store_star(run, plays, catalog, resume)
     stored = run.star()
-    row_counts = dict(star.row_counts(stored).collect())
-    logger.info("run %s holds %s", run.run_id, row_counts)
-    return Rebuild(run, stored, written, row_counts, star.report(stored).collect())
+    counts, report = run_together(
+        spark, [lambda: star.row_counts(stored).collect(), lambda: star.report(stored).collect()]
+    )
+    logger.info("run %s holds %s", run.run_id, dict(counts))
+    return Rebuild(run, stored, written, dict(counts), report)

@@ -1,8 +1,8 @@
-"""Dimensions with one row per key that take in later input without reading the earlier input again.
+"""Dimensions with one row per key that take in later input without rereading the earlier.
 
 Each stored row keeps what made it win, so a merge is one more aggregate over the stored rows and
-the new ones. Late, repeated or reordered input therefore gives the same table. ``change`` says what
-the last merge did to a row: ``inserted``, ``updated`` or ``unchanged``.
+the new ones. Late, repeated or reordered input therefore gives the same table. ``change`` says
+what the last merge did to a row: ``inserted``, ``updated`` or ``unchanged``.
 """
 
 from collections.abc import Sequence
@@ -15,30 +15,41 @@ from playmart.functions.predicates import none_null
 from playmart.operators.dimensions import PLAY_POSITION, SONG_DETAILS, USER_DETAILS, latest_play
 from playmart.operators.joins import lookup_join, union_all
 from playmart.schemas import DELIVERY_SCHEMA, EVENT_SCHEMA, STRING, schema_of, subset_of
-from playmart.sources.growing import VersionedTable
+from playmart.store.versioned import VersionedTable
 
 
-def _merge(table: VersionedTable, rows: DataFrame, key: str, details: Sequence[str], winner: Column) -> None:
-    """Store the next version of ``table``: for each ``key``, the struct that the aggregate ``winner`` picks."""
+def _merge(
+    table: VersionedTable, rows: DataFrame, key: str, details: Sequence[str], winner: Column
+) -> None:
+    """Store the next version: for each ``key``, the struct that the aggregate ``winner`` picks."""
     values = [name for name in table.schema.names if name not in (key, "change")]
     stored = table.read().withColumn("before", F.struct(*details))
-    contest = union_all([stored, rows.where(none_null(key))]).groupBy(key)
-    merged = contest.agg(winner.alias("winner"), F.max("before").alias("before")).select(key, *fields("winner", *values), "before")
     change = (
-        F.when(F.isnull("before"), "inserted").when(F.col("before") == F.struct(*details), "unchanged").otherwise("updated")
+        F.when(F.isnull("before"), "inserted")
+        .when(F.col("before") == F.struct(*details), "unchanged")
+        .otherwise("updated")
     )
-    table.replace(table.version() + 1, merged.withColumn("change", change))
+    merged = (
+        union_all([stored, rows.where(none_null(key))])
+        .groupBy(key)
+        .agg(winner.alias("winner"), F.max("before").alias("before"))
+        .select(key, *fields("winner", *values), "before")
+        .withColumn("change", change)
+    )
+    table.replace(table.version() + 1, merged)
 
 
 class CurrentUsers:
     """Each user with the name and level of their latest play."""
 
+    _COLUMNS = ("user_id", *USER_DETAILS, *PLAY_POSITION)
+
     def __init__(self, spark: SparkSession, path: str):
-        schema = schema_of(subset_of(EVENT_SCHEMA, "user_id", *USER_DETAILS, *PLAY_POSITION), change=STRING)
+        schema = schema_of(subset_of(EVENT_SCHEMA, *self._COLUMNS), change=STRING)
         self.table = VersionedTable(spark, path, schema)
 
     def merge(self, plays: DataFrame) -> None:
-        _merge(self.table, plays.select("user_id", *USER_DETAILS, *PLAY_POSITION), "user_id", USER_DETAILS, latest_play())
+        _merge(self.table, plays.select(*self._COLUMNS), "user_id", USER_DETAILS, latest_play())
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*PLAY_POSITION)
@@ -47,14 +58,20 @@ class CurrentUsers:
 class CurrentSongs:
     """Each song as it was last delivered. Records without ``delivered_at`` count as the oldest."""
 
+    _COLUMNS = ("song_id", *SONG_DETAILS, "delivered_at")
+
     def __init__(self, spark: SparkSession, path: str):
-        schema = schema_of(subset_of(DELIVERY_SCHEMA, "song_id", *SONG_DETAILS, "delivered_at"), change=STRING)
+        schema = schema_of(subset_of(DELIVERY_SCHEMA, *self._COLUMNS), change=STRING)
         self.table = VersionedTable(spark, path, schema)
 
     def merge(self, records: DataFrame) -> None:
-        age = -F.unix_micros("delivered_at")
-        newest = F.min(F.struct(F.isnull(age).alias("undated"), age.alias("age"), *nulls_last(*SONG_DETAILS), "delivered_at"))
-        _merge(self.table, records, "song_id", SONG_DETAILS, newest)
+        newest_first = F.struct(
+            F.isnull("delivered_at").alias("undated"),
+            (-F.unix_micros("delivered_at")).alias("age"),
+            *nulls_last(*SONG_DETAILS),
+            "delivered_at",
+        )
+        _merge(self.table, records, "song_id", SONG_DETAILS, F.min(newest_first))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -62,7 +79,7 @@ class CurrentSongs:
 
 def corrected_catalog(catalog: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``catalog`` in which the records of each song's latest delivery replace all earlier ones."""
-    latest = deliveries.where(none_null("song_id")).groupBy("song_id").agg(F.max("delivered_at").alias("delivered_at"))
+    latest = deliveries.groupBy("song_id").agg(F.max("delivered_at").alias("delivered_at"))
     current = lookup_join(deliveries, latest, ["song_id", "delivered_at"], "left_semi")
     untouched = lookup_join(catalog, latest.select("song_id"), ["song_id"], "left_anti")
     return untouched.unionByName(current.select(*catalog.columns))

@@ -1,5 +1,5 @@
-"""Ready-made queries. Each takes a session and a folder of input tables, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a folder of input tables, and gives a DataFrame.
 
-Those that store tables do so in a new scratch folder under ``spark.checkpoint.dir`` and return what
-they read back. To keep tables for good, call the jobs in ``playmart.plans`` with a path.
+Those that store tables do so in a new scratch folder under ``spark.checkpoint.dir`` and return
+what they read back. To keep tables for good, call the jobs in ``playmart.plans`` with a path.
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.analytics import sketches
-from playmart.models import forecast, propensity, segments, tastes
+from playmart.models import communities, forecast, propensity, recommendations, segments
 from playmart.session import materialize
 from playmart.sources.tables import load_catalog, load_log, load_plays
 
@@ -14,7 +14,7 @@ def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct listeners and songs per day, week, month and overall, from stored daily sketches."""
+    """Listeners and songs per day, week, month and overall, from stored daily sketches."""
     return sketches.reach_by_period(materialize(sketches.daily_reach(load_plays(spark, data_dir))))
 
 
@@ -24,27 +24,30 @@ def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songs with a thousandth or more of all plays, which are the hot keys of the catalog join."""
+    """The songs with a thousandth or more of all plays: the hot keys of the catalog join."""
     return sketches.heavy_songs(load_plays(spark, data_dir))
 
 
 def artist_taste_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre-like communities of artists, found from the listeners they share."""
-    return tastes.artist_communities(load_plays(spark, data_dir), load_catalog(spark, data_dir))
+    return communities.artist_communities(
+        load_plays(spark, data_dir), load_catalog(spark, data_dir)
+    )
 
 
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unheard songs for each listener, learned from all but the last two weeks."""
-    return tastes.recommend(load_plays(spark, data_dir), load_catalog(spark, data_dir)).songs
+    plays, catalog = load_plays(spark, data_dir), load_catalog(spark, data_dir)
+    return recommendations.recommend(plays, catalog).songs
 
 
 def listener_churn_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listener's predicted chance of silence in the last four weeks, next to what happened."""
+    """Each listener's predicted chance of silence in the last four weeks, and the outcome."""
     return propensity.churn(load_plays(spark, data_dir)).scores
 
 
 def upgrade_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each free listener's predicted chance of paying in the last four weeks, next to what happened."""
+    """Each free listener's predicted chance of paying in the last four weeks, and the outcome."""
     return propensity.upgrade(load_log(spark, data_dir)).scores
 
 

@@ -58,4 +58,6 @@ def song_skip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of songs that share at least five sessions, and by how much that exceeds chance."""
-    return similarity.songs_played_together(load_plays(spark, data_dir), load_catalog(spark, data_dir))
+    return similarity.songs_played_together(
+        load_plays(spark, data_dir), load_catalog(spark, data_dir)
+    )

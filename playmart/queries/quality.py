@@ -2,65 +2,74 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.operators import matching, quality
+from playmart.operators import log_checks, matching, raw_checks, star_checks
+from playmart.operators.facts import PLAY_KEY, SONG_TEXT
 from playmart.operators.joins import labelled_union
 from playmart.plans.intake import validate_inputs
 from playmart.session import scratch_folder
 from playmart.sources.json_records import CATALOG_FIELDS, EVENT_FIELDS, parse_catalog
-from playmart.sources.tables import load_catalog, load_log, load_log_lines, load_plays, load_song_files
+from playmart.sources.tables import (
+    load_catalog,
+    load_log,
+    load_log_lines,
+    load_plays,
+    load_song_files,
+)
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records that validation sets aside, each with its place and the reason."""
     root = scratch_folder(spark, "intake")
-    return validate_inputs(load_song_files(spark, data_dir), load_log_lines(spark, data_dir), root).quarantine
+    song_files, log_lines = load_song_files(spark, data_dir), load_log_lines(spark, data_dir)
+    return validate_inputs(song_files, log_lines, root).quarantine
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each log file, where its lines end up on the way to the facts."""
-    return quality.reconcile(load_log_lines(spark, data_dir), parse_catalog(load_song_files(spark, data_dir)))
+    catalog = parse_catalog(load_song_files(spark, data_dir))
+    return raw_checks.reconcile(load_log_lines(spark, data_dir), catalog)
 
 
 def dedupe_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without the events that were written twice or sent again."""
-    return quality.dedupe_events(load_log(spark, data_dir))
+    return log_checks.dedupe_events(load_log(spark, data_dir))
 
 
 def log_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps and variety in every field of the log, for plays and for other events."""
-    return quality.profile_fields(load_log(spark, data_dir))
+    return log_checks.profile_fields(load_log(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events reach the daily files, and so how far back a load must look."""
-    return quality.lateness(load_log(spark, data_dir))
+    return log_checks.lateness(load_log(spark, data_dir))
 
 
 def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's events against the usual number for its weekday, to catch missing or doubled files."""
-    return quality.daily_volume(load_log(spark, data_dir))
+    """Each day's events against the usual for its weekday, to catch missing or doubled files."""
+    return log_checks.daily_volume(load_log(spark, data_dir))
 
 
 def lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events never reached the log, from the holes in each session's numbering."""
-    return quality.lost_events(load_log(spark, data_dir))
+    return log_checks.lost_events(load_log(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types in the raw JSON that the declared schemas do not provide for."""
-    catalog = quality.schema_drift(load_song_files(spark, data_dir), CATALOG_FIELDS)
-    log = quality.schema_drift(load_log_lines(spark, data_dir), EVENT_FIELDS)
+    catalog = raw_checks.schema_drift(load_song_files(spark, data_dir), CATALOG_FIELDS)
+    log = raw_checks.schema_drift(load_log_lines(spark, data_dir), EVENT_FIELDS)
     return labelled_union("dataset", {"catalog": catalog, "log": log})
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a join to each dimension would drop or multiply facts."""
-    return quality.audit_star(load_plays(spark, data_dir), load_catalog(spark, data_dir))
+    return star_checks.audit_star(load_plays(spark, data_dir), load_catalog(spark, data_dir))
 
 
 def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that never become a fact, and why."""
-    plays = load_plays(spark, data_dir).select("user_id", "session_id", "item_in_session", "ts", "artist", "song")
+    plays = load_plays(spark, data_dir).select(*PLAY_KEY, *SONG_TEXT)
     return matching.unmatched_with_reason(plays, load_catalog(spark, data_dir))
 
 

@@ -26,8 +26,9 @@ def songplays_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songplays_report_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who played what: the 20 earliest facts, each once, whether or not they start on a whole second."""
-    return star.report(star.build_unique_star(load_plays(spark, data_dir), load_catalog(spark, data_dir)), exact_time=False)
+    """Who played what: the 20 earliest facts, each once, on a whole second or not."""
+    tables = star.build_unique_star(load_plays(spark, data_dir), load_catalog(spark, data_dir))
+    return star.report(tables, exact_time=False)
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,9 @@ def count_table(spark: SparkSession, data_dir: str, table: str = "songplays") ->
     return star.row_count(table, _star(spark, data_dir).tables()[table])
 
 
-def sql_over_star(spark: SparkSession, data_dir: str, statement: str = DECADES_BY_LEVEL) -> DataFrame:
+def sql_over_star(
+    spark: SparkSession, data_dir: str, statement: str = DECADES_BY_LEVEL
+) -> DataFrame:
     """Any SQL over the five tables; by default, which release decades each level listens to."""
     return _star(spark, data_dir).sql(statement)
 
@@ -64,22 +67,26 @@ def top_k_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_fact_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact with every name and gender under which its user has a row."""
     tables = _star(spark, data_dir)
-    return star.join_users(tables.songplays.select(*FACT_COLUMNS), tables.users, "first_name", "last_name", "gender")
+    facts = tables.songplays.select(*FACT_COLUMNS)
+    return star.join_users(facts, tables.users, "first_name", "last_name", "gender")
 
 
 def join_fact_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact with the title, release year and duration of every row of its song."""
     tables = _star(spark, data_dir)
-    return star.join_songs(tables.songplays.select(*FACT_COLUMNS), tables.songs, "title", "year", "duration")
+    facts = tables.songplays.select(*FACT_COLUMNS)
+    return star.join_songs(facts, tables.songs, "title", "year", "duration")
 
 
 def join_fact_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact with the name in every row of its artist."""
     tables = _star(spark, data_dir)
-    return star.join_artists(tables.songplays.select("start_time", "user_id", "artist_id"), tables.artists, "name")
+    facts = tables.songplays.select("start_time", "user_id", "artist_id")
+    return star.join_artists(facts, tables.artists, "name")
 
 
 def join_fact_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact that starts on a whole second, with the calendar parts of that second."""
     tables = _star(spark, data_dir)
-    return star.join_time(tables.songplays.select(*FACT_COLUMNS), tables.time, *tables.time.drop("start_time").columns)
+    facts = tables.songplays.select(*FACT_COLUMNS)
+    return star.join_time(facts, tables.time, "hour", "day", "week", "month", "year", "weekday")

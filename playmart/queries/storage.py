@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from playmart.operators import dimensions, facts
 from playmart.operators.joins import labelled_union
-from playmart.operators.quality import diff_facts
 from playmart.operators.star import row_counts
+from playmart.operators.star_checks import diff_facts
 from playmart.plans.compaction import compact_songs
 from playmart.plans.rebuild import store_star
 from playmart.plans.upserts import corrected_catalog
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Layout
 from playmart.session import run_together, scratch_folder
-from playmart.sources.runs import Run, finished_runs, new_run_id
 from playmart.sources.tables import load_catalog, load_deliveries, load_plays
+from playmart.store.runs import Run, finished_runs, new_run_id
 
 
 def run_holding(table: Layout, rows: DataFrame) -> Run:
@@ -29,6 +29,11 @@ def delivered_before(plays: DataFrame, date: str) -> DataFrame:
     return plays.where(F.col("file_date") < F.lit(date).cast("date"))
 
 
+def delivered_from(plays: DataFrame, date: str) -> DataFrame:
+    """The plays that the daily files brought on ``date`` or later."""
+    return plays.where(F.col("file_date") >= F.lit(date).cast("date"))
+
+
 def sink_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs dimension, stored by year and artist."""
     return run_holding(SONGS, dimensions.songs(load_catalog(spark, data_dir))).read(SONGS)
@@ -50,7 +55,8 @@ def time_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_with_facts(spark: SparkSession, data_dir: str) -> Run:
-    return run_holding(SONGPLAYS, facts.songplays(load_plays(spark, data_dir), load_catalog(spark, data_dir)))
+    plays, catalog = load_plays(spark, data_dir), load_catalog(spark, data_dir)
+    return run_holding(SONGPLAYS, facts.songplays(plays, catalog))
 
 
 def songplays_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +64,9 @@ def songplays_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_with_facts(spark, data_dir).read(SONGPLAYS)
 
 
-def read_stored_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 12) -> DataFrame:
+def read_stored_month(
+    spark: SparkSession, data_dir: str, year: int = 2024, month: int = 12
+) -> DataFrame:
     """One month of the stored facts, read without opening the files of any other."""
     return _run_with_facts(spark, data_dir).read_month(SONGPLAYS, year, month)
 
@@ -70,23 +78,32 @@ def compact_songs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.read(SONGS)
 
 
-def versioned_runs(spark: SparkSession, data_dir: str, early: str = "2024-12-01", late: str = "2025-02-01") -> DataFrame:
-    """The row counts of two runs under one root: one as of ``early``, which is then repeated, and one of everything."""
+def versioned_runs(
+    spark: SparkSession, data_dir: str, early: str = "2024-12-01", late: str = "2025-02-01"
+) -> DataFrame:
+    """The row counts of two runs under one root, after the earlier one has been repeated.
+
+    The runs are named after their dates. The early one has the files from before its date, and
+    the late one has all.
+    """
     root = scratch_folder(spark, "runs")
     plays, catalog = load_plays(spark, data_dir), load_catalog(spark, data_dir)
     early_run, late_run = (Run(spark, root, f"{date}-00-00-00-000000") for date in (early, late))
     store_star(early_run, delivered_before(plays, early), catalog)
     store_star(late_run, plays, catalog)
     store_star(early_run, delivered_before(plays, early), catalog)
-    return labelled_union("run_id", {run.run_id: row_counts(run.star()) for run in finished_runs(spark, root)})
+    counts = {run.run_id: row_counts(run.star()) for run in finished_runs(spark, root)}
+    return labelled_union("run_id", counts)
 
 
 def run_diff(spark: SparkSession, data_dir: str, old_as_of: str = "2025-01-01") -> DataFrame:
-    """How the facts changed per month between an old run and one with all plays and all catalog corrections."""
+    """How the facts changed per month from an old run to one with all plays and corrections."""
     root = scratch_folder(spark, "runs")
     plays, catalog = load_plays(spark, data_dir), load_catalog(spark, data_dir)
     old, new = Run(spark, root, "old"), Run(spark, root, "new")
     old_facts = facts.songplays(delivered_before(plays, old_as_of), catalog)
     new_facts = facts.songplays(plays, corrected_catalog(catalog, load_deliveries(spark, data_dir)))
-    run_together(spark, [lambda: old.write(SONGPLAYS, old_facts), lambda: new.write(SONGPLAYS, new_facts)])
+    run_together(
+        spark, [lambda: old.write(SONGPLAYS, old_facts), lambda: new.write(SONGPLAYS, new_facts)]
+    )
     return diff_facts(old.read(SONGPLAYS), new.read(SONGPLAYS))

@@ -7,8 +7,6 @@ from playmart.operators.sequences import sort_across_tasks
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Layout
 from playmart.sources.tables import load_catalog, load_deliveries, load_log, load_plays
 
-_PLAY_KEY = ("user_id", "session_id", "item_in_session", "ts")
-
 
 def filter_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that are song plays, with all their columns."""
@@ -17,12 +15,13 @@ def filter_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play with its timestamp, the same as text, and its calendar parts, all in UTC."""
-    return facts.with_time(load_plays(spark, data_dir).select(*_PLAY_KEY))
+    return facts.with_time(load_plays(spark, data_dir).select(*facts.PLAY_KEY))
 
 
 def join_plays_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each play with the song and artist id of every catalog record that has its artist and title."""
-    return facts.match(load_plays(spark, data_dir).select(*_PLAY_KEY, *facts.SONG_TEXT), load_catalog(spark, data_dir))
+    """Each play with the ids of every catalog record that has its artist and title."""
+    plays = load_plays(spark, data_dir).select(*facts.PLAY_KEY, *facts.SONG_TEXT)
+    return facts.match(plays, load_catalog(spark, data_dir))
 
 
 def songs_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,9 @@ def artists_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.artists(load_catalog(spark, data_dir))
 
 
-def time_table_local_zone(spark: SparkSession, data_dir: str, zone: str = "America/New_York") -> DataFrame:
+def time_table_local_zone(
+    spark: SparkSession, data_dir: str, zone: str = "America/New_York"
+) -> DataFrame:
     """The time dimension on the clocks of a named zone, daylight saving included."""
     return dimensions.time(load_plays(spark, data_dir), zone)
 

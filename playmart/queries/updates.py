@@ -3,33 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import total
 from playmart.operators import facts
 from playmart.operators.joins import union_all
 from playmart.plans.increments import BackfilledFacts, LoadedFacts, refresh_months
 from playmart.plans.upserts import CurrentSongs, CurrentUsers
-from playmart.queries.storage import delivered_before, run_holding
+from playmart.queries.storage import delivered_before, delivered_from, run_holding
 from playmart.schemas import SONGPLAYS
 from playmart.session import materialize, scratch_folder
 from playmart.sources.tables import load_catalog, load_deliveries, load_log, load_plays
 
 
-def _delivered_from(plays: DataFrame, date: str) -> DataFrame:
-    return plays.where(F.col("file_date") >= F.lit(date).cast("date"))
-
-
 def songplays_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts, loaded one month of daily files at a time. The last load is offered twice and stored once."""
+    """The facts, loaded a month of files at a time. The last load is offered twice, stored once."""
     log, catalog = load_log(spark, data_dir), load_catalog(spark, data_dir)
     table = LoadedFacts(spark, scratch_folder(spark, "songplays"))
-    months = sorted(row[0] for row in log.select(F.trunc("file_date", "month")).distinct().collect())
+    first_days = log.select(F.trunc("file_date", "month")).distinct().collect()
+    months = sorted(row[0] for row in first_days)
     for month in months + months[-1:]:
         delivered = log.where(F.col("file_date").between(month, F.last_day(F.lit(month))))
         table.add(f"{month:%Y-%m}", facts.plays(delivered), catalog)
     return table.read()
 
 
-def songplays_partition_refresh(spark: SparkSession, data_dir: str, late_from: str = "2025-01-01") -> DataFrame:
-    """Each month of the stored facts before and after the files from ``late_from`` on, and whether it was rewritten."""
+def songplays_partition_refresh(
+    spark: SparkSession, data_dir: str, late_from: str = "2025-01-01"
+) -> DataFrame:
+    """Each month's stored facts before and after the late files, and whether it was rewritten."""
     plays, catalog = load_plays(spark, data_dir), load_catalog(spark, data_dir)
     run = run_holding(SONGPLAYS, facts.songplays(delivered_before(plays, late_from), catalog))
 
@@ -37,20 +37,24 @@ def songplays_partition_refresh(spark: SparkSession, data_dir: str, late_from: s
         return run.read(SONGPLAYS).groupBy("year", "month").agg(F.count("*").alias(name))
 
     before = materialize(counted("rows_before"))
-    months = refresh_months(run, _delivered_from(plays, late_from), plays, catalog)
+    months = refresh_months(run, delivered_from(plays, late_from), plays, catalog)
     replaced = F.lit(False)
     for year, month in months:
         replaced |= F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month)
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_before", "rows_after")]
-    return union_all([before, counted("rows_after")]).groupBy("year", "month").agg(*totals).withColumn("replaced", replaced)
+    return (
+        union_all([before, counted("rows_after")])
+        .groupBy("year", "month")
+        .agg(total("rows_before").alias("rows_before"), total("rows_after").alias("rows_after"))
+        .withColumn("replaced", replaced)
+    )
 
 
 def users_upsert(spark: SparkSession, data_dir: str, late_from: str = "2025-01-01") -> DataFrame:
-    """One row per user after the files from ``late_from`` on are merged in, and what that merge changed."""
+    """One row per user after the late files are merged in, and what that merge changed."""
     plays = load_plays(spark, data_dir)
     users = CurrentUsers(spark, scratch_folder(spark, "users"))
     users.merge(delivered_before(plays, late_from))
-    users.merge(_delivered_from(plays, late_from))
+    users.merge(delivered_from(plays, late_from))
     return users.read()
 
 
@@ -63,7 +67,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songplays_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that are recovered from unmatched plays once later deliveries supply their songs."""
+    """The facts recovered from unmatched plays once later deliveries supply their songs."""
     table = BackfilledFacts(spark, scratch_folder(spark, "songplays"))
     table.start(load_plays(spark, data_dir), load_catalog(spark, data_dir))
     return table.backfill(load_deliveries(spark, data_dir)).drop("year", "month")

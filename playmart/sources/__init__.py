@@ -1 +1 @@
-"""Reading JSON and Parquet inputs, and storing tables."""
+"""Reading the inputs: JSON files, raw JSON text and Parquet tables."""

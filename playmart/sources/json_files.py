@@ -1,7 +1,8 @@
 """Readers for the JSON files of the catalog and the log.
 
 A ``path`` is a folder, whose ``*.json`` files are read at any depth, or a pattern such as
-``log_data/*/*/*.json``. Any Hadoop-compatible URI will do.
+``song_data/*/*/*/*.json``, ``log_data/*/*/*.json`` or ``log_data/*.json``. Any Hadoop-compatible
+URI will do.
 """
 
 import re
@@ -11,8 +12,8 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.folders import Folder
 from playmart.functions.text import is_blank
-from playmart.sources.folders import Folder
 from playmart.sources.json_records import parse_catalog, parse_events
 
 OnCorrupt = Literal["keep", "drop", "fail"]
@@ -31,9 +32,11 @@ def _listing(path: str) -> tuple[str, dict[str, str]]:
 
 
 def _texts(files: DataFrame, content: str = "value") -> DataFrame:
-    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    texts = files.select(file_path.alias("file_path"), F.col(content).cast("string").alias("raw_json"))
-    return texts.where(~is_blank("raw_json"))
+    # Spark gives the path as a URI, in which a plus is a plus and not a space.
+    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return files.select(
+        F.url_decode(uri).alias("file_path"), F.col(content).cast("string").alias("raw_json")
+    ).where(~is_blank("raw_json"))
 
 
 def read_texts(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
@@ -55,19 +58,21 @@ def _settle(records: DataFrame, on_corrupt: OnCorrupt) -> DataFrame:
         records = records.where(F.assert_true(sound, complaint).isNull())
     elif on_corrupt != "keep":
         raise ValueError(f"on_corrupt must be 'keep', 'drop' or 'fail', not {on_corrupt!r}")
-    return records.withColumn("corrupt_record", F.when(~sound, F.col("raw_json"))).drop("raw_json", "fault")
+    corrupt_record = F.when(~sound, F.col("raw_json"))
+    return records.withColumn("corrupt_record", corrupt_record).drop("raw_json", "fault")
 
 
 def read_catalog(
-    spark: SparkSession, path: str, on_corrupt: OnCorrupt = "keep", one_record_per_file: bool = True
+    spark: SparkSession, path: str, on_corrupt: OnCorrupt = "keep", json_lines: bool = False
 ) -> DataFrame:
     """The catalog columns, between ``file_path`` and ``corrupt_record``.
 
     ``corrupt_record`` holds the text of a record that is malformed or has a value of the wrong
-    type; ``on_corrupt`` says whether to keep such records, drop them or fail the job. Set
-    ``one_record_per_file`` to false for a catalog delivered as JSON Lines.
+    type; ``on_corrupt`` says whether to keep such records, drop them or fail the job. Each file
+    is one record, or with ``json_lines`` each line.
     """
-    return _settle(parse_catalog(read_texts(spark, path, one_record_per_file)), on_corrupt)
+    texts = read_texts(spark, path, whole_files=not json_lines)
+    return _settle(parse_catalog(texts), on_corrupt)
 
 
 def read_log(spark: SparkSession, path: str, on_corrupt: OnCorrupt = "keep") -> DataFrame:
@@ -76,18 +81,21 @@ def read_log(spark: SparkSession, path: str, on_corrupt: OnCorrupt = "keep") ->
 
 
 def stream_log(
-    spark: SparkSession, path: str, on_corrupt: OnCorrupt = "keep", max_bytes_per_batch: int = 64 * 2**30
+    spark: SparkSession, path: str, on_corrupt: OnCorrupt = "keep", batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
-    """The rows of ``read_log`` as a stream that picks up files as they land, however late."""
+    """The rows of ``read_log`` as a stream that picks up files as they land."""
     listed, options = _listing(path)
-    reader = spark.readStream.options(**options, maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
+    # By default Spark would pass over a file whose date is a week older than the newest.
+    reader = spark.readStream.options(
+        **options, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
+    )
     return _settle(parse_events(_texts(reader.text(listed))), on_corrupt)
 
 
 def relative_path(spark: SparkSession, root: str) -> Column:
     """``file_path`` without the leading ``root``."""
-    prefix = re.escape(unquote(urlsplit(Folder(spark, root).uri()).path).rstrip("/"))
-    return F.regexp_replace("file_path", f"^.*?{prefix}/", "")
+    prefix = unquote(urlsplit(Folder(spark, root).uri()).path).rstrip("/")
+    return F.regexp_replace("file_path", f"^.*?{re.escape(prefix)}/", "")
 
 
 def file_name() -> Column:

@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, VariantType
 
 from playmart.functions.text import is_blank
-from playmart.schemas import BOOLEAN, CATALOG_SCHEMA, EVENT_JSON_NAMES, EVENT_SCHEMA, STRING, schema_of
-
+from playmart.schemas import (
+    BOOLEAN,
+    CATALOG_SCHEMA,
+    EVENT_JSON_NAMES,
+    EVENT_SCHEMA,
+    STRING,
+    schema_of,
+)
+
+# What can be wrong with a text.
 BLANK = "blank"
 MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
@@ -23,7 +31,9 @@ OVERSIZED = "oversized integer"
 
 # The declared fields under their JSON names.
 CATALOG_FIELDS = {field.name: field.dataType for field in CATALOG_SCHEMA}
-EVENT_FIELDS = {EVENT_JSON_NAMES.get(field.name, field.name): field.dataType for field in EVENT_SCHEMA}
+EVENT_FIELDS = {
+    EVENT_JSON_NAMES.get(field.name, field.name): field.dataType for field in EVENT_SCHEMA
+}
 
 _PRINTED_DOUBLE = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
 _STRICT_JSON = {
@@ -44,9 +54,7 @@ def _parse_enveloped(**record: DataType) -> Column:
 
 
 def _with_record(texts: DataFrame, record_type: DataType) -> DataFrame:
-    """Add ``record``, null unless the text is one JSON object, and ``fault``, null if it is sound."""
-    # A generator keeps later filters from being pushed down, where each would parse the text again.
-    parsed = texts.select("*", F.inline(F.array(_parse_enveloped(record=record_type))))
+    """Add ``record``, null unless the text is one JSON object, and ``fault``, null if sound."""
     # Only the few texts with an error are parsed a second time, for their syntax alone.
     fault = (
         F.when(is_blank("raw_json"), BLANK)
@@ -56,12 +64,17 @@ def _with_record(texts: DataFrame, record_type: DataType) -> DataFrame:
         .otherwise(MALFORMED)
     )
     is_object = F.isnull("fault") | (F.col("fault") == WRONG_TYPE)
-    judged = parsed.select(*texts.columns, "record", F.explode(F.array(fault)).alias("fault"))
-    return judged.withColumn("record", F.when(is_object, F.col("record")))
+    # Generators of one row keep later filters from being pushed below the parser, where each
+    # would parse the text again.
+    return (
+        texts.select("*", F.inline(F.array(_parse_enveloped(record=record_type))))
+        .select(*texts.columns, "record", F.explode(F.array(fault)).alias("fault"))
+        .withColumn("record", F.when(is_object, F.col("record")))
+    )
 
 
 def _value(json_name: str, kind: DataType) -> Column:
-    """A field of ``record``. A bare fraction in a text field keeps its spelling, which the parser would change."""
+    """A field of ``record``. The parser respells bare fractions in text fields; this undoes it."""
     value = F.col(f"record.{json_name}")
     if kind != STRING:
         return value
@@ -69,9 +82,9 @@ def _value(json_name: str, kind: DataType) -> Column:
     return F.when(value.rlike(_PRINTED_DOUBLE) & (as_written != ""), as_written).otherwise(value)
 
 
-def _parse(texts: DataFrame, names: Sequence[str], json_fields: Mapping[str, DataType]) -> DataFrame:
-    values = [_value(*field).alias(name) for name, field in zip(names, json_fields.items())]
-    return _with_record(texts, schema_of(**json_fields)).select(*texts.columns, *values, "fault")
+def _parse(texts: DataFrame, names: Sequence[str], fields: Mapping[str, DataType]) -> DataFrame:
+    values = [_value(*field).alias(name) for name, field in zip(names, fields.items())]
+    return _with_record(texts, schema_of(**fields)).select(*texts.columns, *values, "fault")
 
 
 def parse_catalog(texts: DataFrame) -> DataFrame:
@@ -89,11 +102,13 @@ def parse_events(texts: DataFrame) -> DataFrame:
 
 def _json_type(value: Column) -> Column:
     kind = F.schema_of_variant(value)
+    string_type = F.when(value.cast("string") == "", EMPTY_STRING).otherwise("string")
+    is_decimal = kind.startswith("DECIMAL")
     return (
-        F.when(kind == "STRING", F.when(value.cast("string") == "", EMPTY_STRING).otherwise("string"))
+        F.when(kind == "STRING", string_type)
         .when(kind == "BIGINT", "bigint")
-        .when(kind.startswith("DECIMAL") & kind.rlike(r"\((19|[23].),0\)"), OVERSIZED)
-        .when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), "double")
+        .when(is_decimal & kind.rlike(r"\((19|[23].),0\)"), OVERSIZED)
+        .when(is_decimal | (kind == "DOUBLE"), "double")
         .when(kind == "BOOLEAN", "boolean")
         .when(kind.startswith("OBJECT"), "struct")
         .when(kind.startswith("ARRAY"), "array")
@@ -101,19 +116,23 @@ def _json_type(value: Column) -> Column:
 
 
 def typed_values(texts: DataFrame) -> DataFrame:
-    """One row per top-level ``field`` of each text, with the ``type`` of its value; null for a null.
+    """One row per top-level ``field`` of each text, with the ``type`` of its value, if not null.
 
     A text that is not one JSON object shows up as a null in the field ``_corrupt_record``.
     """
     records = _with_record(texts.where(~is_blank("raw_json")), MapType(STRING, VariantType()))
     corrupt = F.create_map(F.lit("_corrupt_record"), F.lit(None).cast("variant"))
-    values = records.select(*texts.columns, F.explode(F.coalesce("record", corrupt)).alias("field", "value"))
-    return values.select(*texts.columns, "field", _json_type(F.col("value")).alias("type"))
+    entries = F.explode(F.coalesce("record", corrupt)).alias("field", "value")
+    return records.select(*texts.columns, entries).select(
+        *texts.columns, "field", _json_type(F.col("value")).alias("type")
+    )
 
 
 def infer_fields(texts: DataFrame) -> DataFrame:
-    """Each ``field`` with the ``data_type`` that holds all its values. Nulls and empty strings fit any."""
-    seen = typed_values(texts).select("field", F.nullif("type", F.lit(EMPTY_STRING)).alias("type")).distinct()
+    """Each ``field`` with the ``data_type`` that holds all its values.
+
+    Nulls and empty strings fit any type.
+    """
     types = F.col("types")
     all_numbers = F.forall(types, lambda kind: kind.isin("bigint", OVERSIZED, "double"))
     data_type = (
@@ -121,5 +140,11 @@ def infer_fields(texts: DataFrame) -> DataFrame:
         .when((F.size(types) == 1) & ~F.array_contains(types, OVERSIZED), types[0])
         .otherwise("string")
     )
-    fields = seen.groupBy("field").agg(F.collect_set("type").alias("types"))
-    return fields.select("field", data_type.alias("data_type"))
+    return (
+        typed_values(texts)
+        .select("field", "type")
+        .distinct()
+        .groupBy("field")
+        .agg(F.collect_set(F.nullif("type", F.lit(EMPTY_STRING))).alias("types"))
+        .select("field", data_type.alias("data_type"))
+    )

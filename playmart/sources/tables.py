@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playmart.folders import join_path
 from playmart.functions.predicates import is_play
-from playmart.schemas import CATALOG_SCHEMA, DELIVERY_SCHEMA, LOG_SCHEMA, RAW_FILE_SCHEMA, RAW_LINE_SCHEMA
-from playmart.sources.folders import join_path
+from playmart.schemas import (
+    CATALOG_SCHEMA,
+    DELIVERY_SCHEMA,
+    LOG_SCHEMA,
+    RAW_FILE_SCHEMA,
+    RAW_LINE_SCHEMA,
+)
 
 
 def _load(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:

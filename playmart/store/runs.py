@@ -7,10 +7,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.folders import Folder, join_path
 from playmart.operators.star import Star
 from playmart.schemas import STAR_LAYOUTS, Layout
-from playmart.sources.folders import Folder, join_path
-from playmart.sources.parquet import read_table, write_table
+from playmart.store.parquet import read_table, write_table
 
 # The names that consumers of the stored tables rely on.
 RUN_ID_FORMAT = "%Y-%m-%d-%H-%M-%S-%f"
@@ -34,7 +34,7 @@ class Run:
 
     def __post_init__(self):
         if not re.fullmatch(_RUN_ID, self.run_id):
-            raise ValueError(f"a run id holds only letters, digits, '.', '_' and '-', not {self.run_id!r}")
+            raise ValueError(f"run id {self.run_id!r} may hold only letters, digits and . _ -")
 
     def path(self, table: Layout) -> str:
         return join_path(self.root, TABLE_FOLDER.format(table=table.name, run_id=self.run_id))
@@ -62,7 +62,7 @@ class Run:
 
 def finished_runs(spark: SparkSession, root: str) -> list[Run]:
     """The runs under ``root`` that have all five tables, in the order of their ids."""
-    pattern = re.compile(rf"[a-z]+_table\.parquet_({_RUN_ID})")
-    run_ids = {found[1] for name in Folder(spark, root).names() if (found := pattern.fullmatch(name))}
-    runs = [Run(spark, root, run_id) for run_id in sorted(run_ids)]
+    pattern = re.compile(TABLE_FOLDER.format(table="[a-z]+", run_id=f"({_RUN_ID})"))
+    found = filter(None, map(pattern.fullmatch, Folder(spark, root).names()))
+    runs = [Run(spark, root, run_id) for run_id in sorted({match[1] for match in found})]
     return [run for run in runs if all(run.has(table) for table in STAR_LAYOUTS)]

@@ -1,8 +1,8 @@
 """What all streaming jobs share.
 
-Events can arrive weeks late and none may be dropped, so no job sets a watermark. A job whose state
-is one row per user or per hour keeps it in Spark's state store. One whose state would grow with
-every play keeps it in its stored tables instead, and reads only the days that a batch touches.
+Events can arrive weeks late and none may be dropped, so no job sets a watermark, and Spark's
+state store could never let go of anything. Only the job whose state is one row per user keeps it
+there. The others keep theirs in their stored tables, and read only the part that a batch touches.
 
 Spark offers a batch again, under the same number, if it stopped before noting it as done. The
 stored tables skip a number they have seen, which makes every job exactly-once.
@@ -10,12 +10,23 @@ stored tables skip a number they have seen, which makes every job exactly-once.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.folders import join_path
 from playmart.session import cached
-from playmart.sources.folders import join_path
+
+
+def periods_in(batch: DataFrame, period: Column) -> set[int | None]:
+    """The days, weeks or months that a batch touches."""
+    return {row[0] for row in batch.select(period).distinct().collect()}
+
+
+def is_among(period: Column, periods: set[int | None]) -> Column:
+    """A filter on a stored table's partitions, in which null is a period like any other."""
+    listed = period.isin([number for number in periods if number is not None])
+    return listed | period.isNull() if None in periods else listed
 
 
 class StreamJob(ABC):
@@ -45,12 +56,18 @@ class StreamJob(ABC):
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume from the checkpoint.
 
-        With ``every``, such as ``"5 minutes"``, the job runs until it is stopped. Without, it ends
+        With ``every``, such as ``"1 hour"``, the job runs until it is stopped. Without, it ends
         when it has stored all that has arrived.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(events).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", self.path("_checkpoint")).foreachBatch(self._on_batch).start()
+        return (
+            self.prepare(events)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", self.path("_checkpoint"))
+            .trigger(**trigger)
+            .foreachBatch(self._on_batch)
+            .start()
+        )
 
     def catch_up(self, events: DataFrame) -> None:
         """Store all that has arrived, and stop."""

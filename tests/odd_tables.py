@@ -1,4 +1,4 @@
-"""Small input tables, made up for the tests, that are full of nulls, ties, copies and impossible values."""
+"""Small input tables, made up for the tests, full of nulls, ties, copies and impossible values."""
 
 import json
 import random
@@ -9,7 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from playmart.schemas import CATALOG_SCHEMA, DELIVERY_SCHEMA, EVENT_JSON_NAMES, LOG_SCHEMA, RAW_FILE_SCHEMA, RAW_LINE_SCHEMA
+from playmart.schemas import (
+    CATALOG_SCHEMA,
+    DELIVERY_SCHEMA,
+    EVENT_JSON_NAMES,
+    LOG_SCHEMA,
+    RAW_FILE_SCHEMA,
+    RAW_LINE_SCHEMA,
+)
 
 SCHEMAS = {
     "log_data": LOG_SCHEMA,
@@ -20,9 +27,11 @@ SCHEMAS = {
 }
 
 NAN, INF = float("nan"), float("inf")
-ARTISTS = ["Alba", "ALBA", " alba ", "Bo  Bo", "bo bo", "Čeněk", "D/E=F", "", None] + [f"Act {n}" for n in range(12)]
+ARTISTS = ["Alba", "ALBA", " alba ", "Bo  Bo", "bo bo", "Čeněk", "D/E=F", "", None] + [
+    f"Act {n}" for n in range(12)
+]
 TITLES = ["One", "one", "Onne", "Two 🎵", "Two", "a", "", None]
-# Around the end of daylight saving in America, a New Year, a month's end and the start of daylight saving.
+# Around both changes of the clocks in America, a month's end and a New Year.
 MOMENTS = [
     datetime(2024, 11, 3, 5, 30),
     datetime(2024, 11, 3, 6, 30),
@@ -34,11 +43,22 @@ MOMENTS = [
     datetime(2025, 3, 9, 2, 0),
 ]
 # Texts that are deliberately not one JSON object, or are blank.
-BROKEN_TEXTS = ["", "  ", '{"page":"NextSong","ts":17', '{"page","NextSong"}', "gateway error", "[1]", "null", '{"a":1} x']
+BROKEN_TEXTS = [
+    "",
+    "  ",
+    '{"page":"NextSong","ts":17',
+    '{"page","NextSong"}',
+    "gateway error",
+    "[1]",
+    "null",
+    '{"a":1} x',
+]
 
 
 def write_table(folder: Path, name: str, rows: list[dict]) -> None:
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), folder / f"{name}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), folder / f"{name}.parquet"
+    )
 
 
 def write_empty_tables(folder: Path) -> str:
@@ -54,7 +74,9 @@ def _record(pick: random.Random) -> dict:
         "duration": pick.choice([None, NAN, INF, -3.0, 0.0, 99.5, 100.0, 100.25, 101.0, 250.0]),
         "year": pick.choice([None, 0, -5, 1999, 2000]),
         "num_songs": 1,
-        "artist_id": pick.choice([None, "", "007", "7", "a/b c=d", "%41"] + [f"A{n}" for n in range(24)]),
+        "artist_id": pick.choice(
+            [None, "", "007", "7", "a/b c=d", "%41"] + [f"A{n}" for n in range(24)]
+        ),
         "artist_name": pick.choice(ARTISTS),
         "artist_location": pick.choice([None, "", "Oslo", "Ås"]),
         "artist_latitude": pick.choice([None, NAN, -0.1, -5.0, 90.0, 91.0, 12.3]),
@@ -74,7 +96,9 @@ def _event(pick: random.Random) -> dict:
         "page": pick.choice(["NextSong"] * 14 + ["nextsong", "NextSong ", "Home", "Upgrade", None]),
         "artist": pick.choice(ARTISTS),
         "song": pick.choice(TITLES),
-        "length": pick.choice([None, NAN, INF, -1.0, 0.0, 0.5, 60.0, 99.75, 100.5, 120.0, 3600.9, 1e6]),
+        "length": pick.choice(
+            [None, NAN, INF, -1.0, 0.0, 0.5, 60.0, 99.75, 100.5, 120.0, 3600.9, 1e6]
+        ),
         "level": pick.choice(["free"] * 5 + ["paid"] * 3 + ["Paid", None]),
         "first_name": pick.choice(["Ann"] * 8 + [None]),
         "last_name": pick.choice(["Ng"] * 8 + ["Öz", None]),
@@ -92,7 +116,11 @@ def _event(pick: random.Random) -> dict:
 def _as_json(pick: random.Random, row: dict, numeric_field: str) -> str:
     if pick.random() < 0.1:
         return pick.choice(BROKEN_TEXTS)
-    plain = {name: value for name, value in row.items() if not isinstance(value, date) and value not in (NAN, INF)}
+    plain = {
+        name: value
+        for name, value in row.items()
+        if not isinstance(value, date) and value not in (NAN, INF)
+    }
     if pick.random() < 0.1:
         plain[numeric_field] = pick.choice(["", "12", 1.5, True, [1]])
     if plain.get("user_id") == "10" and pick.random() < 0.5:
@@ -106,12 +134,18 @@ def write_odd_tables(folder: Path) -> str:
     catalog = [_record(pick) for _ in range(110)]
     catalog += catalog[:6]
     deliveries = [
-        _record(pick) | {"delivered_at": (pick.choice(MOMENTS) + timedelta(days=pick.choice([0, 7]))).replace(tzinfo=timezone.utc)}
+        _record(pick) | {
+            "delivered_at": (
+                pick.choice(MOMENTS) + timedelta(days=pick.choice([0, 7]))
+            ).replace(tzinfo=timezone.utc)
+        }
         for _ in range(80)
     ]
     deliveries += deliveries[:4] + [catalog[0] | {"delivered_at": deliveries[0]["delivered_at"]}]
     log = [_event(pick) for _ in range(1500)]
-    log += log[:40] + [event | {"file_date": event["file_date"] + timedelta(days=45)} for event in log[20:60]]
+    log += log[:40] + [
+        event | {"file_date": event["file_date"] + timedelta(days=45)} for event in log[20:60]
+    ]
     lines = [
         {
             "file_path": f"log_data/{event['file_date']:%Y/%m/%Y-%m-%d}-events.json",
@@ -121,7 +155,10 @@ def write_odd_tables(folder: Path) -> str:
         for number, event in enumerate(log[:500] + log[:10], 1)
     ]
     files = [
-        {"file_path": f"song_data/A/B/{number % 3}/TR {number}+%.json", "raw_json": _as_json(pick, record, "year")}
+        {
+            "file_path": f"song_data/A/B/{number % 3}/TR {number}+%.json",
+            "raw_json": _as_json(pick, record, "year"),
+        }
         for number, record in enumerate(catalog)
     ]
     for name, rows in zip(SCHEMAS, (log, catalog, deliveries, lines, files)):

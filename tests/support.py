@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from playmart.folders import Folder
 from playmart.schemas import CATALOG_SCHEMA, LOG_SCHEMA
-from playmart.sources.folders import Folder
 from tests.odd_tables import SCHEMAS
 
 
@@ -51,7 +51,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def _naive(table: pa.Table) -> pa.Table:
     """``table`` with its timestamps as UTC without a zone."""
-    kinds = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    kinds = [
+        pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types
+    ]
     return table.cast(pa.schema(zip(table.column_names, kinds)))
 
 
@@ -59,19 +61,31 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order."""
     table = _naive(result.toArrow() if isinstance(result, DataFrame) else result)
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [f"{value:.9g}" if isinstance(value, float) else repr(value) for value in row])
+    return sorted(
+        rows,
+        key=lambda row: [
+            f"{value:.9g}" if isinstance(value, float) else repr(value) for value in row
+        ],
+    )
 
 
 def _equal(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (
+            math.isnan(left) and math.isnan(right)
+        )
     return left == right
 
 
 def assert_same(result: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order of rows."""
-    found, wanted = (_naive(table.toArrow() if isinstance(table, DataFrame) else table) for table in (result, expected))
-    assert list(zip(found.column_names, found.schema.types)) == list(zip(wanted.column_names, wanted.schema.types))
+    found, wanted = (
+        _naive(table.toArrow() if isinstance(table, DataFrame) else table)
+        for table in (result, expected)
+    )
+    assert list(zip(found.column_names, found.schema.types)) == list(
+        zip(wanted.column_names, wanted.schema.types)
+    )
     assert found.num_rows == wanted.num_rows
     for row, wanted_row in zip(rows_of(found), rows_of(wanted)):
         assert all(map(_equal, row, wanted_row)), f"{row} != {wanted_row}"
@@ -114,7 +128,7 @@ def executed_plan(result: DataFrame) -> str:
 
 
 def stop_at(place: str):
-    """Within a ``with`` block, a job dies just before it marks a change as finished under ``place``."""
+    """In a ``with`` block, a job dies just before it marks a change under ``place`` as done."""
     publish = Folder.publish
 
     def failing(folder: Folder, *marker: str) -> None:

@@ -24,7 +24,12 @@ def pick() -> random.Random:
 def steps(pick) -> list[dict]:
     """Rows in order, with long runs of one value in some groups and short runs in others."""
     return [
-        {"group": group, "step": step, "value": pick.choice("a" * calm + "b"), "amount": pick.randint(-3, 3)}
+        {
+            "group": group,
+            "step": step,
+            "value": pick.choice("a" * calm + "b"),
+            "amount": pick.randint(-3, 3),
+        }
         for group, calm in [("calm", 30), ("hot", 1), ("single", 1)]
         for step in sorted(pick.sample(range(-200, 400), 1 if group == "single" else 150))
     ]
@@ -32,7 +37,9 @@ def steps(pick) -> list[dict]:
 
 @pytest.fixture
 def step_table(spark, steps, pick):
-    return table_of(spark, "group string, step long, value string, amount long", pick.sample(steps, len(steps))).repartition(5)
+    return table_of(
+        spark, "group string, step long, value string, amount long", pick.sample(steps, len(steps))
+    ).repartition(5)
 
 
 BUCKET_WIDTHS = pytest.mark.parametrize("width", [1, 16, 1000])
@@ -40,8 +47,12 @@ BUCKET_WIDTHS = pytest.mark.parametrize("width", [1, 16, 1000])
 
 @BUCKET_WIDTHS
 def test_next_row_is_found_across_buckets(steps, step_table, width):
-    result = sequences.with_next(step_table, ["group"], ["step"], F.floor(F.col("step") / width), ["step"])
-    following = {(a["group"], a["step"]): b["step"] for a, b in pairwise(steps) if a["group"] == b["group"]}
+    result = sequences.with_next(
+        step_table, ["group"], ["step"], F.floor(F.col("step") / width), ["step"]
+    )
+    following = {
+        (a["group"], a["step"]): b["step"] for a, b in pairwise(steps) if a["group"] == b["group"]
+    }
     assert Counter(rows_of(result.select("group", "step", "next.step"))) == Counter(
         (row["group"], row["step"], following.get((row["group"], row["step"]))) for row in steps
     )
@@ -49,7 +60,9 @@ def test_next_row_is_found_across_buckets(steps, step_table, width):
 
 @BUCKET_WIDTHS
 def test_runs_continue_across_buckets(steps, step_table, width):
-    result = sequences.with_run_number(step_table, ["group"], ["step"], F.floor(F.col("step") / width), "value")
+    result = sequences.with_run_number(
+        step_table, ["group"], ["step"], F.floor(F.col("step") / width), "value"
+    )
     assert Counter(rows_of(result.select("group", "step", "run"))) == Counter(
         (group, row["step"], number)
         for group, rows in groupby(steps, lambda row: row["group"])
@@ -61,8 +74,16 @@ def test_runs_continue_across_buckets(steps, step_table, width):
 @BUCKET_WIDTHS
 def test_running_total_carries_across_buckets(steps, step_table, width):
     hot = [row for row in steps if row["group"] == "hot"]
-    result = sequences.with_running_total(step_table.where("group = 'hot'"), ["step"], F.floor(F.col("step") / width), "amount", "total")
-    assert [row.total for row in result.orderBy("step").collect()] == list(accumulate(row["amount"] for row in hot))
+    result = sequences.with_running_total(
+        step_table.where("group = 'hot'"),
+        ["step"],
+        F.floor(F.col("step") / width),
+        "amount",
+        "total",
+    )
+    assert [row.total for row in result.orderBy("step").collect()] == list(
+        accumulate(row["amount"] for row in hot)
+    )
 
 
 def test_ranks_continue_across_tasks(spark, steps, step_table):
@@ -93,7 +114,11 @@ def edit_distance(left: str, right: str) -> int:
 
 
 def brute_force_suggestions(plays: list[dict], records: list[dict], max_edits: int) -> Counter:
-    listed = [(r["artist_name"], r["title"], r["song_id"]) for r in records if None not in (r["artist_name"], r["title"])]
+    listed = [
+        (r["artist_name"], r["title"], r["song_id"])
+        for r in records
+        if None not in (r["artist_name"], r["title"])
+    ]
     known = {(artist, title) for artist, title, _ in listed}
     expected = Counter()
     for (artist, song), count in Counter((play["artist"], play["song"]) for play in plays).items():
@@ -102,7 +127,10 @@ def brute_force_suggestions(plays: list[dict], records: list[dict], max_edits: i
         close = [
             (edit_distance(typed.lower(), text.lower()), song_id)
             for name, title, song_id in listed
-            for same, typed, text in [(artist.lower() == name.lower(), song, title), (song.lower() == title.lower(), artist, name)]
+            for same, typed, text in [
+                (artist.lower() == name.lower(), song, title),
+                (song.lower() == title.lower(), artist, name),
+            ]
             if same and song_id is not None
         ]
         if close and min(close)[0] <= max_edits:
@@ -120,11 +148,20 @@ def test_near_matches_miss_nothing(spark, pick, max_edits):
     def misspelled(text: str) -> str:
         for _ in range(pick.randint(0, 4)):
             place = pick.randint(0, len(text))
-            text = text[:place] + pick.choice(["", pick.choice(letters)]) + text[place + pick.randint(0, 1) :]
+            text = text[:place] + pick.choice(["", pick.choice(letters)]) + text[
+                place + pick.randint(0, 1) :
+            ]
         return text
 
     artists = [word() for _ in range(40)]
-    records = [{"artist_name": pick.choice(artists), "title": word(), "song_id": pick.choice([None] + [f"S{n}"] * 9)} for n in range(150)]
+    records = [
+        {
+            "artist_name": pick.choice(artists),
+            "title": word(),
+            "song_id": pick.choice([None] + [f"S{n}"] * 9),
+        }
+        for n in range(150)
+    ]
     plays = [{"artist": None, "song": "a"}]
     for record in pick.choices(records, k=1500):
         play = {"artist": record["artist_name"], "song": record["title"]}
@@ -145,32 +182,59 @@ def test_the_nearest_duration_wins(spark, pick):
     def seconds():
         return pick.choice([None, float("nan")] + [pick.randint(-8, 80) / 4] * 12)
 
-    records = [{"artist_name": "A", "title": pick.choice("xyz"), "song_id": f"S{n:02}", "duration": seconds()} for n in range(40)]
-    plays = [{"artist": " a", "song": pick.choice("XYZW"), "length": seconds(), "item_in_session": n} for n in range(400)]
+    records = [
+        {
+            "artist_name": "A",
+            "title": pick.choice("xyz"),
+            "song_id": f"S{n:02}",
+            "duration": seconds(),
+        }
+        for n in range(40)
+    ]
+    plays = [
+        {"artist": " a", "song": pick.choice("XYZW"), "length": seconds(), "item_in_session": n}
+        for n in range(400)
+    ]
 
     def winner(play):
         def rank(record):
-            gap = float("nan") if None in (play["length"], record["duration"]) else abs(play["length"] - record["duration"])
+            gap = float("nan") if None in (play["length"], record["duration"]) else abs(
+                play["length"] - record["duration"]
+            )
             return (gap if gap == gap else float("inf"), record["song_id"])
 
-        return min(map(rank, (record for record in records if record["title"] == play["song"].lower())), default=(0, None))[1]
+        return min(
+            map(rank, (record for record in records if record["title"] == play["song"].lower())),
+            default=(0, None),
+        )[1]
 
     resolved = matching.resolved_songplays(plays_of(spark, plays), catalog_of(spark, records))
-    assert sorted(rows_of(resolved.select("item_in_session", "song_id"))) == list(enumerate(map(winner, plays)))
+    assert sorted(rows_of(resolved.select("item_in_session", "song_id"))) == list(
+        enumerate(map(winner, plays))
+    )
 
 
 @pytest.mark.parametrize("min_sessions, large_session", [(5, 200), (5, 12), (3, 0), (1, 0)])
-def test_songs_played_together_whichever_sessions_are_postponed(spark, pick, monkeypatch, min_sessions, large_session):
+def test_songs_played_together_whichever_sessions_are_postponed(
+    spark, pick, monkeypatch, min_sessions, large_session
+):
     monkeypatch.setattr(joins, "TILE_ROWS", 7)
     songs = [f"S{n:02}" for n in range(60)]
-    sessions = [set(pick.sample(songs, size)) for size in [60, 45, 30, 30, 20, 15, 15] + [pick.randint(1, 12) for _ in range(40)]]
+    sessions = [
+        set(pick.sample(songs, size))
+        for size in [60, 45, 30, 30, 20, 15, 15] + [pick.randint(1, 12) for _ in range(40)]
+    ]
     plays = [
         {"user_id": str(number % 3), "session_id": number // 3, "artist": "A", "song": song}
         for number, session in enumerate(sessions)
         for song in [*session, min(session)]
     ]
-    catalog = catalog_of(spark, [{"artist_name": "A", "title": song, "song_id": song} for song in songs])
-    found = similarity.songs_played_together(plays_of(spark, plays), catalog, min_sessions, large_session)
+    catalog = catalog_of(
+        spark, [{"artist_name": "A", "title": song, "song_id": song} for song in songs]
+    )
+    found = similarity.songs_played_together(
+        plays_of(spark, plays), catalog, min_sessions, large_session
+    )
     together = Counter(pair for session in sessions for pair in combinations(sorted(session), 2))
     assert {(row.song_id_a, row.song_id_b): row.sessions for row in found.collect()} == {
         pair: count for pair, count in together.items() if count >= min_sessions
@@ -183,10 +247,17 @@ def test_similar_listeners_are_exact_however_sets_are_cut(spark, pick, monkeypat
     monkeypatch.setattr(similarity, "LIST_LENGTH", 8)
     tastes = [pick.sample(range(150), size) for size in (12, 20, 40, 90)]
     sets = {
-        f"u{n}": {*pick.sample(taste := pick.choice(tastes), pick.randint(len(taste) // 2, len(taste))), pick.randrange(150)}
+        f"u{n}": {
+            *pick.sample(taste := pick.choice(tastes), pick.randint(len(taste) // 2, len(taste))),
+            pick.randrange(150),
+        }
         for n in range(80)
     }
-    plays = [{"user_id": user, "artist": str(artist)} for user, artists in sets.items() for artist in artists]
+    plays = [
+        {"user_id": user, "artist": str(artist)}
+        for user, artists in sets.items()
+        for artist in artists
+    ]
     found = similarity.similar_listeners(plays_of(spark, plays + plays[:50]), threshold)
     eligible = sorted(user for user in sets if len(sets[user]) >= 10)
     assert Counter(rows_of(found)) == Counter(
@@ -199,23 +270,38 @@ def test_similar_listeners_are_exact_however_sets_are_cut(spark, pick, monkeypat
 def test_components_of_long_chains_and_hubs(spark, pick):
     names = pick.sample([f"n{n:03}" for n in range(400)], 400)
     chain, hub, loose = names[:200], names[200:300], names[300:]
-    links = [*pairwise(chain), *((hub[0], spoke) for spoke in hub), *(pick.sample(loose, 2) for _ in range(60))]
+    links = [
+        *pairwise(chain),
+        *((hub[0], spoke) for spoke in hub),
+        *(pick.sample(loose, 2) for _ in range(60)),
+    ]
     roots = {name: name for name in names}
     for _ in names:
         for a, b in links:
             roots[a] = roots[b] = min(roots[a], roots[b])
-    found = graphs.component_roots(table_of(spark, "node string, other string", [{"node": a, "other": b} for a, b in links]))
-    assert Counter(rows_of(found)) == Counter((name, root) for name, root in roots.items() if name != root)
+    found = graphs.component_roots(
+        table_of(spark, "node string, other string", [{"node": a, "other": b} for a, b in links])
+    )
+    assert Counter(rows_of(found)) == Counter(
+        (name, root) for name, root in roots.items() if name != root
+    )
 
 
 def test_artist_flow_rank_follows_the_sessions(spark, any_dir, monkeypatch):
     monkeypatch.setattr(graphs, "HUB_EDGES", 8)
     needed = ("user_id", "session_id", "ts", "artist", "song")
     plays = {
-        (event["user_id"], event["session_id"], event["ts"], -1 if event["item_in_session"] is None else event["item_in_session"])
+        (
+            event["user_id"],
+            event["session_id"],
+            event["ts"],
+            -1 if event["item_in_session"] is None else event["item_in_session"],
+        )
         + (event["artist"], event["song"])
         for event in input_rows(any_dir, "log_data")
-        if event["page"] == "NextSong" and event["user_id"] and all(event[name] is not None for name in needed)
+        if event["page"] == "NextSong" and event["user_id"] and all(
+            event[name] is not None for name in needed
+        )
     }
     edges = defaultdict(Counter)
     for earlier, later in pairwise(sorted(plays)):
@@ -229,5 +315,7 @@ def test_artist_flow_rank_follows_the_sessions(spark, any_dir, monkeypatch):
         for artist, targets in edges.items():
             for target, weight in targets.items():
                 received[target] += scores[artist] * weight / targets.total()
-        scores = {artist: 0.15 / len(artists) + 0.85 * amount for artist, amount in received.items()}
+        scores = {
+            artist: 0.15 / len(artists) + 0.85 * amount for artist, amount in received.items()
+        }
     assert dict(music.artist_flow_rank(spark, any_dir).collect()) == pytest.approx(scores, rel=1e-9)

@@ -10,15 +10,29 @@ from pyspark.sql import functions as F
 
 from playmart.analytics import sketches
 from playmart.functions.timeparts import DAY_MS, HOUR_MS
-from playmart.models import forecast, propensity, segments, tastes
+from playmart.models import communities, forecast, propensity, recommendations, segments
 from playmart.queries import estimates
-from playmart.queries.definitions import with_shared_tables
+from playmart.queries.definitions import definition
 from playmart.sources.tables import load_catalog, load_log, load_plays
-from tests.support import assert_same, catalog_of, plays_of, rows_of, run_sql
+from tests.support import assert_same, catalog_of, input_rows, plays_of, rows_of, run_sql
 
 
-def exact(data_dir: str, statement: str) -> pd.DataFrame:
-    return run_sql(data_dir, with_shared_tables(statement)).to_pandas()
+def timed_plays(data_dir: str) -> pd.DataFrame:
+    plays = run_sql(data_dir, definition("plays")).to_pandas()
+    return plays.dropna(subset="ts").astype({"ts": "int64"})
+
+
+def listener_plays(data_dir: str) -> pd.DataFrame:
+    plays = timed_plays(data_dir)
+    return plays[plays.user_id.fillna("") != ""]
+
+
+def listener_facts(data_dir: str) -> pd.DataFrame:
+    records = pd.DataFrame(input_rows(data_dir, "song_data"))
+    records = records.dropna(subset=["artist_name", "title", "song_id"])
+    return listener_plays(data_dir).merge(
+        records, left_on=["artist", "song"], right_on=["artist_name", "title"]
+    )
 
 
 def first_held_out_ms(times: pd.Series, days: int) -> int:
@@ -27,24 +41,19 @@ def first_held_out_ms(times: pd.Series, days: int) -> int:
 
 def auc(outcomes: pd.Series, scores: pd.Series) -> float:
     positives = outcomes.sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / (len(outcomes) - positives)
+    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / (
+        len(outcomes) - positives
+    )
 
 
 def test_small_audiences_are_counted_exactly(spark, any_dir):
-    statement = """
-        SELECT artist_id, year(start_time)::INT AS year, month(start_time)::INT AS month,
-               count(*) AS plays, count(DISTINCT listener) AS listeners
-        FROM facts WHERE listener IS NOT NULL AND ts IS NOT NULL AND artist_id IS NOT NULL GROUP BY ALL"""
-    assert_same(estimates.approx_artist_listeners(spark, any_dir), run_sql(any_dir, with_shared_tables(statement)))
+    exact = run_sql(any_dir, definition("artist_audience"))
+    assert_same(estimates.approx_artist_listeners(spark, any_dir), exact)
 
 
 def test_small_reach_is_counted_exactly(spark, any_dir):
-    statement = """
-        SELECT grain, CASE WHEN grain <> 'all' THEN date_trunc(replace(grain, 'all', 'day'), start_time)::DATE END AS period_start,
-               count(*) AS plays, count(DISTINCT listener) AS listeners,
-               count(DISTINCT (artist, song)) FILTER (artist IS NOT NULL AND song IS NOT NULL) AS songs
-        FROM (SELECT *, unnest(['day', 'week', 'month', 'all']) AS grain FROM listener_plays) GROUP BY ALL"""
-    assert_same(estimates.approx_reach_rollup(spark, any_dir), run_sql(any_dir, with_shared_tables(statement)))
+    exact = run_sql(any_dir, definition("reach_by_period"))
+    assert_same(estimates.approx_reach_rollup(spark, any_dir), exact)
 
 
 def test_large_reach_is_close_and_ignores_repeats_and_partitioning(spark):
@@ -55,23 +64,28 @@ def test_large_reach_is_close_and_ignores_repeats_and_partitioning(spark):
         F.lit("A").alias("artist"),
         (number % 70_001).cast("string").alias("song"),
     )
-    once, twice = (sketches.reach_by_period(sketches.daily_reach(rows)) for rows in (plays, plays.union(plays).repartition(3)))
+    once, twice = (
+        sketches.reach_by_period(sketches.daily_reach(rows))
+        for rows in (plays, plays.union(plays).repartition(3))
+    )
     overall = once.where("grain = 'all'").first()
     assert (overall.listeners, overall.songs) == pytest.approx((250_000, 70_001), rel=0.03)
     assert rows_of(once.drop("plays")) == rows_of(twice.drop("plays"))
 
 
 def test_percentiles_are_within_a_thousandth_of_their_rank(spark, any_dir):
-    statement = """
-        SELECT year(start_time) AS year, month(start_time) AS month, level, list(length) AS lengths
-        FROM plays WHERE ts IS NOT NULL AND length > 0 AND isfinite(length) GROUP BY ALL"""
-    groups = {tuple(row[:3]): row.lengths for row in exact(any_dir, statement).itertuples(index=False)}
+    exact = rows_of(run_sql(any_dir, definition("play_lengths")))
+    groups = {row[:3]: np.array(row[3]) for row in exact}
     rows = estimates.approx_play_length_quantiles(spark, any_dir).collect()
-    assert Counter(row[:4] for row in rows) == Counter((*key, p) for key in groups for p in (10, 50, 90, 99))
+    assert Counter(row[:4] for row in rows) == Counter(
+        (*key, p) for key in groups for p in (10, 50, 90, 99)
+    )
     for row in rows:
         lengths = groups[row[:3]]
         assert row.plays == len(lengths) and row.length in lengths
-        assert (lengths < row.length).mean() - 0.001 <= row.percentile / 100 <= (lengths <= row.length).mean() + 0.001
+        assert (lengths < row.length).mean() - 0.001 <= row.percentile / 100 <= (
+            lengths <= row.length
+        ).mean() + 0.001
 
 
 @pytest.mark.parametrize("tasks", [1, 300])
@@ -79,21 +93,24 @@ def test_heavy_songs_among_far_more_songs_than_the_sketch_holds(spark, tasks):
     total, number = 400_000, F.col("id")
     # The frequent songs come last, when the sketch is full of songs that are played once.
     song = F.when(number >= 390_000, F.floor(F.sqrt((number - 390_000) / 8))).otherwise(-number - 1)
-    plays = spark.range(total, numPartitions=tasks).select(F.lit('A "B"').alias("artist"), song.cast("string").alias("song"))
+    plays = spark.range(total, numPartitions=tasks).select(
+        F.lit('A "B"').alias("artist"), song.cast("string").alias("song")
+    )
     true = dict(plays.groupBy("song").count().where("count > 1").collect())
     found = sketches.heavy_songs(plays).collect()
-    assert {song for song, count in true.items() if count >= total / 1000} <= {row.song for row in found} != set()
+    assert {song for song, count in true.items() if count >= total / 1000} <= {
+        row.song for row in found
+    } != set()
     for row in found:
         assert (row.artist, row.total_plays) == ('A "B"', total)
-        assert true[row.song] >= total / 2000 and abs(row.estimated_plays - true[row.song]) <= total / 2000
+        assert true[row.song] >= total / 2000 and abs(
+            row.estimated_plays - true[row.song]
+        ) <= total / 2000
 
 
 def test_heavy_songs_of_small_tables_are_exact(spark, any_dir):
-    statement = """
-        SELECT artist, song, count(*) AS estimated_plays, sum(count(*)) OVER ()::BIGINT AS total_plays
-        FROM plays WHERE artist IS NOT NULL AND song IS NOT NULL GROUP BY artist, song
-        QUALIFY estimated_plays >= 0.001 * total_plays"""
-    assert_same(estimates.approx_heavy_songs(spark, any_dir), run_sql(any_dir, with_shared_tables(statement)))
+    exact = run_sql(any_dir, definition("heavy_songs"))
+    assert_same(estimates.approx_heavy_songs(spark, any_dir), exact)
 
 
 def test_planted_genres_are_found_despite_a_hit_and_a_shared_account(spark):
@@ -104,22 +121,36 @@ def test_planted_genres_are_found_despite_a_hit_and_a_shared_account(spark):
     for user in range(150):
         heard = [*pick.sample(genres[user % 3], 7), pick.choice(artists), "hit"]
         plays += [{"user_id": str(user), "artist": artist, "song": "s"} for artist in heard]
-    catalog = catalog_of(spark, [{"artist_name": name, "title": "s", "artist_id": name, "song_id": name} for name in artists])
-    found = {row.artist_id: row for row in tastes.artist_communities(plays_of(spark, plays), catalog).collect()}
-    assert sorted(sorted({found[artist].community for artist in genre}) for genre in genres) == [[1], [2], [3]]
+    catalog = catalog_of(
+        spark,
+        [
+            {"artist_name": name, "title": "s", "artist_id": name, "song_id": name}
+            for name in artists
+        ],
+    )
+    found = {
+        row.artist_id: row
+        for row in communities.artist_communities(plays_of(spark, plays), catalog).collect()
+    }
+    assert sorted(
+        sorted({found[artist].community for artist in genre}) for genre in genres
+    ) == [[1], [2], [3]]
     assert found["hit"].loyalty == min(row.loyalty for row in found.values())
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "large_dir"])
 def test_recommendations_are_unheard_and_beat_popularity(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    facts = exact(data_dir, "SELECT user_id, song_id, ts FROM facts WHERE user_id <> '' AND song_id IS NOT NULL AND ts IS NOT NULL")
+    facts = listener_facts(data_dir)
     is_training = facts.ts < first_held_out_ms(facts.ts, 14)
-    heard, later = (part.groupby("user_id").song_id.agg(set).to_dict() for part in (facts[is_training], facts[~is_training]))
+    heard, later = (
+        part.groupby("user_id").song_id.agg(set).to_dict()
+        for part in (facts[is_training], facts[~is_training])
+    )
     audience = Counter(song for songs in heard.values() for song in songs)
     by_popularity = sorted(audience, key=lambda song: (-audience[song], song))
 
-    result = tastes.recommend(load_plays(spark, data_dir), load_catalog(spark, data_dir))
+    result = recommendations.recommend(load_plays(spark, data_dir), load_catalog(spark, data_dir))
     lists = defaultdict(list)
     for row in result.songs.orderBy("position").collect():
         lists[row.user_id].append(row)
@@ -129,7 +160,9 @@ def test_recommendations_are_unheard_and_beat_popularity(spark, request, tables)
         songs, scores = {row.song_id for row in lists[user]}, [row.score for row in lists[user]]
         popular = [song for song in by_popularity if song not in known][:10]
         assert [row.position for row in lists[user]] == list(range(1, len(popular) + 1))
-        assert len(songs) == len(popular) and songs <= audience.keys() - known and scores == sorted(scores, reverse=True)
+        assert len(songs) == len(popular) and songs <= audience.keys() - known and scores == sorted(
+            scores, reverse=True
+        )
         hits += len(songs & later.get(user, set()))
         popularity_hits += len(set(popular) & later.get(user, set()))
     assert (result.hits, result.popularity_hits) == (hits, popularity_hits)
@@ -140,7 +173,7 @@ def test_recommendations_are_unheard_and_beat_popularity(spark, request, tables)
 @pytest.fixture(scope="module")
 def history(large_dir):
     """The listeners' plays before and from the start of the last four weeks, and that start."""
-    plays = exact(large_dir, "SELECT user_id, ts, level FROM listener_plays")
+    plays = listener_plays(large_dir)
     cutoff = first_held_out_ms(plays.ts, 28)
     return plays[plays.ts < cutoff], plays[plays.ts >= cutoff], cutoff
 
@@ -152,7 +185,9 @@ def test_churn_scores_rank_as_well_as_silence(spark, large_dir, history):
     silence = -before.groupby("user_id").ts.max()
     assert scores.churned.to_dict() == dict(zip(silence.index, ~silence.index.isin(after.user_id)))
     assert scores.score.between(0, 1).all()
-    assert (prediction.auc, prediction.baseline_auc) == pytest.approx((auc(scores.churned, scores.score), auc(scores.churned, silence)))
+    assert (prediction.auc, prediction.baseline_auc) == pytest.approx(
+        (auc(scores.churned, scores.score), auc(scores.churned, silence))
+    )
     assert prediction.auc > prediction.baseline_auc - 0.01
 
 
@@ -164,8 +199,12 @@ def test_upgrade_scores_rank_better_than_volume(spark, large_dir, history):
     free = sorted(set(last.user_id) - set(last.user_id[last.level != "free"]))
     payers = set(after.user_id[after.level == "paid"])
     assert scores.upgraded.to_dict() == {user: user in payers for user in free}
-    volume = before[before.ts >= cutoff - 28 * DAY_MS].groupby("user_id").size().reindex(free, fill_value=0)
-    assert (prediction.auc, prediction.baseline_auc) == pytest.approx((auc(scores.upgraded, scores.score), auc(scores.upgraded, volume)))
+    volume = before[
+        before.ts >= cutoff - 28 * DAY_MS
+    ].groupby("user_id").size().reindex(free, fill_value=0)
+    assert (prediction.auc, prediction.baseline_auc) == pytest.approx(
+        (auc(scores.upgraded, scores.score), auc(scores.upgraded, volume))
+    )
     assert prediction.auc > prediction.baseline_auc + 0.05
 
 
@@ -174,15 +213,22 @@ def test_upgrade_scores_rank_better_than_volume(spark, large_dir, history):
     [
         (28, lambda log, _: propensity.churn(log).scores.drop("churned")),
         (28, lambda log, _: propensity.upgrade(log).scores.drop("upgraded")),
-        (14, lambda log, catalog: tastes.recommend(log.where("page = 'NextSong'"), catalog).songs),
+        (
+            14,
+            lambda log, catalog: recommendations.recommend(
+                log.where("page = 'NextSong'"), catalog
+            ).songs,
+        ),
         (7, lambda log, _: forecast.hourly_plays(log.where("page = 'NextSong'")).drop("actual")),
     ],
     ids=["churn", "upgrade", "recommendations", "forecast"],
 )
 def test_held_out_days_have_no_influence(spark, sample_dir, held_out_days, learn):
     log, catalog = load_log(spark, sample_dir), load_catalog(spark, sample_dir)
-    cutoff = first_held_out_ms(exact(sample_dir, "SELECT ts FROM listener_plays").ts, held_out_days)
-    held_out = log.where(F.col("ts") >= cutoff).withColumns({"user_id": F.lit("7"), "level": F.lit("paid")})
+    cutoff = first_held_out_ms(listener_plays(sample_dir).ts, held_out_days)
+    held_out = log.where(F.col("ts") >= cutoff).withColumns(
+        {"user_id": F.lit("7"), "level": F.lit("paid")}
+    )
     altered = log.where(F.col("ts") < cutoff).union(held_out).union(held_out)
     assert_same(learn(altered, catalog), learn(log, catalog))
 
@@ -190,9 +236,13 @@ def test_held_out_days_have_no_influence(spark, sample_dir, held_out_days, learn
 @pytest.mark.parametrize("tables", ["odd_dir", "large_dir"])
 def test_segments_are_settled_and_no_worse_than_busiest_blocks(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    plays = exact(data_dir, "SELECT user_id, hour(start_time) AS hour FROM listener_plays")
-    counts = pd.crosstab(plays.user_id, plays.hour).reindex(columns=range(24), fill_value=0)
-    found = estimates.listener_segments(spark, data_dir).toPandas().set_index("user_id").sort_index()
+    plays = listener_plays(data_dir)
+    counts = pd.crosstab(plays.user_id, plays.ts // HOUR_MS % 24).reindex(
+        columns=range(24), fill_value=0
+    )
+    found = estimates.listener_segments(spark, data_dir).toPandas().set_index(
+        "user_id"
+    ).sort_index()
     assert found.plays.to_dict() == counts.sum(axis=1).to_dict()
     profiles = counts.div(counts.sum(axis=1), axis=0)
 
@@ -203,28 +253,38 @@ def test_segments_are_settled_and_no_worse_than_busiest_blocks(spark, request, t
     means = profiles.groupby(found.segment).mean().to_numpy()
     nearest = ((profiles.to_numpy()[:, None] - means) ** 2).sum(axis=2).min(axis=1)
     assert set(found.segment) == {0, 1, 2, 3} and (found.distance <= nearest + 1e-12).mean() >= 0.99
-    assert found.distance.sum() <= distances(counts.to_numpy().reshape(-1, 4, 6).sum(axis=2).argmax(axis=1)).sum()
+    assert found.distance.sum() <= distances(
+        counts.to_numpy().reshape(-1, 4, 6).sum(axis=2).argmax(axis=1)
+    ).sum()
 
 
 def test_equal_profiles_share_a_segment(spark):
     plays = plays_of(spark, [{"user_id": str(user), "ts": user % 2 * HOUR_MS} for user in range(6)])
     found = segments.listener_segments(plays).collect()
-    assert len({(int(row.user_id) % 2, row.segment) for row in found}) == len({row.segment for row in found}) == 2
+    assert len({(int(row.user_id) % 2, row.segment) for row in found}) == len(
+        {row.segment for row in found}
+    ) == 2
 
 
 def test_forecast_beats_the_mean(spark, large_dir):
-    times = exact(large_dir, "SELECT ts FROM plays WHERE ts IS NOT NULL").ts
+    times = timed_plays(large_dir).ts
     start = first_held_out_ms(times, 7)
     week = estimates.hourly_plays_forecast(spark, large_dir).orderBy("hour_start").toPandas()
-    assert week.actual.tolist() == np.bincount((times[times >= start] - start) // HOUR_MS, minlength=168).tolist()
+    assert week.actual.tolist() == np.bincount(
+        (times[times >= start] - start) // HOUR_MS, minlength=168
+    ).tolist()
     mean = times.between(start - 28 * DAY_MS, start - 1).sum() / (28 * 24)
     assert (week.forecast - week.actual).abs().sum() < 0.8 * (mean - week.actual).abs().sum()
 
 
 @pytest.mark.parametrize("days", [[100], [0, 100], [92, 100]])
 def test_forecast_copes_with_little_history(spark, days):
-    week = forecast.hourly_plays(plays_of(spark, [{"ts": day * DAY_MS} for day in days] + [{}])).toPandas()
-    assert len(week) == 168 and week.actual.sum() == 1 and np.isfinite(week.forecast).all() and (week.forecast >= 0).all()
+    week = forecast.hourly_plays(
+        plays_of(spark, [{"ts": day * DAY_MS} for day in days] + [{}])
+    ).toPandas()
+    assert len(week) == 168 and week.actual.sum() == 1 and np.isfinite(week.forecast).all() and (
+        week.forecast >= 0
+    ).all()
 
 
 @pytest.mark.parametrize(

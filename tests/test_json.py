@@ -37,7 +37,9 @@ def test_text_that_is_not_one_object_is_malformed_and_gives_nothing(spark):
         assert set(row[1:-1]) == {None}, row.raw_json
 
 
-@pytest.mark.parametrize("year", ['"1999"', '""', "1999.0", "true", "[1999]", '{"y":1999}', "99999999999999999999"])
+@pytest.mark.parametrize(
+    "year", ['"1999"', '""', "1999.0", "true", "[1999]", '{"y":1999}', "99999999999999999999"]
+)
 def test_a_value_of_the_wrong_type_is_null_and_spares_the_others(spark, year):
     [row] = parse_catalog(texts(spark, f'{{"title":"One","year":{year},"duration":240}}')).collect()
     assert (row.fault, row.title, row.year, row.duration) == ("wrong_type", "One", None, 240.0)
@@ -48,29 +50,59 @@ def test_sound_records_may_vary_in_spelling(spark):
         '{"userId":25,"ts":1,"song":"Caf\\u00e9"}',
         ' { "song" : "Café", "unknown" : {"a":[1]}, "ts" : 1, "userId" : "25", "length" : null } ',
     ]
-    assert rows_of(parse_events(texts(spark, *raw)).select("user_id", "ts", "song", "length", "fault")) == [
+    assert rows_of(
+        parse_events(texts(spark, *raw)).select("user_id", "ts", "song", "length", "fault")
+    ) == [
         ("25", 1, "Café", None, None)
     ] * 2
 
 
-@pytest.mark.parametrize("spelling", ["1.541078e+12", "1540919166796.0", "1540919166796", "-0.50", "true"])
+@pytest.mark.parametrize(
+    "spelling", ["1.541078e+12", "1540919166796.0", "1540919166796", "-0.50", "true"]
+)
 def test_a_bare_value_in_a_text_field_keeps_its_spelling(spark, spelling):
-    raw = [f'{{"registration": {spelling},"song":"1.5"}}', f'{{"song":1.5,"registration":"{spelling}"}}']
-    assert rows_of(parse_events(texts(spark, *raw)).select("registration", "song")) == [(spelling, "1.5")] * 2
+    raw = [
+        f'{{"registration": {spelling},"song":"1.5"}}',
+        f'{{"song":1.5,"registration":"{spelling}"}}',
+    ]
+    assert rows_of(
+        parse_events(texts(spark, *raw)).select("registration", "song")
+    ) == [(spelling, "1.5")] * 2
 
 
 def test_blank_text_is_told_apart(spark):
-    assert [row.fault for row in parse_events(texts(spark, "", " \t", "{}")).collect()] == ["blank", "blank", None]
+    assert [
+        row.fault for row in parse_events(texts(spark, "", " \t", "{}")).collect()
+    ] == ["blank", "blank", None]
 
 
 def test_inferred_types_hold_all_values_of_a_field(spark):
     records = [
-        {"whole": 1, "mixed_number": 1, "flag": True, "quoted": 1, "nothing": None, "gaps": "", "object": {}, "list": []},
-        {"whole": -2, "mixed_number": 1.0, "flag": False, "quoted": "2", "gaps": 3, "object": {"a": 1}, "list": [1]},
+        {
+            "whole": 1,
+            "mixed_number": 1,
+            "flag": True,
+            "quoted": 1,
+            "nothing": None,
+            "gaps": "",
+            "object": {},
+            "list": [],
+        },
+        {
+            "whole": -2,
+            "mixed_number": 1.0,
+            "flag": False,
+            "quoted": "2",
+            "gaps": 3,
+            "object": {"a": 1},
+            "list": [1],
+        },
         {"huge": 2**64, "exponent": 1e30, "clash": True},
         {"clash": 1},
     ]
-    assert dict(infer_fields(texts(spark, *map(json.dumps, records), "", '{"cut":1,"off')).collect()) == {
+    assert dict(
+        infer_fields(texts(spark, *map(json.dumps, records), "", '{"cut":1,"off')).collect()
+    ) == {
         "whole": "bigint",
         "mixed_number": "double",
         "flag": "boolean",
@@ -124,12 +156,17 @@ def test_corrupt_records_can_be_dropped_or_fail_the_job(spark, tmp_path):
 
 
 def test_catalog_file_is_one_record_however_it_is_spaced(spark, tmp_path):
-    write_files(tmp_path, {"A/B/C/a b+%.json": json.dumps({"title": "One"}, indent=2), "A/B/D/blank.json": " \n"})
+    write_files(
+        tmp_path,
+        {"A/B/C/a b+%.json": json.dumps({"title": "One"}, indent=2), "A/B/D/blank.json": " \n"},
+    )
     records = json_files.read_catalog(spark, f"{tmp_path}/*/*/*/*.json")
-    assert rows_of(records.select(json_files.relative_path(spark, str(tmp_path)), "title")) == [("A/B/C/a b+%.json", "One")]
+    assert rows_of(records.select(json_files.relative_path(spark, str(tmp_path)), "title")) == [
+        ("A/B/C/a b+%.json", "One")
+    ]
 
 
 def test_catalog_can_come_as_json_lines(spark, tmp_path):
     write_files(tmp_path, {"all.json": '{"title":"One"}\n{"title":"Two"}\n'})
-    records = json_files.read_catalog(spark, str(tmp_path), one_record_per_file=False)
+    records = json_files.read_catalog(spark, str(tmp_path), json_lines=True)
     assert rows_of(records.select("title")) == [("One",), ("Two",)]

@@ -12,13 +12,35 @@ from playmart.operators import star
 from playmart.plans import compaction
 from playmart.plans.rebuild import load_catalog_files, load_log_files, rebuild, store_star
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_LAYOUTS, TIME, USERS
-from playmart.sources.runs import RUN_ID_FORMAT, Run, finished_runs
 from playmart.sources.tables import load_catalog, load_plays
-from tests.support import assert_same, assert_unique_ids, data_files, executed_plan, ms, rows_of, write_files
+from playmart.store.runs import RUN_ID_FORMAT, Run, finished_runs
+from tests.support import (
+    assert_same,
+    assert_unique_ids,
+    data_files,
+    executed_plan,
+    ms,
+    rows_of,
+    write_files,
+)
 
 CATALOG = [
-    {"song_id": "S1", "title": "One", "artist_id": "A1", "artist_name": "Alpha", "artist_location": "", "year": 0},
-    {"song_id": "S2", "title": "Two", "artist_id": "A1", "artist_name": "Alpha", "artist_latitude": 59.9, "year": 2001},
+    {
+        "song_id": "S1",
+        "title": "One",
+        "artist_id": "A1",
+        "artist_name": "Alpha",
+        "artist_location": "",
+        "year": 0,
+    },
+    {
+        "song_id": "S2",
+        "title": "Two",
+        "artist_id": "A1",
+        "artist_name": "Alpha",
+        "artist_latitude": 59.9,
+        "year": 2001,
+    },
     {"song_id": "S3", "title": "Same", "artist_id": "A2", "artist_name": "Beta", "year": 1999},
     {"song_id": "S4", "title": "Same", "artist_id": "A2", "artist_name": "Beta", "year": 2005},
     {"song_id": "S5", "title": "Unplayed", "artist_id": "A3", "artist_name": "Gamma", "year": 2010},
@@ -27,7 +49,15 @@ CATALOG = [
 
 def play(user, level, artist, song, time):
     ts = time and ms(time)
-    return {"page": "NextSong", "userId": user, "lastName": f"Name{user}", "level": level, "artist": artist, "song": song, "ts": ts}
+    return {
+        "page": "NextSong",
+        "userId": user,
+        "lastName": f"Name{user}",
+        "level": level,
+        "artist": artist,
+        "song": song,
+        "ts": ts,
+    }
 
 
 LOG = [
@@ -66,8 +96,12 @@ def test_rebuild_stores_five_tables_under_its_start_time(built):
 
 def test_each_folder_holds_its_own_table_with_its_own_types(built):
     for table in STAR_LAYOUTS:
-        assert built.run.read(table).dtypes == [(field.name, field.dataType.simpleString()) for field in table.schema]
-    assert [row[1] for row in rows_of(built.stored.artists)] == ["Alpha", "Alpha", "Beta", "Beta", "Gamma"]
+        assert built.run.read(table).dtypes == [
+            (field.name, field.dataType.simpleString()) for field in table.schema
+        ]
+    assert [row[1] for row in rows_of(built.stored.artists)] == [
+        "Alpha", "Alpha", "Beta", "Beta", "Gamma"
+    ]
     assert rows_of(built.stored.songplays.select("song_id", "year", "month")) == [
         ("S1", 2018, 11),
         ("S1", None, None),
@@ -98,7 +132,10 @@ def test_a_short_report_is_the_start_of_the_whole_join(spark, odd_dir):
     tables = star.build_star(load_plays(spark, odd_dir), load_catalog(spark, odd_dir))
     order = ["start_time", "user_id", "song_id", "last_name", "name", "title"]
     for size in (1, 300):
-        assert_same(star.report(tables, size).select(*order), star.star_join(tables).select(*order).orderBy(*order).limit(size))
+        assert_same(
+            star.report(tables, size).select(*order),
+            star.star_join(tables).select(*order).orderBy(*order).limit(size),
+        )
 
 
 def test_the_two_jobs_together_equal_a_rebuild(spark, inputs, built, tmp_path):
@@ -111,18 +148,24 @@ def test_the_two_jobs_together_equal_a_rebuild(spark, inputs, built, tmp_path):
 
 
 def test_repeating_a_run_replaces_only_its_own_files(spark, inputs, tmp_path):
-    first, second = (rebuild(spark, *inputs, str(tmp_path), run_id).run for run_id in ("first", "second"))
+    first, second = (
+        rebuild(spark, *inputs, str(tmp_path), run_id).run for run_id in ("first", "second")
+    )
     others = {table.name: data_files(second.path(table)) for table in STAR_LAYOUTS}
     assert rebuild(spark, *inputs, f"{tmp_path}/", "first").row_counts == COUNTS
     assert others == {table.name: data_files(second.path(table)) for table in STAR_LAYOUTS}
     assert finished_runs(spark, str(tmp_path)) == [first, second]
 
 
-def test_a_resumed_rebuild_keeps_finished_tables_and_replaces_leftovers(spark, inputs, built, tmp_path):
+def test_a_resumed_rebuild_keeps_finished_tables_and_replaces_leftovers(
+    spark, inputs, built, tmp_path
+):
     run = Run(spark, str(tmp_path), "stopped")
     load_catalog_files(run, inputs[0])
     finished = data_files(tmp_path)
-    unmarked = built.stored.time.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = built.stored.time.write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    )
     unmarked.parquet(run.path(TIME), partitionBy=["year", "month"])
     with pytest.raises(FileNotFoundError):
         run.read(TIME)
@@ -162,7 +205,11 @@ def test_partitioned_tables_are_ordered_within_each_file(sample_run, table):
 
 @pytest.mark.parametrize("table", [ARTISTS, USERS], ids=lambda table: table.name)
 def test_unpartitioned_tables_are_ordered_across_files(sample_run, table):
-    keys = [key for path in sorted(data_files(sample_run.path(table))) for key in sort_keys(path, table.order_by)]
+    keys = [
+        key
+        for path in sorted(data_files(sample_run.path(table)))
+        for key in sort_keys(path, table.order_by)
+    ]
     assert keys and keys == sorted(keys, reverse=table.descending)
 
 
@@ -178,7 +225,9 @@ def test_compaction_keeps_the_rows_and_the_old_files(spark, odd_dir, tmp_path):
     rows, scattered = run.read(SONGS).toArrow(), len(data_files(tmp_path))
     retired = compaction.compact_songs(run)
     assert_same(run.read(SONGS), rows)
-    assert len(data_files(run.path(SONGS))) == len(set(rows["year"].to_pylist())) < scattered == len(data_files(retired))
+    assert len(data_files(run.path(SONGS))) == len(
+        set(rows["year"].to_pylist())
+    ) < scattered == len(data_files(retired))
 
 
 def test_compaction_leaves_the_table_if_rows_went_missing(spark, odd_dir, tmp_path, monkeypatch):
@@ -186,7 +235,7 @@ def test_compaction_leaves_the_table_if_rows_went_missing(spark, odd_dir, tmp_pa
     run.write(SONGS, load_catalog(spark, odd_dir))
     files, write = data_files(tmp_path), compaction.write_table
     monkeypatch.setattr(compaction, "write_table", lambda rows, *rest: write(rows.limit(3), *rest))
-    with pytest.raises(RuntimeError, match="3 rows"):
+    with pytest.raises(RuntimeError, match="holds 3 rows"):
         compaction.compact_songs(run)
     assert data_files(run.path(SONGS)) == files
 
@@ -202,5 +251,7 @@ def test_command_line_rebuilds_and_queries(spark, inputs, sample_dir, tmp_path,
     assert "Unplayed" in capsys.readouterr().out
     cli.main(["stream", *source, "--root", str(tmp_path / "live")])
     assert spark.read.parquet(str(tmp_path / "live" / "songplays")).count() == 5
+    cli.main(["queries"])
+    assert "top_songs: The hundred most played songs" in capsys.readouterr().out
     cli.main(["query", "top_songs", "--data", sample_dir, "--output", str(tmp_path / "chart")])
     assert spark.read.parquet(str(tmp_path / "chart")).count() == 100

@@ -12,7 +12,7 @@ from playmart.operators.joins import lookup_join, salted_join
 from playmart.queries import audience, music, tables
 from playmart.schemas import SONGPLAYS
 from playmart.sources import json_files
-from playmart.sources.parquet import write_table
+from playmart.store.parquet import write_table
 from tests.support import assert_same, data_files, executed_plan, settings, write_files
 
 # Shrinks adaptive execution's idea of "large", so that a few thousand rows behave like terabytes.
@@ -30,7 +30,9 @@ ROWS = 60_000
 def skewed(spark):
     """A third of the rows share one key."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(ROWS, numPartitions=16).select("id", key.cast("string").alias("key"), F.md5(F.col("id").cast("string")).alias("text"))
+    return spark.range(ROWS, numPartitions=16).select(
+        "id", key.cast("string").alias("key"), F.md5(F.col("id").cast("string")).alias("text")
+    )
 
 
 def planned(rows) -> str:
@@ -61,11 +63,13 @@ def test_salting_splits_copies_without_adaptive_execution(spark, skewed, how, ho
 
 def test_a_small_lookup_is_broadcast_without_a_look_at_the_rows(spark, skewed):
     unreadable = skewed.withColumn("key", F.raise_error("read too early").cast("string"))
-    assert "BroadcastHashJoin" in planned(salted_join(unreadable, spark.range(5).toDF("key"), ["key"], "left"))
+    assert "BroadcastHashJoin" in planned(
+        salted_join(unreadable, spark.range(5).toDF("key"), ["key"], "left")
+    )
 
 
 def test_a_sort_shares_copies_between_tasks(spark, skewed):
-    # Copies compress so well that Spark would merge their ranges again, up to its target size in bytes.
+    # Copies compress so well that Spark would merge their ranges again, up to its target size.
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert largest_task(sequences.sort_across_tasks(skewed.select("key"), ["key"])) < ROWS / 5
         assert largest_task(skewed.select("key").repartitionByRange("key")) >= ROWS / 3
@@ -73,25 +77,34 @@ def test_a_sort_shares_copies_between_tasks(spark, skewed):
 
 def test_one_month_is_written_by_many_tasks(spark, skewed, tmp_path):
     play = [F.col("id").alias("ts"), F.col("key").alias("user_id"), F.col("id").alias("session_id")]
-    texts = [F.col("text").alias(name) for name in ("level", "song_id", "artist_id", "location", "user_agent")]
+    texts = [
+        F.col("text").alias(name)
+        for name in ("level", "song_id", "artist_id", "location", "user_agent")
+    ]
     with settings(spark, AS_IF_LARGE):
-        write_table(facts.as_facts(skewed.select(*play, *texts)), SONGPLAYS, str(tmp_path))
-    assert len(data_files(tmp_path / "year=1970" / "month=1")) > 4
+        write_table(facts.as_facts(skewed.select(*play, *texts)), SONGPLAYS, f"{tmp_path}/t")
+    assert len(data_files(tmp_path / "t" / "year=1970" / "month=1")) > 4
 
 
 def test_rank_limits_apply_before_the_shuffle(skewed):
-    assert re.search(r"WindowGroupLimit .*Partial", executed_plan(sequences.top_per_group(skewed, ["key"], ["id"], 3)))
+    assert re.search(
+        r"WindowGroupLimit .*Partial",
+        executed_plan(sequences.top_per_group(skewed, ["key"], ["id"], 3)),
+    )
 
 
 def test_scans_read_only_the_needed_rows_and_columns(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(audience.cohort_retention(spark, sample_dir))
-    assert "EqualTo(page,NextSong)" in plan and "struct<user_id:string,ts:bigint,page:string>" in plan
+    assert "EqualTo(page,NextSong)" in plan
+    assert "struct<user_id:string,ts:bigint,page:string>" in plan
 
 
 def test_json_is_parsed_once_however_it_is_filtered(spark, tmp_path):
     write_files(tmp_path, {"day.json": "{}"})
-    plan = executed_plan(facts.plays(json_files.read_log(spark, str(tmp_path), "drop")).where("ts > 0"))
+    plan = executed_plan(
+        facts.plays(json_files.read_log(spark, str(tmp_path), "drop")).where("ts > 0")
+    )
     assert plan.count("from_json(StructField(record,") == 1
 
 

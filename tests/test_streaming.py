@@ -17,9 +17,22 @@ from playmart.operators import dimensions, facts
 from playmart.schemas import DELIVERY_SCHEMA, LOG_SCHEMA
 from playmart.sources.json_files import read_log, stream_log
 from playmart.sources.tables import load_catalog, load_plays
-from playmart.streaming.facts import ActivityLoad, DistinctPlays, LateCatalogMatch
-from playmart.streaming.summaries import HourlyPlays, LatestUsers, ListeningSittings, TrendingSongs
-from tests.support import assert_same, assert_unique_ids, input_rows, rows_of, stop_at, table_of, write_files
+from playmart.streaming.activity import ActivityLoad
+from playmart.streaming.distinct_plays import PLAY_IDENTITY, DistinctPlays
+from playmart.streaming.hourly import HourlyPlays
+from playmart.streaming.late_matches import LateCatalogMatch, arrivals
+from playmart.streaming.sittings import ListeningSittings
+from playmart.streaming.trending import TrendingSongs
+from playmart.streaming.users import LatestUsers
+from tests.support import (
+    assert_same,
+    assert_unique_ids,
+    input_rows,
+    rows_of,
+    stop_at,
+    table_of,
+    write_files,
+)
 
 WAVES = 3
 
@@ -37,7 +50,9 @@ def feed(new_job, land, dies_at: str):
     for wave in range(WAVES):
         stream = land(wave)
         if wave == 1:
-            with stop_at(dies_at), pytest.raises(StreamingQueryException, match="stopped for the test"):
+            with stop_at(dies_at), pytest.raises(
+                StreamingQueryException, match="stopped for the test"
+            ):
                 new_job().catch_up(stream)
         new_job().catch_up(stream)
     new_job().catch_up(stream)
@@ -76,18 +91,24 @@ def timed_plays(plays) -> list[dict]:
 
 def matches(play: dict, records: list[dict]) -> list[dict]:
     text = (play["artist"], play["song"])
-    return [] if None in text else [record for record in records if (record["artist_name"], record["title"]) == text]
+    return [] if None in text else [
+        record for record in records if (record["artist_name"], record["title"]) == text
+    ]
 
 
 def test_latest_users(spark, odd_dir, plays, land_log, folder):
     users = feed(lambda: LatestUsers(spark, folder), land_log, "users/_versions").read()
     assert_same(users.drop("plays"), dimensions.unique_users(load_plays(spark, odd_dir)))
-    assert dict(users.select("user_id", "plays").collect()) == Counter(p["user_id"] for p in plays if p["user_id"] is not None)
+    assert dict(users.select("user_id", "plays").collect()) == Counter(
+        p["user_id"] for p in plays if p["user_id"] is not None
+    )
 
 
 def test_distinct_plays(spark, plays, land_log, folder):
     stored = feed(lambda: DistinctPlays(spark, folder), land_log, "plays/_loads").read()
-    assert Counter(rows_of(stored)) == Counter({tuple(play[name] for name in DistinctPlays.IDENTITY) for play in plays})
+    assert Counter(rows_of(stored)) == Counter(
+        {tuple(play[name] for name in PLAY_IDENTITY) for play in plays}
+    )
 
 
 def test_hourly_plays(spark, timed_plays, land_log, folder):
@@ -101,16 +122,26 @@ def test_hourly_plays(spark, timed_plays, land_log, folder):
 
 
 def test_trending_songs(spark, odd_dir, timed_plays, land_log, folder):
-    chart = feed(lambda: TrendingSongs(spark, folder, load_catalog(spark, odd_dir)), land_log, "chart/_versions").read()
+    chart = feed(
+        lambda: TrendingSongs(spark, folder, load_catalog(spark, odd_dir)),
+        land_log,
+        "chart/_versions",
+    ).read()
     records, step, windows = input_rows(odd_dir, "song_data"), 6 * HOUR_MS, defaultdict(Counter)
     for play in timed_plays:
         for back in range(4):
-            songs = (record["song_id"] for record in matches(play, records) if record["song_id"] is not None)
+            songs = (
+                record["song_id"]
+                for record in matches(play, records)
+                if record["song_id"] is not None
+            )
             windows[(play["ts"] // step - back) * step].update(songs)
     assert Counter(rows_of(chart)) == Counter(
         (at(start), at(start + DAY_MS), position, *entry)
         for start, songs in windows.items()
-        for position, entry in enumerate(sorted(songs.items(), key=lambda entry: (-entry[1], entry[0]))[:10], 1)
+        for position, entry in enumerate(
+            sorted(songs.items(), key=lambda entry: (-entry[1], entry[0]))[:10], 1
+        )
     )
 
 
@@ -147,15 +178,24 @@ def test_late_catalog_match(spark, odd_dir, timed_plays, land_log, tmp_path, fol
     land_deliveries = landing(spark, tmp_path / "deliveries", DELIVERY_SCHEMA, deliveries)
     job = feed(
         lambda: LateCatalogMatch(spark, folder, load_catalog(spark, odd_dir)),
-        lambda wave: LateCatalogMatch.arrivals(land_log(wave), land_deliveries(wave)),
+        lambda wave: arrivals(land_log(wave), land_deliveries(wave)),
         dies_at,
     )
     expected = Counter(
-        (at(play["ts"]), play["user_id"], play["session_id"], delivery["song_id"], delivery["artist_id"], delivered)
+        (
+            at(play["ts"]),
+            play["user_id"],
+            play["session_id"],
+            delivery["song_id"],
+            delivery["artist_id"],
+            delivered,
+        )
         for play in timed_plays
         if not matches(play, records)
         for delivery in matches(play, deliveries)
-        if at(play["ts"]) <= (delivered := delivery["delivered_at"].replace(tzinfo=None)) <= at(play["ts"] + 7 * DAY_MS)
+        if at(play["ts"]) <= (
+            delivered := delivery["delivered_at"].replace(tzinfo=None)
+        ) <= at(play["ts"] + 7 * DAY_MS)
     )
     assert expected and Counter(rows_of(job.read())) == expected
 

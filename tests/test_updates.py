@@ -10,9 +10,9 @@ from playmart.plans.increments import BackfilledFacts, LoadedFacts, refresh_mont
 from playmart.plans.intake import validate_inputs
 from playmart.plans.upserts import CurrentSongs, CurrentUsers
 from playmart.schemas import BIGINT, DELIVERY_SCHEMA, SONGPLAYS, schema_of
-from playmart.sources.growing import VersionedTable
-from playmart.sources.runs import Run
 from playmart.sources.tables import load_log_lines, load_song_files
+from playmart.store.runs import Run
+from playmart.store.versioned import VersionedTable
 from tests.support import (
     assert_same,
     assert_unique_ids,
@@ -32,7 +32,10 @@ def record(title):
 
 
 def plays(spark, *played):
-    return plays_of(spark, [{"artist": "Alpha", "song": title, "ts": time and ms(time)} for title, time in played])
+    return plays_of(
+        spark,
+        [{"artist": "Alpha", "song": title, "ts": time and ms(time)} for title, time in played],
+    )
 
 
 @pytest.fixture
@@ -42,7 +45,9 @@ def catalog(spark):
 
 def test_a_repeated_load_adds_nothing_and_ids_stay(spark, catalog, tmp_path):
     table = LoadedFacts(spark, str(tmp_path))
-    assert table.add("november", plays(spark, ("one", "2024-11-01"), ("one", "2024-11-01")), catalog)
+    assert table.add(
+        "november", plays(spark, ("one", "2024-11-01"), ("one", "2024-11-01")), catalog
+    )
     before = rows_of(table.read())
     assert table.add("nothing", plays(spark, ("unknown", "2024-11-02")), catalog)
     december = plays(spark, ("two", "2024-11-30"), ("two", "2024-12-01"), ("two", None))
@@ -64,13 +69,21 @@ def test_an_interrupted_load_is_invisible_and_is_replaced(spark, catalog, tmp_pa
 
 def test_a_refresh_rewrites_only_the_months_that_gain_and_can_be_repeated(spark, catalog, tmp_path):
     stored = plays(spark, ("one", "2024-10-31 23:59:59.999"), ("one", "2024-11-01"), ("one", None))
-    arrived = plays(spark, ("two", "2024-11-30 23:59:59.999"), ("two", "2025-01-01"), ("two", None), ("unknown", "2024-10-05"))
+    arrived = plays(
+        spark,
+        ("two", "2024-11-30 23:59:59.999"),
+        ("two", "2025-01-01"),
+        ("two", None),
+        ("unknown", "2024-10-05"),
+    )
     everything = stored.unionByName(arrived)
     run = Run(spark, str(tmp_path), "run")
     run.write(SONGPLAYS, facts.songplays(stored, catalog))
     october = data_files(f"{run.path(SONGPLAYS)}/year=2024/month=10")
     for _ in range(2):
-        assert refresh_months(run, arrived, everything, catalog) == {(2024, 11), (2025, 1), (None, None)}
+        assert refresh_months(run, arrived, everything, catalog) == {
+            (2024, 11), (2025, 1), (None, None)
+        }
         assert_same(run.read(SONGPLAYS).drop("songplay_id"), facts.songplays(everything, catalog))
         assert_unique_ids(run.read(SONGPLAYS))
     assert october and data_files(f"{run.path(SONGPLAYS)}/year=2024/month=10") == october
@@ -79,7 +92,16 @@ def test_a_refresh_rewrites_only_the_months_that_gain_and_can_be_repeated(spark,
 @pytest.fixture
 def backfilled(spark, catalog, tmp_path):
     table = BackfilledFacts(spark, str(tmp_path))
-    table.start(plays(spark, ("one", "2024-11-01"), ("three", "2024-11-02"), ("three", None), ("four", "2024-11-03")), catalog)
+    table.start(
+        plays(
+            spark,
+            ("one", "2024-11-01"),
+            ("three", "2024-11-02"),
+            ("three", None),
+            ("four", "2024-11-03"),
+        ),
+        catalog,
+    )
     return table
 
 
@@ -93,19 +115,39 @@ def test_a_backfill_recovers_each_waiting_play_once(spark, backfilled):
     assert_unique_ids(backfilled.facts.read())
 
 
-@pytest.mark.parametrize("marker, recovered", [("_versions", ["FOUR"]), ("_loads", ["FOUR", "THREE", "THREE"])])
+@pytest.mark.parametrize(
+    "marker, recovered", [("_versions", ["FOUR"]), ("_loads", ["FOUR", "THREE", "THREE"])]
+)
 def test_a_stopped_backfill_neither_loses_nor_doubles_plays(spark, backfilled, marker, recovered):
     with stop_at(marker), pytest.raises(InterruptedError):
         backfilled.backfill(catalog_of(spark, [record("three")]))
     backfilled.backfill(catalog_of(spark, [record("four")]))
-    assert sorted(row.song_id for row in backfilled.facts.read().collect()) == sorted(["ONE", *recovered])
+    assert sorted(
+        row.song_id for row in backfilled.facts.read().collect()
+    ) == sorted(["ONE", *recovered])
     assert backfilled.waiting().count() == 3 - len(recovered)
 
 
 def test_late_older_plays_do_not_overwrite_a_user(spark, tmp_path):
     users = CurrentUsers(spark, str(tmp_path))
-    users.merge(plays_of(spark, [{"user_id": "a", "ts": 5, "level": "paid"}, {"user_id": "b", "ts": 5, "level": "paid"}]))
-    later = plays_of(spark, [{"user_id": "a", "ts": 4, "level": "free"}, {"user_id": "b", "ts": 6}, {"user_id": ""}, {"ts": 9}])
+    users.merge(
+        plays_of(
+            spark,
+            [
+                {"user_id": "a", "ts": 5, "level": "paid"},
+                {"user_id": "b", "ts": 5, "level": "paid"},
+            ],
+        )
+    )
+    later = plays_of(
+        spark,
+        [
+            {"user_id": "a", "ts": 4, "level": "free"},
+            {"user_id": "b", "ts": 6},
+            {"user_id": ""},
+            {"ts": 9},
+        ],
+    )
     users.merge(later)
     assert rows_of(users.read().select("user_id", "level", "change")) == [
         ("", None, "inserted"),
@@ -119,9 +161,16 @@ def test_late_older_plays_do_not_overwrite_a_user(spark, tmp_path):
 def test_the_order_of_deliveries_does_not_matter(spark, tmp_path):
     def delivery(title, day):
         at = datetime(2024, 11, day, tzinfo=timezone.utc)
-        return table_of(spark, DELIVERY_SCHEMA, [{"song_id": "S", "title": title, "delivered_at": at}])
-
-    versions = [catalog_of(spark, [{"song_id": "S", "title": "A"}]), delivery("B", 1), delivery(None, 2), delivery("C", 2)]
+        return table_of(
+            spark, DELIVERY_SCHEMA, [{"song_id": "S", "title": title, "delivered_at": at}]
+        )
+
+    versions = [
+        catalog_of(spark, [{"song_id": "S", "title": "A"}]),
+        delivery("B", 1),
+        delivery(None, 2),
+        delivery("C", 2),
+    ]
     for name, order in {"forward": versions + versions[-1:], "backward": versions[::-1]}.items():
         songs = CurrentSongs(spark, str(tmp_path / name))
         for version in order:
@@ -148,8 +197,14 @@ def test_a_version_replaces_only_its_slices(spark, tmp_path):
 
 
 def test_validation_stores_every_record_once(spark, odd_dir, tmp_path):
-    intake = validate_inputs(load_song_files(spark, odd_dir), load_log_lines(spark, odd_dir), str(tmp_path))
+    intake = validate_inputs(
+        load_song_files(spark, odd_dir), load_log_lines(spark, odd_dir), str(tmp_path)
+    )
     rejected = dict(intake.quarantine.groupBy("dataset").count().collect())
-    for dataset, accepted, table in [("catalog", intake.catalog, "song_files"), ("log", intake.log, "log_lines")]:
-        assert accepted.count() + rejected[dataset] == sum(bool(row["raw_json"].strip()) for row in input_rows(odd_dir, table))
+    for dataset, accepted, table in [
+        ("catalog", intake.catalog, "song_files"), ("log", intake.log, "log_lines")
+    ]:
+        assert accepted.count() + rejected[dataset] == sum(
+            bool(row["raw_json"].strip()) for row in input_rows(odd_dir, table)
+        )
     assert intake.log.where("page = 'NextSong' AND ts IS NULL").isEmpty()
