@@ -4,8 +4,10 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timezone
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 import playmart
@@ -63,12 +65,16 @@ def _rebuild(options: argparse.Namespace) -> None:
         run_id=options.run_id,
         resume=options.resume,
         on_corrupt=options.on_corrupt,
+        compact=options.compact,
     )
     print(f"run {done.run.run_id}")
     for name, count in done.row_counts.items():
         print(f"{name}: {count} rows")
-    for row in [REPORT_COLUMNS, *done.report]:
-        print(*row, sep="\t")
+    print(*REPORT_COLUMNS, sep="\t")
+    for row in done.report:
+        # Spark hands over timestamps in the zone of the host.
+        in_utc = row.asDict() | {"start_time": row.start_time.astimezone(timezone.utc)}
+        print(*in_utc.values(), sep="\t")
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -136,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_inputs(command)
     _add_root(command)
     command.add_argument("--resume", action="store_true", help="keep the run's finished tables")
+    command.add_argument("--compact", action="store_true", help="partition songs by year alone")
 
     command = add("stream", _stream)
     _add_inputs(command)
@@ -163,4 +170,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
-    options.action(options)
+    try:
+        options.action(options)
+    except (AnalysisException, FileNotFoundError) as mistake:
+        raise SystemExit(f"playmart: {mistake}") from mistake

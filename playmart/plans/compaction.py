@@ -3,14 +3,10 @@
 import uuid
 
 from playmart.folders import Folder
-from playmart.schemas import SONGS, Layout
+from playmart.schemas import COMPACT_SONGS, SONGS
 from playmart.store.parquet import read_table, write_table
 from playmart.store.runs import Run
 
-COMPACT_SONGS = Layout(
-    SONGS.name, SONGS.schema, order_by=("artist_id", "song_id"), partition_by=("year",)
-)
-
 
 def compact_songs(run: Run) -> str:
     """Rewrite the run's songs with a folder per year, and put them in the old table's place.

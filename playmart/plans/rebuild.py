@@ -47,7 +47,8 @@ def _store(run: Run, tables: Sequence[Layout], plays: DataFrame | None, catalog:
 def store_star(run: Run, plays: DataFrame, catalog: DataFrame, resume: bool = False) -> list[str]:
     """Store all five tables, and return the names of those written.
 
-    With ``resume``, the tables that an earlier attempt finished are left as they are.
+    With ``resume``, the tables that an earlier attempt finished are left as they are, so the
+    input must be the same as it was then.
     """
     pending = [table for table in STAR_LAYOUTS if not (resume and run.has(table))]
     _store(run, pending, plays, catalog)
@@ -88,13 +89,15 @@ def rebuild(
     run_id: str | None = None,
     resume: bool = False,
     on_corrupt: OnCorrupt = "keep",
+    compact: bool = False,
 ) -> Rebuild:
     """Build the whole star from the JSON files under one run id, by default the start time.
 
     Each input is parsed once. The counts and the report come from the stored files, so they also
     prove the writes. To go on with a rebuild that stopped, pass its ``run_id`` and ``resume``.
+    For a large catalog pass ``compact``, which spares the songs their folder per artist.
     """
-    run = Run(spark, output_root, run_id or new_run_id())
+    run = Run(spark, output_root, run_id or new_run_id(), compact)
     with (
         cached(parsed_catalog(spark, catalog_path, on_corrupt)) as catalog,
         cached(parsed_plays(spark, log_path, on_corrupt)) as plays,

@@ -88,7 +88,8 @@ def versioned_runs(
     """
     root = scratch_folder(spark, "runs")
     plays, catalog = load_plays(spark, data_dir), load_catalog(spark, data_dir)
-    early_run, late_run = (Run(spark, root, f"{date}-00-00-00-000000") for date in (early, late))
+    early_run = Run(spark, root, f"{early}-00-00-00-000000", compact=True)
+    late_run = Run(spark, root, f"{late}-00-00-00-000000", compact=True)
     store_star(early_run, delivered_before(plays, early), catalog)
     store_star(late_run, plays, catalog)
     store_star(early_run, delivered_before(plays, early), catalog)

@@ -118,6 +118,10 @@ SONGS = Layout(
     partition_by=("year", "artist_id"),
     many_folders=True,
 )
+# The same table in far fewer files.
+COMPACT_SONGS = Layout(
+    "songs", SONGS.schema, order_by=("artist_id", "song_id"), partition_by=("year",)
+)
 ARTISTS = Layout(
     "artists",
     schema_of(artist_id=STRING, name=STRING, location=STRING, latitude=DOUBLE, longitude=DOUBLE),

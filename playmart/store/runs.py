@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.folders import Folder, join_path
 from playmart.operators.star import Star
-from playmart.schemas import STAR_LAYOUTS, Layout
+from playmart.schemas import COMPACT_SONGS, SONGS, STAR_LAYOUTS, Layout
 from playmart.store.parquet import read_table, write_table
 
 # The names that consumers of the stored tables rely on.
@@ -26,11 +26,15 @@ def new_run_id() -> str:
 
 @dataclass(frozen=True)
 class Run:
-    """The tables of one run. Writing a table again replaces that table of this run only."""
+    """The tables of one run. Writing a table again replaces that table of this run only.
+
+    With ``compact``, songs are written to a folder per year, and not per year and artist.
+    """
 
     spark: SparkSession
     root: str
     run_id: str
+    compact: bool = False
 
     def __post_init__(self):
         if not re.fullmatch(_RUN_ID, self.run_id):
@@ -40,7 +44,8 @@ class Run:
         return join_path(self.root, TABLE_FOLDER.format(table=table.name, run_id=self.run_id))
 
     def write(self, table: Layout, rows: DataFrame) -> None:
-        write_table(rows, table, self.path(table), existing="replace")
+        layout = COMPACT_SONGS if self.compact and table == SONGS else table
+        write_table(rows, layout, self.path(table), existing="replace")
 
     def has(self, table: Layout) -> bool:
         """True if the table was written to its end."""

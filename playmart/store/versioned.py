@@ -28,7 +28,8 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.slice_by = F.lit(0) if slice_by is None else slice_by
+        self._is_sliced = slice_by is not None
+        self.slice_by = slice_by if self._is_sliced else F.lit(0)
         self._markers = Folder(spark, join_path(path, "_versions"))
 
     def _versions(self) -> list[int]:
@@ -44,6 +45,11 @@ class VersionedTable:
 
     def _write(self, version: int, rows: DataFrame) -> set[int]:
         """Write the version's folder, and return the slices that it holds."""
+        if not self._is_sliced:
+            # With one slice there is nothing to gather, so the rows are written where they are.
+            path = f"{self._folder(version)}/slice=0"
+            write_table(rows, Layout("rows", self.schema), path, existing="replace")
+            return {0}
         layout = Layout("slices", schema_of(self.schema, slice=BIGINT), partition_by=("slice",))
         sliced = rows.withColumn("slice", self.slice_by)
         write_table(sliced, layout, self._folder(version), existing="replace")

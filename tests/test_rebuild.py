@@ -178,6 +178,12 @@ def test_a_resumed_rebuild_keeps_finished_tables_and_replaces_leftovers(
     assert data_files(tmp_path) == everything
 
 
+def test_a_compact_rebuild_holds_the_same_songs_by_year_alone(spark, inputs, built, tmp_path):
+    compact = rebuild(spark, *inputs, str(tmp_path), compact=True)
+    assert_same(compact.stored.songs, built.stored.songs)
+    assert not any("artist_id=" in path for path in data_files(compact.run.path(SONGS)))
+
+
 def test_a_run_id_cannot_reach_outside_its_root(spark, tmp_path):
     with pytest.raises(ValueError):
         Run(spark, str(tmp_path), "../other")
