@@ -1,22 +1,33 @@
 """Checks on the star: whether its keys hold, and how two runs differ."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total, total_where
 from playmart.operators import dimensions
-from playmart.operators.facts import weighted_facts
+from playmart.operators.facts import counted_facts, weighted_facts
 from playmart.operators.joins import labelled_union, union_all
 from playmart.session import one_row
 
 _DIMENSION_KEYS = {"songs": "song_id", "artists": "artist_id", "users": "user_id", "time": "ts"}
 
 
+def _key(dimension: str) -> Column:
+    return F.col(_DIMENSION_KEYS[dimension]).cast("string")
+
+
+def _links(facts: DataFrame, *names: str) -> DataFrame:
+    """For each named dimension, the ``key`` that weighted ``facts`` refer to."""
+    keys = [_key(name).alias(name) for name in names]
+    return facts.select("facts", *keys).unpivot("facts", None, "dimension", "key")
+
+
 def audit_star(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each dimension of the standard star, the state of its key and of the facts' links to it.
 
-    Rows and facts are counted per key and never joined, so the audit does not suffer from the
-    multiplication that it reports.
+    The keys that facts take from the catalog are counted apart from those they take from plays,
+    and are never joined to the dimensions. So the audit does not suffer from the multiplication
+    that it reports.
     """
     tables = {
         "songs": catalog,
@@ -24,19 +35,17 @@ def audit_star(plays: DataFrame, catalog: DataFrame) -> DataFrame:
         "users": dimensions.users(plays),
         "time": dimensions.seconds(plays),
     }
-    keys = {name: F.col(key).cast("string") for name, key in _DIMENSION_KEYS.items()}
-    held = {name: tables[name].select(key.alias("key")) for name, key in keys.items()}
+    held = {name: table.select(_key(name).alias("key")) for name, table in tables.items()}
     rows = labelled_union("dimension", held).withColumn("rows", F.lit(1))
-    links = (
-        weighted_facts(plays, catalog, "song_id", "artist_id")
-        .select("facts", *[key.alias(name) for name, key in keys.items()])
-        .unpivot("facts", None, "dimension", "key")
-    )
+    links = [
+        _links(counted_facts(plays, catalog, [], "song_id", "artist_id"), "songs", "artists"),
+        _links(weighted_facts(plays, catalog), "users", "time"),
+    ]
     # A dimension is reported even if it is empty.
-    names = one_row(plays.sparkSession).select(F.explode(F.lit(list(keys))).alias("dimension"))
+    names = one_row(plays.sparkSession).select(F.explode(F.lit(list(tables))).alias("dimension"))
     matching_rows = F.when(F.isnull("key"), 0).otherwise(F.col("rows"))
     return (
-        union_all([rows, links, names])
+        union_all([rows, *links, names])
         .groupBy("dimension", "key")
         .agg(total("rows").alias("rows"), total("facts").alias("facts"))
         .groupBy("dimension")

@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT DISTINCT listener, start_time::DATE AS visit, min(start_time::DATE) OVER (PARTITION BY listener) AS first_visit
+    SELECT DISTINCT listener, start_time::DATE AS visit,
+           min(start_time::DATE) OVER (PARTITION BY listener) AS first_visit
     FROM listener_plays
 )
 SELECT day,

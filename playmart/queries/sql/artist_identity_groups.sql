@@ -1,5 +1,6 @@
 WITH RECURSIVE names AS (
-    SELECT DISTINCT artist_id, nullif(trim(lower(artist_name), ' '), '') AS name FROM song_data WHERE artist_id IS NOT NULL
+    SELECT DISTINCT artist_id, nullif(trim(lower(artist_name), ' '), '') AS name FROM song_data
+    WHERE artist_id IS NOT NULL
 ), reached (artist_id, other) AS (
     SELECT artist_id, artist_id FROM names
     UNION

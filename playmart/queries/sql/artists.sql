@@ -1,2 +1,3 @@
-SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude, artist_longitude AS longitude
+SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+       artist_longitude AS longitude
 FROM song_data

@@ -1,4 +1,5 @@
-SELECT facts.user_id, facts.song_id, ranked_plays.last_name, facts.start_time, name, unique_songs.title
+SELECT facts.user_id, facts.song_id, ranked_plays.last_name, facts.start_time, name,
+       unique_songs.title
 FROM facts
 JOIN ranked_plays ON ranked_plays.user_id = facts.user_id AND recency = 1
 JOIN unique_songs ON unique_songs.song_id = facts.song_id

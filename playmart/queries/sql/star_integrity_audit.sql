@@ -6,7 +6,8 @@ WITH held AS (
         UNION ALL SELECT 'time', clock::VARCHAR FROM seconds
     ) GROUP BY ALL
 ), referred AS (
-    SELECT dimension, count(*) FILTER (copies IS NULL) AS without_row, count(*) FILTER (copies > 1) AS with_many FROM (
+    SELECT dimension, count(*) FILTER (copies IS NULL) AS without_row,
+           count(*) FILTER (copies > 1) AS with_many FROM (
         SELECT 'songs' AS dimension, song_id AS key FROM facts
         UNION ALL SELECT 'artists', artist_id FROM facts
         UNION ALL SELECT 'users', user_id FROM facts

@@ -1,7 +1,9 @@
 WITH started AS (
-    SELECT *, min(start_time) FILTER (level = 'free') OVER (PARTITION BY user_id) AS first_free FROM listener_plays
+    SELECT *, min(start_time) FILTER (level = 'free') OVER (PARTITION BY user_id) AS first_free
+    FROM listener_plays
 ), upgraded AS (
-    SELECT *, min(start_time) FILTER (level = 'paid' AND start_time > first_free) OVER (PARTITION BY user_id) AS first_paid FROM started
+    SELECT *, min(start_time) FILTER (level = 'paid' AND start_time > first_free)
+               OVER (PARTITION BY user_id) AS first_paid FROM started
 )
 SELECT user_id, first_free, first_paid,
        count(*) FILTER (first_paid IS NULL OR start_time < first_paid) AS free_plays_before,

@@ -5,7 +5,8 @@ WITH stored AS (
 SELECT user_id, merged.first_name, merged.last_name, merged.gender, merged.level,
        CASE WHEN stored.recency IS NULL THEN 'inserted'
             WHEN (stored.first_name, stored.last_name, stored.gender, stored.level)
-                 IS NOT DISTINCT FROM (merged.first_name, merged.last_name, merged.gender, merged.level) THEN 'unchanged'
+                 IS NOT DISTINCT FROM (merged.first_name, merged.last_name, merged.gender,
+                     merged.level) THEN 'unchanged'
             ELSE 'updated' END AS change
 FROM ranked_plays AS merged LEFT JOIN stored USING (user_id)
 WHERE merged.recency = 1

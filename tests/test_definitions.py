@@ -1,9 +1,14 @@
 """Every exact query against its definition in plain SQL, on sample, odd and empty tables."""
 
+from collections.abc import Callable
+from functools import partial
+
 import pytest
+from pyspark.sql import SparkSession
 
 from playmart.queries import audience, music, quality, reports, storage, tables, updates
 from playmart.queries.definitions import definition
+from playmart.session import run_together
 from tests.support import assert_same, assert_unique_ids, run_sql
 
 DEFINED = {
@@ -96,21 +101,43 @@ def each(queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
+@pytest.fixture
+def on_all_tables(spark, sample_dir, odd_dir, empty_dir):
+    """Runs a check on the three sets of tables at once, each with temporary views of its own."""
+
+    def run(check: Callable[[SparkSession, str], None]) -> None:
+        folders = (sample_dir, odd_dir, empty_dir)
+        run_together(spark, [partial(check, spark.newSession(), folder) for folder in folders])
+
+    return run
+
+
 @each(DEFINED)
-def test_query_equals_its_definition(spark, any_dir, query):
-    assert_same(query(spark, any_dir), run_sql(any_dir, definition(DEFINED[query])))
+def test_query_equals_its_definition(on_all_tables, query):
+    def check(spark, data_dir):
+        assert_same(query(spark, data_dir), run_sql(data_dir, definition(DEFINED[query])))
+
+    on_all_tables(check)
 
 
 @each(WITH_UNIQUE_IDS)
-def test_facts_equal_their_definition_and_have_unique_ids(spark, any_dir, query):
-    facts = query(spark, any_dir)
-    assert facts.dtypes[0] == ("songplay_id", "bigint")
-    assert_same(facts.drop("songplay_id"), run_sql(any_dir, definition(WITH_UNIQUE_IDS[query])))
-    assert_unique_ids(facts)
+def test_facts_equal_their_definition_and_have_unique_ids(on_all_tables, query):
+    def check(spark, data_dir):
+        facts = query(spark, data_dir)
+        expected = run_sql(data_dir, definition(WITH_UNIQUE_IDS[query]))
+        assert facts.dtypes[0] == ("songplay_id", "bigint")
+        assert_same(facts.drop("songplay_id"), expected)
+        assert_unique_ids(facts)
+
+    on_all_tables(check)
 
 
 @each(WITH_SHARED_IDS)
-def test_joined_rows_equal_their_definition_and_an_id_names_one_fact(spark, any_dir, query):
-    rows = query(spark, any_dir)
-    assert_same(rows.drop("songplay_id"), run_sql(any_dir, definition(WITH_SHARED_IDS[query])))
-    assert_unique_ids(rows.select("songplay_id", "user_id", "song_id", "start_time").distinct())
+def test_joined_rows_equal_their_definition_and_an_id_names_one_fact(on_all_tables, query):
+    def check(spark, data_dir):
+        rows = query(spark, data_dir)
+        expected = run_sql(data_dir, definition(WITH_SHARED_IDS[query]))
+        assert_same(rows.drop("songplay_id"), expected)
+        assert_unique_ids(rows.select("songplay_id", "user_id", "song_id", "start_time").distinct())
+
+    on_all_tables(check)
