@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 
 def is_blank(name: str) -> Column:
-    return ~F.col(name).rlike(r"\S")
+    """True for empty text and white space. Most texts fail the first test, which costs little."""
+    return (F.col(name) < "!") & ~F.col(name).rlike(r"\S")
 
 
 def folded(name: str) -> Column:

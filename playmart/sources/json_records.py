@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, VariantType
 
+from playmart.functions.predicates import none_null
 from playmart.functions.text import is_blank
 from playmart.schemas import (
     BOOLEAN,
@@ -35,6 +36,7 @@ EVENT_FIELDS = {
     EVENT_JSON_NAMES.get(field.name, field.name): field.dataType for field in EVENT_SCHEMA
 }
 
+_QUOTED_OR_BARE = ("userId", "registration")
 _PRINTED_DOUBLE = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -54,36 +56,39 @@ def _parse_enveloped(**record: DataType) -> Column:
 
 
 def _with_record(texts: DataFrame, record_type: DataType) -> DataFrame:
-    """Add ``record``, null unless the text is one JSON object, and ``fault``, null if sound."""
+    """Add ``fault``, null if the text is sound, and ``record``, null unless it is one object."""
     # Only the few texts with an error are parsed a second time, for their syntax alone.
+    is_object = none_null("record", "_closed") & (
+        F.isnull("_error") | _parse_enveloped()["_error"].isNull()
+    )
     fault = (
-        F.when(is_blank("raw_json"), BLANK)
-        .when(F.isnull("record") | F.isnull("_closed"), MALFORMED)
-        .when(F.isnull("_error"), F.lit(None))
-        .when(_parse_enveloped()["_error"].isNull(), WRONG_TYPE)
+        F.when(is_object, F.when(none_null("_error"), WRONG_TYPE))
+        .when(is_blank("raw_json"), BLANK)
         .otherwise(MALFORMED)
     )
-    is_object = F.isnull("fault") | (F.col("fault") == WRONG_TYPE)
-    # Generators of one row keep later filters from being pushed below the parser, where each
+    # A generator of one row keeps later filters from being pushed below the parser, where each
     # would parse the text again.
-    return (
-        texts.select("*", F.inline(F.array(_parse_enveloped(record=record_type))))
-        .select(*texts.columns, "record", F.explode(F.array(fault)).alias("fault"))
-        .withColumn("record", F.when(is_object, F.col("record")))
+    return texts.select("*", F.inline(F.array(_parse_enveloped(record=record_type)))).select(
+        *texts.columns, F.when(is_object, F.col("record")).alias("record"), fault.alias("fault")
     )
 
 
-def _value(json_name: str, kind: DataType) -> Column:
-    """A field of ``record``. The parser respells bare fractions in text fields; this undoes it."""
+def _value(json_name: str) -> Column:
+    """A field of ``record``.
+
+    In a text field the parser prints a bare fraction anew, 1.5e+12 as 1.5E12. That is undone
+    where bare numbers are usual. Doing so in all fields would double the time of a read.
+    """
     value = F.col(f"record.{json_name}")
-    if kind != STRING:
+    if json_name not in _QUOTED_OR_BARE:
         return value
+    may_be_respelled = value.contains(".") & value.rlike(_PRINTED_DOUBLE)
     as_written = F.regexp_extract("raw_json", rf'"{json_name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(value.rlike(_PRINTED_DOUBLE) & (as_written != ""), as_written).otherwise(value)
+    return F.when(may_be_respelled & (as_written != ""), as_written).otherwise(value)
 
 
 def _parse(texts: DataFrame, names: Sequence[str], fields: Mapping[str, DataType]) -> DataFrame:
-    values = [_value(*field).alias(name) for name, field in zip(names, fields.items())]
+    values = [_value(json_name).alias(name) for name, json_name in zip(names, fields)]
     return _with_record(texts, schema_of(**fields)).select(*texts.columns, *values, "fault")
 
 
