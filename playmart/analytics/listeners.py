@@ -1,6 +1,6 @@
 """The audience over time, and each listener's history.
 
-Windows and lists per listener hold one entry per calendar day or week, never one per play, so a
+Windows and lists per listener hold one entry per hour, day or week, never one per play, so a
 shared account with a large part of all plays is no larger in them than any other.
 """
 
@@ -13,7 +13,7 @@ from playmart.functions.timeparts import DAY_MS, HOUR_MS, instant, monday_of, pe
 from playmart.operators.dimensions import PLAY_POSITION
 from playmart.operators.facts import listener_plays, weighted_facts
 from playmart.operators.joins import each_below, salted_join
-from playmart.operators.sequences import with_run_number
+from playmart.operators.sequences import unbroken_periods
 
 
 def active(plays: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
@@ -104,26 +104,14 @@ def profiles(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 def level_history(plays: DataFrame) -> DataFrame:
     """Each listener's unbroken periods at one level; the last has no ``valid_to``."""
     order = [*PLAY_POSITION, "level"]
-    steps = (
-        listener_plays(plays)
-        .where(none_null("level"))
-        .groupBy("user_id", *order)
-        .agg(F.count("*").alias("plays"))
-    )
-    # A play lies inside its own run and beyond the one before, which the first such play ends.
-    beyond = F.col("beyond")
-    version = (F.col("run") - beyond.cast("int")).cast("int")
-    return (
-        with_run_number(steps, ["user_id"], order, period("ts", HOUR_MS), "level")
-        .withColumn("beyond", F.explode(F.lit([False, True])))
-        .groupBy("user_id", version.alias("version"))
-        .agg(
-            F.min(F.when(~beyond, F.col("level"))).alias("level"),
-            instant(F.min(F.when(~beyond, F.col("ts")))).alias("valid_from"),
-            instant(F.min(F.when(beyond, F.col("ts")))).alias("valid_to"),
-            total_where("plays", ~beyond).alias("plays"),
-        )
-        .where(F.col("version") > 0)
+    steps = listener_plays(plays).where(none_null("level")).groupBy("user_id", *order).count()
+    return unbroken_periods(steps, ["user_id"], order, period("ts", HOUR_MS), "level").select(
+        "user_id",
+        "version",
+        "level",
+        instant("valid_from").alias("valid_from"),
+        instant("valid_to").alias("valid_to"),
+        F.col("count").alias("plays"),
     )
 
 

@@ -1,18 +1,21 @@
 """The four dimensions of the star, as delivered and with one row per key."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.ordering import fields, nulls_last
 from playmart.functions.predicates import is_filled, none_null
 from playmart.functions.timeparts import (
+    HOUR_MS,
     SECOND_MS,
     calendar_parts,
     clock_text,
     instant,
+    period,
     period_start,
     wall_clock,
 )
+from playmart.operators.sequences import unbroken_periods
 from playmart.schemas import SONGS, USERS
 
 SONG_DETAILS = ("title", "artist_id", "year", "duration")
@@ -103,21 +106,21 @@ def song_history(catalog: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each song's successive states, so that a fact can be read as of its own time.
 
     The catalog's state has no ``valid_from`` and the current one no ``valid_to``. A resend that
-    changes nothing starts no ``version``. The window sees one row per song and delivery.
+    changes nothing starts no ``version``.
     """
-    in_order = Window.partitionBy("song_id").orderBy("valid_from")
-    return (
+    before_all_deliveries = F.lit(-(2**63))
+    delivered = F.coalesce(F.unix_micros("delivered_at"), before_all_deliveries)
+    states = (
         catalog.unionByName(deliveries, allowMissingColumns=True)
         .where(none_null("song_id"))
-        .groupBy("song_id", F.col("delivered_at").alias("valid_from"))
-        .agg(_preferred_song().alias("song"))
-        .withColumn("before", F.lag("song").over(in_order))
-        .where(~F.col("song").eqNullSafe(F.col("before")))
-        .select(
-            "song_id",
-            F.row_number().over(in_order).alias("version"),
-            *fields("song", *SONG_DETAILS),
-            "valid_from",
-            F.lead("valid_from").over(in_order).alias("valid_to"),
-        )
+        .groupBy("song_id", delivered.alias("delivered"))
+        .agg(_preferred_song().alias("song"), F.count("*").alias("count"))
+    )
+    hour = period(F.col("delivered") / 1000, HOUR_MS)
+    return unbroken_periods(states, ["song_id"], ["delivered"], hour, "song").select(
+        "song_id",
+        "version",
+        *fields("song", *SONG_DETAILS),
+        F.timestamp_micros(F.nullif("valid_from", before_all_deliveries)).alias("valid_from"),
+        F.timestamp_micros("valid_to").alias("valid_to"),
     )

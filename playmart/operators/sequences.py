@@ -122,6 +122,31 @@ def with_run_number(
     return local.join(offsets, [*group, "_bucket"]).select(*rows.columns, run.alias("run"))
 
 
+def unbroken_periods(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column, value: str
+) -> DataFrame:
+    """One row per run of ``value``, numbered as ``version``, with the sum of its rows' ``count``.
+
+    ``valid_from`` is the first ``order`` column at the run's start, which must not be null, and
+    ``valid_to`` is the next run's ``valid_from``.
+    """
+    # A row lies inside its own run and beyond the one before, which the first such row ends.
+    beyond, time = F.col("_beyond"), F.col(order[0])
+    version = (F.col("run") - beyond.cast("int")).cast("int")
+    return (
+        with_run_number(rows, group, order, bucket, value)
+        .withColumn("_beyond", F.explode(F.lit([False, True])))
+        .groupBy(*group, version.alias("version"))
+        .agg(
+            F.min(F.when(~beyond, F.col(value))).alias(value),
+            F.min(F.when(~beyond, time)).alias("valid_from"),
+            F.min(F.when(beyond, time)).alias("valid_to"),
+            F.sum(F.when(~beyond, F.col("count"))).alias("count"),
+        )
+        .where(F.col("version") > 0)
+    )
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, size: int) -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1 as ``position``.
 

@@ -1,5 +1,6 @@
 """The operators that avoid pairs and hot groups, against brute force on random input."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, groupby, pairwise
@@ -148,9 +149,8 @@ def test_near_matches_miss_nothing(spark, pick, max_edits):
     def misspelled(text: str) -> str:
         for _ in range(pick.randint(0, 4)):
             place = pick.randint(0, len(text))
-            text = text[:place] + pick.choice(["", pick.choice(letters)]) + text[
-                place + pick.randint(0, 1) :
-            ]
+            added, removed = pick.choice(["", pick.choice(letters)]), pick.randint(0, 1)
+            text = text[:place] + added + text[place + removed :]
         return text
 
     artists = [word() for _ in range(40)]
@@ -198,20 +198,16 @@ def test_the_nearest_duration_wins(spark, pick):
 
     def winner(play):
         def rank(record):
-            gap = float("nan") if None in (play["length"], record["duration"]) else abs(
-                play["length"] - record["duration"]
-            )
-            return (gap if gap == gap else float("inf"), record["song_id"])
+            times = (play["length"], record["duration"])
+            gap = math.nan if None in times else abs(times[0] - times[1])
+            return (math.inf if math.isnan(gap) else gap, record["song_id"])
 
-        return min(
-            map(rank, (record for record in records if record["title"] == play["song"].lower())),
-            default=(0, None),
-        )[1]
+        candidates = [record for record in records if record["title"] == play["song"].lower()]
+        return min(candidates, key=rank)["song_id"] if candidates else None
 
     resolved = matching.resolved_songplays(plays_of(spark, plays), catalog_of(spark, records))
-    assert sorted(rows_of(resolved.select("item_in_session", "song_id"))) == list(
-        enumerate(map(winner, plays))
-    )
+    found = sorted(rows_of(resolved.select("item_in_session", "song_id")))
+    assert found == list(enumerate(map(winner, plays)))
 
 
 @pytest.mark.parametrize("min_sessions, large_session", [(5, 200), (5, 12), (3, 0), (1, 0)])
