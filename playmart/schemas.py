@@ -94,8 +94,9 @@ class Layout:
 
     ``order_by`` holds within each file, and across files if the table is not partitioned.
     ``id_column`` names a surrogate key that is assigned while the table is written.
-    ``many_folders`` marks a partitioning with so many values that opening files, and not the
-    volume of data, sets the time of a write.
+    ``pieces`` lets that many tasks share a partition that is not yet large enough for Spark to
+    split it. ``many_folders`` marks a partitioning with so many values that opening files, and
+    not the volume of data, sets the time of a write.
     """
 
     name: str
@@ -104,6 +105,7 @@ class Layout:
     descending: bool = False
     partition_by: tuple[str, ...] = ()
     id_column: str | None = None
+    pieces: int = 1
     many_folders: bool = False
 
     def sort_key(self) -> list[Column]:
@@ -138,6 +140,7 @@ TIME = Layout(
     schema_of(start_time=STRING, hour=INT, day=INT, week=INT, month=INT, year=INT, weekday=INT),
     order_by=("start_time",),
     partition_by=("year", "month"),
+    pieces=16,
 )
 SONGPLAYS = Layout(
     "songplays",
@@ -157,6 +160,7 @@ SONGPLAYS = Layout(
     order_by=("user_id", "session_id"),
     partition_by=("year", "month"),
     id_column="songplay_id",
+    pieces=16,
 )
 
 STAR_LAYOUTS = (SONGS, ARTISTS, USERS, TIME, SONGPLAYS)

@@ -27,8 +27,14 @@ def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
         tasks = max(spark.sparkContext.defaultParallelism, shuffle_tasks(spark))
         return sort_across_tasks(rows, order, tasks)
     if layout.partition_by:
-        # Unlike a repartition, a rebalance splits a month that is too large for one task.
-        return rows.hint("rebalance", *layout.partition_by).sortWithinPartitions(*order)
+        # Unlike a repartition, a rebalance merges small pieces and splits those that are too large.
+        piece = F.pmod(F.xxhash64(*layout.partition_by, *layout.order_by), F.lit(layout.pieces))
+        return (
+            rows.withColumn("_piece", piece)
+            .hint("rebalance", *layout.partition_by, "_piece")
+            .drop("_piece")
+            .sortWithinPartitions(*order)
+        )
     return sort_across_tasks(rows, order) if order else rows
 
 
