@@ -47,6 +47,12 @@ class Folder:
         self.create()
         self._system.deleteOnExit(self._location)
 
+    def remove_temporary(self) -> None:
+        """Remove at once a folder that ``create_temporary`` made in this application."""
+        if not self._system.cancelDeleteOnExit(self._location):
+            raise PermissionError(f"{self.path} is not a temporary folder of this application")
+        self._system.delete(self._location, True)
+
     def rename(self, target: "Folder") -> None:
         """Move this path to ``target``, which must not exist."""
         if target.exists():
@@ -54,12 +60,12 @@ class Folder:
         if not self._system.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def publish(self, name: str, text: str = "") -> None:
+    def publish(self, name: str, content: str | bytes = "") -> None:
         """Add a small file to the folder. Readers see all of it or nothing."""
         draft = self / f".{uuid.uuid4().hex}.draft"
         stream = self._system.create(draft._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         draft.rename(self / name)

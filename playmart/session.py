@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -24,6 +24,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Row groups are closed by size even where a single row holds megabytes.
+_SCRATCH_FORMAT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 def session_builder(app_name: str = "playmart") -> SparkSession.Builder:
@@ -70,6 +78,60 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables on shared storage that last for a ``with`` block, or until dropped.
+
+    They survive the loss of executors. The shuffle files behind a table are freed as soon as it
+    is written, so that a job of many steps holds only what it will read again.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[int, tuple[DataFrame, Folder]] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.drop(*(table for table, _ in self._folders.values()))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back."""
+        folder = Folder(self._spark, scratch_folder(self._spark, "stage"))
+        path = (folder / "rows").path
+        with settings(self._spark, _FREE_SHUFFLES):
+            rows.write.options(**_SCRATCH_FORMAT).parquet(path)
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._folders[id(table)] = table, folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that ``store`` returned last until the application ends."""
+        del self._folders[id(table)]
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned."""
+        for table in tables:
+            self._folders.pop(id(table))[1].remove_temporary()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Other session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` with a reliable checkpoint, as iterative jobs must."""
     shared_folder(rows.sparkSession)

@@ -1,8 +1,6 @@
 """Building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 from unittest.mock import patch
@@ -107,19 +105,6 @@ def write_files(folder: Path, texts: dict[str, str]) -> None:
         (folder / name).write_text(text, encoding="utf-8")
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Other session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as it stands after adaptive execution has run it."""
     execution = result._jdf.queryExecution()

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from playmart.analytics import similarity
 from playmart.operators import graphs, joins, matching, sequences
 from playmart.queries import music
-from tests.support import catalog_of, input_rows, plays_of, rows_of, settings, table_of
+from playmart.session import settings
+from tests.support import catalog_of, input_rows, plays_of, rows_of, table_of
 
 SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

@@ -13,7 +13,8 @@ from playmart.queries import audience, music, tables
 from playmart.schemas import SONGPLAYS
 from playmart.sources import json_files
 from playmart.store.parquet import write_table
-from tests.support import assert_same, data_files, executed_plan, settings, write_files
+from playmart.session import settings
+from tests.support import assert_same, data_files, executed_plan, write_files
 
 # Shrinks adaptive execution's idea of "large", so that a few thousand rows behave like terabytes.
 AS_IF_LARGE = {
