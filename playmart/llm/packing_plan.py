@@ -7,17 +7,22 @@ depends on the capacity alone, however many pieces there are.
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from itertools import compress
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
+# The program places the pieces of which at most this many fit a sequence. Smaller ones fill gaps.
+MOST_PIECES = 16
 PRICING_ROUNDS = 40
-UPDATES_PER_ROUND = 25
+UPDATES_PER_ROUND = 20
 # Wasting this share of a sequence makes a configuration e times less attractive, at first and last.
-WASTE_SCALES = (1 / 16, 1 / 2048)
-# The least fractional use at which a configuration is rounded up; each is tried.
-ROUNDING_LEVELS = (1.0, 0.75, 0.5, 0.25, 0.1)
+WASTE_SCALES = (1 / 16, 1 / 512)
+# Configurations that have fallen below this share of all pieces leave the pool.
+NEGLIGIBLE_USE = 1e-9
+# Rounding is tried with each of these shares of the configurations' uses, the fullest first.
+ROUNDED_SHARES = (1.0, 0.9, 0.75, 0.5, 0.25)
 
 
 def price_configurations(values: np.ndarray, waste_cost: float) -> set[Configuration]:
@@ -55,23 +60,23 @@ def fractional_packing(demand: np.ndarray) -> dict[Configuration, float]:
     shares = np.log(np.where(wanted, demand, 1) / demand.sum())
     # Logarithms of the weights. Uses are shares of all pieces, so none is above 1.
     weights = shares.copy()
-    pool = {(length,) for length in np.flatnonzero(wanted).tolist()}
+    pool = feasible = set(best_fit(Counter(), demand))
     noise = np.random.RandomState(0)
     for scale in np.geomspace(*WASTE_SCALES, PRICING_ROUNDS):
         waste_cost = 1 / (scale * capacity)
         # Noise lets the knapsack offer different ones of many equally good configurations.
         values = np.where(wanted, weights + noise.gumbel(size=len(weights)), -np.inf)
-        pool |= price_configurations(values, waste_cost)
-        configurations = sorted(pool)
+        configurations = sorted(pool | feasible | price_configurations(values, waste_cost))
         sizes = np.array([len(pieces) for pieces in configurations])
         owners, lengths = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(configurations)
         discounts = waste_cost * (capacity - np.bincount(owners, lengths))
         for _ in range(UPDATES_PER_ROUND):
-            uses = np.exp(np.clip(np.bincount(owners, weights[lengths]) - discounts, -500, 100))
+            uses = np.exp(np.clip(np.bincount(owners, weights[lengths]) - discounts, -600, 600))
             covered = np.bincount(lengths, uses[owners], capacity + 1) + 1e-300
             # A step is shared among the pieces of the configurations that it affects.
             company = np.bincount(lengths, (uses * sizes)[owners], capacity + 1) / covered
             weights += np.where(wanted, (shares - np.log(covered)) / np.maximum(company, 1), 0)
+        pool = set(compress(configurations, uses > NEGLIGIBLE_USE))
     return dict(zip(configurations, uses * demand.sum()))
 
 
@@ -108,15 +113,18 @@ def best_fit(sequences: Counter, demand: np.ndarray) -> Counter:
     return packed
 
 
-def _rounded(uses: dict[Configuration, float], demand: np.ndarray, level: float) -> Counter:
-    """Whole uses while their pieces last, then fractions from ``level`` up, then best fit."""
+def _rounded(uses: dict[Configuration, float], demand: np.ndarray, share: float) -> Counter:
+    """Whole sequences for ``share`` of the uses while their pieces last; best fit for the rest.
+
+    Each configuration's fraction is carried over to the next, from the fullest on.
+    """
     left, sequences = demand.tolist(), Counter()
-    whole = [(int(use), pieces) for pieces, use in uses.items() if use >= 1]
-    fractions = [(use % 1, pieces) for pieces, use in uses.items() if use % 1 >= level]
-    rounded_up = [(1, pieces) for _, pieces in sorted(fractions, reverse=True)]
-    for count, pieces in [*sorted(whole, reverse=True), *rounded_up]:
+    ordered = sorted(uses, key=lambda pieces: (sum(pieces), pieces), reverse=True)
+    running = np.cumsum([uses[pieces] for pieces in ordered])
+    counts = np.diff(np.rint(np.minimum(running, share * running[-1])), prepend=0)
+    for pieces, count in compress(zip(ordered, counts), counts):
         needs = Counter(pieces)
-        count = min(count, *(left[length] // copies for length, copies in needs.items()))
+        count = int(min(count, *(left[length] // copies for length, copies in needs.items())))
         sequences[pieces] += count
         for length, copies in needs.items():
             left[length] -= count * copies
@@ -128,8 +136,9 @@ def plan_sequences(demand: np.ndarray) -> list[tuple[Configuration, int]]:
 
     ``demand`` runs from length 0, of which there are none, to the capacity.
     """
-    if not demand.any():
-        return []
-    uses = fractional_packing(demand)
-    plans = (_rounded(uses, demand, level) for level in ROUNDING_LEVELS)
+    large = np.where(np.arange(len(demand)) * MOST_PIECES >= len(demand) - 1, demand, 0)
+    if not large.any():
+        return sorted(best_fit(Counter(), demand).items(), reverse=True)
+    uses = fractional_packing(large)
+    plans = (_rounded(uses, demand, share) for share in ROUNDED_SHARES)
     return sorted(min(plans, key=Counter.total).items(), reverse=True)
