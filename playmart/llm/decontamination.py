@@ -40,15 +40,15 @@ class Matching:
 
     Windows of ``window`` tokens must cover ``min_tokens`` of the item's tokens, or ``min_share``
     of them if that is less. An item shorter than a window is one window. A window says nothing
-    unless ``min_literals`` of its tokens are no placeholders. An alignment is dropped if the item's
-    distinct slot values are fewer than ``min_consistency`` times their pairings with the text's.
+    unless ``min_literals`` of its tokens are no placeholders. Where the item repeats a slot's
+    value, the text must repeat its own in ``min_consistency`` of the cases.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.7
     min_literals: int = 4
-    min_consistency: float = 0.75
+    min_consistency: float = 0.5
 
 
 def _typed(word: Column) -> Column:
@@ -136,17 +136,20 @@ def _matches(hits: DataFrame, rule: Matching) -> DataFrame:
         (F.col("start") - F.col("item_start")).alias("shift"),
         F.posexplode(F.arrays_zip("item_values", "values", "slots")).alias("place", "token"),
     )
-    old, new = F.col("token.item_values"), F.col("token.values")
+    place, slot = F.col("item_start") + F.col("place"), F.col("token.slots")
+    fill = F.struct(F.col("token.item_values").alias("old"), F.col("token.values").alias("new"))
     alignments = tokens.groupBy(*item, "shift").agg(
-        F.collect_set(F.col("item_start") + F.col("place")).alias("places"),
-        F.collect_set(F.when(F.col("token.slots"), F.struct(old.alias("old"), new.alias("new")))).alias("fills"),
+        F.collect_set(place).alias("places"),
+        F.size(F.collect_set(F.when(slot, place))).alias("slots"),
+        F.collect_set(F.when(slot, fill)).alias("fills"),
     )
-    slot_values = F.size(F.array_distinct(F.col("fills.old")))
-    changed = F.size(F.filter("fills", lambda fill: fill.old != fill.new))
+    item_repeats = F.col("slots") - F.size(F.array_distinct(F.col("fills.old")))
+    shared_repeats = F.col("slots") - F.size("fills")
+    changed = F.size(F.filter("fills", lambda pair: pair.old != pair.new))
     covered = F.size(F.array_distinct(F.flatten(F.collect_set(F.array_sort("places")))))
     needed = F.least(F.lit(rule.min_tokens), rule.min_share * F.col("item_tokens"))
     return (
-        alignments.where(slot_values >= rule.min_consistency * F.size("fills"))
+        alignments.where(shared_repeats >= rule.min_consistency * item_repeats)
         .groupBy(*item)
         .agg(covered.alias("matched_tokens"), F.max(changed).alias("changed_slots"))
         .where(F.col("matched_tokens") >= needed)
