@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.predicates import none_null
 from playmart.operators.joins import each_below, lookup_join, union_all
-from playmart.session import cached, checkpointed, materialize
+from playmart.session import Scratch, cached, checkpointed, materialize
 
 # The edges of a node with more than this many are shared between tasks.
 HUB_EDGES = 10_000
@@ -59,10 +59,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     downward = links.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-    edges = materialize(downward.distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("other", "root")
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.store(downward.distinct())
+        while not _only_stars(edges):
+            edges, previous = scratch.store(_small_star(_large_star(edges))), edges
+            scratch.drop(previous)
+        return scratch.keep(edges).withColumnRenamed("other", "root")
 
 
 def _moves(edges: DataFrame, nodes: DataFrame) -> DataFrame:
