@@ -6,14 +6,16 @@ once it is unlikely enough to be similar (Satuluri and Parthasarathy, 2012). The
 verified on their full shingle sets.
 
 Only the groups are wanted, not every link inside them. So a bucket's members are first tried
-against one pivot, which joins a mass of near copies in linear work. Later rounds compare only
-members that are still in different groups.
+against one pivot, which joins a mass of near copies in linear work. A bucket that still spans
+several groups may be a crowd of texts that share a passage without being copies. Its members are
+not all paired: two can only be linked if they share one of their rarest shingles, early enough
+(the prefix and position filters of Xiao et al., 2008), which loses no link.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from playmart.llm.batches import Columns, map_batches, whole_text, with_text_columns
+from playmart.llm.batches import Columns, map_batches, text_batches, whole_text, with_text_columns
 from playmart.llm.text import Words, extend_hash, shingle_hashes
 from playmart.operators.graphs import component_roots
 from playmart.operators.joins import each_below, lookup_join
@@ -33,6 +35,10 @@ BATCH_HASHES = 64
 # The shingles that are hashed at once, and the members of a bucket that meet in one task.
 SHINGLE_ROWS = 256
 TILE_MEMBERS = 512
+# The shingles that are broadcast as common. They set the work of the prefix filter, not its result.
+COMMON_SHINGLES = 200_000
+# Pairs reach verification sorted by one side, whose set is thus built only once.
+RECENT_TEXTS = 8
 
 _SIGNATURE = "n_shingles long, digest binary, bands array<long>, sketch array<long>"
 
@@ -82,9 +88,13 @@ class Similarity:
             passes &= mismatches <= self.most_mismatches((batch + 1) * BATCH_HASHES)
         return passes
 
+    def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        by_text = Words.of(texts).hashes_by_text()
+        return [shingle_hashes(words, self.shingle_words) for words in by_text]
+
     def sign(self, texts: pa.Array) -> Columns:
         """Each text's set size and digest, band keys and sketch."""
-        sets = [shingle_hashes(words, self.shingle_words) for words in Words.of(texts).hashes_by_text()]
+        sets = self.hashed_sets(texts)
         minima = _minima(sets, self.batches * BATCH_HASHES).astype(np.uint64)
         keys = np.tile(np.arange(self.bands, dtype=np.uint64), (len(sets), 1))
         for row in range(self.band_hashes):
@@ -104,14 +114,15 @@ class Similarity:
         return set(zip(*(words[place:] for place in range(min(self.shingle_words, len(words))))))
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Pairs of nodes with their texts become pairs with a verdict."""
+        """Of pairs of texts with their groups, the groups of those that are linked."""
+        shingles = lru_cache(RECENT_TEXTS)(self.shingles)
         for batch in batches:
             verdicts = []
             for texts in zip(batch["text"], batch["other_text"]):
-                first, second = (self.shingles(text.as_py()) for text in texts)
+                first, second = (shingles(text.as_py()) for text in texts)
                 shared = len(first & second)
                 verdicts.append(100 * shared >= self.percent * (len(first) + len(second) - shared))
-            yield batch["node"], batch["other"], verdicts
+            yield batch.filter(pa.array(verdicts, pa.bool_())).select(["root", "other_root"]).columns
 
 
 def _minima(sets: list[np.ndarray], hashes: int) -> np.ndarray:
@@ -131,9 +142,9 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _with_root(rows: DataFrame, roots: DataFrame, node: str = "node") -> DataFrame:
-    rooted = lookup_join(rows, roots.withColumnRenamed("node", node), [node], "left")
-    return rooted.withColumn("root", F.coalesce("root", node))
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = lookup_join(rows, roots, ["node"], "left")
+    return rooted.withColumn("root", F.coalesce("root", "node"))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -143,85 +154,124 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return lookup_join(members, pivots.where(F.col("size") > 1).drop("size"), ["bucket"])
 
 
-def _pivot_pairs(members: DataFrame, sketches: DataFrame, rule: Similarity) -> DataFrame:
-    pairs = members.where(F.col("node") != F.col("pivot")).select("node", "pivot").distinct()
-    return (
-        lookup_join(pairs, sketches, ["node"])
-        .alias("a")
-        .join(sketches.alias("b"), (F.col("a.pivot") == F.col("b.node")) & rule.plausible())
-        .select("a.node", F.col("b.node").alias("other"))
-    )
+def _undecided_nodes(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``members`` of buckets in which several groups are left."""
+    rooted = _with_root(members, roots)
+    spans = rooted.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
+    return lookup_join(rooted, spans.where("mixed"), ["bucket"]).select("node", "root").distinct()
+
+
+def _repeated_shingles(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in text_batches(batches):
+        shingles = np.concatenate(rule.hashed_sets(batch["text"])).view(np.int64)
+        shingles, counts = np.unique(shingles, return_counts=True)
+        yield shingles[counts > 1], counts[counts > 1]
+
+
+def _prefixes(
+    rule: Similarity, common: np.ndarray, counts: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """Each node's rarest shingles, of which a linked node must share one, and the ``rest`` from there."""
+    for batch in text_batches(batches):
+        prefixes, rests = [], []
+        for shingles in rule.hashed_sets(batch["text"]):
+            shingles = shingles.view(np.int64)
+            places = np.searchsorted(common[:-1], shingles)
+            rarity = np.lexsort((shingles, counts[places] * (common[places] == shingles)))
+            rests.append(np.arange(len(shingles), (rule.percent * len(shingles) - 1) // 100, -1))
+            prefixes.append(shingles[rarity[: len(rests[-1])]])
+        owners = np.repeat(np.arange(batch.num_rows), [len(prefix) for prefix in prefixes])
+        carried = (batch[name].take(owners) for name in ("node", "root", "n_shingles"))
+        yield *carried, np.concatenate(prefixes), np.concatenate(rests)
+
 
+def _prefix_members(nodes: DataFrame, rule: Similarity) -> DataFrame:
+    repeated = map_batches(nodes, partial(_repeated_shingles, rule), "shingle long, n long")
+    totals = repeated.groupBy("shingle").agg(F.sum("n").alias("n"))
+    top = totals.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow().sort_by("shingle")
+    common, counts = (np.append(column.to_numpy(), 0) for column in top.columns)
+    schema = "node long, root long, n_shingles long, shingle long, rest long"
+    return map_batches(nodes, partial(_prefixes, rule, common, counts), schema)
 
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that span several groups; those outside the largest are strays."""
-    rooted = _with_root(members.select("bucket", "node"), roots)
-    buckets = (
-        rooted.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("size"))
-        .select(
-            "bucket",
-            "size",
-            (F.col("size") - F.col("largest.count")).alias("strays"),
-            F.col("largest.root").alias("main_root"),
+
+def _crossing_pairs(members: DataFrame, rule: Similarity) -> DataFrame:
+    """Nodes of different groups that share a prefix shingle with enough of both sets left.
+
+    Of a shingle's holders, only the strays outside its largest group are paired with the others,
+    tile by tile.
+    """
+
+    def could_overlap(rest: Column, sizes: Column) -> Column:
+        return (100 + rule.percent) * rest >= rule.percent * sizes
+
+    # The smaller node of a linked pair has enough left even for a partner of its own size.
+    early = could_overlap(F.col("rest"), 2 * F.col("n_shingles"))
+    shingles = (
+        members.groupBy("shingle", "root")
+        .agg(F.count("*").alias("count"), F.max(early).alias("early"))
+        .groupBy("shingle")
+        .agg(
+            F.max_by("root", F.struct("count", "root")).alias("main_root"),
+            F.ceil((F.sum("count") - F.max("count")) / TILE_MEMBERS).alias("rows"),
+            F.ceil(F.sum("count") / TILE_MEMBERS).alias("columns"),
+            F.max("early").alias("early"),
         )
+        .where(F.col("early") & (F.col("rows") > 0))
     )
-    return lookup_join(rooted, buckets.where(F.col("strays") > 0), ["bucket"])
-
-
-def _crossing_pairs(unsettled: DataFrame, sketches: DataFrame, rule: Similarity) -> DataFrame:
-    """The plausible pairs of a stray and a member of another group, compared tile by tile."""
-    members = lookup_join(unsettled, sketches, ["node"])
-    members = members.withColumn("stray", F.col("root") != F.col("main_root"))
-    rows, columns = (F.ceil(F.col(count) / TILE_MEMBERS) for count in ("strays", "size"))
-    strays = members.where("stray").withColumn("row", F.pmod(F.xxhash64("node"), rows))
-    everyone = members.withColumn("column", F.pmod(F.xxhash64("node"), columns))
-    a = strays.withColumn("column", each_below(columns)).alias("a")
-    b = everyone.withColumn("row", each_below(rows)).alias("b")
-    same_tile = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in ("bucket", "row", "column")]
-    once = ~F.col("b.stray") | (F.col("a.node") > F.col("b.node"))
-    crossing = (F.col("a.root") != F.col("b.root")) & once & rule.plausible()
-    ends = F.col("a.node"), F.col("b.node")
-    return a.join(b.hint("merge"), [*same_tile, crossing]).select(
-        F.greatest(*ends).alias("node"), F.least(*ends).alias("other")
+    shared = lookup_join(members, shingles, ["shingle"])
+    shared = shared.withColumn("stray", F.col("root") != F.col("main_root"))
+    strays = shared.where("stray").withColumn("row", F.pmod(F.xxhash64("node"), "rows"))
+    everyone = shared.withColumn("column", F.pmod(F.xxhash64("node"), "columns"))
+    a = strays.withColumn("column", each_below(F.col("columns"))).alias("a")
+    b = everyone.withColumn("row", each_below(F.col("rows"))).alias("b")
+    ends, sizes = (F.col("a.node"), F.col("b.node")), F.col("a.n_shingles") + F.col("b.n_shingles")
+    conditions = [
+        *(F.col(f"a.{key}") == F.col(f"b.{key}") for key in ("shingle", "row", "column")),
+        could_overlap(F.least("a.rest", "b.rest"), sizes),
+        F.col("a.root") != F.col("b.root"),
+        ~F.col("b.stray") | (ends[0] > ends[1]),
+    ]
+    pairs = a.join(b.hint("merge"), conditions)
+    return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other")).distinct()
+
+
+def _plausible(pairs: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFrame:
+    sketches = candidates.select("node", "n_shingles", "sketch")
+    return (
+        lookup_join(pairs, sketches, ["node"])
+        .alias("a")
+        .join(sketches.alias("b"), (F.col("a.other") == F.col("b.node")) & rule.plausible())
+        .select("a.node", "a.other")
     )
 
 
-def _verdicts(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    others = texts.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
-    both = lookup_join(lookup_join(pairs, texts, ["node"]), others, ["other"])
-    return map_batches(both, rule.verify, "node long, other long, linked boolean")
+def _merges(pairs: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFrame:
+    """Verify ``pairs`` of candidates: each group that joins a smaller one, with its new ``root``."""
+    texts = candidates.select("node", "root", "text")
+    others = texts.toDF("other", "other_root", "other_text")
+    both = lookup_join(_plausible(pairs, candidates, rule), texts, ["node"])
+    both = lookup_join(both, others, ["other"])
+    return component_roots(map_batches(both, rule.verify, "node long, other long"))
 
 
-def _node_roots(docs: DataFrame, nodes: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
-    """Each ``node`` that is linked to a smaller one, with the ``root`` of its group."""
+def _with_group(docs: DataFrame, nodes: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
+    """The ``digest`` and ``first`` row of each node, with the ``root`` of its group."""
     members = scratch.store(_bucket_members(nodes))
-    candidates = nodes.join(members.select("node").distinct(), "node")
-    sketches = scratch.store(candidates.select("node", "n_shingles", "sketch", "first.key"))
+    bucketed = nodes.join(members.select("node").distinct(), "node")
     keyed = docs.select(_row_key().alias("key"), whole_text())
-    texts = lookup_join(keyed, sketches.select("key", "node"), ["key"]).drop("key")
-    texts, sketches = scratch.store(texts.distinct()), sketches.drop("key")
-
-    tried = scratch.store(_verdicts(_pivot_pairs(members, sketches, rule), texts, rule))
-    roots, exhaustive = component_roots(tried.where("linked")), False
-    while True:
-        members = scratch.store(_unsettled(members, roots))
-        pairs = _crossing_pairs(members, sketches, rule).distinct()
-        pairs = scratch.store(pairs.join(tried, ["node", "other"], "left_anti"))
-        if pairs.isEmpty():
-            return roots
-        # One partner for each node may merge groups, and so spare most of the other pairs.
-        chosen = pairs if exhaustive else pairs.groupBy("node").agg(F.min("other").alias("other"))
-        verdicts = scratch.store(_verdicts(chosen, texts, rule))
-        tried = tried.unionByName(verdicts)
-        if not verdicts.where("linked").isEmpty():
-            links = verdicts.where("linked").drop("linked")
-            roots = component_roots(links.unionByName(roots.withColumnRenamed("root", "other")))
-        if exhaustive or verdicts.count() == pairs.count():
-            return roots
-        exhaustive = True
+    candidates = keyed.join(bucketed.select("node", "n_shingles", "sketch", "first.key"), "key")
+    candidates = scratch.store(candidates.dropDuplicates(["node"]).drop("key"))
+
+    members = members.where(F.col("node") != F.col("pivot"))
+    to_pivots = members.select("node", F.col("pivot").alias("other")).distinct()
+    roots = _merges(to_pivots, candidates.withColumn("root", F.col("node")), rule)
+
+    undecided = scratch.store(_undecided_nodes(members, roots).join(candidates, "node"))
+    prefixes = scratch.store(_prefix_members(undecided.drop("sketch"), rule))
+    later_roots = _merges(_crossing_pairs(prefixes, rule), undecided, rule)
+
+    rooted = _with_root(nodes.select("node", "digest", "first"), roots)
+    return _with_root(rooted.select(F.col("root").alias("node"), "digest", "first"), later_roots)
 
 
 def _leaders(docs: DataFrame, rule: Similarity) -> DataFrame:
@@ -235,8 +285,7 @@ def _leaders(docs: DataFrame, rule: Similarity) -> DataFrame:
         nodes = signed.where(F.col("n_shingles") > 0).groupBy("digest")
         nodes = nodes.agg(F.min(place).alias("first"), *alike)
         nodes = scratch.store(nodes.withColumn("node", F.monotonically_increasing_id()))
-        roots = _node_roots(docs, nodes, rule, scratch)
-        rooted = _with_root(nodes.select("node", "digest", "first"), roots)
+        rooted = _with_group(docs, nodes, rule, scratch)
         leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
         by_digest = lookup_join(rooted, leaders, ["root"]).select("digest", "leader")
         led = lookup_join(signed.drop("bands", "sketch"), by_digest, ["digest"], "left")
