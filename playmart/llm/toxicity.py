@@ -1,11 +1,13 @@
 """Scoring toxicity on texts whose disguised words have been restored.
 
 One abusive word makes a text toxic however long the rest is, so the score is a noisy OR: each
-word or word stem of a learned lexicon has its own chance of making a text toxic.
+word or word stem of a learned lexicon has its own chance of making a text toxic. A term that is
+often harmless tells more in a text that is thick with such terms, so it has a further chance for
+each level of density that the text reaches.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -23,47 +25,56 @@ from playmart.llm.text import Words, letters_only, shingle_hashes
 from playmart.operators.joins import lookup_join
 from playmart.session import Scratch
 
-STEM_LETTERS = (3, 4, 5, 6)
+STEM_LETTERS = range(4, 9)
+# The levels: how many words of a text are in the lexicon at least, and what share of its words.
+DENSITY_LEVELS = ((1, 0.0), (2, 0.005), (2, 0.01), (3, 0.015))
 # How often one text can vouch for a term, and the log-likelihood ratio that a term needs.
 VOTES_PER_TEXT = 4
-MIN_EVIDENCE = 12.0
+MIN_EVIDENCE = 8.0
+MIN_TOXIC_TEXTS = 3
 # How many clean texts each term is assumed to occur in before any is seen.
 PRIOR_CLEAN_TEXTS = 0.3
 EM_STEPS = 30
 
 
-def _automaton(terms) -> ahocorasick.Automaton:
-    """Finds the place of each term. A term begins with a space; a whole word also ends with one."""
-    automaton = ahocorasick.Automaton()
-    for place, term in enumerate(terms):
-        automaton.add_word(term, place)
-    automaton.make_automaton()
-    return automaton
+class _Matcher:
+    """Finds terms in texts. A term begins with a space; a whole word also ends with one."""
 
+    def __init__(self, terms: Sequence[str]):
+        self._automaton = ahocorasick.Automaton()
+        for place, term in enumerate(terms):
+            self._automaton.add_word(term, (place, len(term)))
+        self._automaton.make_automaton()
 
-def _terms_in(automaton: ahocorasick.Automaton, text: str) -> list[int]:
-    found = automaton.iter(letters_only(text)) if len(automaton) else ()
-    return sorted({place for _, place in found})
+    def causes(self, text: str) -> list[int]:
+        """A number for each pair of a term in ``text`` and a level of density that it reaches."""
+        found = list(self._automaton.iter(letters_only(text))) if len(self._automaton) else []
+        if not found:
+            return []
+        matched, words = len({end - size for end, (_, size) in found}), len(text.split())
+        levels = sum(matched >= max(least, share * words) for least, share in DENSITY_LEVELS)
+        terms = sorted({term for _, (term, _) in found})
+        return [term * len(DENSITY_LEVELS) + level for term in terms for level in range(levels)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``lexicon`` has each term's chance of making a text toxic; ``leak`` is that of all else."""
+    """Each cause's ``chances`` of making a text toxic; ``leak`` is that of all else."""
 
     characters: CharacterModel
-    lexicon: Mapping[str, float]
+    terms: Sequence[str]
+    chances: np.ndarray
     leak: float
 
     @cached_property
     def _tools(self) -> tuple:
-        harmless = 1 - np.array(list(self.lexicon.values()))
-        return self.characters.restorer(), _automaton(self.lexicon), harmless
+        return self.characters.restorer(), _Matcher(self.terms)
 
     def score(self, batch: pa.Array) -> Columns:
-        restore, automaton, harmless = self._tools
+        restore, matcher = self._tools
         texts = batch.to_pylist()
         restored = list(map(restore, texts))
-        clean = np.array([harmless[_terms_in(automaton, text)].prod() for text in restored])
+        clean = np.array([np.prod(1 - self.chances[matcher.causes(text)]) for text in restored])
         changed = [new if new != old else None for old, new in zip(texts, restored)]
         return 1 - (1 - self.leak) * clean, changed
 
@@ -110,33 +121,33 @@ def _candidate_terms(counts: DataFrame, limit: int) -> list[str]:
             total("votes", False).alias("clean"),
             total("texts", True).alias("texts"),
         )
-        .where((F.col("texts") > 1) & (own > share))
+        .where((F.col("texts") >= MIN_TOXIC_TEXTS) & (own > share))
         .select("term", (toxic * F.log(own / share) + against).alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
     )
     return [row.term for row in terms.orderBy(F.desc("evidence"), "term").limit(limit).collect()]
 
 
-def _term_places(terms: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    automaton = _automaton(terms)
+def _find_causes(terms: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    matcher = _Matcher(terms)
     for batch in batches:
-        found = [_terms_in(automaton, text) for text in batch["text"].to_pylist()]
+        found = [matcher.causes(text) for text in batch["text"].to_pylist()]
         yield batch["label"], batch["label_rows"], found
 
 
 def fit_noisy_or(
-    texts: np.ndarray, terms: np.ndarray, toxic: np.ndarray, weights: np.ndarray, size: int
+    texts: np.ndarray, causes: np.ndarray, toxic: np.ndarray, weights: np.ndarray, size: int
 ) -> tuple[np.ndarray, float]:
-    """Each of ``size`` terms' chance, and the leak, by expectation-maximisation.
+    """Each of ``size`` causes' chance, and the leak, by expectation-maximisation.
 
-    Text ``texts[i]`` holds term ``terms[i]``. A term that only occurs beside better ones fades.
+    Text ``texts[i]`` holds cause ``causes[i]``. A cause that only occurs beside better ones fades.
     """
-    exposure = np.bincount(terms, weights[texts], size) + PRIOR_CLEAN_TEXTS * weights.max(initial=1)
-    chances, leak = np.bincount(terms, (weights * toxic)[texts], size) / exposure, 0.01
+    exposure = np.bincount(causes, weights[texts], size) + PRIOR_CLEAN_TEXTS * weights.max(initial=1)
+    chances, leak = np.bincount(causes, (weights * toxic)[texts], size) / exposure, 0.01
     for _ in range(EM_STEPS):
-        harmless = np.exp(np.bincount(texts, np.log1p(-chances[terms]), len(toxic))) * (1 - leak)
+        harmless = np.exp(np.bincount(texts, np.log1p(-chances[causes]), len(toxic))) * (1 - leak)
         blame = weights * toxic / (1 - harmless)
-        chances = np.minimum(chances * np.bincount(terms, blame[texts], size) / exposure, 0.999)
+        chances = np.minimum(chances * np.bincount(causes, blame[texts], size) / exposure, 0.999)
         leak = (leak * blame.sum() + 0.01) / (weights.sum() + 1)
     return chances, leak
 
@@ -163,15 +174,15 @@ def fit_toxicity(
         sample = scratch.store(restored.groupBy("label", "origin").agg(*first))
         counts = map_batches(sample, _count_terms, "label boolean, term string, votes long, texts long")
         terms = _candidate_terms(scratch.store(counts), max_terms)
-        schema = "label boolean, label_rows long, terms array<int>"
-        table = map_batches(sample, partial(_term_places, terms), schema).toArrow().combine_chunks()
+        schema = "label boolean, label_rows long, causes array<int>"
+        table = map_batches(sample, partial(_find_causes, terms), schema).toArrow().combine_chunks()
     toxic = table["label"].to_numpy()
     weights = np.maximum(table["label_rows"].to_numpy() / texts_per_label, 1)
-    holders = pc.list_parent_indices(table["terms"]).to_numpy()
-    places = pc.list_flatten(table["terms"]).to_numpy()
-    chances, leak = fit_noisy_or(holders, places, toxic, weights, len(terms))
-    lexicon = {term: chance for term, chance in zip(terms, chances.tolist()) if chance >= 0.01}
-    return ToxicityModel(characters, lexicon, leak)
+    holders = pc.list_parent_indices(table["causes"]).to_numpy()
+    places = pc.list_flatten(table["causes"]).to_numpy()
+    causes = len(terms) * len(DENSITY_LEVELS)
+    chances, leak = fit_noisy_or(holders, places, toxic, weights, causes)
+    return ToxicityModel(characters, terms, chances, leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
