@@ -36,8 +36,12 @@ EVENT_FIELDS = {
     EVENT_JSON_NAMES.get(field.name, field.name): field.dataType for field in EVENT_SCHEMA
 }
 
-_QUOTED_OR_BARE = ("userId", "registration")
 _PRINTED_DOUBLE = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
+# How the parser prints -0 and numbers beyond the range of a double.
+_PRINTED_EXTREMES = ("0", '"Infinity"', '"-Infinity"')
+# A text with objects or arrays nested deeper than this keeps the parser's spelling.
+_DEEPEST_NESTING = 32
+_UNQUOTED = r'(?s)^[^"].*'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -55,11 +59,24 @@ def _parse_enveloped(**record: DataType) -> Column:
     return F.from_json(envelope, schema_of(**record, _closed=BOOLEAN, _error=STRING), _STRICT_JSON)
 
 
+def _ends_with_first_value() -> Column:
+    """False for a text that goes on with members of the envelope, as ``{...},"key":1`` does.
+
+    No such text is one element of an array. Only those with a comma that could follow their first
+    value are parsed again to find out.
+    """
+    may_go_on = ~F.col("raw_json").startswith("{") | F.col("raw_json").rlike(r"\}\s*,")
+    elements = F.json_array_length(F.concat(F.lit("["), "raw_json", F.lit("]")))
+    return ~may_go_on | elements.eqNullSafe(1)
+
+
 def _with_record(texts: DataFrame, record_type: DataType) -> DataFrame:
     """Add ``fault``, null if the text is sound, and ``record``, null unless it is one object."""
     # Only the few texts with an error are parsed a second time, for their syntax alone.
-    is_object = none_null("record", "_closed") & (
-        F.isnull("_error") | _parse_enveloped()["_error"].isNull()
+    is_object = (
+        none_null("record", "_closed")
+        & F.col("_whole")
+        & (F.isnull("_error") | _parse_enveloped()["_error"].isNull())
     )
     fault = (
         F.when(is_object, F.when(none_null("_error"), WRONG_TYPE))
@@ -68,27 +85,46 @@ def _with_record(texts: DataFrame, record_type: DataType) -> DataFrame:
     )
     # A generator of one row keeps later filters from being pushed below the parser, where each
     # would parse the text again.
-    return texts.select("*", F.inline(F.array(_parse_enveloped(record=record_type)))).select(
+    parsed = _parse_enveloped(record=record_type)
+    checked = texts.withColumn("_whole", _ends_with_first_value())
+    return checked.select("*", F.inline(F.array(parsed))).select(
         *texts.columns, F.when(is_object, F.col("record")).alias("record"), fault.alias("fault")
     )
 
 
-def _value(json_name: str) -> Column:
+def _member_pattern(json_name: str) -> str:
+    """Matches a sound object, and captures the last value of its top-level key ``json_name``."""
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    nested = "(?!)"
+    for _ in range(_DEEPEST_NESTING):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{string}|{nested})*+[\]}}]'
+    value = rf'{string}|[^\s,"\[\]{{}}]++|{nested}'
+    member = rf'"{json_name}"\s*:\s*({value})|{string}\s*:\s*(?:{value})'
+    return rf"^\s*\{{(?:\s*(?:{member})\s*[,}}])*+\s*$"
+
+
+def _value(json_name: str, data_type: DataType) -> Column:
     """A field of ``record``.
 
-    In a text field the parser prints a bare fraction anew, 1.5e+12 as 1.5E12. That is undone
-    where bare numbers are usual. Doing so in all fields would double the time of a read.
+    In a text field the parser prints other values anew: 1.50 as 1.5, and objects without their
+    spaces. The few values that look like that are taken from the source text instead.
     """
     value = F.col(f"record.{json_name}")
-    if json_name not in _QUOTED_OR_BARE:
+    if data_type != STRING:
         return value
-    may_be_respelled = value.contains(".") & value.rlike(_PRINTED_DOUBLE)
-    as_written = F.regexp_extract("raw_json", rf'"{json_name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(may_be_respelled & (as_written != ""), as_written).otherwise(value)
+    may_be_respelled = (
+        ((F.octet_length(value) < 32) & value.contains(".") & value.rlike(_PRINTED_DOUBLE))
+        | value.startswith("{")
+        | value.startswith("[")
+        | value.isin(*_PRINTED_EXTREMES)
+    )
+    as_written = F.regexp_extract("raw_json", _member_pattern(json_name), 1)
+    unquoted = F.regexp_substr(as_written, F.lit(_UNQUOTED))
+    return F.coalesce(F.when(may_be_respelled, unquoted), value)
 
 
 def _parse(texts: DataFrame, names: Sequence[str], fields: Mapping[str, DataType]) -> DataFrame:
-    values = [_value(json_name).alias(name) for name, json_name in zip(names, fields)]
+    values = [_value(*field).alias(name) for name, field in zip(names, fields.items())]
     return _with_record(texts, schema_of(**fields)).select(*texts.columns, *values, "fault")
 
 

@@ -5,8 +5,9 @@ import json
 import pytest
 from pyspark.errors import PySparkException
 
+from playmart.schemas import STRING
 from playmart.sources import json_files
-from playmart.sources.json_records import infer_fields, parse_catalog, parse_events
+from playmart.sources.json_records import EVENT_FIELDS, infer_fields, parse_catalog, parse_events
 from tests.support import rows_of, table_of, write_files
 
 
@@ -26,6 +27,10 @@ def test_text_that_is_not_one_object_is_malformed_and_gives_nothing(spark):
         '{"title":"One"} and more',
         '{"title":"One"}{"title":"Two"}',
         '{"title":"One"}}',
+        '{"title":"One"},"x":1',
+        '{"title":"One"} , "record":{"title":"Two"}',
+        '{"title":"One"},"_closed":true} junk',
+        '1,"record":{"title":"Two"}',
         '[{"title":"One"}]',
         "null",
         "12",
@@ -70,6 +75,22 @@ def test_a_bare_value_in_a_text_field_keeps_its_spelling(spark, spelling):
     ) == [(spelling, "1.5")] * 2
 
 
+@pytest.mark.parametrize("spelling", ["1.50", "1e3", "-0", "1e999", '{"a": [1.0, "}"]}', "[ ]"])
+def test_every_text_field_keeps_the_spelling_of_its_own_top_level_value(spark, spelling):
+    names = [name for name, kind in EVENT_FIELDS.items() if kind == STRING]
+    decoys = ",".join(f'"{name}":9.5' for name in names)
+    members = ",".join(f'"{name}" : {spelling}' for name in names)
+    raw = f'{{"song":2.50,"x":{{{decoys}}},"y":"\\"song\\":7.5",{members},"z":[{{{decoys}}}]}}'
+    events = parse_events(texts(spark, raw)).drop("raw_json", "fault")
+    [row] = events.select([name for name, kind in events.dtypes if kind == "string"]).collect()
+    assert tuple(row) == (spelling,) * len(names)
+
+
+def test_text_that_only_looks_like_another_value_is_unescaped(spark):
+    [row] = parse_events(texts(spark, '{"song":"[\\u00e9]","artist":"1.5"}')).collect()
+    assert (row.song, row.artist) == ("[é]", "1.5")
+
+
 def test_blank_text_is_told_apart(spark):
     assert [
         row.fault for row in parse_events(texts(spark, "", " \t", "{}")).collect()
