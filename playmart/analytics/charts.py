@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions.aggregates import fact_count, listener_count
 from playmart.functions.ordering import fields
 from playmart.functions.predicates import is_filled, none_null
-from playmart.functions.timeparts import monday_of, utc_date, utc_year_month
+from playmart.functions.timeparts import is_datable, monday_of, utc_date, utc_year_month
 from playmart.operators.facts import SONG_TEXT, counted_facts, keyed_by_text, weighted_facts
 from playmart.operators.joins import salted_join
 from playmart.operators.sequences import top_per_group, top_rows
@@ -45,7 +45,7 @@ def top_artists_by_month(plays: DataFrame, catalog: DataFrame, size: int = 10) -
     month = ["year", "month"]
     records = catalog.where(none_null("artist_id"))
     artists = materialize(
-        weighted_facts(plays.where(none_null("ts")), records, "artist_id")
+        weighted_facts(plays.where(is_datable("ts")), records, "artist_id")
         .groupBy(*utc_year_month("ts"), "artist_id")
         .agg(listener_count(), fact_count())
     )
@@ -63,7 +63,7 @@ def weekly_chart(plays: DataFrame, catalog: DataFrame, size: int = 40) -> DataFr
     week = monday_of(utc_date("ts")).alias("week_start")
     records = catalog.where(none_null("song_id"))
     counts = (
-        counted_facts(plays.where(none_null("ts")), records, [week], "song_id")
+        counted_facts(plays.where(is_datable("ts")), records, [week], "song_id")
         .groupBy("week_start", "song_id")
         .agg(fact_count())
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
 from playmart.functions.predicates import is_listener, is_play, none_null, positive_finite
-from playmart.functions.timeparts import HOUR_MS, SECOND_MS, instant, period
+from playmart.functions.timeparts import HOUR_MS, SECOND_MS, instant, is_datable, period
 from playmart.operators.facts import SONG_TEXT
 from playmart.operators.graphs import page_rank
 from playmart.operators.sequences import top_per_group, with_next
@@ -19,7 +19,7 @@ def summaries(events: DataFrame) -> DataFrame:
     """One row per listener's session: when it ran, how much was played and where it ended."""
     song = F.when(is_play() & none_null(*SONG_TEXT), F.struct(*SONG_TEXT))
     return (
-        events.where(is_listener() & none_null("session_id", "ts"))
+        events.where(is_listener() & is_datable("ts") & none_null("session_id"))
         .groupBy(*SESSION)
         .agg(
             instant(F.min("ts")).alias("started_at"),
@@ -37,7 +37,7 @@ def _with_next_play(plays: DataFrame, *columns: str) -> DataFrame:
     """Each distinct play with its usable ``length``, and ``columns`` of the ``next`` play."""
     order = ["ts", "item_in_session", *SONG_TEXT]
     steps = (
-        plays.where(is_listener() & none_null("session_id", "ts", *SONG_TEXT))
+        plays.where(is_listener() & is_datable("ts") & none_null("session_id", *SONG_TEXT))
         .groupBy(*SESSION, *order)
         .agg(F.max(positive_finite("length")).alias("length"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import fact_count
 from playmart.functions.predicates import none_null, positive_finite
-from playmart.functions.timeparts import monday_of, utc_date, utc_year_month
+from playmart.functions.timeparts import is_datable, monday_of, utc_date, utc_year_month
 from playmart.operators.facts import SONG_TEXT, listener_plays, weighted_facts
 from playmart.schemas import EVENT_SCHEMA, subset_of
 
@@ -79,7 +79,7 @@ def length_percentiles(
     """Approximate percentiles of the length of played songs, per month and level."""
     shares = [percentile / 100 for percentile in percentiles]
     return (
-        plays.where(none_null("ts") & positive_finite("length").isNotNull())
+        plays.where(is_datable("ts") & positive_finite("length").isNotNull())
         .groupBy(*utc_year_month("ts"), "level")
         .agg(
             F.count("*").alias("plays"),

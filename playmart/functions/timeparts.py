@@ -1,6 +1,7 @@
 """Instants, dates and calendar parts from epoch milliseconds.
 
-Nothing here depends on the time zone of the host or the session. Null in gives null out.
+Nothing here depends on the time zone of the host or the session. Null in gives null out, and so
+does a time outside the years 1 to 9999, such as one that was logged in nanoseconds.
 """
 
 from collections.abc import Iterable
@@ -13,6 +14,7 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
+FIRST_MS, LAST_MS = -719_162 * DAY_MS, 2_932_897 * DAY_MS - 1
 
 # A year and a month; two Nones stand for the rows without a time.
 Month = tuple[int, int] | tuple[None, None]
@@ -22,14 +24,23 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def is_datable(ts: Column | str) -> Column:
+    """True if ``ts`` has a date in the calendar."""
+    return _column(ts).between(FIRST_MS, LAST_MS)
+
+
+def _datable(ts: Column | str) -> Column:
+    return F.when(is_datable(ts), _column(ts))
+
+
 def instant(ts: Column | str) -> Column:
     """The timestamp of ``ts``, milliseconds kept."""
-    return F.timestamp_millis(ts)
+    return F.timestamp_millis(_datable(ts))
 
 
 def period(ts: Column | str, length_ms: int) -> Column:
     """The number of whole periods of ``length_ms`` between the epoch and ``ts``."""
-    return F.floor(_column(ts) / length_ms)
+    return F.floor(_datable(ts) / length_ms)
 
 
 def period_start(ts: Column | str, length_ms: int) -> Column:
@@ -60,7 +71,7 @@ def in_months(ts: str, months: Iterable[Month]) -> Column:
     condition = F.lit(False)
     for year, month in months:
         if year is None:
-            condition |= F.isnull(ts)
+            condition |= F.isnull(ts) | ~is_datable(ts)
         else:
             first_day = F.make_date(F.lit(year), F.lit(month), F.lit(1))
             start, end = _midnight(first_day), _midnight(F.add_months(first_day, 1))

@@ -16,7 +16,7 @@ from playmart.functions.predicates import is_listener, none_null
 from playmart.operators.facts import weighted_facts
 from playmart.operators.joins import lookup_join
 from playmart.operators.sequences import with_row_index
-from playmart.session import materialize
+from playmart.session import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -72,28 +72,28 @@ def _follow_neighbours(edges: DataFrame, side: str, neighbours: DataFrame, songs
     )
 
 
-def find_communities(
-    heard: DataFrame, max_iterations: int = 12, min_gain: float = 0.01
-) -> Communities:
+def find_communities(heard: DataFrame, min_gain: float = 0.01) -> Communities:
     """Group the ``user_id`` and ``artist_id`` values of ``heard``, which has a row per song heard.
 
     Every artist starts alone, so the number of communities comes from the data. The search ends
-    when an iteration raises the modularity, which never falls, by less than ``min_gain``.
+    when an iteration raises the modularity, which never falls and stays below 1, by no more than
+    ``min_gain``.
     """
-    edges = materialize(_edges(heard))
-    songs = edges.agg(F.sum("songs")).first()[0] or 1
-    artists = edges.select(
-        "artist_id",
-        F.col("artist_id").alias("community"),
-        F.col("artist_id_weight").alias("weight"),
-    ).distinct()
-    modularity = 0.0
-    for _ in range(max_iterations):
-        listeners = materialize(_follow_neighbours(edges, "user_id", artists, songs))
-        artists = materialize(_follow_neighbours(edges, "artist_id", listeners, songs))
-        previous, modularity = modularity, artists.agg(total("modularity")).first()[0]
-        if modularity - previous < min_gain:
-            break
+    with Scratch(heard.sparkSession) as scratch:
+        edges = scratch.store(_edges(heard))
+        songs = edges.agg(F.sum("songs")).first()[0] or 1
+        alone = F.col("artist_id").alias("community"), F.col("artist_id_weight").alias("weight")
+        artists = scratch.store(edges.select("artist_id", *alone).distinct())
+        modularity = 0.0
+        while True:
+            listeners = scratch.store(_follow_neighbours(edges, "user_id", artists, songs))
+            scratch.drop(artists)
+            artists = scratch.store(_follow_neighbours(edges, "artist_id", listeners, songs))
+            previous, modularity = modularity, artists.agg(total("modularity")).first()[0]
+            if modularity - previous <= min_gain:
+                break
+            scratch.drop(listeners)
+        listeners, artists = scratch.keep(listeners), scratch.keep(artists)
     logger.info("taste communities: modularity %.3f", modularity)
     return Communities(listeners.drop("modularity"), artists.drop("modularity"), modularity)
 

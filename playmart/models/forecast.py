@@ -3,56 +3,56 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.timeparts import DAY_MS, HOUR_MS, instant, period
+from playmart.functions.timeparts import DAY_MS, HOUR_MS, instant, is_datable, period
 
 DAY_HOURS = 24
 WEEK_HOURS = 7 * DAY_HOURS
-# The rhythm is learned from a long past, and the present volume from a short one.
-RHYTHM_HOURS = 8 * WEEK_HOURS
-VOLUME_HOURS = 2 * WEEK_HOURS
 
 
-def _hours_used(plays: DataFrame) -> range:
-    """The last week and the past to learn from, in hours since the epoch; none without plays."""
-    earliest, latest = plays.agg(F.min("ts"), F.max("ts")).first()
-    if latest is None:
-        return range(0)
-    end = (latest // DAY_MS + 1) * DAY_HOURS
-    past = max(end - WEEK_HOURS - RHYTHM_HOURS, earliest // DAY_MS * DAY_HOURS)
-    return range(min(past, end - WEEK_HOURS), end)
-
+def hourly_plays(
+    plays: DataFrame, rhythm_decay: float = 0.85, volume_decay: float = 0.4
+) -> DataFrame:
+    """``actual`` and ``forecast`` plays per hour of the last seven days, fitted on all time before.
 
-def hourly_plays(plays: DataFrame) -> DataFrame:
-    """``actual`` and ``forecast`` plays per hour of the last seven days, fitted on the time before.
-
-    The forecast is the recent hourly mean, times a factor for the hour of the day and one for
-    the day of the week. Once the plays are counted, all steps work on nine weeks of hourly rows.
+    The forecast is the hourly mean, times a factor for the hour of the day and one for the day of
+    the week. Each week counts a decay, below 1, times as much as the next: the rhythm is learned
+    from a long past and the present volume from a short one. Once the plays are counted, all steps
+    work on one row per hour of the week.
     """
-    hours = _hours_used(plays)
-    test_start = hours.stop - WEEK_HOURS
-    counts = (
-        plays.where(F.col("ts") >= hours.start * HOUR_MS)
-        .groupBy(period("ts", HOUR_MS).alias("hour"))
-        .agg(F.count("*").alias("actual"))
+    plays = plays.where(is_datable("ts"))
+    earliest, latest = plays.agg(F.min("ts"), F.max("ts")).first()
+    test_start = ((latest or 0) // DAY_MS + 1) * DAY_HOURS - WEEK_HOURS
+    past_hours = test_start - (earliest or 0) // DAY_MS * DAY_HOURS
+    decays = {"rhythm": rhythm_decay, "volume": volume_decay}
+
+    slot, hour = F.col("slot"), period("ts", HOUR_MS) - test_start
+    # The last week before the test week has the age 0.
+    age = -F.floor(hour / WEEK_HOURS) - 1
+    sums = plays.groupBy(F.pmod(hour, F.lit(WEEK_HOURS)).alias("slot")).agg(
+        F.count_if(age < 0).alias("actual"),
+        *(F.sum(F.when(age >= 0, F.pow(decay, age))).alias(name) for name, decay in decays.items()),
     )
-    hour, all_hours = F.col("hour"), F.lit(0)
+    # Hours without a play count too, so the weights of a slot's weeks are a geometric series.
+    weeks = F.greatest(F.floor((past_hours + slot) / WEEK_HOURS), F.lit(0))
 
-    def past_mean(within: Column, since: int = hours.start) -> Column:
-        past = F.when(hour.between(since, test_start - 1), F.col("actual"))
-        return F.avg(past).over(Window.partitionBy(within))
+    def mean(name: str, within: Column = F.lit(0)) -> Column:
+        weights = (1 - F.pow(decays[name], weeks)) / (1 - decays[name])
+        group = Window.partitionBy(within)
+        return F.try_divide(F.sum(name).over(group), F.sum(weights).over(group))
 
-    def factor(slot: Column) -> Column:
-        return F.coalesce(F.try_divide(past_mean(slot), past_mean(all_hours)), F.lit(1.0))
+    def factor(within: Column) -> Column:
+        return F.coalesce(F.try_divide(mean("rhythm", within), mean("rhythm")), F.lit(1.0))
 
-    volume = F.coalesce(past_mean(all_hours, since=test_start - VOLUME_HOURS), F.lit(0.0))
-    hour_of_day = F.pmod(hour, F.lit(DAY_HOURS))
-    day_of_week = F.pmod(F.floor(hour / DAY_HOURS), F.lit(7))
+    volume = F.coalesce(mean("volume"), F.lit(0.0))
+    forecast = volume * factor(slot % DAY_HOURS) * factor(F.floor(slot / DAY_HOURS))
     return (
-        plays.sparkSession.range(hours.start, hours.stop, numPartitions=1)
-        .toDF("hour")
-        .join(counts, "hour", "left")
+        plays.sparkSession.range(0, 0 if latest is None else WEEK_HOURS, numPartitions=1)
+        .toDF("slot")
+        .join(sums, "slot", "left")
         .fillna(0)
-        .withColumn("forecast", volume * factor(hour_of_day) * factor(day_of_week))
-        .where(hour >= test_start)
-        .select(instant(hour * HOUR_MS).alias("hour_start"), "actual", "forecast")
+        .select(
+            instant((test_start + slot) * HOUR_MS).alias("hour_start"),
+            "actual",
+            forecast.alias("forecast"),
+        )
     )

@@ -14,16 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total_where
-from playmart.functions.predicates import FREE, PAID, at_level, is_listener, is_play, none_null
-from playmart.functions.timeparts import DAY_MS, period
+from playmart.functions.predicates import FREE, PAID, at_level, is_listener, is_play
+from playmart.functions.timeparts import DAY_MS, is_datable, period
 from playmart.models.holdout import start_of_last_days
 from playmart.session import materialize
 
 logger = logging.getLogger(__name__)
 
 HORIZON_DAYS = 28
-# Each listener is a training example at this many cutoffs, a week apart.
-TRAINING_CUTOFFS = 3
 REGULARIZATION = 0.02
 # The page that shows the offer to pay.
 UPGRADE_PAGE = "Upgrade"
@@ -47,7 +45,7 @@ def _listener_days(events: DataFrame) -> DataFrame:
     # Of plays at the same instant, one that is not free counts as the last.
     play = F.struct("ts", (~F.col("level").eqNullSafe(FREE)).alias("not_free"))
     return (
-        events.where(is_listener() & none_null("ts"))
+        events.where(is_listener() & is_datable("ts"))
         .groupBy("user_id", period("ts", DAY_MS).alias("day"))
         .agg(
             F.count_if(is_play()).alias("plays"),
@@ -58,11 +56,11 @@ def _listener_days(events: DataFrame) -> DataFrame:
     )
 
 
-def _snapshots(events: DataFrame) -> DataFrame:
+def _snapshots(events: DataFrame, training_cutoffs: int) -> DataFrame:
     """Each listener's past and next four weeks, at the ``held_out`` cutoff and earlier ones."""
     days = materialize(_listener_days(events))
     cutoff = start_of_last_days(days, "last_play.ts", HORIZON_DAYS)
-    cutoffs = [cutoff] + [cutoff - HORIZON_DAYS - 7 * week for week in range(TRAINING_CUTOFFS)]
+    cutoffs = [cutoff] + [cutoff - HORIZON_DAYS - 7 * week for week in range(training_cutoffs)]
     age = F.col("cutoff") - F.col("day")
     past, recent, ahead = age > 0, age.between(1, HORIZON_DAYS), age.between(1 - HORIZON_DAYS, 0)
     played = F.col("plays") > 0
@@ -127,8 +125,12 @@ def _predict(
     return Prediction(scored.select("user_id", outcome, "score"), auc, baseline_auc)
 
 
-def churn(events: DataFrame) -> Prediction:
-    """The chance that each listener plays nothing in the last four weeks."""
+def churn(events: DataFrame, training_cutoffs: int = 3) -> Prediction:
+    """The chance that each listener plays nothing in the last four weeks.
+
+    Each listener is a training example at up to ``training_cutoffs`` earlier dates, a week apart.
+    That bounds the labelled rows; an example's features cover the whole log before its date.
+    """
     usual_gap = (F.col("days_known") - F.col("days_silent") + 7) / F.col("active_days")
     features = {
         "silence": F.log1p("days_silent"),
@@ -136,11 +138,15 @@ def churn(events: DataFrame) -> Prediction:
         "recent_habit": F.log1p("recent_active_days"),
         "recent_volume": F.log1p("recent_plays"),
     }
-    return _predict(_snapshots(events), "churned", features, baseline="days_silent")
+    snapshots = _snapshots(events, training_cutoffs)
+    return _predict(snapshots, "churned", features, baseline="days_silent")
 
 
-def upgrade(events: DataFrame) -> Prediction:
-    """The chance that each listener who last played for free pays in the last four weeks."""
+def upgrade(events: DataFrame, training_cutoffs: int = 3) -> Prediction:
+    """The chance that each listener who last played for free pays in the last four weeks.
+
+    ``training_cutoffs`` bounds the labelled rows as it does for ``churn``.
+    """
     features = {
         "interest": F.log1p("upgrade_visits"),
         "recent_interest": F.log1p("recent_upgrade_visits"),
@@ -149,5 +155,5 @@ def upgrade(events: DataFrame) -> Prediction:
         "volume": F.log1p("plays"),
         "recent_habit": F.log1p("recent_active_days"),
     }
-    free = _snapshots(events).where("is_free")
+    free = _snapshots(events, training_cutoffs).where("is_free")
     return _predict(free, "upgraded", features, baseline="recent_plays")

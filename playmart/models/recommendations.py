@@ -16,7 +16,7 @@ from playmart.functions.timeparts import DAY_MS
 from playmart.models.communities import find_communities
 from playmart.models.holdout import start_of_last_days
 from playmart.operators.facts import listener_plays, weighted_facts
-from playmart.operators.joins import each_below, lookup_join
+from playmart.operators.joins import each_below, lookup_join, salted_join
 from playmart.operators.sequences import top_per_group, with_rank_in_group
 from playmart.session import materialize
 
@@ -83,7 +83,8 @@ def _offers(members: DataFrame, lists: DataFrame) -> DataFrame:
         .withColumn("page", each_below(F.ceil(F.col("depth") / PAGE_SONGS)))
     )
     pages = lists.withColumn("page", F.floor(F.col("rank") / PAGE_SONGS))
-    return lookup_join(readers, pages, ["list", "page"]).where(F.col("rank") < F.col("depth"))
+    # Every listener reads the first page of everybody's list, so that key is always hot.
+    return salted_join(readers, pages, ["list", "page"]).where(F.col("rank") < F.col("depth"))
 
 
 def suggest_songs(heard: DataFrame, size: int = 10) -> Suggestions:

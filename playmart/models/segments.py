@@ -5,7 +5,6 @@ points. It gives the same segments on every run and can only improve on that rul
 MLlib's DataFrame API takes no starting point, so the iteration is written out: one aggregate each.
 """
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +15,8 @@ from playmart.functions.timeparts import utc_hour
 from playmart.operators.facts import listener_plays
 from playmart.session import materialize
 
-logger = logging.getLogger(__name__)
-
 HOURS = 24
 SEGMENTS = 4
-MAX_ITERATIONS = 100
 # The segments count as settled once no more than this share of the listeners would move.
 SETTLED_SHARE = 0.005
 
@@ -106,14 +102,13 @@ def _settle(profiles: DataFrame) -> _Grouping:
     current = _group(profiles, F.col("busiest"), F.col("busiest"))
     if not current.means:
         return current
-    for _ in range(MAX_ITERATIONS):
+    # Every move lowers the sum of squared distances, so the moves come to an end.
+    while True:
         centres = _with_empty_segment_seeded(profiles, current.means)
         following = _group(profiles, F.array_min(_distances(centres))["segment"], current.segment)
         if following.moved_share <= SETTLED_SHARE and len(following.means) <= len(current.means):
             return current
         current = following
-    logger.warning("segments still move after %d iterations", MAX_ITERATIONS)
-    return current
 
 
 def listener_segments(plays: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.predicates import is_listener, is_play, none_null
+from playmart.functions.predicates import is_listener, is_play
 from playmart.functions.timeparts import (
     calendar_parts,
     clock_text,
     instant,
+    is_datable,
     utc_year_month,
     wall_clock,
 )
@@ -56,7 +57,7 @@ def plays(events: DataFrame) -> DataFrame:
 
 def listener_plays(plays: DataFrame) -> DataFrame:
     """The plays that have a time and belong to a known account."""
-    return plays.where(is_listener() & none_null("ts"))
+    return plays.where(is_listener() & is_datable("ts"))
 
 
 def with_time(plays: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.predicates import none_null
-from playmart.functions.timeparts import HOUR_MS, WEEK_MS, instant, period, period_start
+from playmart.functions.timeparts import HOUR_MS, WEEK_MS, instant, is_datable, period, period_start
 from playmart.operators import facts
 from playmart.operators.log_checks import days_late
 from playmart.schemas import BIGINT, LOG_SCHEMA, STRING, TIMESTAMP, Layout, schema_of
@@ -27,7 +26,7 @@ class HourlyPlays(StreamJob):
         self.late_plays = AppendTable(spark, self.path("late_plays"), _LATE_PLAYS)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return facts.plays(events).where(none_null("ts"))
+        return facts.plays(events).where(is_datable("ts"))
 
     def store(self, batch: DataFrame, number: int) -> None:
         is_late = days_late() > self.grace_days

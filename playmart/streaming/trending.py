@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.analytics.charts import most_played_songs
 from playmart.functions.aggregates import fact_count
 from playmart.functions.predicates import none_null
-from playmart.functions.timeparts import HOUR_MS, WEEK_MS, instant, period, period_start
+from playmart.functions.timeparts import HOUR_MS, WEEK_MS, instant, is_datable, period, period_start
 from playmart.operators import facts
 from playmart.schemas import BIGINT, INT, STRING, schema_of
 from playmart.store.versioned import VersionedTable
@@ -47,7 +47,7 @@ class TrendingSongs(StreamJob):
         self.chart = VersionedTable(spark, self.path("chart"), _CHART, period("window", WEEK_MS))
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        timed = facts.plays(events).where(none_null("ts", *facts.SONG_TEXT))
+        timed = facts.plays(events).where(is_datable("ts") & none_null(*facts.SONG_TEXT))
         return timed.select(*facts.SONG_TEXT, period_start("ts", self.step_ms).alias("step"))
 
     def store(self, batch: DataFrame, number: int) -> None:

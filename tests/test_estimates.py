@@ -277,6 +277,16 @@ def test_forecast_beats_the_mean(spark, large_dir):
     assert (week.forecast - week.actual).abs().sum() < 0.8 * (mean - week.actual).abs().sum()
 
 
+def test_even_the_oldest_week_moves_the_forecast(spark):
+    daily = [{"ts": day * DAY_MS} for day in range(140)]
+    plain, with_burst = (
+        forecast.hourly_plays(plays_of(spark, rows)).orderBy("hour_start").toPandas().forecast
+        for rows in (daily, daily + [{"ts": 5 * HOUR_MS}] * 50)
+    )
+    assert plain.tolist() == pytest.approx([1, *[0] * 23] * 7)
+    assert with_burst[5] > 0.01
+
+
 @pytest.mark.parametrize("days", [[100], [0, 100], [92, 100]])
 def test_forecast_copes_with_little_history(spark, days):
     week = forecast.hourly_plays(
