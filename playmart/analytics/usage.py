@@ -13,9 +13,17 @@ from playmart.functions.predicates import (
     positive_finite,
 )
 from playmart.functions.text import client_major_version, client_name
-from playmart.functions.timeparts import HOUR_MS, SECOND_MS, instant, period, utc_date, utc_hour
-from playmart.operators.facts import weighted_facts
-from playmart.operators.joins import union_all
+from playmart.functions.timeparts import (
+    HOUR_MS,
+    SECOND_MS,
+    instant,
+    is_datable,
+    period,
+    utc_date,
+    utc_hour,
+)
+from playmart.operators.facts import SONG_TEXT, counted_facts, keyed_by_text, weighted_facts
+from playmart.operators.joins import salted_join, union_all
 from playmart.operators.sequences import with_running_total
 from playmart.session import one_row
 
@@ -25,12 +33,19 @@ _ENDLESS_SECONDS = 1e14
 
 def by_hour(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Facts, listeners and songs per weekday (1 is Sunday), hour of the day in UTC and level."""
-    weekday = F.dayofweek(utc_date("ts"))
-    return (
-        weighted_facts(plays.where(none_null("ts")), catalog, "song_id")
-        .groupBy(weekday.alias("weekday"), utc_hour("ts").alias("hour"), "level")
-        .agg(fact_count(), listener_count(), F.count_distinct("song_id").alias("songs"))
+    slot = ["weekday", "hour", "level"]
+    timed = plays.where(is_datable("ts")).withColumns(
+        {"weekday": F.dayofweek(utc_date("ts")), "hour": utc_hour("ts")}
     )
+    # Song ids meet only the counts per song text and slot, and listeners only the song texts.
+    songs = counted_facts(timed, catalog, slot, "song_id").groupBy(*slot)
+    heard = salted_join(timed, keyed_by_text(catalog).distinct(), SONG_TEXT).groupBy(*slot)
+    parts = [
+        songs.agg(fact_count(), F.count_distinct("song_id").alias("songs")),
+        heard.agg(listener_count()),
+    ]
+    counts = [F.max(name).alias(name) for name in ("plays", "listeners", "songs")]
+    return union_all(parts).groupBy(*slot).agg(*counts)
 
 
 def _daily_listeners_and_artists(plays: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -44,7 +59,7 @@ def _daily_listeners_and_artists(plays: DataFrame, catalog: DataFrame) -> DataFr
     per_listener = F.grouping("listener") == 0
     sets = [["date", "listener"], ["date", "artist_id"]]
     return (
-        weighted_facts(plays.where(none_null("ts")), catalog, "artist_id", seconds)
+        weighted_facts(plays.where(is_datable("ts")), catalog, "artist_id", seconds)
         .withColumns({"date": utc_date("ts"), "listener": listener_id()})
         .groupingSets(sets, "date", "listener", "artist_id")
         .agg(*[F.when(per_listener, amount).alias(name) for name, amount in sums.items()])
@@ -110,7 +125,7 @@ def peak_concurrency(plays: DataFrame) -> DataFrame:
 
     end = F.col("ts") + F.floor(F.least("length", F.lit(_ENDLESS_SECONDS))) * SECOND_MS
     instants = (
-        plays.where(none_null("ts") & is_finite("length") & (F.col("length") >= 1))
+        plays.where(is_datable("ts") & is_finite("length") & (F.col("length") >= 1))
         .select(F.inline(F.array(change(F.col("ts"), 1), change(end, -1))))
         .groupBy("ts")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))

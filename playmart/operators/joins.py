@@ -89,6 +89,27 @@ def salted_join(
     return lookup_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def fanned_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner ``lookup_join`` that shares the output of much repeated keys between all tasks.
+
+    A key with many rows in ``lookup`` is large in output, which adaptive execution does not see.
+    The most repeated keys, at most one per task, are counted at once. Their ``rows`` are dealt
+    evenly into pieces, and their rows in ``lookup`` go to every piece.
+    """
+    tasks = shuffle_tasks(rows.sparkSession)
+    repeated = lookup.dropna(subset=key).groupBy(key).count().where(F.col("count") > TILE_ROWS)
+    keys = [row[0] for row in repeated.orderBy(F.desc("count")).limit(tasks).collect()]
+    if not keys:
+        return lookup_join(rows, lookup, [key])
+    fans_out, pieces = F.col(key).isin(keys), F.lit(PIECES_PER_TASK * tasks)
+    piece = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces)
+    # A fixed number of tasks, which adaptive execution does not merge for being small.
+    dealt = rows.where(fans_out).withColumn("_piece", piece).repartition(tasks, key, "_piece")
+    copied = lookup.where(fans_out).withColumn("_piece", each_below(pieces.cast("long")))
+    others = lookup_join(rows.where(~fans_out), lookup.where(~fans_out), [key])
+    return others.unionByName(dealt.join(copied, [key, "_piece"]).drop("_piece"))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], group_size: str, member: str
 ) -> DataFrame:

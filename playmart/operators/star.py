@@ -5,10 +5,11 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import total
 from playmart.functions.predicates import none_null
-from playmart.functions.timeparts import SECOND_MS, clock_text, instant, wall_clock
+from playmart.functions.timeparts import SECOND_MS, clock_text, instant, is_datable, wall_clock
 from playmart.operators import dimensions, facts
-from playmart.operators.joins import labelled_union, lookup_join, union_all
+from playmart.operators.joins import fanned_join, labelled_union, lookup_join, union_all
 from playmart.operators.sequences import top_per_group
 from playmart.session import materialize
 
@@ -32,7 +33,15 @@ class Star:
     songplays: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
-        return {field.name: getattr(self, field.name) for field in fields(self)}
+        return {field.name: getattr(self, field.name) for field in fields(Star)}
+
+    def row_count(self, name: str) -> DataFrame:
+        """One row: ``table_name`` and ``row_count``."""
+        return row_count(name, self.tables()[name])
+
+    def first_facts(self, size: int, exact_time: bool) -> DataFrame:
+        """Joinable facts, among which are the ``size`` earliest and their ties."""
+        return _joinable(self.songplays, exact_time)
 
     def sql(self, statement: str) -> DataFrame:
         """Run ``statement`` with the five tables as temporary views under their names."""
@@ -44,25 +53,54 @@ class Star:
         return self.songplays.sparkSession.sql(statement)
 
 
+@dataclass(frozen=True)
+class DerivedStar(Star):
+    """A star that still has its sources, and so need not pair plays and records to count them."""
+
+    plays: DataFrame
+    catalog: DataFrame
+
+    def row_count(self, name: str) -> DataFrame:
+        if name != "songplays":
+            return super().row_count(name)
+        counted = facts.counted_facts(self.plays, self.catalog, [])
+        return counted.select(F.lit(name).alias("table_name"), total("facts").alias("row_count"))
+
+    def first_facts(self, size: int, exact_time: bool) -> DataFrame:
+        records = self.catalog.where(none_null("song_id", "artist_id"))
+        plays = self.plays.where(is_datable("ts") & none_null("user_id"))
+        plays = plays.where(F.col("ts") % SECOND_MS == 0) if exact_time else plays
+        texts = facts.keyed_by_text(records).distinct()
+        matched = lookup_join(plays.select("ts", *facts.SONG_TEXT), texts, facts.SONG_TEXT)
+        earliest = matched.select("ts").orderBy("ts").limit(size).collect()
+        early = plays.where(F.col("ts") <= max((row.ts for row in earliest), default=0))
+        keyed = facts.keyed_by_text(records, "song_id", "artist_id")
+        return facts.as_facts(lookup_join(early, keyed, facts.SONG_TEXT))
+
+
 def build_star(plays: DataFrame, catalog: DataFrame) -> Star:
     """The standard star. Its dimensions can hold a key more than once."""
-    return Star(
+    return DerivedStar(
         songs=dimensions.songs(catalog),
         artists=dimensions.artists(catalog),
         users=dimensions.users(plays),
         time=dimensions.time(plays),
         songplays=facts.songplays(plays, catalog),
+        plays=plays,
+        catalog=catalog,
     )
 
 
 def build_unique_star(plays: DataFrame, catalog: DataFrame) -> Star:
     """A star whose dimensions hold each key once, so that joins never multiply a fact."""
-    return Star(
+    return DerivedStar(
         songs=dimensions.unique_songs(catalog),
         artists=dimensions.unique_artists(catalog),
         users=dimensions.unique_users(plays),
         time=dimensions.time(plays),
         songplays=facts.songplays(plays, catalog),
+        plays=plays,
+        catalog=catalog,
     )
 
 
@@ -73,7 +111,7 @@ def row_count(name: str, table: DataFrame) -> DataFrame:
 
 def row_counts(star: Star) -> DataFrame:
     """``row_count`` for each of the five tables, in one query."""
-    return union_all([row_count(name, table) for name, table in star.tables().items()])
+    return union_all([star.row_count(name) for name in star.tables()])
 
 
 def partition_counts(star: Star) -> DataFrame:
@@ -98,17 +136,17 @@ def _second_text() -> Column:
 
 def join_users(songplays: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns`` from every row of ``users`` with the fact's user id."""
-    return lookup_join(songplays, users.select("user_id", *columns), ["user_id"])
+    return fanned_join(songplays, users.select("user_id", *columns), "user_id")
 
 
 def join_songs(songplays: DataFrame, songs: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns`` from every row of ``songs`` with the fact's song id."""
-    return lookup_join(songplays, songs.select("song_id", *columns), ["song_id"])
+    return fanned_join(songplays, songs.select("song_id", *columns), "song_id")
 
 
 def join_artists(songplays: DataFrame, artists: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns`` from every row of ``artists`` with the fact's artist id."""
-    return lookup_join(songplays, artists.select("artist_id", *columns), ["artist_id"])
+    return fanned_join(songplays, artists.select("artist_id", *columns), "artist_id")
 
 
 def join_time(
@@ -142,10 +180,10 @@ def _identified(songplays: DataFrame) -> DataFrame:
 def star_join(star: Star, exact_time: bool = True) -> DataFrame:
     """Who played what: the facts joined to all four dimensions.
 
-    Time, which drops rows, comes first, and artists, which multiply them most, come last.
+    ``time`` has one row for the second of every play and adds no column, so it is only a filter.
+    Artists, which multiply the rows most, come last.
     """
     rows = _identified(_joinable(star.songplays, exact_time))
-    rows = join_time(rows, star.time, exact_time=exact_time)
     rows = join_songs(rows, star.songs, "title")
     rows = join_users(rows, star.users, "last_name")
     rows = join_artists(rows, star.artists, "name")
@@ -157,38 +195,29 @@ def earliest_facts(songplays: DataFrame, size: int = REPORT_ROWS) -> DataFrame:
     return songplays.orderBy(*_FACT_ORDER).limit(size)
 
 
-def _earliest_part(star: Star, size: int, exact_time: bool) -> Star:
-    """The small part of ``star`` that can reach the first ``size`` rows of its join.
+def report(star: Star, size: int = REPORT_ROWS, exact_time: bool = True) -> DataFrame:
+    """The ``size`` earliest rows of ``star_join``, without joining the whole star.
 
     Every joinable fact gives at least one row, so those rows come from the first ``size`` facts
     and their ties. Their keys are fetched and become filters on the scans. Likewise only the
     first ``size`` rows with one key matter, however many a table has.
     """
-    joinable = _joinable(star.songplays, exact_time)
-    first = (
-        earliest_facts(joinable.select(*_FACT_ORDER), size)
-        .withColumns({"ts": F.unix_millis("start_time"), "second": _second_text()})
-        .drop("start_time")
-        .collect()
-    )
+    joinable = star.first_facts(size, exact_time)
+    first = earliest_facts(joinable.select(*_FACT_ORDER), size)
+    first = first.select(F.unix_millis("start_time").alias("ts"), "user_id", "song_id").collect()
     of_users = F.col("user_id").isin([row.user_id for row in first])
     of_songs = F.col("song_id").isin([row.song_id for row in first])
     early = F.col("start_time") <= instant(F.lit(max((row.ts for row in first), default=0)))
     candidates = _identified(joinable.where(early & of_users & of_songs))
-    their_artists = star.artists.join(candidates, "artist_id", "left_semi")
-    return Star(
-        songs=top_per_group(star.songs.where(of_songs), ["song_id"], ["title"], size),
-        artists=top_per_group(their_artists, ["artist_id"], ["name"], size),
-        users=top_per_group(star.users.where(of_users), ["user_id"], ["last_name"], size),
-        time=star.time.where(F.col("start_time").isin([row.second for row in first])),
-        songplays=top_per_group(candidates, _JOIN_KEYS, ["songplay_id"], size),
-    )
-
-
-def report(star: Star, size: int = REPORT_ROWS, exact_time: bool = True) -> DataFrame:
-    """The ``size`` earliest rows of ``star_join``, without joining the whole star."""
-    rows = star_join(_earliest_part(star, size, exact_time), exact_time)
-    return rows.orderBy(*_FACT_ORDER, "last_name", "name", "title").limit(size)
+    rows = top_per_group(candidates, _JOIN_KEYS, ["songplay_id"], size).drop("position")
+    for dimension, key, column in [
+        (star.songs.where(of_songs), "song_id", "title"),
+        (star.users.where(of_users), "user_id", "last_name"),
+        (star.artists.join(candidates, "artist_id", "left_semi"), "artist_id", "name"),
+    ]:
+        rows = rows.join(top_per_group(dimension, [key], [column], size).select(key, column), key)
+    ordered = rows.select(*REPORT_COLUMNS).orderBy(*_FACT_ORDER, "last_name", "name", "title")
+    return ordered.limit(size)
 
 
 def summary(star: Star) -> DataFrame:

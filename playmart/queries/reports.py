@@ -48,7 +48,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_table(spark: SparkSession, data_dir: str, table: str = "songplays") -> DataFrame:
     """The row count of one table."""
-    return star.row_count(table, _star(spark, data_dir).tables()[table])
+    return _star(spark, data_dir).row_count(table)
 
 
 def sql_over_star(

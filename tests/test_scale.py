@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import session
+from playmart.analytics import usage
 from playmart.cli import named_queries
-from playmart.operators import facts, sequences
+from playmart.folders import Folder
+from playmart.operators import facts, sequences, star
 from playmart.operators.joins import lookup_join, salted_join
 from playmart.queries import audience, music, tables
 from playmart.schemas import SONGPLAYS
+from playmart.session import settings
 from playmart.sources import json_files
 from playmart.store.parquet import write_table
-from playmart.session import settings
 from tests.support import assert_same, data_files, executed_plan, write_files
 
 # Shrinks adaptive execution's idea of "large", so that a few thousand rows behave like terabytes.
@@ -120,3 +122,58 @@ def test_no_cross_joins_and_no_python_in_tasks(spark, odd_dir, module):
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = (session.scratch_folder(spark, "test") for _ in range(2))
     assert first != second and first.startswith(session.shared_folder(spark).path)
+
+
+def one_song_everywhere(spark, plays: int, records: int) -> star.Star:
+    """One listener under many names plays one text, which has many records of one artist."""
+    same = {"artist": "A", "song": "T", "user_id": "u", "level": "free", "session_id": 1}
+    blank = ("location", "user_agent", "first_name", "gender")
+    log = spark.range(plays, numPartitions=4).withColumns(
+        {name: F.lit(value) for name, value in (same | dict.fromkeys(blank, "")).items()}
+        | {"ts": F.col("id") * 1000, "last_name": (F.col("id") % 300).cast("string")}
+    )
+    same = {"artist_name": "A", "title": "T", "artist_id": "a", "artist_location": "", "year": 0}
+    numbers = dict.fromkeys(("duration", "artist_latitude", "artist_longitude"), 0.0)
+    catalog = spark.range(records, numPartitions=4).withColumns(
+        {name: F.lit(value) for name, value in (same | numbers).items()}
+        | {"song_id": F.col("id").cast("string")}
+    )
+    return star.build_star(log, catalog)
+
+
+def test_facts_are_counted_without_being_built(spark):
+    tables, product = one_song_everywhere(spark, ROWS, ROWS), ROWS * ROWS
+    counts = dict(star.summary(tables).collect())
+    assert (counts["songplays"], counts["report"]) == (product, 20)
+    hours = usage.by_hour(tables.plays, tables.catalog).collect()
+    assert sum(hour.plays for hour in hours) == product
+    assert {(hour.listeners, hour.songs) for hour in hours} == {(1, ROWS)}
+
+
+@pytest.mark.parametrize(
+    "plays, records, join, rows",
+    [
+        (600, 1, lambda tables: star.join_users(tables.songplays, tables.users), 600 * 300),
+        (2, 300, lambda tables: star.join_artists(tables.songplays, tables.artists), 600 * 300),
+        (600, 1, star.star_join, 600 * 300),
+    ],
+    ids=["users", "artists", "star"],
+)
+def test_the_output_of_a_repeated_key_is_shared_between_tasks(spark, plays, records, join, rows):
+    with settings(spark, AS_IF_LARGE):
+        joined = join(one_song_everywhere(spark, plays, records))
+        assert joined.count() == rows
+        assert largest_task(joined) < rows / 3
+
+
+def test_scratch_tables_go_with_their_block_unless_kept(spark, skewed):
+    with session.Scratch(spark) as scratch:
+        passing, kept = scratch.store(skewed), scratch.keep(scratch.store(skewed))
+        folder = Folder(spark, passing.inputFiles()[0])
+        assert folder.exists()
+    assert not folder.exists() and kept.count() == ROWS
+
+
+def test_only_temporary_folders_can_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove_temporary()
