@@ -1,7 +1,7 @@
 """A Parquet table that grows by named loads, each stored exactly once."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,13 +10,17 @@ from playmart.schemas import Layout
 from playmart.session import no_rows
 from playmart.store.parquet import first_unused_id, read_table, write_table
 
+# The folder name that Spark gives to a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class AppendTable:
     """Each load is an ordinary Spark write into ``load=<name>/``, followed by a marker file.
 
     Readers follow the markers, so they never see half a load. A marker is named
     ``<name>@<next id>``, so one listing gives both the finished loads and the first unused id.
-    The table expects one writer at a time.
+    Each partition also notes the loads that wrote to it, so that reading it lists no others. The
+    table expects one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -32,6 +36,27 @@ class AppendTable:
     def _folder(self, load: str) -> str:
         return join_path(self.path, f"load={load}")
 
+    def _writers(self, partition: str) -> Folder:
+        return Folder(self.spark, join_path(self.path, f"_partitions/{partition}"))
+
+    def _note_partitions(self, load: str) -> None:
+        partitions = [""]
+        for name in self.layout.partition_by:
+            partitions = [
+                f"{parent}{child}/"
+                for parent in partitions
+                for child in Folder(self.spark, f"{self._folder(load)}/{parent}").names()
+                if child.startswith(f"{name}=")
+            ]
+        for partition in filter(None, partitions):
+            (self._writers(partition) / load).create()
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.layout.schema)
+        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.path)
+        return reader.parquet(*sorted(folders)).select(*self.layout.schema.names)
+
     def loads(self) -> set[str]:
         """The names of the finished loads."""
         return set(self._next_ids())
@@ -51,13 +76,22 @@ class AppendTable:
         if self.layout.id_column:
             written = read_table(self.spark, self.layout, self._folder(load))
             next_id = max(next_id, first_unused_id(written, self.layout))
+        self._note_partitions(load)
         self._markers.publish(f"{load}@{next_id}")
         return True
 
     def read(self, loads: Iterable[str] | None = None) -> DataFrame:
         """The rows of all finished loads, or of the named ones among them."""
         wanted = self.loads() if loads is None else self.loads().intersection(loads)
-        if not wanted:
-            return no_rows(self.spark, self.layout.schema)
-        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, sorted(wanted))).select(*self.layout.schema.names)
+        return self._read([self._folder(load) for load in wanted])
+
+    def read_partitions(self, partitions: Iterable[Sequence[int | None]]) -> DataFrame:
+        """The finished rows of some partitions, each given by its whole-number or null values."""
+        finished, folders = self.loads(), []
+        for values in partitions:
+            spelled = (_NULL_PARTITION if value is None else value for value in values)
+            path = "/".join(map("{}={}".format, self.layout.partition_by, spelled))
+            writers = finished.intersection(self._writers(path).names())
+            folders += [f"{self._folder(load)}/{path}" for load in writers]
+        # An interrupted attempt may have noted a partition that its load did not get in the end.
+        return self._read([path for path in folders if Folder(self.spark, path).exists()])

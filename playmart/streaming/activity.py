@@ -3,14 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playmart.operators import dimensions, facts
 from playmart.operators.joins import unseen_rows
 from playmart.schemas import SONGPLAYS, TIME, USERS
 from playmart.session import run_together
 from playmart.store.appended import AppendTable
-from playmart.streaming.job import StreamJob, is_among, periods_in
+from playmart.streaming.job import StreamJob
 
 
 class ActivityLoad(StreamJob):
@@ -38,9 +37,8 @@ class ActivityLoad(StreamJob):
 
     def _store_time(self, plays: DataFrame, load: str) -> None:
         seconds = dimensions.time(plays)
-        month = F.col("year") * 12 + F.col("month")
-        same_months = self.time.read().where(is_among(month, periods_in(seconds, month)))
-        self.time.append(load, unseen_rows(seconds, same_months))
+        months = seconds.select("year", "month").distinct().collect()
+        self.time.append(load, unseen_rows(seconds, self.time.read_partitions(months)))
 
     def read(self) -> DataFrame:
         return self.songplays.read()

@@ -1,14 +1,13 @@
 """Each play once, however far apart its copies arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playmart.functions.timeparts import DAY_MS, period
 from playmart.operators import facts
 from playmart.operators.joins import unseen_rows
 from playmart.schemas import BIGINT, EVENT_SCHEMA, Layout, schema_of, subset_of
 from playmart.store.appended import AppendTable
-from playmart.streaming.job import StreamJob, is_among, periods_in
+from playmart.streaming.job import StreamJob
 
 PLAY_IDENTITY = (*facts.PLAY_KEY, *facts.SONG_TEXT)
 _PLAYS = Layout(
@@ -27,8 +26,7 @@ class DistinctPlays(StreamJob):
         return facts.plays(events).select(*PLAY_IDENTITY, period("ts", DAY_MS).alias("day"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        day = F.col("day")
-        same_days = self.plays.read().where(is_among(day, periods_in(batch, day)))
+        same_days = self.plays.read_partitions(batch.select("day").distinct().collect())
         self.plays.append(str(number), unseen_rows(batch.distinct(), same_days))
 
     def read(self) -> DataFrame:

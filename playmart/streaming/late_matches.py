@@ -13,7 +13,7 @@ from playmart.operators.joins import lookup_join, union_all
 from playmart.schemas import BIGINT, STRING, TIMESTAMP, Layout, schema_of
 from playmart.session import run_together
 from playmart.store.appended import AppendTable
-from playmart.streaming.job import StreamJob, is_among, periods_in
+from playmart.streaming.job import StreamJob, periods_in
 
 _KEY = schema_of(artist=STRING, song=STRING, span=BIGINT)
 _LISTENER = schema_of(user_id=STRING, session_id=BIGINT)
@@ -65,9 +65,9 @@ class LateCatalogMatch(StreamJob):
         plays = batch.where(none_null("ts")).select(*_WAITING.schema.names)
         new_plays = facts.unmatched(plays, self.catalog)
         new_deliveries = batch.where(F.isnull("ts")).select(*_DELIVERIES.schema.names)
-        nearby = {touched + step for touched in periods_in(batch, span) for step in (-1, 0, 1)}
-        old_plays = self.waiting.read().where(is_among(span, nearby))
-        old_deliveries = self.deliveries.read().where(is_among(span, nearby))
+        nearby = {(touched + step,) for touched in periods_in(batch, span) for step in (-1, 0, 1)}
+        old_plays = self.waiting.read_partitions(nearby)
+        old_deliveries = self.deliveries.read_partitions(nearby)
 
         # The matches are stored first, so that they always come from tables without this batch.
         of_new_plays = self._pairs(new_plays, old_deliveries.unionByName(new_deliveries))
