@@ -89,6 +89,25 @@ def with_next(
     return local.where(~closes_bucket).select(*rows.columns, "next").unionByName(stitched)
 
 
+def with_latest(
+    rows: DataFrame, group: Sequence[str], order: Order, bucket: Column, value: Column, name: str
+) -> DataFrame:
+    """Add the last non-null ``value`` in the group up to and including each row."""
+    within = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    local = rows.withColumn("_bucket", bucket).withColumns(
+        {
+            name: F.last(value, ignorenulls=True).over(within.rowsBetween(*_UP_TO_HERE)),
+            "_closes_bucket": F.lead(F.lit(True)).over(within).isNull(),
+        }
+    )
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(_UP_TO_HERE[0], -1)
+    carried = local.where("_closes_bucket").select(
+        *group, "_bucket", F.last(name, ignorenulls=True).over(before).alias("_carried")
+    )
+    latest = F.coalesce(name, "_carried").alias(name)
+    return local.join(carried, [*group, "_bucket"]).select(*rows.columns, latest)
+
+
 def with_run_number(
     rows: DataFrame, group: Sequence[str], order: Order, bucket: Column, value: str
 ) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.analytics import artists, charts, sessions, similarity
-from playmart.sources.tables import load_catalog, load_plays
+from playmart.analytics import artists, charts, feedback, royalties, sessions, similarity
+from playmart.sources.tables import load_catalog, load_log, load_plays
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,11 @@ def plays_by_artist_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return artists.plays_by_origin(load_plays(spark, data_dir), load_catalog(spark, data_dir))
 
 
+def artist_royalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's pool of a million, shared among the artists by their plays, to the cent."""
+    return royalties.statement(load_plays(spark, data_dir), load_catalog(spark, data_dir))
+
+
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist ids that shared names tie together, as candidates for merging."""
     return artists.identity_groups(load_catalog(spark, data_dir))
@@ -56,6 +61,11 @@ def song_skip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.skip_rates(load_plays(spark, data_dir))
 
 
+def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each song's plays draw a thumbs-up or a place on a playlist."""
+    return feedback.song_feedback(load_log(spark, data_dir))
+
+
 def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of songs that share at least five sessions, and by how much that exceeds chance."""
     return similarity.songs_played_together(

@@ -68,6 +68,8 @@ DEFINED = {
     music.artist_identity_groups: "artist_identity_groups",
     music.song_transitions: "song_transitions",
     music.song_skip_rate: "song_skip_rate",
+    music.song_feedback: "song_feedback",
+    music.artist_royalties: "artist_royalties",
     music.songs_played_together: "songs_played_together",
     audience.listening_by_hour: "listening_by_hour",
     audience.listening_rollup: "listening_rollup",
@@ -141,3 +143,21 @@ def test_joined_rows_equal_their_definition_and_an_id_names_one_fact(on_all_tabl
         assert_unique_ids(rows.select("songplay_id", "user_id", "song_id", "start_time").distinct())
 
     on_all_tables(check)
+
+
+@pytest.mark.parametrize(
+    "query, key, descending",
+    [
+        (tables.sort_songs, ["song_id"], False),
+        (tables.sort_artists_desc, ["artist_id"], True),
+        (tables.sort_users, ["last_name"], False),
+        (tables.sort_time, ["start_time"], False),
+        (tables.sort_songplays, ["user_id", "session_id"], False),
+    ],
+    ids=["songs", "artists", "users", "time", "songplays"],
+)
+def test_sorted_rows_arrive_in_order_with_null_as_the_least(spark, odd_dir, query, key, descending):
+    rows = query(spark, odd_dir).collect()
+    keys = [[(row[name] is not None, row[name]) for name in key] for row in rows]
+    assert keys == sorted(keys, reverse=descending)
+    assert min(keys)[0] == (False, None) and len({row[key[0]] for row in rows}) > 2
