@@ -72,6 +72,11 @@ def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _release_memory() -> None:
+    """A Python worker outlives its task, and would otherwise hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -80,7 +85,9 @@ def map_batches(
     fields = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(columns), schema=fields) for columns in work(batches))
+        for columns in work(batches):
+            yield pa.record_batch(list(columns), schema=fields)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -100,6 +107,7 @@ def with_text_columns(
             pa.record_batch(list(compute(texts[span])), schema=fields)
             for span in _spans(texts, BATCH_BYTES)
         ]
+        _release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     # Catalyst would otherwise run the function a second time for a filter on its result.

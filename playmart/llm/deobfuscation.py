@@ -6,9 +6,9 @@ a character language model of the corpus.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +45,7 @@ def _symbols(points: np.ndarray) -> np.ndarray:
     return np.where(points == SPACE, 0, symbols)
 
 
-@lru_cache(maxsize=None)
+@cache
 def _symbol(char: str) -> int:
     return int(_symbols(letter_points(char))[1])
 
@@ -78,9 +78,10 @@ class CharacterModel:
                 readings = [(char, SPLIT_COST), ("", JOIN_COST)]
             else:
                 readings = [(char, 0.0)]
+            repeats = char.lower() == word[place - 1 : place].lower()
             if char == "!" and not any(map(str.isalnum, word[place + 1 : place + 3])):
                 readings = [(char, 0.0)]
-            elif place and char.lower() == word[place - 1].lower() and (char.isalpha() or char in LEET):
+            elif repeats and (char.isalpha() or char in LEET):
                 readings.append(("", REPEAT_COST))
             yield readings
 
@@ -108,7 +109,7 @@ class CharacterModel:
             readings.append(reading)
         return "".join(reversed(readings))
 
-    def restorer(self):
+    def restorer(self) -> Callable[[str], str]:
         """A function that restores the suspect words of a text, and remembers recent ones."""
         decode = lru_cache(REMEMBERED_WORDS)(self.decode)
         return partial(_SUSPECT.sub, lambda found: decode(found[0], bool(found["spaced"])))

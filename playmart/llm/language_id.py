@@ -29,11 +29,12 @@ WINDOW_CHARS = 1 << 20
 LONGEST_EXCERPT_WORDS = 40
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_VECTOR = np.dtype((np.float32, 1 << FEATURE_BITS))
 
 
 def presence_vectors(texts: list[str]) -> np.ndarray:
     """A unit vector over hashed n-grams for each text; the kernel is their inner product."""
-    vectors = np.zeros((len(texts), 1 << FEATURE_BITS), np.float32)
+    vectors = np.zeros(len(texts), _VECTOR)
     for vector, text in zip(vectors, texts):
         points = letter_points(text)
         for start in range(0, len(points), WINDOW_CHARS):
@@ -96,16 +97,19 @@ def _landmark_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield [[np.packbits(vector > 0).tobytes() for vector in vectors]]
 
 
-def _landmark_vectors(bits: list[bytes]) -> np.ndarray:
-    vectors = np.array([np.unpackbits(np.frombuffer(row, np.uint8)) for row in bits], np.float32)
-    vectors /= np.sqrt(vectors.sum(axis=1, keepdims=True))
-    return vectors
+def _landmark_vector(bits: np.ndarray) -> np.ndarray:
+    present = np.unpackbits(bits).astype(np.float32)
+    return present / np.sqrt(present.sum())
+
+
+def _landmark_kernel(bits: np.ndarray) -> np.ndarray:
+    shared = np.array([np.bitwise_count(bits & row).sum(axis=1) for row in bits])
+    return shared / np.sqrt(np.outer(shared.diagonal(), shared.diagonal()))
 
 
-def _kernel_rows(bits: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    landmarks = None
+def _kernel_rows(bits: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        landmarks = _landmark_vectors(bits) if landmarks is None else landmarks
+        landmarks = np.fromiter(map(_landmark_vector, bits), _VECTOR, len(bits))
         labels, texts = _examples(batch)
         yield labels, [row.tobytes() for row in _products(texts, landmarks.T)]
 
@@ -133,17 +137,18 @@ def fit_languages(
         if not languages:
             return LanguageModel((), np.zeros((1 << FEATURE_BITS, 0), np.float32))
         chosen = sample.orderBy("rank", "label").limit(max(landmarks // 2, len(languages)))
-        bits = sorted(map_batches(chosen, _landmark_bits, "bits binary").toArrow()[0].to_pylist())
+        packed = map_batches(chosen, _landmark_bits, "bits binary").toArrow()[0].to_pylist()
+        bits = np.array([np.frombuffer(row, np.uint8) for row in sorted(packed)])
         table = map_batches(sample, partial(_kernel_rows, bits), "label string, kernel binary")
         table = table.toArrow()
     kernel = np.array([np.frombuffer(row, np.float32) for row in table[1].to_pylist()], np.float64)
     truth = np.array(table[0].to_pylist())[:, None] == np.array(languages)
-    vectors = _landmark_vectors(bits)
     # The identity keeps the system solvable where two landmarks are the same text.
-    system = kernel.T @ kernel + ridge * (vectors @ vectors.T + 1e-3 * np.eye(len(bits)))
+    system = kernel.T @ kernel + ridge * (_landmark_kernel(bits) + 1e-3 * np.eye(len(bits)))
     coefficients = np.linalg.solve(system, kernel.T @ np.where(truth, 1.0, -1.0))
     coefficients *= _sharpness(kernel @ coefficients, truth)
-    return LanguageModel(languages, vectors.T @ coefficients.astype(np.float32))
+    weights = sum(map(np.outer, map(_landmark_vector, bits), coefficients.astype(np.float32)))
+    return LanguageModel(languages, weights)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

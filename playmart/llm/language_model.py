@@ -7,7 +7,7 @@ of the corpus therefore costs one entry per block. N-grams are told apart by 64-
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -123,7 +123,9 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield [[value] for value in (block, tuning, *lists, *packed)]
 
 
-def _request_counts(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _request_counts(
+    order: int, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     limits = np.array([(shard << 64) // shards for shard in range(1, shards)], np.uint64)
     for block in (_Block(batch, place) for batch in batches for place in range(batch.num_rows)):
         grams, places = block.grams(order)
@@ -160,7 +162,9 @@ def _answer_counts(requests: pa.Table) -> pa.Table:
     return pa.table({name: requests[name] for name in ("block", "tuning", "shard")} | answers)
 
 
-def _with_replies(blocks: DataFrame, replies: DataFrame, work, schema: str) -> DataFrame:
+def _with_replies(
+    blocks: DataFrame, replies: DataFrame, work: Callable[[_Block, pa.Table], pa.Table], schema: str
+) -> DataFrame:
     pairs = blocks.groupBy("block").cogroup(replies.groupBy("block"))
     return pairs.applyInArrow(lambda block, answers: work(_Block(block), answers), schema)
 

@@ -67,7 +67,7 @@ class Similarity:
         return math.ceil(self.bands * self.band_hashes / BATCH_HASHES)
 
     def most_mismatches(self, hashes: int) -> int:
-        """The most mismatches after which a link still has ``miss_probability``, from a flat prior."""
+        """The most mismatches that leave a link ``miss_probability``, from a flat prior."""
         similarity = (np.arange(2000) + 0.5) / 2000
         differ = (1 - similarity) * (1 - 0.5**SKETCH_BITS)
         seen = np.arange(hashes + 1)[:, None]
@@ -122,7 +122,8 @@ class Similarity:
                 first, second = (shingles(text.as_py()) for text in texts)
                 shared = len(first & second)
                 verdicts.append(100 * shared >= self.percent * (len(first) + len(second) - shared))
-            yield batch.filter(pa.array(verdicts, pa.bool_())).select(["root", "other_root"]).columns
+            linked = batch.filter(pa.array(verdicts, pa.bool_()))
+            yield linked["root"], linked["other_root"]
 
 
 def _minima(sets: list[np.ndarray], hashes: int) -> np.ndarray:
@@ -171,7 +172,7 @@ def _repeated_shingles(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> I
 def _prefixes(
     rule: Similarity, common: np.ndarray, counts: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """Each node's rarest shingles, of which a linked node must share one, and the ``rest`` from there."""
+    """Each node's rarest shingles, one of which every partner has, with the ``rest`` from each."""
     for batch in text_batches(batches):
         prefixes, rests = [], []
         for shingles in rule.hashed_sets(batch["text"]):
@@ -246,7 +247,7 @@ def _plausible(pairs: DataFrame, candidates: DataFrame, rule: Similarity) -> Dat
 
 
 def _merges(pairs: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFrame:
-    """Verify ``pairs`` of candidates: each group that joins a smaller one, with its new ``root``."""
+    """Verify ``pairs``: each group that joins a smaller one, with its new ``root``."""
     texts = candidates.select("node", "root", "text")
     others = texts.toDF("other", "other_root", "other_text")
     both = lookup_join(_plausible(pairs, candidates, rule), texts, ["node"])
@@ -303,7 +304,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     """
     component = F.col("leader.doc_id")
     kept = F.col("doc_id").eqNullSafe(component).alias("kept")
-    return _leaders(docs, rule).select("doc_id", "n_shingles", component.alias("component_id"), kept)
+    led = _leaders(docs, rule)
+    return led.select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:

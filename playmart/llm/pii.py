@@ -53,7 +53,7 @@ class PiiModel:
             yield from sigmoid(slope * self.trees.margins(np.array(rows, float)) + intercept)
 
     def spans(self, text: str) -> list[tuple[Span, bool]]:
-        """The certain spans, and the likeliest candidates that overlap no other, by kind and start."""
+        """The certain spans and the likeliest candidates beside them, by kind and start."""
         certain, candidates = certain_spans(text), candidate_spans(text)
         found, taken = [(span, True) for span in certain], _merged(certain)
         ranked = sorted(zip(self._probabilities(text, candidates), candidates), reverse=True)
@@ -65,7 +65,7 @@ class PiiModel:
                 found.append((span, False))
         return sorted(found, key=lambda entry: entry[0].order())
 
-    def _suspects(self, texts: pa.Array) -> Iterator[str | None]:
+    def _suspects(self, texts: pa.Array) -> list[str | None]:
         """Each text, or None for one that cannot hold a span."""
         return pc.if_else(pc.match_substring_regex(texts, TRIGGER), texts, None).to_pylist()
 
@@ -79,7 +79,10 @@ class PiiModel:
         for text in self._suspects(texts):
             spans = _merged(span for span, _ in self.spans(text)) if text else []
             starts = [0, *(span.end for span in spans)]
-            pieces = [f"{text[at : span.start]}<{span.kind.upper()}>" for at, span in zip(starts, spans)]
+            pieces = [
+                f"{text[start : span.start]}<{span.kind.upper()}>"
+                for start, span in zip(starts, spans)
+            ]
             redacted.append("".join(pieces) + text[starts[-1] :] if spans else None)
         return [redacted]
 
@@ -114,7 +117,7 @@ def _planted_candidates(each: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _threshold(probabilities: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    """The lowest probability, from a half up, above which held-out candidates have ``precision``."""
+    """The lowest probability, from a half up, at which the held-out picks have ``precision``."""
     levels = np.linspace(0.5, 0.99, 50)
     chosen = probabilities >= levels[:, None]
     precise = (chosen & labels).sum(axis=1) >= precision * chosen.sum(axis=1)

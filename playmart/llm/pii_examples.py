@@ -10,7 +10,8 @@ from random import Random
 from playmart.llm.pii_spans import CUES, OTHER_CUES, Span, iban_remainder, passes_luhn
 
 # In a shape, 9 stands for a digit, N for one from 2 up, A for a capital, a for a small letter,
-# h for a hexadecimal digit and x for any letter or digit. Other characters stand for themselves.
+# h for a hexadecimal digit, K for a base-32 digit and x for any letter or digit. An @ or a dot in
+# brackets or between spaces is spelled out. Other characters stand for themselves.
 _ALPHABETS = {
     "9": string.digits,
     "N": string.digits[2:],

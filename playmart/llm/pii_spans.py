@@ -33,20 +33,19 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
 
-_AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | @ )", r"(?: ?[\[(]dot[\])] ?| dot )"
+_AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | @ )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+_SPELLED_EMAIL = rf"(?<![\w.+-])([\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,4}})"
+_IPV6 = r"(?<![\w:])((?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4})(?![\w:])"
+_IBAN = r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"
 # Loose patterns, each with the kind that it proposes and a quick test of whether it can match.
 _GENERATORS = [
     (kind, re.compile(hint), re.compile(pattern))
     for kind, hint, pattern in [
-        (
-            "email",
-            r"dot[\]) ]|at[\])]| @ ",
-            rf"(?<![\w.+-])([\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:(?:{_DOT}|\.)[\w-]{{1,63}}){{1,4}})",
-        ),
-        ("ip", r":[0-9a-fA-F]*:", r"(?<![\w:])((?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4})(?![\w:])"),
+        ("email", r"dot[\]) ]|at[\])]| @ ", _SPELLED_EMAIL),
+        ("ip", r":[0-9a-fA-F]*:", _IPV6),
         ("card", r"[0-9]{4}", r"(?<![0-9])(?=([0-9]{4}(?:[ ./-]?[0-9]{4}){3})(?![0-9]))"),
         ("phone", r"[0-9]{2}", r"(?<![\w+])(\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14})(?!\w)"),
-        ("iban", r"[A-Z]{2}[0-9]", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
+        ("iban", r"[A-Z]{2}[0-9]", _IBAN),
         ("ssn", r"[0-9]{4}", r"(?<![\w-])([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![\w-])"),
         ("secret", r"[=:]", r"[=:] ?[\"']?([^\s\"']{5,200}[^\s\"'.,;])"),
         ("secret", r"[0-9]|[A-Z]{3}", r"(?<![\w/+-])([A-Za-z0-9_/+-]{20,})(?![\w/+-])"),
@@ -84,6 +83,11 @@ def _is_octet(part: str) -> bool:
     return len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255
 
 
+def _is_card(value: str) -> bool:
+    digits = _digits(value)
+    return 13 <= len(digits) <= 19 and passes_luhn(digits)
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Searching outward from each @ keeps a long run of letters from costing quadratic time."""
     taken = 0
@@ -103,7 +107,7 @@ def certain_spans(text: str) -> list[Span]:
     """
     tests = [
         ("ip", _IP, lambda value: all(map(_is_octet, value.split(".")))),
-        ("card", _CARD, lambda value: 13 <= len(_digits(value)) <= 19 and passes_luhn(_digits(value))),
+        ("card", _CARD, _is_card),
         ("phone", _PHONE, lambda value: 9 <= len(_digits(value)) <= 15),
     ]
     spans = list(_emails(text))
@@ -130,7 +134,7 @@ def _checks_out(kind: str, value: str, digits: str) -> bool:
         return iban_remainder(value) == 1
     if kind == "ssn":
         return "001" <= digits[:3] < "900" and digits[3:5] != "00" and digits[5:] != "0000"
-    return "::" in value or value.count(":") == 7 if kind == "ip" else False
+    return kind == "ip" and ("::" in value or value.count(":") == 7)
 
 
 def _cue_distance(words: list[str], kind: str) -> int:
@@ -141,7 +145,8 @@ def _cue_distance(words: list[str], kind: str) -> int:
 def span_features(text: str, span: Span) -> list[float]:
     """The span's kind, its format, and what stands before and after it."""
     value, size = text[span.start : span.end], span.end - span.start
-    before, after = text[max(0, span.start - CONTEXT_CHARS) : span.start], text[span.end : span.end + 2]
+    before = text[max(0, span.start - CONTEXT_CHARS) : span.start]
+    after = text[span.end : span.end + 2]
     digits, words = _digits(value), _WORD.findall(before.lower())
     groups = [len(group) for group in re.findall(r"[0-9]+", value)] or [0]
     classes = [char.isdigit() + 2 * char.isupper() for char in value]

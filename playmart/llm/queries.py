@@ -70,13 +70,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best BM25 matches among all documents, itself included, of every hundredth one."""
     docs = load_table(spark, data_dir, "documents")
-    queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    queries = docs.where(F.col("doc_id") % 100 == 0).withColumn("query_id", F.col("doc_id"))
     return search.search(search.build_index(docs), queries)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it is too long for 512 tokens."""
-    counts = token_counts.count_tokens(load_table(spark, data_dir, "documents"), default_tokenizer())
+    docs = load_table(spark, data_dir, "documents")
+    counts = token_counts.count_tokens(docs, default_tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -112,7 +113,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (load_table(spark, data_dir, name) for name in ("documents", "labels"))
     model = toxicity.fit_toxicity(docs, labels.where(~_held_out(3, 1)))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
-    return toxicity.score_toxicity(docs, model).select("doc_id", _held_out(3, 1), "score", predicted)
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", _held_out(3, 1), "score", predicted)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmart.llm.batches import (
     Columns,
@@ -27,7 +28,7 @@ from playmart.llm.batches import (
 from playmart.llm.search_shards import SHARD_SCHEMA, Bm25, Shard, TopK, build_shard
 from playmart.llm.text import Words
 from playmart.operators.joins import lookup_join, union_all
-from playmart.session import Scratch
+from playmart.session import Scratch, no_rows
 
 SHARD_BYTES = 14 << 20
 # The query terms that are broadcast at once, at 16 bytes each.
@@ -87,7 +88,8 @@ def build_index(docs: DataFrame) -> Index:
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).dropna(subset="doc_id")
     with Scratch(docs.sparkSession) as scratch:
         shards = scratch.keep(scratch.store(map_batches(texts, _build_shards, SHARD_SCHEMA)))
-    lists = map_batches(shards.select("terms", "list_sizes"), _shard_frequencies, "term long, n long")
+    vocabularies = shards.select("terms", "list_sizes")
+    lists = map_batches(vocabularies, _shard_frequencies, "term long, n long")
     lengths = shards.select(F.explode("lengths").alias("length"))
     count, words = lengths.agg(F.count("*"), F.sum("length")).first()
     return Index(shards, lists.groupBy("term").agg(F.sum("n").alias("docs")), count, words or 0)
@@ -162,7 +164,7 @@ def search(index: Index, queries: DataFrame, k: int = 10, bm25: Bm25 = Bm25()) -
     texts = queries.select(F.col("query_id").cast("long"), whole_text()).dropna(subset="query_id")
     wanted = map_batches(texts, _query_terms, "query_id long, term long").distinct()
     idf = F.log1p((index.docs - F.col("docs") + 0.5) / (F.col("docs") + 0.5)).alias("idf")
-    results = [queries.sparkSession.createDataFrame([], f"{_HITS}, rank int")]
+    results = [no_rows(queries.sparkSession, StructType.fromDDL(f"{_HITS}, rank int"))]
     with Scratch(queries.sparkSession) as scratch:
         terms = lookup_join(wanted, index.frequencies, ["term"]).select("query_id", "term", idf)
         terms = scratch.store(terms)

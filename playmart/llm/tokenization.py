@@ -138,7 +138,7 @@ class PieceTokenizer:
         """
         encoding = self._library.encode(text, return_type="offset_mapping")
         tokens = enumerate(zip(encoding["offsets"], encoding["ids"]))
-        found = [Anchor(*span, token, index) for index, (span, token) in tokens if span[0] < span[1]]
+        found = [Anchor(*span, token, at) for at, (span, token) in tokens if span[0] < span[1]]
         return len(encoding["ids"]), found[1:-1]
 
 

@@ -22,7 +22,6 @@ from playmart.llm.batches import Columns, map_batches, text_batches, whole_text,
 from playmart.llm.deobfuscation import CharacterModel, fit_character_model
 from playmart.llm.sampling import sample_per_label
 from playmart.llm.text import Words, letters_only, shingle_hashes
-from playmart.operators.joins import lookup_join
 from playmart.session import Scratch
 
 STEM_LETTERS = range(4, 9)
@@ -142,7 +141,8 @@ def fit_noisy_or(
 
     Text ``texts[i]`` holds cause ``causes[i]``. A cause that only occurs beside better ones fades.
     """
-    exposure = np.bincount(causes, weights[texts], size) + PRIOR_CLEAN_TEXTS * weights.max(initial=1)
+    prior = PRIOR_CLEAN_TEXTS * weights.max(initial=1)
+    exposure = np.bincount(causes, weights[texts], size) + prior
     chances, leak = np.bincount(causes, (weights * toxic)[texts], size) / exposure, 0.01
     for _ in range(EM_STEPS):
         harmless = np.exp(np.bincount(texts, np.log1p(-chances[causes]), len(toxic))) * (1 - leak)
@@ -167,12 +167,13 @@ def fit_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         drawn = scratch.store(sample_per_label(verdicts, "doc_id", texts_per_label))
         # The sample's bound is also that of this broadcast.
-        texts = lookup_join(docs.select("doc_id", whole_text()), F.broadcast(drawn), ["doc_id"])
+        texts = docs.select("doc_id", whole_text()).join(F.broadcast(drawn), "doc_id")
         schema = "label boolean, label_rows long, origin long, text string"
         restored = map_batches(texts, partial(_restore_sample, characters), schema)
         first = [F.min(name).alias(name) for name in ("label_rows", "text")]
         sample = scratch.store(restored.groupBy("label", "origin").agg(*first))
-        counts = map_batches(sample, _count_terms, "label boolean, term string, votes long, texts long")
+        schema = "label boolean, term string, votes long, texts long"
+        counts = map_batches(sample, _count_terms, schema)
         terms = _candidate_terms(scratch.store(counts), max_terms)
         schema = "label boolean, label_rows long, causes array<int>"
         table = map_batches(sample, partial(_find_causes, terms), schema).toArrow().combine_chunks()
