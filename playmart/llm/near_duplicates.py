@@ -9,7 +9,8 @@ Only the groups are wanted, not every link inside them. So a bucket's members ar
 against one pivot, which joins a mass of near copies in linear work. A bucket that still spans
 several groups may be a crowd of texts that share a passage without being copies. Its members are
 not all paired: two can only be linked if they share one of their rarest shingles, early enough
-(the prefix and position filters of Xiao et al., 2008), which loses no link.
+(the prefix and position filters of Xiao et al., 2008), and if the parities of their hashed
+shingles differ in few places (the bitmap filter of Sandes et al., 2020). Neither loses a link.
 """
 
 import math
@@ -37,6 +38,7 @@ SHINGLE_ROWS = 256
 TILE_MEMBERS = 512
 # The shingles that are broadcast as common. They set the work of the prefix filter, not its result.
 COMMON_SHINGLES = 200_000
+BITMAP_WORDS = 8
 # Pairs reach verification sorted by one side, whose set is thus built only once.
 RECENT_TEXTS = 8
 
@@ -81,8 +83,7 @@ class Similarity:
         sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
         passes, mismatches = 100 * F.least(*sizes) >= self.percent * F.greatest(*sizes), F.lit(0)
         for batch in range(self.batches):
-            words = range(batch * SKETCH_BITS, (batch + 1) * SKETCH_BITS)
-            planes = [F.col("a.sketch")[word].bitwiseXOR(F.col("b.sketch")[word]) for word in words]
+            planes = _differences("sketch", range(batch * SKETCH_BITS, (batch + 1) * SKETCH_BITS))
             mismatches += F.bit_count(reduce(lambda left, right: left.bitwiseOR(right), planes))
             # A conjunction stops at its first false term, which makes the test sequential.
             passes &= mismatches <= self.most_mismatches((batch + 1) * BATCH_HASHES)
@@ -126,6 +127,11 @@ class Similarity:
             yield linked["root"], linked["other_root"]
 
 
+def _differences(column: str, words: range) -> list[Column]:
+    """The bits in which ``a`` and ``b`` differ, for some 64-bit words of an array column."""
+    return [F.col(f"a.{column}")[word].bitwiseXOR(F.col(f"b.{column}")[word]) for word in words]
+
+
 def _minima(sets: list[np.ndarray], hashes: int) -> np.ndarray:
     """The MinHash signature of each set of shingle hashes."""
     factors, shifts = np.random.RandomState(0).randint(1 << 32, size=(2, hashes), dtype=np.uint32)
@@ -174,16 +180,18 @@ def _prefixes(
 ) -> Iterator[Columns]:
     """Each node's rarest shingles, one of which every partner has, with the ``rest`` from each."""
     for batch in text_batches(batches):
-        prefixes, rests = [], []
+        prefixes, rests, bitmaps = [], [], []
         for shingles in rule.hashed_sets(batch["text"]):
             shingles = shingles.view(np.int64)
             places = np.searchsorted(common[:-1], shingles)
             rarity = np.lexsort((shingles, counts[places] * (common[places] == shingles)))
             rests.append(np.arange(len(shingles), (rule.percent * len(shingles) - 1) // 100, -1))
             prefixes.append(shingles[rarity[: len(rests[-1])]])
+            cells = np.bincount(shingles % (64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS)
+            bitmaps.append(np.packbits(cells % 2).view(np.int64))
         owners = np.repeat(np.arange(batch.num_rows), [len(prefix) for prefix in prefixes])
-        carried = (batch[name].take(owners) for name in ("node", "root", "n_shingles"))
-        yield *carried, np.concatenate(prefixes), np.concatenate(rests)
+        carried = batch["node"], batch["root"], batch["n_shingles"], pa.array(bitmaps)
+        yield *(column.take(owners) for column in carried), *map(np.concatenate, (prefixes, rests))
 
 
 def _prefix_members(nodes: DataFrame, rule: Similarity) -> DataFrame:
@@ -191,7 +199,7 @@ def _prefix_members(nodes: DataFrame, rule: Similarity) -> DataFrame:
     totals = repeated.groupBy("shingle").agg(F.sum("n").alias("n"))
     top = totals.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow().sort_by("shingle")
     common, counts = (np.append(column.to_numpy(), 0) for column in top.columns)
-    schema = "node long, root long, n_shingles long, shingle long, rest long"
+    schema = "node long, root long, n_shingles long, bitmap array<long>, shingle long, rest long"
     return map_batches(nodes, partial(_prefixes, rule, common, counts), schema)
 
 
@@ -226,11 +234,14 @@ def _crossing_pairs(members: DataFrame, rule: Similarity) -> DataFrame:
     a = strays.withColumn("column", each_below(F.col("columns"))).alias("a")
     b = everyone.withColumn("row", each_below(F.col("rows"))).alias("b")
     ends, sizes = (F.col("a.node"), F.col("b.node")), F.col("a.n_shingles") + F.col("b.n_shingles")
+    # Each bit in which the bitmaps differ stands for a shingle that only one of the two has.
+    unshared = sum(map(F.bit_count, _differences("bitmap", range(BITMAP_WORDS))))
     conditions = [
         *(F.col(f"a.{key}") == F.col(f"b.{key}") for key in ("shingle", "row", "column")),
         could_overlap(F.least("a.rest", "b.rest"), sizes),
         F.col("a.root") != F.col("b.root"),
         ~F.col("b.stray") | (ends[0] > ends[1]),
+        (100 + rule.percent) * unshared <= (100 - rule.percent) * sizes,
     ]
     pairs = a.join(b.hint("merge"), conditions)
     return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other")).distinct()
