@@ -11,7 +11,6 @@ from playmart.functions.timeparts import (
     calendar_parts,
     clock_text,
     instant,
-    period,
     period_start,
     wall_clock,
 )
@@ -116,7 +115,7 @@ def song_history(catalog: DataFrame, deliveries: DataFrame) -> DataFrame:
         .groupBy("song_id", delivered.alias("delivered"))
         .agg(_preferred_song().alias("song"), F.count("*").alias("count"))
     )
-    hour = period(F.col("delivered") / 1000, HOUR_MS)
+    hour = F.floor(F.col("delivered") / (1000 * HOUR_MS))
     return unbroken_periods(states, ["song_id"], ["delivered"], hour, "song").select(
         "song_id",
         "version",
