@@ -10,14 +10,16 @@ def sample_per_label(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows of each non-null ``label``, drawn by the hash of ``key``.
 
     Each row gets its ``rank`` in its label, from 1, and the ``label_rows`` that it was drawn
-    from. Rows are thinned in the scan, so only the sample is shuffled. The labels are those of a
-    classifier, which bounds their broadcast.
+    from. Rows are thinned in the scan, so only the sample is shuffled. The labels are the classes
+    of a classifier, which bounds the counts that are collected.
     """
-    sizes = rows.where(F.col("label").isNotNull()).groupBy("label").count()
+    sizes = rows.where(F.col("label").isNotNull()).groupBy("label").count().collect()
+    counts = F.create_map(*(F.lit(value) for size in sizes for value in size))
+    label_rows = (counts[F.col("label")] if sizes else F.lit(None)).cast("long")
     draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS))
     order = Window.partitionBy("label").orderBy(draw, F.xxhash64(*rows.columns))
     return (
-        rows.join(F.broadcast(sizes.withColumnRenamed("count", "label_rows")), "label")
+        rows.withColumn("label_rows", label_rows)
         .where(draw / _DRAWS * F.col("label_rows") < limit)
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= limit)
