@@ -11,8 +11,8 @@ from tests.support import table_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their results or on the way.
-CLASHING = """score lang_pred label rank key node row block tuning trains tokens words pii ids length
-    piece offset digest n_tokens n_shingles restored_text item_id query_id""".split()
+CLASHING = """score lang_pred label rank key node row block tuning trains tokens words pii ids
+    length piece offset digest n_tokens n_shingles restored_text item_id query_id""".split()
 
 SYLLABLES = {
     "en": "th er on an re he in ed nd ha".split(),
@@ -58,7 +58,7 @@ def write_tables(folder: Path, rows: list[dict], items: list[str | None] = ()) -
     long, text = pa.int64(), pa.string()
     fields = {"doc_id": long, "text": text, "lang": text, "source": text, "n_chars": long}
     pages = [{"page_id": row["doc_id"], "html": row["text"]} for row in rows]
-    labels = [{"doc_id": row["doc_id"], "toxic": [0, 1, None][at % 3]} for at, row in enumerate(rows)]
+    labels = [row | {"toxic": [0, 1, None][place % 3]} for place, row in enumerate(rows)]
     benchmark = [{"item_id": number, "text": item} for number, item in enumerate(items)]
     extra = dict.fromkeys(CLASHING, text)
     for name, (records, columns) in {

@@ -7,11 +7,12 @@ QUESTION = (
     "{0} buys {2} kilograms of apples at the market and then gives {3} of them to {1} on the way "
     "home. How many apples does {4} still have after {5} walks away with them?"
 )
-ITEMS = [QUESTION.format("Alice", "Bob", 12, "three", "Alice", "Bob"), "why is the sky blue", "1 2 3 4 5"]
+ORIGINAL = QUESTION.format("Alice", "Bob", 12, "three", "Alice", "Bob")
+ITEMS = [ORIGINAL, "why is the sky blue", "1 2 3 4 5", None, ORIGINAL]
 
 
 def judged(spark, texts: list[str | None]) -> list[dict]:
-    items = [{"item_id": number, "text": text} for number, text in enumerate([*ITEMS, None, ITEMS[0]])]
+    items = [{"item_id": number, "text": text} for number, text in enumerate(ITEMS)]
     benchmark = table_of(spark, "item_id long, text string", items)
     docs = documents(spark, [{"doc_id": number, "text": text} for number, text in enumerate(texts)])
     found = decontamination.find_contamination(docs, benchmark)
@@ -19,15 +20,15 @@ def judged(spark, texts: list[str | None]) -> list[dict]:
 
 
 def test_copies_and_other_values_are_found_and_lookalikes_are_not(spark):
-    changed = QUESTION.format("Zoë", "Ravi", "7.5", 2, "Zoë", "Ravi").replace("kilograms", "pounds")
+    changed = QUESTION.format("Zoë", "Ravi", "7.5", 2, "Zoë", "Ravi").replace("kilograms", "lbs")
     cases = [
-        (f"{prose(1, 50)} {ITEMS[0]} {prose(2, 50)}", 0, 0),
-        (ITEMS[0].upper().replace(" ", " |\n"), 0, 0),
+        (f"{prose(1, 50)} {ORIGINAL} {prose(2, 50)}", 0, 0),
+        (ORIGINAL.upper().replace(" ", " |\n"), 0, 0),
         (changed, 0, 5),
-        (" ".join(ITEMS[0].split()[3:17]), 0, 0),
+        (" ".join(ORIGINAL.split()[3:17]), 0, 0),
         ("Tell me: why is the sky blue?", 1, 0),
         (QUESTION.format("Zoë", "Ravi", 7, 2, "Mia", "Tom"), None, 0),
-        (" ".join(ITEMS[0].split()[:9]), None, 0),
+        (" ".join(ORIGINAL.split()[:9]), None, 0),
         ("9 8 7 6 5", None, 0),
         (prose(3, 300), None, 0),
         ("", None, 0),
@@ -40,7 +41,7 @@ def test_copies_and_other_values_are_found_and_lookalikes_are_not(spark):
 
 
 def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, monkeypatch):
-    texts = [ITEMS[0], prose(1, 40)]
+    texts = [ORIGINAL, prose(1, 40)]
     broadcast = judged(spark, texts)
     monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
     assert judged(spark, texts) == broadcast
@@ -52,10 +53,11 @@ def test_sample_documents_are_flagged_as_a_plain_search_finds_them(spark, sample
         return set(zip(*(words[place:] for place in range(size))))
 
     def holders(size: int) -> set[int]:
-        known = set().union(*(windows(row["text"], size) for row in input_rows(sample_dir, "benchmark")))
-        docs = input_rows(sample_dir, "documents")
+        docs, items = (input_rows(sample_dir, name) for name in ("documents", "benchmark"))
+        known = set().union(*(windows(item["text"], size) for item in items))
         return {row["doc_id"] for row in docs if known & windows(row["text"], size)}
 
     result = queries.benchmark_contamination(spark, sample_dir)
-    assert set() < holders(13) <= {row["doc_id"] for row in records(result) if row["contaminated"]} <= holders(8)
+    flagged = {row["doc_id"] for row in records(result) if row["contaminated"]}
+    assert set() < holders(13) <= flagged <= holders(8)
     assert "Python" not in executed_plan(result)

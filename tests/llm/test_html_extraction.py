@@ -13,7 +13,10 @@ from tests.support import input_rows
 STORY, MORE, OTHER = prose(1, 60), prose(2, 40), prose(3, 80)
 MENU = "".join(f'<li><a href="/">{word}</a>' for word in "home news sport".split())
 PAGES = [
-    (f"<nav>{MENU}</nav><article><h1>Head</h1><p>{STORY}<p>End.</article>{OTHER}", f"Head {STORY} End."),
+    (
+        f"<nav>{MENU}</nav><article><h1>Head</h1><p>{STORY}<p>End.</article>{OTHER}",
+        f"Head {STORY} End.",
+    ),
     (f'<main><p>{STORY}</p><div class="ad-slot">{OTHER}</div><p>End.</p></main>', f"{STORY} End."),
     (
         f'<article>{STORY}<div id="comments"><article>{OTHER}</article></div></article>',
@@ -24,8 +27,14 @@ PAGES = [
         "<div><div>All rights reserved</div></div>",
         f"See {STORY} {MORE}",
     ),
-    (f'<form class="with-sidebar"><h1>Head</h1><p>{STORY}</p><aside>{MORE}</aside></form>', f"Head {STORY}"),
-    ("<head><title>T</title><p>a &amp; b&#33;\n <b>c</b>d<br>e<script>'</p>'</script>", "a & b! cd e"),
+    (
+        f'<form class="with-sidebar"><h1>Head</h1><p>{STORY}</p><aside>{MORE}</aside></form>',
+        f"Head {STORY}",
+    ),
+    (
+        "<head><title>T</title><p>a &amp; b&#33;\n <b>c</b>d<br>e<script>'</p>'</script>",
+        "a & b! cd e",
+    ),
     (f"<p hidden>{OTHER}</p><!-- {OTHER} --><![odd]><p>{MORE}</b></i></div>", MORE),
     ("<div>" * 5000 + STORY, STORY),
     (f"<footer>{OTHER}</footer>", ""),

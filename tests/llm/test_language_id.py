@@ -8,7 +8,7 @@ from tests.support import input_rows
 def test_the_kernel_counts_shared_grams_of_all_lengths():
     def grams(text: str) -> set[str]:
         padded = f" {text} "
-        return {padded[at : at + size] for size in range(1, 5) for at in range(len(padded) - size + 1)}
+        return {padded[at : at + size] for size in range(1, 5) for at in range(len(padded))}
 
     first, second = "pineapple pi", "apple pie"
     vectors = language_id.presence_vectors([first, second.upper()])
@@ -29,11 +29,12 @@ def test_short_texts_are_identified_and_letterless_ones_are_not(spark):
 def test_without_labels_only_letterless_texts_are_rejected(spark):
     docs = documents(spark, [{"doc_id": 1, "text": "word"}, {"doc_id": 2, "text": "12"}])
     model = language_id.fit_languages(docs)
-    assert {row["lang_pred"] for row in records(language_id.identify_languages(docs, model))} == {"und"}
+    found = records(language_id.identify_languages(docs, model))
+    assert {row["lang_pred"] for row in found} == {"und"}
     assert [row["doc_id"] for row in records(language_id.keep_identified(docs, model))] == [1]
 
 
 def test_held_out_accuracy(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in input_rows(sample_dir, "documents")}
-    held = [row for row in records(queries.predicted_languages(spark, sample_dir)) if row["held_out"]]
+    held = records(queries.predicted_languages(spark, sample_dir).where("held_out"))
     assert sum(row["lang_pred"] == truth[row["doc_id"]] for row in held) >= 0.98 * len(held)

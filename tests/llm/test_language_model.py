@@ -49,10 +49,11 @@ def test_scores_equal_a_plain_trigram_model(spark, monkeypatch):
 def test_expectation_maximisation_recovers_a_known_mixture():
     higher, lower = np.array([0.7, 0.3, 0.0]), np.array([0.1, 0.3, 0.6])
     tokens = np.concatenate([1e6 * (share * higher + (1 - share) * lower) for share in (0.2, 0.75)])
-    weights = language_model.mixture_weights(np.repeat([1, 2], 3), np.tile(higher / lower, 2), tokens)
+    buckets, ratios = np.repeat([1, 2], 3), np.tile(higher / lower, 2)
+    weights = language_model.mixture_weights(buckets, ratios, tokens)
     assert weights[:4] == pytest.approx([0, 0.2, 0.75, 0.75], abs=1e-3)
 
 
 def test_held_out_texts_are_likelier_than_under_the_unigram_model(spark, sample_dir):
-    held = [row for row in records(queries.language_model_scores(spark, sample_dir)) if row["held_out"]]
+    held = records(queries.language_model_scores(spark, sample_dir).where("held_out"))
     assert sum(row["score"] for row in held) > sum(row["base_score"] for row in held)

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from operator import eq
 
 import pytest
 
@@ -10,10 +11,14 @@ from tests.llm.corpus import documents, odd_rows, prose, records, words_of
 from tests.support import input_rows
 
 
+def shingles_of(text: str | None, size: int) -> set[tuple]:
+    words = words_of(text)
+    return {tuple(words[at : at + size]) for at in range(max(len(words) - size, 0) + 1) if words}
+
+
 def all_pairs(rows: list[dict], size: int) -> Counter:
     """Each row's id, set size and component, from comparing every two rows."""
-    texts = [words_of(row["text"]) for row in rows]
-    sets = [{tuple(words[at : at + size]) for at in range(max(len(words) - size, 0) + 1) if words} for words in texts]
+    sets = [shingles_of(row["text"], size) for row in rows]
     groups = [{place} for place in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
@@ -22,8 +27,8 @@ def all_pairs(rows: list[dict], size: int) -> Counter:
             for place in merged:
                 groups[place] = merged
     ids = [row["doc_id"] for row in rows]
-    firsts = [min((ids[at] for at in group if ids[at] is not None), default=None) for group in groups]
-    return Counter((own, len(shingles), first, own == first) for own, shingles, first in zip(ids, sets, firsts))
+    firsts = [min({ids[at] for at in group} - {None}, default=None) for group in groups]
+    return Counter(zip(ids, map(len, sets), firsts, map(eq, ids, firsts)))
 
 
 def edited(text: str, edits: int, seed: int) -> str:
@@ -50,7 +55,8 @@ def test_chains_and_crowds_at_the_threshold_equal_all_pairs(spark, monkeypatch,
 
 def test_sample_components_equal_all_pairs(spark, sample_dir):
     found = records(queries.near_duplicate_components(spark, sample_dir))
-    assert Counter(tuple(row.values()) for row in found) == all_pairs(input_rows(sample_dir, "documents"), 2)
+    expected = all_pairs(input_rows(sample_dir, "documents"), 2)
+    assert Counter(tuple(row.values()) for row in found) == expected
 
 
 def test_the_posterior_bound_tightens_with_each_batch():

@@ -26,7 +26,7 @@ def test_every_odd_row_is_answered_once(spark, odd_corpus, query):
     found = query(spark, odd_corpus).toArrow()
     assert Counter(found[0].to_pylist()) == Counter(row["doc_id"] for row in odd_rows())
     optional = {"doc_id", "page_id", "url", "item_id", "component_id"}
-    assert not [name for name in found.column_names if found[name].null_count and name not in optional]
+    assert {name for name in found.column_names if found[name].null_count} <= optional
 
 
 @pytest.mark.parametrize("query", ROW_BY_ROW + OTHERS)

@@ -9,29 +9,32 @@ from pyspark.sql import functions as F
 from playmart.llm import queries, search
 from playmart.llm.search_shards import SHARD_SCHEMA, Bm25, Shard, TopK, build_shard
 from playmart.llm.text import Words
-from tests.llm.corpus import documents, odd_rows, records, words_of
+from tests.llm.corpus import documents, odd_rows, words_of
 from tests.support import input_rows
 
 
 def exhaustive(rows: list[dict], asked: dict[int, set], k: int) -> list[tuple]:
-    docs = [(row["doc_id"], Counter(words_of(row["text"]))) for row in rows if row["doc_id"] is not None]
+    named = [row for row in rows if row["doc_id"] is not None]
+    docs = [(row["doc_id"], Counter(words_of(row["text"]))) for row in named]
     average = sum(words.total() for _, words in docs) / len(docs)
     holders = Counter(word for _, words in docs for word in words)
+    idf = {word: math.log1p((len(docs) - n + 0.5) / (n + 0.5)) for word, n in holders.items()}
 
     def score(terms: set, words: Counter) -> float:
         damping = 1.2 * (0.25 + 0.75 * words.total() / average)
-        idf = {term: math.log1p((len(docs) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in terms & words.keys()}
-        return sum(weight * words[term] * 2.2 / (words[term] + damping) for term, weight in idf.items())
+        shared = terms & words.keys()
+        return sum(idf[term] * words[term] * 2.2 / (words[term] + damping) for term in shared)
 
     hits = []
     for query, terms in sorted(asked.items()):
-        ranked = sorted((-round(score(terms, words), 6), doc) for doc, words in docs if terms & words.keys())
+        costs = ((-round(score(terms, words), 6), doc) for doc, words in docs)
+        ranked = sorted((cost, doc) for cost, doc in costs if cost)
         hits += [(query, rank, doc, -cost) for rank, (cost, doc) in enumerate(ranked[:k], 1)]
     return hits
 
 
 def assert_hits(found, expected: list[tuple]) -> None:
-    rows = sorted(tuple(row.values()) for row in records(found.select("query_id", "rank", "doc_id", "score")))
+    rows = sorted(found.select("query_id", "rank", "doc_id", "score").collect())
     assert np.array(rows) == pytest.approx(np.array(expected), abs=2e-6)
 
 
@@ -47,7 +50,8 @@ def test_many_shards_and_query_blocks_merge_exactly_with_ties(spark, monkeypatch
     docs, asked = documents(spark, rows).repartition(24), {}
     for row in (row for row in rows if row["doc_id"] is not None):
         asked.setdefault(row["doc_id"], set()).update(words_of(row["text"]))
-    found = search.search(search.build_index(docs), docs.withColumn("query_id", F.col("doc_id")), k=3)
+    as_queries = docs.withColumn("query_id", F.col("doc_id"))
+    found = search.search(search.build_index(docs), as_queries, k=3)
     assert_hits(found, exhaustive(rows, asked, 3))
 
 

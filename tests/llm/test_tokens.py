@@ -44,10 +44,12 @@ def test_spliced_chunks_count_as_the_whole_text(spark, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     mixed = "".join(np.random.RandomState(0).choice(PIECES, 3000))
     # Words longer than the overlap force it to widen.
-    hard = [mixed, prose(1, 60) + "a" * 400 + prose(2, 60), " " * 500, "😀" * 300, "<|endoftext|>" * 60]
+    hard = [mixed, prose(1, 60) + "a" * 400 + prose(2, 60)]
+    hard += [" " * 500, "😀" * 300, "<|endoftext|>" * 60]
     rows = odd_rows() + [{"doc_id": 100 + at, "text": text} for at, text in enumerate(hard)]
     encode, texts = library_encoder(path), [row["text"] or "" for row in rows]
-    expected = [(row["doc_id"], len(text.encode()), len(encode(text))) for row, text in zip(rows, texts)]
+    sizes = [(len(text.encode()), len(encode(text))) for text in texts]
+    expected = [(row["doc_id"], *size) for row, size in zip(rows, sizes)]
     counts = token_counts.count_tokens(documents(spark, rows), path, chunk_size=200, overlap=32)
     assert Counter(tuple(row.values()) for row in records(counts)) == Counter(expected)
 

@@ -26,7 +26,8 @@ def model(spark):
         row["text"] += f" {INSULTS[row['doc_id'] % 3]}" * 2
     labels = [{"doc_id": number, "toxic": int(number < 45)} for number in range(200)]
     labels += [{"doc_id": 0, "toxic": 0}, {"doc_id": 50}, {"toxic": 1}]
-    return toxicity.fit_toxicity(documents(spark, rows), table_of(spark, "doc_id long, toxic int", labels))
+    labels = table_of(spark, "doc_id long, toxic int", labels)
+    return toxicity.fit_toxicity(documents(spark, rows), labels)
 
 
 def test_disguised_words_are_restored_and_then_scored(spark, model):
@@ -39,7 +40,8 @@ def test_disguised_words_are_restored_and_then_scored(spark, model):
 
 def test_clean_and_empty_texts_stay_as_they_are(spark, model):
     texts = [prose(501, 300), "the 1999 then 25% $$$", "", None]
-    found = records(toxicity.score_toxicity(documents(spark, [{"text": text} for text in texts]), model))
+    docs = documents(spark, [{"text": text} for text in texts])
+    found = records(toxicity.score_toxicity(docs, model))
     assert [row["restored_text"] for row in found] == texts
     assert max(row["score"] for row in found) < 0.1
 
