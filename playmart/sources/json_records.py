@@ -41,7 +41,6 @@ _PRINTED_DOUBLE = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
 _PRINTED_EXTREMES = ("0", '"Infinity"', '"-Infinity"')
 # A text with objects or arrays nested deeper than this keeps the parser's spelling.
 _DEEPEST_NESTING = 32
-_UNQUOTED = r'(?s)^[^"].*'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -92,15 +91,19 @@ def _with_record(texts: DataFrame, record_type: DataType) -> DataFrame:
     )
 
 
-def _member_pattern(json_name: str) -> str:
-    """Matches a sound object, and captures the last value of its top-level key ``json_name``."""
-    string = r'"(?:[^"\\]++|\\.)*+"'
-    nested = "(?!)"
+def _as_written(json_name: str) -> str:
+    """SQL for the source text of a sound object's last top-level ``json_name``, unless a string."""
+    string, bare, nested = r'"(?:[^"\\]++|\\.)*+"', r'[^\s,"\[\]{}]++', "(?!)"
     for _ in range(_DEEPEST_NESTING):
         nested = rf'[\[{{](?:[^"\[\]{{}}]++|{string}|{nested})*+[\]}}]'
-    value = rf'{string}|[^\s,"\[\]{{}}]++|{nested}'
-    member = rf'"{json_name}"\s*:\s*({value})|{string}\s*:\s*(?:{value})'
-    return rf"^\s*\{{(?:\s*(?:{member})\s*[,}}])*+\s*$"
+    wanted = rf'"{json_name}"\s*:\s*((?:{bare}|{nested})?+)(?:{string})?'
+    other = rf"{string}\s*:\s*(?:{string}|{bare}|{nested})"
+    member_by_member = rf"^\s*\{{(?:\s*(?:{wanted}|{other})\s*[,}}])*+\s*$"
+    # Where nothing is nested, a plain search for the key is safe and much faster.
+    searched = rf'(?s)^.*[{{,]\s*"{json_name}"\s*:\s*((?:{bare})?)'
+    return f"""IF(locate('{{', raw_json, 2) = 0 AND NOT contains(raw_json, '['),
+        regexp_extract(raw_json, r'{searched}', 1),
+        regexp_extract(raw_json, r'{member_by_member}', 1))"""
 
 
 def _value(json_name: str, data_type: DataType) -> Column:
@@ -109,18 +112,15 @@ def _value(json_name: str, data_type: DataType) -> Column:
     In a text field the parser prints other values anew: 1.50 as 1.5, and objects without their
     spaces. The few values that look like that are taken from the source text instead.
     """
-    value = F.col(f"record.{json_name}")
+    value = f"record.{json_name}"
     if data_type != STRING:
-        return value
-    may_be_respelled = (
-        ((F.octet_length(value) < 32) & value.contains(".") & value.rlike(_PRINTED_DOUBLE))
-        | value.startswith("{")
-        | value.startswith("[")
-        | value.isin(*_PRINTED_EXTREMES)
-    )
-    as_written = F.regexp_extract("raw_json", _member_pattern(json_name), 1)
-    unquoted = F.regexp_substr(as_written, F.lit(_UNQUOTED))
-    return F.coalesce(F.when(may_be_respelled, unquoted), value)
+        return F.col(value)
+    may_be_respelled = f"""startswith({value}, '{{') OR startswith({value}, '[')
+        OR {value} IN {_PRINTED_EXTREMES}
+        OR octet_length({value}) < 32 AND contains({value}, '.')
+            AND {value} RLIKE r'{_PRINTED_DOUBLE}'"""
+    repaired = f"filter(array({_as_written(json_name)}, {value}), text -> text <> '')[0]"
+    return F.expr(f"IF({may_be_respelled}, {repaired}, {value})")
 
 
 def _parse(texts: DataFrame, names: Sequence[str], fields: Mapping[str, DataType]) -> DataFrame:
