@@ -89,8 +89,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Add ``sequence_id`` and ``offset``, which place each piece in a sequence without gaps.
 
     Every row is placed once, also among equal rows; no rows give no rows. A ``length`` that is
-    null or not from 1 to ``capacity`` is an error. The histogram and the plan are all that the
-    Spark driver holds, and the capacity bounds both.
+    null or not from 1 to ``capacity`` is an error. Only the histogram is collected, and the
+    capacity bounds both it and the plan.
     """
     with Scratch(pieces.sparkSession) as scratch:
         numbered = pieces.withColumn("_row", F.monotonically_increasing_id())
