@@ -1,22 +1,31 @@
 """Songs that are played together, and listeners who play alike.
 
-Both results are exact. Both use prefix filtering (Chaudhuri et al., 2006): if two sets must
-overlap by a given amount, they overlap within their first few elements under any fixed order.
-Putting the largest groups last keeps those from producing pairs at all.
+Songs are paired exactly, by prefix filtering (Chaudhuri et al., 2006): if two sets must overlap by
+a given amount, they overlap within their first few elements under any fixed order. Putting the
+largest groups last keeps those from producing pairs at all.
+
+Listeners can be paired in the same way. But they outgrow the catalog, so in time even the rarest
+artist pairs a crowd. Where a rare miss is acceptable, they meet through bands of MinHash values
+instead (Indyk and Motwani, 1998).
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.sessions import SESSION
 from playmart.functions.predicates import is_listener, none_null
 from playmart.operators.facts import weighted_facts
-from playmart.operators.joins import each_below, lookup_join, tiled_join
+from playmart.operators.joins import each_below, fanned_join, lookup_join, tiled_join
 from playmart.operators.sequences import top_per_group, with_rank_in_group
 from playmart.session import materialize
 
 # A listener's artists are compared in lists of about this length at most.
 LIST_LENGTH = 4096
+# Listeners with nothing in common but the hits share up to about this part of their artists. It
+# sets how many pairs are compared, not how many are found.
+CHANCE_SIMILARITY = 0.1
 # Filters on sizes are loosened by this much, so that rounding cannot lose a pair.
 _SLACK = 1e-9
 _SIDES = ("a", "b")
@@ -102,27 +111,22 @@ def songs_played_together(
     )
 
 
-def _candidate_listeners(ranked: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a smaller set ``a`` and a larger set ``b`` that may be similar.
+def _banding(sets: int, threshold: float, miss_probability: float) -> tuple[int, int]:
+    """The number of bands, and of hashes in each.
 
-    The bounds on prefixes and positions are those of Xiao et al., "PPJoin", 2008.
+    Bands widen with the number of ``sets``, so that in each a set meets about one other by chance.
+    There are enough of them to miss a pair at the threshold with ``miss_probability`` at most.
     """
+    width = math.ceil(math.log(max(sets, 2)) / -math.log(min(CHANCE_SIMILARITY, threshold / 2)))
+    agree = min(threshold**width, 1 - miss_probability)
+    return math.ceil(math.log(miss_probability) / math.log1p(-agree)), width
 
-    def in_prefix(overlap_share: float) -> Column:
-        return F.col("size") - F.col("rank") >= overlap_share * F.col("size") - _SLACK
-
-    overlap_per_artist = threshold / (1 + threshold)
-    as_smaller = in_prefix(2 * overlap_per_artist)
-    prefixes = ranked.where(in_prefix(threshold) & (F.col("audience") > 1))
-    groups = prefixes.where(as_smaller).groupBy("artist").agg(F.count("*").alias("group_size"))
-    sized = lookup_join(prefixes, groups, ["artist"])
 
+def _as_candidates(meetings: DataFrame, threshold: float) -> DataFrame:
+    """Each pair of a smaller set ``a`` and a larger set ``b`` once, if their sizes are close."""
     a, b = (F.struct(f"{side}.size", f"{side}.user_id") for side in _SIDES)
-    remaining = F.least(*[F.col(f"{side}.size") - F.col(f"{side}.rank") for side in _SIDES])
-    needed = overlap_per_artist * (a["size"] + b["size"])
     return (
-        tiled_join(sized.where(as_smaller), sized, ["artist"], "group_size", "user_id")
-        .where((a < b) & (remaining >= needed - _SLACK))
+        meetings.where((a < b) & (a["size"] >= threshold * b["size"] - _SLACK))
         .select(
             a["user_id"].alias("user_id_a"),
             a["size"].alias("size_a"),
@@ -133,16 +137,56 @@ def _candidate_listeners(ranked: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _meetings_by_band(played: DataFrame, bands: int, width: int) -> DataFrame:
+    """Sets ``a`` and ``b``, for each band in which they agree."""
+    minima = [F.min(F.xxhash64("band", F.lit(place), "hash")) for place in range(width)]
+    members = materialize(
+        played.select("user_id", "size", F.xxhash64("artist").alias("hash"))
+        .withColumn("band", each_below(F.lit(bands)))
+        .groupBy("user_id", "size", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
+    )
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("group_size"))
+    sized = lookup_join(members, buckets.where(F.col("group_size") > 1), ["bucket"])
+    return tiled_join(sized, sized, ["bucket"], "group_size", "user_id")
+
+
+def _meetings_by_prefix(played: DataFrame, threshold: float) -> DataFrame:
+    """Sets ``a`` and ``b``, for each rare artist they share, such that no similar pair is lost.
+
+    The bounds on prefixes and positions are those of Xiao et al., "PPJoin", 2008.
+    """
+
+    def in_prefix(overlap_share: float) -> Column:
+        return F.col("size") - F.col("rank") >= overlap_share * F.col("size") - _SLACK
+
+    audiences = played.groupBy("artist").agg(F.count("*").alias("audience"))
+    counted = lookup_join(played.drop("size"), audiences, ["artist"])
+    ranked = materialize(with_rank_in_group(counted, ["user_id"], ["audience", "artist"]))
+
+    overlap_per_artist = threshold / (1 + threshold)
+    as_smaller = in_prefix(2 * overlap_per_artist)
+    prefixes = ranked.where(in_prefix(threshold) & (F.col("audience") > 1))
+    groups = prefixes.where(as_smaller).groupBy("artist").agg(F.count("*").alias("group_size"))
+    sized = lookup_join(prefixes, groups, ["artist"])
+
+    remaining = F.least(*[F.col(f"{side}.size") - F.col(f"{side}.rank") for side in _SIDES])
+    needed = overlap_per_artist * (F.col("a.size") + F.col("b.size"))
+    meetings = tiled_join(sized.where(as_smaller), sized, ["artist"], "group_size", "user_id")
+    return meetings.where(remaining >= needed - _SLACK)
+
+
 def _list_count(size: str) -> Column:
     """A power of two, so that each list of a larger set falls within one of a smaller set."""
     doublings = F.greatest(F.ceil(F.log2(F.col(size) / LIST_LENGTH)), F.lit(0))
     return F.pow(2, doublings).cast("long")
 
 
-def _with_overlap(candidates: DataFrame, ranked: DataFrame) -> DataFrame:
+def _with_overlap(candidates: DataFrame, played: DataFrame) -> DataFrame:
     """Add the exact number of ``shared_artists``. No row holds all artists of a huge set."""
     part = F.pmod(F.xxhash64("artist"), _list_count("size")).alias("part")
-    lists = ranked.groupBy("user_id", part).agg(F.collect_list("artist").alias("artists"))
+    lists = played.groupBy("user_id", part).agg(F.collect_list("artist").alias("artists"))
     compared = candidates.withColumn("part_b", each_below(_list_count("size_b")))
     compared = compared.withColumn("part_a", F.col("part_b") % _list_count("size_a"))
     for side in _SIDES:
@@ -151,25 +195,67 @@ def _with_overlap(candidates: DataFrame, ranked: DataFrame) -> DataFrame:
     return compared.groupBy(*candidates.columns).agg(shared.alias("shared_artists"))
 
 
-def similar_listeners(plays: DataFrame, threshold: float = 0.5, min_artists: int = 10) -> DataFrame:
+def _listeners_by_set(played: DataFrame, min_artists: int) -> DataFrame:
+    """Each listener with the ``size`` of their set, its ``first`` listener and its ``copies``."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "artist")) for seed in range(2)))
+    listeners = (
+        played.groupBy("user_id")
+        .agg(F.count("*").alias("size"), digest.alias("digest"))
+        .where(F.col("size") >= min_artists)
+    )
+    sets = listeners.groupBy("size", "digest").agg(
+        F.min("user_id").alias("first"), F.count("*").alias("copies")
+    )
+    return lookup_join(listeners, sets, ["size", "digest"]).drop("digest")
+
+
+def _for_all_copies(pairs: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Each pair of sets, as all pairs of a listener of one and a listener of the other."""
+    copies = listeners.select(F.col("first").alias("user_id"), F.col("user_id").alias("copy"))
+    for side in _SIDES:
+        pairs = fanned_join(pairs, _as_side(copies, side), f"user_id_{side}")
+    return pairs.where(
+        (F.col("user_id_a") != F.col("user_id_b")) | (F.col("copy_a") < F.col("copy_b"))
+    )
+
+
+def similar_listeners(
+    plays: DataFrame, threshold: float = 0.5, min_artists: int = 10, miss_probability: float = 0.0
+) -> DataFrame:
     """Pairs of listeners who share at least ``threshold`` of the artists that either plays.
 
-    Listeners meet only through their rarest artists, so the hits that all of them play pair nobody.
+    Every pair returned is true, with its exact overlap. By default none is missed, but the work
+    grows with the square of an artist's audience. With a ``miss_probability`` it grows little
+    faster than the listeners: a pair right at the threshold is missed that often, a more similar
+    one far less often, and one of equal sets never.
     """
-    played = plays.where(is_listener() & none_null("artist")).select("user_id", "artist").distinct()
-    audiences = played.groupBy("artist").agg(F.count("*").alias("audience"))
-    rarest_first = with_rank_in_group(
-        lookup_join(played, audiences, ["artist"]), ["user_id"], ["audience", "artist"]
+    if not (0 < threshold <= 1 and 0 <= miss_probability < 1):
+        raise ValueError("threshold must be in (0, 1] and miss_probability in [0, 1)")
+    heard = plays.where(is_listener() & none_null("artist"))
+    played = materialize(heard.select("user_id", "artist").distinct())
+    listeners = materialize(_listeners_by_set(played, min_artists))
+    sets = listeners.where(F.col("user_id") == F.col("first"))
+    played = lookup_join(played, sets.select("user_id", "size"), ["user_id"])
+    # With a listener's rows side by side, their minima are all but final before the shuffle.
+    played = materialize(played.hint("rebalance", "user_id").sortWithinPartitions("user_id"))
+    if miss_probability:
+        meetings = _meetings_by_band(played, *_banding(sets.count(), threshold, miss_probability))
+    else:
+        meetings = _meetings_by_prefix(played, threshold)
+    different = _with_overlap(_as_candidates(meetings, threshold), played)
+    equal = sets.where(F.col("copies") > 1).select(
+        *(F.col(name).alias(f"{name}_{side}") for side in _SIDES for name in ("user_id", "size")),
+        F.col("size").alias("shared_artists"),
     )
-    ranked = materialize(rarest_first.where(F.col("size") >= min_artists))
     either_plays = F.col("size_a") + F.col("size_b") - F.col("shared_artists")
-    return (
-        _with_overlap(_candidate_listeners(ranked, threshold), ranked)
-        .select(
-            F.least("user_id_a", "user_id_b").alias("user_id_a"),
-            F.greatest("user_id_a", "user_id_b").alias("user_id_b"),
-            "shared_artists",
-            (F.col("shared_artists") / either_plays).alias("similarity"),
-        )
+    pairs = (
+        different.unionByName(equal)
+        .withColumn("similarity", F.col("shared_artists") / either_plays)
         .where(F.col("similarity") >= threshold)
     )
+    return _for_all_copies(materialize(pairs), listeners).select(
+        F.least("copy_a", "copy_b").alias("user_id_a"),
+        F.greatest("copy_a", "copy_b").alias("user_id_b"),
+        "shared_artists",
+        "similarity",
+    )

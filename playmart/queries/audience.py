@@ -57,5 +57,5 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of listeners who share at least half of the artists that either plays."""
-    return similarity.similar_listeners(load_plays(spark, data_dir))
+    """Listeners who share half of the artists that either plays; 1 pair in 1,000 may be missed."""
+    return similarity.similar_listeners(load_plays(spark, data_dir), miss_probability=1e-3)

@@ -264,6 +264,46 @@ def test_similar_listeners_are_exact_however_sets_are_cut(spark, pick, monkeypat
     )
 
 
+def _similar_by_band(spark, sets):
+    plays = [{"user_id": user, "artist": str(artist)} for user in sets for artist in sets[user]]
+    return similarity.similar_listeners(plays_of(spark, plays), miss_probability=1e-3)
+
+
+def test_listeners_right_at_the_threshold_are_found(spark):
+    sets = {
+        f"u{pair}{side}": range(20 * pair + start, 20 * pair + start + 15)
+        for pair in range(300)
+        for side, start in (("a", 0), ("b", 5))
+    }
+    found = rows_of(_similar_by_band(spark, sets))
+    assert set(found) <= {(f"u{pair}a", f"u{pair}b", 10, 0.5) for pair in range(300)}
+    assert len(found) == len(set(found)) >= 297
+
+
+def test_listeners_with_equal_sets_are_all_paired(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 3)
+    sets = {f"u{n:02}": range(n % 2, 12) for n in range(20)} | {"other": range(50, 62)}
+    found = _similar_by_band(spark, sets)
+    assert Counter(rows_of(found)) == Counter(
+        (a, b, shared, shared / max(len(sets[a]), len(sets[b])))
+        for a, b in combinations(sorted(sets), 2)
+        if (shared := len({*sets[a]} & {*sets[b]}))
+    )
+
+
+def test_listeners_of_one_catalog_meet_far_less_than_quadratically(spark):
+    def candidates(listeners: int) -> int:
+        draws = spark.range(20 * listeners).select(
+            (F.col("id") % listeners).alias("user_id"),
+            F.pmod(F.xxhash64("id"), F.lit(300)).alias("artist"),
+            F.lit(20).alias("size"),
+        )
+        meetings = similarity._meetings_by_band(draws, *similarity._banding(listeners, 0.5, 1e-3))
+        return similarity._as_candidates(meetings, 0.5).count()
+
+    assert candidates(5_000) < 20 * candidates(500)
+
+
 def test_components_of_long_chains_and_hubs(spark, pick):
     names = pick.sample([f"n{n:03}" for n in range(400)], 400)
     chain, hub, loose = names[:200], names[200:300], names[300:]
