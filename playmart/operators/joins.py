@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.literals import struct_array
+from playmart.functions.names import spare_name
 from playmart.session import one_row, shuffle_tasks
 
 # The part of the rows that is counted to find hot keys. It sets a join's balance, not its result.
@@ -34,9 +35,9 @@ def lookup_join(
     them be sorted by a number instead of by text. A ``lookup`` that Spark finds small enough is
     still broadcast.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn("_key", key_hash), lookup.withColumn("_key", key_hash)
-    return left.join(right, ["_key", *keys], how).drop("_key")
+    key_hash = spare_name("_key", rows, lookup)
+    left, right = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, [key_hash, *keys], how).drop(key_hash)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
