@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 import playmart
 from playmart.folders import Folder
+from playmart.functions.names import spare_name
 from playmart.session import scratch_folder
 
 # The text that a task works on at once, which bounds its memory. A longer text comes alone.
@@ -112,9 +113,9 @@ def with_text_columns(
 
     # Catalyst would otherwise run the function a second time for a filter on its result.
     function = F.arrow_udf(run, schema).asNondeterministic()
-    computed = rows.withColumn("_computed", function(whole_text(source)))
-    columns = {name: F.col("_computed")[name] for name in fields.names}
-    return computed.withColumns(columns).drop("_computed")
+    result = spare_name("_computed", rows)
+    computed = rows.withColumn(result, function(whole_text(source)))
+    return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
 def pack(numbers: np.ndarray) -> bytes:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.names import spare_name
 from playmart.operators.joins import lookup_join
 from playmart.session import Scratch
 
@@ -198,6 +199,6 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Matching = Matching()
 ) -> DataFrame:
     """The rows of ``docs`` that ``find_contamination`` finds clean, unchanged."""
-    texts = _contaminated_texts(docs, benchmark, rule).select("_text")
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    return keyed.join(texts, "_text", "left_anti").drop("_text")
+    key = spare_name("_text", docs)
+    texts = _contaminated_texts(docs, benchmark, rule).select(F.col("_text").alias(key))
+    return docs.withColumn(key, F.xxhash64("text")).join(texts, key, "left_anti").drop(key)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.names import spare_name
 from playmart.llm.batches import Columns, map_batches, whole_text, with_text_columns
 from playmart.llm.sampling import sample_per_label
 from playmart.llm.text import letter_points
@@ -168,6 +169,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = with_text_columns(docs, "text", model.predict, "_language string, _score double")
-    accepted = (F.col("_language") != UNDETERMINED) & (F.col("_score") >= min_score)
-    return judged.where(accepted).drop("_language", "_score")
+    language, score = spare_name("_language", docs), spare_name("_score", docs)
+    judged = with_text_columns(docs, "text", model.predict, f"{language} string, {score} double")
+    accepted = (F.col(language) != UNDETERMINED) & (F.col(score) >= min_score)
+    return judged.where(accepted).drop(language, score)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from playmart.functions.names import spare_name
 from playmart.llm.batches import Columns, map_batches, text_batches, whole_text, with_text_columns
 from playmart.llm.text import Words, extend_hash, shingle_hashes
 from playmart.operators.graphs import component_roots
@@ -325,8 +326,9 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     Of rows that agree in id and text, one stays. Blank texts are no duplicates of each other.
     """
     leaders = _leaders(docs, rule).where(F.col("key") == F.col("leader.key"))
-    copies = leaders.groupBy(F.col("key").alias("_row")).agg(F.count("*").alias("_copies"))
-    kept = lookup_join(docs.withColumn("_row", _row_key()), copies, ["_row"])
+    row, count = spare_name("_row", docs), spare_name("_copies", docs)
+    copies = leaders.groupBy(F.col("key").alias(row)).agg(F.count("*").alias(count))
+    kept = lookup_join(docs.withColumn(row, _row_key()), copies, [row])
     # Texts are shuffled a second time only if some row came more than once.
-    repeats = not copies.where(F.col("_copies") > 1).isEmpty()
-    return (kept.dropDuplicates(["_row"]) if repeats else kept).drop("_row", "_copies")
+    repeats = not copies.where(F.col(count) > 1).isEmpty()
+    return (kept.dropDuplicates([row]) if repeats else kept).drop(row, count)

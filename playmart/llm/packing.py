@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.names import spare_name
 from playmart.llm.batches import Columns, map_batches, ranges, text_batches, whole_text
 from playmart.llm.packing_plan import Configuration, plan_sequences
 from playmart.llm.tokenization import ship_tokenizer, shipped_tokenizer
@@ -71,18 +72,17 @@ def _slot_runs(plan: list[tuple[Configuration, int]]) -> np.ndarray:
     return np.array([np.cumsum(counts) - counts, sequences, offsets])
 
 
-def _with_slot(pieces: DataFrame, demand: np.ndarray) -> DataFrame:
-    """Number the pieces by ascending length. Each length is ranked in many salted parts."""
-    part = ["length", "_salt"]
-    salt = F.pmod(F.xxhash64("_row"), F.lit(shuffle_tasks(pieces.sparkSession)))
-    salted = pieces.withColumn("_salt", salt)
+def _with_slot(pieces: DataFrame, row: str, demand: np.ndarray) -> DataFrame:
+    """Number the pieces anew in ``row``, by ascending length. A length is ranked in many parts."""
+    salt, first, rank = (spare_name(name, pieces) for name in ("_salt", "_first", "_rank"))
+    part, salts = ["length", salt], shuffle_tasks(pieces.sparkSession)
+    salted = pieces.withColumn(salt, F.pmod(F.xxhash64(row), F.lit(salts)))
     shorter = F.lit(np.cumsum(demand) - demand)[F.col("length").cast("int")]
     # This window sees one row per salt.
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("_salt")) - F.col("count")
-    firsts = salted.groupBy(*part).count().select(*part, (shorter + earlier).alias("_first"))
-    rank = F.row_number().over(Window.partitionBy(*part).orderBy("_row")) - 1
-    ranked = salted.withColumn("_rank", rank).join(firsts, part)
-    return ranked.withColumn("_slot", F.col("_first") + F.col("_rank"))
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy(salt)) - F.col("count")
+    firsts = salted.groupBy(*part).count().select(*part, (shorter + earlier).alias(first))
+    ranked = salted.withColumn(rank, F.row_number().over(Window.partitionBy(*part).orderBy(row)))
+    return ranked.join(firsts, part).withColumn(row, F.col(first) + F.col(rank) - 1)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -90,10 +90,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     Every row is placed once, also among equal rows; no rows give no rows. A ``length`` that is
     null or not from 1 to ``capacity`` is an error. Only the histogram is collected, and the
-    capacity bounds both it and the plan.
+    capacity bounds both it and the plan. All other columns pass through.
     """
+    row = spare_name("_row", pieces)
     with Scratch(pieces.sparkSession) as scratch:
-        numbered = pieces.withColumn("_row", F.monotonically_increasing_id())
+        numbered = pieces.withColumn(row, F.monotonically_increasing_id())
         stored = scratch.keep(scratch.store(numbered))
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     demand = np.zeros(capacity + 1, np.int64)
@@ -110,8 +111,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         found = [sequences[runs] + slots - first_slots[runs], offsets[runs]]
         return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
-    placed = _with_slot(stored, demand).withColumn("_place", place("_slot"))
-    placed = placed.withColumns({name: F.col("_place")[name] for name in ("sequence_id", "offset")})
+    placed = _with_slot(stored, row, demand).withColumn(row, place(row))
+    placed = placed.withColumns({name: F.col(row)[name] for name in ("sequence_id", "offset")})
     return placed.select(*dict.fromkeys([*pieces.columns, "sequence_id", "offset"]))
 
 

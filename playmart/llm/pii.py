@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.names import spare_name
 from playmart.llm.batches import Columns, map_batches, whole_text, with_text_columns
 from playmart.llm.boosting import BoostedTrees, fit_calibration, fit_trees, sigmoid
 from playmart.llm.pii_examples import plant
@@ -168,5 +169,6 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     Texts without a span, null ones included, stay as they are.
     """
-    redacted = with_text_columns(docs, "text", model.redact, "_redacted string")
-    return redacted.withColumn("text", F.coalesce("_redacted", "text")).drop("_redacted")
+    redacted = spare_name("_redacted", docs)
+    both = with_text_columns(docs, "text", model.redact, f"{redacted} string")
+    return both.withColumn("text", F.coalesce(redacted, "text")).drop(redacted)

@@ -3,9 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from playmart.llm import queries
+from playmart.llm import packing, queries
 from tests.llm.corpus import documents, odd_rows, prose, records, write_tables
 
 ROW_BY_ROW = [
@@ -19,6 +20,13 @@ ROW_BY_ROW = [
     queries.near_duplicate_components,
 ]
 OTHERS = [queries.packed_pieces, queries.most_similar_documents, corpus_pipeline.run]
+# The names that the operators would give their own working columns.
+WORKING_NAMES = """_computed _language _score _row __row _copies _KEY _text _redacted _salt _first
+    _rank count""".split()
+
+
+def with_working_names(rows):
+    return rows.withColumns({name: F.lit(name) for name in WORKING_NAMES})
 
 
 @pytest.mark.parametrize("query", ROW_BY_ROW)
@@ -36,7 +44,7 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, odd_corpus, name):
-    docs = documents(spark, odd_rows())
+    docs = with_working_names(documents(spark, odd_rows()))
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, odd_corpus)
     assert result.dtypes == docs.dtypes
     kept = records(result)
@@ -45,6 +53,18 @@ def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, odd_corpus, name)
     # Document 44 mixes languages, so either verdict on it is right.
     assert set(gone) - {44} == expected.get(name, set())
     assert {row["score"] for row in kept} == {"x"}
+    assert all(row[column] == column for row in kept for column in WORKING_NAMES)
+
+
+def test_packing_keeps_columns_named_like_its_own(spark):
+    pieces = with_working_names(spark.range(1, 10).select(F.col("id").alias("length")))
+    placed = records(packing.pack_pieces(pieces, capacity=9))
+    assert all(row[column] == column for row in placed for column in WORKING_NAMES)
+    taken = {
+        (row["sequence_id"], row["offset"] + at) for row in placed for at in range(row["length"])
+    }
+    sequences = {row["sequence_id"] for row in placed}
+    assert taken == {(sequence, at) for sequence in sequences for at in range(9)}
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
