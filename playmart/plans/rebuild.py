@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from playmart.operators import dimensions, facts, star
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_LAYOUTS, TIME, USERS, Layout
-from playmart.session import cached, run_together
+from playmart.session import Scratch, cached, run_together
 from playmart.sources.json_files import OnCorrupt, read_catalog, read_log
 from playmart.store.runs import Run, new_run_id
 
 logger = logging.getLogger(__name__)
 
+_LOG_TABLES = (USERS, TIME, SONGPLAYS)
+
 
 @dataclass(frozen=True)
 class Rebuild:
@@ -77,8 +79,9 @@ def load_log_files(
 ) -> None:
     """The activity job: store ``users``, ``time`` and ``songplays`` from the JSON files."""
     catalog = read_catalog(run.spark, catalog_path, on_corrupt)
-    with cached(parsed_plays(run.spark, log_path, on_corrupt)) as plays:
-        _store(run, [USERS, TIME, SONGPLAYS], plays, catalog)
+    with Scratch(run.spark) as scratch:
+        plays = scratch.store(parsed_plays(run.spark, log_path, on_corrupt))
+        _store(run, _LOG_TABLES, plays, catalog)
 
 
 def rebuild(
@@ -93,15 +96,19 @@ def rebuild(
 ) -> Rebuild:
     """Build the whole star from the JSON files under one run id, by default the start time.
 
-    Each input is parsed once. The counts and the report come from the stored files, so they also
-    prove the writes. To go on with a rebuild that stopped, pass its ``run_id`` and ``resume``.
+    Each input is parsed once; the plays wait on shared storage, where they outlive any executor.
+    The counts and the report come from the stored files, so they also prove the writes. To go on
+    with a rebuild that stopped, pass its ``run_id`` and ``resume``.
     For a large catalog pass ``compact``, which spares the songs their folder per artist.
     """
     run = Run(spark, output_root, run_id or new_run_id(), compact)
     with (
         cached(parsed_catalog(spark, catalog_path, on_corrupt)) as catalog,
-        cached(parsed_plays(spark, log_path, on_corrupt)) as plays,
+        Scratch(spark) as scratch,
     ):
+        plays = parsed_plays(spark, log_path, on_corrupt)
+        if not (resume and all(map(run.has, _LOG_TABLES))):
+            plays = scratch.store(plays)
         written = store_star(run, plays, catalog, resume)
     stored = run.star()
     counts, report = run_together(
