@@ -68,7 +68,9 @@ class PiiModel:
 
     def _suspects(self, texts: pa.Array) -> list[str | None]:
         """Each text, or None for one that cannot hold a span."""
-        return pc.if_else(pc.match_substring_regex(texts, TRIGGER), texts, None).to_pylist()
+        # Arrow's if_else would do this too, but damages the strings of a sliced array.
+        triggered = pc.match_substring_regex(texts, TRIGGER).to_pylist()
+        return [text.as_py() if suspect else None for text, suspect in zip(texts, triggered)]
 
     def find(self, texts: pa.Array) -> Columns:
         found = (self.spans(text) if text else [] for text in self._suspects(texts))
