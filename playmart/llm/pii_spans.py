@@ -9,8 +9,6 @@ from typing import NamedTuple
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*CERTAIN_KINDS, "iban", "ssn", "secret")
-# Every span has one of these, so other texts need no closer look.
-TRIGGER = r"[0-9@=:]|(?i:[\[( ]at[\]) ].{1,70}[\[( ]dot[\]) ])|[A-Za-z]{20}"
 CONTEXT_CHARS = 40
 
 # Words that announce a value of each kind, and words that announce some other number or code.
@@ -37,20 +35,23 @@ _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | @ )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 _SPELLED_EMAIL = rf"(?<![\w.+-])([\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,4}})"
 _IPV6 = r"(?<![\w:])((?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4})(?![\w:])"
 _IBAN = r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"
-# Loose patterns, each with the kind that it proposes and a quick test of whether it can match.
+# Loose patterns, each with the kind that it proposes and a quick hint that all its matches hold.
+# Arrow searches for the hints too, so they avoid lookarounds and classes that differ there, as \w.
 _GENERATORS = [
     (kind, re.compile(hint), re.compile(pattern))
     for kind, hint, pattern in [
-        ("email", r"dot[\]) ]|at[\])]| @ ", _SPELLED_EMAIL),
+        ("email", r"at[\])]| @ | at [^ ]+(?:\.[^ ]| ?[\[(]dot| dot )", _SPELLED_EMAIL),
         ("ip", r":[0-9a-fA-F]*:", _IPV6),
         ("card", r"[0-9]{4}", r"(?<![0-9])(?=([0-9]{4}(?:[ ./-]?[0-9]{4}){3})(?![0-9]))"),
-        ("phone", r"[0-9]{2}", r"(?<![\w+])(\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14})(?!\w)"),
+        ("phone", r"[0-9]", r"(?<![\w+])(\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14})(?!\w)"),
         ("iban", r"[A-Z]{2}[0-9]", _IBAN),
         ("ssn", r"[0-9]{4}", r"(?<![\w-])([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![\w-])"),
         ("secret", r"[=:]", r"[=:] ?[\"']?([^\s\"']{5,200}[^\s\"'.,;])"),
-        ("secret", r"[0-9]|[A-Z]{3}", r"(?<![\w/+-])([A-Za-z0-9_/+-]{20,})(?![\w/+-])"),
+        ("secret", r"[A-Za-z0-9_/+-]{20}", r"(?<![\w/+-])([A-Za-z0-9_/+-]{20,})(?![\w/+-])"),
     ]
 ]
+# A certain span holds a digit or an @, and a candidate its hint, so other texts have no span.
+TRIGGER = "|".join(["[0-9@]", *(hint.pattern for _, hint, _ in _GENERATORS)])
 
 
 class Span(NamedTuple):
