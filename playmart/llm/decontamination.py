@@ -2,7 +2,8 @@
 
 Texts become templates, in which such words are typed placeholders. Windows of a few template
 tokens are hash-joined with those of the benchmark. The hits of one alignment then have to fill
-the slots consistently: where the item repeats a value, the text must repeat its own.
+the slots consistently: where the item repeats a value, the text must repeat its own. A window
+that is mostly slots would fit too many texts, so it is joined on its words instead.
 
 Everything here is built-in DataFrame functions.
 """
@@ -40,9 +41,9 @@ class Matching:
     """When a text counts as holding a benchmark item.
 
     Windows of ``window`` tokens must cover ``min_tokens`` of the item's tokens, or ``min_share``
-    of them if that is less. An item shorter than a window is one window. A window says nothing
-    unless ``min_literals`` of its tokens are no placeholders. Where the item repeats a slot's
-    value, the text must repeat its own in ``min_consistency`` of the cases.
+    of them if that is less. An item shorter than a window is one window. A window matches only
+    word for word unless ``min_literals`` of its tokens are no placeholders. Where the item repeats
+    a slot's value, the text must repeat its own in ``min_consistency`` of the cases.
     """
 
     window: int = 8
@@ -65,11 +66,12 @@ def _is_slot(token: Column) -> Column:
     return token.startswith("<")
 
 
-def _templates(rows: DataFrame, key: Column) -> DataFrame:
+def _templates(rows: DataFrame, key: Column, verbatim: bool = False) -> DataFrame:
     """Two rows for each text, with its ``key``, its lower-case ``words`` and a ``template``.
 
     Any capitalised word may be a name, so one template makes them all slots. The other keeps
-    them, and so still matches a copy whose capitals or sentence breaks were changed.
+    them, and so still matches a copy whose capitals or sentence breaks were changed. With
+    ``verbatim`` the words themselves are a further template, and equal templates come once.
     """
     tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), 0)
 
@@ -78,11 +80,12 @@ def _templates(rows: DataFrame, key: Column) -> DataFrame:
         return F.when(literal, plain).otherwise(_NAME)
 
     both = F.array("plain", F.zip_with("tokens", "plain", named))
+    templates = F.array_union(both, F.array("words")) if verbatim else both
     return (
         rows.select(key.alias("key"), tokens.alias("tokens"))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("plain", F.transform("words", _typed))
-        .select("key", "words", F.explode(both).alias("template"))
+        .select("key", "words", F.explode(templates).alias("template"))
     )
 
 
@@ -97,19 +100,25 @@ def _windows(templates: DataFrame, size: int) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, size: int, rule: Matching) -> DataFrame:
-    slots = F.transform(F.slice("template", F.col("start") + 1, size), _is_slot)
-    literals = F.size(F.filter("slots", lambda slot: ~slot))
+    """The items' windows. One with too few literals is ``verbatim``: its words, and no slots."""
+    tokens, verbatim = F.slice("template", F.col("start") + 1, size), F.col("verbatim")
+    literals = F.size(F.filter(tokens, lambda token: ~_is_slot(token)))
+    words = F.xxhash64(*(F.col("values")[place] for place in range(size)))
+    slots = F.transform(tokens, lambda token: _is_slot(token) & ~verbatim)
     return (
         _windows(items.where(F.col("size") == size), size)
+        .withColumn("verbatim", literals < rule.min_literals)
+        # The template without names has a window in the same place, which finds such a copy.
+        .where(~(verbatim & F.array_contains(tokens, _NAME)))
         .select(
-            "window",
+            F.when(verbatim, words).otherwise(F.col("window")).alias("window"),
+            "verbatim",
             F.col("key").alias("item_id"),
             F.size("words").alias("item_tokens"),
             F.col("start").alias("item_start"),
             F.col("values").alias("item_values"),
             slots.alias("slots"),
         )
-        .where(literals >= rule.min_literals)
         .distinct()
     )
 
@@ -118,11 +127,13 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rule: Matching, scratch: Scratc
     """The windows that texts share with items. Each size of window is one pass over the texts."""
     size = F.least(F.size("template"), F.lit(rule.window))
     items = scratch.store(_templates(benchmark, F.col("item_id")).withColumn("size", size))
-    found = items.where(F.col("size") >= rule.min_literals).select("size").distinct().collect()
-    templates, hits = _templates(docs, F.xxhash64("text")), None
+    found = items.where(F.col("size") > 0).select("size").distinct().collect()
+    hits = None
     for size in sorted(row.size for row in found) or [rule.window]:
         known = scratch.store(_item_windows(items, size, rule))
-        known = F.broadcast(known) if known.count() <= BROADCAST_WINDOWS else known
+        windows, verbatim = known.agg(F.count("*"), F.count_if("verbatim")).first()
+        known = F.broadcast(known) if windows <= BROADCAST_WINDOWS else known
+        templates = _templates(docs, F.xxhash64("text"), verbatim > 0)
         shared = _windows(templates, size).drop("template", "words").join(known, "window")
         hits = shared if hits is None else hits.unionByName(shared)
     return hits

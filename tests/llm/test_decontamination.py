@@ -11,8 +11,8 @@ ORIGINAL = QUESTION.format("Alice", "Bob", 12, "three", "Alice", "Bob")
 ITEMS = [ORIGINAL, "why is the sky blue", "1 2 3 4 5", None, ORIGINAL]
 
 
-def judged(spark, texts: list[str | None]) -> list[dict]:
-    items = [{"item_id": number, "text": text} for number, text in enumerate(ITEMS)]
+def judged(spark, texts: list[str | None], questions: list[str | None] = ITEMS) -> list[dict]:
+    items = [{"item_id": number, "text": text} for number, text in enumerate(questions)]
     benchmark = table_of(spark, "item_id long, text string", items)
     docs = documents(spark, [{"doc_id": number, "text": text} for number, text in enumerate(texts)])
     found = decontamination.find_contamination(docs, benchmark)
@@ -40,6 +40,24 @@ def test_copies_and_other_values_are_found_and_lookalikes_are_not(spark):
     assert found[0]["n_items"] == 2
 
 
+def test_copies_of_items_that_are_mostly_numbers_are_found(spark):
+    mean = "Find the mean of 12, 15, 18, 20, 22, 25, 31 and 40"
+    questions = ["What is 15% of 240?", mean, "17 × 23 = 391", "?"]
+    cases = [
+        (f"{prose(1, 30)} {questions[0]} {prose(2, 30)}", 0, 6),
+        ("WHAT IS 15 % OF 240", 0, 6),
+        (f"{prose(3, 30)} {mean}.", 1, 13),
+        ("So 17 × 23 = 391.", 2, 3),
+        ("What is 20% of 360?", None, 0),
+        ("Find the mean of 1, 2, 3, 4, 5, 6, 7 and 8", None, 0),
+        ("12, 15, 18, 20, 22, 25, 31 and 40", None, 0),
+        ("So 11 × 12 = 132?", None, 0),
+    ]
+    found = judged(spark, [text for text, *_ in cases], questions)
+    assert [(row["item_id"], row["matched_tokens"]) for row in found] == [c[1:] for c in cases]
+    assert not any(row["changed_slots"] for row in found)
+
+
 def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, monkeypatch):
     texts = [ORIGINAL, prose(1, 40)]
     broadcast = judged(spark, texts)
