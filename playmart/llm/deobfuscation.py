@@ -2,11 +2,14 @@
 
 The disguise is a noisy channel. Each character of a suspect word offers a few readings at a
 price, which form a lattice. The Viterbi algorithm finds the path that is cheapest together with
-a character language model of the corpus.
+a character language model of the corpus. Doubled letters and a final sign are also ordinary
+spelling, as in "too" or "A+", so there a reading must be clearly cheaper, and a commoner word.
 """
 
 import re
-from collections.abc import Callable, Iterator
+import zlib
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, lru_cache, partial
 
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from playmart.llm.batches import Columns, map_batches, text_batches, whole_text
-from playmart.llm.text import SPACE, letter_points
+from playmart.llm.text import SPACE, letter_points, letters_only
 
 # The letters that each sign may stand for.
 LEET = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g"}
@@ -24,19 +27,29 @@ SEPARATORS = " .-_*"
 # The channel's prices, in nats: for reading a sign as a letter or as itself, for dropping a
 # repeated character, and for dropping or keeping a separator between spaced letters.
 LEET_COST, LITERAL_COST, REPEAT_COST, JOIN_COST, SPLIT_COST = 1.0, 4.0, 1.5, 0.2, 2.0
+# The further price for taking what is also ordinary spelling as a disguise.
+DOUBT_COST = 4.0
 # A symbol is the end of a word, a letter from a to z, or one of five classes of other letters.
 SYMBOL_BITS, ORDER = 5, 4
 # How many observations the estimate from a shorter context counts as.
 SMOOTHING = 8.0
 REMEMBERED_WORDS = 1 << 17
+# Words are counted in buckets, by their hash. A spelling is established once it occurs this many
+# times, and as often as the words of an average bucket, which is about once in a million words.
+WORD_BUCKETS, ESTABLISHED_USES = 1 << 20, 5
 
 _SYMBOLS = 1 << SYMBOL_BITS
+_GRAMS = _SYMBOLS**ORDER
 _CONTEXT_MASK = _SYMBOLS ** (ORDER - 1) - 1
 _LETTER, _SIGN = r"[^\W\d_]", f"[{re.escape(''.join(LEET))}]"
 _SINGLE = f"(?:{_LETTER}|{_SIGN})"
 _SPACED = rf"[\"'(]?(?:{_SINGLE}[{re.escape(SEPARATORS)}]){{2,}}{_SINGLE}(?!\w)"
 _MIXED = rf"{_SIGN}{_LETTER}|(?P<letter>{_LETTER})(?:(?P=letter){{2}}|[0-9]|\$(?!\$\$))"
-_SUSPECT = re.compile(rf"(?<!\S)(?:(?P<spaced>{_SPACED})|\S*?(?:{_MIXED})\S*)")
+_DISGUISED = re.compile(_MIXED)
+_AMBIGUOUS = rf"{_SIGN}{_LETTER}|(?P<letter>{_LETTER})(?:(?i:(?P=letter))|{_SIGN}|[0-9])"
+_SUSPECT = re.compile(rf"(?<!\S)(?:(?P<spaced>{_SPACED})|\S*?(?:{_AMBIGUOUS})\S*)")
+
+Readings = list[tuple[str, float]]
 
 
 def _symbols(points: np.ndarray) -> np.ndarray:
@@ -50,27 +63,39 @@ def _symbol(char: str) -> int:
     return int(_symbols(letter_points(char))[1])
 
 
+def _bucket(word: str) -> int:
+    return zlib.crc32(word.encode()) % WORD_BUCKETS
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    counts = np.zeros(_SYMBOLS**ORDER, np.int64)
+    """The counts of the character n-grams, and after them those of the buckets of words."""
+    counts = np.zeros(_GRAMS + WORD_BUCKETS, np.int64)
     for batch in text_batches(batches, 1 << 20):
-        symbols = _symbols(letter_points(" ".join(batch["text"].to_pylist())))
+        text = " ".join(batch["text"].to_pylist())
+        symbols = _symbols(letter_points(text))
         grams, in_word = symbols.copy(), np.ones(len(symbols), bool)
         # A context reaches back only to the start of its word.
         for back in range(1, ORDER):
             in_word[back:] &= symbols[:-back] > 0
             grams[back:] |= symbols[:-back] * in_word[back:] << back * SYMBOL_BITS
-        counts += np.bincount(grams, minlength=len(counts))
+        counts[:_GRAMS] += np.bincount(grams, minlength=_GRAMS)
+        words = Counter(letters_only(text).split())
+        buckets = np.fromiter(map(_bucket, words), np.int64)
+        np.add.at(counts[_GRAMS:], buckets, np.fromiter(words.values(), np.int64))
     counts[0] = 0
     yield np.flatnonzero(counts), counts[counts > 0]
 
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """The price, in nats, of each symbol after each context of three."""
+    """The price, in nats, of each symbol after each context of three, and the words' counts."""
 
     costs: np.ndarray
+    word_counts: np.ndarray
+    established: float
 
-    def _readings(self, word: str, spaced: bool) -> Iterator[list[tuple[str, float]]]:
+    def _readings(self, word: str, spaced: bool) -> Iterator[Readings]:
+        """Each character's readings with their prices. The first is the character itself."""
         for place, char in enumerate(word):
             if char in LEET:
                 readings = [(char, LITERAL_COST), *((letter, LEET_COST) for letter in LEET[char])]
@@ -80,17 +105,16 @@ class CharacterModel:
                 readings = [(char, 0.0)]
             repeats = char.lower() == word[place - 1 : place].lower()
             if char == "!" and not any(map(str.isalnum, word[place + 1 : place + 3])):
-                readings = [(char, 0.0)]
+                readings = [(char, 0.0), (LEET[char], DOUBT_COST)]
             elif repeats and (char.isalpha() or char in LEET):
                 readings.append(("", REPEAT_COST))
             yield readings
 
-    def decode(self, word: str, spaced: bool = False) -> str:
-        """The likeliest original of a word, or of a run of ``spaced`` letters."""
+    def _cheapest(self, lattice: Iterable[Readings]) -> tuple[float, str]:
         costs = memoryview(self.costs)
         # For each context, the cheapest path to it, as a chain of readings from the last back.
         paths = {0: (0.0, None)}
-        for readings in self._readings(word, spaced):
+        for readings in lattice:
             extended = {}
             for context, (cost, chain) in paths.items():
                 for reading, price in readings:
@@ -102,12 +126,30 @@ class CharacterModel:
                     if after not in extended or total < extended[after][0]:
                         extended[after] = total, (reading, chain)
             paths = extended
-        ending = min(paths, key=lambda context: paths[context][0] + costs[context << SYMBOL_BITS])
+        totals = {context: paths[context][0] + costs[context << SYMBOL_BITS] for context in paths}
+        ending = min(totals, key=totals.get)
         chain, readings = paths[ending][1], []
         while chain:
             reading, chain = chain
             readings.append(reading)
-        return "".join(reversed(readings))
+        return totals[ending], "".join(reversed(readings))
+
+    def _is_commoner(self, word: str, reading: str) -> bool:
+        """Whether ``reading`` replaces only rare spellings in ``word``, and by commoner ones."""
+        before, after = (set(letters_only(form).split()) for form in (word, reading))
+        written = max((self.word_counts[_bucket(part)] for part in before - after), default=0)
+        read = min((self.word_counts[_bucket(part)] for part in after - before), default=0)
+        return written < min(read, self.established)
+
+    def decode(self, word: str, spaced: bool = False) -> str:
+        """The likeliest original of a word, or of a run of ``spaced`` letters."""
+        cost, reading = self._cheapest(self._readings(word, spaced))
+        if reading == word or spaced or _DISGUISED.search(word):
+            return reading
+        if not self._is_commoner(word, reading):
+            return word
+        as_written, _ = self._cheapest(readings[:1] for readings in self._readings(word, spaced))
+        return reading if cost + DOUBT_COST < as_written else word
 
     def restorer(self) -> Callable[[str], str]:
         """A function that restores the suspect words of a text, and remembers recent ones."""
@@ -116,11 +158,12 @@ class CharacterModel:
 
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:
-    """Count the character n-grams of every whole ``text``; the alphabet bounds the result."""
+    """Count the character n-grams and words of every whole ``text``, in tables of fixed size."""
     partial_counts = map_batches(docs.select(whole_text()), _count_grams, "gram long, n long")
     grams, totals = partial_counts.groupBy("gram").sum("n").toArrow().columns
-    counts = np.zeros(_SYMBOLS**ORDER)
+    counts = np.zeros(_GRAMS + WORD_BUCKETS)
     counts[grams.to_numpy()] = totals.to_numpy()
+    counts, words = np.split(counts, [_GRAMS])
     probabilities = np.full(_SYMBOLS, 1 / _SYMBOLS)
     for order in range(1, ORDER + 1):
         seen = counts.reshape(-1, *[_SYMBOLS] * order).sum(axis=0)
@@ -129,4 +172,4 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
     costs = -np.log(probabilities).ravel().astype(np.float32)
     # What is no letter costs nothing outside a word.
     costs[0] = 0
-    return CharacterModel(costs)
+    return CharacterModel(costs, words.astype(np.float32), max(ESTABLISHED_USES, words.mean()))

@@ -4,7 +4,7 @@ from statistics import mean
 
 import pytest
 
-from playmart.llm import queries, toxicity
+from playmart.llm import deobfuscation, queries, toxicity
 from tests.llm.corpus import documents, prose, records
 from tests.support import input_rows, table_of
 
@@ -38,6 +38,22 @@ def test_disguised_words_are_restored_and_then_scored(spark, model):
     assert min(row["score"] for row in found) > 0.7
 
 
+def test_doubled_letters_and_final_signs_are_restored_and_then_scored(spark, model):
+    words = {"iddiot": "idiot", "iiddiioott": "idiot", "stuupid": "stupid", "idio+": "idiot"}
+    rows = [{"text": f"{prose(500, 200)} {word}"} for word in words]
+    found = records(toxicity.score_toxicity(documents(spark, rows), model))
+    assert [row["restored_text"].split()[-1] for row in found] == list(words.values())
+    assert min(row["score"] for row in found) > 0.7
+
+
+def test_ordinary_doubles_and_signs_stay_beside_a_disguise(spark):
+    ordinary = "too off ass looser A+ stop! a$$$"
+    corpus = [{"text": "to of as loser a at stop idiota " * 500}, {"text": f"{ordinary} " * 20}]
+    restore = deobfuscation.fit_character_model(documents(spark, corpus)).restorer()
+    assert restore(f"{ordinary} idiot@ iddiota") == f"{ordinary} idiota idiota"
+    assert restore("an unseen bookkeeper") == "an unseen bookkeeper"
+
+
 def test_clean_and_empty_texts_stay_as_they_are(spark, model):
     texts = [prose(501, 300), "the 1999 then 25% $$$", "", None]
     docs = documents(spark, [{"text": text} for text in texts])
