@@ -93,20 +93,34 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Run ``work`` on each whole group of ``keys``, whose size the caller must have bounded."""
+    ship_library(rows.sparkSession)
+    fields = _arrow_schema(schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.table(list(work(group)), schema=fields)
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
+
+
 def with_text_columns(
-    rows: DataFrame, source: str, compute: Callable[[pa.Array], Columns], schema: str
+    rows: DataFrame, source: str, compute: Callable[..., Columns], schema: str, *more: Column
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from batches of ``source``.
 
-    Only that column travels to Python, and nothing is shuffled. A null text comes as empty.
+    Only that column and ``more`` travel to Python, and nothing is shuffled. A null text comes as
+    empty.
     """
     ship_library(rows.sparkSession)
     fields = _arrow_schema(schema)
 
-    def run(texts: pa.Array) -> pa.Array:
+    def run(*columns: pa.Array) -> pa.Array:
         parts = [
-            pa.record_batch(list(compute(texts[span])), schema=fields)
-            for span in _spans(texts, BATCH_BYTES)
+            pa.record_batch(list(compute(*(column[span] for column in columns))), schema=fields)
+            for span in _spans(columns[0], BATCH_BYTES)
         ]
         _release_memory()
         return pa.concat_batches(parts).to_struct_array()
@@ -114,14 +128,15 @@ def with_text_columns(
     # Catalyst would otherwise run the function a second time for a filter on its result.
     function = F.arrow_udf(run, schema).asNondeterministic()
     result = spare_name("_computed", rows)
-    computed = rows.withColumn(result, function(whole_text(source)))
+    computed = rows.withColumn(result, function(whole_text(source), *more))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
 def pack(numbers: np.ndarray) -> bytes:
     """Integers compressed byte plane by byte plane, so that small ones take little room."""
-    planes = numbers.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T
-    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    unsigned = numbers.astype("<u8", copy=False)
+    planes = unsigned.view(np.uint8).reshape(-1, 8).T
+    width = max(1, (int(unsigned.max(initial=0)).bit_length() + 7) // 8)
     return bytes([width]) + zstandard.compress(planes[:width].tobytes(), 1)
 
 

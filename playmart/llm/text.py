@@ -11,10 +11,18 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 SPACE = ord(" ")
+# A word is a run of anything but ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """The 64-bit hash of each string."""
+    each = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, each), np.uint64, len(each))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts, split at ASCII white space and with A to Z in lower case."""
@@ -30,10 +38,9 @@ class Words:
         # White space at either end of a text leaves an empty piece.
         filled = pc.binary_length(flat).to_numpy() > 0
         encoded = flat.filter(filled).dictionary_encode()
-        distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         owners = pc.list_parent_indices(pieces).to_numpy()[filled]
         return cls(
-            np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct)),
+            string_hashes(encoded.dictionary),
             encoded.indices.to_numpy(),
             np.bincount(owners, minlength=len(texts)),
         )
