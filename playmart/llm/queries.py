@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.folders import join_path
 from playmart.llm import (
     decontamination,
+    filter_audit,
     html_extraction,
     language_id,
     language_model,
@@ -15,10 +16,15 @@ from playmart.llm import (
     packing,
     pii,
     search,
+    substring_dedup,
     token_counts,
     toxicity,
 )
+from playmart.llm.batches import whole_text
 from playmart.llm.pii_spans import CERTAIN_KINDS
+from playmart.llm.text import WORD
+from playmart.operators.joins import lookup_join
+from playmart.session import materialize
 
 TOKEN_LIMIT = 512
 TOXIC_SCORE = 0.7
@@ -121,3 +127,36 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, where a link is four fifths of the word pairs in common."""
     rule = near_duplicates.Similarity(shingle_words=2, percent=80)
     return near_duplicates.near_duplicate_groups(load_table(spark, data_dir, "documents"), rule)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 13 words that an earlier one has too."""
+    cleaned = substring_dedup.remove_repeats(load_table(spark, data_dir, "documents"), window=13)
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, in each of their 120 orders.
+
+    A fails short texts, B repetitive ones, C those with many capitals, D those with markup signs,
+    and E exact copies.
+    """
+    docs, labels = (load_table(spark, data_dir, name) for name in ("documents", "labels"))
+    texts = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), whole_text())
+    text, words = F.col("text"), F.size("words")
+    checked = texts.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0)).select(
+        "doc_id",
+        "part",
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+        (words < 200).alias("A"),
+        (2 * F.size(F.array_distinct("words")) < words).alias("B"),
+        (50 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > F.length(text)).alias("C"),
+        text.rlike("[#$%&*|]").alias("D"),
+    )
+    judged = filter_audit.mark_copies(materialize(checked), "digest", "E")
+    marks = labels.groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    rows = lookup_join(judged, marks, ["doc_id"], "left")
+    return filter_audit.audit_filters(rows, list("ABCDE"), losses=["good", "toxic"])

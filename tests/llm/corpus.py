@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -58,13 +59,16 @@ def write_tables(folder: Path, rows: list[dict], items: list[str | None] = ()) -
     long, text = pa.int64(), pa.string()
     fields = {"doc_id": long, "text": text, "lang": text, "source": text, "n_chars": long}
     pages = [{"page_id": row["doc_id"], "html": row["text"]} for row in rows]
-    labels = [row | {"toxic": [0, 1, None][place % 3]} for place, row in enumerate(rows)]
+    labels = [
+        row | {"toxic": [0, 1, None][place % 3], "quality": [1, 0, 1, None][place % 4]}
+        for place, row in enumerate(rows)
+    ]
     benchmark = [{"item_id": number, "text": item} for number, item in enumerate(items)]
     extra = dict.fromkeys(CLASHING, text)
     for name, (records, columns) in {
         "documents": (rows, fields),
         "pages": (pages, {"page_id": long, "url": text, "html": text, "text": long}),
-        "labels": (labels, {"doc_id": long, "toxic": pa.int32()}),
+        "labels": (labels, {"doc_id": long, "quality": pa.int32(), "toxic": pa.int32()}),
         "benchmark": (benchmark, {"item_id": long, "text": text}),
     }.items():
         table = pa.Table.from_pylist(records, pa.schema(extra | columns))
@@ -72,6 +76,13 @@ def write_tables(folder: Path, rows: list[dict], items: list[str | None] = ()) -
     return str(folder)
 
 
+def run_corpus_sql(data_dir: str, statement: str) -> pa.Table:
+    with duckdb.connect() as database:
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
+        return database.sql(statement).to_arrow_table()
+
+
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 

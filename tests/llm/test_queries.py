@@ -18,8 +18,14 @@ ROW_BY_ROW = [
     queries.personal_data_spans,
     queries.toxicity_scores,
     queries.near_duplicate_components,
+    queries.deduplicated_passages,
+]
+OTHERS = [
+    queries.packed_pieces,
+    queries.most_similar_documents,
+    queries.filter_interactions,
+    corpus_pipeline.run,
 ]
-OTHERS = [queries.packed_pieces, queries.most_similar_documents, corpus_pipeline.run]
 # The names that the operators would give their own working columns.
 WORKING_NAMES = """_computed _language _score _row __row _copies _KEY _text _redacted _salt _first
     _rank count""".split()
