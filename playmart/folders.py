@@ -60,6 +60,14 @@ class Folder:
         if not self._system.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def write(self, name: str, content: bytes = b"") -> None:
+        """Write a small file in the folder. A stop can leave a part of it."""
+        stream = self._system.create((self / name)._location, True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def publish(self, name: str, content: str | bytes = "") -> None:
         """Add a small file to the folder. Readers see all of it or nothing."""
         draft = self / f".{uuid.uuid4().hex}.draft"
