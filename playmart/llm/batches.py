@@ -38,7 +38,7 @@ def ship_library(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             files.write(source, source.relative_to(package.parent))
     folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.publish("playmart.zip", archive.getvalue())
+    folder.write("playmart.zip", archive.getvalue())
     spark.sparkContext.addPyFile((folder / "playmart.zip").uri())
     _supplied_contexts.add(spark.sparkContext)
 
