@@ -1,12 +1,11 @@
 """A page's main text as its maximum-scoring subsequence (Pasternack and Roth, 2009).
 
 Words score positive and tags negative, so the best contiguous run of tokens is the densest
-stretch of prose. A token's weight is the log-odds that its kind lies in the main text of labelled
-pages. A page labels itself if its markup declares an article. It is counted once as it is and
-once with that declaration hidden, which teaches the weights for pages that lack one.
+stretch of prose. A word weighs the chance that its kind lies in the main text of labelled pages,
+and a tag the chance that its kind does not. A page labels itself if its markup declares an
+article. That is used for learning only: a token's kind says nothing of whether it lies inside.
 """
 
-import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -16,34 +15,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import Columns, map_batches, whole_text, with_text_columns
-from playmart.llm.html_pages import INLINE, Token, read_page
+from playmart.llm.html_pages import INLINE, TEXT_TAGS, Token, read_page
 from playmart.llm.sampling import sample_per_label
-
-# The tags that structure running text; all others lay out the page.
-TEXT_TAGS = frozenset(
-    "p br h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table tbody tr th td".split()
-)
-# The log-odds of each kind of token before any page was seen, and how many tokens that counts as.
-PRIOR_ODDS = {"word": 1.0, "link": -0.5, "inline": -0.1, "layout": -3.0, "furniture": -2.0}
-PRIOR_TEXT_TAG = -0.3
+from playmart.session import shuffle_tasks
+
+# The chance that each kind of word lies in the main text, before any page was seen.
+WORD_PRIORS = {"paragraph word": 0.9, "loose word": 0.5, "link word": 0.05, "furniture word": 0.02}
+# The same for each kind of tag, and the words that it outweighs if it never lies there.
+TAG_PRIORS = {
+    "inline": (0.8, 0.2),
+    "link": (0.3, 0.5),
+    "text": (0.8, 0.4),
+    "inset": (0.9, 0.1),
+    "layout": (0.2, 4.0),
+    "hinted": (0.1, 8.0),
+    "furniture": (0.05, 8.0),
+    "inside furniture": (0.05, 0.01),
+    "boundary": (0.05, 100.0),
+}
+# How many tokens a prior counts as.
 PRIOR_TOKENS = 20
-# The ranges of the weights. A word between two tags of running text is always worth keeping.
-WORD_RANGE = (-1.0, 1.0)
-TAG_RANGE = (-6.0, -0.02)
-
-# Where a token lies: in or outside a declared article, or on a page that declares none.
-INSIDE, OUTSIDE, UNDECLARED = "inside", "outside", "undeclared"
 
 
 def _kind(token: Token) -> str:
     element = token.element
     if token.text is not None:
-        return "link" if element.in_link else "word"
+        if element.furniture or element.in_link:
+            return "furniture word" if element.furniture else "link word"
+        return "paragraph word" if element.in_paragraph else "loose word"
+    if element.parent.furniture:
+        return "inside furniture"
+    if element.inset and (element.furniture or element.tag not in TEXT_TAGS):
+        return "inset"
     if element.furniture:
         return "furniture"
     if element.tag in INLINE:
-        return "inline"
-    return element.tag if element.tag in TEXT_TAGS else "layout"
+        return "link" if element.tag == "a" else "inline"
+    if element.declares_article:
+        return "boundary"
+    return "text" if element.tag in TEXT_TAGS else "hinted" if element.hinted else "layout"
 
 
 def _size(token: Token) -> int:
@@ -68,56 +78,61 @@ def best_subsequence(scores: Iterable[float]) -> tuple[int, int]:
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """How many tokens of each place and kind lay in the main text, and how many did not."""
-
-    counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
-
-    def table(self) -> dict[tuple[str, str], float]:
-        kinds = dict.fromkeys(TEXT_TAGS, PRIOR_TEXT_TAG) | PRIOR_ODDS
-        weights = {}
-        for kind, odds in kinds.items():
-            low, high = WORD_RANGE if kind in ("word", "link") else TAG_RANGE
-            for place, prior in ((INSIDE, 1.0), (OUTSIDE, -3.0), (UNDECLARED, odds)):
-                main, other = self.counts.get((place, kind), (0, 0))
-                expected = PRIOR_TOKENS / (1 + math.exp(-prior))
-                learned = math.log((main + expected) / (other + PRIOR_TOKENS - expected))
-                weights[place, kind] = min(high, max(low, learned))
+    """How many tokens of each kind lay in the main text, and how many did not."""
+
+    counts: Mapping[str, tuple[int, int]] = field(default_factory=dict)
+
+    def _chance(self, kind: str, prior: float) -> float:
+        main, other = self.counts.get(kind, (0, 0))
+        return (main + PRIOR_TOKENS * prior) / (main + other + PRIOR_TOKENS)
+
+    def table(self) -> dict[str, float]:
+        weights = {kind: self._chance(kind, prior) for kind, prior in WORD_PRIORS.items()}
+        for kind, (prior, words) in TAG_PRIORS.items():
+            weights[kind] = words * (self._chance(kind, prior) - 1)
         return weights
 
     def extract(self, pages: pa.Array) -> Columns:
         weights = self.table()
-        return [[_main_text(html, weights) for html in pages.to_pylist()]]
+        return [[_spelled(best_region(html, weights)) for html in pages.to_pylist()]]
 
 
-def _place(token: Token, declared: bool) -> str:
-    return UNDECLARED if not declared else INSIDE if token.element.in_article else OUTSIDE
+def _score(token: Token, weights: Mapping[str, float]) -> float:
+    score, furniture = weights[_kind(token)] * _size(token), token.element.furniture
+    # The words of a piece of furniture share the weight of one, so no mass of comments can win.
+    return score / furniture.words if furniture and token.words else score
 
 
-def _main_text(html: str, weights: Mapping[tuple[str, str], float]) -> str:
-    tokens, declared = read_page(html)
-    scores = (weights[_place(token, declared), _kind(token)] * _size(token) for token in tokens)
-    start, end = best_subsequence(scores)
+def best_region(html: str, weights: Mapping[str, float]) -> list[Token]:
+    """The maximum-scoring run of a page's tokens, widened to whole blocks."""
+    tokens = read_page(html).tokens
+    start, end = best_subsequence(_score(token, weights) for token in tokens)
     if start == end:
-        return ""
-    # A block that begins or ends with a link is kept whole.
+        return []
     while start and not _breaks_block(tokens[start - 1]):
         start -= 1
     while end < len(tokens) and not _breaks_block(tokens[end]):
         end += 1
-    pieces = (" " if _breaks_block(token) else token.text or "" for token in tokens[start:end])
+    return tokens[start:end]
+
+
+def _spelled(region: list[Token]) -> str:
+    """The region's words, without the furniture, such as an advert, that it runs across."""
+    pieces = (
+        " " if _breaks_block(token) else "" if token.element.furniture else token.text or ""
+        for token in region
+    )
     return " ".join("".join(pieces).split())
 
 
 def _count_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     counts = Counter()
-    for html in (page for batch in batches for page in batch["html"]):
-        tokens, declared = read_page(html.as_py())
-        for token in tokens if declared else ():
-            element, kind = token.element, _kind(token)
-            counts[_place(token, declared), kind, element.in_article] += _size(token)
+    for page in (read_page(html.as_py()) for batch in batches for html in batch["html"]):
+        inside = page.declared_article()
+        for token in page.tokens if inside else ():
             # The article's own tags are the border of the main text, not a part of it.
-            main = (element if token.text is not None else element.parent).in_article
-            counts[UNDECLARED, kind, main] += _size(token)
+            owner = token.element if token.text is not None else token.element.parent
+            counts[_kind(token), owner in inside and not owner.furniture] += _size(token)
     if counts:
         yield *zip(*counts), list(counts.values())
 
@@ -128,11 +143,12 @@ def fit_token_weights(pages: DataFrame, max_pages: int = 5000) -> TokenWeights:
     Without such a page the weights are the priors.
     """
     rows = pages.select("page_id", F.lit(0).alias("label"), whole_text("html"))
-    sample = sample_per_label(rows, "page_id", max_pages).select("html")
-    counts = map_batches(sample, _count_labelled, "place string, kind string, main boolean, n long")
+    sample = sample_per_label(rows, "page_id", max_pages)
+    dealt = sample.repartition(shuffle_tasks(pages.sparkSession), "rank").select("html")
+    counts = map_batches(dealt, _count_labelled, "kind string, main boolean, n long")
     sums = [F.sum(F.when(F.col("main") == side, F.col("n")).otherwise(0)) for side in (True, False)]
-    totals = counts.groupBy("place", "kind").agg(*sums).collect()
-    return TokenWeights({(place, kind): (main, other) for place, kind, main, other in totals})
+    totals = counts.groupBy("kind").agg(*sums).collect()
+    return TokenWeights({kind: (main, other) for kind, main, other in totals})
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
@@ -140,6 +156,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
     Character references are decoded, and blocks are joined in page order with single spaces. A
     page that is null, empty or all furniture gives an empty text. Broken markup is read as far as
-    it goes. Of equally good regions the first wins. Every row is returned once, repeated or not.
+    it goes, and a very long page whole. Of equally good regions the first wins. Every row is
+    returned once, repeated or not; no rows give none.
     """
     return with_text_columns(pages, "html", weights.extract, "text string")

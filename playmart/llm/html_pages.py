@@ -8,12 +8,17 @@ from html.parser import HTMLParser
 # HTML elements by the part they play on a page.
 UNSEEN = frozenset("head title script style template noscript svg iframe object canvas".split())
 CONTROLS = frozenset("button select textarea dialog menu".split())
-FURNITURE = frozenset("nav aside header footer form".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small
     span strike strong sub sup time tt u var wbr""".split()
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+PARAGRAPHS = frozenset(["p", "blockquote", "pre", *HEADINGS])
+# The tags that structure running text; the remaining ones lay out the page.
+TEXT_TAGS = PARAGRAPHS | frozenset(
+    "br section figure figcaption ul ol li dl dt dd table thead tbody tr th td".split()
+)
 HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
 # Elements whose end tag may be left out, with the start tags that then end them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}}
@@ -25,6 +30,8 @@ FURNITURE_HINTS = COMMENT_HINTS | frozenset(
     sidebar aside complementary widget related recommended share sharing social cookie cookies
     consent notice alert popup modal dialog newsletter subscribe signup login search""".split()
 )
+# Words that say what a thing has or is about, as in "has-comments", and not what it is.
+QUALIFIERS = frozenset("has with without no and tag category open closed enabled disabled".split())
 
 _HINT = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -34,16 +41,21 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Element:
     tag: str
     parent: "Element | None"
+    # The hints that say what the element is, and whether any of its names so much as holds one.
     hints: frozenset[str] = frozenset()
+    hinted: bool = False
     unseen: bool = False
     declares_article: bool = False
     holds_headline: bool = False
     words: int = 0
     prose_words: int = 0
-    furniture: bool = False
+    # The outermost piece of furniture that the element is or lies in.
+    furniture: "Element | None" = None
     in_link: bool = False
+    in_paragraph: bool = False
     in_content: bool = False
-    in_article: bool = False
+    # Whether it is or lies in something that stands between two paragraphs of one parent.
+    inset: bool = False
 
 
 @dataclass(slots=True)
@@ -55,6 +67,18 @@ class Token:
     words: int = 0
 
 
+def _read_names(element: Element, attributes: dict[str, str]) -> None:
+    """An id, or a name on running text, often spells a topic, so it must be nothing but hints."""
+    is_text = element.declares_article or element.tag in HEADINGS
+    for attribute in ("class", "id", "role"):
+        for name in attributes.get(attribute, "").split():
+            words = frozenset(map(str.lower, _HINT.findall(name)))
+            may_be_topic = is_text or attribute == "id" or not words.isdisjoint(QUALIFIERS)
+            element.hinted |= not words.isdisjoint(FURNITURE_HINTS)
+            if words <= FURNITURE_HINTS or not may_be_topic:
+                element.hints |= words & FURNITURE_HINTS
+
+
 class _Parser(HTMLParser):
     """Builds the elements and tokens of any markup, closing what the page leaves open."""
 
@@ -76,11 +100,10 @@ class _Parser(HTMLParser):
         element.declares_article = tag in ("article", "main")
         if attrs:
             given = {name: value or "" for name, value in attrs}
-            names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-            element.hints = frozenset(map(str.lower, _HINT.findall(names))) & FURNITURE_HINTS
             element.unseen |= "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
             element.declares_article |= given.get("role") in ("article", "main")
             element.declares_article |= given.get("itemprop") == "articleBody"
+            _read_names(element, given)
         element.unseen |= self._current.unseen
         self.elements.append(element)
         self.tokens.append(Token(element))
@@ -109,54 +132,67 @@ class _Parser(HTMLParser):
 def _is_furniture(element: Element, page_words: int) -> bool:
     if element.tag in ("html", "body", "main"):
         return False
-    if element.tag in ("nav", "aside", "footer"):
+    if element.tag in ("nav", "aside", "footer") or not element.hints.isdisjoint(COMMENT_HINTS):
         return True
-    if element.parent.in_content and (element.tag == "header" or element.hints == {"header"}):
-        return not element.holds_headline
-    # A form or a name such as "with-sidebar" may also wrap the whole page.
-    wraps_page = element.holds_headline and 2 * element.words > page_words
-    if element.tag != "header" and wraps_page and element.hints.isdisjoint(COMMENT_HINTS):
+    if element.tag == "header" or element.hints == {"header"}:
+        return not (element.parent.in_content and element.holds_headline)
+    # A form or a name such as "sidebar-left" may also wrap the whole page.
+    share = element.words / max(page_words, 1)
+    if element.holds_headline and share > 0.5 or element.tag == "form" and share > 0.9:
         return False
-    return element.tag in FURNITURE or bool(element.hints)
-
-
-def _declared_article(elements: list[Element]) -> Element | None:
-    """The marked-up article with the most prose, or the innermost one that has most of that."""
-    declared = [element for element in elements if element.declares_article and element.prose_words]
-    articles = [element for element in declared if element.tag == "article"]
-    most = max((element.prose_words for element in declared), default=0)
-    fitting = [element for element in articles if 2 * element.prose_words > most] or declared
-    return max(fitting, key=lambda element: element.prose_words, default=None)
-
+    return element.tag == "form" or bool(element.hints)
 
-def read_page(html: str) -> tuple[list[Token], bool]:
-    """The visible tokens of a page, and whether its markup declares an article.
 
-    Of furniture, such as a menu, a form or reader comments, only the outermost tags are left.
-    """
+def _mark_insets(elements: list[Element]) -> None:
+    paragraphs = Counter(element.parent for element in elements if element.tag in PARAGRAPHS)
+    passed = Counter()
+    for element in elements:
+        parent = element.parent
+        element.inset = parent.inset or 0 < passed[parent] < paragraphs[parent]
+        passed[parent] += element.tag in PARAGRAPHS
+
+
+@dataclass(frozen=True)
+class Page:
+    """The elements of a page and its visible tokens, both in page order."""
+
+    elements: list[Element]
+    tokens: list[Token]
+
+    def declared_article(self) -> set[Element]:
+        """The content of the innermost marked-up article that has most of the page's prose."""
+        for token in self.tokens:
+            if not (token.element.furniture or token.element.in_link):
+                token.element.prose_words += token.words
+        for element in reversed(self.elements):
+            element.parent.prose_words += element.prose_words
+        inside, half = set(), self.elements[0].parent.prose_words / 2 if self.elements else 0
+        for element in self.elements:
+            if element.declares_article and element.prose_words > half:
+                inside = {element}
+            elif element.parent in inside:
+                inside.add(element)
+        return inside
+
+
+def read_page(html: str) -> Page:
+    """Parse any markup, however broken."""
     parser = _Parser()
     parser.feed(html)
     parser.close()
     root, *elements = parser.elements
+    headings = {element.tag for element in elements if element.tag in HEADINGS}
+    headline = min(headings, default=None)
     for element in reversed(elements):
-        element.holds_headline |= element.tag == "h1" or element.declares_article
+        element.holds_headline |= element.tag == headline or element.declares_article
         element.parent.holds_headline |= element.holds_headline
         element.parent.words += element.words
     for element in elements:
-        element.furniture = element.parent.furniture or _is_furniture(element, root.words)
-        element.in_link = element.parent.in_link or element.tag == "a"
-        element.in_content = element.parent.in_content or element.declares_article
-    for token in parser.tokens:
-        if not (token.element.furniture or token.element.in_link):
-            token.element.prose_words += token.words
-    for element in reversed(elements):
-        element.parent.prose_words += element.prose_words
-    article = _declared_article(elements)
-    for element in elements:
-        element.in_article = element is article or element.parent.in_article
-
-    def shown(token: Token) -> bool:
-        owner = token.element if token.text is not None else token.element.parent
-        return not (token.element.unseen or owner.furniture)
-
-    return list(filter(shown, parser.tokens)), article is not None
+        parent = element.parent
+        if parent.furniture or _is_furniture(element, root.words):
+            element.furniture = parent.furniture or element
+        element.in_link = parent.in_link or element.tag == "a"
+        element.in_paragraph = parent.in_paragraph or element.tag in PARAGRAPHS
+        element.in_content = parent.in_content or element.declares_article
+    _mark_insets(elements)
+    return Page(elements, [token for token in parser.tokens if not token.element.unseen])

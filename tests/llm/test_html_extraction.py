@@ -39,6 +39,20 @@ PAGES = [
     ("<div>" * 5000 + STORY, STORY),
     (f"<footer>{OTHER}</footer>", ""),
     ("", ""),
+    (f'<article class="post has-comments"><h1>Head</h1><p>{STORY}</p></article>', f"Head {STORY}"),
+    (f'<div class="page comments-open"><article><p>{STORY}</p></article></div>', STORY),
+    (f'<div class="content with-sidebar"><h2>Head</h2><p>{STORY}</p></div>', f"Head {STORY}"),
+    (f"<nav>{MENU * 9}</nav><form><h2>Head</h2><p>{STORY}</p></form>", f"Head {STORY}"),
+    (
+        f'<article><p>{STORY}</p><section id="related-work"><p>{MORE}</p></section>'
+        '<h2 id="binary-search">Binary search</h2><p>End.</p></article>',
+        f"{STORY} {MORE} Binary search End.",
+    ),
+    (f"<div>{OTHER}</div><article><p>Read this too</p></article>", OTHER),
+    (f'<div><p>{MORE}</p></div><div class="comment-list">{f"<p>{OTHER}" * 90}</div>', MORE),
+    (f'<div><p>{MORE}</p></div><div class="acme-sidebar"><p>{OTHER}</p></div>', MORE),
+    (f"<p>{MORE}</p><aside><ul>{MENU * 4}</ul></aside><p>The end.</p>", f"{MORE} The end."),
+    ("<article><p>first tie</p></article><article><p>second tie</p></article>", "first tie"),
 ]
 
 
@@ -61,11 +75,31 @@ def test_the_scan_finds_the_best_of_all_subsequences(scores):
     assert sum(scores[start:end]) == max(sum(scores[a:b]) for a in places for b in places)
 
 
-def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
-    def article(page: str) -> str:
-        inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+def article(page: str) -> str:
+    inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+
+
+def test_words_weigh_positive_and_tags_negative(weights):
+    for kind, weight in weights.table().items():
+        assert weight > 0 if kind.endswith("word") else weight < 0
+
 
+def test_the_scan_alone_finds_articles_that_are_not_declared(weights, sample_dir):
+    table = weights.table()
+    for page in (row["html"] for row in input_rows(sample_dir, "pages")):
+        region = html_extraction.best_region(page.replace("article>", "div>"), table)
+        assert " ".join(token.text or "" for token in region).split() == article(page).split()
+
+
+def test_labelled_pages_move_the_border():
+    page = pa.array([f"<div><p>{STORY}</p></div><div><p>Last words.</p></div>"])
+    paragraphs_in_divs = html_extraction.TokenWeights({"layout": (1000, 0)})
+    assert html_extraction.TokenWeights().extract(page) == [[STORY]]
+    assert paragraphs_in_divs.extract(page) == [[f"{STORY} Last words."]]
+
+
+def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     expected = {row["page_id"]: article(row["html"]) for row in input_rows(sample_dir, "pages")}
     found = records(queries.page_main_texts(spark, sample_dir))
     assert {row["page_id"]: row["text"] for row in found} == expected
