@@ -8,17 +8,25 @@ that is mostly slots would fit too many texts, so it is joined on its words inst
 Everything here is built-in DataFrame functions.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.names import spare_name
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, union_all
 from playmart.session import Scratch
 
-# A token is a word, a number with its separators, or the sign of a unit.
-TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
+# The scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}"
+# How many of their letters are as telling as one word.
+LETTERS_PER_WORD = 3
+# A token is a word, one letter of such a script, a number with its separators, or a unit's sign.
+TOKEN = (
+    rf"[a-z[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]++"
+    r"|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°\p{L}\p{M}]"
+)
 # English words that fill the slot of a number.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
     fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
@@ -41,9 +49,10 @@ class Matching:
     """When a text counts as holding a benchmark item.
 
     Windows of ``window`` tokens must cover ``min_tokens`` of the item's tokens, or ``min_share``
-    of them if that is less. An item shorter than a window is one window. A window matches only
-    word for word unless ``min_literals`` of its tokens are no placeholders. Where the item repeats
-    a slot's value, the text must repeat its own in ``min_consistency`` of the cases.
+    of them if that is less. An item shorter than a window is one window, and one of fewer than
+    ``min_embedded`` tokens, such as "Yes", must be the whole text. A window matches only word for
+    word unless ``min_literals`` of its tokens are no placeholders. Where the item repeats a slot's
+    value, the text must repeat its own in ``min_consistency`` of the cases.
     """
 
     window: int = 8
@@ -51,6 +60,7 @@ class Matching:
     min_share: float = 0.7
     min_literals: int = 4
     min_consistency: float = 0.5
+    min_embedded: int = 3
 
 
 def _typed(word: Column) -> Column:
@@ -89,13 +99,21 @@ def _templates(rows: DataFrame, key: Column, verbatim: bool = False) -> DataFram
     )
 
 
-def _windows(templates: DataFrame, size: int) -> DataFrame:
-    """Each run of ``size`` tokens, with its ``start``, its ``window`` hash and its ``values``."""
-    last, start = F.size("template") - size, F.col("start")
-    tokens = [F.col("template")[start + place] for place in range(size)]
-    starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
-    return templates.withColumn("start", starts).withColumns(
-        {"window": F.xxhash64(*tokens), "values": F.slice("words", start + 1, size)}
+def _windows(templates: DataFrame, sizes: Sequence[int], rule: Matching) -> DataFrame:
+    """Each run of one of ``sizes`` tokens: its ``start``, ``window`` hash and the ``values`` on."""
+    length, start = F.size("template"), F.col("start")
+
+    def hashed(size: int) -> Column:
+        fits = start + size <= length
+        if size < rule.min_embedded:
+            fits &= length == size
+        return F.when(fits, F.xxhash64(*(F.col("template")[start + at] for at in range(size))))
+
+    starts = F.when(length >= min(sizes), F.sequence(F.lit(0), length - min(sizes)))
+    return (
+        templates.withColumn("start", F.explode(starts))
+        .withColumn("window", F.explode_outer(F.array(*map(hashed, sizes))))
+        .withColumn("values", F.slice("words", start + 1, max(sizes)))
     )
 
 
@@ -106,7 +124,7 @@ def _item_windows(items: DataFrame, size: int, rule: Matching) -> DataFrame:
     words = F.xxhash64(*(F.col("values")[place] for place in range(size)))
     slots = F.transform(tokens, lambda token: _is_slot(token) & ~verbatim)
     return (
-        _windows(items.where(F.col("size") == size), size)
+        _windows(items.where(F.col("size") == size), [size], rule)
         .withColumn("verbatim", literals < rule.min_literals)
         # The template without names has a window in the same place, which finds such a copy.
         .where(~(verbatim & F.array_contains(tokens, _NAME)))
@@ -114,7 +132,7 @@ def _item_windows(items: DataFrame, size: int, rule: Matching) -> DataFrame:
             F.when(verbatim, words).otherwise(F.col("window")).alias("window"),
             "verbatim",
             F.col("key").alias("item_id"),
-            F.size("words").alias("item_tokens"),
+            "needed",
             F.col("start").alias("item_start"),
             F.col("values").alias("item_values"),
             slots.alias("slots"),
@@ -123,25 +141,37 @@ def _item_windows(items: DataFrame, size: int, rule: Matching) -> DataFrame:
     )
 
 
+def _items(benchmark: DataFrame, rule: Matching) -> DataFrame:
+    """The items' templates, with the ``size`` of their windows and the tokens ``needed``."""
+    length = F.size("words")
+    letters = F.size(F.filter("words", lambda word: word.rlike(f"[{UNSPACED}]")))
+    tokens_per_word = 1 + (LETTERS_PER_WORD - 1) * F.try_divide(letters, length)
+    return _templates(benchmark, F.col("item_id")).withColumns(
+        {
+            "size": F.least(length, F.lit(rule.window)),
+            "needed": F.least(rule.min_tokens * tokens_per_word, rule.min_share * length),
+        }
+    )
+
+
 def _hits(docs: DataFrame, benchmark: DataFrame, rule: Matching, scratch: Scratch) -> DataFrame:
-    """The windows that texts share with items. Each size of window is one pass over the texts."""
-    size = F.least(F.size("template"), F.lit(rule.window))
-    items = scratch.store(_templates(benchmark, F.col("item_id")).withColumn("size", size))
+    """The windows that texts share with items, of all sizes from one pass over the texts."""
+    items = scratch.store(_items(benchmark, rule))
     found = items.where(F.col("size") > 0).select("size").distinct().collect()
-    hits = None
-    for size in sorted(row.size for row in found) or [rule.window]:
-        known = scratch.store(_item_windows(items, size, rule))
-        windows, verbatim = known.agg(F.count("*"), F.count_if("verbatim")).first()
-        known = F.broadcast(known) if windows <= BROADCAST_WINDOWS else known
-        templates = _templates(docs, F.xxhash64("text"), verbatim > 0)
-        shared = _windows(templates, size).drop("template", "words").join(known, "window")
-        hits = shared if hits is None else hits.unionByName(shared)
-    return hits
+    sizes = sorted(row.size for row in found) or [rule.window]
+    known = scratch.store(union_all([_item_windows(items, size, rule) for size in sizes]))
+    windows, verbatim = known.agg(F.count("*"), F.count_if("verbatim")).first()
+    return (
+        _windows(_templates(docs, F.xxhash64("text"), verbatim > 0), sizes, rule)
+        .drop("template", "words")
+        .join(F.broadcast(known) if windows <= BROADCAST_WINDOWS else known, "window")
+        .withColumn("values", F.slice("values", 1, F.size("item_values")))
+    )
 
 
 def _matches(hits: DataFrame, rule: Matching) -> DataFrame:
     """For each text ``key`` and item that it holds, the tokens covered and the slots changed."""
-    item = ["key", "item_id", "item_tokens"]
+    item = ["key", "item_id", "needed"]
     tokens = hits.select(
         *item,
         "item_start",
@@ -159,12 +189,11 @@ def _matches(hits: DataFrame, rule: Matching) -> DataFrame:
     shared_repeats = F.col("slots") - F.size("fills")
     changed = F.size(F.filter("fills", lambda pair: pair.old != pair.new))
     covered = F.size(F.array_distinct(F.flatten(F.collect_set(F.array_sort("places")))))
-    needed = F.least(F.lit(rule.min_tokens), rule.min_share * F.col("item_tokens"))
     return (
         alignments.where(shared_repeats >= rule.min_consistency * item_repeats)
         .groupBy(*item)
         .agg(covered.alias("matched_tokens"), F.max(changed).alias("changed_slots"))
-        .where(F.col("matched_tokens") >= needed)
+        .where(F.col("matched_tokens") >= F.col("needed"))
     )
 
 
@@ -194,6 +223,7 @@ def find_contamination(
     ``matched_tokens`` (ties: the smallest id), ``changed_slots`` and ``item_id``. Case, spacing
     and punctuation do not matter. Null and empty texts neither hold an item nor are one, and an
     empty benchmark contaminates nothing. Every row is returned once, repeated or with a null id.
+    A text of any length is tokenized whole and once, and its windows stream through the join.
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("_text"))
     judged = lookup_join(keyed, _contaminated_texts(docs, benchmark, rule), ["_text"], "left")

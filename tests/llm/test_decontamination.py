@@ -1,4 +1,7 @@
+from itertools import product
+
 from playmart.llm import decontamination, queries
+from playmart.session import Scratch
 from tests.llm.corpus import documents, prose, records
 from tests.support import executed_plan, input_rows, table_of
 
@@ -58,6 +61,42 @@ def test_copies_of_items_that_are_mostly_numbers_are_found(spark):
     assert not any(row["changed_slots"] for row in found)
 
 
+def test_a_copy_in_a_script_without_spaces_is_found_inside_a_sentence(spark):
+    item = "小明有五个苹果，他给了小红两个，请问小明还剩下几个苹果"
+    texts = [f"老师今天问我们{item}大家都答对了", f"他说{item[:16]}然后就回家了", "今天天气很好"]
+    assert [row["contaminated"] for row in judged(spark, texts, [item])] == [True, False, False]
+
+
+def test_an_item_of_a_word_or_two_must_be_the_whole_text(spark):
+    texts = {"well yes it rains": None, "yes it rains": None, " YES!": 0, "it rains": 1, "it": None}
+    found = judged(spark, list(texts), ["Yes", "It rains."])
+    assert [row["item_id"] for row in found] == list(texts.values())
+
+
+def test_items_of_every_length_are_found_in_one_pass_over_the_texts(spark):
+    words = "some red fox may jump over that lazy old dog".split()
+    questions = [" ".join([f"item{'s' * size}", *words[: size - 1]]) for size in range(3, 10)]
+    found = judged(spark, [f"{prose(1, 9)} {question}" for question in questions], questions)
+    assert [(row["item_id"], row["matched_tokens"]) for row in found] == [*enumerate(range(3, 10))]
+
+    benchmark = table_of(spark, "item_id long, text string", [{"text": each} for each in questions])
+    with Scratch(spark) as scratch:
+        docs = scratch.store(benchmark)
+        hits = decontamination._hits(docs, benchmark, decontamination.Matching(), scratch)
+        assert executed_plan(hits).count("regexp_extract_all") == 1
+
+
+def test_other_values_are_judged_as_a_plain_check_of_the_slots_judges_them(spark):
+    question = "then {} gave the old red ball to {} but later on {} took it back from {} at last"
+    item, fills = ("Ann", "Bo", "Ann", "Bo"), list(product(["Ann", "Bo", "Cy"], repeat=4))
+    found = judged(spark, [question.format(*fill) for fill in fills], [question.format(*item)])
+    for fill, row in zip(fills, found):
+        consistent = fill[0] == fill[2] or fill[1] == fill[3]
+        changed = {(old, new) for old, new in zip(item, fill) if old != new}
+        assert row["contaminated"] == consistent, fill
+        assert row["changed_slots"] == (len(changed) if consistent else 0), fill
+
+
 def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, monkeypatch):
     texts = [ORIGINAL, prose(1, 40)]
     broadcast = judged(spark, texts)
