@@ -160,8 +160,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add ``pii``: the spans of personal data in the whole ``text``, by kind and then by start.
 
     A span has ``kind``, ``start`` and ``end`` in code points, and ``certain`` if its format alone
-    decided. Certain spans of different kinds may overlap. A null or empty text has no spans.
-    Every row is returned once, repeated or not.
+    decided. Certain spans of different kinds may overlap. A null or empty text has no spans, and a
+    very long one is searched whole. Every row is returned once, repeated or not; no rows give none.
     """
     return with_text_columns(docs, "text", model.find, f"pii {_SPAN_LIST}")
 

@@ -46,6 +46,16 @@ DECOYS = [
     *("aaaa-aaaaaa-aaa-aaaaa-9999", "aaaaa://aaa.aaaaaa.aaa/aaaa/99", "aaaa: Aaaaaaaa", "aaa::aaa"),
     *("aaaa = aaaaaaa", "aaaaaa @ aaaaa.Aaaa", "aaaa_aaaaaaa_aaaaa_aaaa9", "aaaaa=999999"),
 ]
+# Ordinary words, sites and names in code, which stay even after a word that announces their kind.
+PROSE = {
+    "email": ["aa @ aaaaaaa.aaa", "aaaaa @ aaa.aaaaaaa.aaa", "aaaaaaaaa @ aaaaa.aa", "Aaaa @ 9.99"],
+    "secret": [
+        *("a" * 6, "a" * 9, "a" * 14, "Aaaaaaa", "Aaaaaaaaaaa", "aaaa-aaaaaa", "aaaaa(aaa)"),
+        *("aaaaaaaaa_aaaaa_aaaaa_aaaaaa", "aaaAaaaAaaaaaaAaaaaaaaAaAa", "aaa_aaaaaa99_aaaaaa_aaaa"),
+        *("AaaaaaaaAaaaaaaaaAaaaaAaaaaaaAaaa", "AAA_AAAAA_AAAAA_AAAAAAAA", "aaa/aaaa/aaaaaa/aaaa"),
+        *("aaaaaAAAAAaaaaaaaAaaaaaa", "__aaaaaa__", "aaaa.aaaaaaa"),
+    ],
+}
 _LINKS = (" ", ": ", "=", " is ", ' = "')
 
 
@@ -73,14 +83,17 @@ def _announced(words: str, draw: Random) -> str:
 
 def plant(passage: str, draw: Random) -> tuple[str, Span, bool]:
     """``passage`` with a value put between two words, the value's span, and if it is personal."""
-    group = draw.choice([TELLING, TELLING, AMBIGUOUS, AMBIGUOUS, None, None])
+    group = draw.choice([TELLING, TELLING, AMBIGUOUS, AMBIGUOUS, PROSE, None, None])
     if group is None:
         kind, personal, value = "", False, _fill(draw.choice(DECOYS), draw)
     else:
-        kind, personal = draw.choice(list(group)), group is TELLING or draw.random() < 0.6
+        kind = draw.choice(list(group))
+        personal = group is TELLING or group is AMBIGUOUS and draw.random() < 0.6
         value = _with_check_digits(kind, _fill(draw.choice(group[kind]), draw))
-    announced = (group is AMBIGUOUS and personal) or draw.random() < 0.4
-    lead = _announced(CUES[kind] if personal else OTHER_CUES, draw) if announced else ""
+    chance = 0.7 if group is PROSE else 0.4
+    announced = (group is AMBIGUOUS and personal) or draw.random() < chance
+    cues = CUES[kind] if personal or group is PROSE else OTHER_CUES
+    lead = _announced(cues, draw) if announced else ""
     words = passage.split()
     place = draw.randint(0, len(words))
     before = " ".join([*words[:place], lead])
