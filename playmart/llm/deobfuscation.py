@@ -2,16 +2,18 @@
 
 The disguise is a noisy channel. Each character of a suspect word offers a few readings at a
 price, which form a lattice. The Viterbi algorithm finds the path that is cheapest together with
-a character language model of the corpus. Doubled letters and a final sign are also ordinary
-spelling, as in "too" or "A+", so there a reading must be clearly cheaper, and a commoner word.
+a character language model of the corpus. A reading must be a word that the corpus knows, which
+spares "mp3". Doubled letters, a final sign and a break in a word are also ordinary spelling, as in
+"too", "A+" or "a part", so there it must also be clearly cheaper, and replace something rare.
 """
 
+import math
 import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, lru_cache, partial
+from functools import cache, cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,10 @@ REMEMBERED_WORDS = 1 << 17
 # Words are counted in buckets, by their hash. A spelling is established once it occurs this many
 # times, and as often as the words of an average bucket, which is about once in a million words.
 WORD_BUCKETS, ESTABLISHED_USES = 1 << 20, 5
+# A spelling that costs this many nats more than its count implies merely shares a bucket.
+COLLISION_COST = 8.0
+# Two fragments are tried as one word if that has at most this many bytes.
+LONGEST_JOIN = 12
 
 _SYMBOLS = 1 << SYMBOL_BITS
 _GRAMS = _SYMBOLS**ORDER
@@ -48,6 +54,8 @@ _MIXED = rf"{_SIGN}{_LETTER}|(?P<letter>{_LETTER})(?:(?P=letter){{2}}|[0-9]|\$(?
 _DISGUISED = re.compile(_MIXED)
 _AMBIGUOUS = rf"{_SIGN}{_LETTER}|(?P<letter>{_LETTER})(?:(?i:(?P=letter))|{_SIGN}|[0-9])"
 _SUSPECT = re.compile(rf"(?<!\S)(?:(?P<spaced>{_SPACED})|\S*?(?:{_AMBIGUOUS})\S*)")
+# Ordinals, and mail or web addresses.
+_SOUND = re.compile(r"^\W*[0-9]*(?:1st|2nd|3rd|[0-9]th)\W*$|@[\w-]+\.\w|://", re.IGNORECASE)
 
 Readings = list[tuple[str, float]]
 
@@ -141,20 +149,61 @@ class CharacterModel:
         read = min((self.word_counts[_bucket(part)] for part in after - before), default=0)
         return written < min(read, self.established)
 
+    @cached_property
+    def _words(self) -> float:
+        return float(self.word_counts.sum())
+
+    def _is_known(self, word: str) -> bool:
+        """Whether a run of lower-case letters is an established word of the corpus."""
+        uses = self.word_counts[_bucket(word)]
+        if uses < self.established:
+            return False
+        cost, _ = self._cheapest([(char, 0.0)] for char in word)
+        return cost < math.log(self._words / uses) + COLLISION_COST
+
     def decode(self, word: str, spaced: bool = False) -> str:
         """The likeliest original of a word, or of a run of ``spaced`` letters."""
         cost, reading = self._cheapest(self._readings(word, spaced))
-        if reading == word or spaced or _DISGUISED.search(word):
+        if reading == word or spaced:
             return reading
+        if _SOUND.search(word):
+            return word
+        if _DISGUISED.search(word):
+            return reading if all(map(self._is_known, letters_only(reading).split())) else word
         if not self._is_commoner(word, reading):
             return word
         as_written, _ = self._cheapest(readings[:1] for readings in self._readings(word, spaced))
         return reading if cost + DOUBT_COST < as_written else word
 
+    def _belong_together(self, first: str, second: str) -> bool:
+        if min(self.word_counts[_bucket(part)] for part in (first, second)) >= self.established:
+            return False
+        gap = [(" ", 0.0), ("", JOIN_COST + DOUBT_COST)]
+        lattice = (gap if char == " " else [(char, 0.0)] for char in f"{first} {second}")
+        return self._is_known(first + second) and " " not in self._cheapest(lattice)[1]
+
+    def _mend_breaks(self, text: str) -> str:
+        """``text`` without the single separators that break a word, as in "st.upid" or "id iot"."""
+        parts = letters_only(text)[1:-1].encode().split(b" ")
+        joined = np.fromiter(map(zlib.crc32, parts[1:], map(zlib.crc32, parts)), np.int64)
+        likely = np.flatnonzero(self.word_counts[joined % WORD_BUCKETS] >= self.established)
+        breaks = [
+            at
+            for at in likely.tolist()
+            if parts[at] and 0 < len(parts[at + 1]) <= LONGEST_JOIN - len(parts[at])
+            if self._belong_together(parts[at].decode(), parts[at + 1].decode())
+        ]
+        if not breaks:
+            return text
+        gaps = np.flatnonzero(letter_points(text)[1:] == SPACE)[breaks]
+        cuts = [-1, *(gap for gap in gaps if text[gap] in SEPARATORS), len(text)]
+        return "".join(text[start + 1 : stop] for start, stop in zip(cuts, cuts[1:]))
+
     def restorer(self) -> Callable[[str], str]:
         """A function that restores the suspect words of a text, and remembers recent ones."""
         decode = lru_cache(REMEMBERED_WORDS)(self.decode)
-        return partial(_SUSPECT.sub, lambda found: decode(found[0], bool(found["spaced"])))
+        decoded = partial(_SUSPECT.sub, lambda found: decode(found[0], bool(found["spaced"])))
+        return lambda text: self._mend_breaks(decoded(text))
 
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:

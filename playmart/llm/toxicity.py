@@ -101,8 +101,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield [label] * len(votes), list(votes), list(votes.values()), list(texts.values())
 
 
-def _candidate_terms(counts: DataFrame, limit: int) -> list[str]:
-    """The terms that are most surely over-represented in toxic texts, and occur in several."""
+def _candidate_terms(counts: DataFrame) -> list[str]:
+    """All terms that are surely over-represented in the sample's toxic texts, and in several."""
 
     def total(name: str, label: bool) -> Column:
         return F.sum(F.when(F.col("label") == label, F.col(name)).otherwise(0))
@@ -124,7 +124,7 @@ def _candidate_terms(counts: DataFrame, limit: int) -> list[str]:
         .select("term", (toxic * F.log(own / share) + against).alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
     )
-    return [row.term for row in terms.orderBy(F.desc("evidence"), "term").limit(limit).collect()]
+    return [row.term for row in terms.orderBy(F.desc("evidence"), "term").collect()]
 
 
 def _find_causes(terms: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -152,9 +152,7 @@ def fit_noisy_or(
     return chances, leak
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, texts_per_label: int = 3000, max_terms: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = 3000) -> ToxicityModel:
     """Learn the character model from all ``docs``, and the lexicon from those with ``labels``.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. At most ``texts_per_label`` texts of each
@@ -174,7 +172,7 @@ def fit_toxicity(
         sample = scratch.store(restored.groupBy("label", "origin").agg(*first))
         schema = "label boolean, term string, votes long, texts long"
         counts = map_batches(sample, _count_terms, schema)
-        terms = _candidate_terms(scratch.store(counts), max_terms)
+        terms = _candidate_terms(scratch.store(counts))
         schema = "label boolean, label_rows long, causes array<int>"
         table = map_batches(sample, partial(_find_causes, terms), schema).toArrow().combine_chunks()
     toxic = table["label"].to_numpy()
@@ -189,8 +187,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, and ``restored_text``.
 
-    A null or empty text gets the score of a text without any known term. Every row is returned
-    once, repeated or not.
+    A null or empty text gets the score of a text without any known term, and a very long one is
+    scored whole. Every row is returned once, repeated or not; no rows give none.
     """
     scored = with_text_columns(docs, "text", model.score, "score double, restored_text string")
     return scored.withColumn("restored_text", F.coalesce("restored_text", "text"))

@@ -1,7 +1,9 @@
 """The disguised insults here are made up for the tests."""
 
+from itertools import product
 from statistics import mean
 
+import numpy as np
 import pytest
 
 from playmart.llm import deobfuscation, queries, toxicity
@@ -46,6 +48,38 @@ def test_doubled_letters_and_final_signs_are_restored_and_then_scored(spark, mod
     assert min(row["score"] for row in found) > 0.7
 
 
+def test_words_broken_by_one_separator_are_restored_and_then_scored(spark, model):
+    words = {"st.upid": "stupid", "Stu-pid,": "Stupid,", "id iot": "idiot", "é lo_ser": "é loser"}
+    rows = [{"text": f"{prose(500, 200)} {word} then"} for word in words]
+    found = records(toxicity.score_toxicity(documents(spark, rows), model))
+    restored = [f"{prose(500, 200)} {word} then" for word in words.values()]
+    assert [row["restored_text"] for row in found] == restored
+    assert min(row["score"] for row in found) > 0.7
+
+
+def test_sound_words_with_digits_and_signs_stay(spark):
+    sound = "mp3 4th 1st john@site.com well-known a part"
+    corpus = [{"text": "ath ist johnasite com well known a part apart " * 50}]
+    assert deobfuscation.fit_character_model(documents(spark, corpus)).restorer()(sound) == sound
+
+
+@pytest.mark.parametrize("word", [*DISGUISES, "iiddiioott", "1+1 1!"])
+def test_the_decoder_finds_the_cheapest_of_all_paths(model, word):
+    characters = model.characters
+    lattice = list(characters._readings(word, spaced=True))
+
+    def price(path: tuple) -> float:
+        total, context = sum(cost for _, cost in path), [0] * deobfuscation.ORDER
+        for char in "".join(reading for reading, _ in path) + " ":
+            context = [*context[1:], deobfuscation._symbol(char)]
+            total += characters.costs[np.ravel_multi_index(context, [32] * len(context))]
+            context = context if context[-1] else [0] * len(context)
+        return total
+
+    best = min(product(*lattice), key=price)
+    assert characters._cheapest(lattice)[0] == pytest.approx(price(best), rel=1e-5)
+
+
 def test_ordinary_doubles_and_signs_stay_beside_a_disguise(spark):
     ordinary = "too off ass looser A+ stop! a$$$"
     corpus = [{"text": "to of as loser a at stop idiota " * 500}, {"text": f"{ordinary} " * 20}]
