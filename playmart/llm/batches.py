@@ -1,6 +1,8 @@
 """Running numpy code over Arrow batches of bounded size."""
 
 import io
+import math
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -162,3 +164,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions of several ranges, one range after the other."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
+
+
+def route_spans(targets: int, fan_out: int) -> list[int]:
+    """How many targets lie behind one route in each of the shuffles that lead to them.
+
+    If every sender wrote a row for every target, the rows would grow as the square of the data.
+    This way none writes more than ``fan_out``.
+    """
+    levels = max(1, math.ceil(math.log(targets, fan_out)))
+    width = math.ceil(targets ** (1 / levels))
+    return [width**level for level in reversed(range(levels))]

@@ -3,7 +3,9 @@
 The counts are as large as the corpus, so they are never gathered in one place. The corpus is cut
 into blocks of a few megabytes. Each block sends its distinct n-grams, already counted, to shards
 of the hash range; each shard adds them up and answers with the totals. A word that fills a third
-of the corpus therefore costs one entry per block. N-grams are told apart by 64-bit hashes.
+of the corpus therefore costs one entry per block. Where there are too many shards to write to
+each, relays stand between, which merge many blocks' n-grams of a wider range and ask in their
+turn. N-grams are told apart by 64-bit hashes.
 """
 
 import math
@@ -19,10 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import (
+    BATCH_BYTES,
     Columns,
     map_batches,
+    map_groups,
     pack,
     pack_sorted,
+    route_spans,
     text_batches,
     unpack,
     unpack_sorted,
@@ -33,6 +38,8 @@ from playmart.operators.joins import union_all
 from playmart.session import Scratch, shuffle_tasks
 
 SHARD_TOKENS = 500_000
+# The most rows that a block or a relay sends.
+FAN_OUT = 512
 # Contexts share a mixture weight if their counts have the same number of binary digits.
 BUCKETS = 64
 # Held-out tokens are tallied by the ratio of two estimates, in this many steps per doubling.
@@ -108,9 +115,9 @@ class _Block:
         return counts
 
 
-def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _cut_blocks(batches: Iterator[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[Columns]:
     block = TaskContext.get().partitionId() << 32
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, limit):
         for tuning in (False, True):
             docs = batch.filter(pc.field("tuning") == tuning)
             if not docs.num_rows:
@@ -123,43 +130,92 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield [[value] for value in (block, tuning, *lists, *packed)]
 
 
+def _requests(
+    block: int, tuning: bool, grams: np.ndarray, counts: np.ndarray, shards: int, span: int
+) -> Columns:
+    """The sorted ``grams`` in a row for each ``span`` shards."""
+    half = np.uint64(32)
+    routes = ((grams >> half) * np.uint64(shards) >> half).astype(np.int64) // span
+    cuts = np.flatnonzero(np.diff(routes, prepend=-1))
+    return (
+        routes[cuts],
+        [block] * len(cuts),
+        [tuning] * len(cuts),
+        [pack_sorted(part) for part in np.split(grams, cuts[1:])],
+        [pack(part) for part in np.split(counts, cuts[1:])],
+    )
+
+
 def _request_counts(
-    order: int, shards: int, batches: Iterator[pa.RecordBatch]
+    order: int, shards: int, span: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    limits = np.array([(shard << 64) // shards for shard in range(1, shards)], np.uint64)
     for block in (_Block(batch, place) for batch in batches for place in range(batch.num_rows)):
         grams, places = block.grams(order)
         trained = places[np.repeat(block.row["trains"], block.lengths)]
         counts = np.bincount(trained, minlength=len(grams))
-        cuts = np.concatenate([[0], np.searchsorted(grams, limits), [len(grams)]])
-        asked = np.flatnonzero(np.diff(cuts))
-        spans = [slice(cuts[shard], cuts[shard + 1]) for shard in asked]
-        yield (
-            asked,
-            [block.row["block"]] * len(asked),
-            [block.row["tuning"]] * len(asked),
-            [pack_sorted(grams[span]) for span in spans],
-            [pack(counts[span]) for span in spans],
-        )
+        yield _requests(block.row["block"], block.row["tuning"], grams, counts, shards, span)
+
+
+class _Asked:
+    """The distinct ``grams`` of some requests."""
+
+    def __init__(self, requests: pa.Table):
+        asked = [unpack_sorted(packed) for packed in requests["grams"].to_pylist()]
+        self._requests, self._sizes = requests, [len(part) for part in asked]
+        self._counts = np.concatenate([unpack(each) for each in requests["counts"].to_pylist()])
+        self.grams, self._places = np.unique(np.concatenate(asked), return_inverse=True)
+
+    def totals(self, with_tuning: bool = True) -> np.ndarray:
+        counted = np.repeat(with_tuning | ~self._requests["tuning"].to_numpy(), self._sizes)
+        return np.bincount(self._places, self._counts * counted).astype(np.int64)
+
+    def replies(
+        self, totals: np.ndarray, kept: np.ndarray, types: int, kept_types: int
+    ) -> pa.Table:
+        """Each request's ``totals``; one that tunes also gets those ``kept`` without its kind."""
+        parts = np.split(self._places, np.cumsum(self._sizes)[:-1])
+        tuning, once = self._requests["tuning"].to_numpy(), np.arange(len(parts)) == 0
+        answers = {
+            "counts": [pack(totals[part]) for part in parts],
+            "kept_counts": [pack(kept[at]) if tunes else b"" for at, tunes in zip(parts, tuning)],
+            "types": once * types,
+            "kept_types": once * kept_types,
+        }
+        senders = {name: self._requests[name] for name in ("block", "tuning", "shard")}
+        return pa.table(senders | answers)
 
 
 def _answer_counts(requests: pa.Table) -> pa.Table:
-    """One shard's totals for each block; tuning blocks also get the totals without their kind."""
-    grams = [unpack_sorted(packed) for packed in requests["grams"].to_pylist()]
-    counts = np.concatenate([unpack(packed) for packed in requests["counts"].to_pylist()])
-    sizes, tuning = [len(part) for part in grams], requests["tuning"].to_numpy()
-    _, places = np.unique(np.concatenate(grams), return_inverse=True)
-    totals = np.bincount(places, counts).astype(np.int64)
-    kept = np.bincount(places, counts * ~np.repeat(tuning, sizes)).astype(np.int64)
-    asked = np.split(places, np.cumsum(sizes)[:-1])
-    once = np.arange(len(asked)) == 0
-    answers = {
-        "counts": [pack(totals[part]) for part in asked],
-        "kept_counts": [pack(kept[part]) if tunes else b"" for part, tunes in zip(asked, tuning)],
-        "types": once * np.count_nonzero(totals),
-        "kept_types": once * np.count_nonzero(kept),
-    }
-    return pa.table({name: requests[name] for name in ("block", "tuning", "shard")} | answers)
+    asked = _Asked(requests)
+    totals, kept = asked.totals(), asked.totals(with_tuning=False)
+    return asked.replies(totals, kept, np.count_nonzero(totals), np.count_nonzero(kept))
+
+
+def _pass_on(shards: int, span: int, requests: pa.Table) -> Columns:
+    asked, sender = _Asked(requests), (requests[name][0].as_py() for name in ("relay", "tuning"))
+    return _requests(*sender, asked.grams, asked.totals(), shards, span)
+
+
+def _pass_back(requests: pa.Table, replies: pa.Table) -> pa.Table:
+    answers = replies.sort_by("shard").to_pydict()
+    totals, kept = (
+        np.concatenate([unpack(part) if part else [] for part in answers[name]])
+        for name in ("counts", "kept_counts")
+    )
+    return _Asked(requests).replies(totals, kept, sum(answers["types"]), sum(answers["kept_types"]))
+
+
+def _answers(requests: DataFrame, shards: int, spans: list[int], scratch: Scratch) -> DataFrame:
+    """A reply to each of ``requests``, which cover the first of ``spans`` shards each."""
+    span, *further = spans
+    if not further:
+        return requests.groupBy("shard").applyInArrow(_answer_counts, _REPLIES)
+    # A range has a relay for each of its shards, and another for the blocks that tune.
+    place = F.col("shard") * span + F.pmod(F.xxhash64("block"), F.lit(span))
+    held = scratch.store(requests.withColumn("relay", 2 * place + F.col("tuning").cast("long")))
+    merged = map_groups(held, ["relay"], partial(_pass_on, shards, further[0]), _REQUESTS)
+    replies = scratch.store(_answers(merged, shards, further, scratch)).groupBy("block")
+    return held.groupBy("relay").cogroup(replies).applyInArrow(_pass_back, _REPLIES)
 
 
 def _with_replies(
@@ -252,8 +308,9 @@ def score_texts(
     (log10 probability under an add-half unigram model), ``score`` (under this model) and
     ``perplexity``.
 
-    A null or empty text is the end token alone. A row for which ``trains`` is null is only
-    scored, and a null id stays null. Repeated rows count and are returned as often as they come.
+    A null or empty text is the end token alone, and a very long one is a block of its own. A row
+    for which ``trains`` is null is only scored, and a null id stays null. Repeated rows count and
+    are returned as often as they come.
     With nothing to learn from, every token has probability 1; no rows give no rows.
     """
     spark = docs.sparkSession
@@ -265,11 +322,13 @@ def score_texts(
         totals = _totals(blocks)
         all_texts, train_tokens, tokens = map(sum, zip(*totals.values()))
         shards = max(shuffle_tasks(spark), math.ceil(tokens / SHARD_TOKENS))
+        spans = route_spans(shards, FAN_OUT)
 
         def count(size: int) -> DataFrame:
-            requests = map_batches(blocks, partial(_request_counts, size, shards), _REQUESTS)
-            answers = requests.groupBy("shard").applyInArrow(_answer_counts, _REPLIES)
-            return scratch.store(answers).withColumn("order", F.lit(size))
+            ask = partial(_request_counts, size, shards, spans[0])
+            with Scratch(spark) as relayed:
+                answers = _answers(map_batches(blocks, ask, _REQUESTS), shards, spans, relayed)
+                return scratch.store(answers).withColumn("order", F.lit(size))
 
         by_order = [count(size) for size in range(1, order + 1)]
         replies = union_all(by_order)

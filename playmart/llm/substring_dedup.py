@@ -25,6 +25,7 @@ from playmart.llm.batches import (
     Columns,
     map_batches,
     map_groups,
+    route_spans,
     text_batches,
     whole_text,
     with_text_columns,
@@ -61,12 +62,6 @@ class Exchange:
     fan_out: int = 1024
     sample: float = 0.01
 
-    def spans(self, buckets: int) -> list[int]:
-        """For each shuffle, how many buckets lie behind one of its routes."""
-        levels = max(1, math.ceil(math.log(buckets, self.fan_out)))
-        width = math.ceil(buckets ** (1 / levels))
-        return [width**level for level in reversed(range(levels))]
-
 
 def _checksum() -> Column:
     """Tells apart the texts of rows that share a ``doc_id``."""
@@ -132,7 +127,8 @@ def bucket_parcels(docs: DataFrame, window: int, exchange: Exchange) -> DataFram
     )
     size = EXPANSION * docs.agg(total(F.octet_length("text"))).first()[0]
     buckets = max(tasks, math.ceil(size / exchange.bucket_bytes))
-    crowded, spans = _crowded_minimisers(texts, window, exchange), exchange.spans(buckets)
+    crowded = _crowded_minimisers(texts, window, exchange)
+    spans = route_spans(buckets, exchange.fan_out)
 
     # Which runs are combined depends on the order of the rows, so it is fixed: a task that is run
     # again after the loss of an executor must send what it sent before.

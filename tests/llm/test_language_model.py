@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import language_model, queries
-from tests.llm.corpus import documents, odd_rows, records, words_of
+from tests.llm.corpus import documents, odd_rows, prose, records, words_of
 
 
 def _tokens(row: dict) -> list:
@@ -18,7 +18,9 @@ def _grams(row: dict) -> list[tuple]:
     return list(zip(padded, padded[1:], padded[2:]))
 
 
-def test_scores_equal_a_plain_trigram_model(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [language_model.FAN_OUT, 2], ids=["direct", "two relays"])
+def test_scores_equal_a_plain_trigram_model(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(language_model, "FAN_OUT", fan_out)
     weights = np.append(0, np.linspace(0.2, 0.9, language_model.BUCKETS - 1))
     monkeypatch.setattr(language_model, "mixture_weights", lambda *tallies: weights)
     rows = odd_rows()
@@ -46,6 +48,26 @@ def test_scores_equal_a_plain_trigram_model(spark, monkeypatch):
     assert np.array(sorted(found)) == pytest.approx(np.array(sorted(map(expected, rows))))
 
 
+def test_ten_times_the_corpus_exchanges_about_ten_times_the_rows(spark, monkeypatch):
+    answers, sent = language_model._answers, []
+
+    def counting(requests, *rest):
+        sent[-1] += requests.count()
+        return answers(requests, *rest)
+
+    monkeypatch.setattr(language_model, "_answers", counting)
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 201)
+    monkeypatch.setattr(language_model, "FAN_OUT", 9)
+    cut = language_model._cut_blocks
+    monkeypatch.setattr(language_model, "_cut_blocks", lambda batches: cut(batches, limit=1))
+    for blocks in (8, 80):
+        sent.append(0)
+        rows = [{"doc_id": number, "text": prose(number, 200)} for number in range(blocks)]
+        language_model.score_texts(documents(spark, rows), F.lit(True), order=1, tuning_share=0)
+    # The larger corpus passes through two shuffles. Written directly, it would take 80 * 80 rows.
+    assert sent[0] == 8 * 8 and sent[1] <= 2 * 80 * 9
+
+
 def test_expectation_maximisation_recovers_a_known_mixture():
     higher, lower = np.array([0.7, 0.3, 0.0]), np.array([0.1, 0.3, 0.6])
     tokens = np.concatenate([1e6 * (share * higher + (1 - share) * lower) for share in (0.2, 0.75)])
