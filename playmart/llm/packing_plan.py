@@ -13,8 +13,9 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 
-# The program places the pieces of which at most this many fit a sequence. Smaller ones fill gaps.
-MOST_PIECES = 16
+# A piece is placed by the program unless the longest is over this many times as long. The short
+# ones fill the gaps that the others leave.
+LENGTH_RATIO = 16
 PRICING_ROUNDS = 40
 UPDATES_PER_ROUND = 20
 # Wasting this share of a sequence makes a configuration e times less attractive, at first and last.
@@ -136,9 +137,9 @@ def plan_sequences(demand: np.ndarray) -> list[tuple[Configuration, int]]:
 
     ``demand`` runs from length 0, of which there are none, to the capacity.
     """
-    large = np.where(np.arange(len(demand)) * MOST_PIECES >= len(demand) - 1, demand, 0)
-    if not large.any():
-        return sorted(best_fit(Counter(), demand).items(), reverse=True)
-    uses = fractional_packing(large)
+    if not demand.any():
+        return []
+    is_long = np.arange(len(demand)) * LENGTH_RATIO >= np.flatnonzero(demand)[-1]
+    uses = fractional_packing(demand * is_long)
     plans = (_rounded(uses, demand, share) for share in ROUNDED_SHARES)
     return sorted(min(plans, key=Counter.total).items(), reverse=True)
