@@ -1,9 +1,21 @@
 """Paths on any Hadoop-compatible file system."""
 
+import copy
+import re
 import uuid
+import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+_CHECKED = "org.apache.hadoop.fs.ChecksumFileSystem"
+# A marker's first line gives the size and the checksum of the text that follows.
+_HEADER = b"%08x %08x\n"
+_HEADER_BYTES = len(_HEADER % (0, 0))
+_HEADER_START = re.compile(rb"[0-9a-f]{0,8}( [0-9a-f]{0,8}\n?)?")
+
 
 def join_path(root: str, name: str) -> str:
     """``name`` under ``root``, whether or not ``root`` ends with a slash."""
@@ -16,12 +28,16 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._locate(path)
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._location.getFileSystem(hadoop_settings)
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, join_path(self.path, name))
+        child = copy.copy(self)
+        child.path = join_path(self.path, name)
+        child._location = self._locate(child.path)
+        return child
 
     def uri(self) -> str:
         """The full address, with the scheme and host that a plain path leaves to the session."""
@@ -37,6 +53,10 @@ class Folder:
         children = self._system.listStatus(self._location)
         return sorted(child.getPath().getName() for child in children)
 
+    def size(self) -> int:
+        """The bytes of all files below this path."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
@@ -53,6 +73,14 @@ class Folder:
             raise PermissionError(f"{self.path} is not a temporary folder of this application")
         self._system.delete(self._location, True)
 
+    @contextmanager
+    def workspace(self, label: str) -> Iterator["Folder"]:
+        """A new subfolder, which is removed if the ``with`` block succeeds and stays otherwise."""
+        made = self / f"{label}-{uuid.uuid4().hex}"
+        made.create()
+        yield made
+        self._system.delete(made._location, True)
+
     def rename(self, target: "Folder") -> None:
         """Move this path to ``target``, which must not exist."""
         if target.exists():
@@ -68,20 +96,31 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, content: str | bytes = "") -> None:
-        """Add a small file to the folder. Readers see all of it or nothing."""
-        draft = self / f".{uuid.uuid4().hex}.draft"
-        stream = self._system.create(draft._location, False)
-        try:
-            stream.write(content.encode() if isinstance(content, str) else content)
-        finally:
-            stream.close()
-        draft.rename(self / name)
-
-    def read(self, name: str) -> str:
-        """The text of a small file in the folder."""
-        stream = self._system.open((self / name)._location)
+    def publish(self, name: str, text: str = "") -> None:
+        """Write a marker: a small text of which readers see all or nothing.
+
+        That takes no rename, which object stores cannot do in one step. The marker states its own
+        size and checksum instead, and one that breaks off does not count.
+        """
+        content = text.encode()
+        self.write(name, _HEADER % (len(content), zlib.crc32(content)) + content)
+
+    def marker(self, name: str) -> str | None:
+        """The text of a marker; none if it is missing or was not written to its end."""
+        file = self / name
+        if not file.exists():
+            return None
+        # A stop can leave a local file at odds with the checksum file that Hadoop keeps beside it.
+        keeps_checksums = is_instance_of(self.spark.sparkContext._gateway, self._system, _CHECKED)
+        system = self._system.getRawFileSystem() if keeps_checksums else self._system
+        stream = system.open(file._location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stored = bytes(stream.readAllBytes())
         finally:
             stream.close()
+        header, content = stored[:_HEADER_BYTES], stored[_HEADER_BYTES:]
+        if header == _HEADER % (len(content), zlib.crc32(content)):
+            return content.decode()
+        if _HEADER_START.fullmatch(header) and (not content or len(content) < int(header[:8], 16)):
+            return None
+        raise OSError(f"the marker {file.path} is damaged")

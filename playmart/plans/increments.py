@@ -11,7 +11,7 @@ from playmart.operators import facts
 from playmart.operators.joins import salted_join, union_all
 from playmart.schemas import BOOLEAN, DATE, EVENT_SCHEMA, SONGPLAYS, STRING, schema_of, subset_of
 from playmart.session import no_rows
-from playmart.store.appended import AppendTable
+from playmart.store.appended import MOST_FOLDERS, AppendTable
 from playmart.store.parquet import first_unused_id, write_table
 from playmart.store.runs import Run
 from playmart.store.versioned import VersionedTable
@@ -22,8 +22,8 @@ DATED_SONGPLAYS = replace(SONGPLAYS, schema=schema_of(SONGPLAYS.schema, file_dat
 class LoadedFacts:
     """Facts that are added one load of log files at a time, with ids that never change."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendTable(spark, path, DATED_SONGPLAYS)
+    def __init__(self, spark: SparkSession, path: str, most_folders: int = MOST_FOLDERS):
+        self.table = AppendTable(spark, path, DATED_SONGPLAYS, most_folders)
 
     def add(self, load: str, plays: DataFrame, catalog: DataFrame) -> bool:
         """Store the facts of ``plays`` under the name ``load``, unless that load is finished."""

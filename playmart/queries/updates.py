@@ -1,17 +1,21 @@
 """Stored tables that take in later files and deliveries."""
 
+from collections.abc import Iterator
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
-from playmart.operators import facts
+from playmart.operators import dimensions, facts
 from playmart.operators.joins import union_all
 from playmart.plans.increments import BackfilledFacts, LoadedFacts, refresh_months
 from playmart.plans.upserts import CurrentSongs, CurrentUsers
 from playmart.queries.storage import delivered_before, delivered_from, run_holding
-from playmart.schemas import SONGPLAYS
+from playmart.schemas import SONGPLAYS, TIME, USERS
 from playmart.session import materialize, scratch_folder
 from playmart.sources.tables import load_catalog, load_deliveries, load_log, load_plays
+from playmart.store.distinct import DistinctTable, HashedTable
 
 
 def songplays_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +30,47 @@ def songplays_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def _loads(log: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
+    """The plays in up to ``count`` equal spans of daily files, each under its first date."""
+    first, last = log.agg(F.min("file_date"), F.max("file_date")).first()
+    span = timedelta((last - first).days // count + 1) if first else None
+    while first and first <= last:
+        delivered = delivered_before(delivered_from(log, str(first)), str(first + span))
+        yield str(first), facts.plays(delivered)
+        first += span
+
+
+def songplays_merged_loads(
+    spark: SparkSession, data_dir: str, loads: int = 5, most_folders: int = 2
+) -> DataFrame:
+    """The facts after several loads, between which each month is merged down to a few folders."""
+    table = LoadedFacts(spark, scratch_folder(spark, "songplays"), most_folders)
+    for load, plays in _loads(load_log(spark, data_dir), loads):
+        table.add(load, plays, load_catalog(spark, data_dir))
+    return table.read()
+
+
+def users_incremental_load(
+    spark: SparkSession, data_dir: str, loads: int = 5, most_folders: int = 2
+) -> DataFrame:
+    """The users dimension in buckets, to which each of several loads adds only its unseen rows."""
+    path = scratch_folder(spark, "users")
+    table = HashedTable(spark, path, USERS, "user_id", most_folders=most_folders)
+    for load, plays in _loads(load_log(spark, data_dir), loads):
+        table.append(load, dimensions.users(plays))
+    return table.read()
+
+
+def time_incremental_load(
+    spark: SparkSession, data_dir: str, loads: int = 5, most_folders: int = 2
+) -> DataFrame:
+    """The time dimension, to which each of several loads adds only its unseen seconds."""
+    table = DistinctTable(spark, scratch_folder(spark, "time"), TIME, most_folders)
+    for load, plays in _loads(load_log(spark, data_dir), loads):
+        table.append(load, dimensions.time(plays))
+    return table.read()
+
+
 def songplays_partition_refresh(
     spark: SparkSession, data_dir: str, late_from: str = "2025-01-01"
 ) -> DataFrame:

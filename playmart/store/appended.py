@@ -2,96 +2,165 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.folders import Folder, join_path
+from playmart.folders import Folder
+from playmart.operators.joins import union_all
 from playmart.schemas import Layout
 from playmart.session import no_rows
+from playmart.store.journal import Journal
 from playmart.store.parquet import first_unused_id, read_table, write_table
 
+# Fewer folders make a partition quicker to read, and have its rows rewritten more often.
+MOST_FOLDERS = 8
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark passes over this folder, so a plain read of the table's path sees each load's rows once.
+_MERGED = "_merged"
+
+# For each partition, such as ``year=2024/month=11/``, its bytes in each folder, oldest first.
+Holders = dict[str, dict[str, int]]
+
+
+def folders_to_merge(sizes: Sequence[int], most: int) -> int:
+    """How many of a partition's newest folders to merge, so that at most ``most`` are left.
+
+    An older folder is taken along unless it is several times the size of the newer ones together.
+    Sizes then fall geometrically, and a row is rewritten about once for each such step.
+    """
+    if len(sizes) <= most:
+        return 0
+    step = max(2, (sum(sizes) / min(sizes)) ** (1 / most))
+    count = len(sizes) - most + 1
+    while count < len(sizes) and sizes[-count - 1] <= step * sum(sizes[-count:]):
+        count += 1
+    return count
 
 
 class AppendTable:
-    """Each load is an ordinary Spark write into ``load=<name>/``, followed by a marker file.
+    """Each load is an ordinary Spark write into ``load=<name>/``, followed by a journal entry.
 
-    Readers follow the markers, so they never see half a load. A marker is named
-    ``<name>@<next id>``, so one listing gives both the finished loads and the first unused id.
-    Each partition also notes the loads that wrote to it, so that reading it lists no others. The
-    table expects one writer at a time.
+    The entry says which folders hold each partition. Readers follow the last one, so they never
+    see half a load. Once a partition lies in more than ``most_folders``, its newest are merged in
+    the same two steps, so reading it takes no more folders as the table ages. Merging keeps the
+    ids and deletes nothing. The table expects one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, most_folders: int = MOST_FOLDERS
+    ):
+        if most_folders < 1:
+            raise ValueError(f"a partition needs at least one folder, not {most_folders}")
         self.spark = spark
-        self.path = path
         self.layout = layout
-        self._markers = Folder(spark, join_path(path, "_loads"))
+        self.most_folders = most_folders
+        self._root = Folder(spark, path)
+        self._journal = Journal(self._root / "_loads")
+        # The number of the entry that each load's last attempt was to get.
+        self._attempts = self._root / "_attempts"
 
-    def _next_ids(self) -> dict[str, int]:
-        markers = (name.split("@") for name in self._markers.names() if "@" in name)
-        return {load: int(next_id) for load, next_id in markers}
+    def _holders(self) -> Holders:
+        return self._journal.last().get("holders", {})
 
-    def _folder(self, load: str) -> str:
-        return join_path(self.path, f"load={load}")
-
-    def _writers(self, partition: str) -> Folder:
-        return Folder(self.spark, join_path(self.path, f"_partitions/{partition}"))
-
-    def _note_partitions(self, load: str) -> None:
+    def _partitions(self, folder: str) -> list[str]:
         partitions = [""]
         for name in self.layout.partition_by:
             partitions = [
                 f"{parent}{child}/"
                 for parent in partitions
-                for child in Folder(self.spark, f"{self._folder(load)}/{parent}").names()
+                for child in (self._root / f"{folder}/{parent}").names()
                 if child.startswith(f"{name}=")
             ]
-        for partition in filter(None, partitions):
-            (self._writers(partition) / load).create()
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.layout.schema)
-        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.path)
-        return reader.parquet(*sorted(folders)).select(*self.layout.schema.names)
-
-    def loads(self) -> set[str]:
-        """The names of the finished loads."""
-        return set(self._next_ids())
+        return partitions
+
+    def _note(self, holders: Holders, folder: str) -> None:
+        for partition in self._partitions(folder):
+            size = (self._root / f"{folder}/{partition}").size()
+            holders.setdefault(partition, {})[folder] = size
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        schema, scans = self.layout.schema, []
+        for base, start in ((self._root, "load="), (self._root / _MERGED, _MERGED)):
+            if paths := [(self._root / name).path for name in folders if name.startswith(start)]:
+                reader = self.spark.read.schema(schema).option("basePath", base.path)
+                scans.append(reader.parquet(*paths).select(*schema.names))
+        return union_all(scans) if scans else no_rows(self.spark, schema)
+
+    def _read_held(self, holders: Holders) -> DataFrame:
+        return self._read([f"{folder}/{part}" for part in holders for folder in holders[part]])
+
+    def _accepted(self, rows: DataFrame) -> DataFrame:
+        """What a load stores of the rows that it is given."""
+        return rows
+
+    def has(self, load: str) -> bool:
+        """True if ``load`` was finished, whether or not it has been merged since."""
+        if not re.fullmatch(r"\w[\w.-]*", load):
+            raise ValueError(f"load name {load!r} may hold only letters, digits and inner . _ -")
+        number = self._attempts.marker(load)
+        return number is not None and self._journal.get(int(number)).get("load") == load
 
     def append(self, load: str, rows: DataFrame) -> bool:
         """Store ``rows`` as ``load``, in place of any interrupted attempt at it.
 
-        Returns false, and changes nothing, if that load was finished before.
+        Returns false, and adds nothing, if that load was finished before.
+        """
+        is_new = not self.has(load)
+        if is_new:
+            self._store(load, self._accepted(rows))
+        self.merge()
+        return is_new
+
+    def _store(self, load: str, rows: DataFrame) -> None:
+        last, folder = self._journal.last(), f"load={load}"
+        holders, next_id = last.get("holders", {}), last.get("next_id", 0)
+        path = (self._root / folder).path
+        if write_table(rows, self.layout, path, existing="replace", first_id=next_id):
+            self._note(holders, folder)
+            if self.layout.id_column:
+                next_id = first_unused_id(read_table(self.spark, self.layout, path), self.layout)
+        self._attempts.publish(load, str(len(self._journal)))
+        self._journal.add({"load": load, "next_id": next_id, "holders": holders})
+
+    def merge(self, most_folders: int | None = None) -> int:
+        """Bring each partition down to ``most_folders``, and return the rows that this rewrote.
+
+        One job merges all crowded partitions. The others, such as past months, are not touched.
         """
-        if not re.fullmatch(r"[\w.-]+", load):
-            raise ValueError(f"load name {load!r} may hold only letters, digits and . _ -")
-        next_ids = self._next_ids()
-        if load in next_ids:
-            return False
-        next_id = max(next_ids.values(), default=0)
-        write_table(rows, self.layout, self._folder(load), existing="replace", first_id=next_id)
-        if self.layout.id_column:
-            written = read_table(self.spark, self.layout, self._folder(load))
-            next_id = max(next_id, first_unused_id(written, self.layout))
-        self._note_partitions(load)
-        self._markers.publish(f"{load}@{next_id}")
-        return True
+        last, crowded = self._journal.last(), {}
+        for partition, sizes in last.get("holders", {}).items():
+            if count := folders_to_merge(list(sizes.values()), most_folders or self.most_folders):
+                crowded[partition] = dict(sizes.popitem() for _ in range(count))
+        if not crowded:
+            return 0
+        folder = f"{_MERGED}/merge={len(self._journal)}"
+        keeping_ids, path = replace(self.layout, id_column=None), (self._root / folder).path
+        rewritten = write_table(self._read_held(crowded), keeping_ids, path, existing="replace")
+        self._note(last["holders"], folder)
+        self._journal.add(last | {"load": None})
+        return rewritten
 
     def read(self, loads: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all finished loads, or of the named ones among them."""
-        wanted = self.loads() if loads is None else self.loads().intersection(loads)
-        return self._read([self._folder(load) for load in wanted])
+        """The rows of all finished loads, or, from their own folders, of the named ones."""
+        if loads is None:
+            return self._read_held(self._holders())
+        folders = [f"load={load}" for load in sorted(set(loads)) if self.has(load)]
+        return self._read([f"{each}/{part}" for each in folders for part in self._partitions(each)])
 
     def read_partitions(self, partitions: Iterable[Sequence[int | None]]) -> DataFrame:
         """The finished rows of some partitions, each given by its whole-number or null values."""
-        finished, folders = self.loads(), []
+        wanted, holders = set(), self._holders()
         for values in partitions:
             spelled = (_NULL_PARTITION if value is None else value for value in values)
-            path = "/".join(map("{}={}".format, self.layout.partition_by, spelled))
-            writers = finished.intersection(self._writers(path).names())
-            folders += [f"{self._folder(load)}/{path}" for load in writers]
-        # An interrupted attempt may have noted a partition that its load did not get in the end.
-        return self._read([path for path in folders if Folder(self.spark, path).exists()])
+            wanted.add("".join(map("{}={}/".format, self.layout.partition_by, spelled)))
+        return self._read_held({part: holders[part] for part in holders if part in wanted})
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that hold no current rows, and may be expired while no load is running."""
+        in_use = {folder for folders in self._holders().values() for folder in folders}
+        loads = [name for name in self._root.names() if name.startswith("load=")]
+        merges = [f"{_MERGED}/{name}" for name in (self._root / _MERGED).names()]
+        return [(self._root / folder).path for folder in loads + merges if folder not in in_use]

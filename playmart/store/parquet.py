@@ -2,15 +2,18 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.folders import Folder, join_path
 from playmart.operators.sequences import sort_across_tasks
 from playmart.schemas import Layout
 from playmart.session import shuffle_tasks
 
 Existing = Literal["refuse", "replace", "replace_partitions"]
 
+SUCCESS_FILE = "_SUCCESS"
+
 _WRITE_MODES = {
     "refuse": ("error", "static"),
     "replace": ("overwrite", "static"),
@@ -40,14 +43,16 @@ def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
 
 def write_table(
     rows: DataFrame, layout: Layout, path: str, existing: Existing = "refuse", first_id: int = 0
-) -> None:
-    """Store ``rows`` at ``path``. The table's ``_SUCCESS`` file appears when all of it is there.
+) -> int:
+    """Store ``rows`` at ``path``, and return how many the tasks saw on their way to the files.
 
-    A table that is already at ``path`` is refused, is replaced, or has only those partitions
-    replaced that ``rows`` fall into.
+    The table's ``_SUCCESS`` file appears when all of it is there. A table that is already at
+    ``path`` is refused, is replaced, or has only those partitions replaced that ``rows`` fall into.
     """
     content = [name for name in layout.schema.names if name != layout.id_column]
-    arranged = _arrange(rows.select(*content), layout)
+    # Rows are counted after the last shuffle, where Spark adds up each task only once.
+    passing = Observation()
+    arranged = _arrange(rows.select(*content), layout).observe(passing, F.count("*").alias("rows"))
     if layout.id_column:
         # Ids are given after the last shuffle, in the task that writes the rows, so a task that
         # is run again cannot hand out an id that another has stored.
@@ -61,6 +66,12 @@ def write_table(
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .parquet(path, partitionBy=list(layout.partition_by))
     )
+    return passing.get["rows"]
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """True if the table at ``path`` was written to its end."""
+    return Folder(spark, join_path(path, SUCCESS_FILE)).exists()
 
 
 def read_table(spark: SparkSession, layout: Layout, path: str) -> DataFrame:

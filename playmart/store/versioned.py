@@ -1,7 +1,7 @@
 """A Parquet table whose rows are replaced, one numbered version after another."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +32,15 @@ class VersionedTable:
         self.slice_by = slice_by if self._is_sliced else F.lit(0)
         self._markers = Folder(spark, join_path(path, "_versions"))
 
-    def _versions(self) -> list[int]:
-        return sorted(int(name) for name in self._markers.names() if name.isdigit())
+    def _versions(self) -> Iterator[int]:
+        """The finished versions, from the latest back."""
+        begun = sorted(map(int, filter(str.isdigit, self._markers.names())), reverse=True)
+        return (version for version in begun if self._markers.marker(str(version)) is not None)
 
     def _holders(self) -> dict[int, int]:
         """For each slice that has rows, the version that holds them."""
         version = self.version()
-        return dict(json.loads(self._markers.read(str(version)))) if version >= 0 else {}
+        return dict(json.loads(self._markers.marker(str(version)))) if version >= 0 else {}
 
     def _folder(self, version: int) -> str:
         return join_path(self.path, f"version={version}")
@@ -58,7 +60,7 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the latest finished version, or -1."""
-        return max(self._versions(), default=-1)
+        return next(self._versions(), -1)
 
     def slices(self) -> set[int]:
         """The slices that hold rows."""
@@ -97,4 +99,4 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """The folders of versions that hold no current slice and may be expired."""
         in_use = set(self._holders().values())
-        return [self._folder(version) for version in self._versions() if version not in in_use]
+        return [self._folder(version) for version in sorted(set(self._versions()) - in_use)]

@@ -5,40 +5,47 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators import dimensions, facts
-from playmart.operators.joins import unseen_rows
 from playmart.schemas import SONGPLAYS, TIME, USERS
 from playmart.session import run_together
-from playmart.store.appended import AppendTable
+from playmart.store.appended import MOST_FOLDERS, AppendTable
+from playmart.store.distinct import BUCKETS, DistinctTable, HashedTable
 from playmart.streaming.job import StreamJob
 
 
 class ActivityLoad(StreamJob):
-    """Appends each batch's ``songplays``, and its unseen rows of ``users`` and ``time``."""
-
-    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
+    """Appends each batch's ``songplays``, and its unseen rows of ``users`` and ``time``.
+
+    A batch reads only the months and the buckets of users that it touches, each from at most
+    ``most_folders``, so its cost does not grow with the number of batches before it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalog: DataFrame,
+        user_buckets: int = BUCKETS,
+        most_folders: int = MOST_FOLDERS,
+    ):
         super().__init__(spark, folder)
         self.catalog = catalog
-        self.songplays = AppendTable(spark, self.path("songplays"), SONGPLAYS)
-        self.users = AppendTable(spark, self.path("users"), USERS)
-        self.time = AppendTable(spark, self.path("time"), TIME)
+        self.songplays = AppendTable(spark, self.path("songplays"), SONGPLAYS, most_folders)
+        self.users = HashedTable(
+            spark, self.path("users"), USERS, "user_id", user_buckets, most_folders
+        )
+        self.time = DistinctTable(spark, self.path("time"), TIME, most_folders)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return facts.plays(events).select(*facts.STAR_PLAY_COLUMNS)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        steps = (self._store_songplays, self._store_users, self._store_time)
-        run_together(self.spark, [partial(step, batch, str(number)) for step in steps])
-
-    def _store_songplays(self, plays: DataFrame, load: str) -> None:
-        self.songplays.append(load, facts.songplays(plays, self.catalog))
-
-    def _store_users(self, plays: DataFrame, load: str) -> None:
-        self.users.append(load, unseen_rows(dimensions.users(plays), self.users.read()))
-
-    def _store_time(self, plays: DataFrame, load: str) -> None:
-        seconds = dimensions.time(plays)
-        months = seconds.select("year", "month").distinct().collect()
-        self.time.append(load, unseen_rows(seconds, self.time.read_partitions(months)))
+        loads = {
+            self.songplays: facts.songplays(batch, self.catalog),
+            self.users: dimensions.users(batch),
+            self.time: dimensions.time(batch),
+        }
+        appends = [partial(table.append, str(number), rows) for table, rows in loads.items()]
+        run_together(self.spark, appends)
 
     def read(self) -> DataFrame:
         return self.songplays.read()

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.timeparts import DAY_MS, period
 from playmart.operators import facts
-from playmart.operators.joins import unseen_rows
 from playmart.schemas import BIGINT, EVENT_SCHEMA, Layout, schema_of, subset_of
-from playmart.store.appended import AppendTable
+from playmart.store.distinct import DistinctTable
 from playmart.streaming.job import StreamJob
 
 PLAY_IDENTITY = (*facts.PLAY_KEY, *facts.SONG_TEXT)
@@ -20,14 +19,13 @@ class DistinctPlays(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.plays = AppendTable(spark, self.path("plays"), _PLAYS)
+        self.plays = DistinctTable(spark, self.path("plays"), _PLAYS)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return facts.plays(events).select(*PLAY_IDENTITY, period("ts", DAY_MS).alias("day"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        same_days = self.plays.read_partitions(batch.select("day").distinct().collect())
-        self.plays.append(str(number), unseen_rows(batch.distinct(), same_days))
+        self.plays.append(str(number), batch)
 
     def read(self) -> DataFrame:
         return self.plays.read().drop("day")

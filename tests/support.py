@@ -122,3 +122,14 @@ def stop_at(place: str):
         publish(folder, *marker)
 
     return patch.object(Folder, "publish", failing)
+
+
+def torn_markers():
+    """In a ``with`` block, a job dies when it has written all but the end of its next marker."""
+    write = Folder.write
+
+    def failing(folder: Folder, name: str, content: bytes) -> None:
+        write(folder, name, content[:-1])
+        raise InterruptedError("stopped for the test")
+
+    return patch.object(Folder, "write", failing)

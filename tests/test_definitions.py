@@ -44,6 +44,8 @@ DEFINED = {
     storage.compact_songs_table: "stored_songs",
     storage.versioned_runs: "versioned_runs",
     storage.run_diff: "run_diff",
+    updates.users_incremental_load: "users",
+    updates.time_incremental_load: "time",
     updates.songplays_partition_refresh: "refreshed_months",
     updates.users_upsert: "users_upsert",
     updates.catalog_upsert: "catalog_upsert",
@@ -90,6 +92,7 @@ WITH_UNIQUE_IDS = {
     storage.songplays_table: "stored_facts",
     storage.read_stored_month: "facts_of_one_month",
     updates.songplays_incremental_load: "facts_with_file_date",
+    updates.songplays_merged_loads: "facts_with_file_date",
     updates.songplays_backfill: "recovered_facts",
 }
 
