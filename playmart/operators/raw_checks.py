@@ -14,6 +14,7 @@ from playmart.sources.json_records import (
     BLANK,
     MALFORMED,
     OVERSIZED,
+    UNDECLARED,
     WRONG_TYPE,
     parse_catalog,
     parse_events,
@@ -81,7 +82,7 @@ def schema_drift(texts: DataFrame, declared: Mapping[str, DataType]) -> DataFram
         .groupBy("field", F.col("type").alias("found_type"))
         .agg(F.count("*").alias("records"), F.min("file_path").alias("first_file"))
         .withColumn("declared_type", declared_types[F.col("field")])
-        .withColumn("problem", F.when(expected.isNull(), "undeclared").when(~fits, WRONG_TYPE))
+        .withColumn("problem", F.when(expected.isNull(), UNDECLARED).when(~fits, WRONG_TYPE))
         .where(none_null("found_type", "problem"))
         .select("field", "declared_type", "found_type", "problem", "records", "first_file")
     )

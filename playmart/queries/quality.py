@@ -7,7 +7,12 @@ from playmart.operators.facts import PLAY_KEY, SONG_TEXT
 from playmart.operators.joins import labelled_union
 from playmart.plans.intake import validate_inputs
 from playmart.session import scratch_folder
-from playmart.sources.json_records import CATALOG_FIELDS, EVENT_FIELDS, parse_catalog
+from playmart.sources.json_records import (
+    CATALOG_FIELDS,
+    EVENT_FIELDS,
+    parse_catalog,
+    rescued_values,
+)
 from playmart.sources.tables import (
     load_catalog,
     load_log,
@@ -55,6 +60,13 @@ def lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_checks.lost_events(load_log(spark, data_dir))
 
 
+def rescued_json_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value in the raw JSON that parsing leaves out, as it was written and with its place."""
+    log = rescued_values(load_log_lines(spark, data_dir), EVENT_FIELDS)
+    catalog = rescued_values(load_song_files(spark, data_dir), CATALOG_FIELDS)
+    return labelled_union("dataset", {"log": log, "catalog": catalog}).drop("raw_json")
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types in the raw JSON that the declared schemas do not provide for."""
     catalog = raw_checks.schema_drift(load_song_files(spark, data_dir), CATALOG_FIELDS)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, VariantType
 
+from playmart.functions import json_text
 from playmart.functions.predicates import none_null
 from playmart.functions.text import is_blank
 from playmart.schemas import (
@@ -25,6 +26,9 @@ from playmart.schemas import (
 BLANK = "blank"
 MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
+# Why else a value can be missing from the parsed record.
+UNDECLARED = "undeclared"
+OVERRIDDEN = "overridden"
 
 # Types of JSON values that no column type is named for.
 EMPTY_STRING = "empty string"
@@ -39,8 +43,6 @@ EVENT_FIELDS = {
 _PRINTED_DOUBLE = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
 # How the parser prints -0 and numbers beyond the range of a double.
 _PRINTED_EXTREMES = ("0", '"Infinity"', '"-Infinity"')
-# A text with objects or arrays nested deeper than this keeps the parser's spelling.
-_DEEPEST_NESTING = 32
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -91,21 +93,6 @@ def _with_record(texts: DataFrame, record_type: DataType) -> DataFrame:
     )
 
 
-def _as_written(json_name: str) -> str:
-    """SQL for the source text of a sound object's last top-level ``json_name``, unless a string."""
-    string, bare, nested = r'"(?:[^"\\]++|\\.)*+"', r'[^\s,"\[\]{}]++', "(?!)"
-    for _ in range(_DEEPEST_NESTING):
-        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{string}|{nested})*+[\]}}]'
-    wanted = rf'"{json_name}"\s*:\s*((?:{bare}|{nested})?+)(?:{string})?'
-    other = rf"{string}\s*:\s*(?:{string}|{bare}|{nested})"
-    member_by_member = rf"^\s*\{{(?:\s*(?:{wanted}|{other})\s*[,}}])*+\s*$"
-    # Where nothing is nested, a plain search for the key is safe and much faster.
-    searched = rf'(?s)^.*[{{,]\s*"{json_name}"\s*:\s*((?:{bare})?)'
-    return f"""IF(locate('{{', raw_json, 2) = 0 AND NOT contains(raw_json, '['),
-        regexp_extract(raw_json, r'{searched}', 1),
-        regexp_extract(raw_json, r'{member_by_member}', 1))"""
-
-
 def _value(json_name: str, data_type: DataType) -> Column:
     """A field of ``record``.
 
@@ -119,7 +106,8 @@ def _value(json_name: str, data_type: DataType) -> Column:
         OR {value} IN {_PRINTED_EXTREMES}
         OR octet_length({value}) < 32 AND contains({value}, '.')
             AND {value} RLIKE r'{_PRINTED_DOUBLE}'"""
-    repaired = f"filter(array({_as_written(json_name)}, {value}), text -> text <> '')[0]"
+    as_written = json_text.bare_value("raw_json", json_name)
+    repaired = f"filter(array({as_written}, {value}), text -> text <> '')[0]"
     return F.expr(f"IF({may_be_respelled}, {repaired}, {value})")
 
 
@@ -141,6 +129,36 @@ def parse_events(texts: DataFrame) -> DataFrame:
     return _parse(texts, EVENT_SCHEMA.names, EVENT_FIELDS)
 
 
+def rescued_values(texts: DataFrame, fields: Mapping[str, DataType]) -> DataFrame:
+    """One row per value that parsing an object with the declared ``fields`` leaves out.
+
+    It has the decoded ``field``, the ``json_text`` as it was written, and the ``reason``: the field
+    is ``undeclared``, is ``overridden`` by a later one of that name, or has the ``wrong_type``.
+    Nulls are no loss. With these rows a column can be added later without the raw files.
+    """
+    field, members = F.col("member.field"), F.col("members")
+    is_parsed = F.map_from_arrays(
+        F.lit(list(fields)), F.array(*(F.col("record")[name].isNotNull() for name in fields))
+    )
+    later_fields = F.slice(members["field"], F.col("place") + 2, F.size(members))
+    reason = (
+        F.when(~field.isin(list(fields)), UNDECLARED)
+        .when(F.array_contains(later_fields, field), OVERRIDDEN)
+        .when(~is_parsed[field], WRONG_TYPE)
+    )
+    # Only the few texts that can have lost something are scanned.
+    keys = F.json_object_keys("raw_json")
+    has_extras = F.size(keys) > F.size(F.array_intersect(keys, F.lit(list(fields))))
+    return (
+        _with_record(texts, schema_of(**fields))
+        .where(none_null("record") & (none_null("fault") | has_extras))
+        .withColumn("members", F.expr(json_text.members("raw_json")))
+        .select("*", F.posexplode_outer(members).alias("place", "member"))
+        .select(*texts.columns, "member.*", reason.alias("reason"))
+        .where(none_null("reason") & (F.col("json_text") != "null"))
+    )
+
+
 def _json_type(value: Column) -> Column:
     kind = F.schema_of_variant(value)
     string_type = F.when(value.cast("string") == "", EMPTY_STRING).otherwise("string")

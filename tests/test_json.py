@@ -1,14 +1,26 @@
 """Parsing JSON text and reading JSON files. The broken records are made up for the tests."""
 
 import json
+import random
+from collections import Counter
+from contextlib import suppress
 
 import pytest
 from pyspark.errors import PySparkException
 
+from playmart.functions import json_text
+from playmart.queries import quality
 from playmart.schemas import STRING
 from playmart.sources import json_files
-from playmart.sources.json_records import EVENT_FIELDS, infer_fields, parse_catalog, parse_events
-from tests.support import rows_of, table_of, write_files
+from playmart.sources.json_records import (
+    CATALOG_FIELDS,
+    EVENT_FIELDS,
+    infer_fields,
+    parse_catalog,
+    parse_events,
+    rescued_values,
+)
+from tests.support import input_rows, rows_of, table_of, write_files
 
 
 def texts(spark, *raw):
@@ -86,6 +98,77 @@ def test_every_text_field_keeps_the_spelling_of_its_own_top_level_value(spark, s
     assert tuple(row) == (spelling,) * len(names)
 
 
+def test_escaped_keys_and_deep_nesting_change_no_spelling(spark):
+    deep = '[{"song": 2.50, "x": ' * 400 + '"]}\\\\"' + "}]" * 400
+    expected = {
+        '{"so\\u006eg":1.50}': "1.50",
+        '{"song":2.50,"\\u0073ong" : 1.50 }': "1.50",
+        '{"song":2.50,"so\\u006Eg":"1.5"}': "1.5",
+        '{"song":1.50,"so\\\\u006eg":2.50}': "1.50",
+        f'{{"x":{"[" * 33}{"]" * 33},"song":1.50}}': "1.50",
+        f'{{"é😀":{deep},"song":1.50,"y":{deep}}}': "1.50",
+        f'\n {{"song":\n{deep}\n}}\n': deep,
+    }
+    parsed = parse_events(texts(spark, *expected))
+    assert dict(parsed.select("raw_json", "song").collect()) == expected
+    assert parse_catalog(texts(spark, '{"artist\\u005fid":1e3}')).first().artist_id == "1e3"
+
+
+def test_the_member_scan_gives_back_what_an_object_was_put_together_from(spark):
+    draw = random.Random(8)
+
+    def gap() -> str:
+        return draw.choice(["", "", " ", "\t\r\n "])
+
+    def string() -> str:
+        text = "".join(draw.choices('ab"\\/{}[],: é😀\n\u2028', k=draw.randrange(5)))
+        return json.dumps(text, ensure_ascii=draw.random() < 0.5)
+
+    def pairs(depth: int) -> list[tuple[str, str]]:
+        return [(string(), value(depth - 1)) for _ in range(draw.randrange(4))]
+
+    def spelled(members: list[tuple[str, str]]) -> str:
+        inner = ",".join(f"{gap()}{key}{gap()}:{gap()}{text}{gap()}" for key, text in members)
+        return f"{{{inner or gap()}}}"
+
+    def value(depth: int) -> str:
+        if not depth or draw.random() < 0.5:
+            return draw.choice([string(), "1.50", "-0", "1E+3", "true", "null"])
+        inner = pairs(depth)
+        return draw.choice([spelled(inner), f"[{gap()}{','.join(text for _, text in inner)}]"])
+
+    objects = {gap() + spelled(members) + gap(): members for members in map(pairs, [4] * 400)}
+    scanned = texts(spark, *objects).selectExpr("raw_json", json_text.members("raw_json"))
+    for raw, found in scanned.collect():
+        assert found == [(json.loads(key), text) for key, text in objects[raw]], raw
+
+
+def test_values_that_parsing_leaves_out_are_rescued_as_written(spark):
+    raw = '{"ts":1, "a\\u0062": {"k": [1.50]}, "ts":2, "length":"long", "song":1.50, "gone":null}'
+    rescued = rescued_values(texts(spark, raw, '{"ts":5}', '{"extra":1', "{}", ""), EVENT_FIELDS)
+    assert rows_of(rescued.drop("raw_json")) == [
+        ("ab", '{"k": [1.50]}', "undeclared"),
+        ("length", '"long"', "wrong_type"),
+        ("ts", "1", "overridden"),
+    ]
+
+
+def test_rescued_values_equal_those_that_a_plain_parser_finds(spark, any_dir):
+    fitting, expected = {"bigint": (int,), "double": (int, float)}, Counter()
+    for table, fields in (("log_lines", EVENT_FIELDS), ("song_files", CATALOG_FIELDS)):
+        for row in input_rows(any_dir, table):
+            with suppress(ValueError, AttributeError):
+                for name, value in json.loads(row["raw_json"]).items():
+                    fits = fitting.get(fields[name].simpleString()) if name in fields else ()
+                    if value is not None and fits is not None and type(value) not in fits:
+                        place = row["file_path"], row.get("line_no"), name
+                        expected[*place, "wrong_type" if fits else "undeclared", repr(value)] += 1
+    assert expected == Counter(
+        (row.file_path, row.line_no, row.field, row.reason, repr(json.loads(row.json_text)))
+        for row in quality.rescued_json_values(spark, any_dir).collect()
+    )
+
+
 def test_text_that_only_looks_like_another_value_is_unescaped(spark):
     [row] = parse_events(texts(spark, '{"song":"[\\u00e9]","artist":"1.5"}')).collect()
     assert (row.song, row.artist) == ("[é]", "1.5")
