@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.literals import struct_array
 from playmart.functions.names import spare_name
+from playmart.functions.predicates import none_null
 from playmart.session import one_row, shuffle_tasks
 
 # The part of the rows that is counted to find hot keys. It sets a join's balance, not its result.
@@ -17,6 +18,11 @@ HOT_KEY_SAMPLE = 0.01
 PIECES_PER_TASK = 8
 # How many left rows of a many-to-many group meet its right rows in one task.
 TILE_ROWS = 256
+# A broadcast join is left to its scan's tasks unless a key multiplies its rows by this much.
+BROADCAST_FAN_OUT = 32
+
+# The hash of each key that is to be split, and its number of pieces.
+HotKeys = list[tuple[int, int]]
 
 
 def each_below(count: Column) -> Column:
@@ -40,75 +46,106 @@ def lookup_join(
     return left.join(right, [key_hash, *keys], how).drop(key_hash)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """True if Spark's estimate of the table's size is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= limit
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
-    """The hash and number of pieces of each key that has more rows than an average task.
+def _above_average(sizes: DataFrame) -> HotKeys:
+    """Each non-null ``key`` whose summed ``size`` is more than an average task's.
 
     There are fewer such keys than tasks, which bounds what is collected and broadcast.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
-    sample = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    # The rollup adds the total, under a null key.
-    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(tasks + 1).collect())
-    per_task = largest.pop(None, 0) / tasks
+    tasks = shuffle_tasks(sizes.sparkSession)
+    # The rollup adds the total, which is the largest. One more row is for the null key.
+    totals = sizes.rollup("key").agg(F.sum("size").alias("size"))
+    largest = totals.orderBy(F.desc("size")).limit(tasks + 2).collect()
+    per_task = max((size for _, size in largest), default=0) / tasks
     return [
-        (key, math.ceil(PIECES_PER_TASK * count / per_task))
-        for key, count in largest.items()
-        if count > per_task
+        (key, math.ceil(PIECES_PER_TASK * size / per_task))
+        for key, size in largest
+        if key is not None and size > per_task
     ]
 
 
+def _hot_keys(rows: DataFrame, key_hash: Column) -> HotKeys:
+    """The keys that have more rows than an average task, as found in a sample."""
+    sample = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    return _above_average(sample.withColumn("size", F.lit(1)))
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, key_hash: Column, hot_keys: HotKeys, spread: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``: ``rows`` dealt into pieces, and ``lookup`` copied to each."""
+    constants = struct_array(hot_keys, _hash="long", _pieces="int")
+    hot = F.broadcast(one_row(rows.sparkSession).select(F.inline(constants)))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hash", key_hash).join(hot, "_hash", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    return salted(rows, F.pmod(spread, pieces).cast("int")), salted(lookup, each_below(pieces))
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """A ``lookup_join`` that splits hot keys itself, for ``rows`` that are cheap to scan twice.
 
     Adaptive execution goes by compressed bytes, in which a mass of near-identical rows looks
     small. So unless ``lookup`` will be broadcast, the keys of a sample are counted at once. The
     rows of a hot key are then dealt into pieces, and its rows in ``lookup`` go to every piece.
+    For costly ``rows``, name the ``source`` that they are a part of, to be sampled instead.
     """
     key_hash = F.xxhash64(*keys)
-    hot_keys = [] if _fits_broadcast(lookup) else _hot_keys(rows, key_hash)
+    hot_keys = [] if fits_broadcast(lookup) else _hot_keys(source or rows, key_hash)
     if not hot_keys:
         return lookup_join(rows, lookup, keys, how)
-    constants = struct_array(hot_keys, _hash="long", _pieces="int")
-    hot = F.broadcast(one_row(rows.sparkSession).select(F.inline(constants)))
-    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt, copied = _salted(rows, lookup, key_hash, hot_keys, F.spark_partition_id())
+    return lookup_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hash", key_hash).join(hot, "_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
 
-    dealt = salted(rows, F.spark_partition_id() % pieces)
-    copied = salted(lookup, each_below(pieces))
-    return lookup_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+def join_sizes(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` of an inner join, with its ``rows``, ``lookup_rows`` and ``joined_rows``."""
+    left, right = (
+        side.groupBy(key).agg(F.count("*").alias(name))
+        for side, name in ((rows, "rows"), (lookup, "lookup_rows"))
+    )
+    return left.join(right, key).withColumn("joined_rows", F.col("rows") * F.col("lookup_rows"))
 
 
-def fanned_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """An inner ``lookup_join`` that shares the output of much repeated keys between all tasks.
+def heavy_keys(rows: DataFrame, lookup: DataFrame, key: str) -> HotKeys:
+    """The keys that give more joined rows than an average task, as found by counting both sides."""
+    sizes = join_sizes(rows, lookup, key)
+    least_fan_out = BROADCAST_FAN_OUT if fits_broadcast(lookup) else 1
+    candidate = F.when(F.col("lookup_rows") >= least_fan_out, F.xxhash64(key))
+    return _above_average(sizes.select(candidate.alias("key"), F.col("joined_rows").alias("size")))
+
+
+def fanned_join(
+    rows: DataFrame, lookup: DataFrame, key: str, heavy: HotKeys | None = None
+) -> DataFrame:
+    """An inner ``lookup_join`` that shares the output of its ``heavy_keys`` between the tasks.
 
-    A key with many rows in ``lookup`` is large in output, which adaptive execution does not see.
-    The most repeated keys, at most one per task, are counted at once. Their ``rows`` are dealt
-    evenly into pieces, and their rows in ``lookup`` go to every piece.
+    A key's output is its rows times its rows in ``lookup``. Adaptive execution sees only the input,
+    in which neither need stand out. The keys are counted at once, unless they are given.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
-    repeated = lookup.dropna(subset=key).groupBy(key).count().where(F.col("count") > TILE_ROWS)
-    keys = [row[0] for row in repeated.orderBy(F.desc("count")).limit(tasks).collect()]
-    if not keys:
+    heavy = heavy_keys(rows, lookup, key) if heavy is None else heavy
+    if not heavy:
         return lookup_join(rows, lookup, [key])
-    fans_out, pieces = F.col(key).isin(keys), F.lit(PIECES_PER_TASK * tasks)
-    piece = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces)
+    spread = F.xxhash64(*rows.columns, F.spark_partition_id())
+    dealt, copied = _salted(rows.where(none_null(key)), lookup, F.xxhash64(key), heavy, spread)
     # A fixed number of tasks, which adaptive execution does not merge for being small.
-    dealt = rows.where(fans_out).withColumn("_piece", piece).repartition(tasks, key, "_piece")
-    copied = lookup.where(fans_out).withColumn("_piece", each_below(pieces.cast("long")))
-    others = lookup_join(rows.where(~fans_out), lookup.where(~fans_out), [key])
-    return others.unionByName(dealt.join(copied, [key, "_piece"]).drop("_piece"))
+    dealt = dealt.repartition(shuffle_tasks(rows.sparkSession), key, "_salt")
+    return dealt.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def tiled_join(

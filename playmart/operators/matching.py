@@ -25,7 +25,7 @@ def unmatched_with_reason(plays: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.isnull("_known"), "unknown_artist")
         .otherwise("unknown_title")
     )
-    lost = lookup_join(unmatched(plays, catalog), artists, ["artist"], "left")
+    lost = salted_join(unmatched(plays, catalog), artists, ["artist"], "left", source=plays)
     return lost.select(*plays.columns, reason.alias("reason"))
 
 

@@ -1,6 +1,7 @@
 """The star as a whole: building it, joining it, counting it and querying it in SQL."""
 
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +10,27 @@ from playmart.functions.aggregates import total
 from playmart.functions.predicates import none_null
 from playmart.functions.timeparts import SECOND_MS, clock_text, instant, is_datable, wall_clock
 from playmart.operators import dimensions, facts
-from playmart.operators.joins import fanned_join, labelled_union, lookup_join, union_all
+from playmart.operators.joins import (
+    fanned_join,
+    heavy_keys,
+    join_sizes,
+    labelled_union,
+    lookup_join,
+    union_all,
+)
 from playmart.operators.sequences import top_per_group
-from playmart.session import materialize
+from playmart.session import materialize, run_together
 
 REPORT_ROWS = 20
 REPORT_COLUMNS = ("songplay_id", "user_id", "song_id", "last_name", "start_time", "name", "title")
 _FACT_ORDER = ("start_time", "user_id", "song_id")
 _JOIN_KEYS = (*_FACT_ORDER, "artist_id")
+# The dimensions that add to the report, each with its key and its column.
+_REPORTED = (
+    ("songs", "song_id", "title"),
+    ("users", "user_id", "last_name"),
+    ("artists", "artist_id", "name"),
+)
 
 
 @dataclass(frozen=True)
@@ -184,12 +198,28 @@ def star_join(star: Star, exact_time: bool = True) -> DataFrame:
     Artists, which multiply the rows most, come last.
     """
     rows = _identified(_joinable(star.songplays, exact_time))
-    rows = join_songs(rows, star.songs, "title")
-    rows = join_users(rows, star.users, "last_name")
-    rows = join_artists(rows, star.artists, "name")
+    lookups = {key: star.tables()[name].select(key, column) for name, key, column in _REPORTED}
+    # Heavy keys are found on the facts themselves, so that no join is run just to be counted.
+    searches = [partial(heavy_keys, rows, lookup, key) for key, lookup in lookups.items()]
+    for (key, lookup), heavy in zip(lookups.items(), run_together(rows.sparkSession, searches)):
+        rows = fanned_join(rows, lookup, key, heavy)
     return rows.select(*REPORT_COLUMNS)
 
 
+def heaviest_keys(star: Star, size: int = 10) -> DataFrame:
+    """For each dimension, the ``size`` keys that give the most rows in its join with the facts.
+
+    Each has its ``facts``, its ``dimension_rows``, and their product as ``joined_rows``.
+    """
+    sizes = {
+        name: join_sizes(star.songplays, star.tables()[name], key).withColumnRenamed(key, "key")
+        for name, key, _ in _REPORTED
+    }
+    order = [F.desc("joined_rows"), "key"]
+    heaviest = top_per_group(labelled_union("dimension", sizes), ["dimension"], order, size)
+    return heaviest.withColumnsRenamed({"rows": "facts", "lookup_rows": "dimension_rows"})
+
+
 def earliest_facts(songplays: DataFrame, size: int = REPORT_ROWS) -> DataFrame:
     """The first ``size`` facts by start, user and song, nulls first."""
     return songplays.orderBy(*_FACT_ORDER).limit(size)

@@ -36,6 +36,11 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.star_join(_star(spark, data_dir))
 
 
+def heaviest_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten keys of each dimension that give the most rows when the facts are joined to it."""
+    return star.heaviest_keys(_star(spark, data_dir))
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check that ends a run: the row counts of the five tables and of the report."""
     return star.summary(_star(spark, data_dir))

@@ -9,7 +9,7 @@ from playmart.functions.predicates import none_null
 from playmart.functions.timeparts import DAY_MS, instant, period
 from playmart.operators import facts
 from playmart.operators.facts import SONG_TEXT
-from playmart.operators.joins import lookup_join, union_all
+from playmart.operators.joins import salted_join, union_all
 from playmart.schemas import BIGINT, STRING, TIMESTAMP, Layout, schema_of
 from playmart.session import run_together
 from playmart.store.appended import AppendTable
@@ -55,7 +55,7 @@ class LateCatalogMatch(StreamJob):
         reaching_back = deliveries.withColumn("span", F.explode(F.array(F.col("span") - 1, "span")))
         deadline = instant(F.col("ts") + self.wait_ms)
         return (
-            lookup_join(plays, reaching_back, _KEY.names)
+            salted_join(plays, reaching_back, _KEY.names)
             .withColumn("start_time", instant("ts"))
             .where(F.col("delivered_at").between(F.col("start_time"), deadline))
         )

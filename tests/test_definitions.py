@@ -28,6 +28,7 @@ DEFINED = {
     tables.sort_users: "users",
     tables.sort_time: "time",
     tables.sort_songplays: "facts",
+    reports.heaviest_join_keys: "heaviest_join_keys",
     reports.run_summary: "run_summary",
     reports.table_counts: "table_counts",
     reports.count_table: "fact_count",
