@@ -19,7 +19,8 @@ from playmart.functions.timeparts import (
     utc_year_month,
     wall_clock,
 )
-from playmart.operators.joins import lookup_join, salted_join
+from playmart.operators.bloom import may_match
+from playmart.operators.joins import fits_broadcast, lookup_join, salted_join
 from playmart.operators.sequences import with_row_index
 
 SONG_TEXT = ("artist", "song")
@@ -76,9 +77,21 @@ def keyed_by_text(catalog: DataFrame, *columns: Column | str) -> DataFrame:
     return catalog.select(*key, *columns)
 
 
+def matchable(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All plays that match the catalog and few others, found by a Bloom filter in their scan."""
+    return may_match(plays, keyed_by_text(catalog), SONG_TEXT)
+
+
+def _join_records(plays: DataFrame, catalog: DataFrame, records: DataFrame) -> DataFrame:
+    """Join ``records`` of the catalog. If that takes a shuffle, unmatched plays stay out of it."""
+    if fits_broadcast(records):
+        return lookup_join(plays, records, SONG_TEXT)
+    return salted_join(matchable(plays, catalog), records, SONG_TEXT, source=plays)
+
+
 def match(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``song_id`` and ``artist_id``, once for every catalog record that a play matches."""
-    return salted_join(plays, keyed_by_text(catalog, "song_id", "artist_id"), SONG_TEXT)
+    return _join_records(plays, catalog, keyed_by_text(catalog, "song_id", "artist_id"))
 
 
 def unmatched(plays: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -122,7 +135,7 @@ def weighted_facts(
     Records that agree in those columns are counted instead of joined one by one, so copies in
     the catalog cannot multiply the rows of a report.
     """
-    return salted_join(plays, counted_records(catalog, *catalog_columns), SONG_TEXT)
+    return _join_records(plays, catalog, counted_records(catalog, *catalog_columns))
 
 
 def counted_facts(

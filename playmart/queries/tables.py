@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators import dimensions, facts
+from playmart.operators.joins import salted_join
 from playmart.operators.sequences import sort_across_tasks
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Layout
 from playmart.sources.tables import load_catalog, load_deliveries, load_log, load_plays
@@ -24,6 +25,15 @@ def join_plays_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.match(plays, load_catalog(spark, data_dir))
 
 
+def songplays_prefiltered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts by the plan for a huge catalog: a Bloom filter of its keys, then a shuffle."""
+    catalog = load_catalog(spark, data_dir)
+    likely = facts.matchable(load_plays(spark, data_dir), catalog)
+    records = facts.keyed_by_text(catalog, "song_id", "artist_id")
+    matches = salted_join(likely, records.hint("merge"), facts.SONG_TEXT)
+    return facts.as_facts(matches).select(*facts.FACT_COLUMNS)
+
+
 def songs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs dimension: one row per catalog record."""
     return dimensions.songs(load_catalog(spark, data_dir))

@@ -15,6 +15,7 @@ DEFINED = {
     tables.filter_plays: "plays",
     tables.plays_with_time: "plays_with_time",
     tables.join_plays_catalog: "matched_plays",
+    tables.songplays_prefiltered: "facts",
     tables.songs_table: "songs",
     tables.artists_table: "artists",
     tables.time_table_local_zone: "time_in_new_york",

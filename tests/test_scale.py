@@ -10,8 +10,10 @@ from playmart.analytics import usage
 from playmart.cli import named_queries
 from playmart.folders import Folder
 from playmart.operators import facts, sequences, star
+from playmart.operators.bloom import may_match
 from playmart.operators.joins import lookup_join, salted_join
-from playmart.queries import audience, music, tables
+from playmart.operators.matching import unmatched_with_reason
+from playmart.queries import audience, music, quality, tables
 from playmart.schemas import SONGPLAYS
 from playmart.session import settings
 from playmart.sources import json_files
@@ -166,6 +168,78 @@ def test_the_output_of_a_repeated_key_is_shared_between_tasks(spark, plays, reco
         assert largest_task(joined) < rows / 3
 
 
+@pytest.mark.parametrize("as_if", [AS_IF_LARGE, {}], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("hot_facts", [2400, 150], ids=["most facts", "hot on neither side"])
+def test_a_key_is_split_by_its_facts_times_its_dimension_rows(spark, as_if, hot_facts):
+    def side(rows: int, hot_rows: int, name: str):
+        key = F.when(F.col("id") < hot_rows, -1).otherwise(F.col("id")).cast("string")
+        return spark.range(rows, numPartitions=1).select(key, "id").toDF("user_id", name)
+
+    songplays, users = side(3000, hot_facts, "songplay_id"), side(4000, 200, "last_name")
+    with settings(spark, as_if):
+        joined = star.join_users(songplays, users, "last_name")
+        assert joined.exceptAll(songplays.join(users, "user_id")).isEmpty()
+        assert joined.count() == hot_facts * 200 + 3000 - max(hot_facts, 200)
+        assert largest_task(joined) < hot_facts * 200 / 3
+
+
+def shuffled_rows(rows) -> int:
+    """The most rows that any one shuffle of the plan wrote."""
+
+    def written(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = [size for at in range(children.size()) for size in written(children.apply(at))]
+        return [metric.get().value(), *below] if metric.isDefined() else below
+
+    executed_plan(rows)
+    return max(written(rows._jdf.queryExecution().executedPlan()))
+
+
+def songs_and_plays(spark):
+    """A catalog that knows the songs of two plays in five."""
+    title = F.col("id").cast("string")
+    names = ("artist_name", "title", "song_id", "artist_id")
+    catalog = spark.range(ROWS).where("id % 5 < 2").withColumns(dict.fromkeys(names, title))
+    return catalog, spark.range(ROWS).withColumns(dict.fromkeys(facts.SONG_TEXT, title))
+
+
+def test_unmatched_plays_stay_out_of_the_shuffle(spark):
+    catalog, plays = songs_and_plays(spark)
+    records = facts.keyed_by_text(catalog, "song_id", "artist_id")
+    with settings(spark, AS_IF_LARGE):
+        plain, filtered = plays.join(records, list(facts.SONG_TEXT)), facts.match(plays, catalog)
+        assert shuffled_rows(plain) == ROWS
+        assert 0.4 * ROWS <= shuffled_rows(filtered) < 0.41 * ROWS
+        assert_same(filtered, plain)
+
+
+@pytest.mark.parametrize("blocks, passing", [(300, (0.4, 0.5)), (150, (1, 1))])
+def test_a_filter_at_its_size_limit_lets_more_through_and_loses_none(spark, blocks, passing):
+    catalog, plays = songs_and_plays(spark)
+    kept = may_match(plays, facts.keyed_by_text(catalog), facts.SONG_TEXT, blocks)
+    rows, matched = kept.agg(F.count("*"), F.count_if(F.col("id") % 5 < 2)).first()
+    assert matched == 0.4 * ROWS and passing[0] <= rows / ROWS <= passing[1]
+
+
+@pytest.mark.parametrize("query", [tables.join_plays_catalog, quality.unmatched_plays])
+def test_the_plans_for_a_huge_catalog_give_the_same_odd_rows(spark, odd_dir, query):
+    expected = query(spark, odd_dir).toArrow()
+    with settings(spark, AS_IF_LARGE):
+        assert_same(query(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("artist", [None, "0"])
+def test_the_unmatched_plays_of_one_artist_are_shared_between_tasks(spark, skewed, artist):
+    name = F.when(F.col("key") != "0", F.col("key")).otherwise(artist)
+    plays = skewed.select(name.alias("artist"), F.col("text").alias("song"))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(unmatched_with_reason(plays, songs_and_plays(spark)[0])) < ROWS / 3
+
+
 def test_scratch_tables_go_with_their_block_unless_kept(spark, skewed):
     with session.Scratch(spark) as scratch:
         passing, kept = scratch.store(skewed), scratch.keep(scratch.store(skewed))
