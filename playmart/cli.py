@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 import playmart
 from playmart.operators.star import REPORT_COLUMNS, REPORT_ROWS, row_counts
+from playmart.plans import publishing
 from playmart.plans.compaction import compact_songs
-from playmart.plans.rebuild import parsed_catalog, rebuild
+from playmart.plans.parsed_inputs import parsed_catalog
+from playmart.plans.rebuild import LostRows, rebuild
 from playmart.queries import audience, estimates, music, quality, reports, storage, tables, updates
 from playmart.session import materialize, session_builder
 from playmart.sources.json_files import OnCorrupt, stream_log
@@ -96,9 +98,24 @@ def _compact(options: argparse.Namespace) -> None:
     print(f"the old files are now at {compact_songs(_stored_run(options))}")
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Audit a run's stored files, and serve it to readers if all five tables are in order."""
+    run = _stored_run(options)
+    audits = publishing.publish(run)
+    publishing.outcome(run, audits).show(truncate=False)
+    if any(each.verdict != publishing.OK for each in audits):
+        raise SystemExit(f"run {run.run_id} failed its audit")
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Run SQL over songs, artists, users, time and songplays of a stored run."""
-    _deliver(_stored_run(options).star().sql(options.statement), options)
+    if not options.published:
+        run = _stored_run(options)
+    elif options.run_id:
+        raise SystemExit("--published chooses the run itself; leave out --run-id")
+    elif not (run := publishing.served_run(_session(), options.root)):
+        raise SystemExit(f"no published run under {options.root}")
+    _deliver(run.star().sql(options.statement), options)
 
 
 def _queries(_: argparse.Namespace) -> None:
@@ -151,9 +168,11 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_root(add("runs", _runs), with_run=False)
     _add_root(add("compact", _compact))
+    _add_root(add("publish", _publish))
 
     command = add("sql", _sql)
     command.add_argument("statement")
+    command.add_argument("--published", action="store_true", help="use the newest published run")
     _add_root(command)
     _add_result(command)
 
@@ -172,5 +191,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("playmart").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (AnalysisException, FileNotFoundError) as mistake:
+    except (AnalysisException, FileNotFoundError, LostRows) as mistake:
         raise SystemExit(f"playmart: {mistake}") from mistake

@@ -4,7 +4,7 @@ import uuid
 
 from playmart.folders import Folder
 from playmart.schemas import COMPACT_SONGS, SONGS
-from playmart.store.parquet import read_table, write_table
+from playmart.store.parquet import SUCCESS_FILE, read_table, write_table
 from playmart.store.runs import Run
 
 
@@ -13,6 +13,8 @@ def compact_songs(run: Run) -> str:
 
     That happens only once the new table is seen to hold as many rows. The old one is not
     deleted: it is moved aside, and its new path is returned. ``Run.read`` reads either layout.
+    Neither folder counts as finished while it moves, so a move that stops halfway is never read
+    as the table, and a resumed rebuild writes it again.
     """
     spark, path, attempt = run.spark, run.path(SONGS), uuid.uuid4().hex
     table = Folder(spark, path)
@@ -25,7 +27,13 @@ def compact_songs(run: Run) -> str:
     if found != expected:
         raise RuntimeError(f"{draft.path} holds {found} rows, not {expected}; {path} is unchanged")
 
+    built = run.built_rows(SONGS)
+    for folder in (draft, table):
+        (folder / SUCCESS_FILE).rename(folder / "_MOVED")
     table.rename(retired)
     draft.rename(table)
+    if built is not None:
+        run.note_built(SONGS, built)
+    table.write(SUCCESS_FILE)
     spark.catalog.refreshByPath(path)
     return retired.path

@@ -45,13 +45,17 @@ def refresh_months(
     gains = facts.counted_facts(arrived, catalog, utc_year_month("ts"))
     months = {tuple(row) for row in gains.select("year", "month").distinct().collect()}
     if months:
-        write_table(
+        stored = run.read(SONGPLAYS)
+        counts = stored.groupBy("year", "month").count().collect()
+        untouched = sum(rows for year, month, rows in counts if (year, month) not in months)
+        written = write_table(
             facts.songplays(all_plays.where(in_months("ts", months)), catalog),
             SONGPLAYS,
             run.path(SONGPLAYS),
             existing="replace_partitions",
-            first_id=first_unused_id(run.read(SONGPLAYS), SONGPLAYS),
+            first_id=first_unused_id(stored, SONGPLAYS),
         )
+        run.note_built(SONGPLAYS, untouched + written)
     return months
 
 

@@ -8,35 +8,45 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from playmart.operators import dimensions, facts, star
+from playmart.plans.parsed_inputs import Source, parsed_inputs
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_LAYOUTS, TIME, USERS, Layout
-from playmart.session import Scratch, cached, run_together
-from playmart.sources.json_files import OnCorrupt, read_catalog, read_log
+from playmart.session import run_together
+from playmart.sources.json_files import OnCorrupt
 from playmart.store.runs import Run, new_run_id
 
 logger = logging.getLogger(__name__)
 
+_CATALOG_TABLES = (SONGS, ARTISTS)
 _LOG_TABLES = (USERS, TIME, SONGPLAYS)
 
 
+class LostRows(RuntimeError):
+    """A stored table does not hold as many rows as were written to it."""
+
+
 @dataclass(frozen=True)
 class Rebuild:
-    """The stored star, the tables just written, all five row counts and who played what first."""
+    """The stored star, all five row counts and who played what first.
+
+    ``parsed`` names the inputs and ``written`` the tables that this attempt had to work on.
+    """
 
     run: Run
     stored: star.Star
+    parsed: list[str]
     written: list[str]
     row_counts: dict[str, int]
     report: list[Row]
 
 
-def _store(run: Run, tables: Sequence[Layout], plays: DataFrame | None, catalog: DataFrame) -> None:
-    """Build and write ``tables`` side by side."""
+def _store(run: Run, tables: Sequence[Layout], plays: Source | None, catalog: Source) -> list[str]:
+    """Build and write ``tables`` side by side, each as soon as its own sources are ready."""
     builders = {
-        SONGS.name: lambda: dimensions.songs(catalog),
-        ARTISTS.name: lambda: dimensions.artists(catalog),
-        USERS.name: lambda: dimensions.users(plays),
-        TIME.name: lambda: dimensions.time(plays),
-        SONGPLAYS.name: lambda: facts.songplays(plays, catalog),
+        SONGS.name: lambda: dimensions.songs(catalog()),
+        ARTISTS.name: lambda: dimensions.artists(catalog()),
+        USERS.name: lambda: dimensions.users(plays()),
+        TIME.name: lambda: dimensions.time(plays()),
+        SONGPLAYS.name: lambda: facts.songplays(plays(), catalog()),
     }
 
     def write(table: Layout) -> None:
@@ -44,6 +54,14 @@ def _store(run: Run, tables: Sequence[Layout], plays: DataFrame | None, catalog:
         logger.info("stored %s", run.path(table))
 
     run_together(run.spark, [partial(write, table) for table in tables])
+    return [table.name for table in tables]
+
+
+def _pending(run: Run, resume: bool) -> list[Layout]:
+    def is_done(table: Layout) -> bool:
+        return run.has(table) and run.built_rows(table) is not None
+
+    return [table for table in STAR_LAYOUTS if not (resume and is_done(table))]
 
 
 def store_star(run: Run, plays: DataFrame, catalog: DataFrame, resume: bool = False) -> list[str]:
@@ -52,36 +70,21 @@ def store_star(run: Run, plays: DataFrame, catalog: DataFrame, resume: bool = Fa
     With ``resume``, the tables that an earlier attempt finished are left as they are, so the
     input must be the same as it was then.
     """
-    pending = [table for table in STAR_LAYOUTS if not (resume and run.has(table))]
-    _store(run, pending, plays, catalog)
-    return [table.name for table in pending]
-
-
-def parsed_catalog(spark: SparkSession, path: str, on_corrupt: OnCorrupt = "keep") -> DataFrame:
-    """What the star needs of the catalog, gathered from the many tiny tasks that read its files."""
-    records = read_catalog(spark, path, on_corrupt)
-    return records.drop("file_path", "corrupt_record", "num_songs").hint("rebalance")
-
-
-def parsed_plays(spark: SparkSession, path: str, on_corrupt: OnCorrupt = "keep") -> DataFrame:
-    """What the star needs of the log."""
-    return facts.plays(read_log(spark, path, on_corrupt)).select(*facts.STAR_PLAY_COLUMNS)
+    return _store(run, _pending(run, resume), lambda: plays, lambda: catalog)
 
 
 def load_catalog_files(run: Run, catalog_path: str, on_corrupt: OnCorrupt = "keep") -> None:
     """The catalog job: store ``songs`` and ``artists`` from the JSON catalog."""
-    with cached(parsed_catalog(run.spark, catalog_path, on_corrupt)) as catalog:
-        _store(run, [SONGS, ARTISTS], None, catalog)
+    with parsed_inputs(run, on_corrupt) as inputs:
+        _store(run, _CATALOG_TABLES, None, inputs.catalog(catalog_path))
 
 
 def load_log_files(
     run: Run, log_path: str, catalog_path: str, on_corrupt: OnCorrupt = "keep"
 ) -> None:
     """The activity job: store ``users``, ``time`` and ``songplays`` from the JSON files."""
-    catalog = read_catalog(run.spark, catalog_path, on_corrupt)
-    with Scratch(run.spark) as scratch:
-        plays = scratch.store(parsed_plays(run.spark, log_path, on_corrupt))
-        _store(run, _LOG_TABLES, plays, catalog)
+    with parsed_inputs(run, on_corrupt) as inputs:
+        _store(run, _LOG_TABLES, inputs.plays(log_path), inputs.catalog(catalog_path))
 
 
 def rebuild(
@@ -96,23 +99,21 @@ def rebuild(
 ) -> Rebuild:
     """Build the whole star from the JSON files under one run id, by default the start time.
 
-    Each input is parsed once; the plays wait on shared storage, where they outlive any executor.
-    The counts and the report come from the stored files, so they also prove the writes. To go on
-    with a rebuild that stopped, pass its ``run_id`` and ``resume``.
+    Each input is parsed once, into a table under the root. To go on with a rebuild that stopped,
+    pass its ``run_id`` and ``resume``: it then builds from those tables, and so parses nothing
+    again and ignores files that have landed since. The counts and the report come from the stored
+    files, and ``LostRows`` is raised if a count is not the one observed during the write.
     For a large catalog pass ``compact``, which spares the songs their folder per artist.
     """
     run = Run(spark, output_root, run_id or new_run_id(), compact)
-    with (
-        cached(parsed_catalog(spark, catalog_path, on_corrupt)) as catalog,
-        Scratch(spark) as scratch,
-    ):
-        plays = parsed_plays(spark, log_path, on_corrupt)
-        if not (resume and all(map(run.has, _LOG_TABLES))):
-            plays = scratch.store(plays)
-        written = store_star(run, plays, catalog, resume)
-    stored = run.star()
-    counts, report = run_together(
-        spark, [lambda: star.row_counts(stored).collect(), lambda: star.report(stored).collect()]
-    )
-    logger.info("run %s holds %s", run.run_id, dict(counts))
-    return Rebuild(run, stored, written, dict(counts), report)
+    with parsed_inputs(run, on_corrupt, resume) as inputs:
+        sources = inputs.plays(log_path), inputs.catalog(catalog_path)
+        written = _store(run, _pending(run, resume), *sources)
+        stored = run.star()
+        checks = [star.row_counts(stored).collect, lambda: star.report(stored).collect()]
+        counted, report = run_together(spark, checks)
+        counts, built = dict(counted), {table.name: run.built_rows(table) for table in STAR_LAYOUTS}
+        if counts != built:
+            raise LostRows(f"run {run.run_id} wrote {built}, but its files hold {counts}")
+    logger.info("run %s holds %s", run.run_id, counts)
+    return Rebuild(run, stored, sorted(inputs.parsed), written, counts, report)

@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -161,6 +162,21 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     return [action.result() for action in running]
 
 
+def run_once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that runs ``action`` for its first caller. All share the result or the error."""
+    outcome, claim = Future(), Lock()
+
+    def shared() -> Result:
+        if claim.acquire(blocking=False):
+            try:
+                outcome.set_result(action())
+            except BaseException as failure:
+                outcome.set_exception(failure)
+        return outcome.result()
+
+    return shared
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A row without columns, from which literals can be selected in a single task."""
     return spark.range(0, 1, numPartitions=1).drop("id")

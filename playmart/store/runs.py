@@ -1,6 +1,7 @@
 """Stored runs: the five star tables side by side under a root, named by a run id."""
 
 import re
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from playmart.folders import Folder, join_path
 from playmart.operators.star import Star
 from playmart.schemas import COMPACT_SONGS, SONGS, STAR_LAYOUTS, Layout
-from playmart.store.parquet import read_table, write_table
+from playmart.store.journal import Journal
+from playmart.store.parquet import is_finished, read_table, write_table
 
 # The names that consumers of the stored tables rely on.
 RUN_ID_FORMAT = "%Y-%m-%d-%H-%M-%S-%f"
@@ -45,11 +47,26 @@ class Run:
 
     def write(self, table: Layout, rows: DataFrame) -> None:
         layout = COMPACT_SONGS if self.compact and table == SONGS else table
-        write_table(rows, layout, self.path(table), existing="replace")
+        self.note_built(table, write_table(rows, layout, self.path(table), existing="replace"))
+
+    def _receipts(self, table: Layout) -> Journal:
+        return Journal(Folder(self.spark, join_path(self.path(table), "_built")))
+
+    def note_built(self, table: Layout, rows: int) -> None:
+        """Record how many rows the table is meant to hold from now on."""
+        self._receipts(table).add({"rows": rows, "write": uuid.uuid4().hex})
+
+    def built_rows(self, table: Layout) -> int | None:
+        """The rows that the table is meant to hold; none if its write stopped before saying so."""
+        return self._receipts(table).last().get("rows")
+
+    def writes(self) -> list[str | None]:
+        """For each of the five tables, a token that changes whenever it is written."""
+        return [self._receipts(table).last().get("write") for table in STAR_LAYOUTS]
 
     def has(self, table: Layout) -> bool:
         """True if the table was written to its end."""
-        return Folder(self.spark, join_path(self.path(table), "_SUCCESS")).exists()
+        return is_finished(self.spark, self.path(table))
 
     def read(self, table: Layout) -> DataFrame:
         """A finished table. What a stopped write left behind is refused, never read as data."""

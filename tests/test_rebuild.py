@@ -3,15 +3,19 @@
 import json
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from playmart import cli
+from playmart.folders import Folder
 from playmart.operators import star
 from playmart.plans import compaction
-from playmart.plans.rebuild import load_catalog_files, load_log_files, rebuild, store_star
+from playmart.plans.rebuild import LostRows, load_catalog_files, load_log_files, rebuild, store_star
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_LAYOUTS, TIME, USERS
+from playmart.sources import json_files
 from playmart.sources.tables import load_catalog, load_plays
 from playmart.store.runs import RUN_ID_FORMAT, Run, finished_runs
 from tests.support import (
@@ -21,6 +25,7 @@ from tests.support import (
     executed_plan,
     ms,
     rows_of,
+    stop_at,
     write_files,
 )
 
@@ -178,6 +183,42 @@ def test_a_resumed_rebuild_keeps_finished_tables_and_replaces_leftovers(
     assert data_files(tmp_path) == everything
 
 
+def test_a_resumed_rebuild_parses_no_json_again(spark, inputs, built, tmp_path):
+    with stop_at("_built"), pytest.raises(InterruptedError):
+        rebuild(spark, *inputs, str(tmp_path), "stopped")
+    [left] = tmp_path.glob("_parsed_stopped*")
+    # Nothing has asked for the folder to be removed when the application ends.
+    with pytest.raises(PermissionError):
+        Folder(spark, str(left)).remove_temporary()
+
+    with patch.object(json_files, "read_texts", side_effect=AssertionError("read again")):
+        resumed = rebuild(spark.newSession(), *inputs, str(tmp_path), "stopped", resume=True)
+    assert (built.parsed, resumed.parsed, resumed.written) == (["catalog", "log"], [], list(COUNTS))
+    for name, rows in built.stored.tables().items():
+        assert_same(resumed.stored.tables()[name].drop("songplay_id"), rows.drop("songplay_id"))
+
+
+def test_only_the_input_that_failed_is_parsed_again(spark, inputs, tmp_path):
+    with pytest.raises(AnalysisException):
+        rebuild(spark, inputs[0], str(tmp_path / "mistyped"), str(tmp_path), "stopped")
+    resumed = rebuild(spark, *inputs, str(tmp_path), "stopped", resume=True)
+    assert (resumed.parsed, resumed.written) == (["log"], ["users", "time", "songplays"])
+    assert resumed.row_counts == COUNTS
+
+
+def test_a_rebuild_fails_if_written_rows_are_not_in_the_files(spark, inputs, tmp_path):
+    note = Run.note_built
+
+    def losing_a_file(run: Run, table, rows: int) -> None:
+        if table == TIME:
+            Path(min(data_files(run.path(table)))).unlink()
+        note(run, table, rows)
+
+    with patch.object(Run, "note_built", losing_a_file):
+        with pytest.raises(LostRows, match="wrote .*'time': 4.* hold .*'time': 2"):
+            rebuild(spark, *inputs, str(tmp_path))
+
+
 def test_a_compact_rebuild_holds_the_same_songs_by_year_alone(spark, inputs, built, tmp_path):
     compact = rebuild(spark, *inputs, str(tmp_path), compact=True)
     assert_same(compact.stored.songs, built.stored.songs)
@@ -246,6 +287,24 @@ def test_compaction_leaves_the_table_if_rows_went_missing(spark, odd_dir, tmp_pa
     assert data_files(run.path(SONGS)) == files
 
 
+@pytest.mark.parametrize("moving", ["~retired", "~compacted"])
+def test_a_move_that_stops_halfway_is_not_read_as_the_table(spark, built, tmp_path, moving):
+    run, rename = Run(spark, str(tmp_path), "halfway"), Folder.rename
+    run.write(SONGS, built.stored.songs)
+
+    def file_by_file(folder: Folder, target: Folder) -> None:
+        if Path(folder.path).is_file() or moving not in folder.path + target.path:
+            return rename(folder, target)
+        target.create()
+        for name in folder.names()[:-2] if moving == "~compacted" else folder.names()[-2:]:
+            rename(folder / name, target / name)
+        raise InterruptedError("stopped for the test")
+
+    with patch.object(Folder, "rename", file_by_file), pytest.raises(InterruptedError):
+        compaction.compact_songs(run)
+    assert data_files(run.path(SONGS)) and not run.has(SONGS)
+
+
 def test_command_line_rebuilds_and_queries(spark, inputs, sample_dir, tmp_path, capsys):
     source, root = ["--catalog", inputs[0], "--log", inputs[1]], ["--root", str(tmp_path / "runs")]
     cli.main(["rebuild", *source, *root, "--run-id", "today"])
