@@ -1,8 +1,10 @@
 """Who listens, when, and how that changes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.analytics import listeners, sessions, similarity, usage
+from playmart.analytics import accounts, funnels, listeners, sessions, similarity, usage
 from playmart.sources.tables import load_catalog, load_log, load_plays
 
 
@@ -59,3 +61,18 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners who share half of the artists that either plays; 1 pair in 1,000 may be missed."""
     return similarity.similar_listeners(load_plays(spark, data_dir), miss_probability=1e-3)
+
+
+def page_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    pages: Sequence[str] = ("Advert", "Upgrade", "Submit Upgrade"),
+    limit_days: float = 28,
+) -> DataFrame:
+    """How many of each week's listeners get from an advert to a submitted upgrade, step by step."""
+    return funnels.page_funnel(load_log(spark, data_dir), pages, limit_days)
+
+
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that play in several places at the same moment, and for how long."""
+    return accounts.shared_accounts(load_plays(spark, data_dir))

@@ -86,6 +86,8 @@ DEFINED = {
     audience.upgrade_conversion: "upgrade_conversion",
     audience.session_summary: "session_summary",
     audience.similar_listeners: "similar_listeners",
+    audience.page_funnel: "page_funnel",
+    audience.shared_accounts: "shared_accounts",
 }
 
 WITH_UNIQUE_IDS = {
