@@ -1,5 +1,6 @@
 """What the jobs need from a session: settings, shared scratch space and reuse of results."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -25,6 +26,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# PySpark comes without Hadoop's native library, so every local file or folder costs a process.
+# On Linux the JVM can start those without a helper process for each.
+if sys.platform == "linux":
+    RECOMMENDED_SETTINGS["spark.driver.defaultJavaOptions"] = (
+        "-Djdk.lang.Process.launchMechanism=VFORK"
+    )
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Row groups are closed by size even where a single row holds megabytes.
 _SCRATCH_FORMAT = {

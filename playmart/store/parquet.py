@@ -19,6 +19,22 @@ _WRITE_MODES = {
     "replace": ("overwrite", "static"),
     "replace_partitions": ("overwrite", "dynamic"),
 }
+# A task moves its own folders into place. Otherwise Spark's driver moves, one after the other, all
+# folders whose parent several tasks wrote to. A task that is run again overwrites its files.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+# On a local disk moves cost nothing, but Hadoop starts a process for each file that it creates.
+# This spares it the checksum file beside each one; Parquet pages carry checksums of their own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def _folder_options(layout: Layout, table: Folder) -> dict[str, str]:
+    """What makes a write to very many folders quicker on the table's file system."""
+    if not layout.many_folders:
+        return {}
+    return _NO_CHECKSUM_FILES if table.uri().startswith("file:") else _COMMIT_IN_TASKS
 
 
 def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -62,6 +78,7 @@ def write_table(
     (
         arranged.select(*layout.schema.names)
         .write.mode(mode)
+        .options(**_folder_options(layout, Folder(rows.sparkSession, path)))
         .option("partitionOverwriteMode", partitions)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .parquet(path, partitionBy=list(layout.partition_by))

@@ -15,6 +15,7 @@ from playmart.operators import star
 from playmart.plans import compaction
 from playmart.plans.rebuild import LostRows, load_catalog_files, load_log_files, rebuild, store_star
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_LAYOUTS, TIME, USERS
+from playmart.session import settings
 from playmart.sources import json_files
 from playmart.sources.tables import load_catalog, load_plays
 from playmart.store.runs import RUN_ID_FORMAT, Run, finished_runs
@@ -260,6 +261,24 @@ def test_unpartitioned_tables_are_ordered_across_files(sample_run, table):
     assert keys and keys == sorted(keys, reverse=table.descending)
 
 
+def test_songs_get_the_same_layout_whether_tasks_or_the_job_commit_them(spark, odd_dir, tmp_path):
+    (tmp_path / "mounted").mkdir()
+    mount = {"fs.viewfs.mounttable.songs.link./runs": (tmp_path / "mounted").as_uri()}
+    with settings(spark, mount):
+        roots = str(tmp_path / "local"), "viewfs://songs/runs"
+        local, mounted = (Run(spark, root, "odd") for root in roots)
+        for run in (local, mounted, mounted):
+            run.write(SONGS, load_catalog(spark, odd_dir))
+        assert_same(mounted.read(SONGS), local.read(SONGS))
+        assert mounted.built_rows(SONGS) == mounted.read(SONGS).count()
+
+    def folders(root: Path) -> set[Path]:
+        return {Path(file).parent.relative_to(root) for file in data_files(root)}
+
+    assert folders(tmp_path / "local") == folders(tmp_path / "mounted")
+    assert not list((tmp_path / "local").rglob(".part-*.crc"))
+
+
 def test_reading_a_month_skips_the_other_folders(sample_run):
     assert "(1 paths)" in (plan := executed_plan(sample_run.read_month(SONGPLAYS, 2024, 12)))
     assert "PartitionFilters: [isnotnull(year" in plan
