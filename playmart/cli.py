@@ -20,7 +20,7 @@ from playmart.queries import audience, estimates, music, quality, reports, stora
 from playmart.session import materialize, session_builder
 from playmart.sources.json_files import OnCorrupt, stream_log
 from playmart.store.runs import Run, finished_runs
-from playmart.streaming.activity import ActivityLoad
+from playmart.streaming.activity import ActivityLoad, activity_tables
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -87,6 +87,14 @@ def _stream(options: argparse.Namespace) -> None:
     ActivityLoad(spark, options.root, catalog).start(events, options.every).awaitTermination()
 
 
+def _merge(options: argparse.Namespace) -> None:
+    """Merge each partition of a stopped stream's tables into one folder, and list the old ones."""
+    for table in activity_tables(_session(), options.root):
+        print(f"{table.layout.name}: {table.merge(most_folders=1)} rows rewritten")
+        for folder in table.superseded_folders():
+            print(f"superseded: {folder}")
+
+
 def _runs(options: argparse.Namespace) -> None:
     """List the finished runs with their row counts."""
     for run in finished_runs(_session(), options.root):
@@ -166,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_root(command, with_run=False)
     command.add_argument("--every", help='such as "1 hour"; default: catch up and stop')
 
+    _add_root(add("merge", _merge), with_run=False)
     _add_root(add("runs", _runs), with_run=False)
     _add_root(add("compact", _compact))
     _add_root(add("publish", _publish))

@@ -55,7 +55,7 @@ def refresh_months(
             existing="replace_partitions",
             first_id=first_unused_id(stored, SONGPLAYS),
         )
-        run.note_built(SONGPLAYS, untouched + written)
+        run.note_built(SONGPLAYS, untouched + written.rows)
     return months
 
 

@@ -11,7 +11,7 @@ from playmart.operators.joins import union_all
 from playmart.schemas import Layout
 from playmart.session import no_rows
 from playmart.store.journal import Journal
-from playmart.store.parquet import first_unused_id, read_table, write_table
+from playmart.store.parquet import write_table
 
 # Fewer folders make a partition quicker to read, and have its rows rewritten more often.
 MOST_FOLDERS = 8
@@ -116,14 +116,12 @@ class AppendTable:
 
     def _store(self, load: str, rows: DataFrame) -> None:
         last, folder = self._journal.last(), f"load={load}"
-        holders, next_id = last.get("holders", {}), last.get("next_id", 0)
-        path = (self._root / folder).path
-        if write_table(rows, self.layout, path, existing="replace", first_id=next_id):
+        holders, path = last.get("holders", {}), (self._root / folder).path
+        written = write_table(rows, self.layout, path, "replace", first_id=last.get("next_id", 0))
+        if written.rows:
             self._note(holders, folder)
-            if self.layout.id_column:
-                next_id = first_unused_id(read_table(self.spark, self.layout, path), self.layout)
         self._attempts.publish(load, str(len(self._journal)))
-        self._journal.add({"load": load, "next_id": next_id, "holders": holders})
+        self._journal.add({"load": load, "next_id": written.next_id, "holders": holders})
 
     def merge(self, most_folders: int | None = None) -> int:
         """Bring each partition down to ``most_folders``, and return the rows that this rewrote.
@@ -141,7 +139,7 @@ class AppendTable:
         rewritten = write_table(self._read_held(crowded), keeping_ids, path, existing="replace")
         self._note(last["holders"], folder)
         self._journal.add(last | {"load": None})
-        return rewritten
+        return rewritten.rows
 
     def read(self, loads: Iterable[str] | None = None) -> DataFrame:
         """The rows of all finished loads, or, from their own folders, of the named ones."""

@@ -6,7 +6,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import unseen_rows
+from playmart.operators.bloom import may_match
+from playmart.operators.joins import fits_broadcast, unseen_rows
 from playmart.schemas import BIGINT, Layout, schema_of
 from playmart.store.appended import MOST_FOLDERS, AppendTable
 
@@ -17,14 +18,19 @@ class DistinctTable(AppendTable):
     """A partitioned table to which a load adds only the rows that it lacks.
 
     Equal rows share a partition, so a load is compared only with the partitions that it touches.
+    If those are large, a Bloom filter of the load keeps their other rows out of the shuffle.
     """
 
     def _accepted(self, rows: DataFrame) -> DataFrame:
-        offered = rows.select(*self.layout.schema.names).distinct()
+        offered = rows.to(self.layout.schema).distinct()
         if not self._holders():
             return offered
-        touched = rows.select(*self.layout.partition_by).distinct().collect()
-        return unseen_rows(offered, self.read_partitions(touched))
+        stored = self.read_partitions(rows.select(*self.layout.partition_by).distinct().collect())
+        if not fits_broadcast(stored):
+            # The filter's key is a hash of the row, so that nulls match each other.
+            old, new = (side.withColumn("_row", F.xxhash64("*")) for side in (stored, offered))
+            stored = may_match(old, new, ["_row"])
+        return unseen_rows(offered, stored)
 
 
 class HashedTable(DistinctTable):

@@ -1,6 +1,7 @@
 """Writing a table in its layout, and reading it back with its own column order and types."""
 
-from typing import Literal
+import time
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,24 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# Spark reports what a write observed through an event, which it drops if its queue is full.
+OBSERVATION_SECONDS = 60
+
+
+class Written(NamedTuple):
+    """The ``rows`` that the tasks saw on their way to the files, and the first id left unused."""
+
+    rows: int
+    next_id: int
+
+
+def _observed(observation: Observation) -> dict | None:
+    deadline = time.monotonic() + OBSERVATION_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return observation.get
+        time.sleep(0.002)
+    return None
 
 
 def _folder_options(layout: Layout, table: Folder) -> dict[str, str]:
@@ -59,31 +78,37 @@ def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
 
 def write_table(
     rows: DataFrame, layout: Layout, path: str, existing: Existing = "refuse", first_id: int = 0
-) -> int:
-    """Store ``rows`` at ``path``, and return how many the tasks saw on their way to the files.
+) -> Written:
+    """Store ``rows`` at ``path``. The table's ``_SUCCESS`` file appears when all of it is there.
 
-    The table's ``_SUCCESS`` file appears when all of it is there. A table that is already at
-    ``path`` is refused, is replaced, or has only those partitions replaced that ``rows`` fall into.
+    A table that is already at ``path`` is refused, is replaced, or has only those partitions
+    replaced that ``rows`` fall into.
     """
     content = [name for name in layout.schema.names if name != layout.id_column]
-    # Rows are counted after the last shuffle, where Spark adds up each task only once.
-    passing = Observation()
-    arranged = _arrange(rows.select(*content), layout).observe(passing, F.count("*").alias("rows"))
+    arranged = _arrange(rows.select(*content), layout)
+    # Rows are observed after the last shuffle, where Spark adds up each task only once.
+    passing, measures = Observation(), [F.count("*").alias("rows")]
     if layout.id_column:
         # Ids are given after the last shuffle, in the task that writes the rows, so a task that
         # is run again cannot hand out an id that another has stored.
         ids = F.monotonically_increasing_id() + first_id
         arranged = arranged.withColumn(layout.id_column, ids)
+        measures.append((F.max(layout.id_column) + 1).alias("next_id"))
     mode, partitions = _WRITE_MODES[existing]
     (
         arranged.select(*layout.schema.names)
+        .observe(passing, *measures)
         .write.mode(mode)
         .options(**_folder_options(layout, Folder(rows.sparkSession, path)))
         .option("partitionOverwriteMode", partitions)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .parquet(path, partitionBy=list(layout.partition_by))
     )
-    return passing.get["rows"]
+    if seen := _observed(passing):
+        return Written(seen["rows"], seen.get("next_id") or first_id)
+    stored = read_table(rows.sparkSession, layout, path)
+    next_id = first_unused_id(stored, layout) if layout.id_column else 0
+    return Written(rows.count(), max(first_id, next_id))
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:

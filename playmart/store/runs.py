@@ -47,7 +47,7 @@ class Run:
 
     def write(self, table: Layout, rows: DataFrame) -> None:
         layout = COMPACT_SONGS if self.compact and table == SONGS else table
-        self.note_built(table, write_table(rows, layout, self.path(table), existing="replace"))
+        self.note_built(table, write_table(rows, layout, self.path(table), existing="replace").rows)
 
     def _receipts(self, table: Layout) -> Journal:
         return Journal(Folder(self.spark, join_path(self.path(table), "_built")))

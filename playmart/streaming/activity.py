@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.folders import join_path
 from playmart.operators import dimensions, facts
 from playmart.schemas import SONGPLAYS, TIME, USERS
 from playmart.session import run_together
@@ -12,6 +13,18 @@ from playmart.store.distinct import BUCKETS, DistinctTable, HashedTable
 from playmart.streaming.job import StreamJob
 
 
+def activity_tables(
+    spark: SparkSession, folder: str, user_buckets: int = BUCKETS, most_folders: int = MOST_FOLDERS
+) -> tuple[AppendTable, HashedTable, DistinctTable]:
+    """The ``songplays``, ``users`` and ``time`` that an ``ActivityLoad`` keeps under ``folder``."""
+    songplays, users, time = (join_path(folder, table.name) for table in (SONGPLAYS, USERS, TIME))
+    return (
+        AppendTable(spark, songplays, SONGPLAYS, most_folders),
+        HashedTable(spark, users, USERS, "user_id", user_buckets, most_folders),
+        DistinctTable(spark, time, TIME, most_folders),
+    )
+
+
 class ActivityLoad(StreamJob):
     """Appends each batch's ``songplays``, and its unseen rows of ``users`` and ``time``.
 
@@ -29,11 +42,8 @@ class ActivityLoad(StreamJob):
     ):
         super().__init__(spark, folder)
         self.catalog = catalog
-        self.songplays = AppendTable(spark, self.path("songplays"), SONGPLAYS, most_folders)
-        self.users = HashedTable(
-            spark, self.path("users"), USERS, "user_id", user_buckets, most_folders
-        )
-        self.time = DistinctTable(spark, self.path("time"), TIME, most_folders)
+        tables = activity_tables(spark, folder, user_buckets, most_folders)
+        self.songplays, self.users, self.time = tables
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return facts.plays(events).select(*facts.STAR_PLAY_COLUMNS)

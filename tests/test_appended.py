@@ -10,12 +10,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
+from playmart import cli
 from playmart.folders import Folder
 from playmart.functions.timeparts import HOUR_MS
 from playmart.operators import dimensions, facts
 from playmart.schemas import BIGINT, USERS, Layout, schema_of
 from playmart.session import settings
 from playmart.sources.json_files import read_log, stream_log
+from playmart.store import parquet
 from playmart.store.appended import MOST_FOLDERS, AppendTable, folders_to_merge
 from playmart.store.distinct import HashedTable
 from playmart.store.journal import Journal
@@ -131,10 +133,19 @@ def test_a_load_reads_only_its_buckets_whose_number_never_changes(spark, tmp_pat
     with patch.object(table, "_read", wraps=table._read) as reading:
         table.append("b", users("5"))
     assert [len(call.args[0]) for call in reading.call_args_list] == [1]
-    table.append("c", users(*known, "new"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.append("c", users(*known[:20], "new"))
     assert_same(table.read(), users(*known, "new"))
 
 
+def test_a_write_whose_observation_never_arrives_counts_its_rows_again(spark, tmp_path):
+    rows = numbers(spark, 1, 5, 5, 5)
+    observed = parquet.write_table(rows, NUMBERS, f"{tmp_path}/a", first_id=7)
+    with patch.object(parquet, "OBSERVATION_SECONDS", 0):
+        counted = parquet.write_table(rows, NUMBERS, f"{tmp_path}/b", first_id=7)
+    assert counted == observed == (3, 10)
+
+
 def test_fifty_batches_read_no_more_folders_than_ten_and_store_each_row_once(spark, tmp_path):
     def line(hour: int, user: int) -> str:
         play = {"page": "NextSong", "artist": "A", "song": "T"}
@@ -184,3 +195,7 @@ def test_fifty_batches_read_no_more_folders_than_ten_and_store_each_row_once(spa
     assert_unique_ids(job.read())
     assert_same(job.users.read(), dimensions.users(plays))
     assert_same(job.time.read(), dimensions.time(plays))
+
+    before = rows_of(job.read())
+    cli.main(["merge", "--root", job.folder])
+    assert (len(folders_of(job.read())), rows_of(job.read())) == (1, before)
