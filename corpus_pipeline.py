@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given. No rows give no rows, and every
-other column, whatever its name, passes through.
+tables. All but the last return the columns that they were given. No rows give no rows, texts of any
+length are taken whole, and every other column, whatever its name, passes through.
 """
 
 from pyspark.sql import DataFrame, SparkSession

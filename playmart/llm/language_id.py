@@ -28,6 +28,8 @@ FEATURE_BITS = 16
 PRODUCT_ROWS = 32
 WINDOW_CHARS = 1 << 20
 LONGEST_EXCERPT_WORDS = 40
+# A longer text holds nearly every n-gram, so it is judged by the mean over passages of this size.
+PASSAGE_CHARS = 1 << 18
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _VECTOR = np.dtype((np.float32, 1 << FEATURE_BITS))
@@ -69,11 +71,21 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray
 
+    def _margins(self, texts: list[str]) -> np.ndarray:
+        counts = np.array([len(text) // PASSAGE_CHARS + 1 for text in texts])
+        passages = [
+            text[len(text) * place // count : len(text) * (place + 1) // count]
+            for text, count in zip(texts, counts.tolist())
+            for place in range(count)
+        ]
+        sums = np.add.reduceat(_products(passages, self.weights), np.cumsum(counts) - counts)
+        return sums / counts[:, None]
+
     def predict(self, batch: pa.Array) -> Columns:
         texts = batch.to_pylist()
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        shares = _softmax(_products(texts, self.weights).astype(np.float64))
+        shares = _softmax(self._margins(texts))
         lettered = np.array([any(map(str.isalpha, text)) for text in texts])
         best = np.array(self.languages)[shares.argmax(axis=1)]
         return np.where(lettered, best, UNDETERMINED), np.where(lettered, shares.max(axis=1), 0)
@@ -156,8 +168,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its probability, from the whole ``text`` alone.
 
     A text that is null, empty or without a letter is ``und`` with score 0, as is every text if
-    the model knows no language. A tie goes to the first language in the alphabet. Every row is
-    returned once, repeated or not.
+    the model knows no language. A tie goes to the first language in the alphabet, and a very long
+    text by the mean over all its passages. Every row is returned once, repeated or not; no rows
+    give none.
     """
     return with_text_columns(docs, "text", model.predict, "lang_pred string, score double")
 

@@ -313,6 +313,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     own. A text with fewer words than a shingle is one shingle. A null or blank text has none and
     is linked with nothing. Every row is judged by its own text and returned once, also if its id
     is repeated. A null id names a group only if the group has no other; no rows give no rows.
+    A very long text is shingled whole by one task, and travels as eight bytes a shingle.
     """
     component = F.col("leader.doc_id")
     kept = F.col("doc_id").eqNullSafe(component).alias("kept")

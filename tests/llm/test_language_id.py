@@ -1,3 +1,5 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from playmart.llm import language_id, queries
@@ -17,6 +19,36 @@ def test_the_kernel_counts_shared_grams_of_all_lengths():
     assert vectors[0] @ vectors[1] == pytest.approx(expected, abs=1e-6)
 
 
+def test_no_gram_is_lost_at_the_seam_of_two_windows(monkeypatch):
+    whole = language_id.presence_vectors([prose(1, 30)])
+    monkeypatch.setattr(language_id, "WINDOW_CHARS", 5)
+    assert np.array_equal(language_id.presence_vectors([prose(1, 30)]), whole)
+
+
+def test_with_every_text_a_landmark_the_model_is_exact_kernel_ridge_regression(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "_sharpness", lambda *fit: 1.0)
+    rows, ridge = odd_rows()[:18], 0.1
+    model = language_id.fit_languages(documents(spark, rows), ridge=ridge)
+    texts = [row["text"] for row in rows]
+    seen = language_id.presence_vectors([*texts, *map(language_id._excerpt, texts)])
+    labels = np.array([row["lang"] for row in rows] * 2)[:, None] == np.array(model.languages)
+    duals = np.linalg.solve(seen @ seen.T + ridge * np.eye(len(seen)), np.where(labels, 1.0, -1.0))
+    unseen = language_id.presence_vectors([prose(99, 20, lang) for lang in SYLLABLES])
+    assert unseen @ model.weights == pytest.approx(unseen @ seen.T @ duals, abs=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language():
+    model = language_id.LanguageModel(("de", "en"), np.zeros((1 << language_id.FEATURE_BITS, 2)))
+    assert [column[0] for column in model.predict(pa.array(["word"]))] == ["de", 0.5]
+
+
+def test_a_huge_text_is_identified_as_surely_as_its_parts(spark, large_dir):
+    model = language_id.fit_languages(queries.load_table(spark, large_dir, "documents"), 200)
+    english = (row["text"] for row in input_rows(large_dir, "documents") if row["lang"] == "en")
+    [language], [score] = model.predict(pa.array([" ".join(english)]))
+    assert language == "en" and score > 0.95
+
+
 def test_short_texts_are_identified_and_letterless_ones_are_not(spark):
     model = language_id.fit_languages(documents(spark, odd_rows()))
     rows = [{"text": prose(seed, 4, lang), "lang": lang} for lang in SYLLABLES for seed in (90, 91)]

@@ -1,12 +1,15 @@
 """Every corpus query on tables of odd rows and on empty ones, and the pipeline."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playmart.llm import packing, queries
+from playmart.llm.batches import BATCH_BYTES, ship_library
+from playmart.session import run_together
 from tests.llm.corpus import documents, odd_rows, prose, records, write_tables
 
 ROW_BY_ROW = [
@@ -48,6 +51,26 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert records(query(spark, empty_corpus)) == []
 
 
+def test_a_text_beyond_a_batch_is_read_to_its_end(spark, tmp_path):
+    item, paragraph = prose(200, 20), f"{prose(300, 1000)} "
+    long = paragraph * (BATCH_BYTES // len(paragraph) + 1) + f"{item} someone@example.com"
+    rows = [*odd_rows()[:36], {"doc_id": 100, "text": long}]
+    tables, words = write_tables(tmp_path, rows, [item]), len(long.split())
+
+    def of_long_text(query) -> list[dict]:
+        result = query(spark.newSession(), tables)
+        return records(result.where(result[0] == 100))
+
+    ship_library(spark)
+    asked = [*ROW_BY_ROW, queries.packed_pieces, queries.most_similar_documents]
+    *answers, pieces, hits = run_together(spark, [partial(of_long_text, query) for query in asked])
+    found = {name: value for [row] in answers for name, value in row.items()}
+    assert (found["n_chars"], found["n_bytes"], found["n_words"]) == (len(long), len(long), words)
+    assert (found["lang_pred"], found["n_email"], found["item_id"]) == ("en", 1, 0)
+    assert answers[0][0]["n_tokens"] == words + 1 and hits[0]["doc_id"] == 100
+    assert sum(piece["length"] for piece in pieces) == found["n_tokens"] + 1
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, odd_corpus, name):
     docs = with_working_names(documents(spark, odd_rows()))
