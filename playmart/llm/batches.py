@@ -1,5 +1,6 @@
 """Running numpy code over Arrow batches of bounded size."""
 
+import ctypes
 import io
 import math
 import sys
@@ -24,6 +25,8 @@ from playmart.session import scratch_folder
 
 # The text that a task works on at once, which bounds its memory. A longer text comes alone.
 BATCH_BYTES = 6 << 20
+# Spark would hand Python batches of up to 64 MB, and both sides hold several copies of one.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
@@ -45,12 +48,19 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and bound the batches on their way to Python unless the session does."""
+    ship_library(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, str(_TRANSFER_BYTES))
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column under its own name, empty for null and with broken UTF-8 replaced."""
     return F.coalesce(F.make_valid_utf8(F.col(name)), F.lit("")).alias(name)
 
 
-def _spans(texts: pa.Array | pa.ChunkedArray, limit: int) -> Iterator[slice]:
+def byte_spans(texts: pa.Array | pa.ChunkedArray, limit: int) -> Iterator[slice]:
     """Consecutive ranges of ``texts`` that each start within ``limit`` bytes."""
     sizes = pc.binary_length(texts).to_numpy() + 1
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1)).tolist()
@@ -65,7 +75,7 @@ def text_batches(
     for batch in batches:
         rows = pa.Table.from_batches([*waiting, batch])
         if rows.num_rows:
-            *full, rest = _spans(rows["text"], limit)
+            *full, rest = byte_spans(rows["text"], limit)
             yield from (pa.concat_batches(rows[span].to_batches()) for span in full)
             waiting = [pa.concat_batches(rows[rest].to_batches())]
     yield from waiting
@@ -78,13 +88,15 @@ def _arrow_schema(schema: str) -> pa.Schema:
 def _release_memory() -> None:
     """A Python worker outlives its task, and would otherwise hold on to its peak."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run ``work`` on each partition. It yields lists of columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,11 +111,13 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Run ``work`` on each whole group of ``keys``, whose size the caller must have bounded."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.table(list(work(group)), schema=fields)
+        result = pa.table(list(work(group)), schema=fields)
+        _release_memory()
+        return result
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
@@ -116,13 +130,13 @@ def with_text_columns(
     Only that column and ``more`` travel to Python, and nothing is shuffled. A null text comes as
     empty.
     """
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def run(*columns: pa.Array) -> pa.Array:
         parts = [
             pa.record_batch(list(compute(*(column[span] for column in columns))), schema=fields)
-            for span in _spans(columns[0], BATCH_BYTES)
+            for span in byte_spans(columns[0], BATCH_BYTES)
         ]
         _release_memory()
         return pa.concat_batches(parts).to_struct_array()

@@ -20,6 +20,8 @@ from playmart.llm.tokenization import ship_tokenizer, shipped_tokenizer
 from playmart.session import Scratch, shuffle_tasks
 
 SEQUENCE_TOKENS = 2048
+# The text that a task tokenizes at once.
+TOKENIZE_BYTES = 3 << 20
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -27,7 +29,7 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 def _cut(
     tokenizer: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, TOKENIZE_BYTES):
         encoded = shipped_tokenizer(tokenizer).encode(batch["text"])
         ends = encoded.offsets.to_numpy()
         ids = np.insert(encoded.values.to_numpy(), ends[1:], end_id).astype("<u4")
@@ -50,7 +52,8 @@ def cut_pieces(
 
     A row has ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, as little-endian
     32-bit numbers. Only a document's first piece may be short. A null or empty text is the end
-    token alone. Repeated rows give repeated pieces, and a null id stays null.
+    token alone. Repeated rows give repeated pieces, and a null id stays null. A very long text is
+    tokenized whole by one task, in a few times its size of memory.
     """
     tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
@@ -72,17 +75,17 @@ def _slot_runs(plan: list[tuple[Configuration, int]]) -> np.ndarray:
     return np.array([np.cumsum(counts) - counts, sequences, offsets])
 
 
-def _with_slot(pieces: DataFrame, row: str, demand: np.ndarray) -> DataFrame:
-    """Number the pieces anew in ``row``, by ascending length. A length is ranked in many parts."""
-    salt, first, rank = (spare_name(name, pieces) for name in ("_salt", "_first", "_rank"))
-    part, salts = ["length", salt], shuffle_tasks(pieces.sparkSession)
-    salted = pieces.withColumn(salt, F.pmod(F.xxhash64(row), F.lit(salts)))
+def _slots(lengths: DataFrame, demand: np.ndarray) -> DataFrame:
+    """Each ``row`` with its ``slot``, by ascending ``length``. A length is ranked in many parts."""
+    part, salts = ["length", "salt"], shuffle_tasks(lengths.sparkSession)
+    salted = lengths.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(salts)))
     shorter = F.lit(np.cumsum(demand) - demand)[F.col("length").cast("int")]
     # This window sees one row per salt.
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy(salt)) - F.col("count")
-    firsts = salted.groupBy(*part).count().select(*part, (shorter + earlier).alias(first))
-    ranked = salted.withColumn(rank, F.row_number().over(Window.partitionBy(*part).orderBy(row)))
-    return ranked.join(firsts, part).withColumn(row, F.col(first) + F.col(rank) - 1)
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
+    firsts = salted.groupBy(*part).count().select(*part, (shorter + earlier).alias("first"))
+    rank = F.row_number().over(Window.partitionBy(*part).orderBy("row"))
+    ranked = salted.withColumn("rank", rank).join(firsts, part)
+    return ranked.select("row", (F.col("first") + F.col("rank") - 1).alias("slot"))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -111,8 +114,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         found = [sequences[runs] + slots - first_slots[runs], offsets[runs]]
         return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
-    placed = _with_slot(stored, row, demand).withColumn(row, place(row))
-    placed = placed.withColumns({name: F.col(row)[name] for name in ("sequence_id", "offset")})
+    # Only narrow rows are ranked and placed. The pieces' content is shuffled once, to meet them.
+    slots = _slots(stored.select(F.col(row).alias("row"), "length"), demand)
+    places = slots.select(F.col("row").alias(row), place("slot").alias("at")).select(row, "at.*")
+    placed = stored.drop("sequence_id", "offset").join(places.hint("shuffle_hash"), row)
     return placed.select(*dict.fromkeys([*pieces.columns, "sequence_id", "offset"]))
 
 

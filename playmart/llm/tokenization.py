@@ -13,11 +13,13 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from playmart.llm.batches import ranges
+from playmart.llm.batches import byte_spans, ranges
 
-# The bytes of words whose ids a worker remembers, and the words that it encodes in one call.
+# The bytes of words whose ids a worker remembers, and of those that it encodes in one call.
 CACHE_BYTES = 12 << 20
-ENCODE_WORDS = 20_000
+ENCODE_BYTES = 64 << 10
+# The words whose ids are gathered at once, which takes several 64-bit numbers for each id.
+GATHER_WORDS = 1 << 16
 # The first bytes, in UTF-8, of white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _IDS = pa.large_list(pa.int32())
@@ -72,8 +74,13 @@ class JsonTokenizer:
         known = self._lookup(encoded.dictionary)
         places, offsets = encoded.indices.to_numpy(), known.offsets.to_numpy()
         lengths = np.diff(offsets)[places]
-        ids = known.values.to_numpy()[ranges(offsets[places], lengths)]
-        return pa.LargeListArray.from_arrays(np.append(0, np.cumsum(lengths))[first_words], ids)
+        ends, values = np.append(0, np.cumsum(lengths)), known.values.to_numpy()
+        ids = np.empty(ends[-1], np.int32)
+        for start in range(0, len(places), GATHER_WORDS):
+            some = slice(start, min(start + GATHER_WORDS, len(places)))
+            gathered = values[ranges(offsets[places[some]], lengths[some])]
+            ids[ends[some.start] : ends[some.stop]] = gathered
+        return pa.LargeListArray.from_arrays(ends[first_words], ids)
 
     def anchors(self, text: str) -> tuple[int, list[Anchor]]:
         """The number of tokens, and the tokens that open a word other than the first or last.
@@ -88,8 +95,8 @@ class JsonTokenizer:
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], _IDS)]
-        for start in range(0, len(texts), ENCODE_WORDS):
-            some = texts[start : start + ENCODE_WORDS].to_numpy(zero_copy_only=False).tolist()
+        for span in byte_spans(texts, ENCODE_BYTES):
+            some = texts[span].to_numpy(zero_copy_only=False).tolist()
             encodings = self._library.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
@@ -109,7 +116,10 @@ class JsonTokenizer:
 
     def _lookup(self, words: pa.Array) -> pa.Array:
         """The ids of distinct ``words``, from memory where they came before."""
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        # Asked this way round, Arrow builds its hash table of the batch's words, the fewer ones.
+        in_batch = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
         new = places < 0
         places[new] = len(self._words) + np.arange(new.sum())
         unknown = words.filter(new)

@@ -3,6 +3,8 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations_with_replacement, permutations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +14,10 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from playmart.llm import packing, packing_plan, queries, token_counts
+import corpus_pipeline
+from playmart.llm import packing, packing_plan, queries, token_counts, tokenization
 from playmart.llm.tokenization import JsonTokenizer
-from tests.llm.corpus import documents, odd_rows, prose, records
+from tests.llm.corpus import documents, odd_rows, prose, records, write_tables
 from tests.support import table_of
 
 PIECES = [" ", "  ", "\n", " ", " ", "a", "the", "'ll", "é", "1", "<", "<|endoftext|>", "😀"]
@@ -93,3 +96,73 @@ def test_the_program_beats_best_fit_where_triples_must_be_found():
     assert max(sum(lengths) for lengths, _ in plan) <= 512
     sequences = sum(count for _, count in plan)
     assert sequences <= 1.01 * sum(placed) / 512 < packing_plan.best_fit(Counter(), demand).total()
+
+
+@pytest.mark.parametrize("lengths", [[1], [70, 90, 127]])
+def test_short_pieces_alone_are_planned_by_the_program_too(lengths):
+    demand = np.bincount(lengths * 3000, minlength=2049)
+    solve = packing_plan.fractional_packing
+    with patch.object(packing_plan, "fractional_packing", wraps=solve) as program:
+        plan = packing_plan.plan_sequences(demand)
+    assert np.array_equal(program.call_args.args[0], demand)
+    placed = [length for pieces, count in plan for length in pieces * count]
+    assert Counter(placed) == Counter(lengths * 3000)
+    assert sum(count for _, count in plan) <= 1.005 * 3000 * sum(lengths) / 2048 + 1
+
+
+def test_the_knapsack_finds_the_best_of_all_configurations():
+    capacity, lengths, waste_cost = 17, [3, 4, 7, 11], 0.3
+    fitting = [
+        pieces
+        for size in range(1, 6)
+        for pieces in combinations_with_replacement(lengths, size)
+        if sum(pieces) <= capacity
+    ]
+    for seed in range(20):
+        values = np.full(capacity + 1, -np.inf)
+        values[lengths] = np.random.RandomState(seed).normal(size=len(lengths))
+
+        def best_with(length: int, configurations) -> float:
+            holding = (pieces for pieces in configurations if length in pieces)
+            return max(values[list(each)].sum() + waste_cost * sum(each) for each in holding)
+
+        priced = packing_plan.price_configurations(values, waste_cost)
+        for length in lengths:
+            assert best_with(length, priced) == pytest.approx(best_with(length, fitting))
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_a_small_plan_needs_no_more_sequences_than_the_best_order_of_its_pieces(seed):
+    def sequences(order: tuple[int, ...]) -> int:
+        count, room = 0, 0
+        for length in order:
+            count, room = (count, room - length) if length <= room else (count + 1, 30 - length)
+        return count
+
+    lengths = np.random.RandomState(seed).randint(6, 18, 8).tolist()
+    plan = packing_plan.plan_sequences(np.bincount(lengths, minlength=31))
+    assert sum(count for _, count in plan) == min(map(sequences, permutations(lengths)))
+
+
+def test_a_text_of_more_words_than_are_gathered_at_once_keeps_its_ids(encoders):
+    texts = ["", prose(1, 2 * tokenization.GATHER_WORDS + 5), "end"]
+    assert encoders[0].encode(pa.array(texts)).to_pylist() == list(map(encoders[1], texts))
+
+
+def test_the_limit_is_passed_by_one_token_more(spark, tmp_path):
+    rows = [{"doc_id": size, "text": " the" * size} for size in (512, 513)]
+    counts = queries.document_token_counts(spark, write_tables(tmp_path, rows))
+    assert sorted(counts.select("n_tokens", "over_limit").collect()) == [(512, False), (513, True)]
+
+
+def test_the_packing_stage_carries_the_ids_of_odd_rows(spark, odd_corpus, encoders):
+    docs = documents(spark, odd_rows())
+    found = Counter()
+    for piece in records(corpus_pipeline.pack_sequences(spark, docs, odd_corpus)):
+        ids = np.frombuffer(piece["ids"], "<u4").tolist()
+        found.update((piece["doc_id"], *token) for token in enumerate(ids, piece["start"]))
+    assert found == Counter(
+        (row["doc_id"], *token)
+        for row in odd_rows()
+        for token in enumerate([*encoders[1](row["text"] or ""), 0])
+    )
