@@ -1,6 +1,7 @@
 """The JSON inputs of a run, parsed once into tables that outlive a stopped application."""
 
 import logging
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from hashlib import sha256
@@ -49,12 +50,15 @@ class ParsedInputs:
     def _source(self, layout: Layout, parse: Callable[..., DataFrame], path: str) -> Source:
         spark = self.folder.spark
         origin = sha256(f"{self.on_corrupt} {path}".encode()).hexdigest()[:16]
-        table = (self.folder / f"{layout.name}-{origin}").path
+        label = f"{layout.name}-{origin}-"
 
         def rows() -> DataFrame:
-            if not is_finished(spark, table):
-                write_table(parse(spark, path, self.on_corrupt), layout, table, existing="replace")
-                self.parsed.append(layout.name)
+            for name in self.folder.names():
+                if name.startswith(label) and is_finished(spark, (self.folder / name).path):
+                    return read_table(spark, layout, (self.folder / name).path)
+            table = (self.folder / f"{label}{uuid.uuid4().hex}").path
+            write_table(parse(spark, path, self.on_corrupt), layout, table)
+            self.parsed.append(layout.name)
             return read_table(spark, layout, table)
 
         return run_once(rows)

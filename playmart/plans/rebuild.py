@@ -87,6 +87,15 @@ def load_log_files(
         _store(run, _LOG_TABLES, inputs.plays(log_path), inputs.catalog(catalog_path))
 
 
+def _verify(run: Run, counts: dict[str, int]) -> None:
+    """Fail unless the stored ``counts`` are the written ones, and have a resume mend the others."""
+    built = {table.name: run.built_rows(table) for table in STAR_LAYOUTS}
+    if wrong := [table for table in STAR_LAYOUTS if counts[table.name] != built[table.name]]:
+        for table in wrong:
+            run.note_built(table, None)
+        raise LostRows(f"run {run.run_id} wrote {built}, but its files hold {counts}")
+
+
 def rebuild(
     spark: SparkSession,
     catalog_path: str,
@@ -116,8 +125,6 @@ def rebuild(
         checks = [star.row_counts(stored).collect, lambda: star.report(stored).collect()]
         counted, report = run_together(spark, checks)
         counts = dict(counted)
-        built = {table.name: run.built_rows(table) for table in STAR_LAYOUTS}
-        if counts != built:
-            raise LostRows(f"run {run.run_id} wrote {built}, but its files hold {counts}")
+        _verify(run, counts)
     logger.info("run %s holds %s", run.run_id, counts)
     return Rebuild(run, stored, sorted(inputs.parsed), written, counts, report)

@@ -1,6 +1,7 @@
 """A Parquet table that grows by named loads, each stored exactly once."""
 
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
@@ -134,9 +135,9 @@ class AppendTable:
                 crowded[partition] = dict(sizes.popitem() for _ in range(count))
         if not crowded:
             return 0
-        folder = f"{_MERGED}/merge={len(self._journal)}"
+        folder = f"{_MERGED}/merge={len(self._journal)}-{uuid.uuid4().hex}"
         keeping_ids, path = replace(self.layout, id_column=None), (self._root / folder).path
-        rewritten = write_table(self._read_held(crowded), keeping_ids, path, existing="replace")
+        rewritten = write_table(self._read_held(crowded), keeping_ids, path)
         self._note(last["holders"], folder)
         self._journal.add(last | {"load": None})
         return rewritten.rows

@@ -52,12 +52,12 @@ class Run:
     def _receipts(self, table: Layout) -> Journal:
         return Journal(Folder(self.spark, join_path(self.path(table), "_built")))
 
-    def note_built(self, table: Layout, rows: int) -> None:
-        """Record how many rows the table is meant to hold from now on."""
+    def note_built(self, table: Layout, rows: int | None) -> None:
+        """Record how many rows the table is meant to hold, or none if it must be written again."""
         self._receipts(table).add({"rows": rows, "write": uuid.uuid4().hex})
 
     def built_rows(self, table: Layout) -> int | None:
-        """The rows that the table is meant to hold; none if its write stopped before saying so."""
+        """The rows that the table is meant to hold; none if no write vouches for it."""
         return self._receipts(table).last().get("rows")
 
     def writes(self) -> list[str | None]:

@@ -217,7 +217,9 @@ def test_a_rebuild_fails_if_written_rows_are_not_in_the_files(spark, inputs, tmp
 
     with patch.object(Run, "note_built", losing_a_file):
         with pytest.raises(LostRows, match="wrote .*'time': 4.* hold .*'time': 2"):
-            rebuild(spark, *inputs, str(tmp_path))
+            rebuild(spark, *inputs, str(tmp_path), "lossy")
+    mended = rebuild(spark, *inputs, str(tmp_path), "lossy", resume=True)
+    assert (mended.parsed, mended.written, mended.row_counts) == ([], ["time"], COUNTS)
 
 
 def test_a_compact_rebuild_holds_the_same_songs_by_year_alone(spark, inputs, built, tmp_path):
