@@ -26,7 +26,7 @@ PARCELS = "route long, size long, numbers binary, words binary"
 # Shorter minimisers give slightly longer runs, but many more of them are frequent.
 MINIMISER_WORDS = 4
 # The windows that are cut at once, which bounds the memory for a text of any length.
-CUT_WINDOWS = 1 << 20
+CUT_WINDOWS = 1 << 19
 
 _NUMBERS = ("bucket", "doc_id", "checksum", "start", "windows", "copies")
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))

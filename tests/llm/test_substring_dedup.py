@@ -63,7 +63,7 @@ def rows() -> list[dict]:
 
     return [
         *odd_rows(),
-        *({"doc_id": draw.randint(-99, 99) << 40, "text": stitched(number)} for number in range(60)),
+        *({"doc_id": draw.randint(-99, 99) << 40, "text": stitched(seed)} for seed in range(60)),
         *({"doc_id": number, "text": prose(7, 37)} for number in range(100, 130)),
         {"doc_id": 131, "text": prose(7, 37).upper()},
         {"doc_id": 132, "text": "la " * 300},
@@ -97,12 +97,12 @@ def test_other_columns_pass_through_whatever_their_names(spark):
     docs = docs.withColumns({name: F.lit(name) for name in (*names, "n_words")})
     result = remove_repeats(docs)
     assert result.columns == [*docs.columns, "n_removed", "kept_text"]
-    assert sorted((row["n_words"], row["n_removed"]) for row in records(result)) == [(20, 0), (20, 20)]
+    assert sorted(result.select("n_words", "n_removed").collect()) == [(20, 0), (20, 20)]
     assert all(row[name] == name for row in records(result) for name in names)
 
 
 def test_a_text_beyond_a_batch_and_a_cut_loses_no_window(spark):
-    words = [f"w{number}" for number in range(superkmers.CUT_WINDOWS + 500)]
+    words = [f"word{number:09}" for number in range(superkmers.CUT_WINDOWS + 500)]
     seam = words[superkmers.CUT_WINDOWS - 30 : superkmers.CUT_WINDOWS + 30]
     rows = [{"doc_id": 1, "text": " ".join(seam)}, {"doc_id": 2, "text": " ".join(words)}]
     result = remove_repeats(documents(spark, rows)).select("doc_id", "n_words", "n_removed")
@@ -117,6 +117,14 @@ def test_no_bucket_is_filled_by_what_every_text_holds(spark, shared):
     assert len(sizes) > 50 and sizes.max() < 2 * sizes.mean()
 
 
+def test_a_task_sends_the_same_parcels_in_whatever_order_its_rows_come(spark, rows):
+    def parcels(ordered: list[dict]) -> list:
+        docs = documents(spark, ordered).coalesce(1)
+        return sorted(bucket_parcels(docs, 13, Exchange(20_000, fan_out=8, sample=1.0)).collect())
+
+    assert parcels(rows) == parcels(rows[::-1])
+
+
 def test_windows_travel_together():
     text = prose(1, 5000)
     batch = pa.record_batch({"doc_id": [1], "checksum": [0], "text": [text]})
