@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import Columns, map_batches, whole_text, with_text_columns
-from playmart.llm.html_pages import INLINE, TEXT_TAGS, Token, read_page
+from playmart.llm.html_pages import HEADINGS, INLINE, TEXT_TAGS, Token, read_page
 from playmart.llm.sampling import sample_per_label
 from playmart.session import shuffle_tasks
 
@@ -35,6 +35,8 @@ TAG_PRIORS = {
 }
 # How many tokens a prior counts as.
 PRIOR_TOKENS = 20
+# The further words that a page's headline counts as, since layout often sets it apart.
+HEADLINE_WORDS = 12
 
 
 def _kind(token: Token) -> str:
@@ -51,7 +53,7 @@ def _kind(token: Token) -> str:
         return "furniture"
     if element.tag in INLINE:
         return "link" if element.tag == "a" else "inline"
-    if element.declares_article:
+    if element.tag == "article" or element.declares_article and not element.parent.in_content:
         return "boundary"
     return "text" if element.tag in TEXT_TAGS else "hinted" if element.hinted else "layout"
 
@@ -98,9 +100,13 @@ class TokenWeights:
 
 
 def _score(token: Token, weights: Mapping[str, float]) -> float:
-    score, furniture = weights[_kind(token)] * _size(token), token.element.furniture
-    # The words of a piece of furniture share the weight of one, so no mass of comments can win.
-    return score / furniture.words if furniture and token.words else score
+    element, size = token.element, _size(token)
+    if token.words and element.furniture:
+        # The words of a piece of furniture share the weight of one, so no mass of comments can win.
+        size /= element.furniture.words
+    elif token.words and element.holds_headline and element.tag in HEADINGS:
+        size += HEADLINE_WORDS * token.words / element.words
+    return weights[_kind(token)] * size
 
 
 def best_region(html: str, weights: Mapping[str, float]) -> list[Token]:

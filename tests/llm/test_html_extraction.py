@@ -52,6 +52,11 @@ PAGES = [
     (f'<div><p>{MORE}</p></div><div class="comment-list">{f"<p>{OTHER}" * 90}</div>', MORE),
     (f'<div><p>{MORE}</p></div><div class="acme-sidebar"><p>{OTHER}</p></div>', MORE),
     (f"<p>{MORE}</p><aside><ul>{MENU * 4}</ul></aside><p>The end.</p>", f"{MORE} The end."),
+    (
+        f'<article><header><h1>Head</h1></header><div itemprop="articleBody"><p>{STORY}</p></div>',
+        f"Head {STORY}",
+    ),
+    (f"<div><h1>My site</h1></div><nav>{MENU}</nav><div><p>{STORY}</p></div>", STORY),
     ("<article><p>first tie</p></article><article><p>second tie</p></article>", "first tie"),
 ]
 
