@@ -143,8 +143,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     and E exact copies.
     """
     docs, labels = (load_table(spark, data_dir, name) for name in ("documents", "labels"))
-    texts = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), whole_text())
-    text, words = F.col("text"), F.size("words")
+    doc_id, text, words = F.col("doc_id").cast("long"), F.col("text"), F.size("words")
+    texts = docs.select(doc_id, F.coalesce("source", F.lit("")).alias("part"), whole_text())
     checked = texts.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0)).select(
         "doc_id",
         "part",
@@ -155,7 +155,7 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
         text.rlike("[#$%&*|]").alias("D"),
     )
     judged = filter_audit.mark_copies(materialize(checked), "digest", "E")
-    marks = labels.groupBy("doc_id").agg(
+    marks = labels.groupBy(doc_id.alias("doc_id")).agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
     )
     rows = lookup_join(judged, marks, ["doc_id"], "left")

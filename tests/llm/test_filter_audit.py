@@ -42,7 +42,8 @@ def test_every_order_equals_applying_it(spark):
     ]
     rows.append(dict.fromkeys(flags, False) | {"origin": "clean"})
     table = table_of(spark, ", ".join(["origin string", *(f"{n} boolean" for n in flags)]), rows)
-    assert Counter(map(tuple, audit_filters(table, FILTERS, ["good"], "origin").collect())) == Counter(
+    audit = audit_filters(table, FILTERS, ["good"], "origin")
+    assert Counter(map(tuple, audit.collect())) == Counter(
         step
         for part in {*parts, "clean"}
         for step in applied_in_turn(part, [row for row in rows if row["origin"] == part])
