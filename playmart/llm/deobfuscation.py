@@ -54,6 +54,7 @@ _MIXED = rf"{_SIGN}{_LETTER}|(?P<letter>{_LETTER})(?:(?P=letter){{2}}|[0-9]|\$(?
 _DISGUISED = re.compile(_MIXED)
 _AMBIGUOUS = rf"{_SIGN}{_LETTER}|(?P<letter>{_LETTER})(?:(?i:(?P=letter))|{_SIGN}|[0-9])"
 _SUSPECT = re.compile(rf"(?<!\S)(?:(?P<spaced>{_SPACED})|\S*?(?:{_AMBIGUOUS})\S*)")
+_REPEAT = re.compile(rf"(?<=({_LETTER}))\1", re.IGNORECASE)
 # Ordinals, and mail or web addresses.
 _SOUND = re.compile(r"^\W*[0-9]*(?:1st|2nd|3rd|[0-9]th)\W*$|@[\w-]+\.\w|://", re.IGNORECASE)
 
@@ -75,6 +76,10 @@ def _bucket(word: str) -> int:
     return zlib.crc32(word.encode()) % WORD_BUCKETS
 
 
+def _letter_runs(word: str) -> set[str]:
+    return {word.lower()} if word.isascii() and word.isalpha() else set(letters_only(word).split())
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The counts of the character n-grams, and after them those of the buckets of words."""
     counts = np.zeros(_GRAMS + WORD_BUCKETS, np.int64)
@@ -129,7 +134,7 @@ class CharacterModel:
                     after, total = context, cost + price
                     if reading:
                         gram = context << SYMBOL_BITS | _symbol(reading)
-                        after = gram & _CONTEXT_MASK if _symbol(reading) else 0
+                        after = gram & _CONTEXT_MASK if gram % _SYMBOLS else 0
                         total += costs[gram]
                     if after not in extended or total < extended[after][0]:
                         extended[after] = total, (reading, chain)
@@ -144,7 +149,7 @@ class CharacterModel:
 
     def _is_commoner(self, word: str, reading: str) -> bool:
         """Whether ``reading`` replaces only rare spellings in ``word``, and by commoner ones."""
-        before, after = (set(letters_only(form).split()) for form in (word, reading))
+        before, after = (_letter_runs(form) for form in (word, reading))
         written = max((self.word_counts[_bucket(part)] for part in before - after), default=0)
         read = min((self.word_counts[_bucket(part)] for part in after - before), default=0)
         return written < min(read, self.established)
@@ -161,8 +166,15 @@ class CharacterModel:
         cost, _ = self._cheapest([(char, 0.0)] for char in word)
         return cost < math.log(self._words / uses) + COLLISION_COST
 
+    def _is_plain_double(self, word: str) -> bool:
+        """True if the only other path through the word's lattice would be refused in any case."""
+        single, repeats = _REPEAT.subn("", word)
+        return repeats == 1 and LEET.keys().isdisjoint(word) and not self._is_commoner(word, single)
+
     def decode(self, word: str, spaced: bool = False) -> str:
         """The likeliest original of a word, or of a run of ``spaced`` letters."""
+        if not spaced and self._is_plain_double(word):
+            return word
         cost, reading = self._cheapest(self._readings(word, spaced))
         if reading == word or spaced:
             return reading
@@ -176,21 +188,23 @@ class CharacterModel:
         return reading if cost + DOUBT_COST < as_written else word
 
     def _belong_together(self, first: str, second: str) -> bool:
-        if min(self.word_counts[_bucket(part)] for part in (first, second)) >= self.established:
-            return False
         gap = [(" ", 0.0), ("", JOIN_COST + DOUBT_COST)]
         lattice = (gap if char == " " else [(char, 0.0)] for char in f"{first} {second}")
         return self._is_known(first + second) and " " not in self._cheapest(lattice)[1]
 
     def _mend_breaks(self, text: str) -> str:
         """``text`` without the single separators that break a word, as in "st.upid" or "id iot"."""
-        parts = letters_only(text)[1:-1].encode().split(b" ")
-        joined = np.fromiter(map(zlib.crc32, parts[1:], map(zlib.crc32, parts)), np.int64)
-        likely = np.flatnonzero(self.word_counts[joined % WORD_BUCKETS] >= self.established)
+        letters = letters_only(text).encode()
+        parts = letters[1:-1].split(b" ")
+        sizes = np.diff(np.flatnonzero(np.frombuffer(letters, np.uint8) == SPACE)) - 1
+        hashes = np.fromiter(map(zlib.crc32, parts), np.int64, len(parts))
+        rare = self.word_counts[hashes % WORD_BUCKETS] < self.established
+        short = (sizes[:-1] * sizes[1:] > 0) & (sizes[:-1] + sizes[1:] <= LONGEST_JOIN)
+        pairs = np.flatnonzero(short & (rare[:-1] | rare[1:]))
+        joined = np.array([zlib.crc32(parts[at] + parts[at + 1]) for at in pairs.tolist()], int)
         breaks = [
             at
-            for at in likely.tolist()
-            if parts[at] and 0 < len(parts[at + 1]) <= LONGEST_JOIN - len(parts[at])
+            for at in pairs[self.word_counts[joined % WORD_BUCKETS] >= self.established]
             if self._belong_together(parts[at].decode(), parts[at + 1].decode())
         ]
         if not breaks:
