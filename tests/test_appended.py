@@ -116,7 +116,9 @@ def test_merging_keeps_rows_and_ids_and_touches_only_crowded_partitions(spark, t
     assert rows_of(table.read()) == unmerged and len({row[0] for row in unmerged}) == 8
     assert [len(folders_of(table.read_partitions([[day]]))) for day in (2, None, 3)] == [1, 1, 0]
     assert folders_of(table.read_partitions([[1]])) == {f"file://{tmp_path}/load=a/day=1"}
-    assert table.superseded_folders() == [f"{tmp_path}/load=b", f"{tmp_path}/load=c"]
+    *loads, abandoned = table.superseded_folders()
+    assert loads == [f"{tmp_path}/load=b", f"{tmp_path}/load=c"]
+    assert "_merged/" in abandoned and not any(abandoned in at for at in folders_of(table.read()))
     assert files.items() < data_files(tmp_path).items()
     assert table.read(["b", "never"]).count() == 2
     assert spark.read.parquet(str(tmp_path)).count() == 8
