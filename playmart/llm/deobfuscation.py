@@ -9,6 +9,7 @@ spares "mp3". Doubled letters, a final sign and a break in a word are also ordin
 
 import math
 import re
+import sys
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
@@ -41,8 +42,6 @@ REMEMBERED_WORDS = 1 << 17
 WORD_BUCKETS, ESTABLISHED_USES = 1 << 20, 5
 # A spelling that costs this many nats more than its count implies merely shares a bucket.
 COLLISION_COST = 8.0
-# Two fragments are tried as one word if that has at most this many bytes.
-LONGEST_JOIN = 12
 
 _SYMBOLS = 1 << SYMBOL_BITS
 _GRAMS = _SYMBOLS**ORDER
@@ -61,10 +60,15 @@ _SOUND = re.compile(r"^\W*[0-9]*(?:1st|2nd|3rd|[0-9]th)\W*$|@[\w-]+\.\w|://", re
 Readings = list[tuple[str, float]]
 
 
+@cache
+def _symbol_table() -> np.ndarray:
+    table = (27 + np.arange(sys.maxunicode + 1) % 5).astype(np.int32)
+    table[SPACE], table[ord("a") : ord("z") + 1] = 0, np.arange(1, 27)
+    return table
+
+
 def _symbols(points: np.ndarray) -> np.ndarray:
-    latin = points - ord("a") + 1
-    symbols = np.where((latin >= 1) & (latin <= 26), latin, 27 + points % 5)
-    return np.where(points == SPACE, 0, symbols)
+    return _symbol_table().take(points)
 
 
 @cache
@@ -76,8 +80,14 @@ def _bucket(word: str) -> int:
     return zlib.crc32(word.encode()) % WORD_BUCKETS
 
 
+@cache
+def _as_letter(char: str) -> str:
+    return letters_only(char)[1]
+
+
 def _letter_runs(word: str) -> set[str]:
-    return {word.lower()} if word.isascii() and word.isalpha() else set(letters_only(word).split())
+    """The words of ``letters_only``, without the arrays that it takes for so short a text."""
+    return set("".join(map(_as_letter, word)).split())
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -187,31 +197,40 @@ class CharacterModel:
         as_written, _ = self._cheapest(readings[:1] for readings in self._readings(word, spaced))
         return reading if cost + DOUBT_COST < as_written else word
 
+    def _cheaper_closed(self, points: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """For all ``gaps`` at once, whether the cheaper of their two paths leaves them out.
+
+        The paths meet again once the gap has left the context, so only that stretch is priced.
+        """
+        around = _symbols(points.take(np.arange(1 - ORDER, ORDER)[:, None] + gaps, mode="clip"))
+
+        def price(path: Iterable[np.ndarray], context: np.ndarray | int) -> tuple:
+            total = 0.0
+            for symbols in path:
+                grams = context << SYMBOL_BITS | symbols
+                total = total + self.costs.take(grams)
+                context = (grams & _CONTEXT_MASK) * (symbols > 0)
+            return total, context
+
+        _, context = price(around[: ORDER - 1], 0)
+        saved = price(around[ORDER - 1 :], context)[0] - price(around[ORDER:], context)[0]
+        return saved > JOIN_COST + DOUBT_COST
+
     def _belong_together(self, first: str, second: str) -> bool:
-        gap = [(" ", 0.0), ("", JOIN_COST + DOUBT_COST)]
-        lattice = (gap if char == " " else [(char, 0.0)] for char in f"{first} {second}")
-        return self._is_known(first + second) and " " not in self._cheapest(lattice)[1]
+        rarer = min(self.word_counts[_bucket(part)] for part in (first, second))
+        return rarer < self.established and self._is_known(first + second)
 
     def _mend_breaks(self, text: str) -> str:
         """``text`` without the single separators that break a word, as in "st.upid" or "id iot"."""
-        letters = letters_only(text).encode()
-        parts = letters[1:-1].split(b" ")
-        sizes = np.diff(np.flatnonzero(np.frombuffer(letters, np.uint8) == SPACE)) - 1
-        hashes = np.fromiter(map(zlib.crc32, parts), np.int64, len(parts))
-        rare = self.word_counts[hashes % WORD_BUCKETS] < self.established
-        short = (sizes[:-1] * sizes[1:] > 0) & (sizes[:-1] + sizes[1:] <= LONGEST_JOIN)
-        pairs = np.flatnonzero(short & (rare[:-1] | rare[1:]))
-        joined = np.array([zlib.crc32(parts[at] + parts[at + 1]) for at in pairs.tolist()], int)
-        breaks = [
-            at
-            for at in pairs[self.word_counts[joined % WORD_BUCKETS] >= self.established]
-            if self._belong_together(parts[at].decode(), parts[at + 1].decode())
-        ]
-        if not breaks:
-            return text
-        gaps = np.flatnonzero(letter_points(text)[1:] == SPACE)[breaks]
-        cuts = [-1, *(gap for gap in gaps if text[gap] in SEPARATORS), len(text)]
-        return "".join(text[start + 1 : stop] for start, stop in zip(cuts, cuts[1:]))
+        points = letter_points(text)
+        gaps = np.flatnonzero(points == SPACE)
+        cuts = [-1]
+        for at in np.flatnonzero(self._cheaper_closed(points, gaps[1:-1])):
+            before, gap, after = gaps[at : at + 3] - 1
+            parts = letters_only(text[before + 1 : after]).split()
+            if text[gap] in SEPARATORS and self._belong_together(*parts):
+                cuts.append(gap)
+        return "".join(text[start + 1 : stop] for start, stop in zip(cuts, [*cuts[1:], None]))
 
     def restorer(self) -> Callable[[str], str]:
         """A function that restores the suspect words of a text, and remembers recent ones."""

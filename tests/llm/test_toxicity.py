@@ -80,6 +80,17 @@ def test_the_decoder_finds_the_cheapest_of_all_paths(model, word):
     assert characters._cheapest(lattice)[0] == pytest.approx(price(best), rel=1e-5)
 
 
+def test_gaps_are_judged_as_the_decoder_judges_their_lattices(model):
+    words = f"{prose(9, 300)} id iot a lo ser st upid".split()
+    gap = [(" ", 0.0), ("", deobfuscation.JOIN_COST + deobfuscation.DOUBT_COST)]
+    pairs = map(" ".join, zip(words, words[1:]))
+    lattices = ([gap if char == " " else [(char, 0.0)] for char in pair] for pair in pairs)
+    closed = [" " not in model.characters._cheapest(lattice)[1] for lattice in lattices]
+    points = deobfuscation.letter_points(" ".join(words))
+    gaps = np.flatnonzero(points == ord(" "))[1:-1]
+    assert any(closed) and model.characters._cheaper_closed(points, gaps).tolist() == closed
+
+
 def test_ordinary_doubles_and_signs_stay_beside_a_disguise(spark):
     ordinary = "too off ass looser A+ stop! a$$$"
     corpus = [{"text": "to of as loser a at stop idiota " * 500}, {"text": f"{ordinary} " * 20}]
