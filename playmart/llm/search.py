@@ -1,8 +1,10 @@
 """Exact BM25 top-k search over a sharded inverted index.
 
-Shards are built where the documents are read, so no posting is shuffled and a frequent word is
-spread over all shards. Every shard scores with the statistics of the whole corpus, which makes
-the merged top k exact. Queries visit the shards in blocks of bounded size.
+Shards are built where the documents are read, so a frequent word is spread over all of them. Every
+shard scores with the statistics of the whole corpus, which makes the merged top k exact.
+
+The search is one job over a grid of tiles. A tile is a task: it holds a bounded panel of query
+blocks, and a group of shards streams past them. Neither side is broadcast or visits the driver.
 """
 
 import math
@@ -12,7 +14,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,21 +21,26 @@ from pyspark.sql.types import StructType
 from playmart.llm.batches import (
     Columns,
     map_batches,
+    map_groups,
     text_batches,
     unpack,
     unpack_sorted,
     whole_text,
 )
-from playmart.llm.search_shards import SHARD_SCHEMA, Bm25, Shard, TopK, build_shard
+from playmart.llm.search_shards import (
+    QUERIES_SCHEMA,
+    SHARD_SCHEMA,
+    Bm25,
+    Queries,
+    Shard,
+    build_shard,
+    pack_queries,
+)
 from playmart.llm.text import Words
-from playmart.operators.joins import lookup_join, union_all
-from playmart.session import Scratch, no_rows
+from playmart.operators.joins import each_below, lookup_join, union_all
+from playmart.session import Scratch, no_rows, shuffle_tasks
 
 SHARD_BYTES = 14 << 20
-# The query terms that are broadcast at once, at 16 bytes each.
-BLOCK_TERMS = 2_000_000
-# One in this many shards is searched first, to give all others a threshold to start from.
-SCOUT_EVERY = 6
 
 _HITS = "query_id long, doc_id long, score double"
 
@@ -50,23 +56,17 @@ class Index:
 
 
 @dataclass(frozen=True)
-class _QueryBlock:
-    """Queries as runs of terms, which are given by their place in a sorted vocabulary."""
+class Tiling:
+    """How queries and shards are brought together. This never changes a result.
 
-    query_ids: np.ndarray
-    starts: np.ndarray
-    places: np.ndarray
-    vocabulary: np.ndarray
-    idf: np.ndarray
+    A block has about ``block_terms`` query terms and places for hits, of some ten bytes each. A
+    task holds at most ``panel_blocks`` of them, and searches up to about ``group_shards`` shards.
+    The index is shuffled once for each panel, and the queries once for each group.
+    """
 
-    @classmethod
-    def of(cls, terms: pa.Table) -> "_QueryBlock":
-        terms = terms.sort_by([("query_id", "ascending"), ("term", "ascending")])
-        query_ids, starts = np.unique(terms["query_id"].to_numpy(), return_index=True)
-        hashes = terms["term"].to_numpy().view(np.uint64)
-        vocabulary, first, places = np.unique(hashes, return_index=True, return_inverse=True)
-        idf = terms["idf"].to_numpy()[first]
-        return cls(query_ids, starts, places.astype(np.int32), vocabulary, idf)
+    block_terms: int = 250_000
+    panel_blocks: int = 64
+    group_shards: int = 64
 
 
 def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -102,29 +102,49 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield owners, np.concatenate(terms).view(np.int64)
 
 
-def _search_shards(
-    shared: Broadcast,
-    floors: np.ndarray,
-    k: int,
-    bm25: Bm25,
-    average_length: float,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[Columns]:
-    """The top ``k`` of each query in a task's shards; thresholds carry over from shard to shard."""
-    block, best = shared.value, [TopK(k, floor) for floor in floors]
-    queries = np.split(block.places, block.starts[1:])
-    for row in (batch.slice(place, 1) for batch in batches for place in range(batch.num_rows)):
-        shard = Shard(row.to_pylist()[0], bm25, average_length)
-        lists = shard.find(block.vocabulary)
-        for places, top in zip(queries, best):
-            present = places[lists[places] >= 0]
-            if len(present):
-                shard.search(lists[present], block.idf[present], top)
-    yield (
-        np.repeat(block.query_ids, [len(top.scores) for top in best]),
-        np.concatenate([top.doc_ids for top in best]),
-        np.concatenate([top.scores for top in best]),
+def _query_blocks(terms: DataFrame, blocks: int) -> DataFrame:
+    """The queries, packed into a row for each ``block`` number that any falls to."""
+
+    def packed(own: pa.Table) -> Columns:
+        return [[value] for value in (own["block"][0].as_py(), *pack_queries(own))]
+
+    dealt = terms.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+    return map_groups(dealt, ["block"], packed, f"block long, {QUERIES_SCHEMA}")
+
+
+def _tiles(shards: DataFrame, queries: DataFrame, blocks: int, tiling: Tiling) -> DataFrame:
+    """A partition for each panel and group: first its rows of ``queries``, then each ``shard``."""
+    panels, count = math.ceil(blocks / tiling.panel_blocks), shards.count()
+    wanted = max(shuffle_tasks(shards.sparkSession) / panels, count / tiling.group_shards)
+    groups = min(count, math.ceil(wanted))
+    asking = queries.select(
+        (F.col("block") % panels).alias("panel"),
+        each_below(F.lit(groups)).alias("group"),
+        F.struct(*queries.columns).alias("queries"),
     )
+    answering = shards.select(
+        each_below(F.lit(panels)).alias("panel"),
+        F.pmod(F.xxhash64("doc_ids"), F.lit(groups)).alias("group"),
+        F.struct(*shards.columns).alias("shard"),
+    )
+    tile = (F.col("panel") * groups + F.col("group")).cast("int")
+    tiles = union_all([asking, answering]).repartitionById(panels * groups, tile)
+    return tiles.select("queries", "shard").sortWithinPartitions(F.isnull("queries"))
+
+
+def _search_tile(
+    k: int, bm25: Bm25, docs: int, words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """The top ``k`` of each query in a tile's shards; thresholds carry over from shard to shard."""
+    panel = []
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        if row["queries"]:
+            panel.append(Queries(row["queries"], docs, k))
+        else:
+            shard = Shard(row["shard"], bm25, words / docs)
+            for queries in panel:
+                shard.search(queries)
+    yield from (queries.hits() for queries in panel)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -132,45 +152,27 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _search_block(
-    index: Index, block: _QueryBlock, k: int, bm25: Bm25, scratch: Scratch
+def search(
+    index: Index, queries: DataFrame, k: int = 10, bm25: Bm25 = Bm25(), tiling: Tiling = Tiling()
 ) -> DataFrame:
-    shared = index.shards.sparkSession.sparkContext.broadcast(block)
-    scout = F.pmod(F.xxhash64("doc_ids"), F.lit(SCOUT_EVERY)) == 0
-
-    def search_in(shards: DataFrame, floors: np.ndarray) -> DataFrame:
-        work = partial(_search_shards, shared, floors, k, bm25, index.words / index.docs)
-        return map_batches(shards, work, _HITS)
-
-    floors = np.zeros(len(block.query_ids))
-    early = scratch.store(_ranked(search_in(index.shards.where(scout), floors), k))
-    last = early.where(F.col("rank") == k).toArrow()
-    floors[np.searchsorted(block.query_ids, last["query_id"].to_numpy())] = last["score"].to_numpy()
-    hits = search_in(index.shards.where(~scout), floors).unionByName(early.drop("rank"))
-    found = scratch.keep(scratch.store(_ranked(hits, k)))
-    shared.destroy()
-    return found
-
-
-def search(index: Index, queries: DataFrame, k: int = 10, bm25: Bm25 = Bm25()) -> DataFrame:
     """``query_id``, ``doc_id``, ``score`` and ``rank`` of the ``k`` best documents of each query.
 
-    A query is the distinct words of its whole ``text``, each weighted by
+    A query is the distinct words of its whole ``text``, however long, each weighted by
     ``ln(1 + (N - n + 0.5) / (n + 0.5))`` if ``n`` of ``N`` documents hold it. Scores are rounded
     to six decimals, and a tie goes to the smaller id. Only documents that share a word are found,
     so a null or empty query or an empty index gives no rows. Rows with the same ``query_id`` are
     one query, and those without are left out.
     """
+    if k < 1:
+        raise ValueError(f"a search needs at least one place for hits, not {k}")
     texts = queries.select(F.col("query_id").cast("long"), whole_text()).dropna(subset="query_id")
     wanted = map_batches(texts, _query_terms, "query_id long, term long").distinct()
-    idf = F.log1p((index.docs - F.col("docs") + 0.5) / (F.col("docs") + 0.5)).alias("idf")
-    results = [no_rows(queries.sparkSession, StructType.fromDDL(f"{_HITS}, rank int"))]
     with Scratch(queries.sparkSession) as scratch:
-        terms = lookup_join(wanted, index.frequencies, ["term"]).select("query_id", "term", idf)
-        terms = scratch.store(terms)
-        blocks = math.ceil(terms.count() / BLOCK_TERMS)
-        for number in range(blocks):
-            own = terms.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == number).toArrow()
-            if own.num_rows:
-                results.append(_search_block(index, _QueryBlock.of(own), k, bm25, scratch))
-    return union_all(results)
+        terms = scratch.store(lookup_join(wanted, index.frequencies, ["term"]))
+        size = terms.agg(F.count("*") + k * F.approx_count_distinct("query_id")).first()[0]
+        if not size:
+            return no_rows(queries.sparkSession, StructType.fromDDL(f"{_HITS}, rank int"))
+        blocks = math.ceil(size / tiling.block_terms)
+        tiles = _tiles(index.shards, _query_blocks(terms, blocks), blocks, tiling)
+        hits = map_batches(tiles, partial(_search_tile, k, bm25, index.docs, index.words), _HITS)
+        return scratch.keep(scratch.store(_ranked(hits, k)))

@@ -1,10 +1,10 @@
 """One shard of an inverted index, searched with block-max WAND (Ding and Suel, 2011).
 
 WAND scores a document only if the upper bounds of the lists that could hold it add up to the
-score of the k-th best so far. Here that test runs on arrays instead of cursors. A long posting
-list is bounded by its maximum in the document's block; a short one is as cheap to read as its
-maxima, so it is its own bound. Documents that pass are scored best bound first, and the threshold
-rises after each wave.
+score of the k-th best so far. Here that test runs on arrays instead of cursors, for many queries
+at once and on two levels: the lists' maxima rule out a whole shard, and their block maxima the
+blocks within it. The other blocks are scored in waves, the most promising first, and each wave
+raises the thresholds that the next one has to reach.
 """
 
 from dataclasses import dataclass
@@ -18,12 +18,16 @@ from playmart.llm.text import Words
 BLOCK_DOCS = 8
 # A list is long if it holds this share of a shard's documents.
 LONG_LIST_SHARE = 1 / 32
-FIRST_WAVE = 32
+# The queries and blocks that are scored in one matrix product.
+WAVE_QUERIES, WAVE_BLOCKS = 96, 16
 # Scores are compared at this many decimals, so that the order of a sum cannot break a tie.
 DECIMALS = 6
 
 SHARD_SCHEMA = """doc_ids array<long>, lengths array<long>, terms binary, list_sizes binary,
     postings binary, frequencies binary"""
+QUERIES_SCHEMA = "query_ids binary, sizes binary, places binary, vocabulary binary, holders binary"
+
+_VACANT = -1.0
 
 
 @dataclass(frozen=True)
@@ -51,76 +55,152 @@ def build_shard(docs: pa.RecordBatch) -> tuple:
     )
 
 
+def pack_queries(terms: pa.Table) -> tuple:
+    """Rows of ``query_id``, ``term`` and the ``docs`` that hold it, as one row."""
+    terms = terms.sort_by([("query_id", "ascending"), ("term", "ascending")])
+    query_ids, sizes = np.unique(terms["query_id"].to_numpy(), return_counts=True)
+    hashes = terms["term"].to_numpy().view(np.uint64)
+    vocabulary, first, places = np.unique(hashes, return_index=True, return_inverse=True)
+    holders = terms["docs"].to_numpy()[first]
+    return pack(query_ids), pack(sizes), pack(places), pack_sorted(vocabulary), pack(holders)
+
+
 class TopK:
-    """The best documents of one query so far: by score, then by the smaller id."""
+    """The best documents of each query so far: by score, then by the smaller id."""
 
-    def __init__(self, k: int, floor: float = 0.0):
+    def __init__(self, queries: int, k: int):
         self._k = k
-        self.threshold = floor
-        self.doc_ids, self.scores = np.zeros(0, np.int64), np.zeros(0)
+        self._doc_ids = np.zeros((queries, k), np.int64)
+        self._scores = np.full((queries, k), _VACANT)
+
+    def thresholds(self, queries: np.ndarray) -> np.ndarray:
+        """What a score must exceed to have a chance of entering, if only by a tie."""
+        return (self._scores[queries, -1] - 10.0**-DECIMALS).clip(min=0)
+
+    def offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
+        touched = np.unique(queries)
+        queries = np.append(queries, np.repeat(touched, self._k))
+        doc_ids = np.append(doc_ids, self._doc_ids[touched])
+        scores = np.append(scores.round(DECIMALS), self._scores[touched])
+        order = np.lexsort((doc_ids, -scores, queries))
+        best = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(self._k)]
+        self._doc_ids[touched], self._scores[touched] = doc_ids[best], scores[best]
+
+    def hits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, document and score of each place that is taken."""
+        taken = self._scores != _VACANT
+        return np.nonzero(taken)[0], self._doc_ids[taken], self._scores[taken]
+
+
+class Queries:
+    """Packed queries on their way through shards, in a corpus of ``docs`` documents.
+
+    ``skipped_shards``, ``skipped_blocks`` and ``scored_blocks`` count once for each query. The
+    blocks of a skipped shard are not counted.
+    """
+
+    def __init__(self, row: dict, docs: int, k: int):
+        self.ids, self.sizes = unpack(row["query_ids"]), unpack(row["sizes"])
+        self.starts = np.append(0, np.cumsum(self.sizes))
+        self.places = unpack(row["places"]).astype(np.int32)
+        self.vocabulary, holders = unpack_sorted(row["vocabulary"]), unpack(row["holders"])
+        self.idf = np.log1p((docs - holders + 0.5) / (holders + 0.5))
+        self.best = TopK(len(self.ids), k)
+        self.skipped_shards = self.skipped_blocks = self.scored_blocks = 0
 
-    def offer(self, doc_ids: np.ndarray, scores: np.ndarray) -> None:
-        rounded = scores.round(DECIMALS)
-        good = (scores > 0) & (rounded >= self.threshold)
-        if good.any():
-            doc_ids = np.append(self.doc_ids, doc_ids[good])
-            scores = np.append(self.scores, rounded[good])
-            best = np.lexsort((doc_ids, -scores))[: self._k]
-            self.doc_ids, self.scores = doc_ids[best], scores[best]
-            if len(best) == self._k:
-                self.threshold = self.scores[-1]
+    def hits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        queries, doc_ids, scores = self.best.hits()
+        return self.ids[queries], doc_ids, scores
 
 
 class Shard:
     """A stored shard, with each posting's share of the score under the corpus's statistics."""
 
     def __init__(self, row: dict, bm25: Bm25, average_length: float):
-        self.terms, self._doc_ids = unpack_sorted(row["terms"]), np.array(row["doc_ids"])
-        self._sizes, self._docs = unpack(row["list_sizes"]), unpack(row["postings"])
+        self._terms, self._sizes = unpack_sorted(row["terms"]), unpack(row["list_sizes"])
         self._starts = np.cumsum(self._sizes) - self._sizes
-        frequencies = unpack(row["frequencies"])
+        self._docs, frequencies = unpack(row["postings"]), unpack(row["frequencies"])
         damping = bm25.k1 * (1 - bm25.b + bm25.b * np.array(row["lengths"]) / average_length)
         self._impacts = frequencies * (bm25.k1 + 1) / (frequencies + damping[self._docs])
+        self._list_maxima = np.maximum.reduceat(self._impacts, self._starts)
+        padded = np.pad(row["doc_ids"], (0, -len(damping) % BLOCK_DOCS))
+        self._doc_ids = padded.reshape(-1, BLOCK_DOCS)
 
         # Long lists are held with a cell for every document, which makes a skip to one free.
         long = np.flatnonzero(self._sizes >= max(BLOCK_DOCS, LONG_LIST_SHARE * len(damping)))
-        self._column = np.full(len(self.terms), -1)
+        self._column = np.full(len(self._terms), -1)
         self._column[long] = np.arange(len(long))
-        blocks = -(-len(damping) // BLOCK_DOCS)
-        self._long_lists = np.zeros((blocks * BLOCK_DOCS, len(long)))
+        cells = np.zeros((len(padded), len(long)))
         postings = ranges(self._starts[long], self._sizes[long])
         columns = np.repeat(np.arange(len(long)), self._sizes[long])
-        self._long_lists[self._docs[postings], columns] = self._impacts[postings]
-        maxima = self._long_lists.reshape(blocks, BLOCK_DOCS, len(long)).max(axis=1)
-        self._block_maxima = np.ascontiguousarray(maxima.T)
+        cells[self._docs[postings], columns] = self._impacts[postings]
+        self._long_lists = cells.reshape(*self._doc_ids.shape, len(long))
+        self._block_maxima = self._long_lists.max(axis=1)
 
-    def find(self, terms: np.ndarray) -> np.ndarray:
+    def _find(self, terms: np.ndarray) -> np.ndarray:
         """The list of each term hash, or -1 where the shard has none."""
-        if not len(self.terms):
+        if not len(self._terms):
             return np.full(len(terms), -1)
-        lists = np.searchsorted(self.terms, terms).clip(max=len(self.terms) - 1)
-        return np.where(self.terms[lists] == terms, lists, -1)
-
-    def search(self, lists: np.ndarray, idf: np.ndarray, best: TopK) -> int:
-        """Offer ``best`` every document that could enter it; returns how many were scored."""
-        columns = self._column[lists]
-        long = columns >= 0
-        short, columns, long_idf = lists[~long], columns[long], idf[long]
-        sizes = self._sizes[short]
-        postings = ranges(self._starts[short], sizes)
-        gains = self._impacts[postings] * np.repeat(idf[~long], sizes)
-        partial = np.bincount(self._docs[postings], gains, len(self._doc_ids))
-        block_bounds = long_idf @ self._block_maxima[columns]
-        bounds = partial + np.repeat(block_bounds, BLOCK_DOCS)[: len(partial)]
-
-        slack = 10.0**-DECIMALS
-        waiting = np.flatnonzero((bounds > 0) & (bounds >= best.threshold - slack))
-        waiting = waiting[np.argsort(-bounds[waiting])]
-        scored, wave = 0, FIRST_WAVE
-        while len(waiting):
-            docs, waiting = waiting[:wave], waiting[wave:]
-            cells = docs[:, None] * self._long_lists.shape[1] + columns
-            best.offer(self._doc_ids[docs], partial[docs] + self._long_lists.take(cells) @ long_idf)
-            waiting = waiting[bounds[waiting] >= best.threshold - slack]
-            scored, wave = scored + len(docs), 8 * wave
-        return scored
+        lists = np.searchsorted(self._terms, terms).clip(max=len(self._terms) - 1)
+        return np.where(self._terms[lists] == terms, lists, -1)
+
+    def search(self, queries: Queries) -> None:
+        """Offer each query every document that could be among its best."""
+        lists = self._find(queries.vocabulary)
+        ceilings = queries.idf * np.append(self._list_maxima, 0)[lists]
+        bounds = np.add.reduceat(ceilings[queries.places], queries.starts[:-1])
+        hopeful = np.flatnonzero(bounds > queries.best.thresholds(np.arange(len(bounds))))
+        queries.skipped_shards += len(bounds) - len(hopeful)
+        for start in range(0, len(hopeful), WAVE_QUERIES):
+            asked = hopeful[start : start + WAVE_QUERIES]
+            places = queries.places[ranges(queries.starts[asked], queries.sizes[asked])]
+            present = lists[places] >= 0
+            rows = np.repeat(np.arange(len(asked)), queries.sizes[asked])[present]
+            places = places[present]
+            self._search_blocks(queries, asked, rows, lists[places], queries.idf[places])
+
+    def _short_postings(
+        self, rows: np.ndarray, lists: np.ndarray, idf: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What each posting of ``lists`` adds, and to which cell of rows times documents."""
+        sizes = self._sizes[lists]
+        postings = ranges(self._starts[lists], sizes)
+        cells = np.repeat(rows * self._doc_ids.size, sizes) + self._docs[postings]
+        return self._impacts[postings] * np.repeat(idf, sizes), cells
+
+    def _search_blocks(
+        self,
+        queries: Queries,
+        asked: np.ndarray,
+        rows: np.ndarray,
+        lists: np.ndarray,
+        idf: np.ndarray,
+    ) -> None:
+        """Each term is given by the row of its query in ``asked``, its list and its weight."""
+        long = self._column[lists] >= 0
+        weights = np.zeros((len(asked), self._block_maxima.shape[1]))
+        weights[rows[long], self._column[lists[long]]] = idf[long]
+        bounds = weights @ self._block_maxima.T
+        # A short list is as cheap to read as its block maxima would be, so it is its own bound.
+        gains, cells = self._short_postings(rows[~long], lists[~long], idf[~long])
+        bounds += np.bincount(cells // BLOCK_DOCS, gains, bounds.size).reshape(bounds.shape)
+
+        live = bounds > queries.best.thresholds(asked)[:, None]
+        waiting = np.argsort(-(bounds * live).sum(axis=0))[: live.any(axis=0).sum()]
+        wanted = live.ravel()[cells // BLOCK_DOCS]
+        partial = np.bincount(cells[wanted], gains[wanted], bounds.size * BLOCK_DOCS)
+        partial, scored = partial.reshape(*bounds.shape, BLOCK_DOCS), 0
+        for start in range(0, len(waiting), WAVE_BLOCKS):
+            blocks = waiting[start : start + WAVE_BLOCKS]
+            thresholds = queries.best.thresholds(asked)[:, None]
+            live = bounds[:, blocks] > thresholds
+            rows, blocks = np.flatnonzero(live.any(axis=1)), blocks[live.any(axis=0)]
+            if len(rows):
+                scores = np.tensordot(weights[rows], self._long_lists[blocks], (1, 2))
+                scores += partial[np.ix_(rows, blocks)]
+                row, block, doc = good = np.nonzero(scores > thresholds[rows, None])
+                found = self._doc_ids[blocks[block], doc]
+                queries.best.offer(asked[rows[row]], found, scores[good])
+                scored += len(rows) * len(blocks)
+        queries.scored_blocks += scored
+        queries.skipped_blocks += bounds.size - scored

@@ -1,15 +1,19 @@
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from playmart.llm import queries, search
-from playmart.llm.search_shards import SHARD_SCHEMA, Bm25, Shard, TopK, build_shard
+from playmart.llm import queries, search, search_shards
+from playmart.llm.search_shards import Bm25, Queries, Shard, build_shard, pack_queries
 from playmart.llm.text import Words
-from tests.llm.corpus import documents, odd_rows, words_of
+from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import input_rows
 
 
@@ -44,20 +48,86 @@ def test_every_hundredth_document_finds_what_an_exhaustive_search_does(spark, sa
     assert_hits(queries.most_similar_documents(spark, sample_dir), exhaustive(rows, asked, 10))
 
 
-def test_many_shards_and_query_blocks_merge_exactly_with_ties(spark, monkeypatch):
-    monkeypatch.setattr(search, "BLOCK_TERMS", 5000)
+def test_many_shards_and_query_blocks_merge_exactly_with_ties(spark):
     rows = odd_rows() + [odd_rows()[5] | {"doc_id": 100 + copy} for copy in range(20)]
+    rows += [{"doc_id": doc_id, "text": prose(7, 40)} for doc_id in (-(2**63), -1, 2**63 - 1)]
     docs, asked = documents(spark, rows).repartition(24), {}
     for row in (row for row in rows if row["doc_id"] is not None):
         asked.setdefault(row["doc_id"], set()).update(words_of(row["text"]))
-    as_queries = docs.withColumn("query_id", F.col("doc_id"))
-    found = search.search(search.build_index(docs), as_queries, k=3)
+    index, as_queries = search.build_index(docs), docs.withColumn("query_id", F.col("doc_id"))
+    tiling = search.Tiling(block_terms=2000, panel_blocks=2, group_shards=5)
+    with (
+        patch.object(SparkContext, "broadcast", side_effect=AssertionError("nothing is broadcast")),
+        patch.object(type(docs), "toArrow", side_effect=AssertionError("no terms are fetched")),
+    ):
+        found = search.search(index, as_queries, k=3, tiling=tiling)
     assert_hits(found, exhaustive(rows, asked, 3))
 
 
+def searched(shards: list[list[dict]], texts: list[str], k: int) -> Queries:
+    """The queries ``texts`` after the shards in turn, checked against an exhaustive search."""
+
+    def named(schema: str, values: tuple) -> dict:
+        return dict(zip((field.split()[0] for field in schema.split(",")), values))
+
+    def term_sets(texts: list[str]) -> list[set]:
+        return [set(each.view(np.int64)) for each in Words.of(pa.array(texts)).hashes_by_text()]
+
+    rows = [row for shard in shards for row in shard]
+    holders = Counter(term for each in term_sets([row["text"] for row in rows]) for term in each)
+    terms = [
+        {"query_id": query, "term": term, "docs": holders[term]}
+        for query, each in enumerate(term_sets(texts))
+        for term in each
+    ]
+    packed = pack_queries(pa.Table.from_pylist(terms))
+    asking = Queries(named(search_shards.QUERIES_SCHEMA, packed), len(rows), k)
+    average = np.mean([len(words_of(row["text"])) for row in rows])
+    for shard in map(build_shard, map(pa.RecordBatch.from_pylist, shards)):
+        Shard(named(search_shards.SHARD_SCHEMA, shard), Bm25(), average).search(asking)
+
+    expected = exhaustive(rows, dict(enumerate(set(words_of(text)) for text in texts)), k)
+    unranked = np.array([(query, doc, score) for query, _, doc, score in expected])
+    assert np.column_stack(asking.hits()) == pytest.approx(unranked.reshape(-1, 3), abs=2e-6)
+    return asking
+
+
 def test_block_maxima_spare_most_documents(sample_dir):
-    docs = pa.RecordBatch.from_pylist(input_rows(sample_dir, "documents"))
-    names = [field.split()[0] for field in SHARD_SCHEMA.split(",")]
-    shard = Shard(dict(zip(names, build_shard(docs))), Bm25(), 400.0)
-    lists = shard.find(Words.of(docs["text"][7:8]).vocabulary)
-    assert shard.search(lists, np.ones(len(lists)), TopK(1)) < docs.num_rows / 4
+    rows = input_rows(sample_dir, "documents")
+    asking = searched([rows], [rows[7]["text"]], k=1)
+    blocks = math.ceil(len(rows) / search_shards.BLOCK_DOCS)
+    assert asking.scored_blocks + asking.skipped_blocks == blocks
+    assert 0 < asking.scored_blocks * search_shards.BLOCK_DOCS < len(rows) / 4
+
+
+def test_shards_without_the_telling_word_are_skipped_whole():
+    rows = [{"doc_id": doc, "text": f"common {prose(doc, 20)}"} for doc in range(400)]
+    for row in rows[:3]:
+        row["text"] += " rare"
+    shards = [rows[start : start + 40] for start in range(0, 400, 40)]
+    asking = searched(shards, ["rare common"], k=3)
+    assert (asking.skipped_shards, asking.scored_blocks + asking.skipped_blocks) == (9, 5)
+
+
+def test_a_later_copy_with_a_smaller_id_is_not_skipped():
+    shards = [[{"doc_id": doc, "text": "the same"}] for doc in (3, 2, 1)]
+    assert searched(shards, ["same"], k=1).hits()[1].tolist() == [1]
+
+
+def texts_of(least_words: int):
+    return st.lists(st.sampled_from("aaabbcdefgh"), min_size=least_words, max_size=9).map(" ".join)
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.lists(texts_of(0), min_size=1, max_size=60), max_size=4),
+    st.lists(texts_of(1), min_size=1, max_size=7),
+    st.integers(1, 6),
+)
+def test_pruning_never_loses_a_hit(texts, asked, k):
+    shards = [
+        [{"doc_id": (7 * doc + shard) % 50, "text": text} for doc, text in enumerate(own)]
+        for shard, own in enumerate([*texts, ["a"]])
+    ]
+    with patch.multiple(search_shards, BLOCK_DOCS=2, WAVE_QUERIES=3, WAVE_BLOCKS=2):
+        searched(shards, asked, k)
