@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,7 +39,7 @@ from playmart.llm.search_shards import (
 )
 from playmart.llm.text import Words
 from playmart.operators.joins import each_below, lookup_join, union_all
-from playmart.session import Scratch, no_rows, shuffle_tasks
+from playmart.session import Scratch, no_rows
 
 SHARD_BYTES = 14 << 20
 
@@ -70,8 +71,10 @@ class Tiling:
 
 
 def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for docs in text_batches(batches, SHARD_BYTES):
-        yield [[value] for value in build_shard(docs)]
+    """Shards with a ``turn``, by which they can be dealt out evenly."""
+    first_turn = TaskContext.get().partitionId()
+    for turn, docs in enumerate(text_batches(batches, SHARD_BYTES), first_turn):
+        yield [[value] for value in (turn, *build_shard(docs))]
 
 
 def _shard_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -86,8 +89,9 @@ def build_index(docs: DataFrame) -> Index:
     Rows without a ``doc_id`` could not be reported, and are left out.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).dropna(subset="doc_id")
+    built = map_batches(texts, _build_shards, f"turn long, {SHARD_SCHEMA}")
     with Scratch(docs.sparkSession) as scratch:
-        shards = scratch.keep(scratch.store(map_batches(texts, _build_shards, SHARD_SCHEMA)))
+        shards = scratch.keep(scratch.store(built))
     vocabularies = shards.select("terms", "list_sizes")
     lists = map_batches(vocabularies, _shard_frequencies, "term long, n long")
     lengths = shards.select(F.explode("lengths").alias("length"))
@@ -115,8 +119,10 @@ def _query_blocks(terms: DataFrame, blocks: int) -> DataFrame:
 def _tiles(shards: DataFrame, queries: DataFrame, blocks: int, tiling: Tiling) -> DataFrame:
     """A partition for each panel and group: first its rows of ``queries``, then each ``shard``."""
     panels, count = math.ceil(blocks / tiling.panel_blocks), shards.count()
-    wanted = max(shuffle_tasks(shards.sparkSession) / panels, count / tiling.group_shards)
-    groups = min(count, math.ceil(wanted))
+    # Each group starts without thresholds and returns hits of its own, so there are no more of
+    # them than it takes to fill the cores and to bound a task.
+    cores = shards.sparkSession.sparkContext.defaultParallelism
+    groups = min(count, math.ceil(max(cores / panels, count / tiling.group_shards)))
     asking = queries.select(
         (F.col("block") % panels).alias("panel"),
         each_below(F.lit(groups)).alias("group"),
@@ -124,7 +130,7 @@ def _tiles(shards: DataFrame, queries: DataFrame, blocks: int, tiling: Tiling) -
     )
     answering = shards.select(
         each_below(F.lit(panels)).alias("panel"),
-        F.pmod(F.xxhash64("doc_ids"), F.lit(groups)).alias("group"),
+        (F.col("turn") % groups).alias("group"),
         F.struct(*shards.columns).alias("shard"),
     )
     tile = (F.col("panel") * groups + F.col("group")).cast("int")

@@ -17,9 +17,11 @@ from playmart.llm.text import Words
 
 BLOCK_DOCS = 8
 # A list is long if it holds this share of a shard's documents.
-LONG_LIST_SHARE = 1 / 32
-# The queries and blocks that are scored in one matrix product.
-WAVE_QUERIES, WAVE_BLOCKS = 96, 16
+LONG_LIST_SHARE = 1 / 16
+# The blocks that are scored in one matrix product.
+WAVE_BLOCKS = 16
+# The postings and scores that queries searched together may need, which bounds their memory.
+WAVE_CELLS = 1 << 21
 # Scores are compared at this many decimals, so that the order of a sum cannot break a tie.
 DECIMALS = 6
 
@@ -101,13 +103,17 @@ class Queries:
 
     def __init__(self, row: dict, docs: int, k: int):
         self.ids, self.sizes = unpack(row["query_ids"]), unpack(row["sizes"])
-        self.starts = np.append(0, np.cumsum(self.sizes))
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.places = unpack(row["places"]).astype(np.int32)
         self.vocabulary, holders = unpack_sorted(row["vocabulary"]), unpack(row["holders"])
         self.idf = np.log1p((docs - holders + 0.5) / (holders + 0.5))
         self.best = TopK(len(self.ids), k)
         self.skipped_shards = self.skipped_blocks = self.scored_blocks = 0
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each query, the sum over its terms of ``values``, which follow the vocabulary."""
+        return np.add.reduceat(values[self.places], self.starts)
+
     def hits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         queries, doc_ids, scores = self.best.hits()
         return self.ids[queries], doc_ids, scores
@@ -136,6 +142,7 @@ class Shard:
         cells[self._docs[postings], columns] = self._impacts[postings]
         self._long_lists = cells.reshape(*self._doc_ids.shape, len(long))
         self._block_maxima = self._long_lists.max(axis=1)
+        self._short_sizes = np.where(self._column < 0, self._sizes, 0)
 
     def _find(self, terms: np.ndarray) -> np.ndarray:
         """The list of each term hash, or -1 where the shard has none."""
@@ -147,12 +154,14 @@ class Shard:
     def search(self, queries: Queries) -> None:
         """Offer each query every document that could be among its best."""
         lists = self._find(queries.vocabulary)
-        ceilings = queries.idf * np.append(self._list_maxima, 0)[lists]
-        bounds = np.add.reduceat(ceilings[queries.places], queries.starts[:-1])
+        bounds = queries.sums(queries.idf * np.append(self._list_maxima, 0)[lists])
         hopeful = np.flatnonzero(bounds > queries.best.thresholds(np.arange(len(bounds))))
         queries.skipped_shards += len(bounds) - len(hopeful)
-        for start in range(0, len(hopeful), WAVE_QUERIES):
-            asked = hopeful[start : start + WAVE_QUERIES]
+        # Queries of like size go together, since they tend to skip the same blocks.
+        cells = queries.sums(np.append(self._short_sizes, 0)[lists]) + self._doc_ids.size
+        hopeful = hopeful[np.argsort(cells[hopeful])]
+        turns = np.cumsum(cells[hopeful]) // WAVE_CELLS
+        for asked in np.split(hopeful, np.flatnonzero(np.diff(turns)) + 1):
             places = queries.places[ranges(queries.starts[asked], queries.sizes[asked])]
             present = lists[places] >= 0
             rows = np.repeat(np.arange(len(asked)), queries.sizes[asked])[present]
@@ -183,11 +192,12 @@ class Shard:
         bounds = weights @ self._block_maxima.T
         # A short list is as cheap to read as its block maxima would be, so it is its own bound.
         gains, cells = self._short_postings(rows[~long], lists[~long], idf[~long])
-        bounds += np.bincount(cells // BLOCK_DOCS, gains, bounds.size).reshape(bounds.shape)
+        block_cells = cells // BLOCK_DOCS
+        bounds += np.bincount(block_cells, gains, bounds.size).reshape(bounds.shape)
 
         live = bounds > queries.best.thresholds(asked)[:, None]
         waiting = np.argsort(-(bounds * live).sum(axis=0))[: live.any(axis=0).sum()]
-        wanted = live.ravel()[cells // BLOCK_DOCS]
+        wanted = np.flatnonzero(live.take(block_cells))
         partial = np.bincount(cells[wanted], gains[wanted], bounds.size * BLOCK_DOCS)
         partial, scored = partial.reshape(*bounds.shape, BLOCK_DOCS), 0
         for start in range(0, len(waiting), WAVE_BLOCKS):

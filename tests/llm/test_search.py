@@ -129,5 +129,5 @@ def test_pruning_never_loses_a_hit(texts, asked, k):
         [{"doc_id": (7 * doc + shard) % 50, "text": text} for doc, text in enumerate(own)]
         for shard, own in enumerate([*texts, ["a"]])
     ]
-    with patch.multiple(search_shards, BLOCK_DOCS=2, WAVE_QUERIES=3, WAVE_BLOCKS=2):
+    with patch.multiple(search_shards, BLOCK_DOCS=2, WAVE_CELLS=100, WAVE_BLOCKS=2):
         searched(shards, asked, k)
