@@ -1,8 +1,8 @@
 """Dimensions with one row per key that take in later input without rereading the earlier.
 
-Each stored row keeps what made it win, so a merge is one more aggregate over the stored rows and
-the new ones. Late, repeated or reordered input therefore gives the same table. ``change`` says
-what the last merge did to a row: ``inserted``, ``updated`` or ``unchanged``.
+Each stored row keeps what made it win, so a merge is one more aggregate over the new rows and the
+stored ones with their keys. Late, repeated or reordered input therefore gives the same table. A
+merge writes only the rows that it alters, and these also tell other systems what has changed.
 """
 
 from collections.abc import Sequence
@@ -15,66 +15,82 @@ from playmart.functions.predicates import none_null
 from playmart.operators.dimensions import PLAY_POSITION, SONG_DETAILS, USER_DETAILS, latest_play
 from playmart.operators.joins import lookup_join, union_all
 from playmart.schemas import DELIVERY_SCHEMA, EVENT_SCHEMA, STRING, schema_of, subset_of
-from playmart.store.versioned import VersionedTable
-
-
-def _merge(
-    table: VersionedTable, rows: DataFrame, key: str, details: Sequence[str], winner: Column
-) -> None:
-    """Store the next version: for each ``key``, the struct that the aggregate ``winner`` picks."""
-    values = [name for name in table.schema.names if name not in (key, "change")]
-    stored = table.read().withColumn("before", F.struct(*details))
-    change = (
-        F.when(F.isnull("before"), "inserted")
-        .when(F.col("before") == F.struct(*details), "unchanged")
-        .otherwise("updated")
-    )
-    merged = (
-        union_all([stored, rows.where(none_null(key))])
-        .groupBy(key)
-        .agg(winner.alias("winner"), F.max("before").alias("before"))
-        .select(key, *fields("winner", *values), "before")
-        .withColumn("change", change)
-    )
-    table.replace(table.version() + 1, merged)
-
-
-class CurrentUsers:
-    """Each user with the name and level of their latest play."""
+from playmart.session import cached
+from playmart.store.distinct import BUCKETS
+from playmart.store.keyed import KeyedTable
+
+
+class CurrentRows:
+    """For each key of ``table``, the struct that the aggregate ``winner`` picks from all input.
+
+    ``change`` says what a merge did to a row's ``details``: ``inserted``, ``updated`` or
+    ``unchanged``. The ``hidden`` columns serve only to pick the winner.
+    """
+
+    def __init__(
+        self, table: KeyedTable, winner: Column, details: Sequence[str], hidden: Sequence[str] = ()
+    ):
+        self.table = table
+        self._winner, self._details, self._hidden = winner, details, hidden
+        self._values = [name for name in table.values if name != "change"]
+
+    def _winners(self, rows: DataFrame, *carried: str) -> DataFrame:
+        key, others = self.table.key, (F.max(name).alias(name) for name in carried)
+        picked = rows.groupBy(key).agg(self._winner.alias("winner"), *others)
+        return picked.select(key, *fields("winner", *self._values), *carried)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Take in ``rows`` as the next revision. Those with a null key are ignored."""
+        same = F.struct(*fields("before", *self._details)) == F.struct(*self._details)
+        change = F.when(F.isnull("before"), "inserted").when(same, "unchanged").otherwise("updated")
+        with cached(self._winners(rows.where(none_null(self.table.key)))) as offered:
+            stored = self.table.lookup(offered).withColumn("before", F.struct(*self._values))
+            merged = self._winners(union_all([stored, offered]), "before")
+            altered = merged.where(~F.col("before").eqNullSafe(F.struct(*self._values)))
+            self.table.append(str(self.table.load_count()), altered.withColumn("change", change))
 
-    _COLUMNS = ("user_id", *USER_DETAILS, *PLAY_POSITION)
+    def read(self) -> DataFrame:
+        """The current rows, each with the ``change`` that the last merge made to it."""
+        by_last_merge = F.col("revision") == self.table.load_count() - 1
+        change = F.when(by_last_merge, F.col("change")).otherwise("unchanged")
+        return self.table.read().withColumn("change", change).drop("revision", *self._hidden)
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = schema_of(subset_of(EVENT_SCHEMA, *self._COLUMNS), change=STRING)
-        self.table = VersionedTable(spark, path, schema)
+    def changes(self, since: int = 0) -> DataFrame:
+        """The rows that each ``revision`` from ``since`` on inserted or updated, as it left them.
 
-    def merge(self, plays: DataFrame) -> None:
-        _merge(self.table, plays.select(*self._COLUMNS), "user_id", USER_DETAILS, latest_play())
+        They are read from those merges' own folders, so expiring a folder takes its changes along.
+        """
+        written = self.table.read(map(str, range(since, self.table.load_count())))
+        return written.where(F.col("change") != "unchanged").drop(*self._hidden)
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop(*PLAY_POSITION)
 
+class CurrentUsers(CurrentRows):
+    """Each user with the name and level of their latest play."""
 
-class CurrentSongs:
-    """Each song as it was last delivered. Records without ``delivered_at`` count as the oldest."""
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        columns = subset_of(EVENT_SCHEMA, "user_id", *USER_DETAILS, *PLAY_POSITION)
+        table = KeyedTable(spark, path, schema_of(columns, change=STRING), "user_id", buckets)
+        super().__init__(table, latest_play(), USER_DETAILS, hidden=PLAY_POSITION)
 
-    _COLUMNS = ("song_id", *SONG_DETAILS, "delivered_at")
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = schema_of(subset_of(DELIVERY_SCHEMA, *self._COLUMNS), change=STRING)
-        self.table = VersionedTable(spark, path, schema)
+class CurrentSongs(CurrentRows):
+    """Each song as it was last delivered. Records without ``delivered_at`` count as the oldest."""
 
-    def merge(self, records: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        columns = subset_of(DELIVERY_SCHEMA, "song_id", *SONG_DETAILS, "delivered_at")
+        table = KeyedTable(spark, path, schema_of(columns, change=STRING), "song_id", buckets)
         newest_first = F.struct(
             F.isnull("delivered_at").alias("undated"),
             (-F.unix_micros("delivered_at")).alias("age"),
             *nulls_last(*SONG_DETAILS),
             "delivered_at",
         )
-        _merge(self.table, records, "song_id", SONG_DETAILS, F.min(newest_first))
+        super().__init__(table, F.min(newest_first), SONG_DETAILS)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def merge(self, rows: DataFrame) -> None:
+        if "delivered_at" not in rows.columns:
+            rows = rows.withColumn("delivered_at", F.lit(None).cast("timestamp"))
+        super().merge(rows)
 
 
 def corrected_catalog(catalog: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
+from playmart.functions.timeparts import wall_clock
 from playmart.operators import dimensions, facts
 from playmart.operators.joins import union_all
 from playmart.plans.increments import BackfilledFacts, LoadedFacts, refresh_months
@@ -111,6 +112,30 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return songs.read()
 
 
+def _by_month(rows: DataFrame, day: Column) -> Iterator[DataFrame]:
+    """The rows of each month that has any, from the earliest."""
+    for month in sorted(row[0] for row in rows.select(F.trunc(day, "month")).distinct().collect()):
+        yield rows.where(day.between(month, F.last_day(F.lit(month))))
+
+
+def user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users that each month of files adds or alters, for systems that keep a copy of them."""
+    users = CurrentUsers(spark, scratch_folder(spark, "users"))
+    for plays in _by_month(load_plays(spark, data_dir), F.col("file_date")):
+        users.merge(plays)
+    return users.changes()
+
+
+def song_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's songs as revision 0, and those that each month of deliveries adds or alters."""
+    songs = CurrentSongs(spark, scratch_folder(spark, "songs"))
+    songs.merge(load_catalog(spark, data_dir))
+    day = wall_clock(F.unix_millis("delivered_at")).cast("date")
+    for deliveries in _by_month(load_deliveries(spark, data_dir), day):
+        songs.merge(deliveries)
+    return songs.changes()
+
+
 def songplays_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts recovered from unmatched plays once later deliveries supply their songs."""
     table = BackfilledFacts(spark, scratch_folder(spark, "songplays"))

@@ -97,6 +97,10 @@ class AppendTable:
         """What a load stores of the rows that it is given."""
         return rows
 
+    def load_count(self) -> int:
+        """How many loads were finished, empty ones included."""
+        return self._journal.last().get("loads", 0)
+
     def has(self, load: str) -> bool:
         """True if ``load`` was finished, whether or not it has been merged since."""
         if not re.fullmatch(r"\w[\w.-]*", load):
@@ -122,7 +126,8 @@ class AppendTable:
         if written.rows:
             self._note(holders, folder)
         self._attempts.publish(load, str(len(self._journal)))
-        self._journal.add({"load": load, "next_id": written.next_id, "holders": holders})
+        counters = {"loads": last.get("loads", 0) + 1, "next_id": written.next_id}
+        self._journal.add({"load": load, **counters, "holders": holders})
 
     def merge(self, most_folders: int | None = None) -> int:
         """Bring each partition down to ``most_folders``, and return the rows that this rewrote.
@@ -149,13 +154,16 @@ class AppendTable:
         folders = [f"load={load}" for load in sorted(set(loads)) if self.has(load)]
         return self._read([f"{each}/{part}" for each in folders for part in self._partitions(each)])
 
-    def read_partitions(self, partitions: Iterable[Sequence[int | None]]) -> DataFrame:
-        """The finished rows of some partitions, each given by its whole-number or null values."""
+    def _holders_of(self, partitions: Iterable[Sequence[int | None]]) -> Holders:
         wanted, holders = set(), self._holders()
         for values in partitions:
             spelled = (_NULL_PARTITION if value is None else value for value in values)
             wanted.add("".join(map("{}={}/".format, self.layout.partition_by, spelled)))
-        return self._read_held({part: holders[part] for part in holders if part in wanted})
+        return {part: holders[part] for part in holders if part in wanted}
+
+    def read_partitions(self, partitions: Iterable[Sequence[int | None]]) -> DataFrame:
+        """The finished rows of some partitions, each given by its whole-number or null values."""
+        return self._read_held(self._holders_of(partitions))
 
     def superseded_folders(self) -> list[str]:
         """The folders that hold no current rows, and may be expired while no load is running."""

@@ -33,8 +33,8 @@ class DistinctTable(AppendTable):
         return unseen_rows(offered, stored)
 
 
-class HashedTable(DistinctTable):
-    """A ``DistinctTable`` for a layout without partitions, cut up by the hash of ``key``.
+class BucketedTable(AppendTable):
+    """An ``AppendTable`` for a layout without partitions, cut up by the hash of ``key``.
 
     The first load fixes the number of ``buckets`` for good, since another number would look for
     a row in the wrong place.
@@ -52,14 +52,21 @@ class HashedTable(DistinctTable):
         schema = schema_of(layout.schema, bucket=BIGINT)
         bucketed = replace(layout, schema=schema, partition_by=("bucket",))
         super().__init__(spark, path, bucketed, most_folders)
-        self._key = key
+        self.key = key
         self._first_buckets = buckets
 
-    def _accepted(self, rows: DataFrame) -> DataFrame:
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
         if self._root.marker("_buckets") is None:
             self._root.publish("_buckets", str(self._first_buckets))
-        bucket = F.pmod(F.xxhash64(self._key), F.lit(int(self._root.marker("_buckets"))))
-        return super()._accepted(rows.withColumn("bucket", bucket))
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(int(self._root.marker("_buckets"))))
+        return rows.withColumn("bucket", bucket)
+
+    def _accepted(self, rows: DataFrame) -> DataFrame:
+        return super()._accepted(self._bucketed(rows))
 
     def read(self, loads: Iterable[str] | None = None) -> DataFrame:
         return super().read(loads).drop("bucket")
+
+
+class HashedTable(BucketedTable, DistinctTable):
+    """A ``DistinctTable`` whose partitions are buckets, so a load reads only those of its keys."""

@@ -9,7 +9,8 @@ from playmart.functions.timeparts import instant
 from playmart.operators import facts
 from playmart.operators.dimensions import USER_DETAILS, latest_play
 from playmart.schemas import BIGINT, TIMESTAMP, USERS, schema_of
-from playmart.store.versioned import VersionedTable
+from playmart.store.distinct import BUCKETS
+from playmart.store.keyed import KeyedTable
 from playmart.streaming.job import StreamJob
 
 _USERS = schema_of(USERS.schema, last_play=TIMESTAMP, plays=BIGINT)
@@ -18,16 +19,15 @@ _USERS = schema_of(USERS.schema, last_play=TIMESTAMP, plays=BIGINT)
 class LatestUsers(StreamJob):
     """The details of each user's latest play, and their number of plays.
 
-    The state store holds each user's winning play and passes on only the users that changed. The
-    table is cut into a fixed number of ``buckets``, and those without a change are not rewritten.
+    The state store holds each user's winning play and passes on only the users that changed. A
+    batch writes just those rows, and reads the table only when a bucket's folders are merged.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
-        self.users = VersionedTable(spark, self.path("users"), _USERS, bucket)
+        self.users = KeyedTable(spark, self.path("users"), _USERS, "user_id", buckets)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         last_play = instant("play.ts").alias("last_play")
@@ -40,9 +40,7 @@ class LatestUsers(StreamJob):
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        buckets = self.users.slices_of(batch)
-        unchanged = self.users.read(buckets).join(batch, "user_id", "left_anti")
-        self.users.replace(number, unchanged.unionByName(batch), buckets)
+        self.users.append(str(number), batch)
 
     def read(self) -> DataFrame:
-        return self.users.read()
+        return self.users.read().drop("revision")

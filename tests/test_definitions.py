@@ -51,6 +51,8 @@ DEFINED = {
     updates.songplays_partition_refresh: "refreshed_months",
     updates.users_upsert: "users_upsert",
     updates.catalog_upsert: "catalog_upsert",
+    updates.user_changes: "user_changes",
+    updates.song_changes: "song_changes",
     quality.quarantine_bad_records: "rejected_records",
     quality.load_reconciliation: "load_reconciliation",
     quality.dedupe_log_events: "distinct_events",

@@ -97,7 +97,7 @@ def matches(play: dict, records: list[dict]) -> list[dict]:
 
 
 def test_latest_users(spark, odd_dir, plays, land_log, folder):
-    users = feed(lambda: LatestUsers(spark, folder), land_log, "users/_versions").read()
+    users = feed(lambda: LatestUsers(spark, folder), land_log, "users/_loads").read()
     assert_same(users.drop("plays"), dimensions.unique_users(load_plays(spark, odd_dir)))
     assert dict(users.select("user_id", "plays").collect()) == Counter(
         p["user_id"] for p in plays if p["user_id"] is not None
