@@ -6,10 +6,13 @@ compression, and the bucket that receives them sorts and counts its windows exac
 
 Three things keep a bucket small. There are as many buckets as the corpus calls for. Equal strings
 are combined before each shuffle. And the windows of a frequent minimiser are spread one by one.
+
+The buckets can be worked off in several passes over the texts. A pass frees its shuffle files
+before the next one starts, so the disks need to hold only its share (Rizk et al., "DSK", 2013).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -40,7 +43,7 @@ from playmart.llm.superkmers import (
     unpack_parcels,
     with_columns,
 )
-from playmart.operators.joins import PIECES_PER_TASK, lookup_join
+from playmart.operators.joins import PIECES_PER_TASK, lookup_join, union_all
 from playmart.session import Scratch, shuffle_tasks
 
 # The bytes of super-k-mers for each byte of text, roughly.
@@ -56,11 +59,19 @@ class Exchange:
     A bucket gets about ``bucket_bytes`` of words. One batch of texts is packed into at most
     ``fan_out`` rows, so more buckets than that are reached in several shuffles. Frequent
     minimisers are found in a ``sample`` of the texts.
+
+    More ``passes`` need less disk, and each cuts the texts anew. By default there is one for each
+    shuffle that a single pass would take, so the disks hold all super-k-mers once at most.
     """
 
     bucket_bytes: int = 12 << 20
     fan_out: int = 1024
     sample: float = 0.01
+    passes: int | None = None
+
+    def __post_init__(self):
+        if self.passes is not None and self.passes < 1:
+            raise ValueError(f"the texts need at least one pass, not {self.passes}")
 
 
 def _checksum() -> Column:
@@ -89,11 +100,19 @@ def _crowded_minimisers(texts: DataFrame, window: int, exchange: Exchange) -> np
 
 
 def _send(
-    window: int, crowded: np.ndarray, buckets: int, span: int, batches: Iterator[pa.RecordBatch]
+    window: int,
+    crowded: np.ndarray,
+    buckets: int,
+    passes: int,
+    turn: int,
+    span: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
+    """The parcels for the ``buckets`` whose ``turn`` it is, out of ``passes``."""
     for batch in text_batches(batches):
         for runs in cut_runs(batch, window, crowded):
-            placed = with_columns(runs, bucket=runs["bucket"].to_numpy() % buckets)
+            rest, bucket = np.divmod(runs["bucket"].to_numpy(), buckets)
+            placed = with_columns(runs, bucket=bucket).filter(rest % passes == turn)
             yield pack_parcels(combine_runs(placed), span)
 
 
@@ -117,29 +136,55 @@ def _relay(
         yield pack_parcels(combine_runs(unpack_parcels(parcels, window)), span)
 
 
-def bucket_parcels(docs: DataFrame, window: int, exchange: Exchange) -> DataFrame:
-    """The packed super-k-mers of all texts with an id, each under its bucket as ``route``."""
+def _relayed(
+    parcels: DataFrame, window: int, buckets: int, spans: list[int], exchange: Exchange
+) -> DataFrame:
+    """``parcels`` repacked from one of ``spans`` to the next, until each route is one bucket."""
+    tasks = shuffle_tasks(parcels.sparkSession)
+    for arrived, span in zip(spans, spans[1:]):
+        piece = F.spark_partition_id() % math.ceil(PIECES_PER_TASK * tasks * arrived / buckets)
+        dealt = parcels.withColumn("piece", piece).repartition("route", "piece")
+        relay = partial(_relay, window, exchange.bucket_bytes, span)
+        parcels = map_batches(dealt.sortWithinPartitions("route", "numbers"), relay, PARCELS)
+    return parcels
+
+
+def bucket_parcels(docs: DataFrame, window: int, exchange: Exchange) -> Iterator[DataFrame]:
+    """For each pass, its packed super-k-mers of all texts with an id, by bucket as ``route``."""
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
-    tasks = shuffle_tasks(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), _checksum().alias("checksum"), whole_text()
     )
     size = EXPANSION * docs.agg(total(F.octet_length("text"))).first()[0]
-    buckets = max(tasks, math.ceil(size / exchange.bucket_bytes))
+    needed = max(1, math.ceil(size / exchange.bucket_bytes))
+    passes = exchange.passes or len(route_spans(needed, exchange.fan_out))
+    # Buckets that are there only to occupy the tasks are not worth a further shuffle.
+    least = min(shuffle_tasks(docs.sparkSession), exchange.fan_out)
+    buckets = max(least, math.ceil(needed / passes))
     crowded = _crowded_minimisers(texts, window, exchange)
     spans = route_spans(buckets, exchange.fan_out)
 
     # Which runs are combined depends on the order of the rows, so it is fixed: a task that is run
     # again after the loss of an executor must send what it sent before.
     ordered = texts.sortWithinPartitions("doc_id", "checksum")
-    parcels = map_batches(ordered, partial(_send, window, crowded, buckets, spans[0]), PARCELS)
-    for arrived, span in zip(spans, spans[1:]):
-        piece = F.spark_partition_id() % math.ceil(PIECES_PER_TASK * tasks * arrived / buckets)
-        dealt = parcels.withColumn("piece", piece).repartition("route", "piece")
-        relay = partial(_relay, window, exchange.bucket_bytes, span)
-        parcels = map_batches(dealt.sortWithinPartitions("route", "numbers"), relay, PARCELS)
-    return parcels
+    for turn in range(passes):
+        send = partial(_send, window, crowded, buckets, passes, turn, spans[0])
+        yield _relayed(map_batches(ordered, send, PARCELS), window, buckets, spans, exchange)
+
+
+def _each_bucket(
+    docs: DataFrame, window: int, exchange: Exchange, work: Callable[[Bucket], Columns], schema: str
+) -> DataFrame:
+    """What ``work`` finds in each bucket. A pass is stored, which frees its shuffle files."""
+
+    def opened(parcels: pa.Table) -> Columns:
+        return work(Bucket(parcels, window))
+
+    with Scratch(docs.sparkSession) as scratch:
+        passes = bucket_parcels(docs, window, exchange)
+        found = [scratch.store(map_groups(each, ["route"], opened, schema)) for each in passes]
+        return union_all([scratch.keep(table) for table in found])
 
 
 def count_windows(
@@ -149,12 +194,8 @@ def count_windows(
 
     Every place counts, also within one text and in repeated rows. Rows with a null id do not.
     """
-
-    def counts(parcels: pa.Table) -> Columns:
-        return Bucket(parcels, window).counts(at_least)
-
     schema = "words string, occurrences long, first_doc_id long"
-    return map_groups(bucket_parcels(docs, window, exchange), ["route"], counts, schema)
+    return _each_bucket(docs, window, exchange, partial(Bucket.counts, at_least=at_least), schema)
 
 
 def _without(texts: pa.Array, repeats: pa.Array) -> Columns:
@@ -180,15 +221,9 @@ def remove_repeats(docs: DataFrame, window: int = 13, exchange: Exchange = Excha
     row with a null id neither loses nor takes any. A null or empty text has no words, and a very
     long one is cut into windows a part at a time. Every row is returned once; no rows give none.
     """
-
-    def repeats(parcels: pa.Table) -> Columns:
-        return Bucket(parcels, window).repeats()
-
     doc_id, checksum, found = (spare_name(name, docs) for name in ("_id", "_checksum", "_repeats"))
     schema = f"{doc_id} long, {checksum} long, start int, stop int"
-    ranges = map_groups(bucket_parcels(docs, window, exchange), ["route"], repeats, schema)
-    with Scratch(docs.sparkSession) as scratch:
-        ranges = scratch.keep(scratch.store(ranges))
+    ranges = _each_bucket(docs, window, exchange, Bucket.repeats, schema)
     # A row has fewer distinct ranges than words.
     per_row = ranges.distinct().groupBy(doc_id, checksum)
     listed = per_row.agg(F.collect_list(F.struct("start", "stop")).alias(found))

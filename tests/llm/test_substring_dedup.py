@@ -14,7 +14,7 @@ from playmart.llm.substring_dedup import Exchange, bucket_parcels, count_windows
 from tests.llm.corpus import documents, odd_rows, prose, records, run_corpus_sql
 from tests.support import assert_same
 
-# Hundreds of buckets behind three shuffles, with most minimisers crowded.
+# Hundreds of buckets in several passes and behind relays, with most minimisers crowded.
 AS_IF_HUGE = Exchange(bucket_bytes=2000, fan_out=8, sample=1.0)
 
 
@@ -113,18 +113,36 @@ def test_a_text_beyond_a_batch_and_a_cut_loses_no_window(spark):
 def test_no_bucket_is_filled_by_what_every_text_holds(spark, shared):
     rows = [{"doc_id": n, "text": f"{prose(n, 12)} {shared} {prose(-n, 12)}"} for n in range(3000)]
     docs, exchange = documents(spark, rows).repartition(4), Exchange(20_000, sample=0.2)
-    sizes = bucket_parcels(docs, 13, exchange).groupBy("route").sum("size").toArrow()[1].to_numpy()
+    [parcels] = bucket_parcels(docs, 13, exchange)
+    sizes = parcels.groupBy("route").sum("size").toArrow()[1].to_numpy()
     assert len(sizes) > 50 and sizes.max() < 2 * sizes.mean()
 
 
 def test_a_task_sends_the_same_parcels_in_whatever_order_its_rows_come(spark, rows):
     def parcels(ordered: list[dict]) -> list:
         docs = documents(spark, ordered).coalesce(1)
-        return sorted(bucket_parcels(docs, 13, Exchange(20_000, fan_out=8, sample=1.0)).collect())
+        passes = bucket_parcels(docs, 13, Exchange(20_000, fan_out=8, sample=1.0))
+        return [sorted(each.collect()) for each in passes]
 
     assert parcels(rows) == parcels(rows[::-1])
 
 
+def test_passes_share_the_words_evenly_and_need_no_relay_if_they_suffice(spark):
+    docs = documents(spark, [{"doc_id": n, "text": prose(n, 200)} for n in range(100)])
+
+    def sent(exchange: Exchange) -> list[tuple[int, int]]:
+        """The bytes of each pass, and the number of its buckets."""
+        passes = bucket_parcels(docs, 13, exchange)
+        return [tuple(each.agg(F.sum("size"), F.max("route") + 1).first()) for each in passes]
+
+    [(whole, buckets)] = sent(Exchange(30_000, fan_out=8, sample=0.0, passes=1))
+    halves = sent(Exchange(30_000, fan_out=8, sample=0.0))
+    assert buckets > 8 and sum(size for size, _ in halves) == whole
+    assert all(size < 0.55 * whole and buckets <= 8 for size, buckets in halves)
+    with pytest.raises(ValueError, match="at least one pass"):
+        Exchange(passes=0)
+
+
 def test_windows_travel_together():
     text = prose(1, 5000)
     batch = pa.record_batch({"doc_id": [1], "checksum": [0], "text": [text]})
