@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.aggregates import total_where
+from playmart.functions.aggregates import total, total_where
 from playmart.functions.predicates import is_play, none_null
-from playmart.functions.timeparts import utc_date
+from playmart.functions.timeparts import instant, utc_date, utc_hour
+from playmart.operators.sequences import with_next
 from playmart.schemas import EVENT_SCHEMA, STRING
 
+# How many consecutive events of one session a task sorts.
+SESSION_BUCKET_ITEMS = 1 << 16
+
 
 def dedupe_events(log: DataFrame) -> DataFrame:
     """Each event once, with the date of the first file that held it and its ``copies``."""
@@ -106,3 +110,77 @@ def lost_events(events: DataFrame) -> DataFrame:
             F.sum(lost).alias("lost_events"),
         )
     )
+
+
+def missing_ranges(events: DataFrame) -> DataFrame:
+    """Each run of numbers that a session skips, which is what to ask the sender for again.
+
+    The events from ``first_item`` to ``last_item`` were sent between ``sent_after``, which is null
+    at a session's start, and ``sent_before``. Copies of an event count once, with their earliest
+    time. What a session loses after its last event leaves no hole, and is not found.
+    """
+    item = F.col("item_in_session")
+    received = (
+        events.where(none_null("session_id") & (item >= 0))
+        .groupBy("session_id", "item_in_session")
+        .agg(F.min("ts").alias("ts"))
+    )
+    # Walking backwards, the next event is the one before the hole.
+    bucket, carried = -F.floor(item / SESSION_BUCKET_ITEMS), ["item_in_session", "ts"]
+    backwards = with_next(received, ["session_id"], [item.desc()], bucket, carried)
+    first = F.coalesce(F.col("next.item_in_session") + 1, F.lit(0))
+    return backwards.where(first < item).select(
+        "session_id",
+        first.alias("first_item"),
+        (item - 1).alias("last_item"),
+        (item - first).alias("lost_events"),
+        instant("next.ts").alias("sent_after"),
+        instant("ts").alias("sent_before"),
+    )
+
+
+def audit_daily_files(log: DataFrame, least_missed: int = 50) -> DataFrame:
+    """For each day from the first file to the last, what is wrong with its file.
+
+    The file's ``events`` are its distinct rows, and ``last_hour`` is the latest UTC hour among
+    those of its own day. ``verdict`` is the first of these that applies, or ``ok``:
+
+    - ``missing``: there is no file;
+    - ``doubled``: most events are in it more than once;
+    - ``late_only``: it has no event of its own day;
+    - ``cut_short``: over all files a quarter of a day's events or more come after ``last_hour``,
+      and at this file's volume that would be ``least_missed`` or more.
+
+    The windows see one row per file and hour.
+    """
+    own_hour = F.when(days_late() == 0, utc_hour("ts"))
+    on_time = F.when(F.col("hour").isNotNull(), F.col("events"))
+    so_far, whole_day = (
+        F.sum(on_time).over(hours) for hours in (Window.orderBy("hour"), Window.partitionBy())
+    )
+    files = (
+        log.groupBy(*log.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("file_date", own_hour.alias("hour"))
+        .agg(F.count("*").alias("events"), F.count_if(F.col("copies") > 1).alias("repeated"))
+        .withColumn("later_per_earlier", (whole_day - so_far) / so_far)
+        .groupBy("file_date")
+        .agg(
+            F.sum("events").alias("events"),
+            F.sum("repeated").alias("repeated_events"),
+            F.max("hour").alias("last_hour"),
+            F.min("later_per_earlier").alias("later"),
+            total(on_time).alias("on_time"),
+        )
+    )
+    later = F.col("later")
+    verdict = (
+        F.when(F.isnull("events"), "missing")
+        .when(F.col("repeated_events") * 2 > F.col("events"), "doubled")
+        .when(F.isnull("last_hour"), "late_only")
+        .when((later * 3 >= 1) & (later * F.col("on_time") >= least_missed), "cut_short")
+        .otherwise("ok")
+    )
+    days = daily_volume(log).select("file_date", F.col("events").alias("row_count"))
+    audited = days.join(files, "file_date", "left").withColumn("verdict", verdict)
+    return audited.drop("later", "on_time").fillna(0, ["events", "repeated_events"])

@@ -15,6 +15,7 @@ from playmart.sources.json_records import (
 )
 from playmart.sources.tables import (
     load_catalog,
+    load_feed,
     load_log,
     load_log_lines,
     load_plays,
@@ -60,6 +61,16 @@ def lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_checks.lost_events(load_log(spark, data_dir))
 
 
+def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which daily files of an unreliable feed are missing, came twice or break off early."""
+    return log_checks.audit_daily_files(load_feed(spark, data_dir))
+
+
+def feed_missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of sessions that an unreliable feed never delivered, with their times."""
+    return log_checks.missing_ranges(load_feed(spark, data_dir))
+
+
 def rescued_json_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in the raw JSON that parsing leaves out, as it was written and with its place."""
     log = rescued_values(load_log_lines(spark, data_dir), EVENT_FIELDS)

@@ -84,6 +84,11 @@ EVENT_JSON_NAMES = {
     "user_agent": "userAgent",
 }
 
+ERASURE_SCHEMA = schema_of(request_id=BIGINT, user_id=STRING, requested_at=TIMESTAMP)
+FEED_SCHEMA = subset_of(
+    LOG_SCHEMA, "user_id", "session_id", "item_in_session", "ts", "page", "file_date"
+)
+
 RAW_FILE_SCHEMA = schema_of(file_path=STRING, raw_json=STRING)
 RAW_LINE_SCHEMA = schema_of(file_path=STRING, line_no=BIGINT, raw_json=STRING)
 

@@ -8,6 +8,8 @@ from playmart.functions.predicates import is_play
 from playmart.schemas import (
     CATALOG_SCHEMA,
     DELIVERY_SCHEMA,
+    ERASURE_SCHEMA,
+    FEED_SCHEMA,
     LOG_SCHEMA,
     RAW_FILE_SCHEMA,
     RAW_LINE_SCHEMA,
@@ -38,6 +40,16 @@ def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, "song_updates", DELIVERY_SCHEMA)
 
 
+def load_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose owners asked to be erased."""
+    return _load(spark, data_dir, "erasure_requests", ERASURE_SCHEMA)
+
+
+def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of a log whose delivery is unreliable, with the date of their daily file."""
+    return _load(spark, data_dir, "log_feed", FEED_SCHEMA)
+
+
 def load_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw text of the daily log files, one row per line."""
     return _load(spark, data_dir, "log_lines", RAW_LINE_SCHEMA)

@@ -12,7 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from playmart.schemas import (
     CATALOG_SCHEMA,
     DELIVERY_SCHEMA,
+    ERASURE_SCHEMA,
     EVENT_JSON_NAMES,
+    FEED_SCHEMA,
     LOG_SCHEMA,
     RAW_FILE_SCHEMA,
     RAW_LINE_SCHEMA,
@@ -24,6 +26,8 @@ SCHEMAS = {
     "song_updates": DELIVERY_SCHEMA,
     "log_lines": RAW_LINE_SCHEMA,
     "song_files": RAW_FILE_SCHEMA,
+    "log_feed": FEED_SCHEMA,
+    "erasure_requests": ERASURE_SCHEMA,
 }
 
 NAN, INF = float("nan"), float("inf")
@@ -161,6 +165,10 @@ def write_odd_tables(folder: Path) -> str:
         }
         for number, record in enumerate(catalog)
     ]
-    for name, rows in zip(SCHEMAS, (log, catalog, deliveries, lines, files)):
+    requests = [
+        {"request_id": number, "user_id": user_id}
+        for number, user_id in enumerate(["7", "7", "é", None, "", " 2", "z", "nobody"])
+    ]
+    for name, rows in zip(SCHEMAS, (log, catalog, deliveries, lines, files, log, requests)):
         write_table(folder, name, rows)
     return str(folder)
