@@ -14,11 +14,13 @@ import playmart
 from playmart.operators.star import REPORT_COLUMNS, REPORT_ROWS, row_counts
 from playmart.plans import publishing
 from playmart.plans.compaction import compact_songs
+from playmart.plans.erasure import erase_listeners
 from playmart.plans.parsed_inputs import parsed_catalog
 from playmart.plans.rebuild import LostRows, rebuild
 from playmart.queries import audience, estimates, music, quality, reports, storage, tables, updates
 from playmart.session import materialize, session_builder
 from playmart.sources.json_files import OnCorrupt, stream_log
+from playmart.store.appended import DamagedTable
 from playmart.store.runs import Run, finished_runs
 from playmart.streaming.activity import ActivityLoad, activity_tables
 
@@ -95,6 +97,19 @@ def _merge(options: argparse.Namespace) -> None:
             print(f"superseded: {folder}")
 
 
+def _erase(options: argparse.Namespace) -> None:
+    """Take listeners out of a stopped stream's tables, and list the folders left to expire."""
+    loaded = activity_tables(_session(), options.root)
+    if not any(table.load_count() for table in loaded):
+        raise SystemExit(f"no loaded tables under {options.root}")
+    requests = _session().read.parquet(options.requests)
+    for name, partitions, to_expire in erase_listeners(loaded, requests):
+        losses = [each.removed for each in partitions if each.removed]
+        print(f"{name}: {sum(losses)} rows removed from {len(losses)} partitions")
+        for folder in to_expire:
+            print(f"to expire: {folder}")
+
+
 def _runs(options: argparse.Namespace) -> None:
     """List the finished runs with their row counts."""
     for run in finished_runs(_session(), options.root):
@@ -174,6 +189,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_root(command, with_run=False)
     command.add_argument("--every", help='such as "1 hour"; default: catch up and stop')
 
+    command = add("erase", _erase)
+    command.add_argument("--requests", required=True, help="Parquet table with a column user_id")
+    _add_root(command, with_run=False)
+
     _add_root(add("merge", _merge), with_run=False)
     _add_root(add("runs", _runs), with_run=False)
     _add_root(add("compact", _compact))
@@ -200,5 +219,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("playmart").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (AnalysisException, FileNotFoundError, LostRows) as mistake:
+    except (AnalysisException, DamagedTable, FileNotFoundError, LostRows) as mistake:
         raise SystemExit(f"playmart: {mistake}") from mistake

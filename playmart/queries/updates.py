@@ -10,12 +10,19 @@ from playmart.functions.aggregates import total
 from playmart.functions.timeparts import wall_clock
 from playmart.operators import dimensions, facts
 from playmart.operators.joins import union_all
+from playmart.plans.erasure import erase_listeners
 from playmart.plans.increments import BackfilledFacts, LoadedFacts, refresh_months
 from playmart.plans.upserts import CurrentSongs, CurrentUsers
 from playmart.queries.storage import delivered_before, delivered_from, run_holding
 from playmart.schemas import SONGPLAYS, TIME, USERS
 from playmart.session import materialize, scratch_folder
-from playmart.sources.tables import load_catalog, load_deliveries, load_log, load_plays
+from playmart.sources.tables import (
+    load_catalog,
+    load_deliveries,
+    load_erasure_requests,
+    load_log,
+    load_plays,
+)
 from playmart.store.distinct import DistinctTable, HashedTable
 
 
@@ -72,6 +79,24 @@ def time_incremental_load(
     return table.read()
 
 
+def songplays_after_erasure(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+    """The loaded facts that remain once the listeners who asked for it have been erased."""
+    loaded = LoadedFacts(spark, scratch_folder(spark, "songplays"))
+    for load, plays in _loads(load_log(spark, data_dir), loads):
+        loaded.add(load, plays, load_catalog(spark, data_dir))
+    erase_listeners([loaded.table], load_erasure_requests(spark, data_dir))
+    return loaded.read()
+
+
+def users_after_erasure(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+    """The loaded users dimension without the listeners who asked to be erased."""
+    table = HashedTable(spark, scratch_folder(spark, "users"), USERS, "user_id")
+    for load, plays in _loads(load_log(spark, data_dir), loads):
+        table.append(load, dimensions.users(plays))
+    erase_listeners([table], load_erasure_requests(spark, data_dir))
+    return table.read()
+
+
 def songplays_partition_refresh(
     spark: SparkSession, data_dir: str, late_from: str = "2025-01-01"
 ) -> DataFrame:

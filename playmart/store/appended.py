@@ -4,11 +4,14 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.folders import Folder
-from playmart.operators.joins import union_all
+from playmart.functions.aggregates import total_where
+from playmart.operators.joins import salted_join, union_all
 from playmart.schemas import Layout
 from playmart.session import no_rows
 from playmart.store.journal import Journal
@@ -26,6 +29,18 @@ _MERGED = "_merged"
 Holders = dict[str, dict[str, int]]
 
 
+class DamagedTable(RuntimeError):
+    """A table's folders no longer hold what was written to them."""
+
+
+class Removal(NamedTuple):
+    """How many of a ``partition``'s ``rows`` were ``removed``."""
+
+    partition: tuple[int | None, ...]
+    rows: int
+    removed: int
+
+
 def folders_to_merge(sizes: Sequence[int], most: int) -> int:
     """How many of a partition's newest folders to merge, so that at most ``most`` are left.
 
@@ -41,6 +56,10 @@ def folders_to_merge(sizes: Sequence[int], most: int) -> int:
     return count
 
 
+def _folders_in(holders: Holders) -> set[str]:
+    return {folder for folders in holders.values() for folder in folders}
+
+
 class AppendTable:
     """Each load is an ordinary Spark write into ``load=<name>/``, followed by a journal entry.
 
@@ -134,18 +153,61 @@ class AppendTable:
 
         One job merges all crowded partitions. The others, such as past months, are not touched.
         """
-        last, crowded = self._journal.last(), {}
-        for partition, sizes in last.get("holders", {}).items():
+        crowded = {}
+        for partition, sizes in self._holders().items():
             if count := folders_to_merge(list(sizes.values()), most_folders or self.most_folders):
                 crowded[partition] = dict(sizes.popitem() for _ in range(count))
-        if not crowded:
-            return 0
+        return self._rewrite(crowded, self._read_intact(crowded)) if crowded else 0
+
+    def _damaged(self, holders: Holders) -> list[str]:
+        held = (
+            (self._root / f"{folder}/{partition}", size)
+            for partition, sizes in holders.items()
+            for folder, size in sizes.items()
+        )
+        return [each.path for each, size in held if not each.exists() or each.size() != size]
+
+    def damaged_folders(self) -> list[str]:
+        """The current folders whose size is not the one that was noted when they were written."""
+        return self._damaged(self._holders())
+
+    def _read_intact(self, holders: Holders) -> DataFrame:
+        """Rows to rewrite. A loss that went into a new folder could not be noticed any more."""
+        if damaged := self._damaged(holders):
+            raise DamagedTable(f"files were lost, added or changed in {', '.join(damaged)}")
+        return self._read_held(holders)
+
+    def _rewrite(self, old: Holders, rows: DataFrame) -> int:
+        """Put a new folder of ``rows``, with their ids, in place of the ``old`` ones."""
+        last = self._journal.last()
         folder = f"{_MERGED}/merge={len(self._journal)}-{uuid.uuid4().hex}"
         keeping_ids, path = replace(self.layout, id_column=None), (self._root / folder).path
-        rewritten = write_table(self._read_held(crowded), keeping_ids, path)
-        self._note(last["holders"], folder)
-        self._journal.add(last | {"load": None})
-        return rewritten.rows
+        written, holders = write_table(rows, keeping_ids, path), {}
+        for partition, sizes in last["holders"].items():
+            if left := {name: sizes[name] for name in sizes if name not in old.get(partition, {})}:
+                holders[partition] = left
+        if written.rows:
+            self._note(holders, folder)
+        self._journal.add(last | {"load": None, "holders": holders})
+        return written.rows
+
+    def remove(self, unwanted: DataFrame, key: str) -> list[Removal]:
+        """Take out the rows whose ``key`` is in ``unwanted``, and count them in each partition.
+
+        Only partitions that hold such a row are rewritten, and readers see all of them change at
+        once. Null matches nothing. The rows stay on storage until the ``stale_folders`` are
+        expired, and a later load can bring their keys again.
+        """
+        parts, keys = self.layout.partition_by, unwanted.select(key).distinct()
+        sizes = self._read_held(self._holders()).groupBy(key, *parts).count()
+        marked = sizes.join(keys.withColumn("_unwanted", F.lit(True)), key, "left")
+        sums = F.sum("count"), total_where("count", F.col("_unwanted"))
+        totals = marked.groupBy(*parts).agg(*sums).collect()
+        counts = [Removal(tuple(part), rows, removed) for *part, rows, removed in totals if rows]
+        if touched := self._holders_of(each.partition for each in counts if each.removed):
+            stored = self._read_intact(touched)
+            self._rewrite(touched, salted_join(stored, keys, [key], "left_anti"))
+        return counts
 
     def read(self, loads: Iterable[str] | None = None) -> DataFrame:
         """The rows of all finished loads, or, from their own folders, of the named ones."""
@@ -165,9 +227,23 @@ class AppendTable:
         """The finished rows of some partitions, each given by its whole-number or null values."""
         return self._read_held(self._holders_of(partitions))
 
+    def stale_folders(self) -> list[str]:
+        """The ``superseded_folders``, and the replaced partitions within those still in use.
+
+        Once they are expired, no file holds a row that was removed.
+        """
+        holders = self._holders()
+        replaced = [
+            (self._root / f"{folder}/{partition}").path
+            for folder in sorted(_folders_in(holders))
+            for partition in self._partitions(folder)
+            if folder not in holders.get(partition, {})
+        ]
+        return self.superseded_folders() + replaced
+
     def superseded_folders(self) -> list[str]:
         """The folders that hold no current rows, and may be expired while no load is running."""
-        in_use = {folder for folders in self._holders().values() for folder in folders}
+        in_use = _folders_in(self._holders())
         loads = [name for name in self._root.names() if name.startswith("load=")]
         merges = [f"{_MERGED}/{name}" for name in (self._root / _MERGED).names()]
         return [(self._root / folder).path for folder in loads + merges if folder not in in_use]

@@ -51,6 +51,7 @@ DEFINED = {
     updates.songplays_partition_refresh: "refreshed_months",
     updates.users_upsert: "users_upsert",
     updates.catalog_upsert: "catalog_upsert",
+    updates.users_after_erasure: "users_after_erasure",
     updates.user_changes: "user_changes",
     updates.song_changes: "song_changes",
     quality.quarantine_bad_records: "rejected_records",
@@ -60,6 +61,8 @@ DEFINED = {
     quality.late_arrival_report: "late_arrival_report",
     quality.daily_volume_check: "daily_volume_check",
     quality.lost_events: "lost_events",
+    quality.feed_file_audit: "daily_file_audit",
+    quality.feed_missing_ranges: "missing_event_ranges",
     quality.schema_drift: "schema_drift",
     quality.star_integrity_audit: "star_integrity_audit",
     quality.unmatched_plays: "unmatched_plays",
@@ -99,6 +102,7 @@ WITH_UNIQUE_IDS = {
     storage.read_stored_month: "facts_of_one_month",
     updates.songplays_incremental_load: "facts_with_file_date",
     updates.songplays_merged_loads: "facts_with_file_date",
+    updates.songplays_after_erasure: "facts_after_erasure",
     updates.songplays_backfill: "recovered_facts",
 }
 
