@@ -75,15 +75,16 @@ def _in_order(key: str, *names: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(key, *names)))
 
 
+def _turn_digest() -> Column:
+    role, text = whole_text("role"), whole_text("text")
+    return F.sha2(F.concat_ws(":", F.length(role), role, text), 256).substr(1, 32).alias("digest")
+
+
 def _digested(turns: DataFrame, conv_ids: DataFrame | None, scratch: Scratch) -> DataFrame:
     """Each turn as 128 bits of digest and its number of words, and each conversation's end."""
-    role, text = whole_text("role"), whole_text("text")
-    digest = F.sha2(F.concat_ws(":", F.length(role), role, text), 256).substr(1, 32)
-    words = F.regexp_count(text, F.lit(WORD)).cast("long")
+    words = F.regexp_count(whole_text("text"), F.lit(WORD)).cast("long")
     conv_id = F.col("conv_id").cast("long")
-    stored = scratch.store(
-        turns.select(conv_id, "turn", digest.alias("digest"), words.alias("words"))
-    )
+    stored = scratch.store(turns.select(conv_id, "turn", _turn_digest(), words.alias("words")))
     known = union_all([table.select(conv_id) for table in (stored, conv_ids) if table is not None])
     ends = known.distinct().withColumns({"digest": F.lit(_END), "words": F.lit(0)})
     return union_all([stored, ends]).dropna(subset="conv_id")
@@ -265,6 +266,24 @@ def build_trie(
         return Trie(_with_parents(scratch.keep(scratch.store(nodes))), members)
 
 
+def with_last_turns(trie: Trie, turns: DataFrame) -> DataFrame:
+    """The nodes with the ``role`` and ``text`` of their last turn, which are null at the root.
+
+    That is all of the ``turns`` that the trie was built from, with each shared beginning once. A
+    conversation is the path to its last node; a node's parent is the one with its
+    ``parent_conv_id`` and one ``depth`` less. Null roles and texts come back empty.
+    """
+    conv_id = F.col("conv_id").cast("long")
+    said = turns.where(conv_id.isNotNull()).select(
+        conv_id, "turn", _turn_digest(), whole_text("role"), whole_text("text")
+    )
+    ranked = with_rank_in_group(said.drop("role", "text"), ["conv_id"], ["turn", "digest"])
+    places = ranked.select("conv_id", (F.col("rank") + 1).alias("depth"), "digest")
+    placed = trie.nodes.join(places, ["conv_id", "depth"], "left")
+    spelled = lookup_join(placed, said.drop("turn").distinct(), ["conv_id", "digest"], "left")
+    return spelled.select(*trie.nodes.columns, "role", "text")
+
+
 def _hash_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Feed each sequence's lists of ids, which come in order, to one running hash."""
     sequence, found = None, []

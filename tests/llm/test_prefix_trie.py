@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from playmart.llm import prefix_trie
-from playmart.llm.prefix_trie import Tiling, build_trie, with_end_digests
+from playmart.llm.prefix_trie import Tiling, build_trie, with_end_digests, with_last_turns
 from playmart.llm.range_minima import SparseTable
 from playmart.session import settings
 from tests.support import table_of
@@ -78,6 +78,18 @@ def test_nodes_equal_a_dictionary_of_all_prefixes(spark, conversations, tiling,
         }
 
 
+def test_the_paths_of_the_nodes_spell_every_prefix_once(spark, conversations):
+    turns = turns_of(spark, {**conversations, None: REMARKS})
+    paths = {}
+    for node in with_last_turns(build_trie(turns), turns).orderBy("depth").collect():
+        above = paths[node.parent_conv_id, node.depth - 1] if node.depth else None
+        paths[node.conv_id, node.depth] = (*above, (node.role, node.text)) if node.depth else ()
+        assert node.depth or (node.role, node.text) == (None, None)
+    assert sorted(paths.values()) == sorted(
+        {tuple(said[:depth]) for said in conversations.values() for depth in range(len(said) + 1)}
+    )
+
+
 def test_tied_and_repeated_turns_all_count_and_a_long_text_is_read_whole(spark):
     long = "word " * 1_500_000
     said = [(1, "a"), (1, "b"), (1, "b"), (2, "b"), (2, "a"), (2, "b"), (None, "c")]
