@@ -198,14 +198,34 @@ def count_windows(
     return _each_bucket(docs, window, exchange, partial(Bucket.counts, at_least=at_least), schema)
 
 
-def _without(texts: pa.Array, repeats: pa.Array) -> Columns:
-    words, firsts = SpacedWords.of(texts)
+def _covered(firsts: np.ndarray, repeats: pa.Array) -> np.ndarray:
+    """For each word of the texts that begin at ``firsts``, whether it lies in a repeat."""
     shifts = np.repeat(firsts[:-1], pc.list_value_length(repeats).fill_null(0).to_numpy())
     starts, stops = (
         np.bincount(bound.to_numpy() + shifts, minlength=firsts[-1] + 1)
         for bound in repeats.flatten().flatten()
     )
-    stays = np.cumsum(starts - stops)[:-1] == 0
+    return np.cumsum(starts - stops)[:-1] > 0
+
+
+def _with_repeats(
+    docs: DataFrame, window: int, exchange: Exchange, compute: Callable[..., Columns], schema: str
+) -> DataFrame:
+    """Add what ``compute`` derives from the texts and the ranges of their repeated words."""
+    doc_id, checksum, found = (spare_name(name, docs) for name in ("_id", "_checksum", "_repeats"))
+    range_schema = f"{doc_id} long, {checksum} long, start int, stop int"
+    ranges = _each_bucket(docs, window, exchange, Bucket.repeats, range_schema)
+    # A row has fewer distinct ranges than words.
+    per_row = ranges.distinct().groupBy(doc_id, checksum)
+    listed = per_row.agg(F.collect_list(F.struct("start", "stop")).alias(found))
+    keyed = docs.withColumns({doc_id: F.col("doc_id").cast("long"), checksum: _checksum()})
+    joined = lookup_join(keyed, listed, [doc_id, checksum], "left").drop(doc_id, checksum)
+    return with_text_columns(joined, "text", compute, schema, F.col(found)).drop(found)
+
+
+def _without(texts: pa.Array, repeats: pa.Array) -> Columns:
+    words, firsts = SpacedWords.of(texts)
+    stays = ~_covered(firsts, repeats)
     kept_firsts = np.append(0, np.cumsum(stays))[firsts]
     kept = SpacedWords.from_strings(words.strings().filter(stays)).strings(kept_firsts)
     counts = np.diff(firsts)
@@ -221,13 +241,33 @@ def remove_repeats(docs: DataFrame, window: int = 13, exchange: Exchange = Excha
     row with a null id neither loses nor takes any. A null or empty text has no words, and a very
     long one is cut into windows a part at a time. Every row is returned once; no rows give none.
     """
-    doc_id, checksum, found = (spare_name(name, docs) for name in ("_id", "_checksum", "_repeats"))
-    schema = f"{doc_id} long, {checksum} long, start int, stop int"
-    ranges = _each_bucket(docs, window, exchange, Bucket.repeats, schema)
-    # A row has fewer distinct ranges than words.
-    per_row = ranges.distinct().groupBy(doc_id, checksum)
-    listed = per_row.agg(F.collect_list(F.struct("start", "stop")).alias(found))
-    keyed = docs.withColumns({doc_id: F.col("doc_id").cast("long"), checksum: _checksum()})
-    joined = lookup_join(keyed, listed, [doc_id, checksum], "left").drop(doc_id, checksum)
     schema = "n_words long, n_removed long, kept_text string"
-    return with_text_columns(joined, "text", _without, schema, F.col(found)).drop(found)
+    return _with_repeats(docs, window, exchange, _without, schema)
+
+
+def _passages(texts: pa.Array, repeats: pa.Array) -> Columns:
+    words, firsts = SpacedWords.of(texts)
+    gone = _covered(firsts, repeats)
+    # A passage ends with its text, even if the next text begins with one.
+    continues = np.append(False, gone)
+    continues[firsts] = False
+    starts = np.flatnonzero(gone & ~continues[:-1])
+    lengths = np.diff(np.append(np.cumsum(gone)[starts] - 1, gone.sum()))
+    spelled = pc.ascii_rtrim(words.gather(starts, lengths).cast(pa.string()), " ")
+    places = starts - firsts[np.searchsorted(firsts, starts, "right") - 1]
+    passages = pa.StructArray.from_arrays([places, lengths, spelled], ["start", "n_words", "words"])
+    return [pa.ListArray.from_arrays(np.searchsorted(starts, firsts).astype(np.int32), passages)]
+
+
+def removed_passages(
+    docs: DataFrame, window: int = 13, exchange: Exchange = Exchange()
+) -> DataFrame:
+    """What ``remove_repeats`` takes out: one row for each unbroken run of removed words.
+
+    It has the ``doc_id``, the ``start`` among that text's words from 0, ``n_words``, and the
+    ``words`` joined by single spaces. A text that loses nothing has no row, and a repeated row has
+    its passages again.
+    """
+    schema = "passages array<struct<start: long, n_words: long, words: string>>"
+    found = _with_repeats(docs.select("doc_id", "text"), window, exchange, _passages, schema)
+    return found.select("doc_id", F.inline("passages"))

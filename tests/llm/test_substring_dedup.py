@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,15 @@ from pyspark.sql import functions as F
 
 from playmart.llm import queries, superkmers
 from playmart.llm.definitions import DEDUPLICATED_PASSAGES_SQL
-from playmart.llm.substring_dedup import Exchange, bucket_parcels, count_windows, remove_repeats
+from playmart.llm.substring_dedup import (
+    Exchange,
+    bucket_parcels,
+    count_windows,
+    remove_repeats,
+    removed_passages,
+)
 from tests.llm.corpus import documents, odd_rows, prose, records, run_corpus_sql
-from tests.support import assert_same
+from tests.support import assert_same, table_of
 
 # Hundreds of buckets in several passes and behind relays, with most minimisers crowded.
 AS_IF_HUGE = Exchange(bucket_bytes=2000, fan_out=8, sample=1.0)
@@ -35,12 +42,16 @@ def first_ids(rows: list[dict], size: int) -> dict[str, int]:
     return first
 
 
+def removed_places(row: dict, first: dict[str, int], size: int) -> set[int]:
+    windows = enumerate(windows_of(row, size))
+    starts = [start for start, window in windows if first[window] < row["doc_id"]]
+    return {start + step for start in starts for step in range(size)}
+
+
 def cleaned(rows: list[dict], size: int) -> Counter:
     first, results = first_ids(rows, size), Counter()
     for row in rows:
-        windows, words = enumerate(windows_of(row, size)), words_of(row)
-        starts = [start for start, window in windows if first[window] < row["doc_id"]]
-        gone = {start + step for start in starts for step in range(size)}
+        words, gone = words_of(row), removed_places(row, first, size)
         kept = " ".join(word for place, word in enumerate(words) if place not in gone)
         results[row["doc_id"], len(words), len(gone), kept] += 1
     return results
@@ -163,3 +174,17 @@ def test_the_query_equals_its_definition(spark, sample_dir):
     expected = run_corpus_sql(sample_dir, DEDUPLICATED_PASSAGES_SQL)
     assert_same(queries.deduplicated_passages(spark, sample_dir), expected)
     assert 0 < sum(expected["n_removed"].to_pylist()) < sum(expected["n_words"].to_pylist()) / 2
+
+
+def test_the_removed_passages_are_the_runs_of_removed_words(spark, rows):
+    first, expected = first_ids(rows, 13), Counter()
+    for row in rows:
+        words, gone = words_of(row), removed_places(row, first, 13)
+        for is_gone, run in groupby(range(len(words)), gone.__contains__):
+            start, *rest = run
+            if is_gone:
+                passage = words[start : start + 1 + len(rest)]
+                expected[row["doc_id"], start, len(passage), " ".join(passage)] += 1
+    docs = table_of(spark, "doc_id long, text string, passages string", rows)
+    assert Counter(map(tuple, removed_passages(docs).collect())) == expected
+    assert removed_passages(docs.where("text IS NULL OR text = ''")).count() == 0
