@@ -6,13 +6,13 @@ order is the least position of a failing filter: for all masks and orders at onc
 product of the two matrices. The masks' counts are then scattered to their steps.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.names import spare_name
@@ -114,3 +114,18 @@ def audit_filters(
     typed = ", ".join(f"{name} long" for name in counts)
     schema = f"part string, filter_order string, step int, {typed}, filter string"
     return map_groups(masks, ["part"], partial(_audit_part, list(filters), lost), schema)
+
+
+def rank_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Each ``part`` and ``filter_order`` of an audit, with its ``cost`` and ``position`` by it.
+
+    All orders keep the same rows, but a filter costs its entry in ``costs`` for every row that
+    reaches it. Position 1 is the cheapest, and ties go by the order's name. Filters need not be
+    independent, since the audit has counted what reaches each step. One without a cost is an error.
+    """
+    prices = F.create_map(*(F.lit(each) for name in costs for each in (name, float(costs[name]))))
+    unknown = F.raise_error(F.concat(F.lit("no cost is given for filter "), "filter"))
+    spent = (F.col("kept") + F.col("removed")) * F.coalesce(prices[F.col("filter")], unknown)
+    position = F.row_number().over(Window.partitionBy("part").orderBy("cost", "filter_order"))
+    priced = audit.groupBy("part", "filter_order").agg(F.sum(spent).alias("cost"))
+    return priced.withColumn("position", position)

@@ -5,10 +5,11 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from playmart.llm import queries
 from playmart.llm.definitions import FILTER_INTERACTIONS_SQL
-from playmart.llm.filter_audit import audit_filters, mark_copies
+from playmart.llm.filter_audit import audit_filters, mark_copies, rank_orders
 from tests.llm.corpus import odd_rows, run_corpus_sql, write_tables
 from tests.support import assert_same, table_of
 
@@ -80,3 +81,22 @@ def test_the_query_equals_its_definition(spark, sample_dir, tmp_path):
     for folder in (sample_dir, write_tables(tmp_path, odd_rows() + rows)):
         expected = run_corpus_sql(folder, FILTER_INTERACTIONS_SQL)
         assert_same(queries.filter_interactions(spark, folder), expected)
+
+
+def test_orders_are_ranked_by_what_their_filters_cost_on_the_rows_that_reach_them(spark):
+    draw, costs = random.Random(1), {"A": 1, "B": 2.5, "C": 8}
+    rows = [{name: draw.random() < 0.3 for name in costs} for _ in range(200)]
+    expected = []
+    for order in permutations(costs):
+        left, cost = rows, 0
+        for name in order:
+            cost += costs[name] * len(left)
+            left = [row for row in left if not row[name]]
+        expected.append((cost, "".join(order)))
+
+    table = table_of(spark, "part string, A boolean, B boolean, C boolean", rows)
+    audit = audit_filters(table, list(costs))
+    ranked = rank_orders(audit, costs).orderBy("position").collect()
+    assert [(row.cost, row.filter_order) for row in ranked] == sorted(expected)
+    with pytest.raises(SparkRuntimeException, match="no cost is given for filter C"):
+        rank_orders(audit, {"A": 1, "B": 1}).collect()
