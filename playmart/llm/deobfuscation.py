@@ -9,12 +9,13 @@ spares "mp3". Doubled letters, a final sign and a break in a word are also ordin
 
 import math
 import re
+import string
 import sys
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property, lru_cache, partial
+from functools import cache, cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +91,32 @@ def _letter_runs(word: str) -> set[str]:
     return set("".join(map(_as_letter, word)).split())
 
 
+@cache
+def _kind_tables() -> np.ndarray:
+    """Which code points are white space, signs and separators. The last stands for all higher."""
+    chars = list(map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 2)))
+    kinds = (str.isspace, {*LEET, *string.digits}.__contains__, SEPARATORS.__contains__)
+    return np.array([list(map(is_kind, chars)) for is_kind in kinds])
+
+
+def suspect_words(text: str) -> Iterator[re.Match]:
+    """The words and runs of spaced letters that may be disguised, from left to right.
+
+    The pattern is slow, so it is tried only at words with a sign, with a repeated character, or
+    with two separators one character apart. Each of its matches has one of these.
+    """
+    points, letters = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"), letter_points(text)
+    white, hints, separators = (table.take(points, mode="clip") for table in _kind_tables())
+    # Beyond ASCII, the pattern also takes numerals such as fractions for letters.
+    hints[:-1] |= (letters[:-1] == letters[1:]) & ((letters != SPACE) | (points > 127))[:-1]
+    hints[:-3] |= separators[1:-2] & separators[3:]
+    starts, end = np.flatnonzero(white), 0
+    for start in starts[np.logical_or.reduceat(hints, starts)].tolist():
+        if start >= end and (found := _SUSPECT.match(text, start)):
+            end = found.end()
+            yield found
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The counts of the character n-grams, and after them those of the buckets of words."""
     counts = np.zeros(_GRAMS + WORD_BUCKETS, np.int64)
@@ -235,8 +262,15 @@ class CharacterModel:
     def restorer(self) -> Callable[[str], str]:
         """A function that restores the suspect words of a text, and remembers recent ones."""
         decode = lru_cache(REMEMBERED_WORDS)(self.decode)
-        decoded = partial(_SUSPECT.sub, lambda found: decode(found[0], bool(found["spaced"])))
-        return lambda text: self._mend_breaks(decoded(text))
+
+        def restore(text: str) -> str:
+            pieces, end = [], 0
+            for found in suspect_words(text):
+                pieces += text[end : found.start()], decode(found[0], bool(found["spaced"]))
+                end = found.end()
+            return self._mend_breaks("".join([*pieces, text[end:]]))
+
+        return restore
 
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:

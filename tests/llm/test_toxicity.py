@@ -5,6 +5,8 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from playmart.llm import deobfuscation, queries, toxicity
 from tests.llm.corpus import documents, prose, records
@@ -116,3 +118,10 @@ def test_held_out_precision_and_recall(spark, large_dir):
     toxic = [row for row in labels if row["toxic"]]
     assert mean(predicted[row["doc_id"]] for row in toxic if row["quality"]) >= 0.95
     assert mean(predicted[row["doc_id"]] for row in toxic) >= 0.9
+
+
+@settings(max_examples=3000, deadline=None)
+@given(st.text("aAbiİıςΣσéß½Ⅷⅷ²٣12@$!  .-_*'(,\n\x1c\xa0\u3000字🎵\u0301", max_size=24))
+def test_the_hints_lose_no_suspect_word(text):
+    everywhere, hinted = deobfuscation._SUSPECT.finditer(text), deobfuscation.suspect_words(text)
+    assert [found.regs for found in hinted] == [found.regs for found in everywhere]
