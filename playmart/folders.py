@@ -43,6 +43,11 @@ class Folder:
         """The full address, with the scheme and host that a plain path leaves to the session."""
         return self._system.makeQualified(self._location).toUri().toASCIIString()
 
+    def mounted_path(self) -> str | None:
+        """The path in the operating system; none if only Hadoop can reach it."""
+        address = self._system.makeQualified(self._location).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 

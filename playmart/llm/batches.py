@@ -1,13 +1,9 @@
 """Running numpy code over Arrow batches of bounded size."""
 
 import ctypes
-import io
 import math
 import sys
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import playmart
-from playmart.folders import Folder
 from playmart.functions.names import spare_name
-from playmart.session import scratch_folder
+from playmart.session import ship_library
 
 # The text that a task works on at once, which bounds its memory. A longer text comes alone.
 BATCH_BYTES = 6 << 20
@@ -30,23 +24,6 @@ _TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch
 
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
-_supplied_contexts = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed on them."""
-    if spark.sparkContext in _supplied_contexts:
-        return
-    package = Path(playmart.__file__).parent
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
-        for source in package.rglob("*.py"):
-            files.write(source, source.relative_to(package.parent))
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.write("playmart.zip", archive.getvalue())
-    spark.sparkContext.addPyFile((folder / "playmart.zip").uri())
-    _supplied_contexts.add(spark.sparkContext)
-
 
 def _prepare(spark: SparkSession) -> None:
     """Ship the library, and bound the batches on their way to Python unless the session does."""

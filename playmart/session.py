@@ -1,13 +1,17 @@
 """What the jobs need from a session: settings, shared scratch space and reuse of results."""
 
+import io
 import sys
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from threading import Lock
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +50,8 @@ _SCRATCH_FORMAT = {
     "parquet.page.size.row.check.min": "1",
 }
 
+_supplied_contexts, _shipping = WeakSet(), Lock()
+
 
 def session_builder(app_name: str = "playmart") -> SparkSession.Builder:
     """A builder with the recommended settings. Master, sizing and connectors are the caller's."""
@@ -79,6 +85,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this library, whether or not it is installed on them."""
+    with _shipping:
+        if spark.sparkContext in _supplied_contexts:
+            return
+        package = Path(__file__).parent
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as files:
+            for source in package.rglob("*.py"):
+                files.write(source, source.relative_to(package.parent))
+        folder = Folder(spark, scratch_folder(spark, "library"))
+        folder.write("playmart.zip", archive.getvalue())
+        spark.sparkContext.addPyFile((folder / "playmart.zip").uri())
+        _supplied_contexts.add(spark.sparkContext)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 

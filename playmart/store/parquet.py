@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from playmart.folders import Folder, join_path
 from playmart.operators.sequences import sort_across_tasks
-from playmart.schemas import Layout
-from playmart.session import shuffle_tasks
+from playmart.schemas import STRING, Layout
+from playmart.session import materialize, no_rows, shuffle_tasks
+from playmart.store.scattered import is_scattered, read_scattered, write_scattered
 
 Existing = Literal["refuse", "replace", "replace_partitions"]
 
@@ -23,12 +24,6 @@ _WRITE_MODES = {
 # A task moves its own folders into place. Otherwise Spark's driver moves, one after the other, all
 # folders whose parent several tasks wrote to. A task that is run again overwrites its files.
 _COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-# On a local disk moves cost nothing, but Hadoop starts a process for each file that it creates.
-# This spares it the checksum file beside each one; Parquet pages carry checksums of their own.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 # Spark reports what a write observed through an event, which it drops if its queue is full.
 OBSERVATION_SECONDS = 60
 
@@ -49,11 +44,9 @@ def _observed(observation: Observation) -> dict | None:
     return None
 
 
-def _folder_options(layout: Layout, table: Folder) -> dict[str, str]:
-    """What makes a write to very many folders quicker on the table's file system."""
-    if not layout.many_folders:
-        return {}
-    return _NO_CHECKSUM_FILES if table.uri().startswith("file:") else _COMMIT_IN_TASKS
+def _mounted_root(spark: SparkSession, layout: Layout, path: str) -> str | None:
+    """Where tasks can open the files of a table with very many folders themselves, if anywhere."""
+    return Folder(spark, path).mounted_path() if layout.many_folders else None
 
 
 def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -76,6 +69,26 @@ def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
     return sort_across_tasks(rows, order) if order else rows
 
 
+def _write_mounted(rows: DataFrame, layout: Layout, path: str, root: str, mode: str) -> int:
+    """Spark's writer starts the table by its ``mode``, the tasks fill it, and it is marked done."""
+    spark = rows.sparkSession
+    # An empty text shares the folder of null, and must be sorted with it.
+    texts = [name for name in layout.partition_by if layout.schema[name].dataType == STRING]
+    rows = rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+    arranged = _arrange(rows.select(*layout.schema.names), layout)
+    (
+        no_rows(spark, layout.schema)
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .parquet(path, partitionBy=list(layout.partition_by))
+    )
+    written = write_scattered(arranged, layout, root)
+    Folder(spark, path).write(SUCCESS_FILE)
+    spark.catalog.refreshByPath(path)
+    return written
+
+
 def write_table(
     rows: DataFrame, layout: Layout, path: str, existing: Existing = "refuse", first_id: int = 0
 ) -> Written:
@@ -84,6 +97,10 @@ def write_table(
     A table that is already at ``path`` is refused, is replaced, or has only those partitions
     replaced that ``rows`` fall into.
     """
+    mode, partitions = _WRITE_MODES[existing]
+    root = _mounted_root(rows.sparkSession, layout, path)
+    if root and partitions == "static" and not layout.id_column:
+        return Written(_write_mounted(rows, layout, path, root, mode), first_id)
     content = [name for name in layout.schema.names if name != layout.id_column]
     arranged = _arrange(rows.select(*content), layout)
     # Rows are observed after the last shuffle, where Spark adds up each task only once.
@@ -94,12 +111,11 @@ def write_table(
         ids = F.monotonically_increasing_id() + first_id
         arranged = arranged.withColumn(layout.id_column, ids)
         measures.append((F.max(layout.id_column) + 1).alias("next_id"))
-    mode, partitions = _WRITE_MODES[existing]
     (
         arranged.select(*layout.schema.names)
         .observe(passing, *measures)
         .write.mode(mode)
-        .options(**_folder_options(layout, Folder(rows.sparkSession, path)))
+        .options(**(_COMMIT_IN_TASKS if layout.many_folders else {}))
         .option("partitionOverwriteMode", partitions)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .parquet(path, partitionBy=list(layout.partition_by))
@@ -117,7 +133,14 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
-    """The table at ``path``. An empty text in a partition column comes back as null."""
+    """The table at ``path``. An empty text in a partition column comes back as null.
+
+    Very many folders on a mounted disk are read at once into a few scratch files, so that they are
+    opened only once and Spark knows the table's true size.
+    """
+    root = _mounted_root(spark, layout, path)
+    if root and is_scattered(layout, root):
+        return materialize(read_scattered(spark, layout, root))
     return spark.read.schema(layout.schema).parquet(path).select(*layout.schema.names)
 
 
