@@ -21,7 +21,7 @@ def compact_songs(run: Run) -> str:
     draft = Folder(spark, f"{path}~compacted-{attempt}")
     retired = Folder(spark, f"{path}~retired-{attempt}")
 
-    scattered = run.read(SONGS)
+    scattered = run.read(SONGS, gather=True)
     write_table(scattered, COMPACT_SONGS, draft.path)
     expected, found = scattered.count(), read_table(spark, COMPACT_SONGS, draft.path).count()
     if found != expected:

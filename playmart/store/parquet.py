@@ -10,6 +10,7 @@ from playmart.folders import Folder, join_path
 from playmart.operators.sequences import sort_across_tasks
 from playmart.schemas import STRING, Layout
 from playmart.session import materialize, no_rows, shuffle_tasks
+from playmart.small_files import file_tasks
 from playmart.store.scattered import is_scattered, read_scattered, write_scattered
 
 Existing = Literal["refuse", "replace", "replace_partitions"]
@@ -132,16 +133,17 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return Folder(spark, join_path(path, SUCCESS_FILE)).exists()
 
 
-def read_table(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
+def read_table(spark: SparkSession, layout: Layout, path: str, gather: bool = False) -> DataFrame:
     """The table at ``path``. An empty text in a partition column comes back as null.
 
     Very many folders on a mounted disk are read at once into a few scratch files, so that they are
-    opened only once and Spark knows the table's true size.
+    opened only once and Spark knows the table's true size. ``gather`` asks for that anywhere.
     """
     root = _mounted_root(spark, layout, path)
     if root and is_scattered(layout, root):
         return materialize(read_scattered(spark, layout, root))
-    return spark.read.schema(layout.schema).parquet(path).select(*layout.schema.names)
+    rows = spark.read.schema(layout.schema).parquet(path).select(*layout.schema.names)
+    return materialize(rows.coalesce(file_tasks(spark))) if gather else rows
 
 
 def first_unused_id(stored: DataFrame, layout: Layout) -> int:

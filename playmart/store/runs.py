@@ -68,11 +68,14 @@ class Run:
         """True if the table was written to its end."""
         return is_finished(self.spark, self.path(table))
 
-    def read(self, table: Layout) -> DataFrame:
-        """A finished table. What a stopped write left behind is refused, never read as data."""
+    def read(self, table: Layout, gather: bool = False) -> DataFrame:
+        """A finished table. What a stopped write left behind is refused, never read as data.
+
+        With ``gather`` its files are opened only once, however often the rows are used.
+        """
         if not self.has(table):
             raise FileNotFoundError(f"no finished table at {self.path(table)}")
-        return read_table(self.spark, table, self.path(table))
+        return read_table(self.spark, table, self.path(table), gather)
 
     def read_month(self, table: Layout, year: int, month: int) -> DataFrame:
         """One month of ``time`` or ``songplays``. The files of other months are not opened."""

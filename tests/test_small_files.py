@@ -10,9 +10,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from playmart.plans.compaction import compact_songs
 from playmart.schemas import SONGS
 from playmart.session import settings
 from playmart.store.parquet import is_finished, read_table, write_table
+from playmart.store.runs import Run
 from tests.support import assert_same, data_files, table_of
 
 FILES = 300
@@ -88,3 +90,16 @@ def test_stored_songs_are_refused_replaced_or_left_unfinished(spark, tmp_path):
     with pytest.raises(Exception, match="broken"):
         write_table(songs.withColumn("title", F.raise_error("broken")), SONGS, path, "replace")
     assert not is_finished(spark, path)
+
+
+@pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "through Hadoop"])
+def test_compaction_takes_no_task_for_each_folder(spark, tmp_path, mounted):
+    songs = songs_of_many_artists(spark)
+    Run(spark, str(tmp_path), "many").write(SONGS, songs)
+    with settings(spark, {"fs.viewfs.mounttable.many.link./runs": tmp_path.as_uri()}):
+        run = Run(spark, str(tmp_path) if mounted else "viewfs://many/runs", "many")
+        with stage_sizes(spark) as sizes:
+            compact_songs(run)
+        assert_same(run.read(SONGS), songs)
+    # Spark lists the artists of a year with a task each, but that is a third of the folders.
+    assert max(sizes) < FILES
