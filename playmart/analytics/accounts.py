@@ -9,6 +9,7 @@ from playmart.functions.aggregates import total_where
 from playmart.functions.predicates import is_filled
 from playmart.functions.timeparts import DAY_MS, HOUR_MS, SECOND_MS, instant
 from playmart.operators.facts import listener_plays
+from playmart.session import tasks_for
 
 
 def _hourly_edges(plays: DataFrame) -> DataFrame:
@@ -39,10 +40,13 @@ def shared_accounts(plays: DataFrame) -> DataFrame:
 
     Plays are cut at the hours, so each hour of an account is swept on its own. Plays are never
     paired, and an account with a large part of all of them is still shared between the tasks.
+    The starts and ends are counted first, to give each task a bounded number of them.
     """
     usable = is_filled("location") & F.col("length").between(1, DAY_MS // SECOND_MS)
     account_hour, level = ["user_id", "hour"], F.col("level")
-    edges = _hourly_edges(listener_plays(plays).where(usable)).repartition(*account_hour)
+    edges = _hourly_edges(listener_plays(plays).where(usable))
+    # Adaptive execution sizes tasks by compressed bytes, a small part of what the sweep holds.
+    edges = edges.repartition(tasks_for(plays.sparkSession, edges.count()), *account_hour)
     switched = (level > 0).cast("int") - (level > F.col("change")).cast("int")
     locations = _swept(edges, [*account_hour, "location"]).withColumn("change", switched)
     lasts = F.lead("ts").over(Window.partitionBy(*account_hour).orderBy("ts")) - F.col("ts")

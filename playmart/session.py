@@ -1,6 +1,7 @@
 """What the jobs need from a session: settings, shared scratch space and reuse of results."""
 
 import io
+import math
 import sys
 import tempfile
 import uuid
@@ -41,6 +42,8 @@ if sys.platform == "linux":
     RECOMMENDED_SETTINGS["spark.driver.defaultJavaOptions"] = (
         "-Djdk.lang.Process.launchMechanism=VFORK"
     )
+# Sorting and grouping this many narrow rows takes a few hundred MB.
+TASK_ROWS = 500_000
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Row groups are closed by size even where a single row holds megabytes.
 _SCRATCH_FORMAT = {
@@ -62,6 +65,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks that each holds a bounded part of ``rows``, however many there are."""
+    return max(shuffle_tasks(spark), math.ceil(rows / TASK_ROWS))
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
