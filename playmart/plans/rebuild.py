@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from playmart.operators import dimensions, facts, star
 from playmart.plans.parsed_inputs import Source, parsed_inputs
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_LAYOUTS, TIME, USERS, Layout
-from playmart.session import materialize, run_together
+from playmart.session import run_together
 from playmart.sources.json_files import OnCorrupt
 from playmart.store.runs import Run, new_run_id
 
@@ -118,10 +118,8 @@ def rebuild(
     with parsed_inputs(run, on_corrupt, resume) as inputs:
         sources = inputs.plays(log_path), inputs.catalog(catalog_path)
         written = _store(run, _pending(run, resume), *sources)
-        stored = run.star()
-        if not compact:
-            # Opening the songs' many files is most of the cost of reading them, so it is done once.
-            stored = replace(stored, songs=materialize(stored.songs.hint("rebalance")))
+        # Opening the songs' many files is most of the cost of reading them, so it is done once.
+        stored = run.star(gather=not compact)
         checks = [star.row_counts(stored).collect, lambda: star.report(stored).collect()]
         counted, report = run_together(spark, checks)
         counts = dict(counted)

@@ -75,3 +75,24 @@ def spread_paths(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         paths = paths.mapInArrow(open_folders, "path string").repartition(file_tasks(spark), "path")
     return paths
+
+
+def read_whole(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """``path`` and ``content`` of each file below ``folder`` whose name ends with ``suffix``."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths, contents, size = [], [], 0
+        for path in files_in(batches):
+            if not path.endswith(suffix):
+                continue
+            with open(path, "rb", buffering=0) as file:
+                contents.append(file.read())
+            paths.append(path)
+            size += len(contents[-1])
+            if len(paths) >= BATCH_FILES or size >= BATCH_BYTES:
+                yield pa.record_batch({"path": paths, "content": contents})
+                paths, contents, size = [], [], 0
+        if paths:
+            yield pa.record_batch({"path": paths, "content": contents})
+
+    return spread_paths(spark, folder).mapInArrow(read, "path string, content binary")

@@ -5,6 +5,7 @@ A ``path`` is a folder, whose ``*.json`` files are read at any depth, or a patte
 URI will do.
 """
 
+import os
 import re
 from typing import Literal
 from urllib.parse import unquote, urlsplit
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from playmart.folders import Folder
 from playmart.functions.text import is_blank
+from playmart.session import materialize
+from playmart.small_files import read_whole
 from playmart.sources.json_records import parse_catalog, parse_events
 
 OnCorrupt = Literal["keep", "drop", "fail"]
@@ -39,8 +42,23 @@ def _texts(files: DataFrame, content: str = "value") -> DataFrame:
     ).where(~is_blank("raw_json"))
 
 
+def _mounted_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole files of a folder, stored so that they are opened once and have a known size."""
+    files = read_whole(spark, folder, ".json").select(
+        F.concat(F.lit("file:"), "path").alias("file_path"),
+        F.col("content").cast("string").alias("raw_json"),
+    )
+    return materialize(files.where(~is_blank("raw_json")))
+
+
 def read_texts(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
-    """``file_path`` and ``raw_json`` of each line, or each whole file, that is not blank."""
+    """``file_path`` and ``raw_json`` of each line, or each whole file, that is not blank.
+
+    Whole files in a folder on a mounted disk are found and read by the tasks, at once.
+    """
+    folder = Folder(spark, path).mounted_path() if whole_files else None
+    if folder and os.path.isdir(folder):
+        return _mounted_texts(spark, folder)
     listed, options = _listing(path)
     reader = spark.read.options(**options)
     if whole_files:

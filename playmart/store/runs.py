@@ -81,8 +81,9 @@ class Run:
         """One month of ``time`` or ``songplays``. The files of other months are not opened."""
         return self.read(table).where((F.col("year") == year) & (F.col("month") == month))
 
-    def star(self) -> Star:
-        return Star(**{table.name: self.read(table) for table in STAR_LAYOUTS})
+    def star(self, gather: bool = False) -> Star:
+        """The five tables. With ``gather``, the files of the songs are opened only once."""
+        return Star(**{t.name: self.read(t, gather and t.many_folders) for t in STAR_LAYOUTS})
 
 
 def finished_runs(spark: SparkSession, root: str) -> list[Run]:

@@ -1,5 +1,6 @@
 """Tables and catalogs of very many small files. All records are made up for the tests."""
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,11 +12,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from playmart.plans.compaction import compact_songs
+from playmart.plans.rebuild import rebuild
 from playmart.schemas import SONGS
 from playmart.session import settings
+from playmart.sources.json_files import read_catalog
 from playmart.store.parquet import is_finished, read_table, write_table
 from playmart.store.runs import Run
-from tests.support import assert_same, data_files, table_of
+from tests.support import assert_same, data_files, table_of, write_files
 
 FILES = 300
 # Makes every file a task of its own in Spark's file sources, as if there were many more.
@@ -103,3 +106,36 @@ def test_compaction_takes_no_task_for_each_folder(spark, tmp_path, mounted):
         assert_same(run.read(SONGS), songs)
     # Spark lists the artists of a year with a task each, but that is a third of the folders.
     assert max(sizes) < FILES
+
+
+@pytest.fixture(scope="module")
+def catalog_folder(tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("catalog")
+    record = {"title": "T", "artist_name": "A", "year": 0}
+    files = {
+        f"A/{n % 2}/{n % 5}/{n}.json": json.dumps(record | {"song_id": f"S{n}", "artist_id": n})
+        for n in range(FILES)
+    }
+    write_files(folder, files)
+    return folder
+
+
+def test_a_rebuild_takes_no_task_for_each_file(spark, catalog_folder, tmp_path):
+    play = {"page": "NextSong", "userId": "1", "artist": "A", "song": "T", "ts": 1000}
+    write_files(tmp_path, {"log/day.json": json.dumps(play)})
+    with stage_sizes(spark) as sizes:
+        done = rebuild(spark, str(catalog_folder), f"{tmp_path}/log", f"{tmp_path}/runs")
+    assert done.row_counts == dict(songs=FILES, artists=FILES, users=1, time=1, songplays=FILES)
+    assert len(done.report) == 20 and max(sizes) < FILES
+
+
+def test_tasks_find_the_same_catalog_files_as_spark(spark, tmp_path):
+    names = ["a b+%é.json", "_x=1/b.json", "_hidden.json", ".hidden.json", "_tmp/c.json", "d.txt"]
+    files = {f"in/{name}": json.dumps({"title": name}) for name in names}
+    files |= {"in/1/2/3/4/5/cut.json": '{"title', "in/e.json/f.json": "{}", "in/empty.json": ""}
+    write_files(tmp_path, files)
+    (tmp_path / "in" / "bytes.json").write_bytes(b'{"title": "\xff"}')
+    found, listed = (read_catalog(spark, f"{tmp_path}/{path}") for path in ("in", "i[n]"))
+    texts = [F.col(name).cast("string").cast("binary") for name in found.columns]
+    assert_same(found.select(texts), listed.select(texts))
+    assert found.count() == 5
