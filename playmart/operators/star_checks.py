@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total, total_where
+from playmart.functions.timeparts import SECOND_MS
 from playmart.operators import dimensions
 from playmart.operators.facts import counted_facts, weighted_facts
 from playmart.operators.joins import labelled_union, union_all
-from playmart.session import one_row
+from playmart.session import materialize, one_row, sized_for
 
 _DIMENSION_KEYS = {"songs": "song_id", "artists": "artist_id", "users": "user_id", "time": "ts"}
 
@@ -27,8 +28,13 @@ def audit_star(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The keys that facts take from the catalog are counted apart from those they take from plays,
     and are never joined to the dimensions. So the audit does not suffer from the multiplication
-    that it reports.
+    that it reports. It runs at once, in as many tasks as keep the keys of each few.
     """
+    with sized_for(plays.sparkSession, plays.count() + catalog.count()):
+        return materialize(_audit(plays, catalog))
+
+
+def _audit(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     tables = {
         "songs": catalog,
         "artists": catalog,
@@ -37,9 +43,11 @@ def audit_star(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     }
     held = {name: table.select(_key(name).alias("key")) for name, table in tables.items()}
     rows = labelled_union("dimension", held).withColumn("rows", F.lit(1))
+    # Time holds whole seconds. Any other instant finds no row, like null, and needs no key.
+    keyed = plays.withColumn("ts", F.when(F.col("ts") % SECOND_MS == 0, F.col("ts")))
     links = [
         _links(counted_facts(plays, catalog, [], "song_id", "artist_id"), "songs", "artists"),
-        _links(weighted_facts(plays, catalog), "users", "time"),
+        _links(weighted_facts(keyed, catalog), "users", "time"),
     ]
     # A dimension is reported even if it is empty.
     names = one_row(plays.sparkSession).select(F.explode(F.lit(list(tables))).alias("dimension"))

@@ -8,7 +8,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from threading import Lock
 from typing import TypeVar
@@ -175,6 +175,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Within the ``with`` block, each scan and shuffle is cut into the ``tasks_for`` its ``rows``.
+
+    Adaptive execution would merge them again by compressed bytes, which say little about memory.
+    """
+    tasks = str(tasks_for(spark, rows))
+    sizes = {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return settings(spark, sizes if rows > TASK_ROWS else {})
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` with a reliable checkpoint, as iterative jobs must."""
     shared_folder(rows.sparkSession)

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from playmart import session
 from playmart.analytics.accounts import shared_accounts
-from tests.support import assert_same
+from playmart.operators.star_checks import audit_star
+from tests.support import assert_same, catalog_of, rows_of
 from tests.test_small_files import stage_sizes
 
 PLAYS = 4000
@@ -28,3 +29,21 @@ def test_accounts_are_swept_by_more_tasks_as_the_plays_grow(spark, monkeypatch):
     with stage_sizes(spark) as sizes:
         assert_same(shared_accounts(many_plays(spark)), expected)
     assert len(expected) == 50 and max(sizes) >= 2 * PLAYS / 200
+
+
+def test_the_audit_takes_more_tasks_as_the_plays_grow(spark, monkeypatch):
+    record = {"artist_name": "0", "title": "x", "artist_id": "A"}
+    catalog = catalog_of(spark, [record | {"song_id": "S1"}, record | {"song_id": "S2"}])
+    # Of the matched plays, every other one starts between two seconds.
+    plays = many_plays(spark).withColumn("ts", F.col("ts") + F.col("user_id").cast("int") % 4)
+    plays = plays.where(F.col("user_id") != "40")
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    before = spark.conf.getAll
+    with stage_sizes(spark) as sizes:
+        assert rows_of(audit_star(plays, catalog)) == [
+            ("artists", 2, 0, 1, 0, 640),
+            ("songs", 2, 0, 0, 0, 0),
+            ("time", 3920, 0, 0, 320, 0),
+            ("users", 49, 0, 0, 0, 0),
+        ]
+    assert max(sizes) >= 40 and spark.conf.getAll == before
