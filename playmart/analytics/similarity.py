@@ -11,7 +11,7 @@ instead (Indyk and Motwani, 1998).
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.analytics.sessions import SESSION
@@ -19,7 +19,7 @@ from playmart.functions.predicates import is_listener, none_null
 from playmart.operators.facts import weighted_facts
 from playmart.operators.joins import each_below, fanned_join, lookup_join, tiled_join
 from playmart.operators.sequences import top_per_group, with_rank_in_group
-from playmart.session import materialize
+from playmart.session import materialize, shuffle_tasks, tasks_for
 
 # A listener's artists are compared in lists of about this length at most.
 LIST_LENGTH = 4096
@@ -28,6 +28,8 @@ LIST_LENGTH = 4096
 CHANCE_SIMILARITY = 0.1
 # Filters on sizes are loosened by this much, so that rounding cannot lose a pair.
 _SLACK = 1e-9
+# Finding a row's group costs more than hashing it, so one group holds several bands.
+_BANDS_PER_GROUP = 8
 _SIDES = ("a", "b")
 
 
@@ -137,18 +139,43 @@ def _as_candidates(meetings: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _buckets(hashed: DataFrame, bands: int, width: int) -> DataFrame:
+    """Each set with its ``bucket`` in each band."""
+
+    def bucket(band: Column) -> Column:
+        return F.xxhash64(*(F.min(F.xxhash64(band, F.lit(at), "hash")) for at in range(width)))
+
+    first = F.col("first_band")
+    buckets = F.array(*(bucket(first + step) for step in range(_BANDS_PER_GROUP)))
+    firsts = F.sequence(F.lit(0), F.lit(bands - 1), F.lit(_BANDS_PER_GROUP))
+    return (
+        hashed.sortWithinPartitions("user_id")
+        .withColumn("first_band", F.explode(firsts))
+        .groupBy("user_id", "size", first)
+        .agg(buckets.alias("buckets"))
+        .select("user_id", "size", F.explode(F.slice("buckets", 1, bands - first)).alias("bucket"))
+    )
+
+
 def _meetings_by_band(played: DataFrame, bands: int, width: int) -> DataFrame:
-    """Sets ``a`` and ``b``, for each band in which they agree."""
-    minima = [F.min(F.xxhash64("band", F.lit(place), "hash")) for place in range(width)]
-    members = materialize(
-        played.select("user_id", "size", F.xxhash64("artist").alias("hash"))
-        .withColumn("band", each_below(F.lit(bands)))
-        .groupBy("user_id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
+    """Sets ``a`` and ``b``, for each band in which they agree.
+
+    A row for each set and band is far more than the input. So those rows are made where the set
+    lies, are shuffled once, and are stored only if they share their bucket.
+    """
+    spark, is_huge = played.sparkSession, F.col("size") > LIST_LENGTH
+    tasks = tasks_for(spark, bands * played.agg(F.approx_count_distinct("user_id")).first()[0])
+    hashed = played.select("user_id", "size", F.xxhash64("artist").alias("hash"))
+    whole = hashed.where(~is_huge).repartition(tasks, "user_id")
+    # Only the few huge sets are shared between tasks, and have their minima shuffled too.
+    dealt = hashed.where(is_huge).repartition(shuffle_tasks(spark), "hash")
+    members = _buckets(whole, bands, width).unionByName(_buckets(dealt, bands, width))
+    # A bucket holds at most one row of each set, which is a small part of all.
+    sized = materialize(
+        members.repartition(tasks, "bucket")
+        .withColumn("group_size", F.count("*").over(Window.partitionBy("bucket")))
+        .where(F.col("group_size") > 1)
     )
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("group_size"))
-    sized = lookup_join(members, buckets.where(F.col("group_size") > 1), ["bucket"])
     return tiled_join(sized, sized, ["bucket"], "group_size", "user_id")
 
 
@@ -235,9 +262,7 @@ def similar_listeners(
     played = materialize(heard.select("user_id", "artist").distinct())
     listeners = materialize(_listeners_by_set(played, min_artists))
     sets = listeners.where(F.col("user_id") == F.col("first"))
-    played = lookup_join(played, sets.select("user_id", "size"), ["user_id"])
-    # With a listener's rows side by side, their minima are all but final before the shuffle.
-    played = materialize(played.hint("rebalance", "user_id").sortWithinPartitions("user_id"))
+    played = materialize(lookup_join(played, sets.select("user_id", "size"), ["user_id"]))
     if miss_probability:
         meetings = _meetings_by_band(played, *_banding(sets.count(), threshold, miss_probability))
     else:

@@ -1,11 +1,13 @@
 """Jobs whose tasks and shuffles must stay small as the log grows. The plays are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from playmart import session
+from playmart.analytics import similarity
 from playmart.analytics.accounts import shared_accounts
 from playmart.operators.star_checks import audit_star
-from tests.support import assert_same, catalog_of, rows_of
+from tests.support import assert_same, catalog_of, plays_of, rows_of
 from tests.test_small_files import stage_sizes
 
 PLAYS = 4000
@@ -47,3 +49,21 @@ def test_the_audit_takes_more_tasks_as_the_plays_grow(spark, monkeypatch):
             ("users", 49, 0, 0, 0, 0),
         ]
     assert max(sizes) >= 40 and spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("list_length", [4096, 12], ids=["small sets", "some huge sets"])
+def test_listeners_who_meet_nobody_are_not_stored_for_each_band(spark, monkeypatch, list_length):
+    sets = {f"u{n}": range(20 * n, 20 * n + 10 + n % 5) for n in range(300)} | {"near": range(14)}
+    plays = [{"user_id": user, "artist": str(artist)} for user in sets for artist in sets[user]]
+    stored = []
+
+    def counted(rows):
+        table = session.materialize(rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(similarity, "materialize", counted)
+    monkeypatch.setattr(similarity, "LIST_LENGTH", list_length)
+    found = similarity.similar_listeners(plays_of(spark, plays), miss_probability=1e-3)
+    assert rows_of(found) == [("near", "u0", 10, 10 / 14)]
+    assert max(stored) <= len(plays)
