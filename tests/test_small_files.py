@@ -12,8 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from playmart.plans.compaction import compact_songs
-from playmart.plans.rebuild import rebuild
-from playmart.schemas import SONGS
+from playmart.plans.rebuild import load_catalog_files, rebuild
+from playmart.schemas import ARTISTS, SONGS
 from playmart.session import settings
 from playmart.sources.json_files import read_catalog
 from playmart.store.parquet import is_finished, read_table, write_table
@@ -139,3 +139,12 @@ def test_tasks_find_the_same_catalog_files_as_spark(spark, tmp_path):
     texts = [F.col(name).cast("string").cast("binary") for name in found.columns]
     assert_same(found.select(texts), listed.select(texts))
     assert found.count() == 5
+
+
+def test_the_catalog_job_takes_no_task_for_each_file(spark, catalog_folder, tmp_path):
+    run = Run(spark, str(tmp_path), "many")
+    with stage_sizes(spark) as sizes:
+        load_catalog_files(run, str(catalog_folder))
+        stored = [run.read(table).select("artist_id").collect() for table in (SONGS, ARTISTS)]
+    assert [sorted(int(row[0]) for row in rows) for rows in stored] == [[*range(FILES)]] * 2
+    assert len(data_files(run.path(SONGS))) == FILES and max(sizes) < FILES
