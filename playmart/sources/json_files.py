@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playmart.folders import Folder
 from playmart.functions.text import is_blank
 from playmart.session import materialize
-from playmart.small_files import read_whole
+from playmart.small_files import file_tasks, read_whole
 from playmart.sources.json_records import parse_catalog, parse_events
 
 OnCorrupt = Literal["keep", "drop", "fail"]
@@ -63,7 +63,8 @@ def read_texts(spark: SparkSession, path: str, whole_files: bool = False) -> Dat
     reader = spark.read.options(**options)
     if whole_files:
         # The binary source opens a small file in a third of the time that the text source takes.
-        return _texts(reader.format("binaryFile").load(listed), "content")
+        files = reader.format("binaryFile").load(listed)
+        return _texts(files, "content").coalesce(file_tasks(spark))
     return _texts(reader.text(listed))
 
 

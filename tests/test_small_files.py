@@ -148,3 +148,11 @@ def test_the_catalog_job_takes_no_task_for_each_file(spark, catalog_folder, tmp_
         stored = [run.read(table).select("artist_id").collect() for table in (SONGS, ARTISTS)]
     assert [sorted(int(row[0]) for row in rows) for rows in stored] == [[*range(FILES)]] * 2
     assert len(data_files(run.path(SONGS))) == FILES and max(sizes) < FILES
+
+
+@pytest.mark.parametrize("pattern", ["", "/*/*/*/*.json"], ids=["folder", "pattern"])
+def test_reading_a_catalog_takes_no_task_for_each_file(spark, catalog_folder, pattern):
+    with stage_sizes(spark) as sizes:
+        records = read_catalog(spark, f"{catalog_folder}{pattern}").select("song_id").collect()
+    assert sorted(row.song_id for row in records) == sorted(f"S{n}" for n in range(FILES))
+    assert max(sizes) < FILES
