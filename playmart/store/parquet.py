@@ -56,7 +56,7 @@ def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
     if layout.many_folders:
         # A fixed number of tasks: merged by size, a single one would open every file in turn.
         spark = rows.sparkSession
-        tasks = max(spark.sparkContext.defaultParallelism, shuffle_tasks(spark))
+        tasks = max(file_tasks(spark), shuffle_tasks(spark))
         return sort_across_tasks(rows, order, tasks)
     if layout.partition_by:
         # Unlike a repartition, a rebalance merges small pieces and splits those that are too large.

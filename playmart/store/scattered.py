@@ -26,6 +26,8 @@ from playmart.session import ship_library
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _FORMAT = {"use_dictionary": False, "store_schema": False, "write_page_checksum": True}
+# Parquet is written and read in a dozen pieces. Up to this size, a file takes one call instead.
+_SMALL_FILE_BYTES = 32 << 10
 
 
 def _folder_name(column: str, value: object) -> str:
@@ -43,6 +45,18 @@ def _file_columns(layout: Layout) -> list[str]:
     return [name for name in layout.schema.names if name not in layout.partition_by]
 
 
+def _create(path: str) -> pa.NativeFile:
+    return pa.BufferedOutputStream(pa.OSFile(path, "wb"), _SMALL_FILE_BYTES)
+
+
+def _open(path: str) -> pa.NativeFile:
+    file = pa.OSFile(path)
+    if file.size() > _SMALL_FILE_BYTES:
+        return file
+    with file:
+        return pa.BufferReader(file.read_buffer(file.size()))
+
+
 def write_scattered(arranged: DataFrame, layout: Layout, root: str) -> int:
     """Write each task's runs of equal partition values to a file each, and count the rows.
 
@@ -66,7 +80,7 @@ def write_scattered(arranged: DataFrame, layout: Layout, root: str) -> int:
             name = f"part-{task.partitionId():05}-{job}.c{number:03}.snappy.parquet"
             draft = f"{folder}/.{name}.{task.taskAttemptId()}"
             os.makedirs(folder, exist_ok=True)
-            with pa.OSFile(draft, "wb") as sink, pq.ParquetWriter(sink, schema, **_FORMAT) as file:
+            with _create(draft) as sink, pq.ParquetWriter(sink, schema, **_FORMAT) as file:
                 for _, piece in pieces:
                     file.write_batch(piece)
                     rows += piece.num_rows
@@ -111,7 +125,7 @@ def read_scattered(spark: SparkSession, layout: Layout, root: str) -> DataFrame:
         pieces, size = [], 0
         for path in small_files.files_in(batches):
             values = _folder_values(path.removeprefix(root))
-            with pa.OSFile(path) as source:
+            with _open(path) as source:
                 file = pq.ParquetFile(source, pre_buffer=False)
                 for group in range(file.num_row_groups):
                     piece = conformed(file.read_row_group(group, use_threads=False))

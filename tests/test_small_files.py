@@ -1,11 +1,14 @@
 """Tables and catalogs of very many small files. All records are made up for the tests."""
 
+import io
 import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -156,3 +159,44 @@ def test_reading_a_catalog_takes_no_task_for_each_file(spark, catalog_folder, pa
         records = read_catalog(spark, f"{catalog_folder}{pattern}").select("song_id").collect()
     assert sorted(row.song_id for row in records) == sorted(f"S{n}" for n in range(FILES))
     assert max(sizes) < FILES
+
+
+def test_a_small_file_is_written_and_read_in_one_call(spark, tmp_path, monkeypatch):
+    songs, path = songs_of_many_artists(spark), f"{tmp_path}/songs"
+    opened, calls = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(songs).mapInArrow
+
+    def counting(rows, function, schema):
+        def counted(batches):
+            class CountedFile(io.FileIO):
+                def write(self, content):
+                    calls.add(1)
+                    return super().write(content)
+
+                def read(self, size=-1):
+                    calls.add(1)
+                    return super().read(size)
+
+            def open_file(name, mode="r"):
+                opened.add(1)
+                return pa.PythonFile(CountedFile(name, mode), mode[0])
+
+            with patch("pyarrow.OSFile", open_file):
+                yield from function(batches)
+
+        return map_in_arrow(rows, counted, schema)
+
+    monkeypatch.setattr(type(songs), "mapInArrow", counting)
+    write_table(songs, SONGS, path)
+    assert (opened.value, calls.value) == (FILES, FILES)
+    assert_same(read_table(spark, SONGS, path), songs)
+    assert (opened.value, calls.value) == (2 * FILES, 2 * FILES)
+
+
+def test_a_large_file_among_small_ones_comes_back_whole(spark, tmp_path):
+    title = F.sha2(F.col("id").cast("string"), 256)
+    prolific = spark.range(50_000).select(title, title, F.lit("many"), F.lit(0), F.lit(2.5))
+    songs, path = songs_of_many_artists(spark).union(prolific), f"{tmp_path}/songs"
+    write_table(songs, SONGS, path)
+    assert max(data_files(path).values()) > 32 << 10
+    assert_same(read_table(spark, SONGS, path), songs)
